@@ -115,9 +115,8 @@ def country_history(df: DataFrame, per_year: bool = False) -> DataFrame:
 
 def with_country_features(df: DataFrame, history: DataFrame, unknown: Mapping[str, float] | None = None) -> DataFrame:
     """Add the baseline and trend from ``country_history``, else from ``unknown``, and the gap to that baseline."""
-    found = lookup_join(df, history, ["country"])
-    gap = F.col(TARGET) - F.col("country_yield_baseline")
-    return (found.fillna(dict(unknown)) if unknown else found).withColumn("yield_vs_baseline", gap)
+    found = lookup_join(df, history, ["country"]).fillna({"country_yield_trend": 0.0, **(unknown or {})})
+    return found.withColumn("yield_vs_baseline", F.col(TARGET) - F.col("country_yield_baseline"))
 
 
 def engineer_features(df: DataFrame) -> DataFrame:
