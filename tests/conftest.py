@@ -3,6 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_rows, write_tables
+from yieldframe.plans.features import store_engineered
+from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import build_session
 
 
@@ -22,3 +25,39 @@ def test_data() -> Path:
 @pytest.fixture(scope="session")
 def small_data(test_data) -> str:
     return str(test_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data(small_data, tmp_path_factory) -> str:
+    """The smallest sample tables with odd rows added."""
+    return write_tables(Path(small_data), tmp_path_factory.mktemp("odd"), awkward_rows(), keep_sample=True)
+
+
+@pytest.fixture(scope="session")
+def empty_data(small_data, tmp_path_factory) -> str:
+    nothing = {name: [] for name in (*awkward_rows(), "fallback_panel")}
+    return write_tables(Path(small_data), tmp_path_factory.mktemp("empty"), nothing, keep_sample=False)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    previous = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            previous.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def engineered(spark, small_data):
+    """The feature table of the smallest sample."""
+    return store_engineered(Workspace.open(spark), small_data)

@@ -16,8 +16,6 @@ from yieldframe.operators.features import (
     country_history,
     with_country_features,
 )
-from yieldframe.operators.joins import lookup_join
-from yieldframe.runtime import materialize
 from yieldframe.sources import storage
 
 # Each of these is computed from the row's own yield, so a model could read the answer off it.
@@ -59,9 +57,9 @@ class TrainingMatrix:
         }
         rows = table.dropna(subset=[TARGET, *features]).drop(*COUNTRY_FEATURES).withColumns(assignment)
 
-        train = rows.where(F.col("split") == TRAIN)
-        history = materialize(country_history(train))
-        means = summarise(lookup_join(train, history, ["country"]), COUNTRY_HISTORY, mean=F.avg)
+        history = country_history(rows.where(F.col("split") == TRAIN))
+        weight = F.col("yield_count")
+        means = summarise(history, COUNTRY_HISTORY, mean=lambda value: F.sum(weight * value) / F.sum(weight))
         refitted = with_country_features(rows, history, {name: found.mean or 0.0 for name, found in means.items()})
         return cls(refitted.select(ROW_ID, *KEY, TARGET, *assignment, *features), features, folds)
 

@@ -17,7 +17,7 @@ from yieldframe.functions.numeric import uniform
 from yieldframe.models import metrics
 from yieldframe.models.matrix import TEST, TRAIN, TrainingMatrix
 from yieldframe.models.regressors import VECTOR, Settings, YieldModel, assemble
-from yieldframe.runtime import in_parallel
+from yieldframe.runtime import in_parallel, materialize
 
 Space = Mapping[str, Sequence[float | int | None]]
 
@@ -71,13 +71,14 @@ class Trainer:
     @contextmanager
     def on(cls, matrix: TrainingMatrix) -> Iterator["Trainer"]:
         """Keep the training rows cached for the length of the block."""
+        lot = uniform(SEED, F.lit("subset"), *KEY).alias("lot")
         rows = assemble(matrix.rows.where(F.col("split") == TRAIN), matrix.features)
-        count = rows.count()
+        stored = materialize(rows.select(TARGET, "fold", lot, VECTOR))
+        count = stored.count()
         if not count:
             raise ValueError("There are no complete rows to train on.")
         # Tree growing runs one job per level, so tasks of a few rows would be all overhead.
-        lot = uniform(SEED, F.lit("subset"), *KEY).alias("lot")
-        train = rows.select(TARGET, "fold", lot, VECTOR).coalesce(max(2, count // ROWS_PER_TASK)).persist()
+        train = stored.coalesce(max(2, count // ROWS_PER_TASK)).persist()
         try:
             yield cls(matrix, train)
         finally:

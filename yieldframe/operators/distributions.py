@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from yieldframe.domain import CLIMATE, TARGET
 from yieldframe.functions.numeric import NOISE, bin_edge, bin_number
 from yieldframe.operators.columns import by_column_name, long_values, sample_std
-from yieldframe.operators.joins import lookup_join
+from yieldframe.operators.joins import lookup_join, measured
 from yieldframe.operators.outliers import fences
 from yieldframe.operators.quantiles import QUARTILES, column_medians, grouped_quantiles
-from yieldframe.runtime import materialize, parallelism
+from yieldframe.runtime import shuffle_width
 
 BINS = 50
 
 # Beyond this many bandwidths the Gaussian kernel underflows to exactly 0.
 _KERNEL_REACH = 39
+_VALUES_PER_SALT = 5_000
 
 
 def equal_bins(values: DataFrame, series: Sequence[str], bins: int = BINS, **aggregates: Column) -> DataFrame:
@@ -108,7 +109,7 @@ def yield_density(df: DataFrame, by: str = "crop", points: int = 100) -> DataFra
         sample_std(value).alias("std"),
     )
     rule = 1.059 * F.least("std", (F.col("q3") - F.col("q1")) / 1.349) * F.pow("value_count", -0.2)
-    curves = materialize(
+    curves = measured(
         extents.join(grouped_quantiles(yields, [by], TARGET, q1=0.25, q3=0.75), by)
         .select(by, "low", "step", "value_count", rule.alias("bandwidth"))
         .where(bandwidth >= NOISE)
@@ -121,9 +122,10 @@ def yield_density(df: DataFrame, by: str = "crop", points: int = 100) -> DataFra
     point = low + F.col("point_no") * step
     distance = (point - value) / bandwidth
     height = F.sum(F.col("count") * F.exp(-distance * distance / 2))
-    tasks = max(parallelism(df), yields.rdd.getNumPartitions())
+    salt = F.pmod(F.xxhash64(TARGET), F.ceil(F.col("value_count") / _VALUES_PER_SALT))
     return (
-        lookup_join(yields.groupBy(by, TARGET).count().repartition(tasks), curves, [by], "inner")
+        lookup_join(yields.groupBy(by, TARGET).count(), curves, [by], "inner")
+        .repartition(shuffle_width(df), by, salt)
         .withColumn("point_no", F.explode(F.sequence(point_near(-_KERNEL_REACH), point_near(_KERNEL_REACH))))
         .unionByName(curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))), True)
         .groupBy(*curves.columns, "point_no")

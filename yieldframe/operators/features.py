@@ -10,7 +10,7 @@ from yieldframe.domain import STAPLES, TARGET
 from yieldframe.functions import climate
 from yieldframe.functions.numeric import add_up, double
 from yieldframe.operators.columns import mean, sample_std, summarise
-from yieldframe.operators.joins import lookup_join
+from yieldframe.operators.joins import lookup_join, measured
 from yieldframe.operators.ordering import with_position
 from yieldframe.runtime import in_parallel
 
@@ -103,19 +103,21 @@ def history_columns(lags: Sequence[int] = (1, 2), window: int = 3) -> dict[str,
 
 
 def country_history(df: DataFrame, per_year: bool = False) -> DataFrame:
-    """Per country with yields, their mean and their least-squares trend, which is 0 below two points.
+    """Per country with yields, their ``yield_count``, their mean and their least-squares trend, 0 below two points.
 
     The trend is the change per row in the order of year and crop, or with ``per_year`` the change per year.
     """
     yields = df.select("country", "year", "crop", TARGET).dropna()
     steps = yields if per_year else with_position(yields, ["country"], ["year", "crop"], "position")
     slope = F.regr_slope(TARGET, "year" if per_year else "position")
-    return steps.groupBy("country").agg(F.avg(TARGET), F.zeroifnull(slope)).toDF("country", *COUNTRY_HISTORY)
+    history = steps.groupBy("country").agg(F.count("*"), F.avg(TARGET), F.zeroifnull(slope))
+    return measured(history.toDF("country", "yield_count", *COUNTRY_HISTORY))
 
 
 def with_country_features(df: DataFrame, history: DataFrame, unknown: Mapping[str, float] | None = None) -> DataFrame:
     """Add the baseline and trend from ``country_history``, else from ``unknown``, and the gap to that baseline."""
-    found = lookup_join(df, history, ["country"]).fillna({"country_yield_trend": 0.0, **(unknown or {})})
+    defaults = {"country_yield_trend": 0.0, **(unknown or {})}
+    found = lookup_join(df, history.drop("yield_count"), ["country"]).fillna(defaults)
     return found.withColumn("yield_vs_baseline", F.col(TARGET) - F.col("country_yield_baseline"))
 
 

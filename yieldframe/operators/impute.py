@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.domain import INPUTS, ROW_ID
 from yieldframe.functions.numeric import double
-from yieldframe.operators.columns import summarise
-from yieldframe.operators.joins import lookup_join
-from yieldframe.operators.ordering import carry_values
+from yieldframe.operators.columns import mean, summarise
+from yieldframe.operators.ordering import OrderedGroups
 from yieldframe.operators.quantiles import column_medians
 from yieldframe.runtime import materialize
 
@@ -29,7 +28,7 @@ def fill_constants(df: DataFrame, values: Mapping[str, float | None]) -> DataFra
 
 def fill_mean(df: DataFrame, columns: Sequence[str] = INPUTS) -> DataFrame:
     """Fill with the table-wide mean."""
-    return fill_constants(df, {name: found.mean for name, found in summarise(df, columns, mean=F.avg).items()})
+    return fill_constants(df, {name: found.mean for name, found in summarise(df, columns, mean=mean).items()})
 
 
 def fill_median(df: DataFrame, columns: Sequence[str] = INPUTS) -> DataFrame:
@@ -41,24 +40,19 @@ def fill_forward(
     df: DataFrame, columns: Sequence[str] = INPUTS, by: Sequence[str] = ("country",), order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:
     """Carry values forward and then backward within each group; a group without any takes the mean."""
-    return fill_mean(materialize(carry_values(df, by, order, columns)), columns)
+    return fill_mean(materialize(OrderedGroups.of(df, by, order).carried(columns).result()), columns)
 
 
 def fill_group_means(df: DataFrame, columns: Sequence[str] = INPUTS) -> DataFrame:
     """Fill climate values from the row's own country, and what is left with the mean as filled so far."""
-    yearly = [name for name in BY_COUNTRY_AND_YEAR if name in columns]
-    overall = [name for name in BY_COUNTRY if name in columns]
-    filled = carry_values(df, ["country"], TIME_ORDER, [name for name in CARRIED if name in columns])
-    if yearly or overall:
-        # Country means are rolled up from the yearly sums, so the rows are joined only once.
-        country = Window.partitionBy("country")
-        means = {name: F.avg(name) for name in yearly} | {
-            name: F.try_divide(F.sum(F.sum(name)).over(country), F.sum(F.count(name)).over(country)) for name in overall
-        }
-        lookup = df.groupBy("country", "year").agg(*(mean.alias(f"_mean_{name}") for name, mean in means.items()))
-        filled = (
-            lookup_join(filled, lookup, ["country", "year"])
-            .withColumns({name: F.coalesce(name, f"_mean_{name}") for name in means})
-            .select(*df.columns)
-        )
-    return fill_mean(materialize(filled), columns)
+
+    def wanted(names: Sequence[str]) -> list[str]:
+        return [name for name in names if name in columns]
+
+    countries = (
+        OrderedGroups.of(df, ["country"], TIME_ORDER)
+        .carried(wanted(CARRIED))
+        .mean_filled(wanted(BY_COUNTRY))
+        .mean_filled(wanted(BY_COUNTRY_AND_YEAR), also_by=["year"])
+    )
+    return fill_mean(materialize(countries.result()), columns)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldframe.runtime import materialize
+
 BROADCAST_ROWS = 500_000
 SALTS = 32
 
@@ -27,6 +29,12 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Compute a derived lookup and count it, so that the facts are not shuffled if it turns out small."""
+    stored = materialize(lookup)
+    return broadcast_if_small(stored, stored.count())
+
+
 def salted_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """``lookup_join`` for stateful streams, where Spark does not re-plan around hot keys.
 

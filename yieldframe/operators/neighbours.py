@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +28,12 @@ NEIGHBOURS = 5
 CELL_ROWS = 100_000
 MAX_CELLS = 20_000
 SAMPLE_PER_CELL = 50
-LEAF_ROWS = 128
+LEAF_ROWS = 32
 
 _GAPS_WORTH_A_TREE = 64
-_PAIRS_AT_ONCE = 50_000
+_BATCH = 2_000
 _GAP = [ROW_ID, "wanted"]
+_TASK = ["cell", "gap_part", "donor_part"]
 
 _Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -53,14 +55,15 @@ def nearest_values(
     compared = [*columns, *also_compare]
     kept = [by] if by else []
     group = F.col(by).cast("string") if by else F.lit("")
-    code = F.shiftright(F.xxhash64(group), 12)
-    rows = df.select(ROW_ID, *kept, group.alias("group"), vector([code, *compared]).alias("point"))
+    point = vector([F.shiftright(F.xxhash64("group"), 12), *compared])
+    rows = df.select(ROW_ID, *kept, *compared, group.alias("group"))
     totals = summarise(df, [ROW_ID, *columns], rows=F.count, mean=F.avg)
 
     # Of identical rows only the first k can be anyone's donors, and the first can ask for them all.
-    copy_no = F.row_number().over(Window.partitionBy("group", "point").orderBy(ROW_ID))
-    comparable = rows.where(F.isnotnull("group") & (F.size(F.array_compact("point")) > 1))
-    donors = materialize(comparable.drop(*kept).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k))
+    identity = [F.xxhash64("group", *compared), "group", *compared]
+    copy_no = F.row_number().over(Window.partitionBy(*identity).orderBy(ROW_ID))
+    comparable = rows.dropna(subset="group").dropna("all", subset=compared).drop(*kept)
+    donors = materialize(comparable.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)).withColumn("point", point)
     gaps = _gaps(donors.where("copy_no = 1"), len(columns))
 
     distance, value = F.col("distance"), F.col("value")
@@ -71,10 +74,11 @@ def nearest_values(
         .groupBy(*_GAP)
         .agg(blend.alias("filled_value"), F.count("*").cast("int").alias("donor_count"))
     )
-    question = F.struct("group", "point", "wanted").alias("question")
+    question = F.struct(*identity, "wanted").alias("question")
     shared = gaps.join(answers, _GAP).select(question, "filled_value", "donor_count")
+    asked = _gaps(rows.withColumn("point", point), len(columns)).select(*_GAP, *kept, question)
     means = F.array(*(double(totals[name].mean) for name in columns))
-    return lookup_join(_gaps(rows, len(columns)).select("*", question), shared, ["question"]).select(
+    return lookup_join(asked, shared, ["question"]).select(
         ROW_ID,
         *kept,
         F.element_at(F.lit(list(columns)), F.col("wanted")).alias("column_name"),
@@ -110,7 +114,7 @@ def _nearest_donors(gaps: DataFrame, donors: DataFrame, width: int, rows: int, k
     cells = min(MAX_CELLS, max(parallelism(donors), rows // CELL_ROWS))
     sampled = donors.select("point").sample(min(1.0, cells * SAMPLE_PER_CELL / max(rows, 1)), seed=0)
     sample = as_matrix(sampled.toArrow()["point"], width + 1)
-    task_rows = 2 * min(CELL_ROWS, max(LEAF_ROWS, rows // cells))
+    task_rows = 2 * min(CELL_ROWS, max(SAMPLE_PER_CELL, rows // cells))
 
     common = SplitTree(sample, SAMPLE_PER_CELL)
     visitors, _ = common.visits(sample, np.full(len(sample), GROUP_AXIS), None)
@@ -172,6 +176,7 @@ class _DonorCells:
         visits = materialize(gaps.select(*_GAP, "group", "point", "radius", visited))
         loads = visits.groupBy("cell").count().collect()
         parts = [(cell, -(-load // self.task_rows), -(-self.sizes[cell] // self.task_rows)) for cell, load in loads]
+        tasks = sum(load + self.sizes[cell] for cell, load in loads) // CELL_ROWS + parallelism(gaps)
 
         def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
             # Both sides stem from one table; the aliases keep Spark from confusing their columns.
@@ -181,7 +186,7 @@ class _DonorCells:
                 F.pmod(F.hash(ROW_ID), f"{own}_parts").alias(f"{own}_part"),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
             )
-            return dealt.groupBy("cell", "gap_part", "donor_part")
+            return dealt.repartition(tasks, *_TASK).groupBy(*_TASK)
 
         def search_cell(asking: pa.Table, offering: pa.Table) -> pa.Table:
             return _search_cell(asking, offering, width, k)
@@ -210,14 +215,7 @@ def _search_cell(asking: pa.Table, offering: pa.Table, width: int, k: int) -> pa
     found = []
     for mask in np.unique(lanes):
         tree = SplitTree(donors, LEAF_ROWS, mask) if mask else common
-        homes, members = tree.locate(donors), np.flatnonzero(lanes == mask)
-        tree.record_offers(homes, presence(donors))
-        residents = dict(_grouped(homes, np.arange(len(donors))))
-        for at_home in (True, False):
-            rows, leaves = tree.visits(gaps[members], wanted[members], None if at_home else radius[members])
-            for leaf, visitors in _grouped(leaves, members[rows]):
-                for batch in np.array_split(visitors, len(visitors) * len(residents[leaf]) // _PAIRS_AT_ONCE + 1):
-                    found.append(_compare(gaps, wanted, radius, batch, donors, residents[leaf], k))
+        found += _scan_leaves(tree, donors, gaps, wanted, radius, np.flatnonzero(lanes == mask), k)
     gap, donor, distance = _best(found, k)
     return pa.table(
         {
@@ -230,34 +228,44 @@ def _search_cell(asking: pa.Table, offering: pa.Table, width: int, k: int) -> pa
     )
 
 
-def _grouped(labels: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(labels, kind="stable")
-    distinct, starts = np.unique(labels[order], return_index=True)
-    return zip(distinct.tolist(), np.split(items[order], starts[1:]))
-
-
-def _compare(
+def _scan_leaves(
+    tree: SplitTree,
+    donors: np.ndarray,
     gaps: np.ndarray,
     wanted: np.ndarray,
     radius: np.ndarray,
-    asking: np.ndarray,
-    donors: np.ndarray,
-    offering: np.ndarray,
+    members: np.ndarray,
     k: int,
-) -> _Matches:
-    """The matches within reach between some gaps and some donors. Shrinks ``radius`` where ``k`` are found."""
-    left, right = gaps[asking], donors[offering]
-    squares = np.zeros((len(left), len(right)))
-    for axis in range(1, left.shape[1]):
-        squares += np.fmax(np.subtract.outer(left[:, axis], right[:, axis]) ** 2, 0)
-    shared = np.bitwise_count(np.bitwise_and.outer(presence(left), presence(right))) - 1
-    eligible = np.equal.outer(left[:, GROUP_AXIS], right[:, GROUP_AXIS]) & ~np.isnan(right.T)[wanted[asking]]
-    eligible &= shared > 0
-    distance = np.where(eligible, np.sqrt((left.shape[1] - 1) / np.maximum(shared, 1) * squares), np.inf)
-    if len(right) >= k:
-        radius[asking] = np.minimum(radius[asking], np.partition(distance, k - 1, axis=1)[:, k - 1])
-    row, column = np.nonzero(eligible & (distance <= radius[asking, None]))
-    return asking[row], offering[column], distance[row, column]
+) -> Iterator[_Matches]:
+    """The matches within reach of the ``members`` among the gaps, whose ``radius`` shrinks as they are found."""
+    homes, offered, known = tree.locate(donors), presence(donors), presence(gaps)
+    tree.record_offers(homes, offered)
+    by_leaf = np.argsort(homes, kind="stable")
+    leaf_starts = np.searchsorted(homes[by_leaf], np.arange(len(tree.axis) + 1))
+    padded = np.pad(by_leaf, (0, LEAF_ROWS))
+    values, masks = (sliding_window_view(side[..., padded].copy(), LEAF_ROWS, -1) for side in (donors.T, offered))
+
+    def compare(gap: np.ndarray, start: np.ndarray, end: np.ndarray) -> _Matches:
+        squares = np.zeros((len(gap), LEAF_ROWS))
+        for axis in range(1, len(values)):
+            squares += np.fmax((values[axis, start] - gaps[gap, axis, None]) ** 2, 0)
+        shared = np.bitwise_count(masks[start] & known[gap, None]) - 1
+        eligible = (np.arange(LEAF_ROWS) < (end - start)[:, None]) & (masks[start] & 1 << wanted[gap, None] > 0)
+        eligible &= (shared > 0) & (values[GROUP_AXIS, start] == gaps[gap, GROUP_AXIS, None])
+        distance = np.where(eligible, np.sqrt((len(values) - 1) / np.maximum(shared, 1) * squares), np.inf)
+        if k <= LEAF_ROWS:
+            np.minimum.at(radius, gap, np.sort(distance, axis=1)[:, k - 1])
+        visit, slot = np.nonzero(eligible & (distance <= radius[gap, None]))
+        return gap[visit], by_leaf[start[visit] + slot], distance[visit, slot]
+
+    for batch in np.array_split(members, len(members) // _BATCH + 1):
+        for at_home in (True, False):
+            rows, leaves = tree.visits(gaps[batch], wanted[batch], None if at_home else radius[batch])
+            pending = np.stack([batch[rows], leaf_starts[leaves], leaf_starts[leaves + 1]])
+            while pending.size:
+                yield from (compare(*part) for part in np.array_split(pending, pending.shape[1] // _BATCH + 1, axis=1))
+                pending[1] += LEAF_ROWS
+                pending = pending[:, pending[1] < pending[2]]
 
 
 def _best(matches: Sequence[_Matches], k: int) -> _Matches:

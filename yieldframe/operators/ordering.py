@@ -1,95 +1,149 @@
-"""Ordered operations within groups that may be too large for one task.
+"""Window functions over groups that may be too large for one task.
 
-A plain window sends a whole group to one task. Here the table is first cut into slices of about equal
-size along ``(keys, order)``. Windows run within a slice, and what a slice needs from earlier slices of
-its group comes from a table with at most two rows per cut. Results never depend on where the cuts
-fall. The input is scanned several times, so pass a stored or materialized table.
+A plain window sends a whole group to one task. Here group sizes are counted first, and groups that are
+too large are cut into slices of about equal size at sampled rows. Windows run within a slice, and what
+a slice needs from the rest of its group comes from a table whose size the number of slices bounds.
+Results never depend on where the cuts fall.
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from yieldframe.operators.joins import lookup_join, measured
 from yieldframe.runtime import parallelism, small_table
 
+MIN_SLICE_ROWS = 25_000
 SLICE_ROWS = 2_000_000
 MAX_SLICES = 50_000
 SAMPLE_PER_SLICE = 20
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 0 in ascending ``order``. No keys means the whole table."""
-    sliced, straddling = _slice(df, keys, order)
-    sizes = straddling.groupBy(*keys, "_slice").agg(F.count("*").alias("_offset"))
-    seen, offsets = Counter(), []
-    for *group, slice_no, size in sorted(sizes.collect(), key=lambda row: row["_slice"]):
-        offsets.append((*group, slice_no, seen[tuple(group)]))
-        seen[tuple(group)] += size
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    return (
-        sliced.withColumn(name, F.row_number().over(within))
-        .join(F.broadcast(small_table(df.sparkSession, offsets, sizes.schema)), [*keys, "_slice"], "left")
-        .select(*df.columns, (F.coalesce("_offset", F.lit(0)) + F.col(name) - 1).alias(name))
-    )
-
-
-def carry_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Give each null the nearest earlier value of its group, else the nearest later one."""
-    if not columns:
-        return df
-    sliced, straddling = _slice(df, keys, order)
-    position = F.struct(*order)
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows_so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_rows = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    edges, handed_on, filled = [], [], {}
-    for name in columns:
-        first, last, carried = f"_first_{name}", f"_last_{name}", f"_carried_{name}"
-        where_present = F.when(F.isnotnull(name), position)
-        edges += [F.min_by(name, where_present).alias(first), F.max_by(name, where_present).alias(last)]
-        handed_on.append(
-            F.coalesce(F.last(last, True).over(earlier_slices), F.first(first, True).over(all_slices)).alias(carried)
-        )
-        filled[name] = F.coalesce(F.last(name, True).over(rows_so_far), carried, F.first(name, True).over(all_rows))
-
-    carries = straddling.groupBy(*keys, "_slice").agg(*edges).select(*keys, "_slice", *handed_on)
-    return sliced.join(F.broadcast(carries), [*keys, "_slice"], "left").withColumns(filled).select(*df.columns)
-
-
-def _slice(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """``df`` with a ``_slice`` number, and those of its rows whose group a cut runs through.
-
-    Keys must not be null.
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """A table's rows grouped by ``keys`` and ordered by ``order``. Chained steps share a single shuffle.
+
+    ``large`` holds the original rows of the groups that were cut, and is None if there are none.
     """
-    positions = df.select(*keys, *order)
-    rows = positions.count()
-    slices = min(MAX_SLICES, max(4 * parallelism(df), rows // SLICE_ROWS))
-    sample = positions.sample(min(1.0, slices * SAMPLE_PER_SLICE / max(rows, 1)), seed=0).collect()
-    sample.sort(key=lambda row: [(value is not None, value) for value in row])
-    cuts = sample[SAMPLE_PER_SLICE // 2 :: SAMPLE_PER_SLICE]
-
-    sliced = df.withColumn("_slice", _cuts_passed(cuts, positions.schema))
-    if not keys:
-        return sliced, sliced
-    cut_groups = small_table(df.sparkSession, {cut[: len(keys)] for cut in cuts}, positions.schema[: len(keys)])
-    return sliced, sliced.join(F.broadcast(cut_groups), list(keys), "left_semi")
-
-
-def _cuts_passed(cuts: Sequence[Row], schema: StructType) -> Column:
-    """How many of the sorted ``cuts`` lie at or before the row, by binary search."""
-    table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(schema))
-    position = F.struct(*schema.names)
-    steps = [1 << power for power in reversed(range(max(1, len(cuts).bit_length())))]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(table, passed + step) <= position, passed + step).otherwise(passed)
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    large: DataFrame | None
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Cut the large groups. No keys means the whole table, and keys must not be null.
+
+        The input is scanned more than once, so pass a stored or materialized table.
+        """
+        sizes = df.groupBy(*keys).count()
+        total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+        even_share = min(SLICE_ROWS, total // (4 * parallelism(df)))
+        slice_rows = max(even_share, total // MAX_SLICES, MIN_SLICE_ROWS if keys else 1)
+        positions = df.select(*keys, *order)
+        cuts = _sample_cuts(positions, len(keys), slice_rows) if largest > slice_rows else []
+        if not cuts:
+            return cls(df, keys, order, None)
+
+        first_slice = {"_slice": F.lit(0)}
+        if keys:
+            names = small_table(df.sparkSession, {cut[: len(keys)] for cut in cuts}, positions.schema[: len(keys)])
+            sides = [df.join(F.broadcast(names.withColumns(first_slice)), list(keys), how) for how in ("left", "inner")]
+        else:
+            sides = [df.withColumns(first_slice)] * 2
+        rows, large = (_count_cuts_passed(side, cuts, positions.schema).select(*df.columns, "_slice") for side in sides)
+        return cls(rows, keys, order, large)
+
+    def numbered(self, name: str) -> "OrderedGroups":
+        """Add a column that numbers the rows of each group from 0."""
+        position = F.row_number().over(self._window).cast("bigint") - 1
+        if self.large is None:
+            return self._with(self.rows, {name: position})
+        sizes = self.large.groupBy(*self._parts).agg(F.count("*").alias("_offset"))
+        seen, offsets = Counter(), []
+        for *group, slice_no, size in sorted(sizes.collect(), key=lambda row: row["_slice"]):
+            offsets.append((*group, slice_no, seen[tuple(group)]))
+            seen[tuple(group)] += size
+        rows = self.rows.join(F.broadcast(small_table(sizes.sparkSession, offsets, sizes.schema)), self._parts, "left")
+        return self._with(rows, {name: position + F.zeroifnull("_offset")})
+
+    def carried(self, columns: Sequence[str]) -> "OrderedGroups":
+        """Give each null the nearest earlier value of its group, else the nearest later one."""
+        rows, so_far, whole = self.rows, self._window.rowsBetween(*_SO_FAR), self._window.rowsBetween(*_WHOLE)
+        choices = {name: [F.last(name, True).over(so_far), F.first(name, True).over(whole)] for name in columns}
+        if self.large is not None and columns:
+            rows = rows.join(F.broadcast(self._handed_on(columns)), self._parts, "left")
+            choices = {name: [earlier, f"_handed_{name}", later] for name, (earlier, later) in choices.items()}
+        return self._with(rows, {name: F.coalesce(*values) for name, values in choices.items()})
+
+    def mean_filled(self, columns: Sequence[str], also_by: Sequence[str] = ()) -> "OrderedGroups":
+        """Give each null the mean of its group, or of the group's rows that share its ``also_by`` values."""
+        window = Window.partitionBy(*self._parts, *also_by) if also_by else self._window.rowsBetween(*_WHOLE)
+        rows, choices = self.rows, {name: [F.avg(name).over(window)] for name in columns}
+        if self.large is not None and columns:
+            keys = [*self.keys, *also_by]
+            means = self.large.groupBy(*keys).agg(*(F.avg(name).alias(f"_mean_{name}") for name in columns))
+            rows = lookup_join(rows, measured(means), keys)
+            choices = {name: [f"_mean_{name}", *values] for name, values in choices.items()}
+        return self._with(rows, {name: F.coalesce(name, *values) for name, values in choices.items()})
+
+    def result(self) -> DataFrame:
+        """The rows after all steps."""
+        return self.rows.drop("_slice")
+
+    @property
+    def _parts(self) -> list[str]:
+        return [*self.keys] if self.large is None else [*self.keys, "_slice"]
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._parts).orderBy(*self.order)
+
+    def _with(self, rows: DataFrame, columns: dict[str, Column]) -> "OrderedGroups":
+        return replace(self, rows=rows.withColumns(columns).select(*dict.fromkeys([*self.rows.columns, *columns])))
+
+    def _handed_on(self, columns: Sequence[str]) -> DataFrame:
+        """Per slice and column, the last value of the earlier slices, else the first value of the group."""
+        across = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier, whole = across.rowsBetween(Window.unboundedPreceding, -1), across.rowsBetween(*_WHOLE)
+        ends, handed = [], []
+        for name in columns:
+            first, last, position = f"first_{name}", f"last_{name}", F.when(F.isnotnull(name), F.struct(*self.order))
+            ends += [F.min_by(name, position).alias(first), F.max_by(name, position).alias(last)]
+            value = F.coalesce(F.last(last, True).over(earlier), F.first(first, True).over(whole))
+            handed.append(value.alias(f"_handed_{name}"))
+        return self.large.groupBy(*self._parts).agg(*ends).select(*self._parts, *handed)
+
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0 in ascending ``order``."""
+    return OrderedGroups.of(df, keys, order).numbered(name).result()
+
+
+def _sample_cuts(positions: DataFrame, key_count: int, slice_rows: int) -> list[Row]:
+    """Sorted rows at which to cut so that no group has much more than ``slice_rows`` between two of them."""
+    step = min(SAMPLE_PER_SLICE, slice_rows)
+    sample = positions.sample(step / slice_rows, seed=0).collect()
+    by_group = defaultdict(list)
+    for row in sorted(sample, key=lambda row: [(value is not None, value) for value in row]):
+        by_group[row[:key_count]].append(row)
+    return [cut for rows in by_group.values() for cut in rows[step::step]]
+
+
+def _count_cuts_passed(df: DataFrame, cuts: Sequence[Row], schema: StructType) -> DataFrame:
+    """Raise ``_slice`` from 0 to the number of the sorted ``cuts`` at or before the row, by binary search."""
+    table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(schema))
+    position, passed = F.struct(*schema.names), F.col("_slice")
+    for power in reversed(range(max(1, len(cuts).bit_length()))):
+        further = passed + (1 << power)
+        df = df.withColumn("_slice", F.when(F.try_element_at(table, further) <= position, further).otherwise(passed))
+    return df

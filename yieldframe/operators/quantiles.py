@@ -8,6 +8,7 @@ fixed bound, however many rows it has.
 """
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
@@ -15,15 +16,26 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from yieldframe.functions.arrays import vector
 from yieldframe.functions.numeric import count_true
-from yieldframe.operators.columns import by_column_name, long_values
+from yieldframe.operators.columns import by_column_name
 from yieldframe.operators.joins import broadcast_if_small, lookup_join
 from yieldframe.runtime import materialize, small_table, union_all
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-CELLS_PER_SPLIT = 2048
+CELLS_PER_SPLIT = 20_000
 
-_CELL = ("low", "high", "size", "below", "value_count")
+_CELL_SCHEMA = "column int, below bigint, low double, high double, size bigint"
+
+
+class _Cell(NamedTuple):
+    """``size`` values of a column that lie from ``low`` to ``high``, with ``below`` smaller ones before them."""
+
+    column: int
+    below: int
+    low: float
+    high: float
+    size: int
 
 
 class Quartiles(NamedTuple):
@@ -48,34 +60,30 @@ def column_quantiles(
         estimates = df.approxQuantile(list(columns), list(probabilities), rank_error)
         return {name: found or absent for name, found in zip(columns, estimates)}
 
-    values = long_values(df, columns)
-    counted = _coarse_cells(values, ["column_name"]).withColumn("below", F.lit(0)).collect()
-    totals = defaultdict(int)
-    for cell in counted:
-        totals[cell["column_name"]] += cell["size"]
-    positions = {name: [p * (total - 1) for p in probabilities] for name, total in totals.items()}
-    ranks = {name: {*map(math.floor, at), *map(math.ceil, at)} for name, at in positions.items()}
+    values = df.select(F.posexplode(vector(columns)).alias("column", "value")).where("value IS NOT NULL")
+    cells = _ranked((column, 0, *extent) for column, *extent in _coarse_cells(values, ["column"]).collect())
+    totals = {cell.column: cell.below + cell.size for cell in cells}
+    positions = {column: [p * (total - 1) for p in probabilities] for column, total in totals.items()}
+    wanted = {(column, edge(at)) for column in totals for at in positions[column] for edge in (math.floor, math.ceil)}
 
     value_at = {}
-    while counted:
-        unsettled = []
-        for name, low, high, size, below in _with_ranks(counted):
-            held = [rank for rank in ranks[name] if below <= rank < below + size]
-            if low == high:
-                value_at.update({(name, rank): low for rank in held})
-            elif held:
-                unsettled.append((name, low, high, size, below, totals[name]))
-        if not unsettled:
+    while True:
+        holders = {rank: cells[bisect_right(cells, rank, key=lambda cell: cell[:2]) - 1] for rank in wanted}
+        value_at |= {rank: cell.low for rank, cell in holders.items() if cell.low == cell.high}
+        wanted -= value_at.keys()
+        if not wanted:
             break
-        schema = "column_name string, low double, high double, size long, below long, value_count long"
-        cells = F.broadcast(small_table(df.sparkSession, unsettled, schema))
-        counted = _finer_cells(values, cells, ["column_name"]).collect()
+        unsettled = small_table(df.sparkSession, {holders[rank] for rank in wanted}, _CELL_SCHEMA)
+        cells = _ranked(_finer_cells(values.join(F.broadcast(unsettled), "column"), ["column", "below"]).collect())
 
-    def interpolate(name: str, position: float) -> float:
-        lower, upper = value_at[name, math.floor(position)], value_at[name, math.ceil(position)]
+    def interpolate(column: int, position: float) -> float:
+        lower, upper = value_at[column, math.floor(position)], value_at[column, math.ceil(position)]
         return lower + (upper - lower) * (position % 1)
 
-    return {name: [interpolate(name, at) for at in positions.get(name, ())] or absent for name in columns}
+    return {
+        name: [interpolate(column, at) for at in positions.get(column, ())] or absent
+        for column, name in enumerate(columns)
+    }
 
 
 def column_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> dict[str, Quartiles]:
@@ -98,7 +106,7 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | N
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], column: str, **probabilities: float) -> DataFrame:
     """One row per group with non-null keys and values: ``value_count`` and each named quantile."""
     values = df.select(*keys, F.col(column).cast("double").alias("value")).dropna()
-    low, high, size, below, total = map(F.col, _CELL)
+    low, high, size, below, total = map(F.col, ("low", "high", "size", "below", "value_count"))
     positions = {name: p * (total - 1) for name, p in probabilities.items()}
 
     def holds(rank: Column) -> Column:
@@ -117,7 +125,8 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], column: str, **probabi
         settled.append(cells.where(low == high))
         unsettled = cells.where(low < high)
         count, largest = unsettled.agg(F.count("*"), F.coalesce(F.max(size), F.lit(0))).first()
-        finer = _finer_cells(values, broadcast_if_small(unsettled, count), keys)
+        candidates = lookup_join(values, broadcast_if_small(unsettled, count), keys, "inner")
+        finer = _finer_cells(candidates, [*keys, "below", "value_count"])
         cells = finer.withColumn("below", below + earlier_within(*keys, "below"))
 
     def interpolate(position: Column) -> Column:
@@ -137,13 +146,12 @@ def _coarse_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _count_cells(values, keys, value > 0, F.floor(100 * F.log(F.abs(value))))
 
 
-def _finer_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Split each cell evenly, or by value once it is small. The parts keep the ``below`` of their parent."""
+def _finer_cells(candidates: DataFrame, parent: Sequence[str]) -> DataFrame:
+    """From values joined to their group's unsettled cells, split each cell evenly, or by value once it is small."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = lookup_join(values, cells, keys, "inner").where(value.between(low, high))
     step = F.floor((value - low) / (high - low) * CELLS_PER_SPLIT)
     part = F.when(F.col("size") <= CELLS_PER_SPLIT, value).otherwise(step)
-    return _count_cells(inside, [*keys, "below", "value_count"], part)
+    return _count_cells(candidates.where(value.between(low, high)), parent, part)
 
 
 def _count_cells(values: DataFrame, parent: Sequence[str], *cell: Column) -> DataFrame:
@@ -151,11 +159,10 @@ def _count_cells(values: DataFrame, parent: Sequence[str], *cell: Column) -> Dat
     return values.groupBy(*parent, *cell).agg(*extent).select(*parent, "low", "high", "size")
 
 
-def _with_ranks(cells: Iterable[Row]) -> Iterable[tuple[str, float, float, int, int]]:
-    """Each cell's column, extent and size, with the number of the column's values below it."""
-    passed = defaultdict(int)
-    for name, parent_below, low, high, size in sorted(
-        (cell["column_name"], cell["below"], cell["low"], cell["high"], cell["size"]) for cell in cells
-    ):
-        yield name, low, high, size, parent_below + passed[name, parent_below]
-        passed[name, parent_below] += size
+def _ranked(counted: Iterable[tuple]) -> list[_Cell]:
+    """Sort cells that carry the ``below`` of their parent, and give each its own."""
+    cells, passed = [], defaultdict(int)
+    for column, parent_below, low, high, size in sorted(map(tuple, counted)):
+        cells.append(_Cell(column, parent_below + passed[column, parent_below], low, high, size))
+        passed[column, parent_below] += size
+    return cells

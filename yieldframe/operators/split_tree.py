@@ -8,7 +8,6 @@ the threshold, those above it and the missing ones; on the group axis, the codes
 import numpy as np
 
 GROUP_AXIS = 0
-_PROBE_ROWS = 96
 _MAIN_AXIS_SHARE = 0.15
 
 
@@ -18,30 +17,36 @@ def presence(points: np.ndarray) -> np.ndarray:
 
 
 class SplitTree:
-    """Splits on the widest axis outside the ``ignored`` mask until leaves hold about ``leaf_rows`` points."""
+    """Splits on the widest axis outside the ``ignored`` mask until leaves are down to ``leaf_rows`` points."""
 
     def __init__(self, points: np.ndarray, leaf_rows: int, ignored: int = 0):
         width = points.shape[1]
         usable = (ignored >> np.arange(width)) & 1 == 0
         usable[GROUP_AXIS] = False
-        nodes, divided = [], np.zeros(width)
-        queue = [(np.arange(len(points)), np.full(width, -np.inf), np.full(width, np.inf), False)]
-        for rows, low, high, one_group in queue:
-            probe = points[rows[:: len(rows) // _PROBE_ROWS + 1]]
-            split = _choose_split(probe, usable, one_group) if len(rows) > leaf_rows else None
-            if split is None:
-                nodes.append((-1, 0, 0.0, 0.0, 0.0))
-                continue
-            axis, threshold = split
-            nodes.append((axis, len(queue), threshold, low[axis], high[axis]))
-            divided[axis] += len(rows)
-            branch, on_axis = _branch(axis, threshold, points[rows, axis]), np.arange(width) == axis
-            queue.append((rows[branch == 0], low, np.where(on_axis, threshold, high), one_group))
-            queue.append((rows[branch == 1], np.where(on_axis, threshold, low), high, one_group))
-            queue.append((rows[branch == 2], low, high, one_group or axis == GROUP_AXIS))
-        self.axis, self.first_child, self.threshold, self.low, self.high = map(np.array, zip(*nodes))
+        levels, divided, node_count = [], np.zeros(width), 0
+        sizes, one_group, box = np.array([len(points)]), np.array([False]), np.tile([-np.inf, np.inf], (1, width, 1))
+        while len(sizes):
+            # One whole level at a time; ``points`` holds the level's points, node after node.
+            node, crowded = np.arange(len(sizes)), sizes > leaf_rows
+            axis, threshold = np.full(len(sizes), -1), np.zeros(len(sizes))
+            points, owner = points[np.repeat(crowded, sizes)], np.repeat(node[crowded], sizes[crowded])
+            axis[crowded], threshold[crowded] = _choose_splits(points, sizes[crowded], one_group[crowded], usable)
+            parents, first_child = np.repeat(node[axis >= 0], 3), 3 * np.cumsum(axis >= 0) - 3
+            node_count += len(sizes)
+            levels.append((axis, node_count + first_child, threshold, *box[node, axis].T))
+            np.add.at(divided, axis[axis >= 0], sizes[axis >= 0])
+
+            rows = np.flatnonzero(axis[owner] >= 0)
+            owner = owner[rows]
+            child = first_child[owner] + _branch(axis[owner], threshold[owner], points[rows, axis[owner]])
+            points, sizes = points[rows[np.argsort(child, kind="stable")]], np.bincount(child, minlength=len(parents))
+            branch, box = np.arange(len(parents)) % 3, box[parents]
+            sides = np.flatnonzero(branch < 2)
+            box[sides, axis[parents[sides]], 1 - branch[sides]] = threshold[parents[sides]]
+            one_group = one_group[parents] | (branch == 2)
+        self.axis, self.first_child, self.threshold, self.low, self.high = map(np.concatenate, zip(*levels))
         self.main_axes = int((divided > _MAIN_AXIS_SHARE * divided.sum()) @ (1 << np.arange(width)))
-        self.offers = np.full(len(nodes), -1)
+        self.offers = np.full(node_count, -1)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point lies in."""
@@ -90,21 +95,24 @@ class SplitTree:
         return np.concatenate(found_rows), np.concatenate(found_leaves)
 
 
-def _branch(axis: np.ndarray | int, threshold: np.ndarray | float, value: np.ndarray) -> np.ndarray:
+def _branch(axis: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> np.ndarray:
     third = np.where(axis == GROUP_AXIS, value == threshold, np.isnan(value))
     return np.where(third, 2, value > threshold)
 
 
-def _choose_split(probe: np.ndarray, usable: np.ndarray, one_group: bool) -> tuple[int, float] | None:
-    """Separate groups first. Within a group, halve the axis whose bulk is spread widest."""
-    ordered = np.sort(probe, axis=0)
-    if not one_group:
-        return GROUP_AXIS, ordered[len(ordered) // 2, GROUP_AXIS]
-    last, axes = np.maximum((~np.isnan(ordered)).sum(axis=0) - 1, 0), np.arange(probe.shape[1])
-    for trimmed in (last // 8, 0):
-        width = np.nan_to_num(ordered[last - trimmed, axes] - ordered[trimmed, axes]) * usable
-        if width.any():
-            axis = int(width.argmax())
-            values = ordered[: last[axis] + 1, axis]
-            return axis, min(values[last[axis] // 2], values[values < values[-1]][-1])
-    return None
+def _choose_splits(
+    points: np.ndarray, sizes: np.ndarray, one_group: np.ndarray, usable: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, an axis (-1 if its points are all alike) and a threshold near the median along it.
+
+    Groups are separated first; within a group the widest axis is halved.
+    """
+    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    top = np.fmax.reduceat(points, starts)
+    width = np.nan_to_num(top - np.fmin.reduceat(points, starts)) * usable
+    axis = np.where(one_group, width.argmax(axis=1), GROUP_AXIS)
+    value = points[np.arange(len(points)), axis[owner]]
+    middle = (np.add.reduceat(~np.isnan(value), starts) - 1) // 2
+    last_below_top = np.add.reduceat(value < top[owner, axis[owner]], starts) - 1
+    chosen = starts + np.where(one_group, np.minimum(middle, last_below_top), middle)
+    return np.where(one_group & ~width.any(axis=1), -1, axis), value[np.lexsort((value, owner))[chosen]]

@@ -17,7 +17,7 @@ CHARTS = {
     "crop_yearly_yield": statistics.yield_by_year_and_crop,
     "yield_boxes": distributions.yield_boxes,
     "country_comparison": statistics.compare_countries,
-    "correlation_matrix": statistics.correlate_all,
+    "correlation_matrix": lambda rows: statistics.correlate_all(rows).where("pair_count > 0"),
 }
 
 

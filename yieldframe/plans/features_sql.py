@@ -41,8 +41,9 @@ _HISTORY = (
 
 
 def _norms(rows: str) -> str:
-    moments = each("coalesce(avg(@), 0) AS @_mean, if(min(@) < max(@), stddev(@), 1) AS @_std", CLIMATE[:3])
-    return f"(SELECT {moments}, min(year) AS first_year FROM {rows})"
+    means = each("if(min(@) < max(@), avg(@), coalesce(min(@), 0)) AS @_mean", CLIMATE[:3])
+    deviations = each("if(min(@) < max(@), stddev(@), 1) AS @_std", CLIMATE[:3])
+    return f"(SELECT {means}, {deviations}, min(year) AS first_year FROM {rows})"
 
 
 def _with_country(rows: str) -> str:

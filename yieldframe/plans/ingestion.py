@@ -23,7 +23,7 @@ def files_of(spark: SparkSession, data_dir: str, source_key: str) -> DataFrame:
 def ingest_crop_export(spark: SparkSession, data_dir: str, crops: Sequence[str] = STAPLES) -> DataFrame:
     """Production, area and yield per country, year and crop, from the production export."""
     export = tables.read_raw(spark, tables.require(spark, data_dir, tables.CROP_EXPORT))
-    return production.standardise_export(export, crops)
+    return production.standardise_export(spread(export), crops)
 
 
 def ingest_crop_files(
@@ -66,7 +66,8 @@ def ingest_anomaly_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingest_station_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rainfall per country and year over all rain gauges."""
-    return stations.mean_rainfall(read_table(spark, data_dir, tables.STATION_RAINFALL))
+    lines = tables.read_raw(spark, tables.require(spark, data_dir, tables.STATION_RAINFALL))
+    return stations.mean_rainfall(tables.conform(spread(lines), tables.STATION_RAINFALL))
 
 
 def ingest_rainfall_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,16 +38,9 @@ _CURVES = (
 )
 
 
-def store_matrix(workspace: Workspace, engineered: DataFrame) -> TrainingMatrix:
-    """Store the training matrix of an engineered table and return it as stored."""
-    path = workspace.path("tables", "training_matrix")
-    TrainingMatrix.build(engineered).save(path)
-    return TrainingMatrix.load(workspace.spark, path)
-
-
 def prepare_matrix(workspace: Workspace, data_dir: str) -> TrainingMatrix:
-    """Go from the raw panel to the stored training matrix."""
-    return store_matrix(workspace, store_engineered(workspace, data_dir))
+    """Go from the raw panel to the training matrix."""
+    return TrainingMatrix.build(store_engineered(workspace, data_dir))
 
 
 def load_model(workspace: Workspace, name: str = DEFAULT_MODEL) -> YieldModel:
@@ -60,8 +53,7 @@ def run_training(workspace: Workspace, models: Models = MODELS, cross_validate:
 
     The ensemble weighs the models by their cross-validation scores, so test rows decide nothing.
     """
-    spark, engineered = workspace.spark, workspace.table(ENGINEERED)
-    matrix, _ = in_parallel(spark, [partial(job, workspace, engineered) for job in (store_matrix, _store_statistics)])
+    spark, matrix = workspace.spark, _prepare_for_serving(workspace, workspace.table(ENGINEERED))
     with Trainer.on(matrix) as trainer:
         trials = [(settings, 100) for settings in models.values() if cross_validate]
         fits = [partial(_store_model, workspace, trainer, name, settings) for name, settings in models.items()]
@@ -105,8 +97,10 @@ def curve_table(trainer: Trainer, models: Models, sizes: Sequence[int] = CURVE_S
 
 def split_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training matrix, and tell which split and fold each of its rows is in."""
-    matrix = prepare_matrix(Workspace.open(spark, output_dir), data_dir)
-    return matrix.rows.select(ROW_ID, *KEY, TARGET, "split", "fold")
+    workspace = Workspace.open(spark, output_dir)
+    path = workspace.path("tables", "training_matrix")
+    prepare_matrix(workspace, data_dir).save(path)
+    return TrainingMatrix.load(spark, path).rows.select(ROW_ID, *KEY, TARGET, "split", "fold")
 
 
 def train_yield_models(
@@ -189,15 +183,18 @@ def score_requests_with_trained_model(
 ) -> DataFrame:
     """Train and store the default model, then predict the yield of every complete request with it."""
     workspace = Workspace.open(spark, output_dir)
-    engineered = store_engineered(workspace, data_dir)
-    matrix, _ = in_parallel(spark, [partial(job, workspace, engineered) for job in (store_matrix, _store_statistics)])
-    with Trainer.on(matrix) as trainer:
+    with Trainer.on(_prepare_for_serving(workspace, store_engineered(workspace, data_dir))) as trainer:
         _store_model(workspace, trainer, DEFAULT_MODEL, choose(models, DEFAULT_MODEL, "model"))
     return run_request_scoring(workspace, data_dir)
 
 
-def _store_statistics(workspace: Workspace, engineered: DataFrame) -> None:
-    ServingStatistics.fit(engineered).save(serving_path(workspace))
+def _prepare_for_serving(workspace: Workspace, engineered: DataFrame) -> TrainingMatrix:
+    """Build the training matrix, and meanwhile store the statistics that scoring will need."""
+
+    def store_statistics() -> None:
+        ServingStatistics.fit(engineered).save(serving_path(workspace))
+
+    return in_parallel(workspace.spark, [partial(TrainingMatrix.build, engineered), store_statistics])[0]
 
 
 def _store_model(workspace: Workspace, trainer: Trainer, name: str, settings: Settings) -> YieldModel:

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any, TypeVar
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -42,13 +41,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if named and (current is None or urlparse(named).path.strip("./") not in current):
-        context.setCheckpointDir(named)
-    elif current is None:
-        if not context.master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="yieldframe-"))
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="yieldframe-"))
     return context.getCheckpointDir()
 
 
@@ -68,6 +65,11 @@ def parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """A partition count to state outright where few bytes mean much work, so that Spark keeps them apart."""
+    return max(parallelism(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, at_least: int = 1) -> DataFrame:
     """Give a scan enough partitions for costly per-row work. A large scan has them and is not shuffled."""
     tasks = max(at_least, parallelism(df))
