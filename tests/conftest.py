@@ -60,4 +60,4 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def engineered(spark, small_data):
     """The feature table of the smallest sample."""
-    return store_engineered(Workspace.open(spark), small_data)
+    return store_engineered(Workspace(spark), small_data)

@@ -11,6 +11,7 @@ from yieldframe.operators.rows import within_bounds
 from yieldframe.operators.scaling import METHODS, Scaler
 from yieldframe.plans.cleaning import raw_reports, run_cleaning
 from yieldframe.plans.workspace import Workspace
+from yieldframe.sources.storage import Folder
 
 
 def test_a_country_without_values_takes_the_mean_as_filled_so_far(spark):
@@ -37,11 +38,11 @@ def test_every_row_is_accounted_for(spark, tmp_path):
         {"year": 2002},
         {"year": 2003, "rainfall": None},
     ).withColumn("humidity", F.when(F.col("row_id") < 4, 60.0))
-    workspace = Workspace.open(spark, tmp_path)
+    workspace = Workspace(spark, tmp_path)
     cleaned = run_cleaning(workspace, rows)
 
     assert tuples(cleaned, "row_id", "rainfall", "humidity", "humidity_outlier") == [(1, 600, None, False), (8, 600, None, False)]
-    report = workspace.report("cleaning_report")
+    report = workspace.reports.document("cleaning_report")
     assert report["account"] == {
         "input_rows": 8,
         "null_key_rows": 1,
@@ -89,8 +90,8 @@ def test_unknown_names_are_errors(rules):
 @pytest.mark.parametrize("method", METHODS)
 def test_a_stored_scaler_restores_the_values(spark, tmp_path, method):
     rows = panel(spark, *({"area": area, "rainfall": 0.1, "humidity": None} for area in (1.0, 2.0, 7.0, None)))
-    Scaler.fit(rows, method).save(spark, str(tmp_path / "scaler"))
-    scaler = Scaler.load(spark, str(tmp_path / "scaler"))
+    Scaler.fit(rows, method).save(Folder(spark, str(tmp_path)))
+    scaler = Scaler.load(Folder(spark, str(tmp_path)))
     scaled = scaler.transform(rows)
     assert tuples(scaled, "rainfall", "humidity", "yield") == [(0, None, 3)] * 4
     assert tuples(scaler.restore(scaled), *INPUTS) == [pytest.approx(row) for row in tuples(rows, *INPUTS)]

@@ -10,7 +10,7 @@ from yieldframe.plans.workspace import CLEANED, Workspace
 
 
 def test_a_stopped_run_resumes_at_the_stage_that_was_cut_short(spark, small_data, tmp_path, monkeypatch):
-    workspace, run_features = Workspace.open(spark, tmp_path), end_to_end.run_features
+    workspace, run_features = Workspace(spark, tmp_path), end_to_end.run_features
 
     def stop_after_writing(stored: Workspace) -> None:
         run_features(stored)
@@ -24,7 +24,7 @@ def test_a_stopped_run_resumes_at_the_stage_that_was_cut_short(spark, small_data
         end_to_end.run_stages(workspace, small_data, ["train"])
 
     forecast = end_to_end.sources_to_forecast(spark, str(tmp_path / "sources are gone"), tmp_path)
-    cleaned = workspace.table(CLEANED)
+    cleaned = workspace.tables.table(CLEANED)
     ceiling = 2 * cleaned.agg(F.max("yield")).first()[0]
     assert forecast.count() == forecast.where(F.col("predicted_yield").between(0, ceiling)).count() == 48
     climates = tuples(forecast.select("scenario", "year", *CLIMATE).distinct())
@@ -48,13 +48,13 @@ def test_commands_hand_their_results_to_each_other(spark, small_data, tmp_path,
         cli.main([*command, *output])
         assert "+---" in capsys.readouterr().out
 
-    workspace = Workspace.open(spark, tmp_path)
+    workspace = Workspace(spark, tmp_path)
 
     def report(name: str, *columns: str) -> set[tuple]:
-        return set(tuples(spark.read.csv(workspace.path("reports", f"{name}.csv"), header=True), *columns))
+        return set(tuples(workspace.reports.csv(name), *columns))
 
-    assert workspace.table(CLEANED).agg(F.max("temperature")).first()[0] <= 30
-    assert tuples(workspace.table("processed").agg(F.min("area"), F.max("area"))) == [(0, 1)]
+    assert workspace.tables.table(CLEANED).agg(F.max("temperature")).first()[0] <= 30
+    assert tuples(workspace.tables.table("processed").agg(F.min("area"), F.max("area"))) == [(0, 1)]
     assert len(report("feature_ranking")) == 30
     assert report("dashboard/crop_yearly_yield", "year", "crop") == {("2010", "rice"), ("2011", "rice")}
     assert report("forecast/warming_climate", "year") == report("forecast/temperature_intervals", "year") == {("2031",)}

@@ -24,12 +24,13 @@ def test_country_trend_is_per_reported_row_or_per_year(spark):
 
 
 def test_serving_derives_the_same_features_as_training(spark, engineered, tmp_path):
-    ServingStatistics.fit(engineered).save(str(tmp_path))
-    served = ServingStatistics.load(spark, str(tmp_path)).add_features(engineered.select("row_id", *KEY, *CLIMATE))
+    folder = Workspace(spark, tmp_path).models
+    ServingStatistics.fit(engineered).save(folder)
+    served = ServingStatistics.load(folder).add_features(engineered.select("row_id", *KEY, *CLIMATE))
     derivable = ["row_id", *(name for name in MODEL_FEATURES if name not in UNKNOWABLE)]
     assert tuples(served, *derivable) == [pytest.approx(row, abs=1e-9) for row in tuples(engineered, *derivable)]
 
 
 def test_features_need_a_cleaned_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="cleaned"):
-        run_features(Workspace.open(spark, tmp_path))
+        run_features(Workspace(spark, tmp_path))

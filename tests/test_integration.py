@@ -37,10 +37,10 @@ def test_an_empty_export_gives_way_to_the_fallback(spark):
 
 def test_a_run_without_sources_publishes_the_fallback_and_says_so(spark, small_data, tmp_path):
     shutil.copy(f"{small_data}/fallback_panel.parquet", tmp_path)
-    workspace = Workspace.open(spark, tmp_path / "out")
+    workspace = Workspace(spark, tmp_path / "out")
     rows = run_integration(workspace, str(tmp_path), run_time=datetime(2026, 5, 4, 3, 2, 1)).count()
 
-    published = VersionedTable(spark, workspace.path("published", "integrated"))
+    published = VersionedTable(workspace.published / "integrated")
     for tag in ("latest", "20260504T030201Z"):
         assert published.read(tag).count() == published.report("quality_report", tag)["summary"]["row_count"] == rows > 0
         assert {entry["source_key"]: entry["status"] for entry in published.report("lineage", tag)} == {

@@ -9,7 +9,8 @@ from tests.awkward import BODIES, awkward_rows
 from tests.support import frame, panel, text_files, tuples
 from yieldframe.plans import ingestion
 from yieldframe.runtime import small_table
-from yieldframe.sources import anomalies, indicators, panel_files, production, stations, storage, tables
+from yieldframe.sources import anomalies, indicators, panel_files, production, stations, tables
+from yieldframe.sources.storage import Folder
 from yieldframe.sources.versions import VersionedTable
 
 HARVEST = [("India", 2019, "rice", 1400, 280, 5), ("India", 2019, "wheat", 1000, 200, 5)]
@@ -108,12 +109,13 @@ def test_rejected_files_are_reported(spark, odd_data, tmp_path):
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " padded\t", 'say "hi"', "a,b", "two\nlines", "crlf\r\n", "back\\slash", "\\N", "#", "Île"]
     rows = panel(spark, *({"country": value, "yield": 0.1 + 0.2, "area": 1e-300} for value in texts))
-    storage.write_csv(rows, str(tmp_path / "table"))
-    assert tuples(storage.read_csv(spark, str(tmp_path / "table"), rows.schema)) == tuples(rows)
+    folder = Folder(spark, str(tmp_path))
+    folder.write_csv("table", rows)
+    assert tuples(folder.csv("table", rows.schema)) == tuples(rows)
 
 
 def test_versions_never_change_and_latest_is_sorted(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
+    table = VersionedTable(Folder(spark, str(tmp_path)))
     first, second = panel(spark, {}), panel(spark, {"year": 2003}, {"year": 2001, "crop": "z"}, {"year": 2001})
     assert table.publish(first, "v1", {"quality": {"rows": 1}})
     assert table.publish(second, "v2", {"quality": {"rows": 3}})
@@ -122,15 +124,15 @@ def test_versions_never_change_and_latest_is_sorted(spark, tmp_path):
     assert tuples(table.read("v1")) == tuples(first)
     assert tuples(table.read()) == tuples(table.read("v2")) == tuples(second)
     assert (table.report("quality", "v1"), table.report("quality")) == ({"rows": 1}, {"rows": 3})
-    parts = sorted(Path(tmp_path, "latest/rows").glob("*.csv"))
+    parts = sorted(Path(tmp_path, "latest/rows.csv").glob("*.csv"))
     assert [row["row_id"] for part in parts for row in csv.DictReader(part.read_text().splitlines())] == ["3", "2", "1"]
     with pytest.raises(ValueError):
         table.publish(first, "../v3", {})
 
 
 def test_a_half_written_version_is_published_again(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    panel(spark, {}).write.parquet(str(tmp_path / "versions/v1/rows"))
+    table = VersionedTable(Folder(spark, str(tmp_path)))
+    panel(spark, {}).write.parquet(str(tmp_path / "versions/v1/rows.parquet"))
     with pytest.raises(FileNotFoundError):
         table.read("v1")
     assert table.publish(panel(spark, {}, {"year": 2001}), "v1", {})

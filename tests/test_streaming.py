@@ -12,24 +12,30 @@ from yieldframe.operators import joins
 from yieldframe.operators.whatif import TypicalYields
 from yieldframe.plans import streams
 from yieldframe.sources.indicators import latest_indicators
+from yieldframe.sources.storage import Folder
 from yieldframe.sources.tables import CROP_PANEL, INDICATOR_PAYLOADS, WHATIF_REQUESTS
 from yieldframe.streaming import feeds
 from yieldframe.streaming.inbox import catch_up, read_inbox
-from yieldframe.streaming.tables import AppendedTable, UpsertedTable
+from yieldframe.streaming.tables import StreamedTable
 
 
-class CrashesAfterStoring(UpsertedTable):
+@pytest.fixture
+def folder(spark, tmp_path):
+    return Folder(spark, str(tmp_path))
+
+
+class CrashesAfterStoring(StreamedTable):
     def store_batch(self, changed, batch_id):
         super().store_batch(changed, batch_id)
         raise RuntimeError("stopped before the batch was recorded as done")
 
 
-def test_a_late_first_report_wins_and_a_replay_counts_nothing_twice(spark, tmp_path):
+def test_a_late_first_report_wins_and_a_replay_counts_nothing_twice(folder, tmp_path):
     first, second, other, impossible, keyless = reports({"yield": 1.0}, {}, {"year": 2001}, {"humidity": 101.0}, {"crop": None})
     write_rows(tmp_path / "in/1.parquet", CROP_PANEL, [second, other, impossible])
-    arriving = read_inbox(spark, str(tmp_path / "in"), CROP_PANEL)
-    merged = UpsertedTable(feeds.merged_reports(arriving), str(tmp_path / "panel"), KEY)
-    quarantine = AppendedTable(feeds.rejected_reports(arriving), str(tmp_path / "quarantine"))
+    arriving = read_inbox(folder / "in", CROP_PANEL)
+    merged = StreamedTable(feeds.merged_reports(arriving), folder / "panel", KEY)
+    quarantine = StreamedTable(feeds.rejected_reports(arriving), folder / "quarantine")
     assert merged.read().isEmpty()
 
     catch_up([merged.writer(), quarantine.writer()])
@@ -43,14 +49,14 @@ def test_a_late_first_report_wins_and_a_replay_counts_nothing_twice(spark, tmp_p
     assert tuples(quarantine.read(), "row_id", "reason") == [(4, "humidity out of bounds"), (5, "missing crop")]
 
 
-def test_an_older_fetch_that_arrives_later_changes_nothing(spark, tmp_path):
+def test_an_older_fetch_that_arrives_later_changes_nothing(folder, tmp_path):
     def land(number: int, year: int, body: str) -> None:
         payload = {"payload_id": number, "indicator": "SP.POP.TOTL", "fetched_at": datetime(year, 1, 1), "body": body}
         write_rows(tmp_path / f"in/{number}.parquet", INDICATOR_PAYLOADS, [payload])
 
     land(1, 2025, PAYLOADS[0])
-    arriving = read_inbox(spark, str(tmp_path / "in"), INDICATOR_PAYLOADS)
-    cache = UpsertedTable(latest_indicators(arriving), str(tmp_path / "cache"), ["country", "year"])
+    arriving = read_inbox(folder / "in", INDICATOR_PAYLOADS)
+    cache = StreamedTable(latest_indicators(arriving), folder / "cache", ["country", "year"])
     catch_up([cache.writer()])
     land(2, 2024, PAYLOADS[0].replace("2.5", "9"))
     land(3, 2026, PAYLOADS[1])
@@ -59,13 +65,13 @@ def test_an_older_fetch_that_arrives_later_changes_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS], ids=["salted", "broadcast"])
-def test_a_request_delivered_again_after_a_restart_is_answered_once(spark, tmp_path, monkeypatch, broadcast_rows):
+def test_a_request_delivered_again_after_a_restart_is_answered_once(spark, folder, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     typical = TypicalYields.fit(panel(spark, {"yield": 8.0}, {"crop": "rice"}, {"crop": "oats"}))
     known, unknown = {"request_id": 1, "country": "Aland", "crop": "Wheat"}, {"request_id": 2}
     write_rows(tmp_path / "in/1.parquet", WHATIF_REQUESTS, [known, known])
-    arriving = read_inbox(spark, str(tmp_path / "in"), WHATIF_REQUESTS)
-    answers = AppendedTable(feeds.estimated_requests(arriving, typical), str(tmp_path / "answers"))
+    arriving = read_inbox(folder / "in", WHATIF_REQUESTS)
+    answers = StreamedTable(feeds.estimated_requests(arriving, typical), folder / "answers")
     catch_up([answers.writer()])
     write_rows(tmp_path / "in/2.parquet", WHATIF_REQUESTS, [known, unknown])
     catch_up([answers.writer()])

@@ -27,8 +27,8 @@ def matrix(engineered):
 
 @pytest.fixture
 def workspace(spark, engineered, tmp_path):
-    stored = Workspace.open(spark, tmp_path)
-    stored.save_table(engineered, ENGINEERED)
+    stored = Workspace(spark, tmp_path)
+    stored.tables.write_table(ENGINEERED, engineered)
     return stored
 
 
@@ -46,7 +46,7 @@ def test_the_split_is_even_and_does_not_depend_on_the_layout(spark, small_data,
     assert (rows.fold.isna() == (rows.split == "test")).all()
     assert tuples(TrainingMatrix.build(engineered.repartition(5)).rows, *split.columns) == tuples(split)
 
-    features = TrainingMatrix.load(spark, str(tmp_path / "tables/training_matrix")).features
+    features = TrainingMatrix.load(Workspace(spark, tmp_path).tables / "training_matrix").features
     assert len(features) == 35 and not set(features) & set(LEAKY_FEATURES)
 
 
@@ -85,19 +85,19 @@ def test_nodes_below_the_smallest_split_become_leaves(spark, matrix):
     assert len(leaves) == splits.sum() + 1 and all(prediction == pytest.approx(mean) for prediction, mean in leaves)
 
 
-def test_the_training_report(spark, workspace):
+def test_the_training_report(workspace):
     report = training.run_training(workspace, QUICK_MODELS).toPandas().set_index("model")
     members = report.drop("ensemble")
     np.testing.assert_allclose(members.weight, members.cv_r2_mean / members.cv_r2_mean.sum())
     assert (report.test_r2 > 0.6).all() and (members.cv_r2_mean > 0.6).all() and (report.mae <= report.rmse).all()
     assert report.rmse["ensemble"] <= members.rmse.max()
-    assert spark.read.csv(workspace.path("reports", "training_report.csv"), header=True).count() == 4
+    assert workspace.reports.csv("training_report").count() == 4
     assert all(training.load_model(workspace, name).settings == settings for name, settings in QUICK_MODELS.items())
 
 
 def test_training_needs_an_engineered_table_with_rows(spark, matrix, tmp_path):
     with pytest.raises(FileNotFoundError, match="engineered"):
-        training.run_training(Workspace.open(spark, tmp_path))
+        training.run_training(Workspace(spark, tmp_path))
     with pytest.raises(ValueError, match="no complete rows"), Trainer.on(replace(matrix, rows=matrix.rows.limit(0))):
         pass
 
@@ -116,11 +116,11 @@ def test_tuning_refits_the_best_of_each_search(spark, workspace):
     winners = {row.model: row for row in tuning.run_tuning(workspace, plan).collect()}
     assert winners["random_forest"].max_depth == training.load_model(workspace, "tuned_random_forest").settings.max_depth == 5
     for name, winner in winners.items():
-        tried = spark.read.csv(workspace.path("reports", f"{name}_search.csv"), header=True, inferSchema=True).toPandas()
+        tried = spark.read.csv(f"{workspace.reports.path}/{name}_search.csv", header=True, inferSchema=True).toPandas()
         assert len(tried) == winner.settings_tried == 2 and winner.test_r2 > 0.6
         assert list(tried.cv_r2[tried.is_best]) == [tried.cv_r2.max()] == [winner.cv_r2]
         assert (tried.test_r2.notna() == tried.is_best).all()
-    sizes = {name: spark.read.csv(workspace.path("reports", f"{name}.csv"), header=True).count() for name in ("learning_curves", "residuals")}
+    sizes = {name: workspace.reports.csv(name).count() for name in ("learning_curves", "residuals")}
     assert sizes == {"learning_curves": 2, "residuals": 200}
 
 

@@ -52,7 +52,7 @@ def clean(workspace: Workspace, options: Options) -> DataFrame:
     rules = CleaningRules(options.fill, options.outliers, options.threshold, bounds)
     if options.data:
         return cleaning.run_cleaning(workspace, cleaning.raw_reports(workspace.spark, options.data), rules)
-    return cleaning.run_cleaning(workspace, end_to_end.as_panel(workspace.table(INTEGRATED)), rules)
+    return cleaning.run_cleaning(workspace, end_to_end.as_panel(workspace.tables.table(INTEGRATED)), rules)
 
 
 def scale(workspace: Workspace, options: Options) -> DataFrame:
@@ -62,7 +62,7 @@ def scale(workspace: Workspace, options: Options) -> DataFrame:
 
 def explore(workspace: Workspace, options: Options) -> DataFrame:
     """Profile the raw panel."""
-    return exploration.explore_raw_panel(workspace.spark, options.data, workspace.root)
+    return exploration.explore_raw_panel(workspace.spark, options.data, workspace.root.path)
 
 
 def engineer(workspace: Workspace, _: Options) -> DataFrame:
@@ -83,13 +83,13 @@ def tune(workspace: Workspace, options: Options) -> DataFrame:
 def explain(workspace: Workspace, options: Options) -> DataFrame:
     """Rank a saved model's features over the cleaned table."""
     trees = load_saved_model(workspace.spark, options.data, options.model)
-    return scoring.run_explanation(workspace, workspace.table(CLEANED), trees)
+    return scoring.run_explanation(workspace, workspace.tables.table(CLEANED), trees)
 
 
 def forecast(workspace: Workspace, options: Options) -> DataFrame:
     """Forecast yields per scenario from the cleaned table and a saved model."""
     trees = load_saved_model(workspace.spark, options.data, options.model)
-    return forecasting.run_forecast(workspace, workspace.table(CLEANED), trees, options.years)
+    return forecasting.run_forecast(workspace, workspace.tables.table(CLEANED), trees, options.years)
 
 
 def refresh(workspace: Workspace, options: Options) -> DataFrame:
@@ -99,7 +99,7 @@ def refresh(workspace: Workspace, options: Options) -> DataFrame:
 
 def answer(workspace: Workspace, options: Options) -> DataFrame:
     """Answer what-if requests with the saved models that they name."""
-    return whatif.run_answers(workspace, workspace.table(CLEANED), options.data)
+    return whatif.run_answers(workspace, workspace.tables.table(CLEANED), options.data)
 
 
 def score(workspace: Workspace, options: Options) -> DataFrame:
@@ -109,14 +109,14 @@ def score(workspace: Workspace, options: Options) -> DataFrame:
 
 def replay(workspace: Workspace, options: Options) -> DataFrame:
     """Replay a stored table through one of the streams."""
-    return STREAMS[options.stream](workspace.spark, options.data, workspace.root)
+    return STREAMS[options.stream](workspace.spark, options.data, workspace.root.path)
 
 
 def run(workspace: Workspace, options: Options) -> DataFrame | None:
     """Go from the sources to a forecast, resuming at the first unfinished stage."""
     stages = options.stages or end_to_end.unfinished_stages(workspace)
     end_to_end.run_stages(workspace, options.data, stages, (QUICK_MODELS if options.quick else MODELS)[DEFAULT_MODEL])
-    return None if end_to_end.unfinished_stages(workspace) else workspace.table(end_to_end.FORECAST)
+    return None if end_to_end.unfinished_stages(workspace) else workspace.tables.table(end_to_end.FORECAST)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -171,6 +171,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = build_parser().parse_args(arguments)
-    result = options.job(Workspace.open(build_session(), options.output), options)
+    result = options.job(Workspace(build_session(), options.output), options)
     if result is not None:
         result.show()

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.domain import CLIMATE, KEY, ROW_ID, SEED, TARGET
@@ -16,7 +16,7 @@ from yieldframe.operators.features import (
     country_history,
     with_country_features,
 )
-from yieldframe.sources import storage
+from yieldframe.sources.storage import Folder
 
 # Each of these is computed from the row's own yield, so a model could read the answer off it.
 LEAKY_FEATURES = ("production", "yield_rolling_mean_3", "yield_vs_baseline")
@@ -63,14 +63,13 @@ class TrainingMatrix:
         refitted = with_country_features(rows, history, {name: found.mean or 0.0 for name, found in means.items()})
         return cls(refitted.select(ROW_ID, *KEY, TARGET, *assignment, *features), features, folds)
 
-    def save(self, path: str) -> None:
+    def save(self, folder: Folder) -> None:
         """Store the rows and, last, the ordered feature list."""
-        self.rows.write.parquet(f"{path}/rows", mode="overwrite")
-        document = {"label": TARGET, "features": list(self.features), "folds": self.folds}
-        storage.write_document(self.rows.sparkSession, document, f"{path}/features.json")
+        folder.write_table("rows", self.rows)
+        folder.write_document("features", {"label": TARGET, "features": list(self.features), "folds": self.folds})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TrainingMatrix":
+    def load(cls, folder: Folder) -> "TrainingMatrix":
         """The matrix that ``save`` stored."""
-        document = storage.require_document(spark, f"{path}/features.json")
-        return cls(spark.read.parquet(f"{path}/rows"), document["features"], document["folds"])
+        document = folder.document("features")
+        return cls(folder.table("rows"), document["features"], document["folds"])

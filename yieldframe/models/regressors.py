@@ -13,7 +13,7 @@ from yieldframe.domain import SEED, TARGET
 from yieldframe.functions.numeric import at_least
 from yieldframe.models.trees import TreeEnsemble, load_ensembles
 from yieldframe.runtime import choose, scratch_path
-from yieldframe.sources import storage
+from yieldframe.sources.storage import Folder
 
 FOREST, BOOSTING = "forest", "boosting"
 VECTOR = "feature_vector"
@@ -69,9 +69,9 @@ MODELS = {
 
 # The same models with fewer and shallower trees, for a first look. They still learn from all rows.
 QUICK_MODELS = {
-    "random_forest": MODELS["random_forest"].limited(12, 7),
-    "gradient_boosting": MODELS["gradient_boosting"].limited(8, 4),
-    "sampled_boosting": MODELS["sampled_boosting"].limited(6, 5),
+    "random_forest": MODELS["random_forest"].limited(8, 6),
+    "gradient_boosting": MODELS["gradient_boosting"].limited(6, 4),
+    "sampled_boosting": MODELS["sampled_boosting"].limited(5, 5),
 }
 
 
@@ -131,15 +131,14 @@ class YieldModel:
         )
         return load_ensembles(trees, self.features)[self.settings.family]
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, folder: Folder) -> None:
         """Store the regressor and, last, its feature list and settings."""
-        self.regressor.write().overwrite().save(f"{path}/regressor")
-        document = {"features": list(self.features), "settings": asdict(self.settings)}
-        storage.write_document(spark, document, f"{path}/model.json")
+        self.regressor.write().overwrite().save((folder / "regressor").path)
+        folder.write_document("model", {"features": list(self.features), "settings": asdict(self.settings)})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "YieldModel":
+    def load(cls, folder: Folder) -> "YieldModel":
         """The model that ``save`` stored."""
-        document = storage.require_document(spark, f"{path}/model.json")
+        document = folder.document("model")
         settings = Settings(**document["settings"])
-        return cls(_MODEL_CLASSES[settings.family].load(f"{path}/regressor"), document["features"], settings)
+        return cls(_MODEL_CLASSES[settings.family].load((folder / "regressor").path), document["features"], settings)

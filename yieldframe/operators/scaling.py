@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.domain import INPUTS
@@ -12,7 +12,7 @@ from yieldframe.functions.numeric import double
 from yieldframe.operators.columns import mean, population_std, summarise
 from yieldframe.operators.quantiles import column_quartiles
 from yieldframe.runtime import choose
-from yieldframe.sources import storage
+from yieldframe.sources.storage import Folder
 
 
 class Scale(NamedTuple):
@@ -74,15 +74,15 @@ class Scaler:
             {name: df[name] * double(scale.spread) + double(scale.center) for name, scale in self._shared_with(df)}
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, folder: Folder) -> None:
         """Store the method, the columns and their parameters as readable JSON."""
         scales = {name: scale._asdict() for name, scale in self.scales.items()}
-        storage.write_document(spark, {"method": self.method, "columns": list(scales), "scales": scales}, path)
+        folder.write_document("scaler", {"method": self.method, "columns": list(scales), "scales": scales})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Scaler":
+    def load(cls, folder: Folder) -> "Scaler":
         """The scaler that ``save`` stored."""
-        document = storage.require_document(spark, path)
+        document = folder.document("scaler")
         return cls(document["method"], {name: Scale(**scale) for name, scale in document["scales"].items()})
 
     def _shared_with(self, df: DataFrame) -> list[tuple[str, Scale]]:

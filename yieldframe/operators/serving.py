@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions import climate
@@ -11,7 +11,7 @@ from yieldframe.operators.columns import summarise
 from yieldframe.operators.features import COUNTRY_HISTORY, LAG_FEATURES, Norms, calendar_columns, climate_columns
 from yieldframe.operators.joins import lookup_join
 from yieldframe.runtime import in_parallel
-from yieldframe.sources import storage
+from yieldframe.sources.storage import Folder
 
 UNKNOWABLE = (
     "area",
@@ -56,14 +56,13 @@ class ServingStatistics:
         derived = climate_columns(self.norms) | climate.crop_interactions() | calendar_columns(self.norms.first_year)
         return rows.withColumns(stand_ins | derived)
 
-    def save(self, path: str) -> None:
+    def save(self, folder: Folder) -> None:
         """Store the country table and, last, the table-wide figures."""
-        self.countries.write.parquet(f"{path}/countries", mode="overwrite")
-        document = {"norms": asdict(self.norms), "means": self.means}
-        storage.write_document(self.countries.sparkSession, document, f"{path}/statistics.json")
+        folder.write_table("countries", self.countries)
+        folder.write_document("statistics", {"norms": asdict(self.norms), "means": self.means})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ServingStatistics":
+    def load(cls, folder: Folder) -> "ServingStatistics":
         """The statistics that ``save`` stored."""
-        document = storage.require_document(spark, f"{path}/statistics.json")
-        return cls(Norms(**document["norms"]), document["means"], spark.read.parquet(f"{path}/countries"))
+        document = folder.document("statistics")
+        return cls(Norms(**document["norms"]), document["means"], folder.table("countries"))

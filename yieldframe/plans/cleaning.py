@@ -32,7 +32,7 @@ def run_cleaning(workspace: Workspace, panel: DataFrame, rules: CleaningRules =
     """Store the cleaned table and its report. Sources are compared before any duplicate is removed."""
     spark, cleaning = workspace.spark, Cleaning(panel, rules)
     cleaned, overlap = in_parallel(
-        spark, [lambda: workspace.save_table(cleaning.cleaned, CLEANED), lambda: records(quality.overlap_of_sources(panel))]
+        spark, [lambda: workspace.tables.write_table(CLEANED, cleaning.cleaned), lambda: records(quality.overlap_of_sources(panel))]
     )
     account, nulls, scorecard = in_parallel(
         spark,
@@ -53,7 +53,7 @@ def run_cleaning(workspace: Workspace, panel: DataFrame, rules: CleaningRules =
         "source_overlap": overlap,
         "scorecard": scorecard,
     }
-    workspace.save_report(report, "cleaning_report")
+    workspace.reports.write_document("cleaning_report", report)
     return cleaned
 
 
@@ -61,16 +61,16 @@ def clean_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """The raw panel as one filled, physically possible row per key, with outlier flags."""
-    return run_cleaning(Workspace.open(spark, output_dir), raw_reports(spark, data_dir), rules)
+    return run_cleaning(Workspace(spark, output_dir), raw_reports(spark, data_dir), rules)
 
 
 def cleaning_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """One row that accounts for every raw row: what each cleaning step removed, filled or flagged."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     run_cleaning(workspace, raw_reports(spark, data_dir), rules)
-    account = workspace.report("cleaning_report")["account"]
+    account = workspace.reports.document("cleaning_report")["account"]
     kinds = {"retained_pct": "double", "retired_columns": "int"}
     return small_table(spark, [account.values()], ", ".join(f"{name} {kinds.get(name, 'bigint')}" for name in account))
 

@@ -23,8 +23,8 @@ CHARTS = {
 
 def run_dashboard(workspace: Workspace, selection: Selection = Selection()) -> DataFrame:
     """Refresh from the stored cleaned table. Before there is one, the dashboard gets empty tables."""
-    present = workspace.has_table(CLEANED)
-    cleaned = workspace.table(CLEANED) if present else small_table(workspace.spark, [], CROP_PANEL.schema)
+    present = workspace.tables.has(f"{CLEANED}.parquet")
+    cleaned = workspace.tables.table(CLEANED) if present else small_table(workspace.spark, [], CROP_PANEL.schema)
     return _refresh(workspace, cleaned, selection)
 
 
@@ -33,7 +33,7 @@ def refresh_dashboard_tables(
 ) -> DataFrame:
     """Write the chart tables of a selection of the cleaned panel; return its headline figures and those of all."""
     cleaned = Cleaning(read_table(spark, data_dir, CROP_PANEL, missing_ok=True).drop("reported_at")).survivors
-    return _refresh(Workspace.open(spark, output_dir), cleaned, selection)
+    return _refresh(Workspace(spark, output_dir), cleaned, selection)
 
 
 def _refresh(workspace: Workspace, cleaned: DataFrame, selection: Selection) -> DataFrame:
@@ -44,7 +44,7 @@ def _refresh(workspace: Workspace, cleaned: DataFrame, selection: Selection) ->
             statistics.headline_figures(rows).select(F.lit(scope).alias("scope"), "*")
             for scope, rows in {"all": cleaned, "selection": selected}.items()
         )
-        return workspace.save_summary(figures, "dashboard/headlines", "scope")
+        return workspace.save_summary("dashboard/headlines", figures, "scope")
 
     charts = {f"dashboard/{name}": partial(chart, selected) for name, chart in CHARTS.items()}
     return in_parallel(workspace.spark, [headlines, partial(workspace.save_csvs, charts)])[0]

@@ -16,7 +16,7 @@ from yieldframe.operators.quality import FIRST_VALID_YEAR, LAST_VALID_YEAR, is_s
 from yieldframe.operators.scenarios import for_each_crop
 from yieldframe.operators.serving import ServingStatistics
 from yieldframe.plans.cleaning import run_cleaning
-from yieldframe.plans.features import run_features, serving_path
+from yieldframe.plans.features import SERVING, run_features
 from yieldframe.plans.forecasting import world_scenarios
 from yieldframe.plans.integration import run_integration
 from yieldframe.plans.training import load_model, run_training
@@ -29,9 +29,9 @@ FORECAST = "forecast"
 
 def sources_to_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Integrate, clean, derive features, train a quick model and forecast staple yields per scenario."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     run_stages(workspace, data_dir, unfinished_stages(workspace), QUICK_MODELS[DEFAULT_MODEL])
-    return workspace.table(FORECAST)
+    return workspace.tables.table(FORECAST)
 
 
 def run_stages(
@@ -44,7 +44,7 @@ def run_stages(
     """
     jobs = {
         "integrate": lambda: run_integration(workspace, data_dir),
-        "clean": lambda: run_cleaning(workspace, as_panel(workspace.table(INTEGRATED))),
+        "clean": lambda: run_cleaning(workspace, as_panel(workspace.tables.table(INTEGRATED))),
         "features": lambda: run_features(workspace),
         "train": lambda: run_training(workspace, {DEFAULT_MODEL: settings}, cross_validate=False),
         "forecast": lambda: run_trained_forecast(workspace),
@@ -53,12 +53,12 @@ def run_stages(
     for stage in stages:
         job, position = choose(jobs, stage, "stage"), STAGES.index(stage)
         if position > len(tokens):
-            raise FileNotFoundError(f"Stage {STAGES[len(tokens)]!r} has not finished in {workspace.root}.")
+            raise FileNotFoundError(f"Stage {STAGES[len(tokens)]!r} has not finished in {workspace.root.path}.")
         if position < len(tokens):
-            workspace.save_report({}, f"stages/{stage}")
+            workspace.reports.write_document(f"stages/{stage}", {})
         job()
         tokens[position:] = [uuid.uuid4().hex]
-        workspace.save_report({"tokens": tokens}, f"stages/{stage}")
+        workspace.reports.write_document(f"stages/{stage}", {"tokens": tokens})
 
 
 def unfinished_stages(workspace: Workspace) -> Sequence[str]:
@@ -81,17 +81,17 @@ def as_panel(integrated: DataFrame) -> DataFrame:
 
 def run_trained_forecast(workspace: Workspace, model: str = DEFAULT_MODEL) -> DataFrame:
     """Store the yields that the workspace's own model predicts for the worldwide scenarios."""
-    trained, statistics = load_model(workspace, model), ServingStatistics.load(workspace.spark, serving_path(workspace))
-    cases = for_each_crop(world_scenarios(workspace.table(CLEANED)))
+    trained, statistics = load_model(workspace, model), ServingStatistics.load(workspace.models / SERVING)
+    cases = for_each_crop(world_scenarios(workspace.tables.table(CLEANED)))
     forecast = trained.predict(statistics.add_features(cases), "predicted_yield")
-    return workspace.save_table(forecast.select(*cases.columns, "predicted_yield"), FORECAST)
+    return workspace.tables.write_table(FORECAST, forecast.select(*cases.columns, "predicted_yield"))
 
 
 def _valid_tokens(workspace: Workspace) -> list[str]:
     """One token for each stage from the first on that finished on the current output of those before it."""
     tokens = []
     for stage in STAGES:
-        receipt = workspace.report(f"stages/{stage}")
+        receipt = workspace.reports.document(f"stages/{stage}", missing_ok=True)
         if not receipt or receipt["tokens"][:-1] != tokens:
             break
         tokens = receipt["tokens"]

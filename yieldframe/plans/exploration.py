@@ -15,11 +15,11 @@ from yieldframe.sources.tables import read_panel
 
 def explore_raw_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the exploration tables as CSV, and return the summary statistics of each numeric column."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     jobs = (dataset_overview, outlier_summary, correlation_matrix, yearly_trends, crop_statistics, measure_histograms)
 
     def summary() -> DataFrame:
-        return workspace.save_summary(statistics.summary_statistics(read_panel(spark, data_dir)), "summary_statistics")
+        return workspace.save_summary("summary_statistics", statistics.summary_statistics(read_panel(spark, data_dir)))
 
     tables = {job.__name__: partial(job, spark, data_dir) for job in jobs}
     return in_parallel(spark, [summary, partial(workspace.save_csvs, tables)])[0]

@@ -1,6 +1,6 @@
 """The exploration tables in DuckDB SQL."""
 
-from yieldframe.domain import CLIMATE, DATA_COLUMNS, MEASURES, NUMERIC_COLUMNS, STAPLES
+from yieldframe.domain import CLIMATE, DATA_COLUMNS, NUMERIC_COLUMNS, STAPLES
 from yieldframe.plans.common_sql import DATA, HAS_KEY, POSSIBLE, SELECTED, bin_number, each, half_even, pearson, stacked
 
 _CELLS = f"({stacked('''SELECT row_id, crop, yield, '@' AS column_name, @::DOUBLE AS x FROM crop_panel''', NUMERIC_COLUMNS)})"

@@ -31,34 +31,34 @@ def ingest_crop_files(
 ) -> DataFrame:
     """The same per landed production file, long or wide. Unusable files are reported and passed over."""
     ingested = production.read_production_files(files_of(spark, data_dir, "fao"), crops)
-    return _report_rejections(Workspace.open(spark, output_dir), "crop", ingested)
+    return _report_rejections(Workspace(spark, output_dir), "crop", ingested)
 
 
 def ingest_indicator_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The newest indicator values per country and year. A run without payloads reads the last run's cache."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     if tables.locate(spark, data_dir, tables.INDICATOR_PAYLOADS) is None:
-        return workspace.table(INDICATOR_CACHE)
+        return workspace.tables.table(INDICATOR_CACHE)
     payloads = read_table(spark, data_dir, tables.INDICATOR_PAYLOADS)
-    return workspace.save_table(indicators.latest_indicators(payloads), INDICATOR_CACHE)
+    return workspace.tables.write_table(INDICATOR_CACHE, indicators.latest_indicators(payloads))
 
 
 def ingest_indicator_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One typed row per line and indicator of the saved indicator files."""
     ingested = indicators.read_indicator_files(files_of(spark, data_dir, "world_bank"))
-    return _report_rejections(Workspace.open(spark, output_dir), "indicator", ingested)
+    return _report_rejections(Workspace(spark, output_dir), "indicator", ingested)
 
 
 def ingest_anomaly_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The yearly series of each anomaly file. A run without landed files reads the last run's cache."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     if tables.locate(spark, data_dir, tables.LANDED_FILES) is None:
-        return anomalies.read_anomaly_files(workspace.table(ANOMALY_CACHE)).rows
+        return anomalies.read_anomaly_files(workspace.tables.table(ANOMALY_CACHE)).rows
     ingested = anomalies.read_anomaly_files(files_of(spark, data_dir, "nasa"))
 
     def store() -> DataFrame:
-        series = workspace.save_table(ingested.rows, "anomalies")
-        workspace.save_table(anomalies.as_standard_files(series), ANOMALY_CACHE)
+        series = workspace.tables.write_table("anomalies", ingested.rows)
+        workspace.tables.write_table(ANOMALY_CACHE, anomalies.as_standard_files(series))
         return series
 
     return in_parallel(spark, [store, lambda: _report_rejections(workspace, "anomaly", ingested)])[0]
@@ -73,7 +73,7 @@ def ingest_station_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rainfall_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean rainfall per landed rainfall file, country and year."""
     ingested = stations.read_rainfall_files(files_of(spark, data_dir, "noaa"))
-    return _report_rejections(Workspace.open(spark, output_dir), "rainfall", ingested)
+    return _report_rejections(Workspace(spark, output_dir), "rainfall", ingested)
 
 
 def ingest_hydrology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +84,13 @@ def ingest_hydrology(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_hydrology_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean soil moisture and streamflow per landed hydrology file, country and year."""
     ingested = stations.read_hydrology_files(files_of(spark, data_dir, "usgs"))
-    return _report_rejections(Workspace.open(spark, output_dir), "hydrology", ingested)
+    return _report_rejections(Workspace(spark, output_dir), "hydrology", ingested)
 
 
 def load_panel_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line of the delivered panel files in the panel's schema, stored as a typed table."""
     typed = panel_files.read_panel_files(files_of(spark, data_dir, "panel"))
-    return Workspace.open(spark, output_dir).save_table(typed, "delivered_panel")
+    return Workspace(spark, output_dir).tables.write_table("delivered_panel", typed)
 
 
 def pick_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

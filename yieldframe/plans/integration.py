@@ -37,7 +37,7 @@ def load_sources(
     workspace: Workspace, data_dir: str, crops: Sequence[str] = STAPLES, skip: Sequence[str] = ()
 ) -> dict[str, Loaded]:
     """Standardise all five sources side by side, each from its table, else from its cache, else not at all."""
-    spark, root = workspace.spark, workspace.root
+    spark, root = workspace.spark, workspace.root.path
     readers = {
         "fao": lambda: ingestion.ingest_crop_export(spark, data_dir, crops),
         "world_bank": lambda: ingestion.ingest_indicator_payloads(spark, data_dir, root),
@@ -57,8 +57,8 @@ def load_sources(
     def load(key: str) -> Loaded:
         if key not in skip and (path := tables.locate(spark, data_dir, inputs[key])):
             return Loaded(materialize(readers[key]()), LOCAL_FILE, path)
-        if key not in skip and key in caches and workspace.has_table(caches[key]):
-            return Loaded(readers[key](), CACHE, workspace.path("tables", caches[key]))
+        if key not in skip and key in caches and workspace.tables.has(f"{caches[key]}.parquet"):
+            return Loaded(readers[key](), CACHE, f"{workspace.tables.path}/{caches[key]}.parquet")
         return Loaded(None, SOURCES[key].missing_status, None)
 
     return dict(zip(SOURCES, in_parallel(spark, [partial(load, key) for key in SOURCES])))
@@ -79,7 +79,7 @@ def run_integration(
     loaded = load_sources(workspace, data_dir, crops, skip)
 
     def build() -> tuple[DataFrame, dict[str, Any]]:
-        table = workspace.save_table(integration.integrate(_sources(spark, data_dir, loaded, skip)), INTEGRATED)
+        table = workspace.tables.write_table(INTEGRATED, integration.integrate(_sources(spark, data_dir, loaded, skip)))
         return table, quality_document(table)
 
     (integrated, report), lineage = in_parallel(spark, [build, lambda: _lineage(loaded, run_time)])
@@ -92,25 +92,25 @@ def run_integration(
         "lineage": lineage,
         "quality_report": report,
     }
-    VersionedTable(spark, workspace.path("published", INTEGRATED)).publish(integrated, version_tag(run_time), documents)
+    VersionedTable(workspace.published / INTEGRATED).publish(integrated, version_tag(run_time), documents)
     return integrated
 
 
 def integrate_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all sources into one versioned country-year-crop table, with gaps filled and provenance."""
-    return run_integration(Workspace.open(spark, output_dir), data_dir)
+    return run_integration(Workspace(spark, output_dir), data_dir)
 
 
 def integrate_on_fallback_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The integration as it runs when no production export has arrived: rows come from the fallback panel."""
-    return run_integration(Workspace.open(spark, output_dir), data_dir, skip=["fao"])
+    return run_integration(Workspace(spark, output_dir), data_dir, skip=["fao"])
 
 
 def source_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each standardised source covers. The JSON report adds status, columns, location and time."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     lineage = _lineage(load_sources(workspace, data_dir), datetime.now(timezone.utc))
-    workspace.save_report(lineage, "lineage")
+    workspace.reports.write_document("lineage", lineage)
     rows = [(entry["source_key"], *entry["coverage"].values()) for entry in lineage]
     return small_table(spark, rows, f"source_key string, {_COVERAGE}")
 
@@ -119,7 +119,7 @@ def integration_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, last_valid_year: int = quality.LAST_VALID_YEAR
 ) -> DataFrame:
     """Completeness, key uniqueness and year validity of the integrated table beside those of the raw panel."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
 
     def integrated() -> dict[str, Any]:
         sources = _sources(spark, data_dir, load_sources(workspace, data_dir))
@@ -129,7 +129,7 @@ def integration_quality_report(
         return quality_document(tables.read_panel(spark, data_dir), last_valid_year)
 
     reports = dict(zip(("integrated", "raw_panel"), in_parallel(spark, [integrated, raw_panel])))
-    workspace.save_report(reports, "quality_report")
+    workspace.reports.write_document("quality_report", reports)
     scores = "completeness_score double, uniqueness_score double, temporal_validity_score double, quality_score double"
     rows = [(name, *report["summary"].values()) for name, report in reports.items()]
     return small_table(spark, rows, f"dataset string, {_COVERAGE}, duplicate_keys bigint, {scores}")
@@ -137,18 +137,18 @@ def integration_quality_report(
 
 def prune_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the integrated table without its mostly empty columns, and tell how empty each column was."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     integrated = materialize(integration.integrate(_sources(spark, data_dir, load_sources(workspace, data_dir))))
     dropped = quality.is_sparse(F.col("null_count"), F.col("row_count"))
     report = quality.missing_values(integrated).withColumn("dropped", dropped)
     columns = report.collect()
-    workspace.save_table(integrated.drop(*(row.column_name for row in columns if row.dropped)), "integrated_pruned")
+    workspace.tables.write_table("integrated_pruned", integrated.drop(*(row.column_name for row in columns if row.dropped)))
     return small_table(spark, columns, report.schema)
 
 
 def synthetic_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, crop and measure, how much of the integrated table rests on stand-in values."""
-    loaded = load_sources(Workspace.open(spark), data_dir)
+    loaded = load_sources(Workspace(spark), data_dir)
     return integration.stand_in_usage(integration.merge_sources(_sources(spark, data_dir, loaded)))
 
 
@@ -165,7 +165,7 @@ def publish_panel_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, moments: Sequence[datetime] = BUILD_MOMENTS
 ) -> DataFrame:
     """Publish the panel as it was known just before each of the UTC ``moments``, and read back all that is stored."""
-    published = VersionedTable(spark, Workspace.open(spark, output_dir).path("published", "panel"))
+    published = VersionedTable(Workspace(spark, output_dir).published / "panel")
     reports = keyed_rows(tables.read_panel(spark, data_dir))
 
     def build(tag: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -12,28 +12,29 @@ from yieldframe.operators.scaling import METHODS, Scaler
 from yieldframe.plans.cleaning import cleaned_rows, raw_reports
 from yieldframe.plans.workspace import CLEANED, PROCESSED, Workspace
 from yieldframe.runtime import in_parallel, small_table, union_all
+from yieldframe.sources.storage import Folder
 from yieldframe.sources.tables import WHATIF_REQUESTS, read_panel, read_table
 
 
-def scaler_path(workspace: Workspace, method: str = "standard") -> str:
+def scaler_folder(workspace: Workspace, method: str = "standard") -> Folder:
     """Where a workspace keeps the scaler of one method."""
-    return workspace.path("models", f"{method}_scaler.json")
+    return workspace.models / f"{method}_scaling"
 
 
 def run_scaling(workspace: Workspace, method: str = "standard") -> DataFrame:
     """Scale the stored cleaned table into the processed table, and store the scaler."""
-    cleaned = workspace.table(CLEANED)
+    cleaned = workspace.tables.table(CLEANED)
     scaler = Scaler.fit(cleaned, method)
-    scaler.save(workspace.spark, scaler_path(workspace, method))
-    return workspace.save_table(scaler.transform(cleaned), PROCESSED)
+    scaler.save(scaler_folder(workspace, method))
+    return workspace.tables.write_table(PROCESSED, scaler.transform(cleaned))
 
 
 def clean_and_scale_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = "standard"
 ) -> DataFrame:
     """The cleaned panel with its numeric inputs standardised; the yield keeps its unit."""
-    workspace = Workspace.open(spark, output_dir)
-    workspace.save_table(Cleaning(raw_reports(spark, data_dir)).cleaned, CLEANED)
+    workspace = Workspace(spark, output_dir)
+    workspace.tables.write_table(CLEANED, Cleaning(raw_reports(spark, data_dir)).cleaned)
     return run_scaling(workspace, method)
 
 
@@ -48,11 +49,11 @@ def scale_robust_minmax(spark: SparkSession, data_dir: str, methods: Sequence[st
 
 def scaler_parameters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store a scaler of each method on the raw panel, and list their parameters."""
-    workspace, panel = Workspace.open(spark, output_dir), read_panel(spark, data_dir)
+    workspace, panel = Workspace(spark, output_dir), read_panel(spark, data_dir)
 
     def fit(method: str) -> Scaler:
         scaler = Scaler.fit(panel, method)
-        scaler.save(spark, scaler_path(workspace, method))
+        scaler.save(scaler_folder(workspace, method))
         return scaler
 
     scalers = in_parallel(spark, [partial(fit, method) for method in METHODS])
@@ -62,7 +63,7 @@ def scaler_parameters(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def scale_new_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each request's climate on the scale of the cleaned panel, through a scaler that was stored and loaded."""
-    path = scaler_path(Workspace.open(spark, output_dir))
-    Scaler.fit(cleaned_rows(spark, data_dir)).save(spark, path)
+    folder = scaler_folder(Workspace(spark, output_dir))
+    Scaler.fit(cleaned_rows(spark, data_dir)).save(folder)
     requests = read_table(spark, data_dir, WHATIF_REQUESTS).select("request_id", *CLIMATE)
-    return Scaler.load(spark, path).transform(requests.dropDuplicates(["request_id"]))
+    return Scaler.load(folder).transform(requests.dropDuplicates(["request_id"]))

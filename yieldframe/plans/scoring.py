@@ -70,7 +70,7 @@ def run_explanation(workspace: Workspace, cleaned: DataFrame, trees: TreeEnsembl
     """Rank a model's features by mean absolute attribution over the cleaned rows, and write the ranking."""
     ranking = shapley.feature_importance(saved.scorable_rows(cleaned), trees, saved.saved_feature_vector())
     report = ranking.select("feature", "row_count", "importance", "importance_rank")
-    return workspace.save_summary(report, "feature_importance", "importance_rank")
+    return workspace.save_summary("feature_importance", report, "importance_rank")
 
 
 def explain_yield_model(
@@ -78,7 +78,7 @@ def explain_yield_model(
 ) -> DataFrame:
     """Which features a saved model's predictions rest on, over the whole cleaned panel."""
     trees = saved.load_saved_model(spark, data_dir, model)
-    return run_explanation(Workspace.open(spark, output_dir), cleaned_rows(spark, data_dir), trees)
+    return run_explanation(Workspace(spark, output_dir), cleaned_rows(spark, data_dir), trees)
 
 
 def _checked_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:

@@ -14,57 +14,53 @@ from yieldframe.sources.indicators import latest_indicators
 from yieldframe.sources.stations import mean_hydrology
 from yieldframe.streaming import feeds
 from yieldframe.streaming.inbox import catch_up, replay
-from yieldframe.streaming.tables import AppendedTable, UpsertedTable
+from yieldframe.streaming.tables import StreamedTable
 
 
 def stream_panel_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One valid report per key, kept current as reports arrive; the others go to a quarantine with a reason."""
-    folder = _folder(spark, output_dir, "panel_merge")
-    reports = replay(spark, data_dir, tables.CROP_PANEL, f"{folder}/inbox")
+    folder = Workspace(spark, output_dir).streams / "panel_merge"
+    reports = replay(data_dir, tables.CROP_PANEL, folder)
     return _run(
-        UpsertedTable(feeds.merged_reports(reports), f"{folder}/panel", KEY),
-        AppendedTable(feeds.rejected_reports(reports), f"{folder}/quarantine"),
+        StreamedTable(feeds.merged_reports(reports), folder / "panel", KEY),
+        StreamedTable(feeds.rejected_reports(reports), folder / "quarantine"),
     )
 
 
 def stream_risk_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Yearly climate, yield and risk figures, kept current as reports arrive."""
-    folder = _folder(spark, output_dir, "risk_monitor")
-    reports = replay(spark, data_dir, tables.CROP_PANEL, f"{folder}/inbox")
-    return _run(UpsertedTable(feeds.yearly_risk(reports), f"{folder}/figures", ["year"]))
+    folder = Workspace(spark, output_dir).streams / "risk_monitor"
+    reports = replay(data_dir, tables.CROP_PANEL, folder)
+    return _run(StreamedTable(feeds.yearly_risk(reports), folder / "figures", ["year"]))
 
 
 def stream_whatif_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One rule-of-thumb answer for each request as it arrives, however often it is delivered."""
-    folder = _folder(spark, output_dir, "whatif_scoring")
+    folder = Workspace(spark, output_dir).streams / "whatif_scoring"
     requests, typical = in_parallel(
         spark,
         [
-            lambda: replay(spark, data_dir, tables.WHATIF_REQUESTS, f"{folder}/inbox"),
+            lambda: replay(data_dir, tables.WHATIF_REQUESTS, folder),
             lambda: TypicalYields.fit(tables.read_panel(spark, data_dir)),
         ],
     )
-    return _run(AppendedTable(feeds.estimated_requests(requests, typical), f"{folder}/answers"))
+    return _run(StreamedTable(feeds.estimated_requests(requests, typical), folder / "answers"))
 
 
 def stream_indicator_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The newest indicator values per country and year, kept current as payloads land in any order."""
-    folder = _folder(spark, output_dir, "indicator_cache")
-    payloads = replay(spark, data_dir, tables.INDICATOR_PAYLOADS, f"{folder}/inbox")
-    return _run(UpsertedTable(latest_indicators(payloads), f"{folder}/cache", ["country", "year"]))
+    folder = Workspace(spark, output_dir).streams / "indicator_cache"
+    payloads = replay(data_dir, tables.INDICATOR_PAYLOADS, folder)
+    return _run(StreamedTable(latest_indicators(payloads), folder / "cache", ["country", "year"]))
 
 
 def stream_hydrology_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Soil moisture and streamflow per country and year, kept current as readings arrive."""
-    folder = _folder(spark, output_dir, "hydrology_means")
-    readings = replay(spark, data_dir, tables.HYDROLOGY_READINGS, f"{folder}/inbox")
-    return _run(UpsertedTable(mean_hydrology(readings).drop("country_code"), f"{folder}/means", ["country", "year"]))
+    folder = Workspace(spark, output_dir).streams / "hydrology_means"
+    readings = replay(data_dir, tables.HYDROLOGY_READINGS, folder)
+    return _run(StreamedTable(mean_hydrology(readings).drop("country_code"), folder / "means", ["country", "year"]))
 
 
-def _folder(spark: SparkSession, output_dir: str | None, stream: str) -> str:
-    return Workspace.open(spark, output_dir).path("streams", stream)
-
-
-def _run(result: AppendedTable | UpsertedTable, *others: AppendedTable) -> DataFrame:
+def _run(result: StreamedTable, *others: StreamedTable) -> DataFrame:
     catch_up([table.writer() for table in (result, *others)])
     return result.read()

@@ -19,13 +19,17 @@ from yieldframe.models.regressors import MODELS, QUICK_MODELS, Settings, YieldMo
 from yieldframe.models.saved import DEFAULT_MODEL
 from yieldframe.models.validation import CURVE_SIZES, Trainer, mean_and_std
 from yieldframe.operators.serving import ServingStatistics
-from yieldframe.plans.features import request_features, serving_path, store_engineered
+from yieldframe.plans.features import SERVING, request_features, store_engineered
 from yieldframe.plans.workspace import ENGINEERED, Workspace
 from yieldframe.runtime import choose, in_parallel, small_table, spread
 
 Models = Mapping[str, Settings]
 
-CURVE_MODELS = {name: QUICK_MODELS[name] for name in ("random_forest", "sampled_boosting")}
+# A learning curve takes fifty fits of each model, so these are smaller still.
+CURVE_MODELS = {
+    "random_forest": MODELS["random_forest"].limited(5, 5),
+    "sampled_boosting": MODELS["sampled_boosting"].limited(3, 4),
+}
 
 _REPORT = (
     "model string, trees int, max_depth int, train_rows bigint, test_rows bigint, train_r2 double, test_r2 double, "
@@ -45,7 +49,7 @@ def prepare_matrix(workspace: Workspace, data_dir: str) -> TrainingMatrix:
 
 def load_model(workspace: Workspace, name: str = DEFAULT_MODEL) -> YieldModel:
     """A model that a training job stored."""
-    return YieldModel.load(workspace.spark, workspace.path("models", name))
+    return YieldModel.load(workspace.models / name)
 
 
 def run_training(workspace: Workspace, models: Models = MODELS, cross_validate: bool = True) -> DataFrame:
@@ -53,7 +57,7 @@ def run_training(workspace: Workspace, models: Models = MODELS, cross_validate:
 
     The ensemble weighs the models by their cross-validation scores, so test rows decide nothing.
     """
-    spark, matrix = workspace.spark, _prepare_for_serving(workspace, workspace.table(ENGINEERED))
+    spark, matrix = workspace.spark, _prepare_for_serving(workspace, workspace.tables.table(ENGINEERED))
     with Trainer.on(matrix) as trainer:
         trials = [(settings, 100) for settings in models.values() if cross_validate]
         fits = [partial(_store_model, workspace, trainer, name, settings) for name, settings in models.items()]
@@ -75,7 +79,7 @@ def run_training(workspace: Workspace, models: Models = MODELS, cross_validate:
         errors = (test[name].rmse, test[name].mae, test[name].mape)
         return name, *size, *fit, *validation.get(name, (None, None)), *errors, weights.get(name)
 
-    return workspace.save_summary(small_table(spark, map(line, columns), _REPORT), "training_report")
+    return workspace.save_summary("training_report", small_table(spark, map(line, columns), _REPORT))
 
 
 def train_and_predict(workspace: Workspace, matrix: TrainingMatrix, name: str, models: Models = MODELS) -> DataFrame:
@@ -97,17 +101,17 @@ def curve_table(trainer: Trainer, models: Models, sizes: Sequence[int] = CURVE_S
 
 def split_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training matrix, and tell which split and fold each of its rows is in."""
-    workspace = Workspace.open(spark, output_dir)
-    path = workspace.path("tables", "training_matrix")
-    prepare_matrix(workspace, data_dir).save(path)
-    return TrainingMatrix.load(spark, path).rows.select(ROW_ID, *KEY, TARGET, "split", "fold")
+    workspace = Workspace(spark, output_dir)
+    folder = workspace.tables / "training_matrix"
+    prepare_matrix(workspace, data_dir).save(folder)
+    return TrainingMatrix.load(folder).rows.select(ROW_ID, *KEY, TARGET, "split", "fold")
 
 
 def train_yield_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
 ) -> DataFrame:
     """Train, cross-validate, blend and store the three regressors, and return the training report."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     store_engineered(workspace, data_dir)
     return run_training(workspace, models)
 
@@ -116,7 +120,7 @@ def train_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
 ) -> DataFrame:
     """Train and store a random forest, and predict every row."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     return train_and_predict(workspace, prepare_matrix(workspace, data_dir), "random_forest", models)
 
 
@@ -124,7 +128,7 @@ def train_gradient_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
 ) -> DataFrame:
     """Train and store shallow boosted trees, and predict every row."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     return train_and_predict(workspace, prepare_matrix(workspace, data_dir), "gradient_boosting", models)
 
 
@@ -132,13 +136,13 @@ def train_sampled_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
 ) -> DataFrame:
     """Train and store deeper boosted trees that sample rows and features, and predict every row."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     return train_and_predict(workspace, prepare_matrix(workspace, data_dir), "sampled_boosting", models)
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str, models: Models = QUICK_MODELS) -> DataFrame:
     """How well each regressor does on each fold of the training rows when fitted on the others."""
-    with Trainer.on(prepare_matrix(Workspace.open(spark), data_dir)) as trainer:
+    with Trainer.on(prepare_matrix(Workspace(spark), data_dir)) as trainer:
         scores = trainer.cross_validate([(settings, 100) for settings in models.values()])
     rows = [
         (name, number, fold.fit_rows, fold.validation_rows, fold.r2, *mean_and_std([each.r2 for each in folds]))
@@ -150,7 +154,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str, models: Models = Q
 
 def learning_curves(spark: SparkSession, data_dir: str, models: Models = CURVE_MODELS) -> DataFrame:
     """How accuracy changes with the amount of training data, which tells whether more data would help."""
-    with Trainer.on(prepare_matrix(Workspace.open(spark), data_dir)) as trainer:
+    with Trainer.on(prepare_matrix(Workspace(spark), data_dir)) as trainer:
         return curve_table(trainer, models)
 
 
@@ -158,7 +162,7 @@ def explain_trained_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
 ) -> DataFrame:
     """Train and store the default model, and rank its features by their Shapley values over all rows."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     matrix = prepare_matrix(workspace, data_dir)
     trees = _train_and_reload(workspace, matrix, DEFAULT_MODEL, models).ensemble(spark)
     return shapley.feature_importance(spread(matrix.rows), trees, vector(trees.features)).select(
@@ -175,14 +179,14 @@ def explain_trained_model(
 def run_request_scoring(workspace: Workspace, data_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
     """Predict each complete request's yield from the workspace's stored model and statistics alone."""
     scored = load_model(workspace, name).predict(request_features(workspace, data_dir), "predicted_yield")
-    return workspace.save_table(scored.select("request_id", "crop", "predicted_yield"), "request_predictions")
+    return workspace.tables.write_table("request_predictions", scored.select("request_id", "crop", "predicted_yield"))
 
 
 def score_requests_with_trained_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
 ) -> DataFrame:
     """Train and store the default model, then predict the yield of every complete request with it."""
-    workspace = Workspace.open(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
     with Trainer.on(_prepare_for_serving(workspace, store_engineered(workspace, data_dir))) as trainer:
         _store_model(workspace, trainer, DEFAULT_MODEL, choose(models, DEFAULT_MODEL, "model"))
     return run_request_scoring(workspace, data_dir)
@@ -192,14 +196,14 @@ def _prepare_for_serving(workspace: Workspace, engineered: DataFrame) -> Trainin
     """Build the training matrix, and meanwhile store the statistics that scoring will need."""
 
     def store_statistics() -> None:
-        ServingStatistics.fit(engineered).save(serving_path(workspace))
+        ServingStatistics.fit(engineered).save(workspace.models / SERVING)
 
     return in_parallel(workspace.spark, [partial(TrainingMatrix.build, engineered), store_statistics])[0]
 
 
 def _store_model(workspace: Workspace, trainer: Trainer, name: str, settings: Settings) -> YieldModel:
     model = trainer.fit(settings)
-    model.save(workspace.spark, workspace.path("models", name))
+    model.save(workspace.models / name)
     return model
 
 

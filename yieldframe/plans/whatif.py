@@ -16,12 +16,12 @@ def run_answers(workspace: Workspace, cleaned: DataFrame, data_dir: str) -> Data
     """Answer the requests in ``data_dir`` with whichever saved models are there, and store the answers."""
     requests = read_table(workspace.spark, data_dir, WHATIF_REQUESTS)
     models = load_saved_models(workspace.spark, data_dir, missing_ok=True)
-    return workspace.save_table(whatif.answer_requests(requests, cleaned, models), "whatif_answers")
+    return workspace.tables.write_table("whatif_answers", whatif.answer_requests(requests, cleaned, models))
 
 
 def answer_whatif_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each request's yield from the model it names, its risk, and a comparison with the cleaned history."""
-    return run_answers(Workspace.open(spark, output_dir), cleaned_rows(spark, data_dir), data_dir)
+    return run_answers(Workspace(spark, output_dir), cleaned_rows(spark, data_dir), data_dir)
 
 
 def panel_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

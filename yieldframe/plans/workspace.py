@@ -1,69 +1,39 @@
 """The folder in which jobs leave their tables, reports and models for people and for later jobs."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldframe.runtime import in_parallel, scratch_path, small_table
-from yieldframe.sources import storage
+from yieldframe.sources.storage import Folder
 
 INTEGRATED, CLEANED, PROCESSED, ENGINEERED = "integrated", "cleaned", "processed", "engineered"
 
 
-@dataclass(frozen=True)
 class Workspace:
-    """Parquet goes to ``tables/``, CSV and JSON to ``reports/``, and fitted things to ``models/``."""
+    """The outputs under ``root``, or under a new folder in the shared checkpoint folder."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = Folder(spark, str(root) if root else scratch_path(spark))
+        self.tables = self.root / "tables"
+        self.reports = self.root / "reports"
+        self.models = self.root / "models"
+        self.published = self.root / "published"
+        self.streams = self.root / "streams"
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str | None = None) -> "Workspace":
-        """The workspace at ``root``, or a new one in the shared folder."""
-        return cls(spark, str(root) if root else scratch_path(spark))
-
-    def path(self, *parts: str) -> str:
-        """A path inside the workspace."""
-        return "/".join([self.root, *parts])
-
-    def save_table(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace a table and return it as stored."""
-        path = self.path("tables", name)
-        df.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def has_table(self, name: str) -> bool:
-        """Whether an earlier job stored the table."""
-        return storage.has_files(self.spark, self.path("tables", name))
-
-    def table(self, name: str) -> DataFrame:
-        """A table that an earlier job must have stored."""
-        if not self.has_table(name):
-            raise FileNotFoundError(f"No {name} table in {self.root}; run the job that makes it first.")
-        return self.spark.read.parquet(self.path("tables", name))
-
-    def save_csvs(self, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Work out several tables of any size side by side, and replace each as CSV."""
+    def save_csvs(self, reports: Mapping[str, Callable[[], DataFrame]]) -> None:
+        """Work out several reports of any size side by side, and store each as CSV."""
 
         def save(name: str) -> None:
-            storage.write_csv(tables[name](), self.path("reports", f"{name}.csv"))
+            self.reports.write_csv(name, reports[name]())
 
-        in_parallel(self.spark, [partial(save, name) for name in tables])
+        in_parallel(self.spark, [partial(save, name) for name in reports])
 
-    def save_summary(self, report: DataFrame, name: str, order: str | None = None) -> DataFrame:
-        """Replace a report about columns, features or models with a single CSV file, and return its rows."""
+    def save_summary(self, name: str, report: DataFrame, order: str | None = None) -> DataFrame:
+        """Store a report with a row per column, feature or model as a single CSV file, and return its rows."""
         rows = report.collect()
         summary = small_table(self.spark, sorted(rows, key=lambda row: row[order]) if order else rows, report.schema)
-        storage.write_csv(summary.coalesce(1), self.path("reports", f"{name}.csv"))
+        self.reports.write_csv(name, summary.coalesce(1))
         return summary
-
-    def save_report(self, document: Any, name: str) -> None:
-        """Replace a JSON report."""
-        storage.write_document(self.spark, document, self.path("reports", f"{name}.json"))
-
-    def report(self, name: str) -> Any:
-        """A JSON report, or None if there is none."""
-        return storage.read_document(self.spark, self.path("reports", f"{name}.json"))

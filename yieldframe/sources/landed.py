@@ -15,7 +15,7 @@ from yieldframe.operators.columns import compute_once
 from yieldframe.operators.ordering import with_position
 from yieldframe.runtime import small_table, union_all
 from yieldframe.sources.headers import HEADER_ALIASES
-from yieldframe.sources.storage import has_files
+from yieldframe.sources.storage import Folder
 
 _CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
@@ -29,7 +29,7 @@ class Ingested(NamedTuple):
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The text files under a folder as ``file_id``, ``path`` and ``body``, numbered from 1 by path."""
-    if not has_files(spark, folder):
+    if not Folder(spark, folder).files():
         return small_table(spark, [], "file_id bigint, path string, body string")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     texts = files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("body"))

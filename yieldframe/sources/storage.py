@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -13,51 +14,62 @@ from yieldframe.runtime import small_table
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The data files at or under ``path``. Files of unfinished writes do not count."""
-    try:
-        return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-
-
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether there is anything to read at ``path``."""
-    return bool(list_files(spark, path))
-
-
-def write_csv(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Replace a headered CSV table. With ``order``, its files hold consecutive ranges of sorted rows."""
-    rows = df.orderBy(*order) if order else df
-    rows.write.csv(path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back exactly what ``write_csv`` wrote, with padding, line breaks and empty text intact."""
-    # With a null marker that never occurs, a bare empty cell is null and a quoted one is empty text.
-    return spark.read.csv(path, schema, multiLine=True, nullValue="\0", **_CSV)
-
-
-def write_document(spark: SparkSession, document: Any, path: str) -> None:
-    """Replace a JSON report: a folder whose single file holds the document on one line."""
-    line = json.dumps(document, default=str, ensure_ascii=False)
-    small_table(spark, [(line,)], "value string").write.mode("overwrite").text(path)
-
-
-def read_document(spark: SparkSession, path: str) -> Any:
-    """The report at ``path``, or None if none was written in full."""
-    lines = spark.read.text(path).collect() if has_files(spark, path) else []
-    return json.loads(lines[0].value) if lines else None
-
-
-def require_document(spark: SparkSession, path: str) -> Any:
-    """A document that an earlier job must have written."""
-    document = read_document(spark, path)
-    if document is None:
-        raise FileNotFoundError(f"Nothing is stored at {path}.")
-    return document
+@dataclass(frozen=True)
+class Folder:
+    """A folder of named outputs. A write replaces the output of that name and touches nothing else."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def files(self) -> list[str]:
+        """The data files at or under this path. Files of unfinished writes do not count."""
+        try:
+            return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path).inputFiles()
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+
+    def has(self, file_name: str) -> bool:
+        """Whether there is anything to read under a name, given with its extension."""
+        return bool((self / file_name).files())
+
+    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``<name>.parquet`` and return it as stored."""
+        path = f"{self.path}/{name}.parquet"
+        df.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def table(self, name: str) -> DataFrame:
+        """A table that an earlier job must have stored."""
+        if not self.has(f"{name}.parquet"):
+            raise FileNotFoundError(f"No {name} table in {self.path}; run the job that makes it first.")
+        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+
+    def write_csv(self, name: str, df: DataFrame, order: Sequence[str] = ()) -> None:
+        """Store ``<name>.csv`` with headers. With ``order``, its files hold consecutive ranges of sorted rows."""
+        writer = (df.orderBy(*order) if order else df).write.mode("overwrite")
+        writer.csv(f"{self.path}/{name}.csv", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV)
+
+    def csv(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Exactly what ``write_csv`` stored, with padding, line breaks and empty text intact."""
+        # With a null marker that never occurs, a bare empty cell is null and a quoted one is empty text.
+        return self.spark.read.csv(f"{self.path}/{name}.csv", schema, multiLine=True, nullValue="\0", **_CSV)
+
+    def write_document(self, name: str, document: Any) -> None:
+        """Store ``<name>.json``, whose single part file holds the document on one line."""
+        line = json.dumps(document, default=str, ensure_ascii=False)
+        small_table(self.spark, [(line,)], "value string").write.mode("overwrite").text(f"{self.path}/{name}.json")
+
+    def document(self, name: str, missing_ok: bool = False) -> Any:
+        """A stored document. One that was not written in full is an error, or None if ``missing_ok``."""
+        lines = self.spark.read.text(f"{self.path}/{name}.json").collect() if self.has(f"{name}.json") else []
+        if not lines and not missing_ok:
+            raise FileNotFoundError(f"No {name}.json in {self.path}; run the job that makes it first.")
+        return json.loads(lines[0].value) if lines else None
 
 
 def records(report: DataFrame) -> list[dict[str, Any]]:

@@ -11,7 +11,7 @@ from yieldframe.domain import KEY, MONTHS, ROW_ID, TARGET
 from yieldframe.functions import text
 from yieldframe.runtime import small_table
 from yieldframe.sources.headers import HEADER_ALIASES
-from yieldframe.sources.storage import has_files
+from yieldframe.sources.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ _TEXT_READERS = {"double": text.number, "int": text.whole_number, "boolean": tex
 def locate(spark: SparkSession, data_dir: str, table: Table) -> str | None:
     """The first of ``<name>.parquet`` and ``<name>.csv`` that ``data_dir`` holds, as a file or a folder."""
     candidates = (f"{data_dir}/{table.name}.{extension}" for extension in ("parquet", "csv"))
-    return next((path for path in candidates if has_files(spark, path)), None)
+    return next((path for path in candidates if Folder(spark, path).files()), None)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -7,13 +7,13 @@ from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldframe.domain import PUBLISHED_ORDER
 from yieldframe.runtime import in_parallel
-from yieldframe.sources import storage
+from yieldframe.sources.storage import Folder
 
 LATEST = "latest"
 
@@ -31,48 +31,41 @@ class VersionedTable:
     written last and marks it as complete, so a build that stopped halfway can be published again.
     """
 
-    spark: SparkSession
-    root: str
+    folder: Folder
 
     def publish(self, df: DataFrame, tag: str, reports: Mapping[str, Any]) -> bool:
-        """Store a build under ``tag`` and make it the latest. A tag that is already there is left alone."""
+        """Store a build under ``tag`` and make it the latest. A tag that is already there is left alone.
+
+        The rows are written twice, so pass a stored or materialized table.
+        """
         if not re.fullmatch(r"[\w-]+", tag) or tag == LATEST:
             raise ValueError(f"{tag!r} cannot be a version tag.")
-        version, latest = self._folder(tag), self._folder(LATEST)
-        if storage.has_files(self.spark, f"{version}/schema.json"):
+        version, latest = self._version(tag), self._version(LATEST)
+        if version.has("schema.json"):
             return False
         listing = [{"column": name, "type": kind} for name, kind in df.dtypes]
-        documents = {f"{folder}/{name}.json": body for name, body in reports.items() for folder in (version, latest)}
-        documents[f"{latest}/schema.json"] = listing
-
-        def write_rows() -> None:
-            df.write.parquet(f"{version}/rows", mode="overwrite")
-            stored = self.spark.read.schema(df.schema).parquet(f"{version}/rows")
-            storage.write_csv(stored, f"{latest}/rows", PUBLISHED_ORDER)
-
-        writes = (partial(storage.write_document, self.spark, body, path) for path, body in documents.items())
-        in_parallel(self.spark, [write_rows, *writes])
-        storage.write_document(self.spark, listing, f"{version}/schema.json")
+        writes = [
+            partial(latest.write_csv, "rows", df, PUBLISHED_ORDER),
+            partial(version.write_table, "rows", df),
+            partial(latest.write_document, "schema", listing),
+            *(partial(copy.write_document, *report) for report in reports.items() for copy in (version, latest)),
+        ]
+        in_parallel(self.folder.spark, writes)
+        version.write_document("schema", listing)
         return True
 
     def read(self, tag: str = LATEST) -> DataFrame:
         """The rows of one version."""
-        listing = self.report("schema", tag)
-        if listing is None:
-            raise FileNotFoundError(f"No version {tag!r} under {self.root}.")
-        schema = StructType.fromDDL(", ".join(f"`{entry['column']}` {entry['type']}" for entry in listing))
-        path = f"{self._folder(tag)}/rows"
-        if tag == LATEST:
-            return storage.read_csv(self.spark, path, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        schema = StructType.fromDDL(", ".join("`{column}` {type}".format(**each) for each in self.report("schema", tag)))
+        return self._version(tag).csv("rows", schema) if tag == LATEST else self._version(tag).table("rows")
 
     def read_labelled(self, tag: str) -> DataFrame:
         """``read`` with the tag in a leading ``version`` column, for comparing builds."""
         return self.read(tag).select(F.lit(tag).alias("version"), "*")
 
     def report(self, name: str, tag: str = LATEST) -> Any:
-        """One of the reports published with a version, or None."""
-        return storage.read_document(self.spark, f"{self._folder(tag)}/{name}.json")
+        """One of the reports published with a version."""
+        return self._version(tag).document(name)
 
-    def _folder(self, tag: str) -> str:
-        return f"{self.root}/{LATEST}" if tag == LATEST else f"{self.root}/versions/{tag}"
+    def _version(self, tag: str) -> Folder:
+        return self.folder / LATEST if tag == LATEST else self.folder / "versions" / tag

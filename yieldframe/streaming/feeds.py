@@ -15,7 +15,7 @@ from yieldframe.operators.joins import salted_lookup_join
 from yieldframe.operators.risk import count_by_band, with_risk
 from yieldframe.operators.rows import between, first_per_key, within_bounds
 from yieldframe.operators.statistics import HEADLINE_CLIMATE, averages
-from yieldframe.operators.whatif import TypicalYields, distinct_requests
+from yieldframe.operators.whatif import TypicalYields
 
 
 def report_fault() -> Column:
@@ -45,8 +45,23 @@ def yearly_risk(reports: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each request once, in the batch in which it first arrives.
+
+    On a stream, ``dropDuplicates`` would shuffle all copies of a request to one task. An aggregation
+    folds them first, and the batch times that it keeps, which a replay repeats, tell new from known.
+    """
+    grouped = (
+        requests.withColumn("batch_time", F.current_timestamp())
+        .groupBy("request_id")
+        .agg(F.first(F.struct(*requests.columns)).alias("request"), (F.min("batch_time") == F.max("batch_time")).alias("new"))
+    )
+    return grouped.where("new").select("request.*")
+
+
 def estimated_requests(requests: DataFrame, typical: TypicalYields) -> DataFrame:
     """One answer per request id: the rule-of-thumb yield and the risk."""
-    informed = typical.attach(distinct_requests(requests), partial(salted_lookup_join, spread_by="request_id"))
+    asked = first_deliveries(requests.select("request_id", "country", F.lower("crop").alias("crop"), *CLIMATE))
+    informed = typical.attach(asked, partial(salted_lookup_join, spread_by="request_id"))
     estimate = statistical_yield(F.col("base_yield")).alias("estimated_yield")
     return with_risk(informed).select("request_id", "base_yield", estimate, "risk_score", "risk_band")

@@ -3,32 +3,32 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldframe.runtime import spread
-from yieldframe.sources import storage
+from yieldframe.sources.storage import Folder
 from yieldframe.sources.tables import Table, read_table
 
 REPLAY_BATCHES = 3
 
 
-def read_inbox(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the files that land in ``folder``, in the table's declared schema."""
+def read_inbox(inbox: Folder, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of the files that land in ``inbox``, in the table's declared schema."""
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(table.schema).options(**limits).parquet(folder)
+    return inbox.spark.readStream.schema(table.schema).options(**limits).parquet(inbox.path)
 
 
-def replay(spark: SparkSession, data_dir: str, table: Table, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(data_dir: str, table: Table, folder: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream a stored table in several batches, to load history through the code that handles live data.
 
     The table is landed in ``folder`` as it is, and only once, so that a restarted stream finds the same files.
     """
-    inbox, receipt = f"{folder}/files", f"{folder}/landed.json"
-    if not storage.has_files(spark, receipt):
-        spread(read_table(spark, data_dir, table), at_least=batches).write.parquet(inbox, mode="overwrite")
-        storage.write_document(spark, {"table": table.name, "from": data_dir}, receipt)
-    return read_inbox(spark, inbox, table, math.ceil(len(storage.list_files(spark, inbox)) / batches))
+    if not folder.has("landed.json"):
+        folder.write_table("inbox", spread(read_table(folder.spark, data_dir, table), at_least=batches))
+        folder.write_document("landed", {"table": table.name, "from": data_dir})
+    inbox = folder / "inbox.parquet"
+    return read_inbox(inbox, table, math.ceil(len(inbox.files()) / batches))
 
 
 def catch_up(writers: Sequence[DataStreamWriter]) -> None:

@@ -1,4 +1,4 @@
-"""Stored tables that a stream keeps up to date, exactly once across restarts."""
+"""A stored table that a stream keeps up to date, exactly once across restarts."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,54 +9,37 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from yieldframe.operators.rows import first_per_key
 from yieldframe.runtime import small_table
-from yieldframe.sources.storage import has_files
+from yieldframe.sources.storage import Folder
 
 
 @dataclass(frozen=True)
-class AppendedTable:
-    """Every row of ``stream`` once. The file sink's own log hides the files of unfinished batches."""
+class StreamedTable:
+    """The rows that ``stream`` has emitted. With ``keys``, a later row replaces the earlier one of its key.
 
-    stream: DataFrame
-    folder: str
-
-    def writer(self) -> DataStreamWriter:
-        """The stream's writer, to be started with any trigger."""
-        options = {"path": f"{self.folder}/rows", "checkpointLocation": f"{self.folder}/progress"}
-        return self.stream.writeStream.format("parquet").options(**options)
-
-    def read(self) -> DataFrame:
-        """The rows stored so far."""
-        return _read(self.stream, f"{self.folder}/rows", self.stream.schema)
-
-
-@dataclass(frozen=True)
-class UpsertedTable:
-    """The current row per key of a streaming aggregation.
-
-    A batch stores only the keys that it inserted or updated, under its own number, so its cost does not
-    grow with the table and a replay rewrites the same rows. Reading takes each key's newest row.
+    A batch stores only what it inserted or updated, under its own number, so its cost does not grow with
+    the table and a replayed batch rewrites the same rows.
     """
 
     stream: DataFrame
-    folder: str
-    keys: Sequence[str]
+    folder: Folder
+    keys: Sequence[str] = ()
 
     def writer(self) -> DataStreamWriter:
         """The stream's writer, to be started with any trigger."""
-        updates = self.stream.writeStream.outputMode("update").foreachBatch(self.store_batch)
-        return updates.option("checkpointLocation", f"{self.folder}/progress")
+        changes = self.stream.writeStream.outputMode("update").foreachBatch(self.store_batch)
+        return changes.option("checkpointLocation", (self.folder / "progress").path)
 
     def store_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Store the rows that one batch changed."""
-        changed.write.parquet(f"{self.folder}/rows/batch={batch_id}", mode="overwrite")
+        changed.write.parquet((self.folder / "rows" / f"batch={batch_id}").path, mode="overwrite")
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
+        spark, rows = self.folder.spark, self.folder / "rows"
+        if not rows.files():
+            return small_table(spark, [], self.stream.schema)
         schema = StructType([*self.stream.schema.fields, StructField("batch", LongType())])
-        changes = _read(self.stream, f"{self.folder}/rows", schema)
-        return first_per_key(changes.withColumn("batch", -changes.batch), self.keys, "batch").drop("batch")
-
-
-def _read(stream: DataFrame, path: str, schema: StructType) -> DataFrame:
-    spark = stream.sparkSession
-    return spark.read.schema(schema).parquet(path) if has_files(spark, path) else small_table(spark, [], schema)
+        changes = spark.read.schema(schema).parquet(rows.path)
+        if self.keys:
+            changes = first_per_key(changes.withColumn("batch", -changes.batch), self.keys, "batch")
+        return changes.drop("batch")
