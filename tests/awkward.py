@@ -1,5 +1,6 @@
 """Small input tables full of odd rows. All names, files and corrupted texts are made up for the tests."""
 
+import itertools
 import json
 import random
 from datetime import datetime
@@ -8,6 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support import reports
+
 COUNTRIES = ["Aland", "Aland", "Aland", "Borduria", " Borduria\t", "BORDURIA", "Île, \"Sud\"", "USA", "", None]
 CROPS = ["wheat", "wheat", "rice", "maize", "soybean", " Wheat", "ÉPEAUTRE", "", None]
 NUMBERS = ["12", " 7.5\t", "-.5", "+3.1E0", "12.", "0", "***", "NaN", "1,204.5", "12d", "0x10", "1e999", "٣", "", None]
@@ -15,14 +18,16 @@ YEARS = ["2001", "2002.9", " 2003 ", "2e3", "-0.5", "3000000000", "2001Q2", "",
 
 BODIES = {
     "fao": [
-        '﻿\r\nArea,Item,Year,Element,Value\r\n"United States ","Rice, paddy",2001,Production,10,extra\r\n \r\n'
+        '\ufeff\r\nArea,Item,Year,Element,Value\r\n"United States ","Rice, paddy",2001,Production,10,extra\r\n \r\n'
         "USA,rice,2001.0,Area harvested,4\r\nUSA,rice,2001\r\nArea,Item,Year,Element,Value",
-        "Area,Country,Crop,Year,Production,production,Yield (t/ha),Yield hg,\n0,Aland,Corn,2001,5,99,,\n2,Aland,maize,2002,5,1,3,4",
+        "Area,Country,Crop,Year,Production,production,Yield (t/ha),Yield hg,\n"
+        "0,Aland,Corn,2001,5,99,,\n2,Aland,maize,2002,5,1,3,4",
         "Country,Crop,Year\nAland,wheat,2001",
         "Country,Crop,Value\nAland,wheat,3",
     ],
     "world_bank": [
-        'year,Country,countryiso3code,Country Code,,Land (%),land_pct\n2001,"A ""big"" land",X,,1,2,3\nsoon,Aland\n2002,Aland',
+        "year,Country,countryiso3code,Country Code,,Land (%),land_pct\n"
+        '2001,"A ""big"" land",X,,1,2,3\nsoon,Aland\n2002,Aland',
         "Country,Year",
     ],
     "nasa": [
@@ -31,10 +36,14 @@ BODIES = {
         "Year,Smoothed\n2001,1",
         "2001,1",
     ],
-    "noaa": ["country,ISO3,year,Jan,Precipitation (mm),Dec\nAland,,2001,1,,2\nAland,AL,2001,1,9,2\nAland,AA,2002", "Country,Year\nAland,2001"],
+    "noaa": [
+        "country,ISO3,year,Jan,Precipitation (mm),Dec\nAland,,2001,1,,2\nAland,AL,2001,1,9,2\nAland,AA,2002",
+        "Country,Year\nAland,2001",
+    ],
     "usgs": ["Country,Year,Streamflow,streamflow/index\nAland,2001,1,2\n Aland,2001,3", "Basin,Year\nx,2001"],
     "panel": [
-        'Yield,Country,Remarks,Synthetic Data Used,Extreme_Weather_Events\nNaN," A, b ","x, ""y""", TRUE ,2.9\n,,\n1,"",,no,-1e1,surplus',
+        "Yield,Country,Remarks,Synthetic Data Used,Extreme_Weather_Events\n"
+        'NaN," A, b ","x, ""y""", TRUE ,2.9\n,,\n1,"",,no,-1e1,surplus',
     ],
 }
 
@@ -43,10 +52,14 @@ def _record(country, date, value, **more) -> dict:
     return {"country": {"id": "X", "value": country}, "countryiso3code": "", "date": date, "value": value, **more}
 
 
+FETCH = {"indicator": "SP.POP.TOTL", "fetched_at": datetime(2026, 1, 1)}
 PAYLOADS = [
     json.dumps([{}, [_record("Aland", "2001", 1), 7, None, [], "text", _record("Aland", "2001", "2.5"), {}]]),
-    json.dumps([None, [_record("Aland", "2001", None, countryiso3code="AL"), _record(" United States", "2002.0", True)]]),
-    json.dumps([{}, [_record("World", "2001", 3, region={"value": "Aggregates"}), json.dumps(_record("Quoted", "2001", 4))]]),
+    json.dumps(
+        [None, [_record("Aland", "2001", None, countryiso3code="AL"), _record(" United States", "2002.0", True)]]
+    ),
+    json.dumps([{}, [_record("World", "2001", 3, region={"value": "Aggregates"})]]),
+    json.dumps([{}, [json.dumps(_record("Quoted", "2001", 4))]]),
     json.dumps([{}, [_record("Trailing", "2001", 5)]]) + " and more",
     json.dumps([{}, [_record("Cut", "2001", 6)]])[:-1],
     json.dumps([{}, {"country": {"value": "Object"}, "date": "2001"}]),
@@ -103,6 +116,8 @@ def awkward_rows(first_id: int = 10**6) -> dict[str, list[dict]]:
         }
         for number in range(80)
     ]
+    undefined = {"temperature": 20.0, "rainfall": -1.0, "co2_emission": 0.0, "humidity": 0.0}
+    requests[0] |= {"crop": "rice", "year": 2030, **undefined}
     files = [(source, body) for source, bodies in BODIES.items() for body in (*bodies, "", " \n", None)]
     names = ["fao_production.csv", "fao_crop_data.csv", "nasa_temperature.csv", "world_bank_context.csv", "other.csv"]
     return {
@@ -141,7 +156,7 @@ def awkward_rows(first_id: int = 10**6) -> dict[str, list[dict]]:
             for _ in range(50)
         ],
         "indicator_payloads": [
-            {"payload_id": first_id + number, "indicator": "SP.POP.TOTL", "fetched_at": datetime(2026, 1, 1), "body": body}
+            {"payload_id": first_id + number, "body": body, **FETCH}
             for number, body in enumerate(PAYLOADS)
         ],
         "landed_files": [
@@ -159,6 +174,21 @@ def awkward_rows(first_id: int = 10**6) -> dict[str, list[dict]]:
     }
 
 
+def planted_reports() -> list[dict]:
+    """Reports whose yield is the level of their series, less a penalty for heat, plus a little noise."""
+    pick, rows = random.Random(11), []
+    for country, crop in itertools.product(range(20), ["maize", "rice", "soybean", "wheat"]):
+        level = pick.uniform(3, 14)
+        for year in range(2000, 2022):
+            temperature, area = pick.gauss(20, 3), pick.uniform(50, 500)
+            harvest = level - 0.1 * (temperature - 20) + pick.gauss(0, 0.2)
+            weather = {"rainfall": pick.gauss(600, 90), "co2_emission": 2 * year - 3630, "humidity": pick.gauss(60, 5)}
+            amounts = {"temperature": temperature, "yield": harvest, "area": area, "production": harvest * area}
+            rows.append({"country": f"Land {country}", "crop": crop, "year": year, **weather, **amounts})
+    spoilt = [{"country": None}, {"yield": None}, {"rainfall": None}, {"humidity": 140.0}, {"area": None}, {}]
+    return reports(*(row | pick.choice(spoilt) for row in rows[::15]), *rows)
+
+
 def write_tables(sample_dir: Path, target: Path, extra: dict[str, list[dict]], keep_sample: bool) -> str:
     """Write each sample table with its ``extra`` rows added, or put in their place."""
     for name in (*extra, "fallback_panel", "country_profiles", "crop_profiles", "saved_trees"):

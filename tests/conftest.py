@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward import awkward_rows, write_tables
+from tests.awkward import awkward_rows, planted_reports, write_tables
 from yieldframe.plans.features import store_engineered
 from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import build_session
@@ -11,7 +11,11 @@ from yieldframe.runtime import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -58,6 +62,12 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def engineered(spark, small_data):
-    """The feature table of the smallest sample."""
-    return store_engineered(Workspace(spark), small_data)
+def planted_data(small_data, tmp_path_factory) -> str:
+    """A panel with a known signal and some spoilt and repeated reports, beside odd requests."""
+    rows = awkward_rows() | {"crop_panel": planted_reports()}
+    return write_tables(Path(small_data), tmp_path_factory.mktemp("planted"), rows, keep_sample=False)
+
+
+@pytest.fixture(scope="session")
+def engineered(spark, planted_data):
+    return store_engineered(Workspace(spark), planted_data)

@@ -41,7 +41,8 @@ def test_every_row_is_accounted_for(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     cleaned = run_cleaning(workspace, rows)
 
-    assert tuples(cleaned, "row_id", "rainfall", "humidity", "humidity_outlier") == [(1, 600, None, False), (8, 600, None, False)]
+    kept = tuples(cleaned, "row_id", "rainfall", "humidity", "humidity_outlier")
+    assert kept == [(1, 600, None, False), (8, 600, None, False)]
     report = workspace.reports.document("cleaning_report")
     assert report["account"] == {
         "input_rows": 8,
@@ -71,7 +72,7 @@ def test_each_strategy_leaves_complete_possible_unique_rows(spark, odd_data, str
 
 
 def test_bounds_and_thresholds_are_parameters(spark):
-    rows = panel(spark, *({"year": year, "temperature": value} for year, value in enumerate([20.0, 20.0, 20.0, 28.0, 70.0])))
+    rows = panel(spark, *({"year": year, "temperature": value} for year, value in enumerate([20, 20, 20, 28, 70])))
 
     def flags(**rules) -> list:
         return column(Cleaning(rows, CleaningRules(**rules)).cleaned, "temperature_outlier")

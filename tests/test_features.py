@@ -10,7 +10,8 @@ from yieldframe.plans.workspace import Workspace
 
 
 def test_history_steps_over_gaps_and_stays_in_its_series(spark):
-    series = [{"year": year, "yield": value, "temperature": value} for year, value in ((1, 1.0), (2, 2.0), (7, 4.0), (8, 9.0))]
+    values = {1: 1.0, 2: 2.0, 7: 4.0, 8: 9.0}
+    series = [{"year": year, "yield": value, "temperature": value} for year, value in values.items()]
     rows = panel(spark, *series, {"crop": "rice", "year": 9}).withColumns(features.history_columns())
     assert column(rows, "yield_lag_1") == [None, 1, 2, 4, None]
     assert column(rows, "yield_rolling_mean_3") == pytest.approx([1, 1.5, 7 / 3, 5, 3])

@@ -19,7 +19,8 @@ def test_only_plain_finite_decimals_are_numbers(spark):
 
 
 def test_whole_numbers_are_cut_toward_zero(spark):
-    assert apply(spark, text.whole_number, ["2019.0", "2019.7", "-1.9", "3e9", "2019Q2"]) == [2019, 2019, -1, None, None]
+    years = {"2019.0": 2019, "2019.7": 2019, "-1.9": -1, "3e9": None, "2019Q2": None}
+    assert apply(spark, text.whole_number, years) == list(years.values())
 
 
 def test_names_are_standardised(spark):
@@ -49,7 +50,8 @@ def test_monthly_values_skip_gaps(spark):
 
 
 def test_climate_formulas(spark):
-    rows = panel(spark, *({"temperature": 22.0, "co2_emission": 420.0, "rainfall": rain} for rain in (600.0, 700.0, 701.0, -1.0)))
+    warm = {"temperature": 22.0, "co2_emission": 420.0}
+    rows = panel(spark, *(warm | {"rainfall": rain} for rain in (600.0, 700.0, 701.0, -1.0)))
 
     def values(formula) -> list:
         return column(rows.withColumn("x", formula()), "x")
@@ -61,7 +63,7 @@ def test_climate_formulas(spark):
 
 
 def test_risk_and_estimate(spark):
-    climates = [(22.0, 600.0, 420.0, 65.0), (45.0, 550.0, 400.0, 65.0), (45.0, 0.0, 600.0, 0.0), (22.0, 600.0, 420.0, None)]
+    climates = [(22, 600, 420, 65), (45, 550, 400, 65), (45, 0, 600, 0), (22, 600, 420, None)]
     names = ("temperature", "rainfall", "co2_emission", "humidity")
     rows = with_risk(panel(spark, *(dict(zip(names, values)) for values in climates)))
     estimated = rows.withColumn("estimate", F.round(climate.statistical_yield(F.lit(10.0)), 6))

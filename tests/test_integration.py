@@ -7,9 +7,10 @@ from tests.support import frame, panel, reports, tuples
 from yieldframe.operators import integration, quality
 from yieldframe.operators.integration import Sources
 from yieldframe.operators.rows import distinct_keys
-from yieldframe.plans.integration import run_integration
+from yieldframe.plans.integration import integrate_files, run_integration
 from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import small_table
+from yieldframe.sources.catalogue import read_drop
 from yieldframe.sources.tables import FALLBACK_PANEL
 from yieldframe.sources.versions import VersionedTable
 
@@ -18,7 +19,8 @@ PROVENANCE = ("country", "yield", "temperature", "population", "synthetic_data_u
 
 
 def test_absent_context_leaves_nulls_and_only_filled_rows_are_synthetic(spark):
-    export = small_table(spark, [("Aland", 2000, "wheat", 8.0, 2.0, 4.0), ("Kenya", 2000, "wheat", 1.0, 1.0, 1.0)], EXPORT)
+    harvests = [("Aland", 2000, "wheat", 8.0, 2.0, 4.0), ("Kenya", 2000, "wheat", 1.0, 1.0, 1.0)]
+    export = small_table(spark, harvests, EXPORT)
     merged = integration.integrate(Sources(export, fallback=frame(spark, FALLBACK_PANEL, reports({}))))
     assert merged.dtypes == [(name, kind) for name, (kind, _) in integration.DATA_DICTIONARY.items()]
     assert tuples(merged, *PROVENANCE) == [
@@ -30,7 +32,8 @@ def test_absent_context_leaves_nulls_and_only_filled_rows_are_synthetic(spark):
 
 def test_an_empty_export_gives_way_to_the_fallback(spark):
     sources = Sources(small_table(spark, [], EXPORT), fallback=frame(spark, FALLBACK_PANEL, reports({})))
-    assert tuples(integration.integrate(sources), *PROVENANCE) == [("Aland", 3, 20, None, True, "NOAA/Synthetic|Synthetic")]
+    merged = integration.integrate(sources)
+    assert tuples(merged, *PROVENANCE) == [("Aland", 3, 20, None, True, "NOAA/Synthetic|Synthetic")]
     with pytest.raises(ValueError):
         integration.integrate(Sources())
 
@@ -42,7 +45,8 @@ def test_a_run_without_sources_publishes_the_fallback_and_says_so(spark, small_d
 
     published = VersionedTable(workspace.published / "integrated")
     for tag in ("latest", "20260504T030201Z"):
-        assert published.read(tag).count() == published.report("quality_report", tag)["summary"]["row_count"] == rows > 0
+        reported = published.report("quality_report", tag)["summary"]["row_count"]
+        assert published.read(tag).count() == reported == rows > 0
         assert {entry["source_key"]: entry["status"] for entry in published.report("lineage", tag)} == {
             "fao": "missing_local_export",
             "world_bank": "unavailable",
@@ -54,6 +58,21 @@ def test_a_run_without_sources_publishes_the_fallback_and_says_so(spark, small_d
     assert len(published.report("source_catalogue")) == 5
 
 
+def test_a_folder_of_exports_is_integrated(spark, tmp_path):
+    exports = {
+        "raw/fao_production.csv": "Country,Crop,Year,Yield\nAland,wheat,2001,9",
+        "raw/fao_crop_data.csv": "Area,Item,Year,Production,Area harvested\nAland,Wheat,2001,8,2",
+        "raw/noaa_precipitation.csv": "country,iso3,year,Jan,Feb\nAland,ALA,2001,30,40",
+        "cache/world_bank_context.csv": "Country,Year,Population\nAland,2001,\nAland,2001,5\nAland,2001,6",
+        "raw/notes.csv": "Country,Year\nB,1",
+    }
+    for name, body in exports.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body)
+    merged = integrate_files(read_drop(spark, str(tmp_path)))
+    assert tuples(merged, "country_code", "yield", "rainfall", "population") == [("ALA", 4, 70, 5)]
+
+
 def test_an_absent_required_column_counts_as_missing(spark):
     rows = panel(spark, {}, {"year": 2030}).drop("humidity", "rainfall")
     scores = ("completeness_score", "uniqueness_score", "temporal_validity_score", "quality_score")

@@ -50,7 +50,10 @@ def by_definition(model: list[dict], rows: dict[str, np.ndarray]) -> tuple[dict[
         if node.get("feature") is None:
             return node["leaf_value"]
         left, right = node["left_node"], node["right_node"]
-        to_left = rows[node["feature"]] <= node["threshold"] if node["feature"] in known else nodes[left]["cover"] / node["cover"]
+        if node["feature"] in known:
+            to_left = rows[node["feature"]] <= node["threshold"]
+        else:
+            to_left = nodes[left]["cover"] / node["cover"]
         return to_left * walk(nodes, left, known) + (1 - to_left) * walk(nodes, right, known)
 
     tested = [frozenset(node.get("feature") for node in tree["nodes"]) for tree in model]
@@ -89,7 +92,8 @@ def test_repeated_features_single_leaves_and_values_on_a_threshold(spark, copies
 
 def test_the_saved_model_on_the_whole_panel(spark, odd_data):
     found = scoring.shapley_attributions(spark, odd_data).toPandas()
-    inputs, attributions = (found.pivot(index="row_id", columns="feature", values=name) for name in ("feature_value", "attribution"))
+    wide = found.pivot(index="row_id", columns="feature")
+    inputs, attributions = wide["feature_value"], wide["attribution"]
     totals = found.groupby("row_id")[["base_value", "prediction"]].first()
     np.testing.assert_allclose(totals.base_value + attributions.sum(axis=1), totals.prediction, atol=1e-9)
 

@@ -74,8 +74,10 @@ def test_station_tables_need_their_keys_but_water_sites_need_no_measure(spark):
 
 
 def test_a_csv_panel_is_typed_and_numbered(spark, tmp_path):
-    (tmp_path / "crop_panel.csv").write_text("Country,Crop,Year,Yield,CO2_Emission\nAland,rice,2001.0,3,n/a\nB,rice,2002,,400\n")
-    found = tuples(tables.read_panel(spark, str(tmp_path)), "row_id", "country", "year", "yield", "co2_emission", "area")
+    body = "Country,Crop,Year,Yield,CO2_Emission\nAland,rice,2001.0,3,n/a\nB,rice,2002,,400\n"
+    (tmp_path / "crop_panel.csv").write_text(body)
+    rows = tables.read_panel(spark, str(tmp_path))
+    found = tuples(rows, "row_id", "country", "year", "yield", "co2_emission", "area")
     assert found == [(0, "Aland", 2001, 3, None, None), (1, "B", 2002, None, 400, None)]
 
 
@@ -90,7 +92,8 @@ def test_a_folder_of_panel_files(spark, tmp_path):
     (tmp_path / "b.csv").write_text("Yield,Country\n2,Île\n", encoding="utf-8-sig")
     (tmp_path / "a.csv").write_text("country,yield\nAland,1\n\nAland,x\n")
     rows = panel_files.read_panel_folder(spark, str(tmp_path))
-    assert tuples(rows, "file_id", "line_no", "country", "yield") == [(1, 1, "Aland", 1), (1, 2, "Aland", None), (2, 1, "Île", 2)]
+    found = tuples(rows, "file_id", "line_no", "country", "yield")
+    assert found == [(1, 1, "Aland", 1), (1, 2, "Aland", None), (2, 1, "Île", 2)]
     assert empty.isEmpty() and empty.dtypes == rows.dtypes
 
 

@@ -21,7 +21,8 @@ def test_shape_is_bias_corrected_and_zero_for_a_constant(spark):
         ("yield", 2.5, 6.5, pytest.approx(0.813323), pytest.approx(-1.914154)),
     ]
     assert tuples(statistics.correlations(rows, [("area", "yield")])) == [("area", "yield", 6, None)]
-    assert tuples(distributions.histograms(rows, ["area"]), "bin_no", "bin_start", "bin_end", "value_count") == [(0, 0.1, 0.1, 6)]
+    histogram = distributions.histograms(rows, ["area"])
+    assert tuples(histogram, "bin_no", "bin_start", "bin_end", "value_count") == [(0, 0.1, 0.1, 6)]
 
 
 def test_an_empty_list_selects_everything(spark):

@@ -31,7 +31,8 @@ class CrashesAfterStoring(StreamedTable):
 
 
 def test_a_late_first_report_wins_and_a_replay_counts_nothing_twice(folder, tmp_path):
-    first, second, other, impossible, keyless = reports({"yield": 1.0}, {}, {"year": 2001}, {"humidity": 101.0}, {"crop": None})
+    changes = [{"yield": 1.0}, {}, {"year": 2001}, {"humidity": 101.0}, {"crop": None}]
+    first, second, other, impossible, keyless = reports(*changes)
     write_rows(tmp_path / "in/1.parquet", CROP_PANEL, [second, other, impossible])
     arriving = read_inbox(folder / "in", CROP_PANEL)
     merged = StreamedTable(feeds.merged_reports(arriving), folder / "panel", KEY)
@@ -65,7 +66,7 @@ def test_an_older_fetch_that_arrives_later_changes_nothing(folder, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS], ids=["salted", "broadcast"])
-def test_a_request_delivered_again_after_a_restart_is_answered_once(spark, folder, tmp_path, monkeypatch, broadcast_rows):
+def test_a_request_is_answered_once_across_restarts(spark, folder, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     typical = TypicalYields.fit(panel(spark, {"yield": 8.0}, {"crop": "rice"}, {"crop": "oats"}))
     known, unknown = {"request_id": 1, "country": "Aland", "crop": "Wheat"}, {"request_id": 2}

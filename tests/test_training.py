@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import column, tuples
+from yieldframe.domain import CLIMATE
 from yieldframe.functions.arrays import vector
 from yieldframe.models import metrics
 from yieldframe.models.matrix import LEAKY_FEATURES, TrainingMatrix
@@ -13,10 +14,16 @@ from yieldframe.models.regressors import BOOSTING, FOREST, MODELS, QUICK_MODELS,
 from yieldframe.models.trees import LEAF
 from yieldframe.models.validation import Trainer, full_grid, random_draws
 from yieldframe.plans import training, tuning
-from yieldframe.plans.workspace import ENGINEERED, Workspace
+from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import materialize
+from yieldframe.sources.tables import WHATIF_REQUESTS, read_table
 
 COUNTRY_COLUMNS = ("row_id", "country_yield_baseline", "country_yield_trend")
+TRAINING_JOBS = {
+    "random_forest": training.train_random_forest,
+    "gradient_boosting": training.train_gradient_boosting,
+    "sampled_boosting": training.train_sampled_boosting,
+}
 
 
 @pytest.fixture(scope="module")
@@ -25,19 +32,12 @@ def matrix(engineered):
     return replace(built, rows=materialize(built.rows))
 
 
-@pytest.fixture
-def workspace(spark, engineered, tmp_path):
-    stored = Workspace(spark, tmp_path)
-    stored.tables.write_table(ENGINEERED, engineered)
-    return stored
-
-
 def r_squared(rows) -> float:
     return 1 - ((rows["yield"] - rows.prediction) ** 2).mean() / rows["yield"].var(ddof=0)
 
 
-def test_the_split_is_even_and_does_not_depend_on_the_layout(spark, small_data, engineered, tmp_path):
-    split = training.split_training_matrix(spark, small_data, tmp_path)
+def test_the_split_is_even_and_does_not_depend_on_the_layout(spark, planted_data, engineered, tmp_path):
+    split = training.split_training_matrix(spark, planted_data, tmp_path)
     rows = split.toPandas()
     train = rows[rows.split == "train"]
     assert len(rows) == engineered.dropna(subset="yield_lag_2").count()
@@ -63,9 +63,9 @@ def test_a_wholly_null_feature_is_left_out_and_leaks_are_opt_in(engineered, matr
     assert other.rows.count() == matrix.rows.count()
 
 
-@pytest.mark.parametrize("name", MODELS)
-def test_each_model_learns_and_survives_storage(spark, workspace, matrix, name):
-    predicted = training.train_and_predict(workspace, matrix, name, QUICK_MODELS)
+@pytest.mark.parametrize("name, job", TRAINING_JOBS.items())
+def test_each_model_learns_and_survives_storage(spark, planted_data, matrix, tmp_path, name, job):
+    workspace, predicted = Workspace(spark, tmp_path), job(spark, planted_data, tmp_path)
     rows = predicted.toPandas()
     assert len(rows) == matrix.rows.count() and rows.prediction.between(0, 2 * rows["yield"].max()).all()
     assert r_squared(rows[rows.split == "test"]) > 0.6
@@ -85,8 +85,9 @@ def test_nodes_below_the_smallest_split_become_leaves(spark, matrix):
     assert len(leaves) == splits.sum() + 1 and all(prediction == pytest.approx(mean) for prediction, mean in leaves)
 
 
-def test_the_training_report(workspace):
-    report = training.run_training(workspace, QUICK_MODELS).toPandas().set_index("model")
+def test_the_training_report(spark, planted_data, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    report = training.train_yield_models(spark, planted_data, tmp_path).toPandas().set_index("model")
     members = report.drop("ensemble")
     np.testing.assert_allclose(members.weight, members.cv_r2_mean / members.cv_r2_mean.sum())
     assert (report.test_r2 > 0.6).all() and (members.cv_r2_mean > 0.6).all() and (report.mae <= report.rmse).all()
@@ -102,19 +103,26 @@ def test_training_needs_an_engineered_table_with_rows(spark, matrix, tmp_path):
         pass
 
 
-def test_learning_curves_grow_to_all_of_the_other_folds(matrix):
-    with Trainer.on(matrix) as trainer:
-        curve = training.curve_table(trainer, {"forest": MODELS["random_forest"].limited(3, 5)}, (10, 100)).collect()
-        assert curve[1].mean_fit_rows == pytest.approx(0.8 * trainer.train.count())
+def test_cross_validation_and_learning_curves_share_the_folds(spark, planted_data, matrix):
+    models, train_rows = {"forest": MODELS["random_forest"].limited(3, 4)}, matrix.rows.where("split = 'train'").count()
+    folds = training.cross_validate_models(spark, planted_data, models).toPandas()
+    assert set(folds.fit_rows + folds.validation_rows) == {folds.validation_rows.sum()} == {train_rows}
+    assert (folds.cv_r2_mean[0], folds.cv_r2_std[0]) == pytest.approx((folds.r2.mean(), folds.r2.std(ddof=0)))
+
+    curve = training.learning_curves(spark, planted_data, models, (10, 100)).collect()
+    assert curve[1].mean_fit_rows == pytest.approx(0.8 * train_rows)
+    assert curve[1].validation_r2_mean == pytest.approx(folds.cv_r2_mean[0]) and folds.r2.min() > 0.6
     assert curve[0].mean_fit_rows == pytest.approx(curve[1].mean_fit_rows / 10, rel=0.3)
     assert curve[0].validation_r2_mean < curve[1].validation_r2_mean < curve[1].train_r2_mean
 
 
-def test_tuning_refits_the_best_of_each_search(spark, workspace):
+def test_tuning_refits_the_best_of_each_search(spark, planted_data, tmp_path):
+    workspace = Workspace(spark, tmp_path)
     space = {**tuning.BOOSTING_SPACE, "trees": (2,), "max_depth": (4,)}
     plan = tuning.Searches({"trees": (3,), "max_depth": (1, 5), "min_split": (2,), "min_leaf": (2,)}, space, 2, (100,))
-    winners = {row.model: row for row in tuning.run_tuning(workspace, plan).collect()}
-    assert winners["random_forest"].max_depth == training.load_model(workspace, "tuned_random_forest").settings.max_depth == 5
+    winners = {row.model: row for row in tuning.tune_yield_models(spark, planted_data, tmp_path, plan).collect()}
+    stored = training.load_model(workspace, "tuned_random_forest")
+    assert winners["random_forest"].max_depth == stored.settings.max_depth == 5
     for name, winner in winners.items():
         tried = spark.read.csv(f"{workspace.reports.path}/{name}_search.csv", header=True, inferSchema=True).toPandas()
         assert len(tried) == winner.settings_tried == 2 and winner.test_r2 > 0.6
@@ -124,11 +132,32 @@ def test_tuning_refits_the_best_of_each_search(spark, workspace):
     assert sizes == {"learning_curves": 2, "residuals": 200}
 
 
+def test_single_searches_mark_one_winner(spark, planted_data):
+    grid = {"trees": (2,), "max_depth": (3,), "min_split": (10_000, 2), "min_leaf": (1,)}
+    forests = tuning.forest_grid_search(spark, planted_data, grid=grid).collect()
+    assert [(row.setting_no, row.is_best) for row in forests] == [(1, False), (2, True)]
+    assert forests[0].cv_r2 < 0.01 and forests[0].test_r2 is None and forests[1].test_r2 > 0.6
+
+    space = {**tuning.BOOSTING_SPACE, "trees": (2,), "max_depth": (3,)}
+    (drawn,) = tuning.boosting_random_search(spark, planted_data, space=space, draws=1).collect()
+    assert drawn.is_best and drawn.test_r2 > 0.6
+
+
+def test_every_complete_request_gets_a_plausible_prediction(spark, planted_data, engineered):
+    requests = read_table(spark, planted_data, WHATIF_REQUESTS).dropna(subset=["crop", "year", *CLIMATE])
+    assert not requests.where("rainfall = -1 OR co2_emission = 0").isEmpty()
+    scored = training.score_requests_with_trained_model(spark, planted_data).toPandas()
+    assert [(number,) for number in sorted(scored.request_id)] == tuples(requests.select("request_id").distinct())
+    assert scored.predicted_yield.notna().all()
+    assert scored.predicted_yield.mean() == pytest.approx(engineered.agg(F.avg("yield")).first()[0], rel=0.3)
+
+
 def test_search_spaces():
     assert len(set(full_grid(FOREST, tuning.FOREST_GRID))) == 24
     draws = random_draws(BOOSTING, tuning.BOOSTING_SPACE, 10)
     assert len(set(draws)) == 10
-    assert draws == random_draws(BOOSTING, tuning.BOOSTING_SPACE, 10) != random_draws(BOOSTING, tuning.BOOSTING_SPACE, 10, 1)
+    assert draws == random_draws(BOOSTING, tuning.BOOSTING_SPACE, 10)
+    assert draws != random_draws(BOOSTING, tuning.BOOSTING_SPACE, 10, seed=1)
 
 
 def test_models_without_merit_get_no_weight_unless_none_has_any():
@@ -136,8 +165,8 @@ def test_models_without_merit_get_no_weight_unless_none_has_any():
     assert metrics.blend_weights({"a": -1.0, "b": None}) == {"a": 0.5, "b": 0.5}
 
 
-def test_a_trained_model_is_explained_by_past_yields(spark, small_data):
-    ranking = training.explain_trained_model(spark, small_data).toPandas().sort_values("importance_rank")
+def test_a_trained_model_is_explained_by_past_yields(spark, planted_data):
+    ranking = training.explain_trained_model(spark, planted_data).toPandas().sort_values("importance_rank")
     assert list(ranking.importance_rank) == list(range(1, 36)) and ranking.importance.is_monotonic_decreasing
     assert ranking.base_value.iloc[0] + ranking.mean_attribution.sum() == pytest.approx(ranking.mean_prediction.iloc[0])
     assert {"yield_lag_1", "yield_lag_2"} & set(ranking.feature[:3])

@@ -29,8 +29,11 @@ from yieldframe.plans import (
 )
 from yieldframe.plans.workspace import CLEANED, INTEGRATED, Workspace
 from yieldframe.runtime import build_session
+from yieldframe.sources.catalogue import SOURCES, read_drop
+from yieldframe.sources.tables import FALLBACK_PANEL, read_table
 
 Options = argparse.Namespace
+Job = Callable[[Workspace, Options], DataFrame | None]
 
 STREAMS = {
     "panel": streams.stream_panel_merge,
@@ -46,6 +49,13 @@ def integrate(workspace: Workspace, options: Options) -> DataFrame:
     return integration.run_integration(workspace, options.data, options.crops, options.skip)
 
 
+def load(workspace: Workspace, options: Options) -> DataFrame:
+    """Make the integrated table from the CSV exports in the raw/ and cache/ folders of --data."""
+    files = read_drop(workspace.spark, options.data)
+    fallback = read_table(workspace.spark, options.data, FALLBACK_PANEL, missing_ok=True)
+    return workspace.tables.write_table(INTEGRATED, integration.integrate_files(files, fallback).drop("drop_id"))
+
+
 def clean(workspace: Workspace, options: Options) -> DataFrame:
     """Clean the raw panel in --data, or else the stored integrated table."""
     bounds = {name: (float(low), float(high)) for name, low, high in options.bound}
@@ -124,9 +134,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="yieldframe", description="Climate and crop-yield jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def command(job: Callable[[Workspace, Options], DataFrame | None], reads_data: bool = True) -> Callable[..., object]:
-        option = (sub := commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)).add_argument
-        sub.set_defaults(job=job)
+    def command(job: Job, reads_data: bool = True) -> Callable[..., object]:
+        """Add the subcommand that is named after ``job``, and return the function that adds its options."""
+        subparser = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        subparser.set_defaults(job=job)
+        option = subparser.add_argument
         if reads_data:
             option("--data", required=job is not clean, help="folder of the input tables")
         option("--output", required=True, help="folder of the stored tables, reports and models")
@@ -134,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(integrate)
     option("--crops", nargs="*", default=STAPLES, help="crops to keep; give none to keep all")
-    option("--skip", nargs="+", default=(), choices=[*integration.SOURCES, "fallback"], help="sources to leave out")
+    option("--skip", nargs="+", default=(), choices=[*SOURCES, "fallback"], help="sources to leave out")
 
     option = command(clean)
     option("--fill", choices=FILL_STRATEGIES, default=CleaningRules.fill_strategy)
@@ -143,6 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--bound", nargs=3, action="append", default=[], metavar=("MEASURE", "LOW", "HIGH"))
 
     command(scale, reads_data=False)("--method", choices=METHODS, default="standard")
+    command(load)
     command(explore)
     command(engineer, reads_data=False)
     for job in (train, tune):

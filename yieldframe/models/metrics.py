@@ -75,5 +75,6 @@ def residual_bins(stacked: DataFrame, bins: int = BINS) -> DataFrame:
         for axis, value in {"residual": residual, "prediction": prediction}.items()
     )
     values = stacked.select("model", TARGET, "prediction", F.inline(F.array(*axes)))
-    binned = equal_bins(values, ["model", "axis"], bins, mean_residual=F.avg(residual), mean_prediction=F.avg(prediction))
+    means = {"mean_residual": F.avg(residual), "mean_prediction": F.avg(prediction)}
+    binned = equal_bins(values, ["model", "axis"], bins, **means)
     return binned.drop("bin_end", "mean")

@@ -76,8 +76,12 @@ QUICK_MODELS = {
 
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the feature vector that MLlib reads, unless it is there already."""
-    return df if VECTOR in df.columns else VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(df)
+    """Add the feature vector that MLlib reads, unless it is there already.
+
+    A feature that is undefined for a row, such as the logarithm of zero CO2, takes the upper branch of a split.
+    """
+    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR, handleInvalid="keep")
+    return df if VECTOR in df.columns else assembler.transform(df)
 
 
 @dataclass(frozen=True)

@@ -52,7 +52,7 @@ class TreeEnsemble:
         for root, weight in zip(self.roots, self.weights):
             node = np.full(len(rows), root)
             while (feature := self.feature.take(node)).max(initial=LEAF) != LEAF:
-                node = self.children.take(2 * node + (cells.take(starts + feature) > self.threshold.take(node)))
+                node = self.children.take(2 * node + ~(cells.take(starts + feature) <= self.threshold.take(node)))
             total += weight * self.value.take(node)
         return total
 

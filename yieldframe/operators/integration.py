@@ -68,7 +68,7 @@ def fill_from(df: DataFrame, donor: DataFrame, keys: Sequence[str], mark: str |
     return joined.withColumns(changes).drop(*(f"_offered_{name}" for name in columns))
 
 
-def merge_sources(sources: Sources) -> DataFrame:
+def merge_sources(sources: Sources, within: Sequence[str] = ()) -> DataFrame:
     """The integrated columns plus a ``<measure>_filled`` flag for each value that is a stand-in.
 
     Rows come from the production export, or from the fallback panel if the export has none. Context
@@ -80,7 +80,7 @@ def merge_sources(sources: Sources) -> DataFrame:
         raise ValueError("Integration needs a production export or a fallback panel.")
     for context in (sources.indicators, sources.rainfall, sources.hydrology, sources.anomalies):
         if context is not None:
-            merged = fill_from(merged, context, [name for name in KEY if name in context.columns])
+            merged = fill_from(merged, context, [name for name in (*within, *KEY) if name in context.columns])
     if exported and sources.fallback is not None:
         merged = fill_from(merged, sources.fallback, KEY, "filled")
     else:
@@ -93,12 +93,15 @@ def merge_sources(sources: Sources) -> DataFrame:
         "synthetic_data_used": F.greatest(*flags),
     }
     labelled = merged.withColumns(absent | origin).withColumn("data_sources_used", _source_labels())
-    return labelled.select(*DATA_DICTIONARY, *flags)
+    return labelled.select(*within, *DATA_DICTIONARY, *flags)
 
 
-def integrate(sources: Sources) -> DataFrame:
-    """The integrated table, with the columns of ``DATA_DICTIONARY``."""
-    return merge_sources(sources).select(*DATA_DICTIONARY)
+def integrate(sources: Sources, within: Sequence[str] = ()) -> DataFrame:
+    """The integrated table, with the columns of ``DATA_DICTIONARY``.
+
+    If the sources hold several separate deliveries, ``within`` names the columns that tell them apart.
+    """
+    return merge_sources(sources, within).select(*within, *DATA_DICTIONARY)
 
 
 def stand_in_usage(merged: DataFrame) -> DataFrame:

@@ -6,37 +6,31 @@ distance. Crowded cells are dealt over several tasks, and identical rows are sea
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from yieldframe.domain import INPUTS, ROW_ID, TARGET
 from yieldframe.functions.arrays import as_matrix, vector
 from yieldframe.functions.numeric import add_up, double
+from yieldframe.operators.cell_search import CANDIDATES, search_cell
 from yieldframe.operators.columns import summarise
 from yieldframe.operators.joins import lookup_join
-from yieldframe.operators.split_tree import GROUP_AXIS, SplitTree, presence
+from yieldframe.operators.split_tree import GROUP_AXIS, SplitTree
 from yieldframe.runtime import materialize, parallelism, small_table, union_all
 
 NEIGHBOURS = 5
 CELL_ROWS = 100_000
 MAX_CELLS = 20_000
 SAMPLE_PER_CELL = 50
-LEAF_ROWS = 32
 
-_GAPS_WORTH_A_TREE = 64
-_BATCH = 2_000
 _GAP = [ROW_ID, "wanted"]
 _TASK = ["cell", "gap_part", "donor_part"]
 
-_Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 def nearest_values(
     df: DataFrame,
@@ -63,14 +57,15 @@ def nearest_values(
     identity = [F.xxhash64("group", *compared), "group", *compared]
     copy_no = F.row_number().over(Window.partitionBy(*identity).orderBy(ROW_ID))
     comparable = rows.dropna(subset="group").dropna("all", subset=compared).drop(*kept)
-    donors = materialize(comparable.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)).withColumn("point", point)
+    first_copies = materialize(comparable.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k))
+    donors = first_copies.withColumn("point", point)
     gaps = _gaps(donors.where("copy_no = 1"), len(columns))
 
     distance, value = F.col("distance"), F.col("value")
     weight = F.try_divide(F.lit(1.0), distance)
     blend = F.coalesce(F.avg(F.when(distance == 0, value)), F.try_divide(F.sum(weight * value), F.sum(weight)))
     answers = (
-        _nearest_donors(gaps, donors, len(compared), totals[ROW_ID].rows, k)
+        _nearest_donors(gaps, donors, 1 + len(compared), totals[ROW_ID].rows, k)
         .groupBy(*_GAP)
         .agg(blend.alias("filled_value"), F.count("*").cast("int").alias("donor_count"))
     )
@@ -113,7 +108,7 @@ def _nearest_donors(gaps: DataFrame, donors: DataFrame, width: int, rows: int, k
     """
     cells = min(MAX_CELLS, max(parallelism(donors), rows // CELL_ROWS))
     sampled = donors.select("point").sample(min(1.0, cells * SAMPLE_PER_CELL / max(rows, 1)), seed=0)
-    sample = as_matrix(sampled.toArrow()["point"], width + 1)
+    sample = as_matrix(sampled.toArrow()["point"], width)
     task_rows = 2 * min(CELL_ROWS, max(SAMPLE_PER_CELL, rows // cells))
 
     common = SplitTree(sample, SAMPLE_PER_CELL)
@@ -130,7 +125,7 @@ def _nearest_donors(gaps: DataFrame, donors: DataFrame, width: int, rows: int, k
 
 
 def _presence(width: int) -> Column:
-    return add_up(F.when(F.get("point", axis).isNull(), 0).otherwise(1 << axis) for axis in range(width + 1))
+    return add_up(F.when(F.get("point", axis).isNull(), 0).otherwise(1 << axis) for axis in range(width))
 
 
 @dataclass(frozen=True)
@@ -145,9 +140,11 @@ class _DonorCells:
 
     @classmethod
     def build(cls, donors: DataFrame, tree: SplitTree, width: int, task_rows: int) -> "_DonorCells":
+        """Place all donors, and tell the tree which measures each of its cells can offer."""
+
         @F.arrow_udf("long")
         def locate(points: pa.Array) -> pa.Array:
-            return pa.array(tree.locate(as_matrix(points, width + 1)))
+            return pa.array(tree.locate(as_matrix(points, width)))
 
         located = materialize(donors.select(ROW_ID, "group", "point", locate("point").alias("cell")))
         directory = located.groupBy("cell").agg(F.count("*"), F.bit_or(_presence(width))).collect()
@@ -156,11 +153,15 @@ class _DonorCells:
         return cls(located, tree, dict(zip(cells.tolist(), sizes.tolist())), width, task_rows)
 
     def nearest(self, gaps: DataFrame, k: int) -> DataFrame:
+        """The ``k`` nearest donors of each gap."""
         at_home = materialize(_top(self._search(gaps.withColumn("radius", F.lit(math.inf)), k, at_home=True), k))
         radii = at_home.groupBy(*_GAP).agg(F.when(F.count("*") == k, F.max("distance")).alias("radius"))
         bounded = gaps.join(radii, _GAP, "left").fillna({"radius": math.inf})
         return _top(at_home.unionByName(self._search(bounded, k, at_home=False)), k)
 
+    def _parts(self, rows: int) -> int:
+        return math.ceil(rows / self.task_rows)
+
     def _search(self, gaps: DataFrame, k: int, at_home: bool) -> DataFrame:
         """Send each gap to its home cells, or to the others within its radius, and take ``k`` from each."""
         tree, width = self.tree, self.width
@@ -168,19 +169,20 @@ class _DonorCells:
         @F.arrow_udf("array<long>")
         def cells_to_visit(points: pa.Array, wanted: pa.Array, radius: pa.Array) -> pa.Array:
             limit = None if at_home else radius.to_numpy()
-            rows, cells = tree.visits(as_matrix(points, width + 1), wanted.to_numpy(), limit)
+            rows, cells = tree.visits(as_matrix(points, width), wanted.to_numpy(), limit)
             order = np.argsort(rows)
             return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(points) + 1)), cells[order])
 
         visited = F.explode(cells_to_visit("point", "wanted", "radius")).alias("cell")
         visits = materialize(gaps.select(*_GAP, "group", "point", "radius", visited))
         loads = visits.groupBy("cell").count().collect()
-        parts = [(cell, -(-load // self.task_rows), -(-self.sizes[cell] // self.task_rows)) for cell, load in loads]
+        parts = [(cell, self._parts(load), self._parts(self.sizes[cell])) for cell, load in loads]
         tasks = sum(load + self.sizes[cell] for cell, load in loads) // CELL_ROWS + parallelism(gaps)
 
-        def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-            # Both sides stem from one table; the aliases keep Spark from confusing their columns.
+        def deal(rows: DataFrame, own: str, other: str) -> GroupedData:
+            """Put each row in one part of its own side of the cell, and copy it to every part of the other."""
             plan = small_table(rows.sparkSession, parts, "cell long, gap_parts int, donor_parts int")
+            # Both sides stem from one table; the aliases keep Spark from confusing their columns.
             dealt = rows.join(F.broadcast(plan), "cell").select(
                 *(F.col(name).alias(name) for name in rows.columns),
                 F.pmod(F.hash(ROW_ID), f"{own}_parts").alias(f"{own}_part"),
@@ -188,90 +190,13 @@ class _DonorCells:
             )
             return dealt.repartition(tasks, *_TASK).groupBy(*_TASK)
 
-        def search_cell(asking: pa.Table, offering: pa.Table) -> pa.Table:
-            return _search_cell(asking, offering, width, k)
-
-        schema = f"{ROW_ID} long, wanted int, distance double, donor long, value double"
-        return deal(visits, "gap", "donor").cogroup(deal(self.donors, "donor", "gap")).applyInArrow(search_cell, schema)
+        return (
+            deal(visits, "gap", "donor")
+            .cogroup(deal(self.donors, "donor", "gap"))
+            .applyInArrow(lambda asking, offering: search_cell(asking, offering, width, k), CANDIDATES)
+        )
 
 
 def _top(candidates: DataFrame, k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*_GAP).orderBy("distance", "donor"))
     return candidates.withColumn("place", place).where(F.col("place") <= k).drop("place")
-
-
-def _search_cell(asking: pa.Table, offering: pa.Table, width: int, k: int) -> pa.Table:
-    """Within one task: each gap's ``k`` nearest donors inside its radius, again through a tree."""
-    offering = offering.sort_by(ROW_ID)
-    groups = pc.unique(offering["group"])
-    gaps, donors = (as_matrix(side["point"], width + 1) for side in (asking, offering))
-    for points, side in ((gaps, asking), (donors, offering)):
-        points[:, GROUP_AXIS] = pc.index_in(side["group"], groups).fill_null(-1).to_numpy()
-    wanted, radius = asking["wanted"].to_numpy(), asking["radius"].to_numpy().copy()
-
-    common = SplitTree(donors, LEAF_ROWS)
-    masks, lane, counts = np.unique(common.blind_spots(gaps), return_inverse=True, return_counts=True)
-    lanes = np.where(counts >= _GAPS_WORTH_A_TREE, masks, 0)[lane]
-    found = []
-    for mask in np.unique(lanes):
-        tree = SplitTree(donors, LEAF_ROWS, mask) if mask else common
-        found += _scan_leaves(tree, donors, gaps, wanted, radius, np.flatnonzero(lanes == mask), k)
-    gap, donor, distance = _best(found, k)
-    return pa.table(
-        {
-            ROW_ID: asking[ROW_ID].take(gap),
-            "wanted": wanted[gap],
-            "distance": distance,
-            "donor": offering[ROW_ID].take(donor),
-            "value": donors[donor, wanted[gap]],
-        }
-    )
-
-
-def _scan_leaves(
-    tree: SplitTree,
-    donors: np.ndarray,
-    gaps: np.ndarray,
-    wanted: np.ndarray,
-    radius: np.ndarray,
-    members: np.ndarray,
-    k: int,
-) -> Iterator[_Matches]:
-    """The matches within reach of the ``members`` among the gaps, whose ``radius`` shrinks as they are found."""
-    homes, offered, known = tree.locate(donors), presence(donors), presence(gaps)
-    tree.record_offers(homes, offered)
-    by_leaf = np.argsort(homes, kind="stable")
-    leaf_starts = np.searchsorted(homes[by_leaf], np.arange(len(tree.axis) + 1))
-    padded = np.pad(by_leaf, (0, LEAF_ROWS))
-    values, masks = (sliding_window_view(side[..., padded].copy(), LEAF_ROWS, -1) for side in (donors.T, offered))
-
-    def compare(gap: np.ndarray, start: np.ndarray, end: np.ndarray) -> _Matches:
-        squares = np.zeros((len(gap), LEAF_ROWS))
-        for axis in range(1, len(values)):
-            squares += np.fmax((values[axis, start] - gaps[gap, axis, None]) ** 2, 0)
-        shared = np.bitwise_count(masks[start] & known[gap, None]) - 1
-        eligible = (np.arange(LEAF_ROWS) < (end - start)[:, None]) & (masks[start] & 1 << wanted[gap, None] > 0)
-        eligible &= (shared > 0) & (values[GROUP_AXIS, start] == gaps[gap, GROUP_AXIS, None])
-        distance = np.where(eligible, np.sqrt((len(values) - 1) / np.maximum(shared, 1) * squares), np.inf)
-        if k <= LEAF_ROWS:
-            np.minimum.at(radius, gap, np.sort(distance, axis=1)[:, k - 1])
-        visit, slot = np.nonzero(eligible & (distance <= radius[gap, None]))
-        return gap[visit], by_leaf[start[visit] + slot], distance[visit, slot]
-
-    for batch in np.array_split(members, len(members) // _BATCH + 1):
-        for at_home in (True, False):
-            rows, leaves = tree.visits(gaps[batch], wanted[batch], None if at_home else radius[batch])
-            pending = np.stack([batch[rows], leaf_starts[leaves], leaf_starts[leaves + 1]])
-            while pending.size:
-                yield from (compare(*part) for part in np.array_split(pending, pending.shape[1] // _BATCH + 1, axis=1))
-                pending[1] += LEAF_ROWS
-                pending = pending[:, pending[1] < pending[2]]
-
-
-def _best(matches: Sequence[_Matches], k: int) -> _Matches:
-    """Each gap's ``k`` nearest matches, ties going to the earlier donor."""
-    nothing = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
-    gap, donor, distance = map(np.concatenate, zip(nothing, *matches))
-    order = np.lexsort((donor, distance, gap))
-    kept = order[np.arange(len(order)) - np.searchsorted(gap[order], gap[order]) < k]
-    return gap[kept], donor[kept], distance[kept]

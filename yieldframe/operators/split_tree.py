@@ -3,68 +3,66 @@
 Points are rows of a matrix with NaN for missing values. Axis 0 holds a group code: points of different
 groups are never neighbours. Every split has three children. On a measure they hold the values up to
 the threshold, those above it and the missing ones; on the group axis, the codes below, above and at it.
+Sets of axes are bit masks.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 GROUP_AXIS = 0
+LEAF = -1
+
+_LOWER, _UPPER, _THIRD = _BRANCHES = np.arange(3)
 _MAIN_AXIS_SHARE = 0.15
 
 
 def presence(points: np.ndarray) -> np.ndarray:
-    """Per point, a bit mask of the axes on which it has a value."""
-    return ~np.isnan(points) @ (1 << np.arange(points.shape[1]))
+    """Per point, the axes on which it has a value."""
+    return _as_mask(~np.isnan(points))
 
 
 class SplitTree:
-    """Splits on the widest axis outside the ``ignored`` mask until leaves are down to ``leaf_rows`` points."""
+    """Splits on the widest axis that is not ``ignored`` until leaves are down to ``leaf_rows`` points.
+
+    Per node, the arrays hold its split, its first child and its own extent along the split's axis.
+    """
 
     def __init__(self, points: np.ndarray, leaf_rows: int, ignored: int = 0):
-        width = points.shape[1]
-        usable = (ignored >> np.arange(width)) & 1 == 0
-        usable[GROUP_AXIS] = False
-        levels, divided, node_count = [], np.zeros(width), 0
-        sizes, one_group, box = np.array([len(points)]), np.array([False]), np.tile([-np.inf, np.inf], (1, width, 1))
-        while len(sizes):
-            # One whole level at a time; ``points`` holds the level's points, node after node.
-            node, crowded = np.arange(len(sizes)), sizes > leaf_rows
-            axis, threshold = np.full(len(sizes), -1), np.zeros(len(sizes))
-            points, owner = points[np.repeat(crowded, sizes)], np.repeat(node[crowded], sizes[crowded])
-            axis[crowded], threshold[crowded] = _choose_splits(points, sizes[crowded], one_group[crowded], usable)
-            parents, first_child = np.repeat(node[axis >= 0], 3), 3 * np.cumsum(axis >= 0) - 3
-            node_count += len(sizes)
-            levels.append((axis, node_count + first_child, threshold, *box[node, axis].T))
-            np.add.at(divided, axis[axis >= 0], sizes[axis >= 0])
-
-            rows = np.flatnonzero(axis[owner] >= 0)
-            owner = owner[rows]
-            child = first_child[owner] + _branch(axis[owner], threshold[owner], points[rows, axis[owner]])
-            points, sizes = points[rows[np.argsort(child, kind="stable")]], np.bincount(child, minlength=len(parents))
-            branch, box = np.arange(len(parents)) % 3, box[parents]
-            sides = np.flatnonzero(branch < 2)
-            box[sides, axis[parents[sides]], 1 - branch[sides]] = threshold[parents[sides]]
-            one_group = one_group[parents] | (branch == 2)
-        self.axis, self.first_child, self.threshold, self.low, self.high = map(np.concatenate, zip(*levels))
-        self.main_axes = int((divided > _MAIN_AXIS_SHARE * divided.sum()) @ (1 << np.arange(width)))
-        self.offers = np.full(node_count, -1)
+        axes = np.arange(points.shape[1])
+        usable = (ignored >> axes & 1 == 0) & (axes != GROUP_AXIS)
+        everything = np.tile([-np.inf, np.inf], (1, len(axes), 1))
+        level = _Level(points, np.array([len(points)]), everything, np.array([False]))
+        records, node_count = [], 0
+        while len(level.sizes):
+            axis, threshold = level.choose_splits(leaf_rows, usable)
+            node_count += len(axis)
+            low, high = level.boxes[np.arange(len(axis)), axis].T
+            records.append((axis, threshold, node_count + _first_children(axis), low, high, level.sizes))
+            level = level.children(axis, threshold)
+        self.axis, self.threshold, self.first_child, self.low, self.high, sizes = map(np.concatenate, zip(*records))
+
+        rows_divided = np.array([sizes[self.axis == axis].sum() for axis in axes])
+        self.main_axes = int(_as_mask(rows_divided > _MAIN_AXIS_SHARE * rows_divided.sum()))
+        self.offers = np.full(node_count, _as_mask(axes >= 0))
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point lies in."""
         node = np.zeros(len(points), dtype=np.int64)
-        while (rows := np.flatnonzero(self.axis[node] >= 0)).size:
+        while (rows := np.flatnonzero(self.axis[node] != LEAF)).size:
             at = node[rows]
             node[rows] = self.first_child[at] + _branch(self.axis[at], self.threshold[at], points[rows, self.axis[at]])
         return node
 
-    def record_offers(self, leaves: np.ndarray, masks: np.ndarray) -> None:
+    def record_offers(self, leaves: np.ndarray, axes: np.ndarray) -> None:
         """Note which axes have values in which leaves, so that ``visits`` skips branches that cannot help."""
         self.offers = np.zeros(len(self.axis), dtype=np.int64)
-        np.bitwise_or.at(self.offers, leaves, masks)
-        for node in np.flatnonzero(self.axis >= 0)[::-1]:
-            self.offers[node] = np.bitwise_or.reduce(self.offers[self.first_child[node] :][:3])
+        np.bitwise_or.at(self.offers, leaves, axes)
+        for node in np.flatnonzero(self.axis != LEAF)[::-1]:
+            self.offers[node] = np.bitwise_or.reduce(self.offers[self.first_child[node] + _BRANCHES])
 
     def blind_spots(self, points: np.ndarray) -> np.ndarray:
-        """Per point, a mask of the much-used axes it lacks. The tree cannot narrow its search along those."""
+        """Per point, the much-used axes that it lacks. The tree cannot narrow its search along those."""
         return ~presence(points) & self.main_axes
 
     def visits(self, points: np.ndarray, wanted: np.ndarray, radius: np.ndarray | None) -> tuple[np.ndarray, ...]:
@@ -75,44 +73,85 @@ class SplitTree:
         """
         share_present = (~np.isnan(points[:, 1:])).mean(axis=1)
         limit = np.zeros(len(points)) if radius is None else radius**2 * share_present * (1 + 1e-9)
+
+        # ``cost`` is the least sum of squared differences between a point and anything in a node.
         row, node, cost = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), np.zeros(len(points))
-        found_rows, found_leaves, children = [row[:0]], [node[:0]], np.arange(3)[:, None]
+        found_rows, found_leaves = [row[:0]], [node[:0]]
         while row.size:
-            reached = (cost <= limit[row]) & ((self.offers[node] >> wanted[row]) & 1 == 1)
-            at_leaf = self.axis[node] < 0
+            reached = (cost <= limit[row]) & (self.offers[node] >> wanted[row] & 1 == 1)
+            at_leaf = self.axis[node] == LEAF
             new = reached & at_leaf & ((radius is None) | (cost > 0))
             found_rows.append(row[new])
             found_leaves.append(node[new])
 
             row, node, cost = (values[reached & ~at_leaf] for values in (row, node, cost))
-            axis, threshold = self.axis[node], self.threshold[node]
-            value = points[row, axis]
-            gap = np.fmax(np.fmax(self.low[node] - value, value - self.high[node]), 0)
-            extra = np.stack([np.fmax(gap, value - threshold), np.fmax(gap, threshold - value), gap]) ** 2 - gap**2
-            own_group = np.where(children == _branch(axis, threshold, value), 0, np.nan)
-            cost = (cost + np.where(axis == GROUP_AXIS, own_group, extra)).ravel()
-            row, node = np.tile(row, 3), (self.first_child[node] + children).ravel()
+            cost = (cost + self._extra_cost(node, points[row, self.axis[node]])).ravel()
+            row, node = np.tile(row, len(_BRANCHES)), (self.first_child[node] + _BRANCHES[:, None]).ravel()
         return np.concatenate(found_rows), np.concatenate(found_leaves)
 
+    def _extra_cost(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Per branch, how much further a value is from the child than from the node; NaN for another group."""
+        axis, threshold = self.axis[node], self.threshold[node]
+        gap = np.fmax(np.fmax(self.low[node] - value, value - self.high[node]), 0)
+        child_gaps = np.stack([np.fmax(gap, value - threshold), np.fmax(gap, threshold - value), gap])
+        own_group = np.where(_BRANCHES[:, None] == _branch(axis, threshold, value), 0, np.nan)
+        return np.where(axis == GROUP_AXIS, own_group, child_gaps**2 - gap**2)
+
+
+class _Level(NamedTuple):
+    """The nodes at one depth of a growing tree. ``points`` holds their points, node after node."""
+
+    points: np.ndarray
+    sizes: np.ndarray
+    boxes: np.ndarray
+    one_group: np.ndarray
+
+    def choose_splits(self, leaf_rows: int, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, an axis or ``LEAF``, and a threshold near the median. Groups are separated first."""
+        crowded = self.sizes > leaf_rows
+        points, sizes = self.points[np.repeat(crowded, self.sizes)], self.sizes[crowded]
+        one_group, starts, owner = self.one_group[crowded], np.cumsum(sizes) - sizes, _owners(sizes)
+
+        top = np.fmax.reduceat(points, starts)
+        width = np.nan_to_num(top - np.fmin.reduceat(points, starts)) * usable
+        widest = np.where(one_group, width.argmax(axis=1), GROUP_AXIS)
+        value = points[np.arange(len(points)), widest[owner]]
+        middle = (np.add.reduceat(~np.isnan(value), starts) - 1) // 2
+        last_below_top = np.add.reduceat(value < top[owner, widest[owner]], starts) - 1
+        rank = np.where(one_group, np.minimum(middle, last_below_top), middle)
+
+        axis, threshold = np.full(len(crowded), LEAF), np.zeros(len(crowded))
+        axis[crowded] = np.where(one_group & ~width.any(axis=1), LEAF, widest)
+        threshold[crowded] = value[np.lexsort((value, owner))[starts + rank]]
+        return axis, threshold
+
+    def children(self, axis: np.ndarray, threshold: np.ndarray) -> "_Level":
+        """The next level after the given splits."""
+        splits = axis != LEAF
+        rows = np.flatnonzero(np.repeat(splits, self.sizes))
+        owner = _owners(self.sizes)[rows]
+        child = _first_children(axis)[owner] + _branch(axis[owner], threshold[owner], self.points[rows, axis[owner]])
+
+        parent, branch = np.repeat(np.flatnonzero(splits), len(_BRANCHES)), np.tile(_BRANCHES, splits.sum())
+        boxes = self.boxes[parent]
+        for side, end in ((branch == _LOWER, 1), (branch == _UPPER, 0)):
+            boxes[side, axis[parent[side]], end] = threshold[parent[side]]
+        points, sizes = self.points[rows[np.argsort(child, kind="stable")]], np.bincount(child, minlength=len(parent))
+        return _Level(points, sizes, boxes, self.one_group[parent] | (branch == _THIRD))
+
 
 def _branch(axis: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> np.ndarray:
     third = np.where(axis == GROUP_AXIS, value == threshold, np.isnan(value))
-    return np.where(third, 2, value > threshold)
+    return np.where(third, _THIRD, value > threshold)
 
 
-def _choose_splits(
-    points: np.ndarray, sizes: np.ndarray, one_group: np.ndarray, usable: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, an axis (-1 if its points are all alike) and a threshold near the median along it.
+def _first_children(axis: np.ndarray) -> np.ndarray:
+    return len(_BRANCHES) * (np.cumsum(axis != LEAF) - 1)
 
-    Groups are separated first; within a group the widest axis is halved.
-    """
-    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-    top = np.fmax.reduceat(points, starts)
-    width = np.nan_to_num(top - np.fmin.reduceat(points, starts)) * usable
-    axis = np.where(one_group, width.argmax(axis=1), GROUP_AXIS)
-    value = points[np.arange(len(points)), axis[owner]]
-    middle = (np.add.reduceat(~np.isnan(value), starts) - 1) // 2
-    last_below_top = np.add.reduceat(value < top[owner, axis[owner]], starts) - 1
-    chosen = starts + np.where(one_group, np.minimum(middle, last_below_top), middle)
-    return np.where(one_group & ~width.any(axis=1), -1, axis), value[np.lexsort((value, owner))[chosen]]
+
+def _owners(sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _as_mask(flags: np.ndarray) -> np.ndarray:
+    return flags @ (1 << np.arange(flags.shape[-1]))

@@ -32,7 +32,11 @@ def run_cleaning(workspace: Workspace, panel: DataFrame, rules: CleaningRules =
     """Store the cleaned table and its report. Sources are compared before any duplicate is removed."""
     spark, cleaning = workspace.spark, Cleaning(panel, rules)
     cleaned, overlap = in_parallel(
-        spark, [lambda: workspace.tables.write_table(CLEANED, cleaning.cleaned), lambda: records(quality.overlap_of_sources(panel))]
+        spark,
+        [
+            lambda: workspace.tables.write_table(CLEANED, cleaning.cleaned),
+            lambda: records(quality.overlap_of_sources(panel)),
+        ],
     )
     account, nulls, scorecard = in_parallel(
         spark,

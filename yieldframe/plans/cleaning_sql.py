@@ -50,7 +50,9 @@ def _nearest(columns: str, eligible: str) -> str:
 
 
 _CLEANING = f"""
-    WITH sparse AS (SELECT {each("count(*) > 2 * count(@) AS @_retired", INPUTS)}, false AS yield_retired FROM {_KEYED}),
+    WITH sparse AS (
+        SELECT {each("count(*) > 2 * count(@) AS @_retired", INPUTS)}, false AS yield_retired FROM {_KEYED}
+    ),
     filled AS (SELECT * REPLACE ({each("if(@_retired, NULL, @) AS @", INPUTS)}) FROM ({_GROUP_FILLED}), sparse),
     firsts AS (FROM filled WHERE yield IS NOT NULL {FIRST_PER_KEY}),
     survivors AS (FROM firsts WHERE {" AND ".join(f"({name}_retired OR {test})" for name, test in POSSIBLE.items())}),
@@ -104,7 +106,7 @@ FENCE_FLAGS = _fence_flags("crop_panel", "row_id")
 ZSCORE_FLAGS = f"""
     SELECT *, {_FLAG_COUNT} FROM (
         SELECT row_id,
-               {each("coalesce(abs(@ - avg(@) OVER ()) / nullif(stddev(@) OVER (), 0) > 3, false) AS @_outlier", INPUTS)}
+            {each("coalesce(abs(@ - avg(@) OVER ()) / nullif(stddev(@) OVER (), 0) > 3, false) AS @_outlier", INPUTS)}
         FROM crop_panel)"""
 
 NEAREST_ROW_FILLS = _nearest("row_id", "true")

@@ -77,7 +77,8 @@ def half_even(value: str, digits: int, tolerance: float = 1e-9) -> str:
 
 def bin_number(value: str, low: str, high: str) -> str:
     """The position among 50 equal bins."""
-    return f"(CASE WHEN {low} = {high} THEN 0 ELSE least(49, floor(50 * ({value} - {low}) / ({high} - {low}) + 1e-9)) END)::INT"
+    position = f"floor(50 * ({value} - {low}) / ({high} - {low}) + 1e-9)"
+    return f"(CASE WHEN {low} = {high} THEN 0 ELSE least(49, {position}) END)::INT"
 
 
 def pearson(x: str, y: str) -> str:

@@ -79,11 +79,12 @@ def as_panel(integrated: DataFrame) -> DataFrame:
     return renamed.select(F.xxhash64(*KEY).alias(ROW_ID), *DATA_COLUMNS, *means)
 
 
-def run_trained_forecast(workspace: Workspace, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Store the yields that the workspace's own model predicts for the worldwide scenarios."""
+def run_trained_forecast(workspace: Workspace, model: str = DEFAULT_MODEL, country: str | None = None) -> DataFrame:
+    """Store the yields that the workspace's own model predicts for a country, or an average one, per scenario."""
     trained, statistics = load_model(workspace, model), ServingStatistics.load(workspace.models / SERVING)
     cases = for_each_crop(world_scenarios(workspace.tables.table(CLEANED)))
-    forecast = trained.predict(statistics.add_features(cases), "predicted_yield")
+    placed = cases.withColumn("country", F.lit(country)) if country else cases
+    forecast = trained.predict(statistics.add_features(placed), "predicted_yield")
     return workspace.tables.write_table(FORECAST, forecast.select(*cases.columns, "predicted_yield"))
 
 

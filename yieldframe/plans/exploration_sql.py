@@ -3,12 +3,14 @@
 from yieldframe.domain import CLIMATE, DATA_COLUMNS, NUMERIC_COLUMNS, STAPLES
 from yieldframe.plans.common_sql import DATA, HAS_KEY, POSSIBLE, SELECTED, bin_number, each, half_even, pearson, stacked
 
-_CELLS = f"({stacked('''SELECT row_id, crop, yield, '@' AS column_name, @::DOUBLE AS x FROM crop_panel''', NUMERIC_COLUMNS)})"
+_CELLS_OF = "SELECT row_id, crop, yield, '@' AS column_name, @::DOUBLE AS x FROM crop_panel"
+_CELLS = f"({stacked(_CELLS_OF, NUMERIC_COLUMNS)})"
 _QUARTILES = "quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3"
 _SKEWNESS = """CASE WHEN count(x) < 3 THEN NULL WHEN min(x) = max(x) THEN 0
     ELSE avg(d ^ 3) / avg(d ^ 2) ^ 1.5 * sqrt(count(x) * (count(x) - 1)) / (count(x) - 2) END"""
 _KURTOSIS = """CASE WHEN count(x) < 4 THEN NULL WHEN min(x) = max(x) THEN 0
-    ELSE ((count(x) + 1) * (avg(d ^ 4) / avg(d ^ 2) ^ 2 - 3) + 6) * (count(x) - 1) / (count(x) - 2) / (count(x) - 3) END"""
+    ELSE ((count(x) + 1) * (avg(d ^ 4) / avg(d ^ 2) ^ 2 - 3) + 6) * (count(x) - 1) / (count(x) - 2) / (count(x) - 3)
+    END"""
 _YIELDS = "(SELECT crop, yield AS x FROM crop_panel WHERE crop IS NOT NULL AND yield IS NOT NULL)"
 
 SUMMARY_STATISTICS = f"""
@@ -45,7 +47,8 @@ COLUMN_SCORES = f"""
         SELECT column_name, {each(half_even("@", 4, 1e-12) + " AS @", _SHARES + _FIGURES)}
         FROM ({" UNION ALL ".join(map(_column_profile, DATA_COLUMNS))})
     ), scored AS (
-        SELECT *, {half_even("0.5 * completeness + 0.3 * validity + 0.2 * least(10 * uniqueness, 1)", 4, 1e-12)} AS score
+        SELECT *,
+               {half_even("0.5 * completeness + 0.3 * validity + 0.2 * least(10 * uniqueness, 1)", 4, 1e-12)} AS score
         FROM rounded
     )
     SELECT column_name, {each("@", _SHARES)}, score,
@@ -101,12 +104,15 @@ CROP_STATISTICS = f"""
 
 COUNTRY_RANKING = f"""
     SELECT country, avg(yield) AS avg_yield, avg(temperature) AS avg_temp, avg(rainfall) AS avg_rain,
-           count(yield) AS records, row_number() OVER (ORDER BY round(avg(yield), 9) DESC NULLS LAST, country) AS yield_rank
+           count(yield) AS records,
+           row_number() OVER (ORDER BY round(avg(yield), 9) DESC NULLS LAST, country) AS yield_rank
     FROM crop_panel WHERE country IS NOT NULL AND {SELECTED} GROUP BY country"""
 
 HISTOGRAMS = f"""
     WITH cells AS (FROM {_CELLS} WHERE x IS NOT NULL AND column_name IN {[*CLIMATE, "yield"]}),
-    ranges AS (SELECT column_name, min(x) AS lo, max(x) AS hi, avg(x) AS mean, median(x) AS median FROM cells GROUP BY ALL),
+    ranges AS (
+        SELECT column_name, min(x) AS lo, max(x) AS hi, avg(x) AS mean, median(x) AS median FROM cells GROUP BY ALL
+    ),
     counts AS (
         SELECT column_name, {bin_number("x", "lo", "hi")} AS bin_no, count(*) AS n
         FROM cells JOIN ranges USING (column_name) GROUP BY ALL

@@ -93,5 +93,6 @@ REQUEST_FEATURES = f"""
                {each("(SELECT coalesce(avg(@), 0) FROM engineered) AS @", UNKNOWABLE)},
                {each("coalesce(c.@, (SELECT avg(@) FROM engineered), 0) AS @", COUNTRY_HISTORY)}
         FROM requests r
-        LEFT JOIN (SELECT country, {each("max(@) AS @", COUNTRY_HISTORY)} FROM engineered GROUP BY ALL) c USING (country),
+        LEFT JOIN (SELECT country, {each("max(@) AS @", COUNTRY_HISTORY)} FROM engineered GROUP BY ALL) c
+            USING (country),
         {_norms("engineered")})"""

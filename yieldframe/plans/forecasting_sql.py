@@ -38,7 +38,8 @@ def _scenarios(trends: str) -> str:
            co2_emission * c AS co2_emission, humidity
     FROM (SELECT country, year, {each(f"max({value}) FILTER (column_name = '@') AS @", CLIMATE)}
           FROM (SELECT *, unnest([2026, 2030, 2040, 2050]) AS year FROM ({trends})) GROUP BY ALL),
-         (VALUES ('baseline', 1, 1, 1), ('warming', 1.3, 0.95, 1.15), ('adaptation', 0.7, 1, 0.85)) s(scenario, t, r, c)"""
+         (VALUES ('baseline', 1, 1, 1), ('warming', 1.3, 0.95, 1.15), ('adaptation', 0.7, 1, 0.85))
+             AS factors(scenario, t, r, c)"""
 
 
 COUNTRY_TRENDS = _trends("crop_panel")

@@ -56,7 +56,8 @@ def _csv_files(sources: str, is_header: str = "true") -> str:
 
 def _by_line(*names: str, match: str = "standard_name") -> str:
     """One row per line with the text of each named column."""
-    return f"""(SELECT file_id, line_no, {each(f'''max(cell) FILTER ({match} = '@') AS "@"''', names)} FROM cells GROUP BY ALL)"""
+    texts = each(f"max(cell) FILTER ({match} = '@') AS \"@\"", names)
+    return f"(SELECT file_id, line_no, {texts} FROM cells GROUP BY ALL)"
 
 
 def _production(export: str, within: str = "") -> str:
@@ -109,7 +110,8 @@ LATEST_INDICATORS = f"""
     ), records AS (
         SELECT payload_id, indicator, fetched_at, unnest(items) AS r, generate_subscripts(items, 1) AS n FROM lists
     ), typed AS (
-        SELECT *, {standard_country("(r ->> '$.country.value')")} AS country, {whole_number("(r ->> '$.date')")} AS year,
+        SELECT *, {standard_country("(r ->> '$.country.value')")} AS country,
+               {whole_number("(r ->> '$.date')")} AS year,
                nullif(r ->> '$.countryiso3code', '') AS code, {number("(r ->> '$.value')")} AS amount
         FROM records WHERE (r ->> '$.region.value') IS DISTINCT FROM 'Aggregates'
     )
@@ -158,7 +160,8 @@ HYDROLOGY_BY_FILE = f"""{_csv_files("'usgs'")}
     WHERE country IS NOT NULL AND year IS NOT NULL GROUP BY ALL"""
 
 DELIVERED_PANEL = f"""{_csv_files("'panel'")}
-    SELECT file_id, line_no, country, crop, {whole_number("year")} AS year, {each(number("@") + " AS @", MEASURES[:-1])},
+    SELECT file_id, line_no, country, crop, {whole_number("year")} AS year,
+           {each(number("@") + " AS @", MEASURES[:-1])},
            {whole_number("extreme_weather_events")} AS extreme_weather_events,
            CASE lower({trimmed("synthetic_data_used")}) WHEN 'true' THEN true WHEN 'false' THEN false END
                AS synthetic_data_used,
@@ -168,7 +171,9 @@ DELIVERED_PANEL = f"""{_csv_files("'panel'")}
 _CANDIDATES = ", ".join(
     f"('{key}', '{folder}', '{name}', {place})"
     for key, source in SOURCES.items()
-    for place, (folder, name) in enumerate([*(("raw", name) for name in source.file_names), ("cache", source.cache_name)])
+    for place, (folder, name) in enumerate(
+        [*(("raw", name) for name in source.file_names), ("cache", source.cache_name)]
+    )
     if name
 )
 

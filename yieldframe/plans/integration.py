@@ -1,6 +1,6 @@
 """Build, publish and audit the integrated table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import partial
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from yieldframe.domain import DATA_COLUMNS, KEY, MEASURES, ROW_ID, STAPLES
 from yieldframe.operators import integration, quality
+from yieldframe.operators.joins import lookup_join, measured
 from yieldframe.operators.rows import first_per_key, keyed_rows
 from yieldframe.plans import ingestion
 from yieldframe.plans.workspace import INTEGRATED, Workspace
-from yieldframe.runtime import in_parallel, materialize, small_table, union_all
-from yieldframe.sources import storage, tables
-from yieldframe.sources.anomalies import anomaly_by_year
+from yieldframe.runtime import in_parallel, materialize, small_table, spread, union_all
+from yieldframe.sources import anomalies, catalogue, indicators, production, stations, storage, tables
 from yieldframe.sources.catalogue import CACHE, LOCAL_FILE, SOURCES
 from yieldframe.sources.versions import LATEST, VersionedTable, version_tag
 
@@ -41,7 +41,7 @@ def load_sources(
     readers = {
         "fao": lambda: ingestion.ingest_crop_export(spark, data_dir, crops),
         "world_bank": lambda: ingestion.ingest_indicator_payloads(spark, data_dir, root),
-        "nasa": lambda: anomaly_by_year(ingestion.ingest_anomaly_files(spark, data_dir, root)),
+        "nasa": lambda: anomalies.anomaly_by_year(ingestion.ingest_anomaly_files(spark, data_dir, root)),
         "noaa": lambda: ingestion.ingest_station_rainfall(spark, data_dir),
         "usgs": lambda: ingestion.ingest_hydrology(spark, data_dir),
     }
@@ -106,6 +106,35 @@ def integrate_on_fallback_base(spark: SparkSession, data_dir: str, output_dir: s
     return run_integration(Workspace(spark, output_dir), data_dir, skip=["fao"])
 
 
+def integrate_files(files: DataFrame, fallback: DataFrame | None = None, crops: Sequence[str] = STAPLES) -> DataFrame:
+    """An integrated table per drop of landed files, from the file chosen for each of its sources.
+
+    A drop without a usable production file gives no rows.
+    """
+    chosen = measured(catalogue.choose_files(files).dropna(subset="file_id").select("file_id", "drop_id"))
+
+    def standardised(source_key: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        bodies = files.where(F.col("source_key") == source_key).select("file_id", "body")
+        rows = read(spread(bodies).join(chosen, "file_id", "left_semi"))
+        return materialize(lookup_join(rows, chosen, ["file_id"]).drop("file_id"))
+
+    readers = {
+        "fao": lambda bodies: production.read_production_files(bodies, crops).rows,
+        "world_bank": lambda bodies: indicators.indicators_by_file(indicators.read_indicator_files(bodies).rows),
+        "nasa": lambda bodies: anomalies.read_anomaly_files(bodies).rows,
+        "noaa": lambda bodies: stations.read_rainfall_files(bodies).rows,
+        "usgs": lambda bodies: stations.read_hydrology_files(bodies).rows,
+    }
+    found = in_parallel(files.sparkSession, [partial(standardised, *reader) for reader in readers.items()])
+    return integration.integrate(integration.Sources(*found, fallback), within=["drop_id"])
+
+
+def integrate_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the integrated table would be for each user's own drop of files, all in one job."""
+    fallback = tables.read_table(spark, data_dir, tables.FALLBACK_PANEL, missing_ok=True)
+    return integrate_files(tables.read_table(spark, data_dir, tables.LANDED_FILES), fallback)
+
+
 def source_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each standardised source covers. The JSON report adds status, columns, location and time."""
     workspace = Workspace(spark, output_dir)
@@ -142,7 +171,8 @@ def prune_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | N
     dropped = quality.is_sparse(F.col("null_count"), F.col("row_count"))
     report = quality.missing_values(integrated).withColumn("dropped", dropped)
     columns = report.collect()
-    workspace.tables.write_table("integrated_pruned", integrated.drop(*(row.column_name for row in columns if row.dropped)))
+    sparse = [row.column_name for row in columns if row.dropped]
+    workspace.tables.write_table("integrated_pruned", integrated.drop(*sparse))
     return small_table(spark, columns, report.schema)
 
 
@@ -176,7 +206,8 @@ def publish_panel_versions(
     tags = [version_tag(moment) for moment in moments]
     for tag, (rows, report) in zip(tags, in_parallel(spark, [partial(build, tag) for tag in tags])):
         published.publish(rows, tag, {"quality_report": report})
-    return union_all(in_parallel(spark, [partial(published.read_labelled, tag) for tag in dict.fromkeys([*tags, LATEST])]))
+    reads = [partial(published.read_labelled, tag) for tag in dict.fromkeys([*tags, LATEST])]
+    return union_all(in_parallel(spark, reads))
 
 
 def quality_document(df: DataFrame, last_valid_year: int = quality.LAST_VALID_YEAR) -> dict[str, Any]:

@@ -3,7 +3,8 @@
 from yieldframe.domain import CLIMATE, KEY, MEASURES
 from yieldframe.operators.integration import DATA_DICTIONARY
 from yieldframe.plans import ingestion_sql
-from yieldframe.plans.common_sql import DATA, HAS_KEY, each, half_even, stacked
+from yieldframe.plans.common_sql import DATA, HAS_KEY, each, half_even, name_key, stacked
+from yieldframe.sources.indicators import INDICATORS
 
 _SOURCES = f"""
     WITH world_bank AS ({ingestion_sql.LATEST_INDICATORS}), noaa AS ({ingestion_sql.MEAN_RAINFALL}),
@@ -12,10 +13,26 @@ _SOURCES = f"""
         FROM ({ingestion_sql.ANOMALIES_BY_FILE}) GROUP BY ALL
     ), fao AS ({ingestion_sql.PRODUCTION_BY_KEY})"""
 
+_FIRST_INDICATORS = each(
+    f"arg_min(value, line_no) FILTER ({name_key('indicator_name')} = '@' AND value IS NOT NULL) AS @",
+    INDICATORS.values(),
+)
+_FILES = {
+    "fao": ingestion_sql.PRODUCTION_BY_FILE,
+    "world_bank": f"""SELECT file_id, country, year, min(country_code) AS country_code, {_FIRST_INDICATORS}
+                      FROM ({ingestion_sql.INDICATORS_BY_LINE}) GROUP BY ALL""",
+    "nasa": ingestion_sql.ANOMALIES_BY_FILE,
+    "noaa": ingestion_sql.RAINFALL_BY_FILE,
+    "usgs": ingestion_sql.HYDROLOGY_BY_FILE,
+}
+_DROPS = f"WITH chosen AS (SELECT drop_id, file_id FROM ({ingestion_sql.CHOSEN_FILES})), " + ", ".join(
+    f"{key} AS (SELECT * EXCLUDE (file_id) FROM ({rows}) JOIN chosen USING (file_id))" for key, rows in _FILES.items()
+)
 
-def _merged(use_export: str) -> str:
+
+def _merged(use_export: str, sources: str = _SOURCES, within: str = "") -> str:
     """The table ``merged``: the integrated columns, and ``own_<measure>`` from before the fallback."""
-    return f"""{_SOURCES}, base AS (
+    return f"""{sources}, base AS (
         SELECT *, 'FAO' AS base_data_source FROM fao WHERE {use_export}
         UNION ALL BY NAME
         SELECT country, crop, year, 'Synthetic' AS base_data_source FROM fallback_panel
@@ -24,9 +41,10 @@ def _merged(use_export: str) -> str:
     ), sourced AS (
         SELECT b.* REPLACE (if(base_data_source = 'FAO', n.rainfall, NULL) AS rainfall),
                coalesce(w.country_code, n.country_code, u.country_code) AS country_code, global_temperature_anomaly,
-               w.* EXCLUDE (country, country_code, year), usgs_soil_moisture, usgs_streamflow_index
-        FROM base b LEFT JOIN world_bank w USING (country, year) LEFT JOIN noaa n USING (country, year)
-        LEFT JOIN usgs u USING (country, year) LEFT JOIN nasa USING (year)
+               w.* EXCLUDE ({within} country, country_code, year), usgs_soil_moisture, usgs_streamflow_index
+        FROM base b LEFT JOIN world_bank w USING ({within} country, year)
+        LEFT JOIN noaa n USING ({within} country, year) LEFT JOIN usgs u USING ({within} country, year)
+        LEFT JOIN nasa USING ({within} year)
     ), filled AS (
         SELECT s.* REPLACE ({each("coalesce(s.@, f.@) AS @", MEASURES)}), {each("s.@ AS own_@", MEASURES)},
                {each("s.@ IS NULL AND f.@ IS NOT NULL", MEASURES, " OR ")} AS synthetic_data_used
@@ -60,6 +78,8 @@ INTEGRATED_TABLE = f"{_merged('true')} SELECT {each('@', DATA_DICTIONARY)} FROM
 
 FALLBACK_BASED_TABLE = f"{_merged('false')} SELECT {each('@', DATA_DICTIONARY)} FROM merged"
 
+INTEGRATED_DROPS = f"{_merged('true', _DROPS, 'drop_id,')} SELECT drop_id, {each('@', DATA_DICTIONARY)} FROM merged"
+
 SOURCE_COVERAGE = f"""{_SOURCES}
     SELECT 'fao' AS source_key, count(*) AS row_count, count(DISTINCT country) AS country_count,
            count(DISTINCT crop) AS crop_count, min(year) AS year_min, max(year) AS year_max FROM fao

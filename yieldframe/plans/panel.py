@@ -23,7 +23,8 @@ def attach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's tidied keys, and whether the fallback panel could fill gaps in each."""
     covered = read_table(spark, data_dir, FALLBACK_PANEL).select(*KEY, F.lit(True).alias("in_fallback"))
-    return rows.distinct_keys(read_panel(spark, data_dir)).join(covered, list(KEY), "left").fillna({"in_fallback": False})
+    keys = rows.distinct_keys(read_panel(spark, data_dir))
+    return keys.join(covered, list(KEY), "left").fillna({"in_fallback": False})
 
 
 def densify_key_grid(

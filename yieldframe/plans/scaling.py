@@ -58,7 +58,8 @@ def scaler_parameters(spark: SparkSession, data_dir: str, output_dir: str | None
 
     scalers = in_parallel(spark, [partial(fit, method) for method in METHODS])
     rows = [(scaler.method, name, *scale) for scaler in scalers for name, scale in scaler.scales.items()]
-    return small_table(spark, rows, "method string, column_name string, value_count bigint, center double, spread double")
+    schema = "method string, column_name string, value_count bigint, center double, spread double"
+    return small_table(spark, rows, schema)
 
 
 def scale_new_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ _CENTER_AND_SPREAD = {
     "standard": ("avg(@)", "if(min(@) = max(@), 1, stddev_pop(@))"),
     "robust": (
         "median(@::DOUBLE)",
-        "if(count(@) = 0, NULL, coalesce(nullif(quantile_cont(@::DOUBLE, 0.75) - quantile_cont(@::DOUBLE, 0.25), 0), 1))",
+        """if(count(@) = 0, NULL,
+              coalesce(nullif(quantile_cont(@::DOUBLE, 0.75) - quantile_cont(@::DOUBLE, 0.25), 0), 1))""",
     ),
     "minmax": ("min(@)::DOUBLE", "if(min(@) = max(@), 1, max(@) - min(@))::DOUBLE"),
 }

@@ -33,7 +33,9 @@ def weighted_ensemble(spark: SparkSession, data_dir: str, first_test_year: int =
     weights = metrics.blend_weights(scores)
     test = scored.where(F.col("year") >= first_test_year).withColumn("blended", metrics.blend(columns, weights))
     members = small_table(
-        spark, [(name, scores[name], weights[name]) for name in columns], "model string, validation_r2 double, weight double"
+        spark,
+        [(name, scores[name], weights[name]) for name in columns],
+        "model string, validation_r2 double, weight double",
     )
     return (
         metrics.evaluate(test, {**columns, metrics.ENSEMBLE: "blended"})
@@ -45,7 +47,8 @@ def weighted_ensemble(spark: SparkSession, data_dir: str, first_test_year: int =
 def residual_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's distribution of residuals, and how they vary with the prediction."""
     scored, columns = _checked_predictions(spark, data_dir)
-    return metrics.residual_bins(saved.stack_predictions(materialize(scored.select(TARGET, *columns.values())), columns))
+    predictions = materialize(scored.select(TARGET, *columns.values()))
+    return metrics.residual_bins(saved.stack_predictions(predictions, columns))
 
 
 def shapley_attributions(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
@@ -54,7 +57,7 @@ def shapley_attributions(spark: SparkSession, data_dir: str, model: str = DEFAUL
     rows = saved.scorable_rows(read_panel(spark, data_dir))
     return (
         shapley.with_attributions(rows, trees, saved.saved_feature_vector())
-        .select(ROW_ID, "feature_values", "prediction", F.posexplode_outer("attributions").alias("index", "attribution"))
+        .select("*", F.posexplode_outer("attributions").alias("index", "attribution"))
         .select(
             ROW_ID,
             F.get(F.lit(list(trees.features)), "index").alias("feature"),

@@ -35,7 +35,9 @@ _REPORT = (
     "model string, trees int, max_depth int, train_rows bigint, test_rows bigint, train_r2 double, test_r2 double, "
     "cv_r2_mean double, cv_r2_std double, rmse double, mae double, mape double, weight double"
 )
-_FOLDS = "model string, fold int, fit_rows bigint, validation_rows bigint, r2 double, cv_r2_mean double, cv_r2_std double"
+_FOLDS = (
+    "model string, fold int, fit_rows bigint, validation_rows bigint, r2 double, cv_r2_mean double, cv_r2_std double"
+)
 _CURVES = (
     "model string, size_pct int, mean_fit_rows double, train_r2_mean double, train_r2_std double, "
     "validation_r2_mean double, validation_r2_std double"
@@ -66,7 +68,8 @@ def run_training(workspace: Workspace, models: Models = MODELS, cross_validate:
     validation |= {name: mean_and_std([fold.r2 for fold in scores]) for name, scores in zip(models, folds)}
     weights = metrics.blend_weights({name: mean for name, (mean, _) in validation.items()})
 
-    scored, columns = assemble(matrix.rows, matrix.features), {name: f"by_{name}" for name in (*models, metrics.ENSEMBLE)}
+    columns = {name: f"by_{name}" for name in (*models, metrics.ENSEMBLE)}
+    scored = assemble(matrix.rows, matrix.features)
     for name, model in zip(models, fitted):
         scored = model.predict(scored, columns[name])
     scored = scored.withColumn(columns[metrics.ENSEMBLE], metrics.blend(columns, weights))
@@ -152,10 +155,12 @@ def cross_validate_models(spark: SparkSession, data_dir: str, models: Models = Q
     return small_table(spark, rows, _FOLDS)
 
 
-def learning_curves(spark: SparkSession, data_dir: str, models: Models = CURVE_MODELS) -> DataFrame:
+def learning_curves(
+    spark: SparkSession, data_dir: str, models: Models = CURVE_MODELS, sizes: Sequence[int] = CURVE_SIZES
+) -> DataFrame:
     """How accuracy changes with the amount of training data, which tells whether more data would help."""
     with Trainer.on(prepare_matrix(Workspace(spark), data_dir)) as trainer:
-        return curve_table(trainer, models)
+        return curve_table(trainer, models, sizes)
 
 
 def explain_trained_model(

@@ -33,7 +33,8 @@ REQUEST_ANSWERS = f"""
     SELECT request_id, country, crop, model,
            CASE WHEN crop IS NULL OR NOT ({HAS_CLIMATE}) THEN 'incomplete'
                 WHEN model = 'statistical' OR prediction IS NOT NULL THEN 'ok' ELSE 'unknown_model' END AS status,
-           CASE WHEN status = 'ok' THEN coalesce(prediction, {STATISTICAL_YIELD}) END AS predicted_yield, crop_mean_yield,
+           CASE WHEN status = 'ok' THEN coalesce(prediction, {STATISTICAL_YIELD}) END AS predicted_yield,
+           crop_mean_yield,
            100 * (predicted_yield - crop_mean_yield) / nullif(crop_mean_yield, 0) AS change_pct, risk_score, risk_band
     FROM ({with_risk(with_base_yield("requests", "history"))})
     LEFT JOIN {predictions("requests", "request_id")} USING (request_id, model)
@@ -51,7 +52,8 @@ CLIMATE_SWEEP = f"""
             VALUES ('temperature', -5, 45), ('rainfall', 0, 2000), ('co2_emission', 300, 580), ('humidity', 0, 100)
         ) ranges(column_name, lo, hi))
     )
-    SELECT country, crop, column_name, step_no, swept_value, base_yield, {STATISTICAL_YIELD} AS estimated_yield, risk_score
+    SELECT country, crop, column_name, step_no, swept_value, base_yield, {STATISTICAL_YIELD} AS estimated_yield,
+           risk_score
     FROM {with_base_yield("series", "crop_panel")}, ({with_risk("steps")})"""
 
 COUNTRY_CONTEXT = f"""

@@ -2,9 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldframe.runtime import materialize
+from yieldframe.sources.landed import read_folder
+
 
 @dataclass(frozen=True)
 class Source:
@@ -72,3 +75,13 @@ def choose_files(files: DataFrame) -> DataFrame:
         .select("drop_id", F.inline("choices"))
         .toDF("drop_id", "source_key", "status", "file_id", "file_name")
     )
+
+
+def read_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """The source files in a user's ``raw/`` and ``cache/`` folders, as the landed files of a single drop."""
+    source_keys = {name: key for key, source in SOURCES.items() for name in source.file_names}
+    by_name = F.map_from_arrays(F.lit(list(source_keys)), F.lit(list(source_keys.values())))
+    parent, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (-2, -1))
+    source_key = F.try_element_at(by_name, name)
+    described = {"drop_id": F.lit(1), "source_key": source_key, "folder": parent, "file_name": name}
+    return materialize(read_folder(spark, folder).withColumns(described).dropna(subset="source_key"))

@@ -87,3 +87,11 @@ def read_indicator_files(files: DataFrame) -> landed.Ingested:
         .select("file_id", "line_no", *keys, "indicator_name", text.number(F.get("cells", "index")).alias("value"))
     )
     return landed.Ingested(rows, rejected)
+
+
+def indicators_by_file(lines: DataFrame, indicators: Mapping[str, str] = INDICATORS) -> DataFrame:
+    """From ``read_indicator_files``, a row per file, country and year with the first value of each indicator."""
+    place = F.when(F.isnotnull("value"), F.col("line_no"))
+    firsts = (F.min_by("value", F.when(F.col("key") == name, place)).alias(name) for name in indicators.values())
+    keyed = lines.withColumn("key", text.name_key(F.col("indicator_name")))
+    return keyed.groupBy("file_id", "country", "year").agg(F.min("country_code").alias("country_code"), *firsts)

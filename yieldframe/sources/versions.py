@@ -56,7 +56,8 @@ class VersionedTable:
 
     def read(self, tag: str = LATEST) -> DataFrame:
         """The rows of one version."""
-        schema = StructType.fromDDL(", ".join("`{column}` {type}".format(**each) for each in self.report("schema", tag)))
+        listing = self.report("schema", tag)
+        schema = StructType.fromDDL(", ".join("`{column}` {type}".format(**entry) for entry in listing))
         return self._version(tag).csv("rows", schema) if tag == LATEST else self._version(tag).table("rows")
 
     def read_labelled(self, tag: str) -> DataFrame:

@@ -41,7 +41,11 @@ def yearly_risk(reports: DataFrame) -> DataFrame:
     return (
         with_risk(reports.where(F.isnotnull("year") & within_bounds([*CLIMATE, TARGET])))
         .groupBy("year")
-        .agg(F.count("*").alias("report_count"), *count_by_band("reports"), *averages("risk_score", *HEADLINE_CLIMATE, TARGET))
+        .agg(
+            F.count("*").alias("report_count"),
+            *count_by_band("reports"),
+            *averages("risk_score", *HEADLINE_CLIMATE, TARGET),
+        )
     )
 
 
@@ -54,7 +58,10 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
     grouped = (
         requests.withColumn("batch_time", F.current_timestamp())
         .groupBy("request_id")
-        .agg(F.first(F.struct(*requests.columns)).alias("request"), (F.min("batch_time") == F.max("batch_time")).alias("new"))
+        .agg(
+            F.first(F.struct(*requests.columns)).alias("request"),
+            (F.min("batch_time") == F.max("batch_time")).alias("new"),
+        )
     )
     return grouped.where("new").select("request.*")
 
