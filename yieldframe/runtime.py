@@ -27,6 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.checkpoint.compress": "true",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             **(settings or {}),
