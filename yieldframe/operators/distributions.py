@@ -12,14 +12,9 @@ from yieldframe.operators.columns import by_column_name, long_values, sample_std
 from yieldframe.operators.joins import lookup_join, measured
 from yieldframe.operators.outliers import fences
 from yieldframe.operators.quantiles import QUARTILES, column_medians, grouped_quantiles
-from yieldframe.runtime import shuffle_width
 
 BINS = 50
 
-# Beyond this many bandwidths the Gaussian kernel underflows to exactly 0.
-_KERNEL_REACH = 39
-_VALUES_PER_SALT = 5_000
-
 
 def equal_bins(values: DataFrame, series: Sequence[str], bins: int = BINS, **aggregates: Column) -> DataFrame:
     """Cut each series' range of ``value`` into equal bins, empty ones included, and aggregate each bin.
@@ -85,7 +80,7 @@ def yield_boxes(df: DataFrame, by: str = "crop") -> DataFrame:
     too_low, too_high = F.col(TARGET) < lower - NOISE, F.col(TARGET) > upper + NOISE
     inside = F.when(~too_low & ~too_high, F.col(TARGET))
     return (
-        lookup_join(yields, quartiles, [by])
+        lookup_join(yields, measured(quartiles), [by])
         .groupBy(*quartiles.columns)
         .agg(
             F.min(inside).alias("lower_whisker"),
@@ -115,20 +110,19 @@ def yield_density(df: DataFrame, by: str = "crop", points: int = 100) -> DataFra
         .where(bandwidth >= NOISE)
     )
 
-    def point_near(offset: int) -> Column:
-        position = F.rint((value + offset * bandwidth - low) / step)
-        return F.greatest(F.lit(0), F.least(F.lit(points - 1), position)).cast("int")
-
-    point = low + F.col("point_no") * step
-    distance = (point - value) / bandwidth
-    height = F.sum(F.col("count") * F.exp(-distance * distance / 2))
-    salt = F.pmod(F.xxhash64(TARGET), F.ceil(F.col("value_count") / _VALUES_PER_SALT))
+    # One sum per point keeps this a plain aggregation: no row is multiplied and a hot group is not shuffled.
+    heights = [F.expr(f"sum(exp(-0.5 * pow(offset - {number} * stride, 2)))") for number in range(points)]
     return (
-        lookup_join(yields.groupBy(by, TARGET).count(), curves, [by], "inner")
-        .repartition(shuffle_width(df), by, salt)
-        .withColumn("point_no", F.explode(F.sequence(point_near(-_KERNEL_REACH), point_near(_KERNEL_REACH))))
-        .unionByName(curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))), True)
-        .groupBy(*curves.columns, "point_no")
-        .agg((F.zeroifnull(height) / (F.col("value_count") * bandwidth * math.sqrt(2 * math.pi))).alias("density"))
-        .select(by, "point_no", point.alias("yield_point"), "bandwidth", "density")
+        lookup_join(yields, curves, [by], "inner")
+        .withColumns({"offset": (value - low) / bandwidth, "stride": step / bandwidth})
+        .groupBy(*curves.columns)
+        .agg(F.array(*heights).alias("heights"))
+        .select("*", F.posexplode_outer("heights").alias("point_no", "height"))
+        .select(
+            by,
+            "point_no",
+            (low + F.col("point_no") * step).alias("yield_point"),
+            "bandwidth",
+            (F.col("height") / (F.col("value_count") * bandwidth * math.sqrt(2 * math.pi))).alias("density"),
+        )
     )

@@ -2,7 +2,7 @@
 
 Rows are cut into cells by a k-d tree grown on a bounded sample. Each gap first searches the cells it
 lies in, which bounds the distance of its k-th nearest donor, and then only the cells within that
-distance. Crowded cells are dealt over several tasks, and identical rows are searched for only once.
+distance. Crowded cells are dealt over several tasks, and many copies of a row cost no more than a few.
 """
 
 import math
@@ -19,7 +19,7 @@ from yieldframe.functions.arrays import as_matrix, vector
 from yieldframe.functions.numeric import add_up, double
 from yieldframe.operators.cell_search import CANDIDATES, search_cell
 from yieldframe.operators.columns import summarise
-from yieldframe.operators.joins import lookup_join
+from yieldframe.operators.joins import lookup_join, measured
 from yieldframe.operators.split_tree import GROUP_AXIS, SplitTree
 from yieldframe.runtime import materialize, parallelism, small_table, union_all
 
@@ -29,7 +29,6 @@ MAX_CELLS = 20_000
 SAMPLE_PER_CELL = 50
 
 _GAP = [ROW_ID, "wanted"]
-_TASK = ["cell", "gap_part", "donor_part"]
 
 
 def nearest_values(
@@ -46,39 +45,30 @@ def nearest_values(
     are averaged by inverse distance, ties going to the lower id; donors at distance 0 outweigh all
     others. A cell without donors takes the column's mean.
     """
-    compared = [*columns, *also_compare]
-    kept = [by] if by else []
+    compared, kept = [*columns, *also_compare], [by] if by else []
     group = F.col(by).cast("string") if by else F.lit("")
-    point = vector([F.shiftright(F.xxhash64("group"), 12), *compared])
     rows = df.select(ROW_ID, *kept, *compared, group.alias("group"))
+    comparable = rows.dropna(subset="group").dropna("all", subset=compared).drop(*kept)
+    point = vector([F.shiftright(F.xxhash64("group"), 12), *compared])
     totals = summarise(df, [ROW_ID, *columns], rows=F.count, mean=F.avg)
 
-    # Of identical rows only the first k can be anyone's donors, and the first can ask for them all.
-    identity = [F.xxhash64("group", *compared), "group", *compared]
-    copy_no = F.row_number().over(Window.partitionBy(*identity).orderBy(ROW_ID))
-    comparable = rows.dropna(subset="group").dropna("all", subset=compared).drop(*kept)
-    first_copies = materialize(comparable.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k))
+    first_copies = _first_copies(comparable, k)
     donors = first_copies.withColumn("point", point)
-    gaps = _gaps(donors.where("copy_no = 1"), len(columns))
+    nearest = _nearest_donors(_gaps(donors, len(columns)), donors, 1 + len(compared), totals[ROW_ID].rows, k)
+    answers = materialize(_blend(nearest))
+    answers = answers.unionByName(_pass_on(answers, first_copies.where(F.col("copy_no") == k), comparable))
 
-    distance, value = F.col("distance"), F.col("value")
-    weight = F.try_divide(F.lit(1.0), distance)
-    blend = F.coalesce(F.avg(F.when(distance == 0, value)), F.try_divide(F.sum(weight * value), F.sum(weight)))
-    answers = (
-        _nearest_donors(gaps, donors, 1 + len(compared), totals[ROW_ID].rows, k)
-        .groupBy(*_GAP)
-        .agg(blend.alias("filled_value"), F.count("*").cast("int").alias("donor_count"))
-    )
-    question = F.struct(*identity, "wanted").alias("question")
-    shared = gaps.join(answers, _GAP).select(question, "filled_value", "donor_count")
-    asked = _gaps(rows.withColumn("point", point), len(columns)).select(*_GAP, *kept, question)
     means = F.array(*(double(totals[name].mean) for name in columns))
-    return lookup_join(asked, shared, ["question"]).select(
-        ROW_ID,
-        *kept,
-        F.element_at(F.lit(list(columns)), F.col("wanted")).alias("column_name"),
-        F.coalesce("filled_value", F.element_at(means, F.col("wanted"))).alias("filled_value"),
-        F.coalesce("donor_count", F.lit(0)).alias("donor_count"),
+    return (
+        _gaps(rows.withColumn("point", point), len(columns))
+        .join(answers, _GAP, "left")
+        .select(
+            ROW_ID,
+            *kept,
+            F.element_at(F.lit(list(columns)), F.col("wanted")).alias("column_name"),
+            F.coalesce("filled_value", F.element_at(means, F.col("wanted"))).alias("filled_value"),
+            F.zeroifnull("donor_count").alias("donor_count"),
+        )
     )
 
 
@@ -94,6 +84,28 @@ def fill_nearest(df: DataFrame, columns: Sequence[str] = INPUTS, by: str | None
     return materialize(filled.select(*df.columns))
 
 
+def _first_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Of identical rows only the first ``k``, with their ``copy_no``. Later ones can be nobody's donors."""
+    content = [name for name in rows.columns if name != ROW_ID]
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*content), *content).orderBy(ROW_ID))
+    return materialize(rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k))
+
+
+def _pass_on(answers: DataFrame, last_copies: DataFrame, rows: DataFrame) -> DataFrame:
+    """The answers of each last searched copy, for the identical rows that come after it."""
+    content = F.struct(*(name for name in rows.columns if name != ROW_ID)).alias("content")
+    known = measured(last_copies.select(ROW_ID, content).join(answers, ROW_ID).withColumnRenamed(ROW_ID, "last_id"))
+    copies = lookup_join(rows.select(ROW_ID, content), known, ["content"], "inner")
+    return copies.where(F.col(ROW_ID) > F.col("last_id")).select(*answers.columns)
+
+
+def _blend(nearest: DataFrame) -> DataFrame:
+    distance, value = F.col("distance"), F.col("value")
+    weight = F.try_divide(F.lit(1.0), distance)
+    mean = F.coalesce(F.avg(F.when(distance == 0, value)), F.try_divide(F.sum(weight * value), F.sum(weight)))
+    return nearest.groupBy(*_GAP).agg(mean.alias("filled_value"), F.count("*").cast("int").alias("donor_count"))
+
+
 def _gaps(rows: DataFrame, measures: int) -> DataFrame:
     """One row per null among a point's first ``measures`` values; ``wanted`` is the axis of that null."""
     axes = F.explode(F.sequence(F.lit(1), F.lit(measures)))
@@ -159,9 +171,6 @@ class _DonorCells:
         bounded = gaps.join(radii, _GAP, "left").fillna({"radius": math.inf})
         return _top(at_home.unionByName(self._search(bounded, k, at_home=False)), k)
 
-    def _parts(self, rows: int) -> int:
-        return math.ceil(rows / self.task_rows)
-
     def _search(self, gaps: DataFrame, k: int, at_home: bool) -> DataFrame:
         """Send each gap to its home cells, or to the others within its radius, and take ``k`` from each."""
         tree, width = self.tree, self.width
@@ -175,20 +184,26 @@ class _DonorCells:
 
         visited = F.explode(cells_to_visit("point", "wanted", "radius")).alias("cell")
         visits = materialize(gaps.select(*_GAP, "group", "point", "radius", visited))
-        loads = visits.groupBy("cell").count().collect()
-        parts = [(cell, self._parts(load), self._parts(self.sizes[cell])) for cell, load in loads]
-        tasks = sum(load + self.sizes[cell] for cell, load in loads) // CELL_ROWS + parallelism(gaps)
+        plan, tasks = [], 0
+        for cell, load in visits.groupBy("cell").count().collect():
+            gap_parts, donor_parts = (math.ceil(rows / self.task_rows) for rows in (load, self.sizes[cell]))
+            plan.append((cell, tasks, gap_parts, donor_parts))
+            tasks += gap_parts * donor_parts
 
         def deal(rows: DataFrame, own: str, other: str) -> GroupedData:
             """Put each row in one part of its own side of the cell, and copy it to every part of the other."""
-            plan = small_table(rows.sparkSession, parts, "cell long, gap_parts int, donor_parts int")
+            cells = small_table(rows.sparkSession, plan, "cell long, first_task int, gap_parts int, donor_parts int")
+            task = F.col("first_task") + F.col("gap_part") * F.col("donor_parts") + F.col("donor_part")
             # Both sides stem from one table; the aliases keep Spark from confusing their columns.
-            dealt = rows.join(F.broadcast(plan), "cell").select(
-                *(F.col(name).alias(name) for name in rows.columns),
-                F.pmod(F.hash(ROW_ID), f"{own}_parts").alias(f"{own}_part"),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
+            columns = [F.col(name).alias(name) for name in rows.columns]
+            return (
+                rows.join(F.broadcast(cells), "cell")
+                .withColumn(f"{own}_part", F.pmod(F.hash(ROW_ID), f"{own}_parts"))
+                .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
+                .select(*columns, task.alias("task"))
+                .repartitionById(max(tasks, 1), "task")
+                .groupBy("task")
             )
-            return dealt.repartition(tasks, *_TASK).groupBy(*_TASK)
 
         return (
             deal(visits, "gap", "donor")

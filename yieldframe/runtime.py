@@ -66,11 +66,6 @@ def parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def shuffle_width(df: DataFrame) -> int:
-    """A partition count to state outright where few bytes mean much work, so that Spark keeps them apart."""
-    return max(parallelism(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def spread(df: DataFrame, at_least: int = 1) -> DataFrame:
     """Give a scan enough partitions for costly per-row work. A large scan has them and is not shuffled."""
     tasks = max(at_least, parallelism(df))
