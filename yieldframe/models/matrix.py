@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from yieldframe.domain import CLIMATE, KEY, ROW_ID, SEED, TARGET
 from yieldframe.functions.numeric import uniform
-from yieldframe.operators.columns import summarise
+from yieldframe.operators.columns import row_count, summarise
 from yieldframe.operators.features import (
     COUNTRY_FEATURES,
     COUNTRY_HISTORY,
@@ -42,20 +42,23 @@ class TrainingMatrix:
     def build(
         cls, table: DataFrame, test_share: float = 0.2, folds: int = 5, seed: int = SEED, allow_leaky: bool = False
     ) -> "TrainingMatrix":
-        """Make the matrix from the feature table.
+        """Make the matrix from the feature table, with or without its country features.
 
         Wholly null features go first, then the rows that lack another. A row's split and fold follow from
-        its key alone. Country baselines and trends are fitted again on the training rows, so no test
+        its key alone. Country baselines and trends are fitted on the training rows, so no test
         yield shapes them; a country without training rows takes their means.
         """
         candidates = [*MODEL_FEATURES, *(LEAKY_FEATURES if allow_leaky else ())]
-        features = [name for name, found in summarise(table, candidates, values=F.count).items() if found.values]
+        given = [name for name in candidates if name not in COUNTRY_FEATURES]
+        counts = summarise(table, given, values=F.count, rows=row_count)
+        features = [name for name in candidates if name not in given or counts[name].values]
+        patchy = [name for name, found in counts.items() if 0 < found.values < found.rows]
         for_testing = uniform(seed, F.lit("split"), *KEY) < test_share
         assignment = {
             "split": F.when(for_testing, TEST).otherwise(TRAIN),
             "fold": F.when(~for_testing, F.floor(folds * uniform(seed, F.lit("fold"), *KEY)).cast("int")),
         }
-        rows = table.dropna(subset=[TARGET, *features]).drop(*COUNTRY_FEATURES).withColumns(assignment)
+        rows = table.dropna(subset=[TARGET, *patchy]).drop(*COUNTRY_FEATURES).withColumns(assignment)
 
         history = country_history(rows.where(F.col("split") == TRAIN))
         weight = F.col("yield_count")

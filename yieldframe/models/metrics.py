@@ -1,4 +1,4 @@
-"""Judge predictions against reported yields, and blend models by how well they do."""
+"""Measure predictions against reported yields, and blend models by how well they do."""
 
 from collections.abc import Mapping
 

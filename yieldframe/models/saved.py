@@ -41,7 +41,7 @@ def scorable_rows(df: DataFrame) -> DataFrame:
 
 
 def checkable_rows(df: DataFrame) -> DataFrame:
-    """The rows to judge a model on: those with a crop and a possible climate and yield."""
+    """The rows to assess a model on: those with a crop and a possible climate and yield."""
     return spread(df.where(F.isnotnull("crop") & within_bounds([*CLIMATE, TARGET])))
 
 

@@ -1,7 +1,7 @@
 """The tables behind histograms, box plots, violins and scatter plots."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +47,15 @@ def equal_bins(values: DataFrame, series: Sequence[str], bins: int = BINS, **agg
     )
 
 
-def histograms(df: DataFrame, columns: Sequence[str] = (*CLIMATE, TARGET), bins: int = BINS) -> DataFrame:
-    """Equal-width bins of each column, with its mean and exact median."""
+def histograms(
+    df: DataFrame,
+    columns: Sequence[str] = (*CLIMATE, TARGET),
+    bins: int = BINS,
+    medians: Mapping[str, float | None] | None = None,
+) -> DataFrame:
+    """Equal-width bins of each column, with its mean and exact median. Known ``medians`` save two scans."""
     binned = equal_bins(long_values(df, columns), ["column_name"], bins).withColumnRenamed("row_count", "value_count")
-    return binned.withColumn("median", by_column_name(column_medians(df, columns)))
+    return binned.withColumn("median", by_column_name(medians or column_medians(df, columns)))
 
 
 def scatter_bins(df: DataFrame, columns: Sequence[str] = CLIMATE, by: str = "crop", bins: int = BINS) -> DataFrame:

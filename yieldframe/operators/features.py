@@ -121,9 +121,13 @@ def with_country_features(df: DataFrame, history: DataFrame, unknown: Mapping[st
     return found.withColumn("yield_vs_baseline", F.col(TARGET) - F.col("country_yield_baseline"))
 
 
+def with_series_features(df: DataFrame, norms: Norms) -> DataFrame:
+    """Add all but the ``COUNTRY_FEATURES`` to a table with one row per key."""
+    row_wise = climate_columns(norms) | climate.crop_interactions() | calendar_columns(norms.first_year)
+    return df.withColumns(history_columns()).withColumns(row_wise)
+
+
 def engineer_features(df: DataFrame) -> DataFrame:
     """Add all ``DERIVED_FEATURES`` to a table with one row per key."""
     norms, history = in_parallel(df.sparkSession, [lambda: Norms.fit(df), lambda: country_history(df)])
-    row_wise = {**climate_columns(norms), **climate.crop_interactions(), **calendar_columns(norms.first_year)}
-    enriched = with_country_features(df, history).withColumns(history_columns()).withColumns(row_wise)
-    return enriched.select(*df.columns, *DERIVED_FEATURES)
+    return with_series_features(with_country_features(df, history), norms).select(*df.columns, *DERIVED_FEATURES)

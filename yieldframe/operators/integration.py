@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.domain import KEY, MEASURES
-from yieldframe.functions.numeric import count_true, percent
+from yieldframe.functions.numeric import all_present, count_true, percent
 from yieldframe.operators.joins import lookup_join
 
 # The integrated table's columns in order, with the type and meaning of each.
@@ -126,7 +126,21 @@ def stand_in_usage(merged: DataFrame) -> DataFrame:
 
 
 def backfill(panel: DataFrame, rainfall: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Fill a panel's gaps from measured rainfall first and modelled stand-ins second, and mark the rows."""
+    """Fill a panel's gaps from measured rainfall first and modelled stand-ins second, and mark the rows.
+
+    Only rows with a gap go through the joins.
+    """
+    complete = all_present(MEASURES)
+    untouched = {
+        "station_filled": F.lit(False),
+        "fallback_filled": F.lit(0),
+        "synthetic_data_used": F.col("synthetic_data_used").eqNullSafe(True),
+    }
+    filled = _fill_gaps(panel.where(~complete), rainfall, fallback)
+    return filled.unionByName(panel.where(complete).withColumns(untouched))
+
+
+def _fill_gaps(panel: DataFrame, rainfall: DataFrame, fallback: DataFrame) -> DataFrame:
     measured = fill_from(panel, rainfall.select("country", "year", "rainfall"), ["country", "year"], "measured")
     stand_ins = count_true(F.col(f"{name}_filled") for name in MEASURES)
     return fill_from(measured, fallback, KEY, "filled").select(

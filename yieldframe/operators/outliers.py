@@ -43,12 +43,11 @@ def with_flags(df: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     return df.withColumns({**flags, "outlier_score": count_true(flags.values())})
 
 
-def fence_report(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
-    """Per column its quartiles and fences, and exactly how many values lie beyond those."""
-    quartiles = column_quartiles(df, columns, rank_error)
+def fence_report(df: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
+    """Per column of ``quartiles``, exact or not, its fences and exactly how many values lie beyond those."""
     counts = per_column(
         df,
-        {name: _beyond_fences(df[name], quartiles[name], FENCE_WIDTH) for name in columns},
+        {name: _beyond_fences(df[name], quartiles[name], FENCE_WIDTH) for name in quartiles},
         value_count=F.count,
         outlier_count=F.count_if,
         outlier_pct=lambda beyond: percent(F.count_if(beyond), row_count(beyond)),

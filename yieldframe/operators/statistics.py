@@ -1,6 +1,6 @@
 """Descriptive statistics of a panel: summaries, correlations and comparisons between groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +33,10 @@ def averages(*columns: str) -> list[Column]:
     return [F.avg(name).alias(f"avg_{name}") for name in columns]
 
 
-def summary_statistics(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Per column: its count, centre, spread, exact quartiles and shape."""
+def summary_statistics(
+    df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, quartiles: Mapping[str, Quartiles] | None = None
+) -> DataFrame:
+    """Per column: its count, centre, spread, exact quartiles and shape. Known ``quartiles`` save two scans."""
     moments = per_column(
         df,
         columns,
@@ -47,7 +49,7 @@ def summary_statistics(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS)
         kurtosis=kurtosis,
     )
     split = moments.columns.index("max_value")
-    return with_quartiles(moments, column_quartiles(df, columns)).select(
+    return with_quartiles(moments, quartiles or column_quartiles(df, columns)).select(
         *moments.columns[:split], *Quartiles._fields, *moments.columns[split:], F.try_divide("std", "mean").alias("cv")
     )
 

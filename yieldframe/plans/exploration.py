@@ -1,5 +1,6 @@
 """Profile the raw panel before anything is cleaned: repeats and impossible values all count."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from yieldframe.domain import MEASURES, NUMERIC_COLUMNS
 from yieldframe.operators import distributions, outliers, quality, statistics
+from yieldframe.operators.quantiles import Quartiles, column_quartiles
 from yieldframe.operators.rows import Selection
 from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import in_parallel
@@ -15,13 +17,21 @@ from yieldframe.sources.tables import read_panel
 
 def explore_raw_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the exploration tables as CSV, and return the summary statistics of each numeric column."""
-    workspace = Workspace(spark, output_dir)
-    jobs = (dataset_overview, outlier_summary, correlation_matrix, yearly_trends, crop_statistics, measure_histograms)
+    workspace, panel = Workspace(spark, output_dir), read_panel(spark, data_dir)
+    quartiles = column_quartiles(panel, NUMERIC_COLUMNS)
+    medians = {name: found.median for name, found in quartiles.items()}
+    tables = {
+        "dataset_overview": partial(quality.overview, panel),
+        "outlier_summary": partial(_outlier_summary, panel, quartiles),
+        "correlation_matrix": partial(statistics.correlate_all, panel),
+        "yearly_trends": partial(statistics.means_by_year, panel),
+        "crop_statistics": partial(statistics.compare_crops, panel),
+        "measure_histograms": partial(distributions.histograms, panel, medians=medians),
+    }
 
     def summary() -> DataFrame:
-        return workspace.save_summary("summary_statistics", statistics.summary_statistics(read_panel(spark, data_dir)))
+        return workspace.save_summary("summary_statistics", statistics.summary_statistics(panel, quartiles=quartiles))
 
-    tables = {job.__name__: partial(job, spark, data_dir) for job in jobs}
     return in_parallel(spark, [summary, partial(workspace.save_csvs, tables)])[0]
 
 
@@ -47,13 +57,14 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact fences and outlier counts of the numeric columns that have outliers."""
-    report = outliers.fence_report(read_panel(spark, data_dir), NUMERIC_COLUMNS).where(F.col("outlier_count") > 0)
-    return report.select("column_name", "outlier_count", "outlier_pct", "lower_bound", "upper_bound")
+    panel = read_panel(spark, data_dir)
+    return _outlier_summary(panel, column_quartiles(panel, NUMERIC_COLUMNS))
 
 
 def approx_quantile_fences(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
     """Each measure's quartiles from a one-scan sketch, with their fences and exact outlier counts."""
-    return outliers.fence_report(read_panel(spark, data_dir), MEASURES, rank_error).drop("outlier_pct")
+    panel = read_panel(spark, data_dir)
+    return outliers.fence_report(panel, column_quartiles(panel, MEASURES, rank_error)).drop("outlier_pct")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +115,8 @@ def crop_yield_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_yield_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts on a grid of climate against yield per crop, in place of scatter plots of every row."""
     return distributions.scatter_bins(read_panel(spark, data_dir))
+
+
+def _outlier_summary(panel: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
+    report = outliers.fence_report(panel, quartiles).where(F.col("outlier_count") > 0)
+    return report.select("column_name", "outlier_count", "outlier_pct", "lower_bound", "upper_bound")

@@ -16,7 +16,7 @@ from yieldframe.operators.rows import first_per_key, keyed_rows
 from yieldframe.plans import ingestion
 from yieldframe.plans.workspace import INTEGRATED, Workspace
 from yieldframe.runtime import in_parallel, materialize, small_table, spread, union_all
-from yieldframe.sources import anomalies, catalogue, indicators, production, stations, storage, tables
+from yieldframe.sources import anomalies, catalogue, indicators, production, stations, tables
 from yieldframe.sources.catalogue import CACHE, LOCAL_FILE, SOURCES
 from yieldframe.sources.versions import LATEST, VersionedTable, version_tag
 
@@ -39,11 +39,11 @@ def load_sources(
     """Standardise all five sources side by side, each from its table, else from its cache, else not at all."""
     spark, root = workspace.spark, workspace.root.path
     readers = {
-        "fao": lambda: ingestion.ingest_crop_export(spark, data_dir, crops),
+        "fao": lambda: materialize(ingestion.ingest_crop_export(spark, data_dir, crops)),
         "world_bank": lambda: ingestion.ingest_indicator_payloads(spark, data_dir, root),
-        "nasa": lambda: anomalies.anomaly_by_year(ingestion.ingest_anomaly_files(spark, data_dir, root)),
-        "noaa": lambda: ingestion.ingest_station_rainfall(spark, data_dir),
-        "usgs": lambda: ingestion.ingest_hydrology(spark, data_dir),
+        "nasa": lambda: measured(anomalies.anomaly_by_year(ingestion.ingest_anomaly_files(spark, data_dir, root))),
+        "noaa": lambda: materialize(ingestion.ingest_station_rainfall(spark, data_dir)),
+        "usgs": lambda: materialize(ingestion.ingest_hydrology(spark, data_dir)),
     }
     inputs = {
         "fao": tables.CROP_EXPORT,
@@ -56,7 +56,7 @@ def load_sources(
 
     def load(key: str) -> Loaded:
         if key not in skip and (path := tables.locate(spark, data_dir, inputs[key])):
-            return Loaded(materialize(readers[key]()), LOCAL_FILE, path)
+            return Loaded(readers[key](), LOCAL_FILE, path)
         if key not in skip and key in caches and workspace.tables.has(f"{caches[key]}.parquet"):
             return Loaded(readers[key](), CACHE, f"{workspace.tables.path}/{caches[key]}.parquet")
         return Loaded(None, SOURCES[key].missing_status, None)
@@ -212,9 +212,9 @@ def publish_panel_versions(
 
 def quality_document(df: DataFrame, last_valid_year: int = quality.LAST_VALID_YEAR) -> dict[str, Any]:
     """A table's quality scores and the percentage missing in each of its columns."""
-    reports = (partial(quality.panel_quality, df, last_valid_year), partial(quality.missing_values, df))
-    (summary,), columns = in_parallel(df.sparkSession, [lambda make=make: storage.records(make()) for make in reports])
-    return {"summary": summary, "missing_pct": {column["column_name"]: column["missing_pct"] for column in columns}}
+    summary, missing = quality.panel_quality(df, last_valid_year), quality.missing_values(df)
+    (scores,), columns = in_parallel(df.sparkSession, [summary.collect, missing.collect])
+    return {"summary": scores.asDict(), "missing_pct": {column.column_name: column.missing_pct for column in columns}}
 
 
 def _sources(
@@ -234,7 +234,7 @@ def _sources(
 def _lineage(loaded: Mapping[str, Loaded], captured_at: datetime) -> list[dict[str, Any]]:
     present = {key: source.rows for key, source in loaded.items() if source.rows is not None}
     extents = [quality.coverage(rows).select(F.lit(key).alias("key"), F.struct("*")) for key, rows in present.items()]
-    measured = {key: extent.asDict() for key, extent in union_all(extents).collect()} if extents else {}
+    covered = {key: extent.asDict() for key, extent in union_all(extents).collect()} if extents else {}
     nothing = {"row_count": 0, "country_count": None, "crop_count": None, "year_min": None, "year_max": None}
     return [
         {
@@ -243,7 +243,7 @@ def _lineage(loaded: Mapping[str, Loaded], captured_at: datetime) -> list[dict[s
             "location": source.location,
             "captured_at": captured_at.isoformat(),
             "columns": present[key].columns if key in present else [],
-            "coverage": measured.get(key, nothing),
+            "coverage": covered.get(key, nothing),
         }
         for key, source in loaded.items()
     ]

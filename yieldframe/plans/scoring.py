@@ -1,4 +1,4 @@
-"""Apply, judge, blend and explain the saved climate models."""
+"""Apply, assess, blend and explain the saved climate models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

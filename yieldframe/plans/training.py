@@ -18,10 +18,13 @@ from yieldframe.models.matrix import TEST, TRAIN, TrainingMatrix
 from yieldframe.models.regressors import MODELS, QUICK_MODELS, Settings, YieldModel, assemble
 from yieldframe.models.saved import DEFAULT_MODEL
 from yieldframe.models.validation import CURVE_SIZES, Trainer, mean_and_std
+from yieldframe.operators.cleaning import Cleaning
+from yieldframe.operators.features import Norms, with_series_features
 from yieldframe.operators.serving import ServingStatistics
+from yieldframe.plans.cleaning import raw_reports
 from yieldframe.plans.features import SERVING, request_features, store_engineered
 from yieldframe.plans.workspace import ENGINEERED, Workspace
-from yieldframe.runtime import choose, in_parallel, small_table, spread
+from yieldframe.runtime import choose, in_parallel, materialize, small_table, spread
 
 Models = Mapping[str, Settings]
 
@@ -44,9 +47,10 @@ _CURVES = (
 )
 
 
-def prepare_matrix(workspace: Workspace, data_dir: str) -> TrainingMatrix:
-    """Go from the raw panel to the training matrix."""
-    return TrainingMatrix.build(store_engineered(workspace, data_dir))
+def prepare_matrix(spark: SparkSession, data_dir: str) -> TrainingMatrix:
+    """Go from the raw panel to the training matrix without storing the stages between."""
+    cleaned = Cleaning(raw_reports(spark, data_dir)).cleaned
+    return TrainingMatrix.build(materialize(with_series_features(cleaned, Norms.fit(cleaned))))
 
 
 def load_model(workspace: Workspace, name: str = DEFAULT_MODEL) -> YieldModel:
@@ -104,9 +108,8 @@ def curve_table(trainer: Trainer, models: Models, sizes: Sequence[int] = CURVE_S
 
 def split_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training matrix, and tell which split and fold each of its rows is in."""
-    workspace = Workspace(spark, output_dir)
-    folder = workspace.tables / "training_matrix"
-    prepare_matrix(workspace, data_dir).save(folder)
+    folder = Workspace(spark, output_dir).tables / "training_matrix"
+    prepare_matrix(spark, data_dir).save(folder)
     return TrainingMatrix.load(folder).rows.select(ROW_ID, *KEY, TARGET, "split", "fold")
 
 
@@ -123,29 +126,26 @@ def train_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
 ) -> DataFrame:
     """Train and store a random forest, and predict every row."""
-    workspace = Workspace(spark, output_dir)
-    return train_and_predict(workspace, prepare_matrix(workspace, data_dir), "random_forest", models)
+    return train_and_predict(Workspace(spark, output_dir), prepare_matrix(spark, data_dir), "random_forest", models)
 
 
 def train_gradient_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
 ) -> DataFrame:
     """Train and store shallow boosted trees, and predict every row."""
-    workspace = Workspace(spark, output_dir)
-    return train_and_predict(workspace, prepare_matrix(workspace, data_dir), "gradient_boosting", models)
+    return train_and_predict(Workspace(spark, output_dir), prepare_matrix(spark, data_dir), "gradient_boosting", models)
 
 
 def train_sampled_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
 ) -> DataFrame:
     """Train and store deeper boosted trees that sample rows and features, and predict every row."""
-    workspace = Workspace(spark, output_dir)
-    return train_and_predict(workspace, prepare_matrix(workspace, data_dir), "sampled_boosting", models)
+    return train_and_predict(Workspace(spark, output_dir), prepare_matrix(spark, data_dir), "sampled_boosting", models)
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str, models: Models = QUICK_MODELS) -> DataFrame:
     """How well each regressor does on each fold of the training rows when fitted on the others."""
-    with Trainer.on(prepare_matrix(Workspace(spark), data_dir)) as trainer:
+    with Trainer.on(prepare_matrix(spark, data_dir)) as trainer:
         scores = trainer.cross_validate([(settings, 100) for settings in models.values()])
     rows = [
         (name, number, fold.fit_rows, fold.validation_rows, fold.r2, *mean_and_std([each.r2 for each in folds]))
@@ -159,7 +159,7 @@ def learning_curves(
     spark: SparkSession, data_dir: str, models: Models = CURVE_MODELS, sizes: Sequence[int] = CURVE_SIZES
 ) -> DataFrame:
     """How accuracy changes with the amount of training data, which tells whether more data would help."""
-    with Trainer.on(prepare_matrix(Workspace(spark), data_dir)) as trainer:
+    with Trainer.on(prepare_matrix(spark, data_dir)) as trainer:
         return curve_table(trainer, models, sizes)
 
 
@@ -168,7 +168,7 @@ def explain_trained_model(
 ) -> DataFrame:
     """Train and store the default model, and rank its features by their Shapley values over all rows."""
     workspace = Workspace(spark, output_dir)
-    matrix = prepare_matrix(workspace, data_dir)
+    matrix = prepare_matrix(spark, data_dir)
     trees = _train_and_reload(workspace, matrix, DEFAULT_MODEL, models).ensemble(spark)
     return shapley.feature_importance(spread(matrix.rows), trees, vector(trees.features)).select(
         "feature",

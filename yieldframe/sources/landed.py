@@ -9,13 +9,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from yieldframe.functions.text import empty_to_null, name_key, trim
+from yieldframe.functions.text import empty_to_null, name_key, number, trim
 from yieldframe.operators.columns import compute_once
 from yieldframe.operators.ordering import with_position
 from yieldframe.runtime import small_table, union_all
 from yieldframe.sources.headers import HEADER_ALIASES
 from yieldframe.sources.storage import Folder
+from yieldframe.sources.tables import coerce
 
 _CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
@@ -105,6 +107,18 @@ def cell(column: str) -> Column:
     return F.try_element_at("cells", f"{column}_at")
 
 
+def typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each line's ``file_id``, ``line_no`` and standard columns in their declared types; junk becomes null."""
+
+    def typed(column: StructField) -> Column:
+        if isinstance(column.dataType, DoubleType):
+            return F.try_element_at("numbers", f"{column.name}_at")
+        return coerce(cell(column.name), StringType(), column.dataType)
+
+    parsed = lines.withColumn("numbers", F.transform("cells", number))
+    return parsed.select("file_id", "line_no", *(typed(column).alias(column.name) for column in schema))
+
+
 def describe_headers(files: DataFrame) -> DataFrame:
     """One row per header cell of each source file, with its name key and the standard column it serves."""
     opened = open_files(files.select("file_id", "source_key", "body"))

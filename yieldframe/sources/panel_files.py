@@ -1,18 +1,17 @@
 """Delivered panel CSV files in the panel's declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from yieldframe.sources import landed
-from yieldframe.sources.tables import PANEL_DATA, coerce
+from yieldframe.sources.tables import PANEL_DATA
 
 
 def read_panel_files(files: DataFrame) -> DataFrame:
     """One typed row per line, whatever the file's column order. Absent columns and junk become null."""
     schema = StructType.fromDDL(PANEL_DATA)
     opened = landed.with_layout(landed.open_files(files), {name: (name,) for name in schema.names})
-    typed = (coerce(landed.cell(each.name), StringType(), each.dataType).alias(each.name) for each in schema)
-    return landed.data_lines(opened, {}).rows.select("file_id", "line_no", *typed)
+    return landed.typed_lines(landed.data_lines(opened, {}).rows, schema)
 
 
 def read_panel_folder(spark: SparkSession, folder: str) -> DataFrame:

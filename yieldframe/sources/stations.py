@@ -4,14 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from yieldframe.domain import MONTHS
 from yieldframe.functions import text
 from yieldframe.functions.numeric import sum_of_present
 from yieldframe.operators.columns import compute_once
 from yieldframe.sources import landed
-from yieldframe.sources.tables import HYDROLOGY_READINGS, STATION_RAINFALL, Table, coerce
+from yieldframe.sources.tables import HYDROLOGY_READINGS, STATION_RAINFALL, Table
 
 HYDROLOGY_MEASURES = ("usgs_soil_moisture", "usgs_streamflow_index")
 
@@ -48,8 +47,7 @@ def _read_files(
 ) -> landed.Ingested:
     opened = landed.with_layout(landed.open_files(files), table.aliases)
     lines, rejected = landed.data_lines(opened, {**landed.lacks("country", "year"), **faults})
-    typed = (coerce(landed.cell(each.name), StringType(), each.dataType).alias(each.name) for each in table.schema)
-    return landed.Ingested(reduce_lines(lines.select("file_id", *typed), ["file_id"]), rejected)
+    return landed.Ingested(reduce_lines(landed.typed_lines(lines, table.schema), ["file_id"]), rejected)
 
 
 def _by_country_year(df: DataFrame, within: Sequence[str], *aggregates: Column) -> DataFrame:

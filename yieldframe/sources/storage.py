@@ -26,8 +26,10 @@ class Folder:
 
     def files(self) -> list[str]:
         """The data files at or under this path. Files of unfinished writes do not count."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         try:
-            return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path).inputFiles()
+            # Given a single path that is absent, Spark would also log a stack trace.
+            return reader.load([self.path, self.path]).inputFiles()
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return []
