@@ -71,6 +71,14 @@ def test_each_strategy_leaves_complete_possible_unique_rows(spark, odd_data, str
     assert count == survivors.join(raw, ["row_id", "yield"], "left_semi").count()
 
 
+def test_yields_are_filled_only_on_request(spark):
+    rows = panel(spark, {}, {"year": 2001, "yield": None})
+    assert column(Cleaning(rows, CleaningRules("mean")).survivors, "yield") == [3]
+    filling = Cleaning(rows, CleaningRules("mean", fill_target=True))
+    assert column(filling.survivors, "yield") == [3, 3]
+    assert filling.account().items() >= {"null_yield_rows": 0, "filled_values": 1}.items()
+
+
 def test_bounds_and_thresholds_are_parameters(spark):
     rows = panel(spark, *({"year": year, "temperature": value} for year, value in enumerate([20, 20, 20, 28, 70])))
 

@@ -53,6 +53,12 @@ def test_sketches_stay_within_their_error(spark, test_data):
         assert row.outlier_count == (~values.between(row.lower_bound - 1e-9, row.upper_bound + 1e-9)).sum()
 
 
+def test_sketches_of_an_empty_table(spark, empty_data):
+    assert {row[1:] for row in tuples(exploration.approx_column_uniqueness(spark, empty_data))} == {(0, 0, 0, 0)}
+    fences = exploration.approx_quantile_fences(spark, empty_data)
+    assert tuples(fences, "value_count", "median", "upper_bound", "outlier_count") == [(0, None, None, 0)] * 8
+
+
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):
     rows = spark.range(5000).select(F.col("id").alias("row_id"))
     sample = tuples(sample_rows(rows, 500))

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, and across stops and replays."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -11,9 +12,11 @@ from yieldframe.domain import KEY
 from yieldframe.operators import joins
 from yieldframe.operators.whatif import TypicalYields
 from yieldframe.plans import streams
+from yieldframe.plans.ingestion import ingest_hydrology
 from yieldframe.sources.indicators import latest_indicators
+from yieldframe.sources.stations import mean_hydrology
 from yieldframe.sources.storage import Folder
-from yieldframe.sources.tables import CROP_PANEL, INDICATOR_PAYLOADS, WHATIF_REQUESTS
+from yieldframe.sources.tables import CROP_PANEL, HYDROLOGY_READINGS, INDICATOR_PAYLOADS, WHATIF_REQUESTS
 from yieldframe.streaming import feeds
 from yieldframe.streaming.inbox import catch_up, read_inbox
 from yieldframe.streaming.tables import StreamedTable
@@ -79,6 +82,15 @@ def test_a_request_is_answered_once_across_restarts(spark, folder, tmp_path, mon
     assert tuples(answers.read(), "request_id", "base_yield") == [(1, 8), (2, 3)]
 
 
+def test_live_readings_are_streamed_under_the_names_they_are_stored_with(spark, small_data, folder, tmp_path):
+    (tmp_path / "in").mkdir()
+    shutil.copy(f"{small_data}/hydrology_readings.parquet", tmp_path / "in")
+    arriving = read_inbox(folder / "in", HYDROLOGY_READINGS)
+    means = StreamedTable(mean_hydrology(arriving), folder / "means", ["country", "year"])
+    catch_up([means.writer()])
+    assert tuples(means.read()) == list(map(pytest.approx, tuples(ingest_hydrology(spark, small_data))))
+
+
 def test_a_replayed_table_takes_several_batches_and_is_not_loaded_twice(spark, small_data, tmp_path):
     once = tuples(streams.stream_hydrology_means(spark, small_data, tmp_path))
     assert len(list(tmp_path.glob("streams/hydrology_means/means/rows/batch=*"))) > 1

@@ -36,13 +36,15 @@ class CleaningRules:
     """How to clean. ``bounds`` override the physical bounds of the measures that they name.
 
     ``outlier_threshold`` is the fence width, the number of deviations or the share of rows to flag,
-    depending on the method; None takes the method's usual value.
+    depending on the method; None takes the method's usual value. ``fill_target`` fills missing yields
+    too, which keeps more rows but lets models learn from made-up labels.
     """
 
     fill_strategy: str = "group_means"
     outlier_method: str = "iqr"
     outlier_threshold: float | None = None
     bounds: Bounds = field(default_factory=dict)
+    fill_target: bool = False
 
     def __post_init__(self) -> None:
         choose(FILL_STRATEGIES, self.fill_strategy, "fill strategy")
@@ -59,9 +61,9 @@ class CleaningRules:
 class Cleaning:
     """One cleaning of a panel. Each step is worked out when first asked for, and only once.
 
-    Rows without a key go; mostly empty columns are retired; gaps are filled; rows without a yield go,
-    since the target is never made up; the first report per key stays; impossible rows go; and outliers
-    are flagged. Columns other than the panel's data columns are carried along.
+    Rows without a key go; mostly empty columns are retired; gaps are filled; rows without a yield go;
+    the first report per key stays; impossible rows go; and outliers are flagged. Columns other than the
+    panel's data columns are carried along.
     """
 
     def __init__(self, panel: DataFrame, rules: CleaningRules = CleaningRules()):
@@ -83,20 +85,30 @@ class Cleaning:
         """The columns too empty to fill. They come out null and are never checked or flagged."""
         return [name for name in self._treated if is_sparse(self._nulls(name), self._counts["keyed"])]
 
+    @property
+    def _active(self) -> Sequence[str]:
+        """The columns whose gaps are treated."""
+        target = [TARGET] if self.rules.fill_target and self.rules.fill_strategy != DROP else []
+        return [name for name in self._treated if name not in self.retired] + target
+
     @cached_property
     def usable(self) -> DataFrame:
         """The rows with a key and a yield after their gaps are treated, repeats still included."""
-        active = [name for name in self._treated if name not in self.retired]
-        treated = FILL_STRATEGIES[self.rules.fill_strategy](keyed_rows(self.panel), active)
+        treated = FILL_STRATEGIES[self.rules.fill_strategy](keyed_rows(self.panel), self._active)
         kinds = dict(self.panel.dtypes) if self.rules.fill_strategy == DROP else {}
         blanks = {name: F.lit(None).cast(kinds.get(name, "double")) for name in self.retired}
         return treated.withColumns(blanks).where(F.isnotnull(TARGET))
 
+    @cached_property
+    def first_reports(self) -> DataFrame:
+        """The first usable report of each key."""
+        return materialize(first_per_key(self.usable))
+
     @cached_property
     def survivors(self) -> DataFrame:
-        """The first usable report of each key, if it is physically possible."""
+        """The first reports that are physically possible. A later report never stands in for one that is not."""
         checked = [name for name in MEASURES if name not in self.retired]
-        return materialize(first_per_key(self.usable).where(within_bounds(checked, self.rules.all_bounds)))
+        return self.first_reports.where(within_bounds(checked, self.rules.all_bounds))
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -108,18 +120,19 @@ class Cleaning:
     def account(self) -> dict[str, int | float]:
         """What each step removed, filled or flagged. A removed row counts at the first step that removes it."""
         distinct = drop_copies(self.usable, DATA_COLUMNS)
-        before = distinct.agg(F.coalesce(F.sum("copy_count"), F.lit(0)), F.count("*"), F.count_distinct(*KEY))
+        before = distinct.agg(F.zeroifnull(F.sum("copy_count")), F.count("*"))
         after = self.cleaned.agg(
             F.count("*"),
             F.count_if(F.col("outlier_score") > 0),
-            F.coalesce(F.sum(count_true(map(F.isnull, DATA_COLUMNS))), F.lit(0)),
+            F.zeroifnull(F.sum(count_true(map(F.isnull, DATA_COLUMNS)))),
         )
-        (usable, different, keys), (kept, flagged, nulls) = in_parallel(after.sparkSession, [before.first, after.first])
+        counts = in_parallel(after.sparkSession, [before.first, self.first_reports.count, after.first])
+        (usable, different), keys, (kept, flagged, nulls) = counts
         rows, dropping = self._counts["rows"], self.rules.fill_strategy == DROP
         return {
             "input_rows": rows,
             "null_key_rows": rows - self._counts["keyed"],
-            "null_yield_rows": self._nulls(TARGET),
+            "null_yield_rows": 0 if TARGET in self._active else self._nulls(TARGET),
             **({"incomplete_rows": self._counts[TARGET] - usable} if dropping else {}),
             "exact_duplicate_rows": usable - different,
             "key_duplicate_rows": different - keys,
@@ -127,7 +140,7 @@ class Cleaning:
             "output_rows": kept,
             "retained_pct": float(round(Fraction(100 * kept, max(rows, 1)), 2)),
             "retired_columns": len(self.retired),
-            "filled_values": 0 if dropping else sum(self._nulls(name) for name in INPUTS if name not in self.retired),
+            "filled_values": 0 if dropping else sum(map(self._nulls, self._active)),
             "outlier_rows": flagged,
             "remaining_nulls": nulls,
         }

@@ -45,7 +45,8 @@ def nearest_values(
     are averaged by inverse distance, ties going to the lower id; donors at distance 0 outweigh all
     others. A cell without donors takes the column's mean.
     """
-    compared, kept = [*columns, *also_compare], [by] if by else []
+    compared = list(dict.fromkeys([*columns, *also_compare]))
+    kept = [by] if by else []
     group = F.col(by).cast("string") if by else F.lit("")
     rows = df.select(ROW_ID, *kept, *compared, group.alias("group"))
     comparable = rows.dropna(subset="group").dropna("all", subset=compared).drop(*kept)

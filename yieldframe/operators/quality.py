@@ -16,6 +16,8 @@ REQUIRED_COLUMNS = (*KEY, *CLIMATE, TARGET)
 FIRST_VALID_YEAR = 1880
 LAST_VALID_YEAR = 2026
 
+_SKETCH_MERGERS = 100
+
 Count = TypeVar("Count", int, Column)
 
 
@@ -47,11 +49,25 @@ def overview(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
 def approximate_uniqueness(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """Per column its number of distinct values to about 1%, from fixed-size sketches and a single scan."""
 
-    def estimate(column: Column) -> Column:
-        sketch = F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), 14)
-        return F.least(F.hll_sketch_estimate(sketch), F.count(column))
+    def sketch(column: Column) -> Column:
+        hashed = F.when(column.isNotNull(), F.xxhash64(column))
+        return F.struct(F.count(column).alias("present"), F.hll_sketch_agg(hashed, 14).alias("sketch"))
+
+    def estimate(part: Column) -> Column:
+        union = F.hll_sketch_estimate(F.hll_union_agg(part.sketch))
+        return F.least(union, F.zeroifnull(F.sum(part.present)))
 
-    counts = per_column(df, columns, row_count=row_count, value_count=F.count, distinct_estimate=estimate)
+    # Two levels of merging, so that no task receives the sketches of all input partitions.
+    parts = df.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
+        F.count("*").alias("_rows"), *(sketch(df[name]).alias(name) for name in columns)
+    )
+    counts = per_column(
+        parts,
+        columns,
+        row_count=lambda _: F.zeroifnull(F.sum("_rows")),
+        value_count=lambda part: F.zeroifnull(F.sum(part.present)),
+        distinct_estimate=estimate,
+    )
     return counts.withColumn("uniqueness", F.col("distinct_estimate") / F.greatest("row_count", F.lit(1)))
 
 

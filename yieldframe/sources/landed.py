@@ -31,7 +31,7 @@ class Ingested(NamedTuple):
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under a folder as ``file_id``, ``path`` and ``body``, numbered from 1 by path."""
-    if not Folder(spark, folder).files():
+    if Folder(spark, folder).is_empty():
         return small_table(spark, [], "file_id bigint, path string, body string")
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(folder)
     texts = files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("body"))

@@ -10,9 +10,7 @@ from yieldframe.functions import text
 from yieldframe.functions.numeric import sum_of_present
 from yieldframe.operators.columns import compute_once
 from yieldframe.sources import landed
-from yieldframe.sources.tables import HYDROLOGY_READINGS, STATION_RAINFALL, Table
-
-HYDROLOGY_MEASURES = ("usgs_soil_moisture", "usgs_streamflow_index")
+from yieldframe.sources.tables import HYDROLOGY_MEASURES, HYDROLOGY_READINGS, STATION_RAINFALL, Table
 
 
 def mean_rainfall(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +22,7 @@ def mean_rainfall(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def mean_hydrology(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Mean soil moisture and streamflow over site readings, each weighing the same. Works on streams."""
-    means = (F.avg(name).alias(name) for name in HYDROLOGY_MEASURES)
+    means = (F.avg(reading).alias(name) for name, reading in HYDROLOGY_MEASURES.items())
     return _by_country_year(readings, within, *means, F.count("*").alias("reading_count"))
 
 

@@ -1,11 +1,10 @@
 """Write and read tables and reports on any file system that Spark can reach."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,20 +23,24 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def files(self) -> list[str]:
-        """The data files at or under this path. Files of unfinished writes do not count."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        try:
-            # Given a single path that is absent, Spark would also log a stack trace.
-            return reader.load([self.path, self.path]).inputFiles()
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
+    def entries(self) -> Iterator[str]:
+        """The names in this folder, listed lazily. Markers and the files of unfinished writes are left out."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+        if file_system.exists(path):
+            listing = file_system.listStatusIterator(path)
+            while listing.hasNext():
+                if not (name := listing.next().getPath().getName()).startswith(("_", ".")):
+                    yield name
+
+    def is_empty(self) -> bool:
+        """Whether there is nothing to read here."""
+        return not any(self.entries())
 
     def has(self, file_name: str) -> bool:
         """Whether there is anything to read under a name, given with its extension."""
-        return bool((self / file_name).files())
+        return not (self / file_name).is_empty()
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``<name>.parquet`` and return it as stored."""

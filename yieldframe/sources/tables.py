@@ -35,6 +35,9 @@ _KEY_AND_MEASURES = (
 )
 PANEL_DATA = f"{_KEY_AND_MEASURES}, synthetic_data_used boolean, data_source string"
 
+# Each standard hydrology column, and the reading that it is the mean of.
+HYDROLOGY_MEASURES = {"usgs_soil_moisture": "soil_moisture", "usgs_streamflow_index": "streamflow"}
+
 CROP_PANEL = Table("crop_panel", f"row_id bigint, {PANEL_DATA}, reported_at timestamp_ntz", (*KEY, TARGET))
 FALLBACK_PANEL = Table("fallback_panel", _KEY_AND_MEASURES, KEY)
 CROP_EXPORT = Table(
@@ -54,9 +57,9 @@ STATION_RAINFALL = Table(
 )
 HYDROLOGY_READINGS = Table(
     "hydrology_readings",
-    "country string, country_code string, year int, usgs_soil_moisture double, usgs_streamflow_index double",
+    "country string, country_code string, year int, soil_moisture double, streamflow double",
     ("country", "year"),
-    HEADER_ALIASES["usgs"],
+    {HYDROLOGY_MEASURES.get(name, name): keys for name, keys in HEADER_ALIASES["usgs"].items()},
 )
 LANDED_FILES = Table(
     "landed_files",
@@ -94,7 +97,7 @@ _TEXT_READERS = {"double": text.number, "int": text.whole_number, "boolean": tex
 def locate(spark: SparkSession, data_dir: str, table: Table) -> str | None:
     """The first of ``<name>.parquet`` and ``<name>.csv`` that ``data_dir`` holds, as a file or a folder."""
     candidates = (f"{data_dir}/{table.name}.{extension}" for extension in ("parquet", "csv"))
-    return next((path for path in candidates if Folder(spark, path).files()), None)
+    return next((path for path in candidates if not Folder(spark, path).is_empty()), None)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

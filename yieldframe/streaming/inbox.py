@@ -28,7 +28,7 @@ def replay(data_dir: str, table: Table, folder: Folder, batches: int = REPLAY_BA
         folder.write_table("inbox", spread(read_table(folder.spark, data_dir, table), at_least=batches))
         folder.write_document("landed", {"table": table.name, "from": data_dir})
     inbox = folder / "inbox.parquet"
-    return read_inbox(inbox, table, math.ceil(len(inbox.files()) / batches))
+    return read_inbox(inbox, table, math.ceil(len(list(inbox.entries())) / batches))
 
 
 def catch_up(writers: Sequence[DataStreamWriter]) -> None:

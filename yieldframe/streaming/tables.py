@@ -36,7 +36,7 @@ class StreamedTable:
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
         spark, rows = self.folder.spark, self.folder / "rows"
-        if not rows.files():
+        if rows.is_empty():
             return small_table(spark, [], self.stream.schema)
         schema = StructType([*self.stream.schema.fields, StructField("batch", LongType())])
         changes = spark.read.schema(schema).parquet(rows.path)
