@@ -25,7 +25,8 @@ SHAPES = {
 def values(spark, request, monkeypatch):
     monkeypatch.setattr(quantiles, "CELLS_PER_SPLIT", request.param)
     rows = [(name, float(value)) for name, sample in SHAPES.items() for value in sample]
-    return small_table(spark, [*rows, ("blank", None), (None, 1.0)], "shape string, x double").repartition(3)
+    unusable = [("blank", None), ("blank", np.inf), ("pair", np.nan), (None, 1.0)]
+    return small_table(spark, rows + unusable, "shape string, x double").repartition(3)
 
 
 def expected(shape: str):

@@ -4,7 +4,7 @@ The built-in ``percentile`` holds every distinct value of a group in one task. I
 counted in cells about one percent wide. The counts tell which cell holds each wanted rank; only those
 cells are counted again in finer ones, until each holds a single distinct value. Every step is a
 pre-aggregated ``groupBy``, two or three steps are usual, and a group never has more cells than a
-fixed bound, however many rows it has.
+fixed bound, however many rows it has. NaN and the infinities count as missing.
 """
 
 import math
@@ -25,6 +25,7 @@ from yieldframe.runtime import materialize, small_table, union_all
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 CELLS_PER_SPLIT = 20_000
 
+_IS_FINITE = "abs(value) < double('infinity')"
 _CELL_SCHEMA = "column int, below bigint, low double, high double, size bigint"
 
 
@@ -60,21 +61,12 @@ def column_quantiles(
         estimates = df.approxQuantile(list(columns), list(probabilities), rank_error)
         return {name: found or absent for name, found in zip(columns, estimates)}
 
-    values = df.select(F.posexplode(vector(columns)).alias("column", "value")).where("value IS NOT NULL")
+    values = df.select(F.posexplode(vector(columns)).alias("column", "value")).where(_IS_FINITE)
     cells = _ranked((column, 0, *extent) for column, *extent in _coarse_cells(values, ["column"]).collect())
     totals = {cell.column: cell.below + cell.size for cell in cells}
     positions = {column: [p * (total - 1) for p in probabilities] for column, total in totals.items()}
     wanted = {(column, edge(at)) for column in totals for at in positions[column] for edge in (math.floor, math.ceil)}
-
-    value_at = {}
-    while True:
-        holders = {rank: cells[bisect_right(cells, rank, key=lambda cell: cell[:2]) - 1] for rank in wanted}
-        value_at |= {rank: cell.low for rank, cell in holders.items() if cell.low == cell.high}
-        wanted -= value_at.keys()
-        if not wanted:
-            break
-        unsettled = small_table(df.sparkSession, {holders[rank] for rank in wanted}, _CELL_SCHEMA)
-        cells = _ranked(_finer_cells(values.join(F.broadcast(unsettled), "column"), ["column", "below"]).collect())
+    value_at = _values_at(values, cells, wanted)
 
     def interpolate(column: int, position: float) -> float:
         lower, upper = value_at[column, math.floor(position)], value_at[column, math.ceil(position)]
@@ -105,7 +97,7 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | N
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], column: str, **probabilities: float) -> DataFrame:
     """One row per group with non-null keys and values: ``value_count`` and each named quantile."""
-    values = df.select(*keys, F.col(column).cast("double").alias("value")).dropna()
+    values = df.select(*keys, F.col(column).cast("double").alias("value")).dropna().where(_IS_FINITE)
     low, high, size, below, total = map(F.col, ("low", "high", "size", "below", "value_count"))
     positions = {name: p * (total - 1) for name, p in probabilities.items()}
 
@@ -140,6 +132,20 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], column: str, **probabi
     )
 
 
+def _values_at(values: DataFrame, cells: list[_Cell], wanted: set[tuple[int, int]]) -> dict[tuple[int, int], float]:
+    """The value at each wanted pair of column and rank, from splitting the cells that hold them."""
+    found = {}
+    while True:
+        starts = [(cell.column, cell.below) for cell in cells]
+        holders = {place: cells[bisect_right(starts, place) - 1] for place in wanted - found.keys()}
+        found |= {place: cell.low for place, cell in holders.items() if cell.low == cell.high}
+        unsettled = {cell for cell in holders.values() if cell.low < cell.high}
+        if not unsettled:
+            return found
+        candidates = values.join(F.broadcast(small_table(values.sparkSession, unsettled, _CELL_SCHEMA)), "column")
+        cells = _ranked(_finer_cells(candidates, ["column", "below"]).collect())
+
+
 def _coarse_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count values by sign and magnitude, which needs no prior knowledge of their range."""
     value = F.col("value")

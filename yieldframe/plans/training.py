@@ -70,23 +70,30 @@ def run_training(workspace: Workspace, models: Models = MODELS, cross_validate:
         folds, *fitted = in_parallel(spark, [partial(trainer.cross_validate, trials), *fits])
     validation = dict.fromkeys(models, (None, None))
     validation |= {name: mean_and_std([fold.r2 for fold in scores]) for name, scores in zip(models, folds)}
-    weights = metrics.blend_weights({name: mean for name, (mean, _) in validation.items()})
+    return workspace.save_summary("training_report", _training_report(matrix, dict(zip(models, fitted)), validation))
+
 
+def _training_report(
+    matrix: TrainingMatrix, models: Mapping[str, YieldModel], validation: Mapping[str, tuple[float | None, ...]]
+) -> DataFrame:
+    """A row per model and one for their blend. ``validation`` has each model's mean and spread over the folds."""
+    spark = matrix.rows.sparkSession
+    weights = metrics.blend_weights({name: mean for name, (mean, _) in validation.items()})
     columns = {name: f"by_{name}" for name in (*models, metrics.ENSEMBLE)}
     scored = assemble(matrix.rows, matrix.features)
-    for name, model in zip(models, fitted):
+    for name, model in models.items():
         scored = model.predict(scored, columns[name])
     scored = scored.withColumn(columns[metrics.ENSEMBLE], metrics.blend(columns, weights))
     sides = [metrics.evaluate(scored.where(F.col("split") == side), columns).collect for side in (TRAIN, TEST)]
     train, test = ({row.model: row for row in side} for side in in_parallel(spark, sides))
 
     def line(name: str) -> tuple:
-        size = (models[name].trees, models[name].max_depth) if name in models else (None, None)
+        size = (models[name].settings.trees, models[name].settings.max_depth) if name in models else (None, None)
         fit = (train[name].row_count, test[name].row_count, train[name].r2, test[name].r2)
         errors = (test[name].rmse, test[name].mae, test[name].mape)
         return name, *size, *fit, *validation.get(name, (None, None)), *errors, weights.get(name)
 
-    return workspace.save_summary("training_report", small_table(spark, map(line, columns), _REPORT))
+    return small_table(spark, map(line, columns), _REPORT)
 
 
 def train_and_predict(workspace: Workspace, matrix: TrainingMatrix, name: str, models: Models = MODELS) -> DataFrame:
