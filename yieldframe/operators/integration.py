@@ -72,9 +72,11 @@ def merge_sources(sources: Sources, within: Sequence[str] = ()) -> DataFrame:
     """The integrated columns plus a ``<measure>_filled`` flag for each value that is a stand-in.
 
     Rows come from the production export, or from the fallback panel if the export has none. Context
-    sources only add columns, and the fallback panel then fills the measures that are still null.
+    sources only add columns, and the fallback panel then fills the measures that are still null. Separate
+    deliveries, told apart by ``within``, always take their rows from their own exports.
     """
-    exported = sources.production is not None and (sources.fallback is None or not sources.production.isEmpty())
+    may_fall_back = sources.fallback is not None and not within
+    exported = sources.production is not None and not (may_fall_back and sources.production.isEmpty())
     merged = sources.production if exported else sources.fallback
     if merged is None:
         raise ValueError("Integration needs a production export or a fallback panel.")
