@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -15,7 +16,12 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+Store = Callable[[DataFrame], DataFrame]
+
 CONCURRENT_ACTIONS = 8
+# A scan with this many partitions per core is large enough to have rows in most of them.
+AMPLE_SPLITS = 4
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,15 +67,51 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and return it as stored.
+
+    Unlike a checkpoint, the table is compressed, has a known size and lets each reader skip columns.
+    The shuffle files that led to it are released at once instead of at some later garbage collection.
+    """
+    spark = df.sparkSession
+    path = path or scratch_path(spark)
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``store`` whose tables last until the block ends. They lie in a new folder, which is then removed."""
+    folder = scratch_path(spark)
+    try:
+        yield lambda df: store(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        context = spark.sparkContext
+        made = context._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def parallelism(df: DataFrame) -> int:
     """The number of tasks that the cluster runs at once."""
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame, at_least: int = 1) -> DataFrame:
-    """Give a scan enough partitions for costly per-row work. A large scan has them and is not shuffled."""
-    tasks = max(at_least, parallelism(df))
-    return df if df.isStreaming or df.rdd.getNumPartitions() >= tasks else df.repartition(tasks)
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a small input over all cores, for costly per-row work.
+
+    Partitions alone prove little, since the splits of a file with one row group are all empty but one.
+    Only a scan with a file for every core, or with many splits per core, is left unshuffled.
+    """
+    if df.isStreaming:
+        return df
+    tasks, partitions = parallelism(df), df.rdd.getNumPartitions()
+    ample = partitions >= AMPLE_SPLITS * tasks or (2 * partitions >= tasks and len(df.inputFiles()) >= tasks)
+    return df if ample else df.repartition(tasks)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

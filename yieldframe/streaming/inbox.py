@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from yieldframe.runtime import spread
 from yieldframe.sources.storage import Folder
 from yieldframe.sources.tables import Table, read_table
 
@@ -25,7 +24,7 @@ def replay(data_dir: str, table: Table, folder: Folder, batches: int = REPLAY_BA
     The table is landed in ``folder`` as it is, and only once, so that a restarted stream finds the same files.
     """
     if not folder.has("landed.json"):
-        folder.write_table("inbox", spread(read_table(folder.spark, data_dir, table), at_least=batches))
+        folder.write_table("inbox", read_table(folder.spark, data_dir, table).repartition(2 * batches))
         folder.write_document("landed", {"table": table.name, "from": data_dir})
     inbox = folder / "inbox.parquet"
     return read_inbox(inbox, table, math.ceil(len(list(inbox.entries())) / batches))
