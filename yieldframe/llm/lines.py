@@ -11,6 +11,7 @@ same. That loses no pair. Each key is reduced to its earliest line, so no group
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -164,10 +165,21 @@ def _near_repeats(suspects: DataFrame, store: Store) -> DataFrame:
     pairs = offered.select("place", first.alias("first")).where(F.col("first") < F.col("place")).distinct()
     texts = suspects.select("place", "line")
     compared = lookup_join(lookup_join(pairs, texts, ["place"]), texts.toDF("first", "first_line"), ["first"])
-    verified = compared.where(F.levenshtein("line", "first_line", 1) == 1)
+    verified = compared.where(F.arrow_udf(_one_edit_apart, "boolean")("line", "first_line"))
     return verified.groupBy("place").agg(F.min("first").alias("first"), F.lit(1).alias("edits"))
 
 
+def _one_edit_apart(lines: pa.Array, others: pa.Array) -> pa.Array:
+    """Checked in linear time. Spark's ``levenshtein`` is quadratic in the length of a line, even with a threshold."""
+
+    def check(*pair: str) -> bool:
+        short, long = sorted(pair, key=len)
+        same = len(commonprefix(pair))
+        return short[same + (len(short) == len(long)) :] == long[same + 1 :]
+
+    return pa.array(map(check, strings(lines), strings(others)), pa.bool_())
+
+
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "line"):
         hashes, cuts = [], []
