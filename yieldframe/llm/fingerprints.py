@@ -18,7 +18,8 @@ from yieldframe.llm.expressions import count_below, let
 from yieldframe.runtime import spread
 
 # A hash and a position share one bigint, so that arrays sort as plain numbers.
-_POSITION_MASK = (1 << 28) - 1
+_POSITION_BITS, _HASH_BITS = 28, 36
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -42,14 +43,14 @@ class OrderMinHash:
         """The signature of a whole text. One of fewer than ``k`` units is a single k-mer; null counts as empty."""
         units = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), self.separator), "")
         kmers = let(F.transform(units, lambda unit: F.xxhash64(unit)), self._kmers)
-        return let(kmers, lambda hashes: let(self._ring(hashes), lambda ring: self._tuples(hashes, ring)))
+        return let(self._ring(kmers), self._tuples)
 
     def _kmers(self, units: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(units) - (self.k - 1), F.lit(1)))
         return F.transform(starts, lambda start: F.xxhash64(F.slice(units, start, self.k)))
 
     def _ring(self, kmers: Column) -> Column:
-        """The positions of all k-mers, sorted by the hash of the k-mer and its occurrence number."""
+        """The hash of each k-mer with its occurrence number, in ascending order, each followed by its position."""
 
         def rehash(grouped: Column) -> Column:
             def numbered(entry: Column, index: Column) -> Column:
@@ -61,12 +62,13 @@ class OrderMinHash:
 
         return let(F.sort_array(F.transform(kmers, _pack)), rehash)
 
-    def _tuples(self, kmers: Column, ring: Column) -> Column:
+    def _tuples(self, ring: Column) -> Column:
         anchors = F.lit([(slot << 64) // self.slots - (1 << 63) for slot in range(self.slots)]).cast("array<bigint>")
 
         def hash_from(first: Column) -> Column:
-            minimal = [ring[(first + step) % F.size(ring)].bitwiseAND(_POSITION_MASK) for step in range(self.tuple_size)]
-            return F.hash(F.transform(F.sort_array(F.array(*minimal)), lambda position: kmers[position]))
+            minimal = F.array(*(ring[(first + step) % F.size(ring)] for step in range(self.tuple_size)))
+            in_text_order = F.sort_array(F.transform(minimal, _position_first))
+            return F.hash(F.transform(in_text_order, lambda entry: F.shiftleft(entry, _POSITION_BITS)))
 
         return F.transform(F.transform(anchors, lambda anchor: count_below(ring, anchor)), hash_from)
 
@@ -75,6 +77,10 @@ def _pack(hashed: Column, position: Column) -> Column:
     return hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(position.cast("bigint"))
 
 
+def _position_first(entry: Column) -> Column:
+    return F.shiftleft(entry, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(entry, _POSITION_BITS))
+
+
 def likeness(signature: Column, other: Column) -> Column:
     """The share of slots, from 0 to 1, in which two signatures agree."""
     agreeing = F.array_remove(F.zip_with(signature, other, lambda left, right: left == right), False)
