@@ -2,7 +2,9 @@
 
 import shutil
 from datetime import datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -33,12 +35,13 @@ class CrashesAfterStoring(StreamedTable):
         raise RuntimeError("stopped before the batch was recorded as done")
 
 
-def test_a_late_first_report_wins_and_a_replay_counts_nothing_twice(folder, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 20], ids=["across a compaction", "without one"])
+def test_a_late_first_report_wins_and_a_replay_counts_nothing_twice(folder, tmp_path, compact_every):
     changes = [{"yield": 1.0}, {}, {"year": 2001}, {"humidity": 101.0}, {"crop": None}]
     first, second, other, impossible, keyless = reports(*changes)
     write_rows(tmp_path / "in/1.parquet", CROP_PANEL, [second, other, impossible])
     arriving = read_inbox(folder / "in", CROP_PANEL)
-    merged = StreamedTable(feeds.merged_reports(arriving), folder / "panel", KEY)
+    merged = StreamedTable(feeds.merged_reports(arriving), folder / "panel", KEY, compact_every=compact_every)
     quarantine = StreamedTable(feeds.rejected_reports(arriving), folder / "quarantine")
     assert merged.read().isEmpty()
 
@@ -47,7 +50,7 @@ def test_a_late_first_report_wins_and_a_replay_counts_nothing_twice(folder, tmp_
 
     write_rows(tmp_path / "in/2.parquet", CROP_PANEL, [first, keyless])
     with pytest.raises(StreamingQueryException):
-        catch_up([CrashesAfterStoring(merged.stream, merged.folder, KEY).writer()])
+        catch_up([CrashesAfterStoring(merged.stream, merged.folder, KEY, compact_every=compact_every).writer()])
     catch_up([merged.writer(), quarantine.writer()])
     assert tuples(merged.read(), "row_id", "yield", "report_count") == [(1, 1, 2), (3, 3, 1)]
     assert tuples(quarantine.read(), "row_id", "reason") == [(4, "humidity out of bounds"), (5, "missing crop")]
@@ -75,7 +78,8 @@ def test_a_request_is_answered_once_across_restarts(spark, folder, tmp_path, mon
     known, unknown = {"request_id": 1, "country": "Aland", "crop": "Wheat"}, {"request_id": 2}
     write_rows(tmp_path / "in/1.parquet", WHATIF_REQUESTS, [known, known])
     arriving = read_inbox(folder / "in", WHATIF_REQUESTS)
-    answers = StreamedTable(feeds.estimated_requests(arriving, typical), folder / "answers")
+    estimate = partial(feeds.estimated_requests, typical=typical)
+    answers = StreamedTable(feeds.first_deliveries(arriving), folder / "answers", finish=estimate)
     catch_up([answers.writer()])
     write_rows(tmp_path / "in/2.parquet", WHATIF_REQUESTS, [known, unknown])
     catch_up([answers.writer()])
@@ -93,5 +97,42 @@ def test_live_readings_are_streamed_under_the_names_they_are_stored_with(spark,
 
 def test_a_replayed_table_takes_several_batches_and_is_not_loaded_twice(spark, small_data, tmp_path):
     once = tuples(streams.stream_hydrology_means(spark, small_data, tmp_path))
-    assert len(list(tmp_path.glob("streams/hydrology_means/means/rows/batch=*"))) > 1
+    assert pq.read_metadata(f"{small_data}/hydrology_readings.parquet").num_row_groups == 1
+    assert set(pq.read_table(tmp_path / "streams/hydrology_means/means/rows")["batch"].to_pylist()) == {0, 1, 2}
     assert tuples(streams.stream_hydrology_means(spark, small_data, tmp_path)) == once
+
+
+@pytest.mark.parametrize("first_files", [1, 3], ids=["dealt into files", "in place"])
+def test_an_added_file_counts_once_and_other_changes_are_refused(spark, small_data, tmp_path, first_files):
+    def land(number: int) -> None:
+        readings = [{"country": "Aland", "year": 2001, "streamflow": 1.0}] * 10
+        write_rows(tmp_path / f"in/hydrology_readings.parquet/{number}.parquet", HYDROLOGY_READINGS, readings)
+
+    def counted(data_dir: str = str(tmp_path / "in")) -> int:
+        return streams.stream_hydrology_means(spark, data_dir, tmp_path / "out").first().reading_count
+
+    for number in range(first_files):
+        land(number)
+    assert counted() == 10 * first_files
+    land(9)
+    assert counted() == counted() == 10 * first_files + 10
+    assert (tmp_path / "out/streams/hydrology_means/inbox").exists() == (first_files == 1)
+
+    with pytest.raises(ValueError, match="another output folder"):
+        counted(small_data)
+    land(0)
+    with pytest.raises(ValueError, match="changed or removed"):
+        counted()
+
+
+def test_a_read_touches_one_snapshot_and_the_batches_after_it(folder, tmp_path):
+    for number, report in enumerate(reports(*({"year": 2000 + number % 2} for number in range(5)))):
+        write_rows(tmp_path / f"in/{number}.parquet", CROP_PANEL, [report])
+    stream = feeds.yearly_risk(read_inbox(folder / "in", CROP_PANEL, files_per_batch=1))
+    figures = StreamedTable(stream, folder / "risk", ["year"], compact_every=2)
+    catch_up([figures.writer()])
+    assert tuples(figures.read(), "year", "report_count") == [(2000, 3), (2001, 2)]
+    assert {tuple(path.split("/")[-3:-1]) for path in figures.read().inputFiles()} == {
+        ("snapshots", "batch=3"),
+        ("rows", "batch=4"),
+    }

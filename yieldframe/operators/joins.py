@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldframe.functions.numeric import all_present
 from yieldframe.runtime import materialize
 
 BROADCAST_ROWS = 500_000
-SALTS = 32
+ROWS_PER_SALT = 200_000
+MAX_SALTS = 10_000
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,13 +38,20 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def salted_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """``lookup_join`` for stateful streams, where Spark does not re-plan around hot keys.
+    """``lookup_join`` for the batches of stateful streams, where Spark does not re-plan around hot keys.
 
-    A small lookup is broadcast. A large one is repeated under several salts, and the rows of a key are
-    dealt among those by ``spread_by``.
+    A small lookup is broadcast. Otherwise the facts are counted by key, and only the keys with more than a task's
+    share are salted: their facts are dealt by ``spread_by`` among copies of their lookup row. There are fewer than
+    ``MAX_SALTS`` such keys. Pass stored tables, since both are read more than once.
     """
+    keys = list(keys)
     if lookup.count() <= BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), list(keys), "left")
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    return dealt.join(copies, [*keys, "_salt"], "left").drop("_salt")
+        return facts.join(F.broadcast(lookup), keys, "left")
+    share = max(ROWS_PER_SALT, facts.count() / MAX_SALTS)
+    hot = facts.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts")).where(F.col("_salts") > 1)
+    hot, salts = F.broadcast(materialize(hot)), F.coalesce("_salts", F.lit(1))
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Facts with a null key match nothing, so they may go anywhere.
+    salt = F.when(all_present(keys), F.pmod(F.xxhash64(spread_by), salts)).otherwise(F.xxhash64(spread_by))
+    dealt = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+    return dealt.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], "left").drop("_salt")

@@ -1,11 +1,13 @@
 """Replay a stored table through each stream and return what the stream has stored.
 
-Called again with the same ``output_dir``, a job resumes where it stopped.
+Called again with the same ``output_dir``, a job resumes where it stopped and takes in the files added since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldframe.domain import KEY
+from yieldframe.domain import CLIMATE, KEY, TARGET
 from yieldframe.operators.whatif import TypicalYields
 from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import in_parallel
@@ -30,7 +32,7 @@ def stream_panel_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_risk_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Yearly climate, yield and risk figures, kept current as reports arrive."""
     folder = Workspace(spark, output_dir).streams / "risk_monitor"
-    reports = replay(data_dir, tables.CROP_PANEL, folder)
+    reports = replay(data_dir, tables.CROP_PANEL, folder, ["year", *CLIMATE, TARGET])
     return _run(StreamedTable(feeds.yearly_risk(reports), folder / "figures", ["year"]))
 
 
@@ -44,7 +46,8 @@ def stream_whatif_scoring(spark: SparkSession, data_dir: str, output_dir: str |
             lambda: TypicalYields.fit(tables.read_panel(spark, data_dir)),
         ],
     )
-    return _run(StreamedTable(feeds.estimated_requests(requests, typical), folder / "answers"))
+    estimate = partial(feeds.estimated_requests, typical=typical)
+    return _run(StreamedTable(feeds.first_deliveries(requests), folder / "answers", finish=estimate))
 
 
 def stream_indicator_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

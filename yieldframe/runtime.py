@@ -91,9 +91,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     try:
         yield lambda df: store(df, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        context = spark.sparkContext
-        made = context._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
+        file_system, made = hadoop_path(spark, folder)
+        file_system.delete(made, True)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a location, and the location as a path on it."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
 def parallelism(df: DataFrame) -> int:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldframe.runtime import small_table
+from yieldframe.runtime import hadoop_path, small_table
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 
@@ -25,9 +26,7 @@ class Folder:
 
     def entries(self) -> Iterator[str]:
         """The names in this folder, listed lazily. Markers and the files of unfinished writes are left out."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
-        file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+        file_system, path = hadoop_path(self.spark, self.path)
         if file_system.exists(path):
             listing = file_system.listStatusIterator(path)
             while listing.hasNext():
@@ -42,17 +41,32 @@ class Folder:
         """Whether there is anything to read under a name, given with its extension."""
         return not (self / file_name).is_empty()
 
+    def is_complete(self) -> bool:
+        """Whether this folder is the output of a write that finished."""
+        file_system, marker = hadoop_path(self.spark, f"{self.path}/_SUCCESS")
+        return file_system.exists(marker)
+
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of every data file here, listed by Spark. None is opened."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        path, modified = F.col("_metadata.file_path"), F.unix_millis("modificationTime")
+        return listing.select(path.alias("path"), "length", modified.alias("modified"))
+
+    def fingerprint(self) -> list[int | None]:
+        """Figures that change when a data file here is added, removed or written again."""
+        return list(self.files().agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``<name>.parquet`` and return it as stored."""
         path = f"{self.path}/{name}.parquet"
         df.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def table(self, name: str) -> DataFrame:
-        """A table that an earlier job must have stored."""
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table that an earlier job must have stored. A known ``schema`` saves reading it from the files."""
         if not self.has(f"{name}.parquet"):
             raise FileNotFoundError(f"No {name} table in {self.path}; run the job that makes it first.")
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.load(f"{self.path}/{name}.parquet", "parquet", schema)
 
     def write_csv(self, name: str, df: DataFrame, order: Sequence[str] = ()) -> None:
         """Store ``<name>.csv`` with headers. With ``order``, its files hold consecutive ranges of sorted rows."""
@@ -65,7 +79,10 @@ class Folder:
         return self.spark.read.csv(f"{self.path}/{name}.csv", schema, multiLine=True, nullValue="\0", **_CSV)
 
     def write_document(self, name: str, document: Any) -> None:
-        """Store ``<name>.json``, whose single part file holds the document on one line."""
+        """Store ``<name>.json``: the document on one line of a single part file, or a table with a line per row."""
+        if isinstance(document, DataFrame):
+            document.write.json(f"{self.path}/{name}.json", mode="overwrite", ignoreNullFields=False)
+            return
         line = json.dumps(document, default=str, ensure_ascii=False)
         small_table(self.spark, [(line,)], "value string").write.mode("overwrite").text(f"{self.path}/{name}.json")
 

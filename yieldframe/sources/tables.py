@@ -121,11 +121,16 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, missing_ok: boo
     if missing_ok and locate(spark, data_dir, table) is None:
         return small_table(spark, [], table.schema)
     raw = read_raw(spark, require(spark, data_dir, table))
-    if table is CROP_PANEL and ROW_ID not in map(text.column_key, raw.columns):
+    if needs_numbering(raw, table):
         raw = raw.withColumn(ROW_ID, F.monotonically_increasing_id())
     return conform(raw, table)
 
 
+def needs_numbering(raw: DataFrame, table: Table) -> bool:
+    """Whether this is a panel that was delivered without ``row_id``."""
+    return table is CROP_PANEL and ROW_ID not in map(text.column_key, raw.columns)
+
+
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw panel, one report on a country, crop and year per row."""
     return read_table(spark, data_dir, CROP_PANEL)

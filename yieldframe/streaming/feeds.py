@@ -50,7 +50,7 @@ def yearly_risk(reports: DataFrame) -> DataFrame:
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request once, in the batch in which it first arrives.
+    """What an estimate needs of each request, once, in the batch in which the request first arrives.
 
     On a stream, ``dropDuplicates`` would shuffle all copies of a request to one task. An aggregation
     folds them first, and the batch times that it keeps, which a replay repeats, tell new from known.
@@ -59,16 +59,15 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
         requests.withColumn("batch_time", F.current_timestamp())
         .groupBy("request_id")
         .agg(
-            F.first(F.struct(*requests.columns)).alias("request"),
+            F.first(F.struct("country", F.lower("crop").alias("crop"), *CLIMATE)).alias("request"),
             (F.min("batch_time") == F.max("batch_time")).alias("new"),
         )
     )
-    return grouped.where("new").select("request.*")
+    return grouped.where("new").select("request_id", "request.*")
 
 
-def estimated_requests(requests: DataFrame, typical: TypicalYields) -> DataFrame:
-    """One answer per request id: the rule-of-thumb yield and the risk."""
-    asked = first_deliveries(requests.select("request_id", "country", F.lower("crop").alias("crop"), *CLIMATE))
+def estimated_requests(asked: DataFrame, typical: TypicalYields) -> DataFrame:
+    """The rule-of-thumb yield and the risk for one batch of ``first_deliveries``."""
     informed = typical.attach(asked, partial(salted_lookup_join, spread_by="request_id"))
     estimate = statistical_yield(F.col("base_yield")).alias("estimated_yield")
     return with_risk(informed).select("request_id", "base_yield", estimate, "risk_score", "risk_band")

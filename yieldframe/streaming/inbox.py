@@ -4,12 +4,16 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from yieldframe.domain import ROW_ID
+from yieldframe.runtime import materialize
 from yieldframe.sources.storage import Folder
-from yieldframe.sources.tables import Table, read_table
+from yieldframe.sources.tables import Table, conform, needs_numbering, read_raw, require
 
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 2_000
 
 
 def read_inbox(inbox: Folder, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -18,16 +22,58 @@ def read_inbox(inbox: Folder, table: Table, files_per_batch: int | None = None)
     return inbox.spark.readStream.schema(table.schema).options(**limits).parquet(inbox.path)
 
 
-def replay(data_dir: str, table: Table, folder: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a stored table in several batches, to load history through the code that handles live data.
+def replay(
+    data_dir: str, table: Table, folder: Folder, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream a stored table's ``columns`` in several batches, to load history through the code for live data.
 
-    The table is landed in ``folder`` as it is, and only once, so that a restarted stream finds the same files.
+    ``folder`` keeps a listing of the files taken in so far, so a later call adds the rows of new files, once. Rows
+    cannot be taken back out of a stream: another table, or a file that changed or went, is an error.
+
+    A Parquet table of enough files is streamed where it lies. Any other is first dealt into files under ``folder``.
     """
-    if not folder.has("landed.json"):
-        folder.write_table("inbox", read_table(folder.spark, data_dir, table).repartition(2 * batches))
-        folder.write_document("landed", {"table": table.name, "from": data_dir})
-    inbox = folder / "inbox.parquet"
-    return read_inbox(inbox, table, math.ceil(len(list(inbox.entries())) / batches))
+    spark, source = folder.spark, require(folder.spark, data_dir, table)
+    raw, files = read_raw(spark, source), materialize(Folder(spark, source).files())
+    file_count = files.count()
+    origin = folder.document("source", missing_ok=True)
+    if origin is None:
+        in_place = source.endswith(".parquet") and file_count >= batches and not needs_numbering(raw, table)
+        folder.write_document("source", origin := {"from": source, "in_place": in_place})
+    if origin["from"] != source:
+        raise ValueError(f"{folder.path} holds the stream of {origin['from']}; give {source} another output folder.")
+
+    listings = folder / "landed"
+    landing = sum((listings / name).is_complete() for name in listings.entries())
+    new = files
+    if landing:
+        known = listings.table(str(landing - 1))
+        if not known.exceptAll(files).isEmpty():
+            raise ValueError(f"Files of {source} were changed or removed; stream it into another output folder.")
+        new = files.exceptAll(known)
+    if not landing or not new.isEmpty():
+        if not origin["in_place"]:
+            rows = _rows_of(raw, table, new if landing else None, landing).select(*columns)
+            (folder / "inbox").write_table(str(landing), rows.repartition(max(batches, rows.rdd.getNumPartitions())))
+        listings.write_table(str(landing), files)
+
+    if origin["in_place"]:
+        return conform(_in_batches(Folder(spark, source), raw, file_count, batches), table).select(*columns)
+    first = (folder / "inbox").table("0")
+    return _in_batches(folder / "inbox" / "*", first, len(first.inputFiles()), batches)
+
+
+def _rows_of(raw: DataFrame, table: Table, only: DataFrame | None, landing: int) -> DataFrame:
+    """The rows of all files or ``only`` the listed ones. Rows without ids are numbered after earlier landings."""
+    if only is not None:
+        raw = raw.where(F.col("_metadata.file_path").isin(only.select("path")))
+    if needs_numbering(raw, table):
+        raw = raw.withColumn(ROW_ID, F.monotonically_increasing_id() + (landing << 50))
+    return conform(raw, table)
+
+
+def _in_batches(files: Folder, like: DataFrame, file_count: int, batches: int) -> DataFrame:
+    per_batch = min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH)
+    return files.spark.readStream.schema(like.schema).option("maxFilesPerTrigger", per_batch).parquet(files.path)
 
 
 def catch_up(writers: Sequence[DataStreamWriter]) -> None:

@@ -1,14 +1,16 @@
 """A stored table that a stream keeps up to date, exactly once across restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from yieldframe.operators.rows import first_per_key
-from yieldframe.runtime import small_table
+from yieldframe.runtime import scratch_tables, small_table, union_all
 from yieldframe.sources.storage import Folder
 
 
@@ -16,13 +18,16 @@ from yieldframe.sources.storage import Folder
 class StreamedTable:
     """The rows that ``stream`` has emitted. With ``keys``, a later row replaces the earlier one of its key.
 
-    A batch stores only what it inserted or updated, under its own number, so its cost does not grow with
-    the table and a replayed batch rewrites the same rows.
+    A batch stores only what it inserted or updated, under its own number, so a replayed batch rewrites the same
+    rows. Every ``compact_every`` batches a keyed table is also stored whole, and a read touches only the last such
+    snapshot and the batches after it. ``finish`` does the work on a batch that a stream cannot express.
     """
 
     stream: DataFrame
     folder: Folder
     keys: Sequence[str] = ()
+    finish: Callable[[DataFrame], DataFrame] | None = None
+    compact_every: int = 20
 
     def writer(self) -> DataStreamWriter:
         """The stream's writer, to be started with any trigger."""
@@ -30,16 +35,36 @@ class StreamedTable:
         return changes.option("checkpointLocation", (self.folder / "progress").path)
 
     def store_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the rows that one batch changed."""
-        changed.write.parquet((self.folder / "rows" / f"batch={batch_id}").path, mode="overwrite")
+        """Store the rows that one batch changed, and a snapshot if one is due."""
+        target = self._part("rows", batch_id).path
+        if self.finish:
+            with scratch_tables(self.folder.spark) as store:
+                self.finish(store(changed)).write.parquet(target, mode="overwrite")
+        else:
+            changed.write.parquet(target, mode="overwrite")
+        snapshot = self._part("snapshots", batch_id)
+        if self.keys and (batch_id + 1) % self.compact_every == 0 and not snapshot.is_complete():
+            self.read().write.parquet(snapshot.path, mode="overwrite")
 
     def read(self) -> DataFrame:
-        """The table as of the last stored batch."""
-        spark, rows = self.folder.spark, self.folder / "rows"
-        if rows.is_empty():
-            return small_table(spark, [], self.stream.schema)
-        schema = StructType([*self.stream.schema.fields, StructField("batch", LongType())])
-        changes = spark.read.schema(schema).parquet(rows.path)
-        if self.keys:
-            changes = first_per_key(changes.withColumn("batch", -changes.batch), self.keys, "batch")
-        return changes.drop("batch")
+        """The table as of the last batch that was stored in full."""
+        spark = self.folder.spark
+        empty = small_table(spark, [], self.stream.schema)
+        empty = self.finish(empty) if self.finish else empty
+        numbers = sorted(int(name.partition("=")[2]) for name in (self.folder / "snapshots").entries())
+        last = next((number for number in reversed(numbers) if self._part("snapshots", number).is_complete()), -1)
+        recent = takewhile(Folder.is_complete, (self._part("rows", number) for number in count(last + 1)))
+        parts = {"snapshots": [self._part("snapshots", last)] if last >= 0 else [], "rows": list(recent)}
+        schema = StructType([*empty.schema.fields, StructField("batch", LongType())])
+        stored = [
+            spark.read.schema(schema).option("basePath", (self.folder / kind).path).parquet(*(f.path for f in folders))
+            for kind, folders in parts.items()
+            if folders
+        ]
+        if not stored:
+            return empty
+        changes = union_all(stored).withColumn("batch", -F.col("batch"))
+        return (first_per_key(changes, self.keys, "batch") if self.keys else changes).drop("batch")
+
+    def _part(self, kind: str, batch_id: int) -> Folder:
+        return self.folder / kind / f"batch={batch_id}"
