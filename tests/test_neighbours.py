@@ -1,11 +1,14 @@
 """The pruned neighbour search gives exactly what comparing all pairs gives."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import column, panel, tuples
 from yieldframe.domain import INPUTS
+from yieldframe.functions.arrays import as_vectors
 from yieldframe.operators import neighbours
+from yieldframe.operators.cell_search import search_cell
 from yieldframe.operators.split_tree import SplitTree
 from yieldframe.runtime import small_table
 
@@ -70,3 +73,21 @@ def test_a_search_visits_few_of_the_leaves():
     nearby, _ = tree.visits(asking, np.ones(100, dtype=int), np.full(100, 0.01))
     assert set(enumerate(tree.locate(asking))) <= set(zip(home, leaves))
     assert len(home) + len(nearby) < 0.02 * len(asking) * len(tree.axis)
+
+
+@pytest.mark.parametrize("gap_year", [2000, 2003], ids=["at distance zero", "further away"])
+def test_of_very_many_tied_donors_the_lowest_ids_win(gap_year):
+    count, own = 50_000, np.arange(50_000.0)
+    absent, zero = np.full(count, np.nan), np.zeros(count)
+    # The axes are group, wanted measure, year, and a measure that only the gaps have. Even donors lack the wanted one.
+    donors = np.column_stack([zero, np.where(own % 2, own, np.nan), zero + 2000, absent])
+    gaps = np.column_stack([zero, absent, zero + gap_year, own])
+    offering = pa.table({"row_id": np.arange(count), "group": [""] * count, "point": as_vectors(donors)})
+    asking = pa.table(
+        {
+            **{"row_id": count + np.arange(count), "group": [""] * count, "point": as_vectors(gaps)},
+            **{"wanted": np.ones(count, np.int32), "radius": zero + np.inf},
+        }
+    )
+    found = search_cell(asking, offering.take(np.arange(count)[::-1]), width=4, k=5)
+    assert found["donor"].to_pylist() == [1, 3, 5, 7, 9] * count

@@ -17,6 +17,7 @@ CANDIDATES = f"{ROW_ID} long, wanted int, distance double, donor long, value dou
 _LEAF_ROWS = 32
 _BATCH = 2_000
 _GAPS_WORTH_A_TREE = 64
+_MANY_TIES = 256
 
 
 class _Gaps(NamedTuple):
@@ -58,13 +59,46 @@ def search_cell(asking: pa.Table, offering: pa.Table, width: int, k: int) -> pa.
 
 
 def _all_matches(gaps: _Gaps, donors: np.ndarray, k: int) -> Iterator[_Matches]:
+    """Gaps whose few values leave many donors tied search only the first of those; the others search all."""
+    patterns = presence(gaps.points)
+    untied = np.ones(len(patterns), bool)
+    for pattern, count in zip(*np.unique(patterns, return_counts=True)):
+        if count >= _GAPS_WORTH_A_TREE and (firsts := _first_of_ties(donors, pattern, k)) is not None:
+            untied &= patterns != pattern
+            for matches in _tree_matches(gaps, np.flatnonzero(patterns == pattern), donors[firsts], k):
+                yield matches._replace(donor=firsts[matches.donor])
+    yield from _tree_matches(gaps, np.flatnonzero(untied), donors, k)
+
+
+def _first_of_ties(donors: np.ndarray, pattern: int, k: int) -> np.ndarray | None:
+    """The donors that gaps with values on the axes of ``pattern`` can choose; None if few donors are tied.
+
+    Donors that agree on those axes are equally far from every such gap, so only the first ``k`` that offer each
+    other axis can win.
+    """
+    compared = pattern >> np.arange(donors.shape[1]) & 1 == 1
+    seen = np.nan_to_num(donors[:, compared], nan=np.inf).view(np.uint64)
+    order = np.argsort((seen ^ seen >> 29) @ np.cumprod(np.full(seen.shape[1], 1_000_003, np.uint64)), kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(seen[order], axis=0) != 0).any(axis=1)]))
+    sizes = np.diff(starts, append=len(order))
+    if sizes.max() < _MANY_TIES:
+        return None
+    offers = ~np.isnan(donors[order][:, ~compared])
+    before = np.cumsum(offers, axis=0) - offers
+    return np.sort(order[(offers & (before - np.repeat(before[starts], sizes, axis=0) < k)).any(axis=1)])
+
+
+def _tree_matches(gaps: _Gaps, chosen: np.ndarray, donors: np.ndarray, k: int) -> Iterator[_Matches]:
     """Gaps that share a blind spot of the common tree get a tree of their own, if there are enough of them."""
+    if not len(chosen) or not len(donors):
+        return
     common = SplitTree(donors, _LEAF_ROWS)
-    spots, spot_of_gap, counts = np.unique(common.blind_spots(gaps.points), return_inverse=True, return_counts=True)
+    blind = common.blind_spots(gaps.points[chosen])
+    spots, spot_of_gap, counts = np.unique(blind, return_inverse=True, return_counts=True)
     ignored = np.where(counts >= _GAPS_WORTH_A_TREE, spots, 0)[spot_of_gap]
     for axes in np.unique(ignored):
         leaves = _Leaves(SplitTree(donors, _LEAF_ROWS, axes) if axes else common, donors)
-        for batch in _batches(np.flatnonzero(ignored == axes)):
+        for batch in _batches(chosen[ignored == axes]):
             yield from leaves.scan(gaps, batch, None, k)
             yield from leaves.scan(gaps, batch, gaps.radius[batch], k)
 
@@ -116,8 +150,19 @@ def _batches(rows: np.ndarray) -> list[np.ndarray]:
 
 
 def _best(matches: Iterable[_Matches], k: int) -> _Matches:
-    """Each gap's ``k`` nearest matches, ties going to the earlier donor."""
-    gap, donor, distance = map(np.concatenate, zip(_Matches(), *matches))
+    """Each gap's ``k`` nearest matches. Worse ones are dropped on the way, so memory follows the number of gaps."""
+    held, added = [_Matches()], 0
+    for found in matches:
+        held.append(found)
+        added += len(found.gap)
+        if added > max(len(held[0].gap), _BATCH * _LEAF_ROWS):
+            held, added = [_nearest(held, k)], 0
+    return _nearest(held, k)
+
+
+def _nearest(matches: list[_Matches], k: int) -> _Matches:
+    """Ties go to the earlier donor."""
+    gap, donor, distance = map(np.concatenate, zip(*matches))
     order = np.lexsort((donor, distance, gap))
     place = np.arange(len(order)) - np.searchsorted(gap[order], gap[order])
     kept = order[place < k]
