@@ -12,9 +12,10 @@ from yieldframe.domain import BOUNDS, DATA_COLUMNS, INPUTS, KEY, MEASURES, TARGE
 from yieldframe.functions.numeric import all_present, count_true, double
 from yieldframe.operators import impute, outliers
 from yieldframe.operators.isolation import flag_isolated
+from yieldframe.operators.joins import broadcast_if_small, lookup_join
 from yieldframe.operators.neighbours import fill_nearest
 from yieldframe.operators.quality import is_sparse
-from yieldframe.operators.rows import Bounds, drop_copies, first_per_key, keyed_rows, within_bounds
+from yieldframe.operators.rows import Bounds, first_per_key, keyed_rows, within_bounds
 from yieldframe.runtime import choose, in_parallel, materialize
 
 DROP = "drop"
@@ -100,9 +101,13 @@ class Cleaning:
         return treated.withColumns(blanks).where(F.isnotnull(TARGET))
 
     @cached_property
+    def _by_key(self) -> DataFrame:
+        return materialize(first_per_key(self.usable, _reports=F.count("*")))
+
+    @property
     def first_reports(self) -> DataFrame:
         """The first usable report of each key."""
-        return materialize(first_per_key(self.usable))
+        return self._by_key.drop("_reports")
 
     @cached_property
     def survivors(self) -> DataFrame:
@@ -119,15 +124,12 @@ class Cleaning:
 
     def account(self) -> dict[str, int | float]:
         """What each step removed, filled or flagged. A removed row counts at the first step that removes it."""
-        distinct = drop_copies(self.usable, DATA_COLUMNS)
-        before = distinct.agg(F.zeroifnull(F.sum("copy_count")), F.count("*"))
         after = self.cleaned.agg(
             F.count("*"),
             F.count_if(F.col("outlier_score") > 0),
             F.zeroifnull(F.sum(count_true(map(F.isnull, DATA_COLUMNS)))),
         )
-        counts = in_parallel(after.sparkSession, [before.first, self.first_reports.count, after.first])
-        (usable, different), keys, (kept, flagged, nulls) = counts
+        (usable, different, keys), (kept, flagged, nulls) = in_parallel(after.sparkSession, [self._repeats, after.first])
         rows, dropping = self._counts["rows"], self.rules.fill_strategy == DROP
         return {
             "input_rows": rows,
@@ -145,5 +147,13 @@ class Cleaning:
             "remaining_nulls": nulls,
         }
 
+    def _repeats(self) -> tuple[int, int, int]:
+        """The usable reports, the different ones among them, and their keys. Only repeated keys are compared."""
+        repeated = F.col("_reports") > 1
+        usable, keys, contested = self._by_key.agg(F.sum("_reports"), F.count("*"), F.count_if(repeated)).first()
+        suspects = broadcast_if_small(self._by_key.where(repeated).select(*KEY), contested)
+        variants = lookup_join(self.usable.select(*DATA_COLUMNS), suspects, KEY, "left_semi").distinct()
+        return usable or 0, keys - contested + (variants.count() if contested else 0), keys
+
     def _nulls(self, name: str) -> int:
         return self._counts["keyed"] - self._counts[name]

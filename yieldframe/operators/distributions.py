@@ -12,6 +12,7 @@ from yieldframe.operators.columns import by_column_name, long_values, sample_std
 from yieldframe.operators.joins import lookup_join, measured
 from yieldframe.operators.outliers import fences
 from yieldframe.operators.quantiles import QUARTILES, column_medians, grouped_quantiles
+from yieldframe.runtime import in_parallel
 
 BINS = 50
 
@@ -131,3 +132,10 @@ def yield_density(df: DataFrame, by: str = "crop", points: int = 100) -> DataFra
             (F.col("height") / (F.col("value_count") * bandwidth * math.sqrt(2 * math.pi))).alias("density"),
         )
     )
+
+
+def yield_violins(df: DataFrame, by: str = "crop") -> DataFrame:
+    """Per group, the density curve with the box drawn inside it. A group without a curve keeps its box in one row."""
+    boxes, curves = in_parallel(df.sparkSession, [lambda: yield_boxes(df, by), lambda: yield_density(df, by)])
+    inner = boxes.drop("low_outliers", "high_outliers")
+    return inner.join(curves, by, "left").fillna({"point_no": 0}).select(*curves.columns, *inner.columns[1:])

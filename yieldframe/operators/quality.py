@@ -6,7 +6,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.domain import BOUNDS, CLIMATE, DATA_COLUMNS, KEY, TARGET
+from yieldframe.domain import BOUNDS, CLIMATE, DATA_COLUMNS, KEY, MEASURES, ROW_ID, TARGET
 from yieldframe.functions.numeric import count_true, double, percent, round_half_even
 from yieldframe.operators.columns import by_column_name, null_count, per_column, row_count, sample_std
 from yieldframe.operators.rows import Bounds, between, keyed_rows
@@ -15,6 +15,8 @@ from yieldframe.operators.statistics import skewness
 REQUIRED_COLUMNS = (*KEY, *CLIMATE, TARGET)
 FIRST_VALID_YEAR = 1880
 LAST_VALID_YEAR = 2026
+# Sources are compared in pairs, which only makes sense while the column really names a few sources.
+MAX_SOURCES = 500
 
 _SKETCH_MERGERS = 100
 
@@ -83,29 +85,26 @@ def scorecard(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS, bounds: Boun
 
     kinds = dict(df.dtypes)
 
+    def number(name: str) -> Column:
+        return double(None) if kinds[name] == "string" else df[name].cast("double")
+
     def cell(name: str) -> Column:
-        is_text = kinds[name] == "string"
+        text = (df[name] if kinds[name] == "string" else F.lit(None)).cast("string")
+        return F.struct(F.lit(name).alias("column_name"), text.alias("text"), number(name).alias("number"))
+
+    statistics = {"mean": F.avg, "std": sample_std, "min_value": F.min, "max_value": F.max, "skewness": skewness}
+
+    def figures(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            (df[name] if is_text else F.lit(None)).cast("string").alias("text"),
-            (double(None) if is_text else df[name].cast("double")).alias("number"),
-            (between(df[name], *bounds[name]) if name in bounds else F.lit(True)).alias("valid"),
+            F.count("*").alias("rows"),
+            F.count(df[name]).alias("present"),
+            F.count_if(between(df[name], *bounds[name]) if name in bounds else F.lit(True)).alias("valid"),
+            *(statistic(number(name)).alias(label) for label, statistic in statistics.items()),
         )
 
+    measured = df.agg(F.array(*map(figures, columns)).alias("figures")).select(F.inline("figures"))
     cells = df.select(F.inline(F.array(*map(cell, columns)))).where("text IS NOT NULL OR number IS NOT NULL")
-    number = F.col("number")
-    statistics = {
-        "mean": F.avg(number),
-        "std": sample_std(number),
-        "min_value": F.min(number),
-        "max_value": F.max(number),
-        "skewness": skewness(number),
-    }
-    measured = cells.groupBy("column_name").agg(
-        F.count("*").alias("present"),
-        F.count_if("valid").alias("valid"),
-        *(value.alias(name) for name, value in statistics.items()),
-    )
     distinct = cells.distinct().groupBy("column_name").agg(F.count("*").alias("distinct"))
     rows = F.greatest("rows", F.lit(1))
     shares = {
@@ -115,10 +114,8 @@ def scorecard(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS, bounds: Boun
     }
     variety = F.least(10 * F.col("uniqueness"), F.lit(1.0))
     scored = (
-        per_column(df, columns, rows=row_count)
-        .join(F.broadcast(measured), "column_name", "left")
-        .join(F.broadcast(distinct), "column_name", "left")
-        .fillna(0, ["present", "valid", "distinct"])
+        measured.join(F.broadcast(distinct), "column_name", "left")
+        .fillna({"distinct": 0})
         .withColumns(shares)
         .withColumns({name: rounded(F.col(name)) for name in (*shares, *statistics)})
         .withColumn("score", rounded(0.5 * F.col("completeness") + 0.3 * F.col("validity") + 0.2 * variety))
@@ -135,15 +132,15 @@ def coverage(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), *_extent(df.columns))
 
 
-def panel_quality(df: DataFrame, last_valid_year: int = LAST_VALID_YEAR) -> DataFrame:
-    """One row: the coverage, and scores from 0 to 100 for filled cells, unique keys and plausible years.
+def panel_quality(df: DataFrame, last_valid_year: int = LAST_VALID_YEAR, by: Sequence[str] = ()) -> DataFrame:
+    """The coverage, and scores from 0 to 100 for filled cells, unique keys and plausible years.
 
-    A required column that the table lacks counts as wholly missing.
+    There is one row, or one per group of ``by``. A required column that the table lacks counts as wholly missing.
     """
     absent = {name: F.lit(None).cast("int") for name in REQUIRED_COLUMNS if name not in df.columns}
     keys = (
         df.withColumns(absent)
-        .groupBy(*KEY)
+        .groupBy(*by, *KEY)
         .agg(F.count("*").alias("rows"), F.sum(count_true(map(F.isnotnull, REQUIRED_COLUMNS))).alias("cells"))
     )
     rows = F.coalesce(F.sum("rows"), F.lit(0))
@@ -154,23 +151,27 @@ def panel_quality(df: DataFrame, last_valid_year: int = LAST_VALID_YEAR) -> Data
         "temporal_validity_score": F.coalesce(percent(plausible, rows), F.lit(0.0)),
     }
     scores["quality_score"] = sum(scores.values()) / len(scores)
-    return keys.agg(
+    summary = keys.groupBy(*by).agg(
         rows.alias("row_count"),
         *_extent(KEY),
         (rows - F.count("*")).alias("duplicate_keys"),
         *(score.alias(name) for name, score in scores.items()),
-    ).withColumns({name: round_half_even(F.col(name), 2) for name in scores})
+    )
+    return summary.withColumns({name: round_half_even(F.col(name), 2) for name in scores})
 
 
 def overlap_of_sources(df: DataFrame, source: str = "data_source") -> DataFrame:
     """For each pair of sources, their row counts and the number of keys that both report.
 
     Keys are first counted by the set of sources that report them, so only those few sets are paired up.
+    More than ``MAX_SOURCES`` sources are an error.
     """
 
     def pairs(sets: DataFrame) -> DataFrame:
         later = F.slice("sources", F.col("index") + 2, F.size("sources"))
-        return sets.select("*", F.posexplode("sources").alias("index", "a")).withColumn("b", F.explode(later))
+        too_many = F.raise_error(F.lit(f"{source} has more than {MAX_SOURCES} values, too many to compare in pairs."))
+        few = F.when(F.size("sources") <= MAX_SOURCES, F.col("sources")).otherwise(too_many)
+        return sets.select("*", F.posexplode(few).alias("index", "a")).withColumn("b", F.explode(later))
 
     sourced = df.select(*KEY, F.col(source).alias("name")).where(F.isnotnull("name"))
     reporters = keyed_rows(sourced).groupBy(*KEY).agg(F.sort_array(F.collect_set("name")).alias("sources"))
@@ -188,6 +189,37 @@ def overlap_of_sources(df: DataFrame, source: str = "data_source") -> DataFrame:
     )
 
 
+def disagreement_of_sources(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Per key and measure that several sources report: how far their values lie apart, and who is lowest and highest.
+
+    A source's value is the first that it reported, so repeats weigh nothing. Ties name the first source by name.
+    """
+
+    def first_value(name: str) -> Column:
+        return F.min_by(F.col(name).cast("double"), F.when(F.isnotnull(name), F.col(ROW_ID))).alias(name)
+
+    def compared(name: str) -> Column:
+        def source_of_lowest(value: Column) -> Column:
+            return F.min(F.when(value.isNotNull(), F.struct(value, "data_source")))["data_source"]
+
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("source_count"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
+            F.avg(name).alias("mean_value"),
+            source_of_lowest(F.col(name)).alias("low_source"),
+            source_of_lowest(-F.col(name)).alias("high_source"),
+        )
+
+    by_source = keyed_rows(df).dropna(subset="data_source").groupBy(*KEY, "data_source").agg(*map(first_value, columns))
+    by_key = by_source.groupBy(*KEY).agg(F.when(F.count("*") > 1, F.array(*map(compared, columns))).alias("measures"))
+    spread = F.col("max_value") - F.col("min_value")
+    share = F.zeroifnull(percent(spread, F.greatest(F.abs("min_value"), F.abs("max_value"))))
+    contested = by_key.select(*KEY, F.inline("measures")).where(F.col("source_count") > 1)
+    return contested.withColumns({"spread": spread, "spread_pct": F.least(share, F.lit(200.0))})
+
+
 def _extent(columns: Sequence[str]) -> list[Column]:
     def distinct(name: str) -> Column:
         return (F.count_distinct(name) if name in columns else F.lit(None).cast("bigint")).alias(f"{name}_count")

@@ -16,6 +16,7 @@ CHARTS = {
     "yearly_trends": statistics.means_by_year,
     "crop_yearly_yield": statistics.yield_by_year_and_crop,
     "yield_boxes": distributions.yield_boxes,
+    "yield_violins": distributions.yield_violins,
     "country_comparison": statistics.compare_countries,
     "correlation_matrix": lambda rows: statistics.correlate_all(rows).where("pair_count > 0"),
 }
@@ -32,8 +33,16 @@ def refresh_dashboard_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = Selection()
 ) -> DataFrame:
     """Write the chart tables of a selection of the cleaned panel; return its headline figures and those of all."""
-    cleaned = Cleaning(read_table(spark, data_dir, CROP_PANEL, missing_ok=True).drop("reported_at")).survivors
-    return _refresh(Workspace(spark, output_dir), cleaned, selection)
+    return _refresh(Workspace(spark, output_dir), _cleaned_if_present(spark, data_dir), selection)
+
+
+def dashboard_yield_violins(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
+    """The violin chart alone: each selected crop's yield density and box. Cleaning sees the whole panel."""
+    return distributions.yield_violins(selection.apply(_cleaned_if_present(spark, data_dir)))
+
+
+def _cleaned_if_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Cleaning(read_table(spark, data_dir, CROP_PANEL, missing_ok=True).drop("reported_at")).survivors
 
 
 def _refresh(workspace: Workspace, cleaned: DataFrame, selection: Selection) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The dashboard's headline figures in DuckDB SQL."""
+"""The dashboard's headline figures and violins in DuckDB SQL."""
 
 from yieldframe.domain import CLIMATE
 from yieldframe.plans.cleaning_sql import CLEANED_PANEL
 from yieldframe.plans.common_sql import SELECTED, each
+from yieldframe.plans.exploration_sql import YIELD_BOXES, YIELD_DENSITIES
 
 _CHANGE = "avg(@) FILTER (year = last_year) - avg(@) FILTER (year = first_year) AS @_change"
 
@@ -14,3 +15,10 @@ HEADLINE_FIGURES = f"WITH history AS ({CLEANED_PANEL}) " + " UNION ALL ".join(
         FROM (SELECT *, min(year) OVER () AS first_year, max(year) OVER () AS last_year FROM history WHERE {rows})"""
     for scope, rows in {"all": "true", "selection": SELECTED}.items()
 )
+
+YIELD_VIOLINS = f"""
+    WITH selected AS MATERIALIZED (FROM ({CLEANED_PANEL}) WHERE {SELECTED})
+    SELECT crop, coalesce(point_no, 0) AS point_no, yield_point, bandwidth, density, yield_count, q1, median, q3,
+           lower_whisker, upper_whisker
+    FROM ({YIELD_BOXES.replace("crop_panel", "selected")})
+    LEFT JOIN ({YIELD_DENSITIES.replace("crop_panel", "selected")}) USING (crop)"""

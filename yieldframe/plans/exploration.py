@@ -55,6 +55,11 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.overlap_of_sources(read_panel(spark, data_dir))
 
 
+def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every key and measure that several sources report, how far they differ and who is lowest and highest."""
+    return quality.disagreement_of_sources(read_panel(spark, data_dir))
+
+
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact fences and outlier counts of the numeric columns that have outliers."""
     panel = read_panel(spark, data_dir)

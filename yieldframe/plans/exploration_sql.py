@@ -1,6 +1,6 @@
 """The exploration tables in DuckDB SQL."""
 
-from yieldframe.domain import CLIMATE, DATA_COLUMNS, NUMERIC_COLUMNS, STAPLES
+from yieldframe.domain import CLIMATE, DATA_COLUMNS, MEASURES, NUMERIC_COLUMNS, STAPLES
 from yieldframe.plans.common_sql import DATA, HAS_KEY, POSSIBLE, SELECTED, bin_number, each, half_even, pearson, stacked
 
 _CELLS_OF = "SELECT row_id, crop, yield, '@' AS column_name, @::DOUBLE AS x FROM crop_panel"
@@ -151,3 +151,15 @@ SCATTER_BINS = f"""
         FROM {_CELLS} WHERE column_name IN {list(CLIMATE)} AND x + yield IS NOT NULL AND crop IS NOT NULL
         WINDOW w AS (PARTITION BY column_name)))
     GROUP BY ALL"""
+
+SOURCE_DISAGREEMENT = f"""
+    WITH firsts AS (
+        SELECT country, crop, year, column_name, data_source, arg_min(x, row_id) AS x
+        FROM {_CELLS} JOIN crop_panel USING (row_id, crop)
+        WHERE column_name IN {list(MEASURES)} AND {HAS_KEY} AND data_source IS NOT NULL AND x IS NOT NULL GROUP BY ALL
+    )
+    SELECT country, crop, year, column_name, count(*) AS source_count, min(x) AS min_value, max(x) AS max_value,
+           avg(x) AS mean_value, first(data_source ORDER BY x, data_source) AS low_source,
+           first(data_source ORDER BY x DESC, data_source) AS high_source, max(x) - min(x) AS spread,
+           coalesce(100 * (max(x) - min(x)) / nullif(max(abs(x)), 0), 0) AS spread_pct
+    FROM firsts GROUP BY country, crop, year, column_name HAVING count(*) > 1"""
