@@ -3,15 +3,17 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import frame, panel, reports, tuples
+from tests.support import frame, panel, reports, tuples, write_rows
 from yieldframe.operators import integration, quality
 from yieldframe.operators.integration import Sources
 from yieldframe.operators.rows import distinct_keys
-from yieldframe.plans.integration import integrate_files, run_integration
+from yieldframe.plans.drops import run_folder_build
+from yieldframe.plans.integration import run_integration, source_lineage
 from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import small_table
-from yieldframe.sources.catalogue import read_drop
-from yieldframe.sources.tables import FALLBACK_PANEL
+from yieldframe.sources import landed
+from yieldframe.sources.indicators import latest_indicators
+from yieldframe.sources.tables import FALLBACK_PANEL, INDICATOR_PAYLOADS
 from yieldframe.sources.versions import VersionedTable
 
 EXPORT = "country string, year int, crop string, production double, area double, yield double"
@@ -58,19 +60,82 @@ def test_a_run_without_sources_publishes_the_fallback_and_says_so(spark, small_d
     assert len(published.report("source_catalogue")) == 5
 
 
-def test_a_folder_of_exports_is_integrated(spark, tmp_path):
+def test_an_absent_source_counts_zero_of_what_it_would_have(spark, tmp_path):
+    assert tuples(source_lineage(spark, str(tmp_path))) == [
+        ("fao", 0, 0, 0, None, None),
+        ("nasa", 0, None, None, None, None),
+        ("noaa", 0, 0, None, None, None),
+        ("usgs", 0, 0, None, None, None),
+        ("world_bank", 0, 0, None, None, None),
+    ]
+
+
+def test_a_payload_may_repeat_keys_but_must_be_one_whole_array(spark):
+    def record(country: str) -> str:
+        return f'{{"country": {{"value": "{country}"}}, "date": "2001", "value": 1, "value": 2}}'
+
+    bodies = [
+        f'[{{"page": 1, "page": 1}}, [{record("Repeated")}]]',
+        f'[{{}}, [{record("Followed")}]],"end"',
+        f'[{{}}, [{record("Closed early")}]],"end"]',
+        f'[{{}}, [{record("Cut off")}]',
+    ]
+    fetch = {"payload_id": 1, "indicator": "SP.POP.TOTL", "fetched_at": datetime(2026, 1, 1)}
+    payloads = frame(spark, INDICATOR_PAYLOADS, [fetch | {"body": body} for body in bodies])
+    assert tuples(latest_indicators(payloads), "country", "year", "population") == [("Repeated", 2001, 2)]
+
+
+def write_exports(folder, exports: dict[str, str]) -> str:
+    for name, body in exports.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(body)
+    return str(folder)
+
+
+@pytest.mark.parametrize("part_lines", [1, landed.PART_LINES], ids=["in parts", "whole"])
+def test_a_folder_of_exports_is_integrated_and_published(spark, tmp_path, monkeypatch, part_lines):
+    monkeypatch.setattr(landed, "PART_LINES", part_lines)
     exports = {
         "raw/fao_production.csv": "Country,Crop,Year,Yield\nAland,wheat,2001,9",
-        "raw/fao_crop_data.csv": "Area,Item,Year,Production,Area harvested\nAland,Wheat,2001,8,2",
-        "raw/noaa_precipitation.csv": "country,iso3,year,Jan,Feb\nAland,ALA,2001,30,40",
+        "raw/fao_crop_data.csv": "Area,Item,Year,Production,Area harvested\nAland,Wheat,2001,5,1\nAland,wheat,2001,3,1",
+        "raw/noaa_precipitation.csv": "\ncountry,iso3,year,Jan,Feb\r\nAland,ALA,2001,30,40\r\n",
+        "raw/nasa_gistemp.csv": "Anomalies\n2001,9\nYear,J-D\n2001,0.5\n2001,0.7",
         "cache/world_bank_context.csv": "Country,Year,Population\nAland,2001,\nAland,2001,5\nAland,2001,6",
         "raw/notes.csv": "Country,Year\nB,1",
     }
-    for name, body in exports.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text(body)
-    merged = integrate_files(read_drop(spark, str(tmp_path)))
-    assert tuples(merged, "country_code", "yield", "rainfall", "population") == [("ALA", 4, 70, 5)]
+    workspace = Workspace(spark, tmp_path / "out")
+    summary = run_folder_build(workspace, write_exports(tmp_path / "in", exports))
+    merged = VersionedTable(workspace.published / "folder").read()
+    figures = ("country_code", "yield", "rainfall", "population", "global_temperature_anomaly")
+    assert tuples(merged, *figures) == [("ALA", 4, 70, 5, 0.5)]
+    assert tuples(summary, "source_key", "status", "source_rows", "row_count") == [
+        ("fao", "local_file", 1, 1),
+        ("nasa", "local_file", 1, 1),
+        ("noaa", "local_file", 1, 1),
+        ("usgs", "optional_missing", 0, 1),
+        ("world_bank", "cache", 3, 1),
+    ]
+
+
+def test_a_large_export_is_read_by_several_tasks_with_its_lines_in_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    files = landed.read_folder(spark, write_exports(tmp_path, {"a.csv": "n\n\n" + "\n".join(map(str, range(1, 2001)))}))
+    lines = landed.data_lines(landed.open_files(files), {}).rows
+    assert files.count() > 3
+    assert tuples(lines, "line_no", "cells") == [(number, [str(number)]) for number in range(1, 2001)]
+
+
+def test_a_folder_without_production_rests_on_the_fallback_until_some_arrives(spark, tmp_path):
+    write_rows(tmp_path / "in/fallback_panel.parquet", FALLBACK_PANEL, reports({}, {"year": 2001}))
+    workspace, built = Workspace(spark, tmp_path / "out"), ("base_data_source", "row_count", "quality_score")
+    first = run_folder_build(workspace, str(tmp_path / "in"), datetime(2026, 1, 1))
+    assert tuples(first, *built) == [("Synthetic", 2, 100)] * 5
+
+    folder = write_exports(tmp_path / "in", {"raw/fao_production.csv": "Country,Crop,Year,Yield\nKenya,rice,2001,9"})
+    assert tuples(run_folder_build(workspace, folder, datetime(2026, 1, 2)), *built) == [("FAO", 1, 83.33)] * 5
+    published = VersionedTable(workspace.published / "folder")
+    for tag, rows in {"20260101T000000Z": 2, "20260102T000000Z": 1, "latest": 1}.items():
+        assert published.read(tag).count() == published.report("quality_report", tag)["row_count"] == rows
 
 
 def test_an_absent_required_column_counts_as_missing(spark):

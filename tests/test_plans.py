@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe import runtime
-from yieldframe.operators import joins
+from yieldframe.operators import integration, joins
 from yieldframe.operators.ordering import OrderedGroups
 from yieldframe.operators.rows import Selection, first_per_key, keyed_rows
 from yieldframe.plans import exploration, features, forecasting, ingestion, panel, scoring, whatif
-from yieldframe.sources.tables import read_panel
+from yieldframe.plans.integration import load_sources
+from yieldframe.plans.workspace import Workspace
+from yieldframe.sources.tables import FALLBACK_PANEL, read_panel, read_table
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
@@ -88,6 +90,31 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, con
     assert "skew=true" in plan_of(result)
 
 
+def test_only_hot_keys_are_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    facts = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    joined = joins.salted_lookup_join(facts, spark.range(3000).selectExpr("id AS key", "-id AS found"), ["key"], "id")
+    rows = joined.collect()
+    assert len(rows) == 3000 and all(row.found == (None if row.key is None else -row.key) for row in rows)
+    assert re.search(r"SortMergeJoin.*_salt", plan_of(joined))
+
+
+def test_integration_shuffles_its_base_at_most_twice_without_broadcasts(spark, small_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    loaded = [source.rows for source in load_sources(Workspace(spark), small_data).values()]
+    merged = integration.integrate(integration.Sources(*loaded, read_table(spark, small_data, FALLBACK_PANEL)))
+    above_the_base = plan_of(merged).partition("Scan ")[0]
+    assert above_the_base.count("Exchange hashpartitioning") == 2
+
+
+def test_a_file_with_one_row_group_is_spread_however_many_splits_it_has(spark, small_data, configure):
+    size = Path(small_data, "crop_panel.parquet").stat().st_size
+    configure({"spark.sql.files.maxPartitionBytes": str(size // spark.sparkContext.defaultParallelism)})
+    filled = runtime.spread(read_panel(spark, small_data)).groupBy(F.spark_partition_id()).count()
+    assert filled.count() == spark.sparkContext.defaultParallelism
+
+
 def test_only_counted_small_lookups_are_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
@@ -109,6 +136,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert set(folder.glob("rdd-*")) - before and stored.count() == 3
 
 
+def test_scratch_tables_last_until_their_block_ends(spark):
+    kept = runtime.store(spark.range(2))
+    with runtime.scratch_tables(spark) as store:
+        table = store(spark.range(3))
+        files = [Path(urlparse(name).path) for name in table.inputFiles()]
+        assert table.count() == 3
+    assert not any(path.exists() for path in files) and kept.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert runtime.scratch_path(cluster({"spark.checkpoint.dir": "hdfs:///shared"})).startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from yieldframe.domain import KEY, MEASURES
 from yieldframe.functions.numeric import all_present, count_true, percent
 from yieldframe.operators.joins import lookup_join
+from yieldframe.runtime import union_all
 
 # The integrated table's columns in order, with the type and meaning of each.
 DATA_DICTIONARY = {
@@ -80,7 +81,8 @@ def merge_sources(sources: Sources, within: Sequence[str] = ()) -> DataFrame:
     merged = sources.production if exported else sources.fallback
     if merged is None:
         raise ValueError("Integration needs a production export or a fallback panel.")
-    for context in (sources.indicators, sources.rainfall, sources.hydrology, sources.anomalies):
+    by_country = _as_one([sources.indicators, sources.rainfall, sources.hydrology], [*within, "country", "year"])
+    for context in (by_country, sources.anomalies):
         if context is not None:
             merged = fill_from(merged, context, [name for name in (*within, *KEY) if name in context.columns])
     if exported and sources.fallback is not None:
@@ -98,6 +100,21 @@ def merge_sources(sources: Sources, within: Sequence[str] = ()) -> DataFrame:
     return labelled.select(*within, *DATA_DICTIONARY, *flags)
 
 
+def _as_one(contexts: Sequence[DataFrame | None], keys: Sequence[str]) -> DataFrame | None:
+    """Merge sources with the same keys, so that the much larger base is joined once. The earlier source wins."""
+    present = [context for context in contexts if context is not None]
+    names = [name for name in DATA_DICTIONARY if name not in keys and any(name in each.columns for each in present)]
+    if not names:
+        return None
+
+    def widened(rank: int, context: DataFrame) -> DataFrame:
+        values = (F.col(name) if name in context.columns else F.lit(None).alias(name) for name in names)
+        return context.select(*keys, F.lit(rank).alias("rank"), *values)
+
+    firsts = (F.min_by(name, F.when(F.isnotnull(name), F.col("rank"))).alias(name) for name in names)
+    return union_all(widened(*ranked) for ranked in enumerate(present)).groupBy(*keys).agg(*firsts)
+
+
 def integrate(sources: Sources, within: Sequence[str] = ()) -> DataFrame:
     """The integrated table, with the columns of ``DATA_DICTIONARY``.
 

@@ -1,6 +1,6 @@
 """Build, publish and audit the integrated table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import partial
@@ -11,16 +11,32 @@ from pyspark.sql import functions as F
 
 from yieldframe.domain import DATA_COLUMNS, KEY, MEASURES, ROW_ID, STAPLES
 from yieldframe.operators import integration, quality
-from yieldframe.operators.joins import lookup_join, measured
+from yieldframe.operators.joins import measured
 from yieldframe.operators.rows import first_per_key, keyed_rows
 from yieldframe.plans import ingestion
 from yieldframe.plans.workspace import INTEGRATED, Workspace
-from yieldframe.runtime import in_parallel, materialize, small_table, spread, union_all
-from yieldframe.sources import anomalies, catalogue, indicators, production, stations, tables
+from yieldframe.runtime import in_parallel, materialize, small_table, union_all
+from yieldframe.sources import anomalies, tables
 from yieldframe.sources.catalogue import CACHE, LOCAL_FILE, SOURCES
+from yieldframe.sources.storage import Folder
 from yieldframe.sources.versions import LATEST, VersionedTable, version_tag
 
 BUILD_MOMENTS = (datetime(2010, 1, 1), datetime(2020, 1, 1), datetime(2027, 1, 1))
+SOURCE_TABLES = {
+    "fao": tables.CROP_EXPORT,
+    "world_bank": tables.INDICATOR_PAYLOADS,
+    "nasa": tables.LANDED_FILES,
+    "noaa": tables.STATION_RAINFALL,
+    "usgs": tables.HYDROLOGY_READINGS,
+}
+# What every published build says about its sources and columns.
+DESCRIPTIONS = {
+    "source_catalogue": {key: asdict(source) for key, source in SOURCES.items()},
+    "data_dictionary": [
+        {"column": name, "type": kind, "description": meaning}
+        for name, (kind, meaning) in integration.DATA_DICTIONARY.items()
+    ],
+}
 
 _COVERAGE = "row_count bigint, country_count bigint, crop_count bigint, year_min int, year_max int"
 
@@ -45,17 +61,10 @@ def load_sources(
         "noaa": lambda: materialize(ingestion.ingest_station_rainfall(spark, data_dir)),
         "usgs": lambda: materialize(ingestion.ingest_hydrology(spark, data_dir)),
     }
-    inputs = {
-        "fao": tables.CROP_EXPORT,
-        "world_bank": tables.INDICATOR_PAYLOADS,
-        "nasa": tables.LANDED_FILES,
-        "noaa": tables.STATION_RAINFALL,
-        "usgs": tables.HYDROLOGY_READINGS,
-    }
     caches = {"world_bank": ingestion.INDICATOR_CACHE, "nasa": ingestion.ANOMALY_CACHE}
 
     def load(key: str) -> Loaded:
-        if key not in skip and (path := tables.locate(spark, data_dir, inputs[key])):
+        if key not in skip and (path := tables.locate(spark, data_dir, SOURCE_TABLES[key])):
             return Loaded(readers[key](), LOCAL_FILE, path)
         if key not in skip and key in caches and workspace.tables.has(f"{caches[key]}.parquet"):
             return Loaded(readers[key](), CACHE, f"{workspace.tables.path}/{caches[key]}.parquet")
@@ -64,6 +73,13 @@ def load_sources(
     return dict(zip(SOURCES, in_parallel(spark, [partial(load, key) for key in SOURCES])))
 
 
+def source_fingerprints(spark: SparkSession, data_dir: str) -> dict[str, list[int | None]]:
+    """By location, figures that change with any file of a table that the integration reads."""
+    located = (tables.locate(spark, data_dir, table) for table in (*SOURCE_TABLES.values(), tables.FALLBACK_PANEL))
+    paths = [path for path in located if path]
+    return dict(zip(paths, in_parallel(spark, [Folder(spark, path).fingerprint for path in paths])))
+
+
 def run_integration(
     workspace: Workspace,
     data_dir: str,
@@ -83,15 +99,7 @@ def run_integration(
         return table, quality_document(table)
 
     (integrated, report), lineage = in_parallel(spark, [build, lambda: _lineage(loaded, run_time)])
-    documents = {
-        "source_catalogue": {key: asdict(source) for key, source in SOURCES.items()},
-        "data_dictionary": [
-            {"column": name, "type": kind, "description": meaning}
-            for name, (kind, meaning) in integration.DATA_DICTIONARY.items()
-        ],
-        "lineage": lineage,
-        "quality_report": report,
-    }
+    documents = {**DESCRIPTIONS, "lineage": lineage, "quality_report": report}
     VersionedTable(workspace.published / INTEGRATED).publish(integrated, version_tag(run_time), documents)
     return integrated
 
@@ -106,35 +114,6 @@ def integrate_on_fallback_base(spark: SparkSession, data_dir: str, output_dir: s
     return run_integration(Workspace(spark, output_dir), data_dir, skip=["fao"])
 
 
-def integrate_files(files: DataFrame, fallback: DataFrame | None = None, crops: Sequence[str] = STAPLES) -> DataFrame:
-    """An integrated table per drop of landed files, from the file chosen for each of its sources.
-
-    A drop without a usable production file gives no rows.
-    """
-    chosen = measured(catalogue.choose_files(files).dropna(subset="file_id").select("file_id", "drop_id"))
-
-    def standardised(source_key: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        bodies = files.where(F.col("source_key") == source_key).select("file_id", "body")
-        rows = read(spread(bodies).join(chosen, "file_id", "left_semi"))
-        return materialize(lookup_join(rows, chosen, ["file_id"]).drop("file_id"))
-
-    readers = {
-        "fao": lambda bodies: production.read_production_files(bodies, crops).rows,
-        "world_bank": lambda bodies: indicators.indicators_by_file(indicators.read_indicator_files(bodies).rows),
-        "nasa": lambda bodies: anomalies.read_anomaly_files(bodies).rows,
-        "noaa": lambda bodies: stations.read_rainfall_files(bodies).rows,
-        "usgs": lambda bodies: stations.read_hydrology_files(bodies).rows,
-    }
-    found = in_parallel(files.sparkSession, [partial(standardised, *reader) for reader in readers.items()])
-    return integration.integrate(integration.Sources(*found, fallback), within=["drop_id"])
-
-
-def integrate_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the integrated table would be for each user's own drop of files, all in one job."""
-    fallback = tables.read_table(spark, data_dir, tables.FALLBACK_PANEL, missing_ok=True)
-    return integrate_files(tables.read_table(spark, data_dir, tables.LANDED_FILES), fallback)
-
-
 def source_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each standardised source covers. The JSON report adds status, columns, location and time."""
     workspace = Workspace(spark, output_dir)
@@ -235,7 +214,11 @@ def _lineage(loaded: Mapping[str, Loaded], captured_at: datetime) -> list[dict[s
     present = {key: source.rows for key, source in loaded.items() if source.rows is not None}
     extents = [quality.coverage(rows).select(F.lit(key).alias("key"), F.struct("*")) for key, rows in present.items()]
     covered = {key: extent.asDict() for key, extent in union_all(extents).collect()} if extents else {}
-    nothing = {"row_count": 0, "country_count": None, "crop_count": None, "year_min": None, "year_max": None}
+
+    def nothing(key: str) -> dict[str, int | None]:
+        counts = {"country_count": None if key == "nasa" else 0, "crop_count": 0 if key == "fao" else None}
+        return {"row_count": 0, **counts, "year_min": None, "year_max": None}
+
     return [
         {
             "source_key": key,
@@ -243,7 +226,7 @@ def _lineage(loaded: Mapping[str, Loaded], captured_at: datetime) -> list[dict[s
             "location": source.location,
             "captured_at": captured_at.isoformat(),
             "columns": present[key].columns if key in present else [],
-            "coverage": covered.get(key, nothing),
+            "coverage": covered.get(key, nothing(key)),
         }
         for key, source in loaded.items()
     ]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.runtime import materialize
+from yieldframe.runtime import small_table, store
 from yieldframe.sources.landed import read_folder
 
 
@@ -21,6 +21,7 @@ class Source:
 
 LOCAL_FILE = "local_file"
 CACHE = "cache"
+ONLY_DROP = 1
 
 SOURCES = {
     "fao": Source(
@@ -83,5 +84,8 @@ def read_drop(spark: SparkSession, folder: str) -> DataFrame:
     by_name = F.map_from_arrays(F.lit(list(source_keys)), F.lit(list(source_keys.values())))
     parent, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (-2, -1))
     source_key = F.try_element_at(by_name, name)
-    described = {"drop_id": F.lit(1), "source_key": source_key, "folder": parent, "file_name": name}
-    return materialize(read_folder(spark, folder).withColumns(described).dropna(subset="source_key"))
+    described = {"drop_id": F.lit(ONLY_DROP), "source_key": source_key, "folder": parent, "file_name": name}
+    is_header = (source_key != "nasa") | F.col("line").ilike("year%")
+    files = read_folder(spark, folder, is_header).withColumns(described).dropna(subset="source_key")
+    # A row without a file keeps the drop known when it has none.
+    return store(files.unionByName(small_table(spark, [(ONLY_DROP,)], "drop_id bigint"), allowMissingColumns=True))

@@ -24,18 +24,22 @@ def indicator_records(payloads: DataFrame) -> DataFrame:
     """One row per usable record of the ``[meta, [record, ...]]`` bodies, with its ``position`` in the list.
 
     Malformed bodies, list elements that are not records, aggregate regions and records without a
-    country or year are skipped.
+    country or year are skipped. Of a key that an object repeats, the last value counts.
     """
+    # Without this setting the parser takes a repeated key, which is valid JSON, for a malformed body.
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def field(path: str) -> Column:
         return F.try_variant_get("record", f"$.{path}", "string")
 
-    # The parser stops after one JSON value. It reaches the sentinel only if that value is the whole body.
-    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
-    whole = F.try_variant_get("document", "$[1]", "string") == "end"
+    # The parser stops after one JSON value. It reaches the sentinel only if that value is the whole body, and no body
+    # can imitate a sentinel that is its own digest.
+    sentinel = F.md5("body")
+    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), sentinel, F.lit('"]')))
+    whole = F.try_variant_get("document", "$[1]", "string") == F.col("sentinel")
     listed = F.when(whole, F.try_variant_get("document", "$[0][1]", "array<variant>"))
     records = (
-        compute_once(payloads, {"document": document})
+        compute_once(payloads, {"document": document, "sentinel": sentinel})
         .select("payload_id", "indicator", "fetched_at", F.posexplode(listed).alias("position", "record"))
         .where(~field("region.value").eqNullSafe("Aggregates"))
     )
@@ -94,4 +98,5 @@ def indicators_by_file(lines: DataFrame, indicators: Mapping[str, str] = INDICAT
     place = F.when(F.isnotnull("value"), F.col("line_no"))
     firsts = (F.min_by("value", F.when(F.col("key") == name, place)).alias(name) for name in indicators.values())
     keyed = lines.withColumn("key", text.name_key(F.col("indicator_name")))
-    return keyed.groupBy("file_id", "country", "year").agg(F.min("country_code").alias("country_code"), *firsts)
+    code, lines = F.min("country_code").alias("country_code"), F.count_distinct("line_no").alias("line_count")
+    return keyed.groupBy("file_id", "country", "year").agg(code, *firsts, lines)

@@ -1,4 +1,4 @@
-"""Read a table of small CSV files, each with its own header, in one Spark job.
+"""Read a table of CSV files, each with its own header, in one Spark job.
 
 Spark's CSV reader applies one column order to all files. Here a file is a row with a ``file_id`` and a
 ``body``; its header is resolved once with array functions and then travels with its lines.
@@ -7,18 +7,20 @@ Spark's CSV reader applies one column order to all files. Here a file is a row w
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from yieldframe.functions.text import empty_to_null, name_key, number, trim
 from yieldframe.operators.columns import compute_once
 from yieldframe.operators.ordering import with_position
-from yieldframe.runtime import small_table, union_all
+from yieldframe.runtime import materialize, small_table, store, union_all
 from yieldframe.sources.headers import HEADER_ALIASES
 from yieldframe.sources.storage import Folder
 from yieldframe.sources.tables import coerce
 
+PART_LINES = 5_000
+
 _CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
@@ -29,13 +31,40 @@ class Ingested(NamedTuple):
     rejected: DataFrame
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder as ``file_id``, ``path`` and ``body``, numbered from 1 by path."""
+def read_folder(spark: SparkSession, folder: str, is_header: Column | None = None) -> DataFrame:
+    """The CSV files under a folder as ``file_id``, numbered from 1 by ``path``, ``body`` and ``lines_before``.
+
+    Tasks read a large file side by side, and it comes as several rows of up to ``PART_LINES`` lines that each open
+    with its header. That is its first line that is not blank, or the first whose ``path`` and ``line`` meet
+    ``is_header``.
+    """
     if Folder(spark, folder).is_empty():
-        return small_table(spark, [], "file_id bigint, path string, body string")
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(folder)
-    texts = files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
-    return with_position(texts, [], ["path"], "file_id").selectExpr("file_id + 1 AS file_id", "path", "body")
+        return small_table(spark, [], "file_id bigint, path string, body string, lines_before bigint")
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+    filled, place = trim(F.col("line")) != "", ["path", "split", "part"]
+    heading = filled if is_header is None else filled & is_header
+    parts = store(
+        lines.groupBy("path", "split", F.expr(f"at div {PART_LINES}").alias("part")).agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("at", "line")))["line"], "\n").alias("text"),
+            F.count_if(filled).alias("lines"),
+            F.min_by("line", F.when(heading, F.col("at"))).alias("header"),
+        )
+    )
+    earlier = Window.partitionBy("path").orderBy("split", "part").rowsBetween(Window.unboundedPreceding, -1)
+    numbers = with_position(materialize(parts.select("path").distinct()), [], ["path"], "number")
+    leads = parts.join(numbers, "path").select(
+        *place,
+        (F.col("number") + 1).alias("file_id"),
+        F.first("header", ignorenulls=True).over(earlier).alias("lead"),
+        F.greatest(F.sum("lines").over(earlier) - 1, F.lit(0)).alias("lines_before"),
+    )
+    body = F.concat_ws("\n", "lead", "text", F.lit("")).alias("body")
+    return parts.join(leads, place).select("file_id", "path", body, "lines_before")
 
 
 def body_text() -> Column:
@@ -98,7 +127,8 @@ def data_lines(opened: DataFrame, faults: Mapping[str, Column]) -> Ingested:
     for description, found in faults.items():
         reason = reason.when(found, description)
     lines = opened.select("*", F.posexplode(F.when(reason.isNull(), F.col("lines"))).alias("line_no", "line"))
-    rows = compute_once(lines.drop("lines"), {"line_no": F.col("line_no") + 1, "cells": _cells(F.col("line"))})
+    first = F.col("lines_before") + 1 if "lines_before" in opened.columns else 1
+    rows = compute_once(lines.drop("lines"), {"line_no": F.col("line_no") + first, "cells": _cells(F.col("line"))})
     return Ingested(rows, opened.select("file_id", reason.alias("reason")).dropna(subset="reason"))
 
 

@@ -1,7 +1,7 @@
 """A published table: a latest copy that each build replaces, and tagged versions that never change."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -32,6 +32,7 @@ class VersionedTable:
     """
 
     folder: Folder
+    order: Sequence[str] = PUBLISHED_ORDER
 
     def publish(self, df: DataFrame, tag: str, reports: Mapping[str, Any]) -> bool:
         """Store a build under ``tag`` and make it the latest. A tag that is already there is left alone.
@@ -45,7 +46,7 @@ class VersionedTable:
             return False
         listing = [{"column": name, "type": kind} for name, kind in df.dtypes]
         writes = [
-            partial(latest.write_csv, "rows", df, PUBLISHED_ORDER),
+            partial(latest.write_csv, "rows", df, self.order),
             partial(version.write_table, "rows", df),
             partial(latest.write_document, "schema", listing),
             *(partial(copy.write_document, *report) for report in reports.items() for copy in (version, latest)),
