@@ -6,8 +6,10 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tests.support import frame, panel, tuples
 from yieldframe.domain import CLIMATE
@@ -77,11 +79,12 @@ def by_definition(model: list[dict], rows: dict[str, np.ndarray]) -> tuple[dict[
     return values, worth(frozenset()), worth(frozenset(rows))
 
 
-@pytest.mark.parametrize("copies", [1, 10])
-def test_repeated_features_single_leaves_and_values_on_a_threshold(spark, copies):
+@pytest.mark.parametrize("copies, block_nodes", [(1, trees.BLOCK_NODES), (10, trees.BLOCK_NODES), (1, 1)])
+def test_repeated_features_single_leaves_and_values_on_a_threshold(spark, monkeypatch, copies, block_nodes):
+    monkeypatch.setattr(trees, "BLOCK_NODES", block_nodes)
     cases = [{"temperature": t, "rainfall": r} for t, r in ((5.0, 500.0), (20.0, 501.0), (30.0, 900.0))] * copies
     rows = panel(spark, *cases).coalesce(1)
-    model = trees.load_ensembles(frame(spark, SAVED_TREES, SMALL_MODEL), CLIMATE)["small"]
+    model = trees.load_models(frame(spark, SAVED_TREES, SMALL_MODEL), CLIMATE)["small"]
     explained = shapley.with_attributions(rows, model, vector(CLIMATE)).toPandas()
 
     values, base, predictions = by_definition(SMALL_MODEL, {name: explained[name].to_numpy() for name in CLIMATE})
@@ -117,13 +120,33 @@ def test_importance_is_the_mean_absolute_attribution(spark, odd_data, tmp_path):
     assert [row.feature for row in written] == [row.feature for row in ranking]
 
 
-def test_models_that_cannot_be_used_are_refused(spark, monkeypatch):
-    table = frame(spark, SAVED_TREES, SMALL_MODEL)
+def test_a_model_that_tests_an_unknown_feature_is_refused(spark):
+    model = trees.load_models(frame(spark, SAVED_TREES, SMALL_MODEL), ["temperature"])["small"]
     with pytest.raises(ValueError, match="rainfall"):
-        trees.load_ensembles(table, ["temperature"])
-    monkeypatch.setattr(trees, "MAX_NODES", 5)
-    with pytest.raises(ValueError, match="8 nodes"):
-        trees.load_ensembles(table, CLIMATE)
+        model.with_prediction(panel(spark, {}), vector(["temperature"]))
+
+
+def test_many_small_blocks_give_what_one_block_gives(spark, small_data, monkeypatch):
+    rows = panel(spark, {}, {"crop": "rice", "temperature": 31.0}, {"crop": "oats", "rainfall": 90.0})
+
+    def explain() -> tuple[int, float, np.ndarray]:
+        model = load_saved_model(spark, small_data, "sampled_boosting")
+        found = shapley.with_attributions(rows, model, saved_feature_vector()).orderBy("row_id").toPandas()
+        return len(model.loaders), shapley.base_value(model), np.c_[np.stack(found.attributions), found.prediction]
+
+    one, base, whole = explain()
+    nodes = len(next(load_saved_model(spark, small_data, "sampled_boosting").blocks()).feature)
+    monkeypatch.setattr(trees, "BLOCK_NODES", nodes // 3)
+    several, summed_base, summed = explain()
+    assert (one, summed_base) == (1, pytest.approx(base)) and several > 3
+    np.testing.assert_allclose(summed, whole, atol=1e-12)
+
+
+def test_pruning_keeps_a_whole_tree_without_unreachable_nodes():
+    nodes = pa.array(TWICE_ON_A_PATH, to_arrow_type(SAVED_TREES.schema["nodes"].dataType.elementType))
+    shape = [(node["feature"], node["left_node"], node["right_node"]) for node in trees.prune(nodes, 6).to_pylist()]
+    assert shape == [("temperature", 2, 1), (None,) * 3, ("rainfall", 3, 4), (None,) * 3, (None,) * 3]
+    assert len(trees.prune(nodes, 11)) == 1
 
 
 def test_statistical_requests_need_no_saved_model(spark, small_data, tmp_path):

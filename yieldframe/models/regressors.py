@@ -1,8 +1,11 @@
 """The three yield regressors, trained by MLlib, and their storage."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
@@ -10,16 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldframe.domain import SEED, TARGET
+from yieldframe.functions.arrays import vector
 from yieldframe.functions.numeric import at_least
-from yieldframe.models.trees import TreeEnsemble, load_ensembles
-from yieldframe.runtime import choose, scratch_path
+from yieldframe.models import trees
+from yieldframe.runtime import choose, scratch_path, store, union_all
 from yieldframe.sources.storage import Folder
+from yieldframe.sources.tables import SAVED_TREES
+
+Regressor = RandomForestRegressionModel | GBTRegressionModel
 
 FOREST, BOOSTING = "forest", "boosting"
 VECTOR = "feature_vector"
+# MLlib cannot grow deeper trees, so this is what an unlimited depth comes to.
+DEEPEST_TREE = 30
+FEWEST_TREES_PER_FIT = 10
 
-_DEEPEST_TREE = 30
-_MODEL_CLASSES = {FOREST: RandomForestRegressionModel, BOOSTING: GBTRegressionModel}
+_ESTIMATORS = {FOREST: RandomForestRegressor, BOOSTING: GBTRegressor}
 
 
 @dataclass(frozen=True)
@@ -37,19 +46,31 @@ class Settings:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        choose(_MODEL_CLASSES, self.family, "model family")
+        choose(_ESTIMATORS, self.family, "model family")
 
     def limited(self, trees: int, max_depth: int) -> "Settings":
         """The same model with no more than so many trees of such depth."""
         return replace(self, trees=min(self.trees, trees), max_depth=min(self.max_depth or max_depth, max_depth))
 
+    def parts(self) -> list["Settings"]:
+        """The fits that make up this model. The driver holds all trees of a fit, so deep forests take several."""
+        depth = DEEPEST_TREE if self.max_depth is None else self.max_depth
+        step = max(FEWEST_TREES_PER_FIT, trees.BLOCK_NODES >> (depth + 1)) if self.family == FOREST else self.trees
+        grown = range(0, self.trees, step)
+        return [replace(self, trees=min(step, self.trees - before), seed=self.seed + before) for before in grown]
+
+    @property
+    def needs_pruning(self) -> bool:
+        """MLlib has no smallest size for a split beyond twice that of a leaf; pruning gives the same trees."""
+        return (self.min_split or 0) > 2 * (self.min_leaf or 1)
+
     def estimator(self) -> RandomForestRegressor | GBTRegressor:
         """The MLlib estimator with these settings."""
         common = {
             "featuresCol": VECTOR,
             "labelCol": TARGET,
             "predictionCol": "_raw",
-            "maxDepth": _DEEPEST_TREE if self.max_depth is None else self.max_depth,
+            "maxDepth": DEEPEST_TREE if self.max_depth is None else self.max_depth,
             "minInstancesPerNode": self.min_leaf or 1,
             "subsamplingRate": self.row_share or 1.0,
             "featureSubsetStrategy": "all" if self.feature_share in (None, 1) else str(self.feature_share),
@@ -67,13 +88,6 @@ MODELS = {
     "sampled_boosting": Settings(BOOSTING, 150, 10, learning_rate=0.1, row_share=0.8, feature_share=0.8),
 }
 
-# The same models with fewer and shallower trees, for a first look. They still learn from all rows.
-QUICK_MODELS = {
-    "random_forest": MODELS["random_forest"].limited(8, 6),
-    "gradient_boosting": MODELS["gradient_boosting"].limited(6, 4),
-    "sampled_boosting": MODELS["sampled_boosting"].limited(5, 5),
-}
-
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the feature vector that MLlib reads, unless it is there already.
@@ -86,63 +100,93 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class YieldModel:
-    """A trained regressor with the ordered features and the settings that it was trained with."""
+    """A trained regressor with the ordered features and the settings that it was trained with.
+
+    ``grown`` is MLlib's own model as long as that is all of it, as in most of the many fits of a search. A model that
+    was pruned, grown in parts or saved is a stored table of trees instead. With an unlimited depth, ``depth_reached``
+    tells how deep the trees grew.
+    """
 
-    regressor: RandomForestRegressionModel | GBTRegressionModel
+    grown: Regressor | DataFrame
     features: Sequence[str]
     settings: Settings
+    depth_reached: int | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], settings: Settings) -> "YieldModel":
         """Train on all of ``rows``."""
-        return cls(settings.estimator().fit(assemble(rows, features)), features, settings)
+        parts, tables, depths = settings.parts(), [], []
+        for part in parts:
+            regressor = part.estimator().fit(assemble(rows, features))
+            depths += [tree.depth for tree in regressor.trees] if settings.max_depth is None else []
+            if len(parts) > 1 or settings.needs_pruning:
+                first_tree = len(tables) * parts[0].trees
+                tables.append(store(_tree_table(rows.sparkSession, regressor, features, settings, first_tree)))
+        if DEEPEST_TREE in depths:
+            logging.getLogger(__name__).warning("Trees of unlimited depth were stopped at depth %d.", DEEPEST_TREE)
+        return cls(union_all(tables) if tables else regressor, features, settings, max(depths, default=None))
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted yield, which is never negative."""
-        assembled = assemble(df, self.features)
-        # MLlib has no smallest size for a split beyond twice that of a leaf; pruning gives the same trees.
-        if (self.settings.min_split or 0) > 2 * (self.settings.min_leaf or 1):
-            pruned = self.ensemble(df.sparkSession).pruned(self.settings.min_split)
-            scored = assembled.withColumn("_raw", pruned.prediction(vector_to_array(F.col(VECTOR))))
+        if isinstance(self.grown, DataFrame):
+            vectors = vector_to_array(F.col(VECTOR)) if VECTOR in df.columns else vector(self.features)
+            scored = self.trees(df.sparkSession).with_prediction(df, vectors, "_raw")
         else:
-            scored = self.regressor.transform(assembled)
+            scored = self.grown.transform(assemble(df, self.features))
         added = [column for column in scored.columns if column not in df.columns]
         return scored.withColumn(name, at_least(F.col("_raw"), 0)).drop(*added)
 
-    def ensemble(self, spark: SparkSession) -> TreeEnsemble:
-        """The model's trees with their covers, read from the node table that MLlib saves."""
-        path = scratch_path(spark)
-        self.regressor.save(path)
-        is_split = F.col("leftChild") >= 0
-        node = F.struct(
-            "id",
-            F.when(is_split, F.get(F.lit(list(self.features)), F.col("split.featureIndex"))).alias("feature"),
-            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            F.col("leftChild").alias("left_node"),
-            F.col("rightChild").alias("right_node"),
-            F.col("prediction").alias("leaf_value"),
-            F.col("rawCount").alias("cover"),
-        )
-        weights = self.regressor.treeWeights
-        if self.settings.family == FOREST:
-            weights = [1 / len(weights)] * len(weights)
-        trees = (
-            spark.read.parquet(f"{path}/data")
-            .select(F.col("treeID").alias("tree_id"), "nodeData.*")
-            .groupBy("tree_id")
-            .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-            .withColumns({"model": F.lit(self.settings.family), "weight": F.get(F.lit(weights), "tree_id")})
-        )
-        return load_ensembles(trees, self.features)[self.settings.family]
+    def trees(self, spark: SparkSession) -> trees.TreeModel:
+        """The trees, with their covers, that ``predict`` adds up."""
+        return trees.load_models(self._table(spark), self.features)[self.settings.family]
 
     def save(self, folder: Folder) -> None:
-        """Store the regressor and, last, its feature list and settings."""
-        self.regressor.write().overwrite().save((folder / "regressor").path)
-        folder.write_document("model", {"features": list(self.features), "settings": asdict(self.settings)})
+        """Store the trees, in the layout of models from an outside trainer, and last the features and settings."""
+        folder.write_table("trees", self._table(folder.spark))
+        described = {"features": list(self.features), "depth_reached": self.depth_reached}
+        folder.write_document("model", {**described, "settings": asdict(self.settings)})
 
     @classmethod
     def load(cls, folder: Folder) -> "YieldModel":
         """The model that ``save`` stored."""
         document = folder.document("model")
-        settings = Settings(**document["settings"])
-        return cls(_MODEL_CLASSES[settings.family].load((folder / "regressor").path), document["features"], settings)
+        stored = folder.table("trees", SAVED_TREES.schema)
+        return cls(stored, document["features"], Settings(**document["settings"]), document["depth_reached"])
+
+    def _table(self, spark: SparkSession) -> DataFrame:
+        if isinstance(self.grown, DataFrame):
+            return self.grown
+        return _tree_table(spark, self.grown, self.features, self.settings)
+
+
+def _tree_table(
+    spark: SparkSession, regressor: Regressor, features: Sequence[str], settings: Settings, first_tree: int = 0
+) -> DataFrame:
+    """A row per tree of one fit, from the node table that MLlib saves, pruned if the settings ask for it."""
+    path, min_split = scratch_path(spark), settings.min_split
+    regressor.save(path)
+    split = {
+        "feature": F.get(F.lit(list(features)), F.col("split.featureIndex")),
+        "threshold": F.get("split.leftCategoriesOrThreshold", 0),
+        "left_node": F.col("leftChild"),
+        "right_node": F.col("rightChild"),
+    }
+    node = F.struct(
+        *(F.when(F.col("leftChild") >= 0, value).alias(name) for name, value in split.items()),
+        F.col("prediction").alias("leaf_value"),
+        F.col("rawCount").alias("cover"),
+    )
+
+    @F.arrow_udf(SAVED_TREES.schema["nodes"].dataType)
+    def pruned(batch: pa.Array) -> pa.Array:
+        kept = [trees.prune(tree.values, min_split) for tree in batch]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)], dtype=np.int32), pa.concat_arrays(kept))
+
+    weights = [1 / settings.trees] * settings.trees if settings.family == FOREST else regressor.treeWeights
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").groupBy("treeID")
+    return nodes.agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes")).select(
+        (F.col("treeID") + first_tree).cast("bigint").alias("tree_id"),
+        F.lit(settings.family).alias("model"),
+        F.get(F.lit(weights), "treeID").alias("weight"),
+        (pruned("nodes") if settings.needs_pruning else F.col("nodes")).alias("nodes"),
+    )

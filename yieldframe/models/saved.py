@@ -9,7 +9,7 @@ from yieldframe.domain import CLIMATE, TARGET
 from yieldframe.functions.arrays import vector
 from yieldframe.functions.climate import crop_interactions
 from yieldframe.functions.numeric import all_present
-from yieldframe.models.trees import TreeEnsemble, load_ensembles
+from yieldframe.models.trees import TreeModel, load_models
 from yieldframe.operators.features import CROP_FEATURES
 from yieldframe.operators.rows import within_bounds
 from yieldframe.runtime import choose, spread
@@ -20,12 +20,12 @@ SCORING_INPUTS = ("crop", *CLIMATE)
 SAVED_FEATURES = (*CLIMATE, *CROP_FEATURES)
 
 
-def load_saved_models(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> dict[str, TreeEnsemble]:
+def load_saved_models(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> dict[str, TreeModel]:
     """All saved models by name."""
-    return load_ensembles(read_table(spark, data_dir, SAVED_TREES, missing_ok), SAVED_FEATURES)
+    return load_models(read_table(spark, data_dir, SAVED_TREES, missing_ok), SAVED_FEATURES)
 
 
-def load_saved_model(spark: SparkSession, data_dir: str, name: str) -> TreeEnsemble:
+def load_saved_model(spark: SparkSession, data_dir: str, name: str) -> TreeModel:
     """One saved model; an unknown name is an error."""
     return choose(load_saved_models(spark, data_dir), name, "model")
 
@@ -45,11 +45,12 @@ def checkable_rows(df: DataFrame) -> DataFrame:
     return spread(df.where(F.isnotnull("crop") & within_bounds([*CLIMATE, TARGET])))
 
 
-def with_predictions(df: DataFrame, models: Mapping[str, TreeEnsemble]) -> tuple[DataFrame, dict[str, str]]:
+def with_predictions(df: DataFrame, models: Mapping[str, TreeModel]) -> tuple[DataFrame, dict[str, str]]:
     """``df`` with a prediction column for each model, and the name of each model's column."""
     columns = {name: f"prediction_{position}" for position, name in enumerate(models)}
-    predictions = {columns[name]: model.prediction(F.col("_features")) for name, model in models.items()}
-    return df.withColumn("_features", saved_feature_vector()).withColumns(predictions).drop("_features"), columns
+    for name, model in models.items():
+        df = model.with_prediction(df, saved_feature_vector(), columns[name])
+    return df, columns
 
 
 def stack_predictions(scored: DataFrame, columns: Mapping[str, str]) -> DataFrame:

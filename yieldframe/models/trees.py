@@ -1,7 +1,9 @@
 """Tree ensembles held as plain arrays, whichever trainer made them, and their use on whole tables."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.arrays import as_matrix
+from yieldframe.runtime import store
 
-# Every task gets a copy of the model, at 40 bytes a node.
-MAX_NODES = 10_000_000
+# Every task gets a copy of one block of trees at a time, at 48 bytes a node.
+BLOCK_NODES = 2_000_000
 LEAF = -1
 
 
@@ -56,23 +59,74 @@ class TreeEnsemble:
             total += weight * self.value.take(node)
         return total
 
-    def pruned(self, min_split: int) -> "TreeEnsemble":
-        """The trees that growth would have given had it not split nodes of fewer than ``min_split`` rows."""
-        stop = self.cover < min_split
-        itself = np.arange(len(stop))[:, None]
-        return replace(
-            self, feature=np.where(stop, LEAF, self.feature), children=np.where(stop[:, None], itself, self.children)
-        )
-
-
-def load_ensembles(trees: DataFrame, features: Sequence[str]) -> dict[str, TreeEnsemble]:
-    """The models in a table of one tree per row, by name. Their features are matched to ``features`` by name."""
-    nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
-    if nodes > MAX_NODES:
-        raise ValueError(f"The models have {nodes} nodes; load at most {MAX_NODES} at a time.")
-    table = trees.toArrow()
-    names = sorted(pc.unique(table["model"]).to_pylist())
-    return {name: to_ensemble(table.filter(pc.equal(table["model"], name)), features) for name in names}
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A model of any size, as blocks of trees that are loaded one at a time and whose results add up."""
+
+    features: tuple[str, ...]
+    loaders: Sequence[Callable[[], TreeEnsemble]]
+
+    def blocks(self) -> Iterator[TreeEnsemble]:
+        """Each block in turn."""
+        return (load() for load in self.loaders)
+
+    def with_prediction(self, df: DataFrame, vectors: Column, name: str = "prediction") -> DataFrame:
+        """Add the prediction for each row's vector of ``features``; null for a null vector."""
+        return self.add_up(df, lambda block: {name: block.prediction(vectors)})
+
+    def add_up(self, df: DataFrame, shares: Callable[[TreeEnsemble], Mapping[str, Column]]) -> DataFrame:
+        """Add columns of numbers, or of arrays of numbers, that are the sums of all blocks' ``shares``.
+
+        The running sums are stored between blocks, so that no task holds more than one.
+        """
+        blocks = self.blocks()
+        df = df.withColumns(dict(shares(next(blocks))))
+        for block in blocks:
+            arrays = {name for name, kind in df.dtypes if kind.startswith("array")}
+            sums = {
+                name: F.zip_with(name, share, lambda a, b: a + b) if name in arrays else F.col(name) + share
+                for name, share in shares(block).items()
+            }
+            df = store(df).withColumns(sums)
+        return df
+
+
+def load_models(trees: DataFrame, features: Sequence[str]) -> dict[str, TreeModel]:
+    """The models in a stored table of one tree per row, by name. Their features are matched to ``features`` by name.
+
+    Small models are read at once. Larger ones stay in the table, from which each use reads them block by block.
+    """
+    sizes = sorted(trees.select("model", "tree_id", F.size("nodes")).collect())
+    whole = trees.toArrow() if sum(size for *_, size in sizes) <= BLOCK_NODES else None
+
+    def load(model: str, tree_ids: list[int]) -> TreeEnsemble:
+        if whole is not None:
+            return to_ensemble(whole.filter(pc.equal(whole["model"], model)), features)
+        block = trees.where((F.col("model") == model) & F.col("tree_id").between(tree_ids[0], tree_ids[-1]))
+        return to_ensemble(block.toArrow(), features)
+
+    blocks, filled = defaultdict(list), 0
+    for model, tree_id, size in sizes:
+        if not blocks[model] or filled + size > BLOCK_NODES:
+            blocks[model].append([])
+            filled = 0
+        blocks[model][-1].append(tree_id)
+        filled += size
+    return {model: TreeModel(tuple(features), [partial(load, model, ids) for ids in own]) for model, own in blocks.items()}
+
+
+def prune(nodes: pa.StructArray, min_split: int) -> pa.StructArray:
+    """The tree that growth would have given had it not split nodes of fewer than ``min_split`` rows."""
+    fields = {field.name: values for field, values in zip(nodes.type, nodes.flatten())}
+    splits = fields["feature"].is_valid().to_numpy(zero_copy_only=False) & (fields["cover"].to_numpy() >= min_split)
+    children = {side: fields[side].fill_null(0).to_numpy() for side in ("left_node", "right_node")}
+    # Covers only shrink on the way down, so the children of the remaining splits are all that is still reached.
+    kept = np.unique(np.concatenate([[0], *(side[splits] for side in children.values())]))
+    fields |= {side: pa.array(np.searchsorted(kept, old), pa.int32()) for side, old in children.items()}
+    if_split = pa.array(kept, mask=~splits[kept])
+    columns = [values.take(kept if name in ("leaf_value", "cover") else if_split) for name, values in fields.items()]
+    return pa.StructArray.from_arrays(columns, list(fields))
 
 
 def to_ensemble(trees: pa.Table, features: Sequence[str]) -> TreeEnsemble:

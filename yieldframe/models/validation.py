@@ -17,12 +17,11 @@ from yieldframe.functions.numeric import uniform
 from yieldframe.models import metrics
 from yieldframe.models.matrix import TEST, TRAIN, TrainingMatrix
 from yieldframe.models.regressors import VECTOR, Settings, YieldModel, assemble
-from yieldframe.runtime import in_parallel, materialize
+from yieldframe.runtime import in_parallel, parallelism
 
 Space = Mapping[str, Sequence[float | int | None]]
 
 CURVE_SIZES = tuple(range(10, 101, 10))
-ROWS_PER_TASK = 50_000
 
 
 class FoldScore(NamedTuple):
@@ -70,16 +69,18 @@ class Trainer:
     @classmethod
     @contextmanager
     def on(cls, matrix: TrainingMatrix) -> Iterator["Trainer"]:
-        """Keep the training rows cached for the length of the block."""
+        """Keep the training rows of a stored matrix cached for the length of the block.
+
+        MLlib samples within partitions, so rows are dealt and ordered by their keys alone, over all cores. The same
+        settings on the same cluster then give the same model however the input files are laid out.
+        """
         lot = uniform(SEED, F.lit("subset"), *KEY).alias("lot")
-        rows = assemble(matrix.rows.where(F.col("split") == TRAIN), matrix.features)
-        stored = materialize(rows.select(TARGET, "fold", lot, VECTOR))
-        count = stored.count()
-        if not count:
-            raise ValueError("There are no complete rows to train on.")
-        # Tree growing runs one job per level, so tasks of a few rows would be all overhead.
-        train = stored.coalesce(max(2, count // ROWS_PER_TASK)).persist()
+        rows = assemble(matrix.rows.where(F.col("split") == TRAIN), matrix.features).select(TARGET, "fold", lot, VECTOR)
+        tasks = max(parallelism(rows), rows.rdd.getNumPartitions())
+        train = rows.repartition(tasks, "lot").sortWithinPartitions("lot").persist()
         try:
+            if not train.count():
+                raise ValueError("There are no complete rows to train on.")
             yield cls(matrix, train)
         finally:
             train.unpersist()

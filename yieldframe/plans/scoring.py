@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yieldframe.domain import ROW_ID, TARGET
 from yieldframe.models import metrics, saved, shapley
 from yieldframe.models.saved import DEFAULT_MODEL
-from yieldframe.models.trees import TreeEnsemble
+from yieldframe.models.trees import TreeModel
 from yieldframe.plans.cleaning import cleaned_rows
 from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import materialize, small_table
@@ -69,7 +69,7 @@ def shapley_attributions(spark: SparkSession, data_dir: str, model: str = DEFAUL
     )
 
 
-def run_explanation(workspace: Workspace, cleaned: DataFrame, trees: TreeEnsemble) -> DataFrame:
+def run_explanation(workspace: Workspace, cleaned: DataFrame, trees: TreeModel) -> DataFrame:
     """Rank a model's features by mean absolute attribution over the cleaned rows, and write the ranking."""
     ranking = shapley.feature_importance(saved.scorable_rows(cleaned), trees, saved.saved_feature_vector())
     report = ranking.select("feature", "row_count", "importance", "importance_rank")
