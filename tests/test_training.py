@@ -1,3 +1,4 @@
+import inspect
 import math
 from dataclasses import replace
 
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from tests.support import column, tuples
 from yieldframe.domain import CLIMATE
 from yieldframe.functions.arrays import vector
-from yieldframe.models import metrics
+from yieldframe.models import metrics, regressors, shapley
 from yieldframe.models.matrix import LEAKY_FEATURES, TrainingMatrix
-from yieldframe.models.regressors import BOOSTING, FOREST, MODELS, QUICK_MODELS, Settings, YieldModel
+from yieldframe.models.regressors import BOOSTING, FOREST, MODELS, Settings, YieldModel
 from yieldframe.models.trees import LEAF
 from yieldframe.models.validation import Trainer, full_grid, random_draws
-from yieldframe.plans import training, tuning
+from yieldframe.plans import end_to_end, predicting, training, tuning
+from yieldframe.plans.trial_runs import QUICK_MODELS, QUICK_SEARCHES
 from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import materialize
 from yieldframe.sources.tables import WHATIF_REQUESTS, read_table
@@ -65,29 +67,71 @@ def test_a_wholly_null_feature_is_left_out_and_leaks_are_opt_in(engineered, matr
 
 @pytest.mark.parametrize("name, job", TRAINING_JOBS.items())
 def test_each_model_learns_and_survives_storage(spark, planted_data, matrix, tmp_path, name, job):
-    workspace, predicted = Workspace(spark, tmp_path), job(spark, planted_data, tmp_path)
+    workspace, predicted = Workspace(spark, tmp_path), job(spark, planted_data, tmp_path, QUICK_MODELS)
     rows = predicted.toPandas()
     assert len(rows) == matrix.rows.count() and rows.prediction.between(0, 2 * rows["yield"].max()).all()
     assert r_squared(rows[rows.split == "test"]) > 0.6
 
-    trees = training.load_model(workspace, name).ensemble(spark)
-    walked = matrix.rows.withColumn("prediction", F.greatest(F.lit(0.0), trees.prediction(vector(trees.features))))
-    assert column(walked, "prediction") == pytest.approx(column(predicted, "prediction"))
+    trees = training.load_model(workspace, name).trees(spark)
+    walked = trees.with_prediction(matrix.rows, vector(trees.features))
+    assert np.maximum(column(walked, "prediction"), 0) == pytest.approx(column(predicted, "prediction"))
+
+
+@pytest.mark.parametrize("name", ["random_forest", "sampled_boosting"])
+def test_stored_trees_predict_what_the_trainer_itself_predicts(spark, matrix, tmp_path, name):
+    folder, model = Workspace(spark, tmp_path).models, YieldModel.fit(matrix.rows, matrix.features, QUICK_MODELS[name])
+    model.save(folder)
+    before, after = (column(each.predict(matrix.rows), "prediction") for each in (model, YieldModel.load(folder)))
+    assert after == pytest.approx(before)
 
 
 def test_nodes_below_the_smallest_split_become_leaves(spark, matrix):
     one_tree_on_all_rows = Settings(BOOSTING, 1, 8, min_split=200, min_leaf=1, learning_rate=0.1)
     model = YieldModel.fit(matrix.rows, matrix.features, one_tree_on_all_rows)
-    pruned = model.ensemble(spark).pruned(200)
+    (pruned,) = model.trees(spark).blocks()
     splits = pruned.feature != LEAF
-    assert pruned.cover[splits].min() >= 200
+    assert pruned.cover[splits].min() >= 200 and len(splits) == 2 * splits.sum() + 1
     leaves = model.predict(matrix.rows).groupBy("prediction").agg(F.avg("yield")).collect()
     assert len(leaves) == splits.sum() + 1 and all(prediction == pytest.approx(mean) for prediction, mean in leaves)
 
 
+def test_a_pruned_forest_grown_in_parts_is_explained_as_it_predicts(spark, matrix, tmp_path, monkeypatch):
+    monkeypatch.setattr(regressors, "FEWEST_TREES_PER_FIT", 2)
+    settings, folder = Settings(FOREST, 3, None, min_split=5, min_leaf=1), Workspace(spark, tmp_path).models
+    assert [part.trees for part in settings.parts()] == [2, 1]
+    YieldModel.fit(matrix.rows, matrix.features, settings).save(folder)
+    model = YieldModel.load(folder)
+    trees, rows = model.trees(spark), model.predict(matrix.rows.where("fold = 0"), "predicted")
+    (block,) = trees.blocks()
+    assert list(block.weights) == [1 / 3] * 3 and block.cover[block.feature != LEAF].min() == 5
+    assert 5 < model.depth_reached < regressors.DEEPEST_TREE
+    found = shapley.with_attributions(rows, trees, vector(trees.features)).toPandas()
+    np.testing.assert_allclose(shapley.base_value(trees) + np.stack(found.attributions).sum(axis=1), found.predicted)
+
+
+def test_jobs_default_to_the_full_sizes():
+    def default(job, parameter: str):
+        return inspect.signature(job).parameters[parameter].default
+
+    assert {name: (settings.trees, settings.max_depth) for name, settings in MODELS.items()} == {
+        "random_forest": (200, 20),
+        "gradient_boosting": (200, 5),
+        "sampled_boosting": (150, 10),
+    }
+    for module in (training, predicting):
+        for _, job in inspect.getmembers(module, inspect.isfunction):
+            if "data_dir" in (parameters := inspect.signature(job).parameters) and "models" in parameters:
+                assert default(job, "models").items() <= MODELS.items()
+    assert default(end_to_end.sources_to_forecast, "settings") == MODELS["sampled_boosting"]
+    assert default(tuning.forest_grid_search, "grid") == default(tuning.tune_yield_models, "plan").forest_grid
+    assert default(tuning.forest_grid_search, "grid") == tuning.FOREST_GRID
+    assert default(tuning.boosting_random_search, "draws") == default(tuning.tune_yield_models, "plan").draws == 10
+    assert len(tuning.Searches().curve_sizes) == len(QUICK_SEARCHES.curve_sizes) == 10
+
+
 def test_the_training_report(spark, planted_data, tmp_path):
     workspace = Workspace(spark, tmp_path)
-    report = training.train_yield_models(spark, planted_data, tmp_path).toPandas().set_index("model")
+    report = training.train_yield_models(spark, planted_data, tmp_path, QUICK_MODELS).toPandas().set_index("model")
     members = report.drop("ensemble")
     np.testing.assert_allclose(members.weight, members.cv_r2_mean / members.cv_r2_mean.sum())
     assert (report.test_r2 > 0.6).all() and (members.cv_r2_mean > 0.6).all() and (report.mae <= report.rmse).all()
@@ -146,7 +190,7 @@ def test_single_searches_mark_one_winner(spark, planted_data):
 def test_every_complete_request_gets_a_plausible_prediction(spark, planted_data, engineered):
     requests = read_table(spark, planted_data, WHATIF_REQUESTS).dropna(subset=["crop", "year", *CLIMATE])
     assert not requests.where("rainfall = -1 OR co2_emission = 0").isEmpty()
-    scored = training.score_requests_with_trained_model(spark, planted_data).toPandas()
+    scored = training.score_requests_with_trained_model(spark, planted_data, models=QUICK_MODELS).toPandas()
     assert [(number,) for number in sorted(scored.request_id)] == tuples(requests.select("request_id").distinct())
     assert scored.predicted_yield.notna().all()
     assert scored.predicted_yield.mean() == pytest.approx(engineered.agg(F.avg("yield")).first()[0], rel=0.3)
@@ -166,7 +210,8 @@ def test_models_without_merit_get_no_weight_unless_none_has_any():
 
 
 def test_a_trained_model_is_explained_by_past_yields(spark, planted_data):
-    ranking = training.explain_trained_model(spark, planted_data).toPandas().sort_values("importance_rank")
+    explained = training.explain_trained_model(spark, planted_data, models=QUICK_MODELS)
+    ranking = explained.toPandas().sort_values("importance_rank")
     assert list(ranking.importance_rank) == list(range(1, 36)) and ranking.importance.is_monotonic_decreasing
     assert ranking.base_value.iloc[0] + ranking.mean_attribution.sum() == pytest.approx(ranking.mean_prediction.iloc[0])
     assert {"yield_lag_1", "yield_lag_2"} & set(ranking.feature[:3])

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldframe.domain import TARGET
 from yieldframe.functions import climate
+from yieldframe.functions.numeric import double
 from yieldframe.operators.columns import summarise
 from yieldframe.operators.features import COUNTRY_HISTORY, LAG_FEATURES, Norms, calendar_columns, climate_columns
 from yieldframe.operators.joins import lookup_join
@@ -30,6 +33,7 @@ class ServingStatistics:
     norms: Norms
     means: Mapping[str, float]
     countries: DataFrame
+    series: DataFrame
 
     @classmethod
     def fit(cls, features: DataFrame) -> "ServingStatistics":
@@ -42,6 +46,7 @@ class ServingStatistics:
             replace(norms, means={name: mean or 0.0 for name, mean in norms.means.items()}),
             {name: column.mean or 0.0 for name, column in found.items()},
             features.groupBy("country").agg(*(F.max(name).alias(name) for name in COUNTRY_HISTORY)),
+            features.groupBy("country", "crop").agg(F.sum(TARGET).alias("total"), F.count(TARGET).alias("yields")),
         )
 
     def add_features(self, rows: DataFrame) -> DataFrame:
@@ -56,13 +61,28 @@ class ServingStatistics:
         derived = climate_columns(self.norms) | climate.crop_interactions() | calendar_columns(self.norms.first_year)
         return rows.withColumns(stand_ins | derived)
 
+    def add_features_with_history(self, rows: DataFrame) -> DataFrame:
+        """``add_features`` with past yields that tell one country and crop from another.
+
+        Both yield lags are the added ``history_yield``: the mean yield of the row's country and crop, else that of
+        the crop, else that of all rows.
+        """
+        mean = F.try_divide(F.sum("total"), F.sum("yields"))
+        by_series = self.series.select("country", "crop", F.try_divide("total", "yields").alias("_by_series"))
+        by_crop = self.series.groupBy("crop").agg(mean.alias("_by_crop"))
+        known = lookup_join(lookup_join(rows, by_series, ["country", "crop"]), by_crop, ["crop"])
+        history = F.coalesce("_by_series", "_by_crop", double(self.series.agg(mean).first()[0]))
+        lags = dict.fromkeys(("history_yield", "yield_lag_1", "yield_lag_2"), history)
+        return self.add_features(known).withColumns(lags).drop("_by_series", "_by_crop")
+
     def save(self, folder: Folder) -> None:
-        """Store the country table and, last, the table-wide figures."""
-        folder.write_table("countries", self.countries)
+        """Store the tables and, last, the table-wide figures."""
+        tables = {"countries": self.countries, "series": self.series}
+        in_parallel(folder.spark, [partial(folder.write_table, *table) for table in tables.items()])
         folder.write_document("statistics", {"norms": asdict(self.norms), "means": self.means})
 
     @classmethod
     def load(cls, folder: Folder) -> "ServingStatistics":
         """The statistics that ``save`` stored."""
         document = folder.document("statistics")
-        return cls(Norms(**document["norms"]), document["means"], folder.table("countries"))
+        return cls(Norms(**document["norms"]), document["means"], folder.table("countries"), folder.table("series"))

@@ -1,13 +1,15 @@
 """From the sources to a yield forecast in five stored stages, with a restart after any stop."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldframe.domain import DATA_COLUMNS, KEY, ROW_ID
-from yieldframe.models.regressors import MODELS, QUICK_MODELS, Settings
+from yieldframe.models.regressors import MODELS, Settings
 from yieldframe.models.saved import DEFAULT_MODEL
 from yieldframe.operators.columns import null_count, row_count, summarise
 from yieldframe.operators.impute import fill_constants
@@ -18,7 +20,7 @@ from yieldframe.operators.serving import ServingStatistics
 from yieldframe.plans.cleaning import run_cleaning
 from yieldframe.plans.features import SERVING, run_features
 from yieldframe.plans.forecasting import world_scenarios
-from yieldframe.plans.integration import run_integration
+from yieldframe.plans.integration import run_integration, source_fingerprints
 from yieldframe.plans.training import load_model, run_training
 from yieldframe.plans.workspace import CLEANED, INTEGRATED, Workspace
 from yieldframe.runtime import choose
@@ -27,10 +29,15 @@ STAGES = ("integrate", "clean", "features", "train", "forecast")
 FORECAST = "forecast"
 
 
-def sources_to_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Integrate, clean, derive features, train a quick model and forecast staple yields per scenario."""
+def sources_to_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = MODELS[DEFAULT_MODEL]
+) -> DataFrame:
+    """Integrate, clean, derive features, train and forecast staple yields per scenario.
+
+    Stages that already finished in ``output_dir``, on the same source files and settings, are not run again.
+    """
     workspace = Workspace(spark, output_dir)
-    run_stages(workspace, data_dir, unfinished_stages(workspace), QUICK_MODELS[DEFAULT_MODEL])
+    run_stages(workspace, data_dir, unfinished_stages(workspace, data_dir, settings), settings)
     return workspace.tables.table(FORECAST)
 
 
@@ -40,7 +47,8 @@ def run_stages(
     """Run the named stages, each on the stored output of the one before.
 
     A stage's receipt is withdrawn before it starts and issued when all its output is stored. The receipt
-    names that of the stage before, so running a stage again also makes the later ones unfinished.
+    records what the stage was given from outside and names that of the stage before, so new input, other
+    settings or running a stage again also make the later ones unfinished.
     """
     jobs = {
         "integrate": lambda: run_integration(workspace, data_dir),
@@ -49,21 +57,22 @@ def run_stages(
         "train": lambda: run_training(workspace, {DEFAULT_MODEL: settings}, cross_validate=False),
         "forecast": lambda: run_trained_forecast(workspace),
     }
-    tokens = _valid_tokens(workspace)
+    given = _given(workspace, data_dir, settings)
+    tokens = _valid_tokens(workspace, given)
     for stage in stages:
         job, position = choose(jobs, stage, "stage"), STAGES.index(stage)
         if position > len(tokens):
-            raise FileNotFoundError(f"Stage {STAGES[len(tokens)]!r} has not finished in {workspace.root.path}.")
+            raise FileNotFoundError(f"Stage {STAGES[len(tokens)]!r} has not finished on this input and settings.")
         if position < len(tokens):
             workspace.reports.write_document(f"stages/{stage}", {})
         job()
         tokens[position:] = [uuid.uuid4().hex]
-        workspace.reports.write_document(f"stages/{stage}", {"tokens": tokens})
+        workspace.reports.write_document(f"stages/{stage}", {"tokens": tokens, "given": given.get(stage)})
 
 
-def unfinished_stages(workspace: Workspace) -> Sequence[str]:
-    """The first stage without a valid receipt, and all after it."""
-    return STAGES[len(_valid_tokens(workspace)) :]
+def unfinished_stages(workspace: Workspace, data_dir: str, settings: Settings = MODELS[DEFAULT_MODEL]) -> Sequence[str]:
+    """The first stage without a receipt that is valid for these sources and settings, and all after it."""
+    return STAGES[len(_valid_tokens(workspace, _given(workspace, data_dir, settings))) :]
 
 
 def as_panel(integrated: DataFrame) -> DataFrame:
@@ -79,21 +88,25 @@ def as_panel(integrated: DataFrame) -> DataFrame:
     return renamed.select(F.xxhash64(*KEY).alias(ROW_ID), *DATA_COLUMNS, *means)
 
 
-def run_trained_forecast(workspace: Workspace, model: str = DEFAULT_MODEL, country: str | None = None) -> DataFrame:
-    """Store the yields that the workspace's own model predicts for a country, or an average one, per scenario."""
+def run_trained_forecast(workspace: Workspace, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Store the yields that the workspace's own model predicts for an average country, per scenario."""
     trained, statistics = load_model(workspace, model), ServingStatistics.load(workspace.models / SERVING)
     cases = for_each_crop(world_scenarios(workspace.tables.table(CLEANED)))
-    placed = cases.withColumn("country", F.lit(country)) if country else cases
-    forecast = trained.predict(statistics.add_features(placed), "predicted_yield")
+    forecast = trained.predict(statistics.add_features(cases), "predicted_yield")
     return workspace.tables.write_table(FORECAST, forecast.select(*cases.columns, "predicted_yield"))
 
 
-def _valid_tokens(workspace: Workspace) -> list[str]:
+def _given(workspace: Workspace, data_dir: str, settings: Settings) -> dict[str, Any]:
+    """What the stages depend on beside each other's output."""
+    return {"integrate": source_fingerprints(workspace.spark, data_dir), "train": asdict(settings)}
+
+
+def _valid_tokens(workspace: Workspace, given: Mapping[str, Any]) -> list[str]:
     """One token for each stage from the first on that finished on the current output of those before it."""
     tokens = []
     for stage in STAGES:
         receipt = workspace.reports.document(f"stages/{stage}", missing_ok=True)
-        if not receipt or receipt["tokens"][:-1] != tokens:
+        if not receipt or receipt["tokens"][:-1] != tokens or receipt.get("given") != given.get(stage):
             break
         tokens = receipt["tokens"]
     return tokens

@@ -1,8 +1,4 @@
-"""Train, validate and store yield models.
-
-``run_training`` and ``train_and_predict`` default to the full-size ``MODELS``. The functions that start
-from the input tables are for a first look and default to ``QUICK_MODELS``.
-"""
+"""Train, validate and store yield models. Every job defaults to the full-size ``MODELS``."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -15,7 +11,7 @@ from yieldframe.domain import KEY, ROW_ID, TARGET
 from yieldframe.functions.arrays import vector
 from yieldframe.models import metrics, shapley
 from yieldframe.models.matrix import TEST, TRAIN, TrainingMatrix
-from yieldframe.models.regressors import MODELS, QUICK_MODELS, Settings, YieldModel, assemble
+from yieldframe.models.regressors import MODELS, Settings, YieldModel, assemble
 from yieldframe.models.saved import DEFAULT_MODEL
 from yieldframe.models.validation import CURVE_SIZES, Trainer, mean_and_std
 from yieldframe.operators.cleaning import Cleaning
@@ -24,15 +20,13 @@ from yieldframe.operators.serving import ServingStatistics
 from yieldframe.plans.cleaning import raw_reports
 from yieldframe.plans.features import SERVING, request_features, store_engineered
 from yieldframe.plans.workspace import ENGINEERED, Workspace
-from yieldframe.runtime import choose, in_parallel, materialize, small_table, spread
+from yieldframe.runtime import choose, in_parallel, small_table, spread, store
+from yieldframe.sources.storage import records
 
 Models = Mapping[str, Settings]
 
-# A learning curve takes fifty fits of each model, so these are smaller still.
-CURVE_MODELS = {
-    "random_forest": MODELS["random_forest"].limited(5, 5),
-    "sampled_boosting": MODELS["sampled_boosting"].limited(3, 4),
-}
+SCORES = "scores"
+CURVE_MODELS = {name: MODELS[name] for name in ("random_forest", "sampled_boosting")}
 
 _REPORT = (
     "model string, trees int, max_depth int, train_rows bigint, test_rows bigint, train_r2 double, test_r2 double, "
@@ -50,7 +44,7 @@ _CURVES = (
 def prepare_matrix(spark: SparkSession, data_dir: str) -> TrainingMatrix:
     """Go from the raw panel to the training matrix without storing the stages between."""
     cleaned = Cleaning(raw_reports(spark, data_dir)).cleaned
-    return TrainingMatrix.build(materialize(with_series_features(cleaned, Norms.fit(cleaned))))
+    return TrainingMatrix.build(store(with_series_features(cleaned, Norms.fit(cleaned))))
 
 
 def load_model(workspace: Workspace, name: str = DEFAULT_MODEL) -> YieldModel:
@@ -70,7 +64,10 @@ def run_training(workspace: Workspace, models: Models = MODELS, cross_validate:
         folds, *fitted = in_parallel(spark, [partial(trainer.cross_validate, trials), *fits])
     validation = dict.fromkeys(models, (None, None))
     validation |= {name: mean_and_std([fold.r2 for fold in scores]) for name, scores in zip(models, folds)}
-    return workspace.save_summary("training_report", _training_report(matrix, dict(zip(models, fitted)), validation))
+    report = workspace.save_summary("training_report", _training_report(matrix, dict(zip(models, fitted)), validation))
+    scores = {line["model"]: line for line in records(report)}
+    in_parallel(spark, [partial((workspace.models / name).write_document, SCORES, scores[name]) for name in models])
+    return report
 
 
 def _training_report(
@@ -121,7 +118,7 @@ def split_training_matrix(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def train_yield_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
     """Train, cross-validate, blend and store the three regressors, and return the training report."""
     workspace = Workspace(spark, output_dir)
@@ -130,27 +127,27 @@ def train_yield_models(
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
     """Train and store a random forest, and predict every row."""
     return train_and_predict(Workspace(spark, output_dir), prepare_matrix(spark, data_dir), "random_forest", models)
 
 
 def train_gradient_boosting(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
     """Train and store shallow boosted trees, and predict every row."""
     return train_and_predict(Workspace(spark, output_dir), prepare_matrix(spark, data_dir), "gradient_boosting", models)
 
 
 def train_sampled_boosting(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
     """Train and store deeper boosted trees that sample rows and features, and predict every row."""
     return train_and_predict(Workspace(spark, output_dir), prepare_matrix(spark, data_dir), "sampled_boosting", models)
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str, models: Models = QUICK_MODELS) -> DataFrame:
+def cross_validate_models(spark: SparkSession, data_dir: str, models: Models = MODELS) -> DataFrame:
     """How well each regressor does on each fold of the training rows when fitted on the others."""
     with Trainer.on(prepare_matrix(spark, data_dir)) as trainer:
         scores = trainer.cross_validate([(settings, 100) for settings in models.values()])
@@ -171,12 +168,22 @@ def learning_curves(
 
 
 def explain_trained_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
     """Train and store the default model, and rank its features by their Shapley values over all rows."""
     workspace = Workspace(spark, output_dir)
     matrix = prepare_matrix(spark, data_dir)
-    trees = _train_and_reload(workspace, matrix, DEFAULT_MODEL, models).ensemble(spark)
+    return _feature_ranking(_train_and_reload(workspace, matrix, DEFAULT_MODEL, models), matrix)
+
+
+def run_trained_explanation(workspace: Workspace, name: str = DEFAULT_MODEL) -> DataFrame:
+    """Rank the features of a stored model over the matrix of the stored engineered table, and write the ranking."""
+    ranking = _feature_ranking(load_model(workspace, name), TrainingMatrix.build(workspace.tables.table(ENGINEERED)))
+    return workspace.save_summary(f"{name}_feature_importance", ranking, "importance_rank")
+
+
+def _feature_ranking(model: YieldModel, matrix: TrainingMatrix) -> DataFrame:
+    trees = model.trees(matrix.rows.sparkSession)
     return shapley.feature_importance(spread(matrix.rows), trees, vector(trees.features)).select(
         "feature",
         "importance",
@@ -195,7 +202,7 @@ def run_request_scoring(workspace: Workspace, data_dir: str, name: str = DEFAULT
 
 
 def score_requests_with_trained_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = QUICK_MODELS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
     """Train and store the default model, then predict the yield of every complete request with it."""
     workspace = Workspace(spark, output_dir)
