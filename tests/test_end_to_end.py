@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,11 +8,18 @@ from yieldframe import cli
 from yieldframe.domain import CLIMATE
 from yieldframe.plans import end_to_end
 from yieldframe.plans.forecasting import world_scenarios
+from yieldframe.plans.trial_runs import QUICK_MODELS
 from yieldframe.plans.workspace import CLEANED, Workspace
 
+QUICK = QUICK_MODELS["sampled_boosting"]
+
 
 def test_a_stopped_run_resumes_at_the_stage_that_was_cut_short(spark, small_data, tmp_path, monkeypatch):
     workspace, run_features = Workspace(spark, tmp_path), end_to_end.run_features
+    data = str(shutil.copytree(small_data, tmp_path / "in", copy_function=shutil.copyfile))
+
+    def unfinished(data_dir: str = data, settings=QUICK) -> tuple[str, ...]:
+        return end_to_end.unfinished_stages(workspace, data_dir, settings)
 
     def stop_after_writing(stored: Workspace) -> None:
         run_features(stored)
@@ -18,21 +27,27 @@ def test_a_stopped_run_resumes_at_the_stage_that_was_cut_short(spark, small_data
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "run_features", stop_after_writing)
-        end_to_end.sources_to_forecast(spark, small_data, tmp_path)
-    assert end_to_end.unfinished_stages(workspace) == ("features", "train", "forecast")
+        end_to_end.sources_to_forecast(spark, data, tmp_path, QUICK)
+    assert unfinished() == ("features", "train", "forecast")
     with pytest.raises(FileNotFoundError, match="features"):
-        end_to_end.run_stages(workspace, small_data, ["train"])
+        end_to_end.run_stages(workspace, data, ["train"], QUICK)
 
-    forecast = end_to_end.sources_to_forecast(spark, str(tmp_path / "sources are gone"), tmp_path)
+    monkeypatch.setattr(end_to_end, "run_integration", lambda *_: pytest.fail("A finished stage ran again."))
+    forecast = end_to_end.sources_to_forecast(spark, data, tmp_path, QUICK)
     cleaned = workspace.tables.table(CLEANED)
     ceiling = 2 * cleaned.agg(F.max("yield")).first()[0]
     assert forecast.count() == forecast.where(F.col("predicted_yield").between(0, ceiling)).count() == 48
     climates = tuples(forecast.select("scenario", "year", *CLIMATE).distinct())
     assert climates == list(map(pytest.approx, tuples(world_scenarios(cleaned))))
-    assert not end_to_end.unfinished_stages(workspace)
+    assert not unfinished()
 
-    end_to_end.run_stages(workspace, small_data, ["features"])
-    assert end_to_end.unfinished_stages(workspace) == ("train", "forecast")
+    assert unfinished(settings=QUICK.limited(2, 2)) == ("train", "forecast")
+    assert unfinished(small_data) == end_to_end.STAGES
+
+    end_to_end.run_stages(workspace, data, ["features"], QUICK)
+    assert unfinished() == ("train", "forecast")
+    shutil.copyfile(f"{small_data}/station_rainfall.parquet", f"{data}/station_rainfall.parquet")
+    assert unfinished() == end_to_end.STAGES
 
 
 def test_commands_hand_their_results_to_each_other(spark, small_data, tmp_path, capsys):
@@ -44,6 +59,10 @@ def test_commands_hand_their_results_to_each_other(spark, small_data, tmp_path,
         ["refresh", "--crops", "rice", "--years", "2010", "2011"],
         ["forecast", *data, "--years", "2031"],
         ["answer", *data],
+        ["train", "--quick"],
+        ["answer", *data, "--trained"],
+        ["explain", *data, "--trained"],
+        ["forecast", *data, "--trained", "--years", "2031", "--crops", "rice"],
     ):
         cli.main([*command, *output])
         assert "+---" in capsys.readouterr().out
@@ -59,3 +78,10 @@ def test_commands_hand_their_results_to_each_other(spark, small_data, tmp_path,
     assert report("dashboard/crop_yearly_yield", "year", "crop") == {("2010", "rice"), ("2011", "rice")}
     assert report("forecast/warming_climate", "year") == report("forecast/temperature_intervals", "year") == {("2031",)}
     assert len(report("forecast/warming_yields")) == 4
+    assert report("forecast/warming_country_yields", "year", "crop") == {("2031", "rice")}
+    assert report("dashboard/yield_violins", "crop") == {("rice",)}
+    assert len(report("sampled_boosting_feature_importance")) == 35
+
+    with pytest.raises(SystemExit, match="may not be released"):
+        cli.main(["validate", "--data", str(tmp_path / "no models here"), *output])
+    assert ("model_present", "1") in report("release_checks", "check_name", "failed_count")

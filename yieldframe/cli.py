@@ -2,12 +2,13 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from yieldframe.domain import REPORTING_YEARS, STAPLES
-from yieldframe.models.regressors import MODELS, QUICK_MODELS
-from yieldframe.models.saved import DEFAULT_MODEL, load_saved_model
+from yieldframe.models.regressors import MODELS
+from yieldframe.models.saved import DEFAULT_MODEL, load_saved_model, load_saved_models
 from yieldframe.operators.cleaning import FILL_STRATEGIES, OUTLIER_METHODS, CleaningRules
 from yieldframe.operators.rows import Selection
 from yieldframe.operators.scaling import METHODS
@@ -15,11 +16,14 @@ from yieldframe.operators.trends import FUTURE_YEARS
 from yieldframe.plans import (
     cleaning,
     dashboard,
+    drops,
     end_to_end,
     exploration,
     features,
     forecasting,
     integration,
+    predicting,
+    release,
     scaling,
     scoring,
     streams,
@@ -27,10 +31,10 @@ from yieldframe.plans import (
     tuning,
     whatif,
 )
+from yieldframe.plans.trial_runs import QUICK_MODELS, QUICK_SEARCHES
 from yieldframe.plans.workspace import CLEANED, INTEGRATED, Workspace
 from yieldframe.runtime import build_session
-from yieldframe.sources.catalogue import SOURCES, read_drop
-from yieldframe.sources.tables import FALLBACK_PANEL, read_table
+from yieldframe.sources.catalogue import SOURCES
 
 Options = argparse.Namespace
 Job = Callable[[Workspace, Options], DataFrame | None]
@@ -50,10 +54,8 @@ def integrate(workspace: Workspace, options: Options) -> DataFrame:
 
 
 def load(workspace: Workspace, options: Options) -> DataFrame:
-    """Make the integrated table from the CSV exports in the raw/ and cache/ folders of --data."""
-    files = read_drop(workspace.spark, options.data)
-    fallback = read_table(workspace.spark, options.data, FALLBACK_PANEL, missing_ok=True)
-    return workspace.tables.write_table(INTEGRATED, integration.integrate_files(files, fallback).drop("drop_id"))
+    """Integrate and publish the CSV exports in the raw/ and cache/ folders of --data."""
+    return drops.run_folder_build(workspace, options.data)
 
 
 def clean(workspace: Workspace, options: Options) -> DataFrame:
@@ -87,29 +89,52 @@ def train(workspace: Workspace, options: Options) -> DataFrame:
 
 def tune(workspace: Workspace, options: Options) -> DataFrame:
     """Search forest and boosting settings."""
-    return tuning.run_tuning(workspace, tuning.QUICK_SEARCHES if options.quick else tuning.Searches())
+    return tuning.run_tuning(workspace, QUICK_SEARCHES if options.quick else tuning.Searches())
 
 
 def explain(workspace: Workspace, options: Options) -> DataFrame:
-    """Rank a saved model's features over the cleaned table."""
+    """Rank a model's features by their Shapley values."""
+    if options.trained:
+        return training.run_trained_explanation(workspace, options.model)
     trees = load_saved_model(workspace.spark, options.data, options.model)
     return scoring.run_explanation(workspace, workspace.tables.table(CLEANED), trees)
 
 
 def forecast(workspace: Workspace, options: Options) -> DataFrame:
-    """Forecast yields per scenario from the cleaned table and a saved model."""
+    """Forecast yields per scenario: worldwide with a saved model, or per country with the trained ones."""
+    if options.trained:
+        return predicting.run_country_forecasts(
+            workspace, options.data, options.model, options.crops, options.years, options.level
+        )
     trees = load_saved_model(workspace.spark, options.data, options.model)
     return forecasting.run_forecast(workspace, workspace.tables.table(CLEANED), trees, options.years)
 
 
+def backtest(workspace: Workspace, options: Options) -> DataFrame:
+    """Forecast from the reports up to a past year, and compare with the yields reported since."""
+    models, root = QUICK_MODELS if options.quick else MODELS, workspace.root.path
+    return predicting.backtest_yield_forecast(workspace.spark, options.data, root, models, options.last_year)
+
+
+def validate(workspace: Workspace, options: Options) -> None:
+    """Check a stored table and the saved models before a release; fail if they may not be released."""
+    models = load_saved_models(workspace.spark, options.data, missing_ok=True)
+    checks = release.release_checks(workspace.tables.table(options.table), models)
+    report = workspace.save_summary("release_checks", checks)
+    report.show(report.count())
+    if not report.first().releasable:
+        raise SystemExit(f"The {options.table} table and the saved models may not be released.")
+
+
 def refresh(workspace: Workspace, options: Options) -> DataFrame:
     """Write the dashboard's tables for a selection of the cleaned table."""
     return dashboard.run_dashboard(workspace, Selection(options.countries, options.crops, tuple(options.years)))
 
 
 def answer(workspace: Workspace, options: Options) -> DataFrame:
-    """Answer what-if requests with the saved models that they name."""
-    return whatif.run_answers(workspace, workspace.tables.table(CLEANED), options.data)
+    """Answer what-if requests with the models that they name."""
+    job = predicting.run_trained_answers if options.trained else whatif.run_answers
+    return job(workspace, workspace.tables.table(CLEANED), options.data)
 
 
 def score(workspace: Workspace, options: Options) -> DataFrame:
@@ -123,10 +148,11 @@ def replay(workspace: Workspace, options: Options) -> DataFrame:
 
 
 def run(workspace: Workspace, options: Options) -> DataFrame | None:
-    """Go from the sources to a forecast, resuming at the first unfinished stage."""
-    stages = options.stages or end_to_end.unfinished_stages(workspace)
-    end_to_end.run_stages(workspace, options.data, stages, (QUICK_MODELS if options.quick else MODELS)[DEFAULT_MODEL])
-    return None if end_to_end.unfinished_stages(workspace) else workspace.tables.table(end_to_end.FORECAST)
+    """Go from the sources to a forecast, resuming at the first stage that is unfinished or out of date."""
+    settings = (QUICK_MODELS if options.quick else MODELS)[DEFAULT_MODEL]
+    unfinished = partial(end_to_end.unfinished_stages, workspace, options.data, settings)
+    end_to_end.run_stages(workspace, options.data, options.stages or unfinished(), settings)
+    return None if unfinished() else workspace.tables.table(end_to_end.FORECAST)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -160,19 +186,27 @@ def build_parser() -> argparse.ArgumentParser:
     command(engineer, reads_data=False)
     for job in (train, tune):
         command(job, reads_data=False)("--quick", action="store_true", help="use fewer and shallower trees")
-    for job in (explain, score):
-        command(job)("--model", default=DEFAULT_MODEL)
-
-    option = command(forecast)
-    option("--model", default=DEFAULT_MODEL)
+    command(score)("--model", default=DEFAULT_MODEL)
+    command(validate)("--table", default=CLEANED, help="stored table to check")
+
+    for job in (answer, explain, forecast):
+        option = command(job)
+        option("--trained", action="store_true", help="use the models trained into --output, not those in --data")
+        if job is not answer:
+            option("--model", default=DEFAULT_MODEL)
     option("--years", nargs="+", type=int, default=FUTURE_YEARS)
+    option("--crops", nargs="+", default=STAPLES, help="crops of the forecast per country")
+    option("--level", type=float, default=0.9, help="coverage of the intervals per country")
+
+    option = command(backtest)
+    option("--last-year", type=int, default=predicting.LAST_PAST_YEAR, help="last year that counts as the past")
+    option("--quick", action="store_true", help="use fewer and shallower trees")
 
     option = command(refresh, reads_data=False)
     option("--countries", nargs="*", default=())
     option("--crops", nargs="*", default=STAPLES)
     option("--years", nargs=2, type=int, default=REPORTING_YEARS, metavar=("FIRST", "LAST"))
 
-    command(answer)
     command(replay)("stream", choices=STREAMS)
 
     option = command(run)
