@@ -21,6 +21,8 @@ SEMANTIC = """<html><head><title>{title}</title><script>var p = "<p>no</p>";</sc
 <section id="comments"><article><p>{chatter}</p></article></section></main><aside>{legal}</aside></div><footer>{day}"""
 TABLES = """<table><tr><td><a href=/a>News</a><br><a href=/b>Sport {n}</a><td><h2>{title}</h2>{body}<td>Weather on {day}
 <tr><td>{legal}</table>"""
+UNMARKED_COMMENTS = "<div class=a><h1>{title}</h1>{body}</div><div class=b><div><p>{remark}</div></div><div>{legal}</div>"
+HEADLINE_APART = "<div class=a><div><h1>{title}</h1><div>{day}</div></div><div>{body}</div></div><div>Sale {n}</div>"
 
 
 def site(host: str, template: str, count: int, first_id: int = 0) -> tuple[list[tuple], list[tuple]]:
@@ -30,6 +32,7 @@ def site(host: str, template: str, count: int, first_id: int = 0) -> tuple[list[
         title, *paragraphs = (prose(6 + 40 * bool(part), 10 * n + part) for part in range(3 + n % 4))
         body = "".join(f"<p>{paragraph}" + "</p>" * (n % 2) for paragraph in paragraphs)
         extras = {"legal": prose(150, -1), "day": ("Monday", "Friday")[n % 2], "chatter": prose(400, -n)}
+        extras["remark"] = prose(200, -n - 1000)
         pages.append((n, f"https://{host}/{n}?a=b", template.format(n=n, title=title, body=body, **extras)))
         texts.append((n, "\n".join([title, *paragraphs])))
     return pages, texts
@@ -51,6 +54,12 @@ def test_entropy_alone_finds_the_template_of_each_site(spark, monkeypatch):
     assert all("monthly gift" in text for _, text in extracted(spark, apart, StyleTree(use_hints=False)))
 
 
+@pytest.mark.parametrize("template", [UNMARKED_COMMENTS, HEADLINE_APART], ids=["unmarked comments", "headline apart"])
+def test_text_that_differs_on_every_page_but_lies_outside_the_article_goes(spark, template):
+    pages, articles = site("plain.example", template, 10)
+    assert extracted(spark, pages, StyleTree(use_hints=False)) == articles
+
+
 def test_hints_remove_comments_and_serve_sites_of_one_page(spark):
     (many, articles), (single, article) = site("big.example", SEMANTIC, 8), site("small.example", SEMANTIC, 1, 50)
     assert extracted(spark, many + single) == articles + article

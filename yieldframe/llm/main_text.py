@@ -26,14 +26,16 @@ from yieldframe.operators.joins import broadcast_if_small, lookup_join
 from yieldframe.runtime import spread, store
 
 # Tags, and words in a class, id or role, by which pages mark what is not their article.
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies footer invisible masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
-# A wrapper of the whole page may carry a class such as "has-sidebar" or "comments-open".
-STATE_WORDS = frozenset("has layout no open with".split())
+# A wrapper of the article may carry a class such as "has-sidebar", "comments-open" or "tag-social".
+STATE_WORDS = frozenset("category has layout no open tag with".split())
+# In the search for the main branch, the text of one that looks like the article counts this many times.
+ARTICLE_WEIGHT = 4
 # How much of a node's importance comes from its children while it has a single arrangement.
 ATTENUATION = 0.9
 # Before a site's pages say otherwise a node counts as content, with the weight of this many pages.
@@ -97,49 +99,65 @@ class StyleTree:
 
     def prune(self, nodes: list[dict]) -> list[bool]:
         """Which nodes of one layout hold main text, given their figures over the whole site."""
-        children = [[] for _ in nodes]
-        for number, node in enumerate(nodes[1:], 1):
-            children[node["parent"]].append(number)
-        furniture = self._furniture(nodes) if self.use_hints else [False] * len(nodes)
+        children, landmarks = [[] for _ in nodes], [{node["tag"]} & {"main", "article", "h1"} for node in nodes]
+        for number in range(len(nodes) - 1, 0, -1):
+            children[nodes[number]["parent"]].append(number)
+            landmarks[nodes[number]["parent"]] |= landmarks[number]
+        furniture = _furniture(nodes, landmarks) if self.use_hints else [False] * len(nodes)
         chars, importance = _composite_importance(nodes, children, furniture)
-        main = self._main_branch(nodes, children, [size * weight for size, weight in zip(chars, importance)])
+        information = [size * weight for size, weight in zip(chars, importance)]
+        main = self._main_branch(nodes, children, landmarks, information)
+        important = [0 < weight >= self.min_importance * importance[main] for weight in importance]
         kept = [False] * len(nodes)
-        kept[main] = importance[main] > 0
-        for number, node in enumerate(nodes[main + 1 :], main + 1):
-            kept[number] = kept[node["parent"]] and importance[number] >= self.min_importance * importance[main]
+        for number, node in enumerate(nodes[main:], main):
+            kept[number] = important[number] and (number == main or kept[node["parent"]])
+        headlines = [number for number, node in enumerate(nodes[:main]) if node["tag"] == "h1" and important[number]]
+        if headlines and "h1" not in landmarks[main]:
+            kept[headlines[-1]] = True
         return kept
 
-    def _furniture(self, nodes: list[dict]) -> list[bool]:
-        """The nodes that the markup sets apart from the article. No wrapper of the main element is among them."""
-        holds = [{node["tag"]} & {"main", "article", "h1"} for node in nodes]
-        for number in range(len(nodes) - 1, 0, -1):
-            holds[nodes[number]["parent"]] |= holds[number]
-        marked, in_article = [False], [False]
-        for node, inner in zip(nodes[1:], holds[1:]):
-            tag, names = node["tag"], [set(name.split("-")) for name in node["names"].split()]
-            in_article.append(in_article[node["parent"]] or tag in ("article", "main"))
-            named = any(words & FURNITURE_WORDS and not words & STATE_WORDS for words in names)
-            wrapper = "main" in inner or {"article", "h1"} <= inner or (tag == "form" and "h1" in inner)
-            tagged = tag in FURNITURE_TAGS or tag == "form" or (tag == "header" and not in_article[-1])
-            marked.append((named or tagged) and not wrapper)
-        return marked
-
-    def _main_branch(self, nodes: list[dict], children: list[list[int]], information: list[float]) -> int:
-        """Descend while one container holds most of the information, but never away from a headline or paragraphs."""
+    def _main_branch(
+        self, nodes: list[dict], children: list[list[int]], landmarks: list[set[str]], information: list[float]
+    ) -> int:
+        """Descend while one container holds most of the information, but never away from running text.
+
+        A branch looks like the article if it is marked as one, or has a headline and differs in its arrangement
+        from page to page.
+        """
+
+        def is_marked(number: int) -> bool:
+            return self.use_hints and not landmarks[number].isdisjoint({"article", "main"})
+
+        def weighted(number: int) -> float:
+            article_like = is_marked(number) or ("h1" in landmarks[number] and nodes[number]["styles"] > 1)
+            return information[number] * (ARTICLE_WEIGHT if article_like else 1)
+
         main = 0
         while nodes[main]["tag"] != "article" and children[main]:
-            best = max(children[main], key=information.__getitem__)
+            best = max(children[main], key=weighted)
             beside = {nodes[child]["tag"] for child in children[main] if information[child] > 0}
-            marked = self.use_hints and nodes[best]["tag"] in ("article", "main")
-            in_text = main and not marked and not beside.isdisjoint({"h1", "h2", "p"})
-            if in_text or "h1" in beside or not children[best]:
+            in_text = "h1" in beside or (main > 0 and not beside.isdisjoint({"h2", "p"}))
+            if not children[best] or weighted(best) < self.main_share * information[main]:
                 break
-            if information[best] < self.main_share * information[main]:
+            if in_text and not is_marked(best):
                 break
             main = best
         return main
 
 
+def _furniture(nodes: list[dict], landmarks: list[set[str]]) -> list[bool]:
+    """The branches that the markup sets apart from the article. No wrapper of the article is among them."""
+    marked, in_article = [False], [False]
+    for node, inner in zip(nodes[1:], landmarks[1:]):
+        tag, names = node["tag"], [set(name.split("-")) for name in node["names"].split()]
+        in_article.append(in_article[node["parent"]] or tag in ("article", "main"))
+        named = any(words & FURNITURE_WORDS and not words & STATE_WORDS for words in names)
+        wrapper = "main" in inner or {"article", "h1"} <= inner or (tag == "form" and "h1" in inner)
+        tagged = tag in FURNITURE_TAGS or (tag == "header" and not in_article[-1])
+        marked.append(marked[node["parent"]] or ((named or tagged) and not wrapper))
+    return marked
+
+
 def _composite_importance(
     nodes: list[dict], children: list[list[int]], furniture: list[bool]
 ) -> tuple[list[float], list[float]]:
