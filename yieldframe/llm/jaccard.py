@@ -77,7 +77,8 @@ class JaccardJoin:
         either set. A document of which fewer than ``q`` such probes are met again can link with nothing.
         """
         schema = "probe bigint, doc_id bigint, own struct<size: bigint, high: bigint, low: bigint, lacking: bigint>"
-        rows = spread(docs).mapInArrow(self._probes, schema)
+        # Credits depend on which documents share a slice, so a retried task must see its rows in the same order.
+        rows = spread(docs).sortWithinPartitions("doc_id").mapInArrow(self._probes, schema)
         counted = rows.withColumn("met", F.count("*").over(Window.partitionBy("probe")) > 1)
         telling = counted.where(F.isnotnull("doc_id") & (F.col("met") | F.isnotnull("own")))
         return telling.groupBy("doc_id").agg(
