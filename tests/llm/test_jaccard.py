@@ -91,6 +91,19 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 20 * len(texts)
 
 
+def test_documents_that_share_a_template_without_linking_are_never_paired(spark, monkeypatch):
+    paired, pair_up = [], jaccard._across_components
+
+    def counting(*arguments):
+        met = pair_up(*arguments)
+        paired.append(met.count())
+        return met
+
+    monkeypatch.setattr(jaccard, "_across_components", counting)
+    groups = JaccardJoin().components(corpus(spark, [f"{prose(84, 0)} {prose(20, seed)}" for seed in range(1, 1000)]))
+    assert groups.where("doc_id != component_id").isEmpty() and paired == [0]
+
+
 def test_subsets_pay_off_only_for_small_sets_with_long_lists(spark):
     sets = small_table(spark, [(8, 90_000.0), (30, 90_000.0), (60, 32.0), (900, 9e6)], "size bigint, scan double")
     assert JaccardJoin()._cheapest_boundary(sets.withColumn("shared", F.sequence(F.lit(1), "size"))) == 31

@@ -8,7 +8,7 @@ Three steps around it keep the work close to linear, and none of them loses a li
 
 1. A screen over all documents drops those with too few shingles that occur anywhere else, and collapses equal sets.
 2. The members of a list are compared with two leaders only, which connects most of a group of near copies.
-3. Members that are still outside the main component of a list are compared with its other members, in blocks.
+3. Members that are still outside the main component of a list visit those of its size bands where a link is possible.
 """
 
 import math
@@ -32,8 +32,8 @@ from yieldframe.runtime import Store, materialize, scratch_tables, spread
 SCREEN_RATIO = 12
 # Shuffling one key costs about as much as checking this many pairs of list members for their sizes.
 CHECKS_PER_KEY = 200
-# The most members of a list that one task compares others with.
-BLOCK_MEMBERS = 500
+# The sizes within a band of a list differ by less than this factor, and a band is dealt to tasks in such blocks.
+BAND_WIDTH, BLOCK_MEMBERS = 1.01, 500
 MAX_BOUNDARY = 128
 
 
@@ -153,12 +153,15 @@ class JaccardJoin:
         return int(np.cumsum(savings).argmax())
 
     def _list_entries(self, sets: DataFrame) -> DataFrame:
-        """A ``key`` per list that a set is a ``member`` of, with the ``room`` for overlap from that key on."""
+        """A ``key`` per list that a set is a ``member`` of, with its ``reach`` there.
+
+        The reach is the size of the largest set that it can link with if this key is the first that they share.
+        """
         boundary = self._cheapest_boundary(sets) if self.boundary is None else self.boundary
         shared, size, spare = F.col("shared"), F.col("size"), self._spare()
 
         def entry(key: Column, skipped: Column) -> Column:
-            return F.struct(key.alias("key"), (F.size(shared) - skipped).cast("bigint").alias("room"))
+            return F.struct(key.alias("key"), self._reach(F.size(shared) - skipped, size).alias("reach"))
 
         def pairs_ending_at(last: Column) -> Column:
             firsts = F.sequence(F.lit(0), last - 1)
@@ -170,57 +173,72 @@ class JaccardJoin:
         inverted = (size >= math.ceil(boundary * self.percent / 100)) | (self._needed(size) < 2)
         singles = F.when(inverted, F.transform(F.slice(shared, 1, spare + 1), entry))
         entries = sets.select("node", "size", F.inline(F.flatten(F.array_compact(F.array(subsets, singles)))))
-        return entries.select("key", F.struct("node", "size", "room").alias("member"))
-
-    def _enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return overlap * (100 + self.percent) >= (size + other_size) * self.percent
+        return entries.select("key", F.struct("node", "size", "reach").alias("member"))
 
-    def _candidates(self, met: DataFrame) -> DataFrame:
-        """The different pairs of a ``member`` and an ``other`` member that have room for a link."""
-        member, other = F.col("member"), F.col("other")
-        possible = self._enough(F.least(member["room"], other["room"]), member["size"], other["size"])
-        nodes = member["node"], other["node"]
-        pairs = met.where(possible & (nodes[0] != nodes[1]))
-        return pairs.select(F.least(*nodes).alias("node"), F.greatest(*nodes).alias("other")).distinct()
+    def _reach(self, overlap: Column, size: Column) -> Column:
+        """The size of the largest set that this much overlap links a set with."""
+        return F.floor(overlap.cast("bigint") * (100 + self.percent) / self.percent) - size
 
     def _links(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         contents = sets.select("node", "size", "shared")
         one = lookup_join(candidates, contents, ["node"])
         both = lookup_join(one, contents.toDF("other", "other_size", "other_shared"), ["other"])
-        overlap = F.size(F.array_intersect("shared", "other_shared")).cast("bigint")
-        return both.where(self._enough(overlap, F.col("size"), F.col("other_size"))).select("node", "other")
+        overlap = F.size(F.array_intersect("shared", "other_shared"))
+        return both.where(self._reach(overlap, F.col("size")) >= F.col("other_size")).select("node", "other")
 
     def _connect(self, sets: DataFrame, store: Store) -> DataFrame:
         """The ``root`` of every set that links connect with a lower one."""
         entries = store(self._list_entries(sets))
-        # One leader has room for the largest partners, as the original of many copies has; the other is random.
-        reach = F.col("member.room") * (100 + self.percent) - F.col("member.size") * self.percent
+        # One leader has the greatest reach, as the original of many copies has; the other is random.
         draw = F.xxhash64("member.node")
-        leaders = F.array(F.max_by("member", F.struct(reach, draw)), F.max_by("member", draw))
+        leaders = F.array(F.max_by("member", F.struct("member.reach", draw)), F.max_by("member", draw))
         lists = entries.groupBy("key").agg(F.count("*").alias("length"), leaders.alias("leaders"))
         led = store(lookup_join(entries, lists.where(F.col("length") > 1), ["key"], "inner"))
-        tried = store(self._candidates(led.select("member", F.explode("leaders").alias("other"))))
+        tried = store(_candidates(led.select("member", F.explode("leaders").alias("other"))))
         roots = connected_components(self._links(tried, sets), store)
-        across = self._candidates(_across_components(led.where(F.col("length") > 2), roots, store))
+        across = _candidates(_across_components(led.where(F.col("length") > 2), roots, store))
         untried = across.join(tried, ["node", "other"], "left_anti")
         further = store(self._links(untried, sets))
         return roots if further.isEmpty() else connected_components(roots.union(further).distinct(), store)
 
 
+def _within_reach(member: Column, other: Column) -> Column:
+    return (member["reach"] >= other["size"]) & (other["reach"] >= member["size"])
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """The different pairs of a ``member`` and an ``other`` member that are within each other's reach."""
+    nodes = F.col("member.node"), F.col("other.node")
+    pairs = met.where(_within_reach(F.col("member"), F.col("other")) & (nodes[0] != nodes[1]))
+    return pairs.select(F.least(*nodes).alias("node"), F.greatest(*nodes).alias("other")).distinct()
+
+
 def _across_components(entries: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
-    """Pair each member outside the main component of its list with the list's members of other components."""
+    """Pair each member outside the main component of its list with the list's members of other components.
+
+    A band of sizes is visited only if its smallest size and greatest reach allow a link. So the many documents that
+    share a template without being similar enough meet nothing.
+    """
     rooted = lookup_join(entries.select("key", "member", "member.node"), roots, ["node"])
-    placed = store(rooted.select("key", "member", F.coalesce("root", "node").alias("component")))
+    band = F.floor(F.log(BAND_WIDTH, "member.size")).alias("band")
+    placed = store(rooted.select("key", "member", band, F.coalesce("root", "node").alias("component")))
     shares = placed.groupBy("key", "component").count().groupBy("key")
-    lists = shares.agg(
-        F.count("*").alias("components"),
-        F.max(F.struct("count", "component"))["component"].alias("main"),
-        F.ceil(F.sum("count") / BLOCK_MEMBERS).alias("blocks"),
+    mains = shares.agg(F.when(F.count("*") > 1, F.max(F.struct("count", "component"))["component"]).alias("main"))
+    limits = F.struct(
+        F.min("member.size").alias("size"),
+        F.max("member.reach").alias("reach"),
+        F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"),
+    )
+    by_band = placed.groupBy("key", "band").agg(limits.alias("limits")).groupBy("key")
+    bands = by_band.agg(F.map_from_entries(F.collect_list(F.struct("band", "limits"))).alias("bands"))
+    promising = F.map_filter("bands", lambda _, other: _within_reach(F.col("member"), other))
+    mixed = store(
+        lookup_join(placed, mains.dropna().join(bands, "key"), ["key"], "inner").select(
+            *placed.columns,
+            F.pmod(F.xxhash64("member.node"), F.col("bands")[F.col("band")]["blocks"]).alias("block"),
+            F.when(F.col("component") != F.col("main"), promising).alias("visits"),
+        )
     )
-    mixed = store(lookup_join(placed, lists.where(F.col("components") > 1), ["key"], "inner"))
-    block = F.pmod(F.xxhash64("member.node"), F.col("blocks"))
-    members = mixed.select("key", block.alias("block"), "member", "component")
-    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    strays = mixed.where(F.col("component") != F.col("main")).select("key", every_block, "member", "component")
-    met = members.join(strays.toDF("key", "block", "other", "other_component"), ["key", "block"])
-    return met.where(F.col("component") != F.col("other_component"))
+    visits = mixed.selectExpr("key", "member AS other", "component AS origin", "explode(visits) AS (band, limits)")
+    visitors = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("limits.blocks") - 1)))
+    return mixed.join(visitors, ["key", "band", "block"]).where(F.col("component") != F.col("origin"))
