@@ -42,7 +42,7 @@ def test_what_counts_as_an_occurrence(spark):
     ]
     found = TemplateMatcher().occurrences(corpus(spark, texts), benchmark(spark))
     assert tuples(found, "doc_id", "item_id", "first_token", "coverage", "changed_slots") == [
-        (0, 1, 600 // 2, 1, 0),
+        (0, 1, 300, 1, 0),
         (1, 1, 0, 1, 10),
         *[(2, 1, 0, 1, 0), (2, 1, 36, 1, 10)],
         *[(number, 1, 0, 1, 0) for number in (3, 4, 5, 6)],
@@ -52,8 +52,16 @@ def test_what_counts_as_an_occurrence(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(found))
 
 
+def test_signs_are_units_beside_a_number_and_noise_elsewhere(spark):
+    item = "a coat costs $40 and is sold at 15% off in the winter sale, so what is its new price?"
+    texts = [item.replace("$40", "€ 55"), item.replace(" is", "$$$ is").replace(" the", "%%% the")]
+    found = TemplateMatcher().occurrences(corpus(spark, texts), benchmark(spark, [(1, item)]))
+    assert tuples(found, "doc_id", "coverage", "changed_slots") == [(0, 1, 2), (1, 1, 0)]
+
+
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, f"{prose(150_000, 1)} {ORIGINAL}"), *[(4, f"{SHORT} {ORIGINAL}")] * 2, (None, SHORT)]
+    long = f"{prose(150_000, 1)} {ORIGINAL}"
+    rows = [(1, None), (2, ""), (3, long), *[(4, f"{SHORT} {ORIGINAL}")] * 2, (None, SHORT)]
     items = cluttered(benchmark(spark, [*ITEMS, *ITEMS, (7, SHORT), (None, ORIGINAL)]))
     assert tuples(TemplateMatcher().flag(cluttered(keyed_corpus(spark, rows)), items)) == [
         (1, False, [], 0, 0),
@@ -73,7 +81,7 @@ def test_the_sample_documents_that_quote_an_item_are_flagged(spark, small_data):
         rows = pq.read_table(f"{small_data}/{table}.parquet").to_pylist()
         return {row[key]: " ".join(re.findall(r"\w+", row["text"].lower())) for row in rows}
 
-    items = plain("benchmark", "item_id")
-    quoted = [(doc, [n for n in sorted(items) if items[n] in text]) for doc, text in plain("documents", "doc_id").items()]
+    items, docs = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    quoted = [(doc, [n for n in sorted(items) if items[n] in text]) for doc, text in docs.items()]
     assert any(found for _, found in quoted)
     assert tuples(benchmark_contamination(spark, small_data), "doc_id", "item_ids") == sorted(quoted)

@@ -26,8 +26,11 @@ UNITS = (
     *("year", "years"),
 )
 
-# A word, a number with its separators, one Chinese or Japanese character, or the sign of a unit.
-_TOKEN = r"[a-zA-Z[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]]+|\d[\d.,]*(?<=\d)|[\x{3040}-\x{9FFF}%$€£¥°]"
+# A word, a number with its separators, one Chinese or Japanese character, or the sign of a unit beside a number.
+_TOKEN = (
+    r"[a-zA-Z[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]]+|\d[\d.,]*(?<=\d)|[\x{3040}-\x{9FFF}]"
+    r"|[%$€£¥°](?:(?<=\d ?.)|(?= ?\d))"
+)
 # The filter in front of the join has 64 bits in each of at most this many rows, whatever the benchmark's size.
 FILTER_ROWS = 1 << 19
 
