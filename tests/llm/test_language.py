@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, cluttered, corpus, keyed_corpus, prose
 from tests.support import tuples
@@ -59,7 +58,8 @@ def test_without_examples_nothing_is_identified(spark):
 
 
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
-    rows = examples(spark, [(f"text {n}", "rare" if n < 10 else "common") for n in range(2000)] * 2).toDF("text", "label")
+    labelled = [(f"text {n}", "rare" if n < 10 else "common") for n in range(2000)]
+    rows = examples(spark, labelled * 2).toDF("text", "label")
     sample = training_sample(rows, 100)
     assert tuples(sample.groupBy("label").count()) == [("common", 90), ("rare", 10)]
     assert tuples(training_sample(rows.repartition(5), 100)) == tuples(sample)
@@ -67,5 +67,6 @@ def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
 
 def test_held_out_sample_documents(spark, small_data):
     found = document_languages(spark, small_data).join(read(spark, small_data, "documents"), "doc_id")
-    share, accuracy = found.agg(F.avg(found.held_out.cast("int")), F.expr("avg(int(lang = lang_pred)) FILTER (WHERE held_out)")).first()
-    assert share == pytest.approx(0.25, abs=0.08) and accuracy > 0.95
+    rows = found.toPandas()
+    assert rows.held_out.mean() == pytest.approx(0.25, abs=0.08)
+    assert (rows.lang == rows.lang_pred)[rows.held_out].mean() > 0.95

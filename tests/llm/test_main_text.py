@@ -11,8 +11,9 @@ from yieldframe.llm.markup import Page
 from yieldframe.operators import joins
 from yieldframe.runtime import small_table
 
-UNMARKED = """<body><div><div>Daily Example, the paper for everyone</div><div><a href=/>Home</a> <a href=/{n}>{n}</a></div>
-</div><div><h1>{title}</h1><div>Please consider supporting our independent work with a small monthly gift.</div>{body}
+UNMARKED = """<body><div><div>Daily Example, the paper for everyone</div>
+<div><a href=/>Home</a> <a href=/{n}>{n}</a></div></div>
+<div><h1>{title}</h1><div>Please consider supporting our independent work with a small monthly gift.</div>{body}
 </div><div><div>{legal}</div><div>Printed on {day}</div></div>"""
 SEMANTIC = """<html><head><title>{title}</title><script>var p = "<p>no</p>";</script></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies {n}</div>
@@ -21,7 +22,7 @@ SEMANTIC = """<html><head><title>{title}</title><script>var p = "<p>no</p>";</sc
 <section id="comments"><article><p>{chatter}</p></article></section></main><aside>{legal}</aside></div><footer>{day}"""
 TABLES = """<table><tr><td><a href=/a>News</a><br><a href=/b>Sport {n}</a><td><h2>{title}</h2>{body}<td>Weather on {day}
 <tr><td>{legal}</table>"""
-UNMARKED_COMMENTS = "<div class=a><h1>{title}</h1>{body}</div><div class=b><div><p>{remark}</div></div><div>{legal}</div>"
+UNMARKED_COMMENTS = "<div><h1>{title}</h1>{body}</div><div><div><p>{remark}</div></div><div>{legal}</div>"
 HEADLINE_APART = "<div class=a><div><h1>{title}</h1><div>{day}</div></div><div>{body}</div></div><div>Sale {n}</div>"
 
 

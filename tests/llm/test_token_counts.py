@@ -49,7 +49,8 @@ def test_tokens_go_to_sections_as_their_characters_say(encoder, tokenizer, secti
 def test_a_token_across_two_fields(spark, rule, counts):
     records = small_table(spark, [(1, "Hello", "world!")], "doc_id bigint, prompt string, answer string")
     found = count_section_tokens(fields(records, "prompt", "answer", separator=" "), RANKS, rule)
-    assert tuples(found, "start", "end", "label", "n_tokens") == [(0, 6, "prompt", counts[0]), (6, 12, "answer", counts[1])]
+    expected = [(0, 6, "prompt", counts[0]), (6, 12, "answer", counts[1])]
+    assert tuples(found, "start", "end", "label", "n_tokens") == expected
 
 
 def test_odd_rows(spark):
@@ -70,6 +71,7 @@ def test_odd_rows(spark):
 
 
 def test_the_sections_of_the_sample_documents_add_up(spark, small_data, tokenizer):
-    sums = paragraph_token_counts(spark, small_data).groupBy("doc_id", "doc_tokens").agg(F.sum("n_tokens"), F.max("end"))
-    for _, total, added, end, text in sums.join(read(spark, small_data, "documents")["doc_id", "text"], "doc_id").collect():
+    by_document = paragraph_token_counts(spark, small_data).groupBy("doc_id", "doc_tokens")
+    sums = by_document.agg(F.sum("n_tokens"), F.max("end")).join(read(spark, small_data, "documents"), "doc_id")
+    for _, total, added, end, text, *_ in sums.collect():
         assert total == added == len(tokenizer.encode(text, add_special_tokens=False)) and end == len(text)

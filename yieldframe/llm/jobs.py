@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldframe.llm.decontamination import TemplateMatcher
 from yieldframe.llm.documents import read
+from yieldframe.llm.fingerprints import fingerprint_documents
 from yieldframe.llm.jaccard import JaccardJoin
 from yieldframe.llm.language import LanguageModel, identify_languages
 from yieldframe.llm.lines import drop_repeated_lines
@@ -25,6 +26,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(read(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Order MinHash signature."""
+    return fingerprint_documents(read(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Every document's toxicity, by a lexicon fitted to at most ``max_examples`` labels outside a held-out fifth."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, of=5)
@@ -42,14 +48,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
-    return packing_manifest(read(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_documents(read(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``packed_pieces`` for any table of documents."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``packed_pieces`` for any table of documents, with the ``token_ids`` themselves."""
     pieces = Packer(vocabulary_path(PACKING_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT).pieces(docs)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +98,20 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return StyleTree().extract(read(spark, data_dir, "pages"))
 
 
+JOBS = (
+    deduplicated_lines,
+    document_fingerprints,
+    toxicity_scores,
+    document_languages,
+    packed_pieces,
+    personal_data_report,
+    near_duplicate_groups,
+    benchmark_contamination,
+    paragraph_token_counts,
+    page_main_text,
+)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
 

@@ -91,8 +91,8 @@ class LanguageModel:
 
         Rows without a language or a text are left out, and repeated ones count once.
         """
-        sample = training_sample(pick(examples, {"text": "string", "lang": "string"}).toDF("text", "label"), max_examples)
-        encoded = materialize(_encode(_with_excerpts(sample), kernel))
+        labelled = pick(examples, {"text": "string", "lang": "string"}).toDF("text", "label")
+        encoded = materialize(_encode(_with_excerpts(training_sample(labelled, max_examples)), kernel))
         languages = tuple(sorted(row.label for row in encoded.select("label").distinct().collect()))
         if not languages:
             return cls(kernel, (), np.zeros((1 << kernel.bits, 0), np.float32))

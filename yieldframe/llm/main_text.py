@@ -82,7 +82,8 @@ class StyleTree:
         flags = verdicts.agg(F.sum(F.size("kept"))).first()[0] or 0
         judged = parsed.join(broadcast_if_small(verdicts, flags), "layout")
         text = F.array_join(F.filter("blocks", lambda block: F.col("kept")[block["node"]])["text"], "\n")
-        return judged.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+        texts = judged.select("page_id", "url", text.alias("text"))
+        return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
     def _verdicts(self, parsed: DataFrame) -> DataFrame:
         """For each layout, whether each of its nodes is ``kept``."""

@@ -121,8 +121,8 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataF
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    padded = F.rpad(joined, window * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.col("parts.doc_id").alias("doc_ids"), padded.alias("token_ids"))
+    padded = F.rpad(joined, window * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("token_ids")
+    return sequences.select("sequence_id", "n_tokens", F.col("parts.doc_id").alias("doc_ids"), padded)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

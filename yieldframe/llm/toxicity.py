@@ -5,7 +5,6 @@ a book nor the shortness of a remark decides. The score is the logistic function
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
