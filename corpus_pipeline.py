@@ -8,10 +8,11 @@ table gives an empty result, rows without an id are left out, and rows that shar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldframe.llm.cli import run_job
 from yieldframe.llm.decontamination import TemplateMatcher
 from yieldframe.llm.documents import DOCUMENTS, one_row_per_id, pick, read
 from yieldframe.llm.jaccard import JaccardJoin
-from yieldframe.llm.jobs import packing_manifest
+from yieldframe.llm.jobs import pack_documents
 from yieldframe.llm.language import LanguageModel
 from yieldframe.llm.lines import drop_repeated_lines
 from yieldframe.operators.joins import measured
@@ -55,8 +56,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 4,096 tokens: a row per piece. A null text is its end id alone."""
-    return packing_manifest(docs)
+    """Lay the documents out in sequences of 4,096 tokens: a row per piece, with its ids. A null text is empty."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -78,3 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return one_row_per_id(pick(docs, DOCUMENTS)).join(measured(unwanted.select("doc_id")), "doc_id", "left_anti")
+
+
+if __name__ == "__main__":
+    run_job([run])
