@@ -121,6 +121,10 @@ def test_only_counted_small_lookups_are_broadcast(spark, configure, monkeypatch)
     plans = [plan_of(joins.lookup_join(spark.range(9), joins.measured(spark.range(rows)), ["id"])) for rows in (5, 6)]
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
+    monkeypatch.setattr(joins, "BROADCAST_TEXT_BYTES", 100)
+    wordy = joins.measured(spark.range(2).withColumn("name", F.lit("x" * 51)))
+    assert "BroadcastHashJoin" not in plan_of(joins.lookup_join(spark.range(9), wordy, ["id"]))
+
 
 def cluster(settings: dict[str, str]) -> SimpleNamespace:
     """A stand-in for a session on a cluster that has not checkpointed anything yet."""

@@ -7,8 +7,18 @@ import pytest
 from pytest import approx
 
 from tests.support import ORDINARY_REPORT, reports, tuples, write_rows
-from yieldframe.plans import dashboard, exploration, forecasting, ingestion, integration, panel, release, scoring
-from yieldframe.plans import streams, whatif
+from yieldframe.plans import (
+    dashboard,
+    exploration,
+    forecasting,
+    ingestion,
+    integration,
+    panel,
+    release,
+    scoring,
+    streams,
+    whatif,
+)
 from yieldframe.sources import tables
 
 IDEAL = {"temperature": 20.0, "rainfall": 550.0, "co2_emission": 400.0, "humidity": 65.0}
@@ -89,7 +99,11 @@ def test_stand_ins_are_audited_and_half_empty_columns_stay(run):
         "fallback_panel": [ORDINARY_REPORT],
     }
     audit = run(integration.synthetic_usage_audit, **sources).where("column_name IN ('yield', 'area', 'production')")
-    assert tuples(audit.drop("year", "crop")) == [("area", 0, 1, 1, 50), ("production", 1, 0, 1, 0), ("yield", 1, 1, 0, 50)]
+    assert tuples(audit.drop("year", "crop")) == [
+        ("area", 0, 1, 1, 50),
+        ("production", 1, 0, 1, 0),
+        ("yield", 1, 1, 0, 50),
+    ]
     sparse = run(integration.prune_sparse_columns, **sources).where("column_name IN ('area', 'population', 'yield')")
     assert tuples(sparse) == [("area", 2, 1, 50, False), ("population", 2, 2, 100, True), ("yield", 2, 0, 0, False)]
 
@@ -110,14 +124,16 @@ def test_each_standard_name_goes_to_one_header(run):
 def test_overview_and_scorecard_of_four_reports(run):
     changes = {}, {}, {"humidity": None}, {"humidity": 120.0}
     humidity = "column_name = 'humidity'"
-    assert tuples(run(exploration.dataset_overview, *changes).where(humidity)) == [("humidity", "double", 1, 25, 4, 13, 1)]
+    overview = run(exploration.dataset_overview, *changes).where(humidity)
+    assert tuples(overview) == [("humidity", "double", 1, 25, 4, 13, 1)]
     scores = run(exploration.quality_scorecard, *changes).where(humidity)
     # The score is 0.5 * 3/4 + 0.3 * 2/4 + 0.2, and the twelve other columns score 1.
     assert tuples(scores) == [("humidity", 0.75, 0.5, 0.5, 0.725, 0.9788, 80, 34.641, 60, 120, 1.7321)]
 
 
 def test_countries_rank_by_yield_then_name_with_nulls_last(run):
-    kenya, benin, chad = yields(3.0, country="Kenya"), yields(None, country="Benin"), yields(9.0, country="Chad", year=1999)
+    kenya, benin = yields(3.0, country="Kenya"), yields(None, country="Benin")
+    chad = yields(9.0, country="Chad", year=1999)
     ranking = run(exploration.country_comparison, *yields(2.0, 4.0, None), *kenya, *benin, *chad)
     assert tuples(ranking, "yield_rank", "country", "avg_yield", "records") == [
         (1, "Aland", 3, 2),
@@ -128,7 +144,8 @@ def test_countries_rank_by_yield_then_name_with_nulls_last(run):
 
 def test_correlations_of_three_points(run):
     points = [{"temperature": t, "rainfall": -y, "yield": y} for t, y in ((1.0, 1.0), (2.0, 3.0), (3.0, 2.0))]
-    assert tuples(run(exploration.crop_climate_correlations, *points, {"crop": "rice"}), "column_name", "wheat", "rice") == [
+    table = run(exploration.crop_climate_correlations, *points, {"crop": "rice"})
+    assert tuples(table, "column_name", "wheat", "rice") == [
         ("co2_emission", None, None),
         ("humidity", None, None),
         ("rainfall", -1, None),
@@ -154,7 +171,8 @@ def test_the_density_of_two_yields(run):
 def test_scatter_cells_span_the_range_of_both_axes(run):
     points = [{"temperature": t, "yield": y} for t, y in ((0.0, 0.0), (0.5, 0.1), (25.0, 10.0), (50.0, 5.0))]
     cells = run(exploration.climate_yield_bins, *points).where("column_name = 'temperature'")
-    assert tuples(cells.drop("column_name", "crop")) == [(0, 0, 0, 0, 2), (25, 49, 25, approx(9.8), 1), (49, 25, 49, 5, 1)]
+    expected = [(0, 0, 0, 0, 2), (25, 49, 25, approx(9.8), 1), (49, 25, 49, 5, 1)]
+    assert tuples(cells.drop("column_name", "crop")) == expected
 
 
 def test_errors_and_residuals_of_a_stump(run):
@@ -195,7 +213,8 @@ def test_sources_disagree_by_their_first_values(run):
 
 
 def test_warming_moves_a_hot_country_into_a_higher_band(run):
-    outlook = run(forecasting.scenario_risk_outlook, IDEAL | {"temperature": 35.0}, {"country": "Chad", "humidity": None})
+    hot, unscored = IDEAL | {"temperature": 35.0}, {"country": "Chad", "humidity": None}
+    outlook = run(forecasting.scenario_risk_outlook, hot, unscored)
     # Warming gives 45.5 degrees, 522.5 mm and 460 ppm, which score 40 + 1.5 + 6.
     assert tuples(outlook.where("year = 2050").drop("year")) == [
         ("adaptation", 1, 0, 0, 1, 7.2, 0),

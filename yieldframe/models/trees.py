@@ -113,7 +113,8 @@ def load_models(trees: DataFrame, features: Sequence[str]) -> dict[str, TreeMode
             filled = 0
         blocks[model][-1].append(tree_id)
         filled += size
-    return {model: TreeModel(tuple(features), [partial(load, model, ids) for ids in own]) for model, own in blocks.items()}
+    loaders = {model: [partial(load, model, tree_ids) for tree_ids in own] for model, own in blocks.items()}
+    return {model: TreeModel(tuple(features), own) for model, own in loaders.items()}
 
 
 def prune(nodes: pa.StructArray, min_split: int) -> pa.StructArray:

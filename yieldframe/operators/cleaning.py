@@ -14,6 +14,7 @@ from yieldframe.operators import impute, outliers
 from yieldframe.operators.isolation import flag_isolated
 from yieldframe.operators.joins import broadcast_if_small, lookup_join
 from yieldframe.operators.neighbours import fill_nearest
+from yieldframe.operators.ordering import GroupSizes
 from yieldframe.operators.quality import is_sparse
 from yieldframe.operators.rows import Bounds, first_per_key, keyed_rows, within_bounds
 from yieldframe.runtime import choose, in_parallel, materialize
@@ -76,10 +77,13 @@ class Cleaning:
 
     @cached_property
     def _counts(self) -> Mapping[str, int]:
-        """All rows, the rows with a key, and among those the values in each column."""
+        """All rows, the rows with a key, and among those the values in each column and the largest country."""
         has_key = all_present(KEY)
         values = (F.count(F.when(has_key, self.panel[name])).alias(name) for name in (TARGET, *self._treated))
-        return self.panel.agg(F.count("*").alias("rows"), F.count_if(has_key).alias("keyed"), *values).first().asDict()
+        sizes = F.count("*").alias("rows"), F.count_if(has_key).alias("keyed")
+        counts = self.panel.groupBy("country").agg(*sizes, *values)
+        totals = {name: F.sum(name) for name in counts.columns[1:]} | {"largest": F.max("keyed")}
+        return counts.agg(*(F.zeroifnull(total).alias(name) for name, total in totals.items())).first().asDict()
 
     @cached_property
     def retired(self) -> Sequence[str]:
@@ -95,7 +99,10 @@ class Cleaning:
     @cached_property
     def usable(self) -> DataFrame:
         """The rows with a key and a yield after their gaps are treated, repeats still included."""
-        treated = FILL_STRATEGIES[self.rules.fill_strategy](keyed_rows(self.panel), self._active)
+        fill = FILL_STRATEGIES[self.rules.fill_strategy]
+        if fill is impute.fill_group_means:
+            fill = partial(fill, sizes=GroupSizes(self._counts["keyed"], self._counts["largest"]))
+        treated = fill(keyed_rows(self.panel), self._active)
         kinds = dict(self.panel.dtypes) if self.rules.fill_strategy == DROP else {}
         blanks = {name: F.lit(None).cast(kinds.get(name, "double")) for name in self.retired}
         return treated.withColumns(blanks).where(F.isnotnull(TARGET))
@@ -129,7 +136,8 @@ class Cleaning:
             F.count_if(F.col("outlier_score") > 0),
             F.zeroifnull(F.sum(count_true(map(F.isnull, DATA_COLUMNS)))),
         )
-        (usable, different, keys), (kept, flagged, nulls) = in_parallel(after.sparkSession, [self._repeats, after.first])
+        counts = in_parallel(after.sparkSession, [self._repeats, after.first])
+        (usable, different, keys), (kept, flagged, nulls) = counts
         rows, dropping = self._counts["rows"], self.rules.fill_strategy == DROP
         return {
             "input_rows": rows,

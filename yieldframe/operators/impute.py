@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yieldframe.domain import INPUTS, ROW_ID
 from yieldframe.functions.numeric import double
 from yieldframe.operators.columns import mean, summarise
-from yieldframe.operators.ordering import OrderedGroups
+from yieldframe.operators.ordering import GroupSizes, OrderedGroups
 from yieldframe.operators.quantiles import column_medians
 from yieldframe.runtime import materialize
 
@@ -43,14 +43,14 @@ def fill_forward(
     return fill_mean(materialize(OrderedGroups.of(df, by, order).carried(columns).result()), columns)
 
 
-def fill_group_means(df: DataFrame, columns: Sequence[str] = INPUTS) -> DataFrame:
+def fill_group_means(df: DataFrame, columns: Sequence[str] = INPUTS, sizes: GroupSizes | None = None) -> DataFrame:
     """Fill climate values from the row's own country, and what is left with the mean as filled so far."""
 
     def wanted(names: Sequence[str]) -> list[str]:
         return [name for name in names if name in columns]
 
     countries = (
-        OrderedGroups.of(df, ["country"], TIME_ORDER)
+        OrderedGroups.of(df, ["country"], TIME_ORDER, sizes)
         .carried(wanted(CARRIED))
         .mean_filled(wanted(BY_COUNTRY))
         .mean_filled(wanted(BY_COUNTRY_AND_YEAR), also_by=["year"])

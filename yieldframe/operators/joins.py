@@ -9,6 +9,7 @@ from yieldframe.functions.numeric import all_present
 from yieldframe.runtime import materialize
 
 BROADCAST_ROWS = 500_000
+BROADCAST_TEXT_BYTES = 64 << 20
 ROWS_PER_SALT = 200_000
 MAX_SALTS = 10_000
 
@@ -32,9 +33,11 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
 
 
 def measured(lookup: DataFrame) -> DataFrame:
-    """Compute a derived lookup and count it, so that the facts are not shuffled if it turns out small."""
+    """Compute a derived lookup and measure its rows and text, so that the facts are not shuffled if it is small."""
     stored = materialize(lookup)
-    return broadcast_if_small(stored, stored.count())
+    text = F.concat_ws("", *(name for name, kind in stored.dtypes if kind == "string"))
+    rows, text_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(text)))).first()
+    return broadcast_if_small(stored, rows) if text_bytes <= BROADCAST_TEXT_BYTES else stored
 
 
 def salted_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

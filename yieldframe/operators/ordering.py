@@ -10,6 +10,7 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+class GroupSizes(NamedTuple):
+    """The rows of a table, and of its largest group."""
+
+    total: int
+    largest: int
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """A table's rows grouped by ``keys`` and ordered by ``order``. Chained steps share a single shuffle.
@@ -40,13 +48,15 @@ class OrderedGroups:
     large: DataFrame | None
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: GroupSizes | None = None
+    ) -> "OrderedGroups":
         """Cut the large groups. No keys means the whole table, and keys must not be null.
 
-        The input is scanned more than once, so pass a stored or materialized table.
+        The input is scanned more than once, so pass a stored or materialized table. Known ``sizes`` save a scan.
         """
-        sizes = df.groupBy(*keys).count()
-        total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+        counts = F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))
+        total, largest = sizes or df.groupBy(*keys).count().agg(*counts).first()
         even_share = min(SLICE_ROWS, total // (4 * parallelism(df)))
         slice_rows = max(even_share, total // MAX_SLICES, MIN_SLICE_ROWS if keys else 1)
         positions = df.select(*keys, *order)

@@ -119,7 +119,8 @@ def _publish(versions: VersionedTable, drops: Drops, table: DataFrame, run_time:
     """The reports have a line per drop, so they are written by the executors like any table."""
     run_time = run_time or datetime.now(timezone.utc)
     by_drop = table if "drop_id" in table.columns else table.withColumn("drop_id", F.lit(catalogue.ONLY_DROP))
-    lineage, scores = in_parallel(table.sparkSession, [lambda: store(drops.lineage()), lambda: store(drops.quality(by_drop))])
+    jobs = [lambda: store(drops.lineage()), lambda: store(drops.quality(by_drop))]
+    lineage, scores = in_parallel(table.sparkSession, jobs)
     reports = {"lineage": lineage.withColumn("captured_at", F.lit(run_time.isoformat())), "quality_report": scores}
     versions.publish(table, version_tag(run_time), DESCRIPTIONS | reports)
     figures = ("base_data_source", "row_count", "synthetic_rows", "completeness_score", "quality_score")

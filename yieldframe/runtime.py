@@ -67,34 +67,49 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet into the shared folder and return it as stored.
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder in the shared one, which goes when the application ends.
 
     Unlike a checkpoint, the table is compressed, has a known size and lets each reader skip columns.
-    The shuffle files that led to it are released at once instead of at some later garbage collection.
     """
-    spark = df.sparkSession
-    path = path or scratch_path(spark)
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
-    return spark.read.schema(df.schema).parquet(path)
+    path = scratch_path(df.sparkSession)
+    stored = _write_and_read(df, path)
+    file_system, made = hadoop_path(df.sparkSession, path)
+    file_system.deleteOnExit(made)
+    return stored
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A ``store`` whose tables last until the block ends. They lie in a new folder, which is then removed."""
+    """A ``store`` for the steps of a long job, which holds on to as little disk as it can.
+
+    Its tables lie in a new folder that is removed when the block ends. The shuffle files that led to a table are
+    released once it is written, instead of at some later garbage collection.
+    """
     folder = scratch_path(spark)
+
+    def store_step(df: DataFrame) -> DataFrame:
+        settings = df.sparkSession.conf
+        was_off = settings.get(_SHUFFLE_CLEANUP) == "false"
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+        finally:
+            if was_off:
+                settings.set(_SHUFFLE_CLEANUP, "false")
+
     try:
-        yield lambda df: store(df, f"{folder}/{uuid.uuid4().hex}")
+        yield store_step
     finally:
         file_system, made = hadoop_path(spark, folder)
         file_system.delete(made, True)
 
 
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a location, and the location as a path on it."""
     context = spark.sparkContext
