@@ -6,7 +6,7 @@ from tests.support import tuples
 from yieldframe.llm import language
 from yieldframe.llm.documents import read, training_sample
 from yieldframe.llm.jobs import document_languages
-from yieldframe.llm.language import LanguageModel, SpectrumKernel, identify_languages, unit_rows
+from yieldframe.llm.language import LanguageModel, SpectrumKernel, identify_languages
 from yieldframe.runtime import small_table
 
 
@@ -25,14 +25,19 @@ def test_the_kernel_is_the_cosine_of_sets_of_n_grams():
     texts = ["The cat, the HAT", "that hat"]
     plain = [" the cat  the hat ", " that hat "]
     first, second = ({text[at : at + n] for n in (2, 3, 4) for at in range(len(text) - n + 1)} for text in plain)
-    rows = unit_rows(next(SpectrumKernel(bits=22).presence(texts)))
+    rows = next(SpectrumKernel(bits=22).features(texts))
     assert rows[0] @ rows[1] == pytest.approx(len(first & second) / (len(first) * len(second)) ** 0.5, rel=1e-5)
 
 
 def test_a_long_text_has_the_same_n_grams_in_pieces(monkeypatch):
-    whole = next(SpectrumKernel().presence([prose(300, 1, "ru")]))
-    monkeypatch.setattr(language, "PIECE_CHARS", 7)
-    assert np.array_equal(next(SpectrumKernel().presence([prose(300, 1, "ru")])), whole)
+    whole = next(SpectrumKernel().features([prose(300, 1, "ru")]))
+    monkeypatch.setattr(language, "PASSAGES_AT_ONCE", 2)
+    np.testing.assert_allclose(next(SpectrumKernel().features([prose(300, 1, "ru")])), whole)
+
+
+def test_a_foreign_quotation_does_not_outweigh_a_long_text(spark, model):
+    mixed = [f"{prose(300, 501, 'en')} {prose(100, 502, name)}" for name in SYLLABLES]
+    assert tuples(identify_languages(corpus(spark, mixed), model), "lang_pred") == [("en",)] * len(mixed)
 
 
 def test_unseen_texts_of_any_length_are_identified(spark, model):

@@ -6,6 +6,7 @@ system with one row per landmark. The landmarks are then multiplied into their c
 batch of texts is a single matrix product and needs no shuffle.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 
 from yieldframe.llm.batches import code_points, strings
 from yieldframe.llm.documents import TEXTS, pick, training_sample
-from yieldframe.runtime import materialize, spread
+from yieldframe.runtime import spread
 
 UNDETERMINED = "und"
 BATCH_TEXTS = 32
-# Long texts are hashed in pieces of this many characters.
-PIECE_CHARS = 1 << 18
-# Training also sees a passage of each of these lengths from every text, so that short texts are told apart as well.
-EXCERPT_CHARS = (24, 120)
+# A long text is hashed this many passages at a time.
+PASSAGES_AT_ONCE = 256
+# Training also sees an excerpt of each of these lengths from every text, so that short texts are told apart as well.
+EXCERPT_CHARS = (24, 300)
 _SPACE = 32
 
 
@@ -32,42 +33,47 @@ _SPACE = 32
 class SpectrumKernel:
     """The cosine of two texts' sets of character n-grams of the given ``lengths``, hashed to ``bits`` bits.
 
-    Case is ignored, and everything but letters counts as a space.
+    Case is ignored, and everything but letters counts as a space. Longer texts are compared by the mean over their
+    passages of about ``passage_chars``; in one set, a short foreign quotation would outweigh pages of their own.
     """
 
     lengths: tuple[int, ...] = (2, 3, 4)
     bits: int = 15
+    passage_chars: int = 200
 
-    def presence(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """Boolean matrices of ``BATCH_TEXTS`` texts by n-grams. The row of a text without letters is all false."""
+    def __post_init__(self) -> None:
+        if not 0 < self.bits <= 24:
+            raise ValueError("bits must be from 1 to 24.")
+
+    def features(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Matrices of ``BATCH_TEXTS`` rows whose products are kernel values. A text without letters is all zero."""
         letters, texts = np.zeros(0, np.uint32), iter(texts)
         while batch := list(islice(texts, BATCH_TEXTS)):
-            matrix = np.zeros((len(batch), 1 << self.bits), bool)
+            matrix = np.zeros((len(batch), 1 << self.bits), np.float32)
             for row, text in zip(matrix, batch):
-                padded, has_letter = f" {text.lower()} ", False
-                for start in range(0, len(padded), PIECE_CHARS):
-                    points = code_points(padded[start : start + PIECE_CHARS + max(self.lengths)])
-                    if points.max() >= len(letters):
-                        letters = _letter_table(int(points.max()))
-                    folded = letters.take(points)
-                    has_letter |= folded.max() > _SPACE
-                    self._mark(folded, row)
-                if not has_letter:
-                    row[:] = False
+                points = code_points(f" {text.lower()} ")
+                if points.max() >= len(letters):
+                    letters = _letter_table(int(points.max()))
+                if (folded := letters.take(points)).max() > _SPACE:
+                    self._add_passages(folded, row)
             yield matrix
 
-    def _mark(self, points: np.ndarray, row: np.ndarray) -> None:
-        grams = np.ones(len(points) + 1, np.uint32)
-        for length in range(1, max(self.lengths) + 1):
-            grams = (grams[:-1] ^ points[length - 1 :]) * np.uint32(0x9E3779B1)
-            if length in self.lengths:
-                row[(grams >> (32 - self.bits)).astype(np.intp)] = True
-
-
-def unit_rows(presence: np.ndarray) -> np.ndarray:
-    """Presence rows scaled to length 1, so that their products are kernel values."""
-    counts = np.array([max(np.count_nonzero(row), 1) for row in presence], np.float32)
-    return presence * counts[:, None] ** -0.5
+    def _add_passages(self, points: np.ndarray, row: np.ndarray) -> None:
+        width = math.ceil(len(points) / math.ceil(len(points) / self.passage_chars))
+        passages, step = math.ceil(len(points) / width), width * PASSAGES_AT_ONCE
+        for start in range(0, len(points), step):
+            piece, keys = points[start : start + step + max(self.lengths)], []
+            owners = np.arange(min(len(piece), step), dtype=np.uint32) // width << self.bits
+            grams = np.ones(len(piece) + 1, np.uint32)
+            for length in range(1, max(self.lengths) + 1):
+                grams = (grams[:-1] ^ piece[length - 1 :]) * np.uint32(0x9E3779B1)
+                if length in self.lengths:
+                    keys.append(owners[: len(grams)] | grams[:step] >> (32 - self.bits))
+            ordered = np.sort(np.concatenate(keys))
+            present = ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+            sizes = np.diff(np.searchsorted(present, owners[::width]), append=len(present))
+            shares = np.repeat((np.maximum(sizes, 1) ** -0.5 / passages).astype(np.float32), sizes)
+            np.add.at(row, present & (len(row) - 1), shares)
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,13 +98,14 @@ class LanguageModel:
         Rows without a language or a text are left out, and repeated ones count once.
         """
         labelled = pick(examples, {"text": "string", "lang": "string"}).toDF("text", "label")
-        encoded = materialize(_encode(_with_excerpts(training_sample(labelled, max_examples)), kernel))
-        languages = tuple(sorted(row.label for row in encoded.select("label").distinct().collect()))
+        sample = _with_excerpts(training_sample(labelled, max_examples))
+        languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
         if not languages:
             return cls(kernel, (), np.zeros((1 << kernel.bits, 0), np.float32))
-        chosen = encoded.orderBy(F.xxhash64("grams")).limit(landmarks).toArrow()["grams"].to_pylist()
-        basis = _decode(chosen)
-        moments = _normal_equations(encoded, chosen, languages)
+        short = sample.where(F.length("text") <= max(EXCERPT_CHARS))
+        chosen = [row.text for row in short.orderBy(F.xxhash64("text")).limit(landmarks).collect()]
+        basis = np.vstack(list(kernel.features(chosen)))
+        moments = _normal_equations(sample, kernel, chosen, languages)
         penalty = ridge * (basis @ basis.T).astype(float)
         coefficients = np.linalg.lstsq(moments[:, : len(basis)] + penalty, moments[:, len(basis) :], rcond=1e-9)[0]
         return cls(kernel, languages, basis.T @ coefficients.astype(np.float32))
@@ -115,9 +122,9 @@ class LanguageModel:
         @F.arrow_udf("lang_pred string, score double")
         def predict(texts: pa.Array) -> pa.Array:
             winners, scores = [np.zeros(0, int)], [np.zeros(0)]
-            for presence in kernel.presence(strings(texts)):
-                undetermined = np.where(presence.any(axis=1), -np.inf, np.inf)
-                outputs = unit_rows(presence) @ weights.value
+            for rows in kernel.features(strings(texts)):
+                undetermined = np.where(rows.max(axis=1) > 0, -np.inf, np.inf)
+                outputs = rows @ weights.value
                 winners.append(np.column_stack([outputs, undetermined]).argmax(axis=1))
                 scores.append(outputs.max(axis=1, initial=0).clip(0, 1))
             fields = [names.take(np.concatenate(winners)), np.concatenate(scores).round(4)]
@@ -146,35 +153,20 @@ def _with_excerpts(sample: DataFrame) -> DataFrame:
     return sample.select(F.explode(F.array("text", *map(excerpt, EXCERPT_CHARS))).alias("text"), "label")
 
 
-def _encode(examples: DataFrame, kernel: SpectrumKernel) -> DataFrame:
-    """Replace each text by its presence bits, which have one size however long it is."""
-
-    @F.arrow_udf("binary")
-    def pack(texts: pa.Array) -> pa.Array:
-        rows = (row for presence in kernel.presence(strings(texts)) for row in presence)
-        return pa.array([np.packbits(row).tobytes() for row in rows], pa.binary())
-
-    return examples.select(pack("text").alias("grams"), "label")
-
-
-def _decode(packed: list[bytes]) -> np.ndarray:
-    return unit_rows(np.unpackbits(np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1), axis=1))
-
-
-def _normal_equations(encoded: DataFrame, landmarks: list[bytes], languages: tuple[str, ...]) -> np.ndarray:
+def _normal_equations(
+    sample: DataFrame, kernel: SpectrumKernel, landmarks: list[str], languages: tuple[str, ...]
+) -> np.ndarray:
     """``K'K`` beside ``K'Y``, for the kernel matrix ``K`` of examples by landmarks and their 0/1 labels ``Y``."""
-    shared = encoded.sparkSession.sparkContext.broadcast(landmarks)
     shape = len(landmarks), len(landmarks) + len(languages)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        basis, total = _decode(shared.value), np.zeros(shape)
+        basis, total = list(kernel.features(landmarks)), np.zeros(shape)
         for batch in batches:
-            for start in range(0, len(batch), 4 * BATCH_TEXTS):
-                part = batch.slice(start, 4 * BATCH_TEXTS)
-                similarities = (_decode(part["grams"].to_pylist()) @ basis.T).astype(float)
-                members = [[label == language for language in languages] for label in part["label"].to_pylist()]
-                total += similarities.T @ np.hstack([similarities, members])
+            blocks = [[rows @ part.T for part in basis] for rows in kernel.features(strings(batch["text"]))]
+            similarities = np.block(blocks).astype(float)
+            members = [[label == language for language in languages] for label in strings(batch["label"])]
+            total += similarities.T @ np.hstack([similarities, members])
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    sums = encoded.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    sums = sample.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     return sums.toArrow().sort_by("cell")["value"].to_numpy().reshape(shape)
