@@ -18,7 +18,8 @@ from yieldframe.llm.lines import drop_repeated_lines
 from yieldframe.operators.joins import measured
 from yieldframe.runtime import spread, store
 
-MIN_LANGUAGE_SCORE = 0.3
+# Low enough for a text that mixes several known languages evenly; one in an unknown script scores near 0.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
