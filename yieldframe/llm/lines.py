@@ -53,13 +53,13 @@ def drop_repeated_lines(
     and rows that share one count as a single document.
     """
     docs = one_row_per_id(pick(docs, columns))
-    repeats = _repeats(docs, rules)
-    dropped = repeats.groupBy("doc_id").agg(
+    dropped = _repeats(docs, rules).groupBy("doc_id").agg(
         F.collect_list("line_no").alias("_dropped"),
         F.count_if(F.col("edits") == 0).alias("n_exact_repeats"),
         F.count_if(F.col("edits") > 0).alias("n_near_repeats"),
     )
-    split = docs.join(broadcast_if_small(dropped, repeats.count()), "doc_id", "left").withColumn("_lines", _lines())
+    # Most documents lose some line, so this side grows with the corpus and is joined by shuffle at every size.
+    split = docs.join(dropped, "doc_id", "left").withColumn("_lines", _lines())
     lines = F.col("_lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("_dropped", F.array()))
     return split.withColumn("text", F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")).select(
