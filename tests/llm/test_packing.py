@@ -37,6 +37,13 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_every_letter_is_spelled_within_words_as_the_tokenizer_spells_it(encoders):
+    tokenizer, encoder = encoders
+    text = " ".join(f"{letter} a{letter}{letter}, {letter}Ω!?" for letter in map(chr, range(0x21, 0x600)))
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder._by_word == bool(tokenizer.model.end_of_word_suffix)
+
+
 @given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 3, 25])), min_size=1, max_size=9))
 def test_the_cuts_are_the_cheapest_of_all(steps):
     places, penalties = np.cumsum([0, *(gap for gap, _ in steps)]).tolist(), [0, *(penalty for _, penalty in steps)]

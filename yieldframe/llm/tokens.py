@@ -4,7 +4,7 @@ import base64
 import os
 import re
 from array import array
-from itertools import pairwise, repeat
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,9 @@ CACHED_WORDS = 600_000
 # How byte-level vocabularies of the GPT-2 family split a text before merging.
 BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"
 
-_PROBE = "the quick  Fox's den,\nplain words\tand 42 cafés. <b>done</b>"
+_PROBE = "The quick  Fox's den,\nplain WORDS\tand 42 cafés. <b>done</b> Привет?!"
+# Letters below this code point (Latin, Greek and Cyrillic) are normalised without regard to the letters around them.
+_ALPHABETS_END = 0x530
 _LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}(?=[\S\x1c-\x1f])")
 
 
@@ -44,16 +46,16 @@ class Encoder:
     """The ids of a ``tokenizers`` vocabulary, without added special tokens.
 
     If the tokenizer drops white space, a text's ids are those of its words, and each different word is encoded only
-    once. That is several times faster and gives the same ids. Other tokenizers get whole texts.
+    once. That is several times faster and gives the same ids. A tokenizer for which a probe text shows otherwise
+    gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._by_word = self._whole(_PROBE) == [id_ for word in _PROBE.split() for id_ in self._word(word)]
-        self._forget()
+        self._words = _WordIds(self._tokenizer)
+        self._by_word = self._words.encode_whole(_PROBE) == b"".join(self._words[word] for word in _PROBE.split())
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token closes a sentence."""
@@ -64,38 +66,51 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start, followed by where the last end."""
         if not self._by_word:
-            encoded = [np.array(self._whole(text), np.uint32) for text in strings(texts)]
-            return np.concatenate(encoded), offsets([len(ids) for ids in encoded])
+            return _joined(list(map(self._words.encode_whole, strings(texts))))
+        if len(self._words) > CACHED_WORDS:
+            self._words.clear()
         words = split_words(texts)
-        slots = self._remember(words.vocabulary)
-        ends = np.frombuffer(self._ends, np.int64)
-        starts, lengths = ends[slots][words.codes], (ends[slots + 1] - ends[slots])[words.codes]
-        return np.frombuffer(self._ids, np.uint32)[ranges(starts, lengths)], offsets(lengths)[words.bounds]
-
-    def _remember(self, words: list[str]) -> np.ndarray:
-        """The cache slot of each word, after encoding those that are new."""
-        if len(self._slots) > CACHED_WORDS:
-            self._forget()
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._slots) + np.arange(len(new))
-        for position in new.tolist():
-            self._slots[words[position]] = len(self._slots)
-            self._ids.extend(self._word(words[position]))
-            self._ends.append(len(self._ids))
-        return slots
-
-    def _forget(self) -> None:
-        self._slots, self._ids, self._ends = {}, array("I"), array("q", [0])
-
-    def _word(self, word: str) -> list[int]:
-        # Normalising and splitting, which cost more than merging, leave a word of small ASCII letters as it is.
-        if word.isascii() and word.isalpha() and word.islower():
-            return [token.id for token in self._merge(word)]
-        return self._whole(word)
-
-    def _whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids, bounds = _joined(list(map(self._words.__getitem__, words.vocabulary)))
+        lengths = np.diff(bounds).take(words.codes)
+        return ids.take(ranges(bounds.take(words.codes), lengths)), offsets(lengths)[words.bounds]
+
+
+class _WordIds(dict):
+    """The packed ids of each word, worked out when first asked for.
+
+    Normalising and splitting a word cost the tokenizer more than merging it. So it is asked once how it spells each
+    letter, and a run of letters, perhaps before some punctuation, goes straight to its merges.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._spelling = {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+            if len(parts) == 1:
+                self._spelling[ord(letter)] = parts[0][0]
+        self._letters = frozenset(map(chr, self._spelling))
+
+    def __missing__(self, word: str) -> bytes:
+        run = word.rstrip(".,;:!?")
+        if not run or not self._letters.issuperset(run):
+            ids = self.encode_whole(word)
+        elif run != word:
+            ids = self[run] + self[word[len(run) :]]
+        else:
+            ids = array("I", [token.id for token in self._merge(run.translate(self._spelling))]).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode_whole(self, text: str) -> bytes:
+        """The packed ids that the tokenizer gives for a text with all its steps."""
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _joined(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(b"".join(packed), np.uint32)
+    return ids, offsets(np.fromiter(map(len, packed), np.int64, len(packed))) // ids.itemsize
 
 
 class OffsetEncoder:
