@@ -58,6 +58,9 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[s
     """Pearson's ``correlation`` of each pair of columns over the ``pair_count`` rows that have both.
 
     It is null if either side is constant on those rows. Without ``by`` every pair has a row.
+
+    Each row is repeated per pair inside its task and reduced before the shuffle. One aggregate over all pairs would
+    be too wide for Spark to compile, and several times slower.
     """
     columns = sorted({name for pair in pairs for name in pair})
     pair_no = F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair_no")
