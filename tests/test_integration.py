@@ -135,7 +135,8 @@ def test_a_folder_without_production_rests_on_the_fallback_until_some_arrives(sp
     assert tuples(run_folder_build(workspace, folder, datetime(2026, 1, 2)), *built) == [("FAO", 1, 83.33)] * 5
     published = VersionedTable(workspace.published / "folder")
     for tag, rows in {"20260101T000000Z": 2, "20260102T000000Z": 1, "latest": 1}.items():
-        assert published.read(tag).count() == published.report("quality_report", tag)["row_count"] == rows
+        (report,) = tmp_path.glob(f"out/published/folder/**/{tag}/quality_report.json")
+        assert published.read(tag).count() == spark.read.json(str(report)).first().row_count == rows
 
 
 def test_an_absent_required_column_counts_as_missing(spark):

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldframe.runtime import hadoop_path, small_table
+from yieldframe.runtime import hadoop_path
 
+_DOCUMENT_PART = "part-00000.json"
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
@@ -83,15 +85,22 @@ class Folder:
         if isinstance(document, DataFrame):
             document.write.json(f"{self.path}/{name}.json", mode="overwrite", ignoreNullFields=False)
             return
-        line = json.dumps(document, default=str, ensure_ascii=False)
-        small_table(self.spark, [(line,)], "value string").write.mode("overwrite").text(f"{self.path}/{name}.json")
+        line = json.dumps(document, default=str, ensure_ascii=False) + "\n"
+        file_system, part = hadoop_path(self.spark, f"{self.path}/{name}.json/{_DOCUMENT_PART}")
+        with closing(file_system.create(part, True)) as stream:
+            stream.write(line.encode())
 
     def document(self, name: str, missing_ok: bool = False) -> Any:
-        """A stored document. One that was not written in full is an error, or None if ``missing_ok``."""
-        lines = self.spark.read.text(f"{self.path}/{name}.json").collect() if self.has(f"{name}.json") else []
-        if not lines and not missing_ok:
+        """A stored document. One that was not written up to its line end is an error, or None if ``missing_ok``."""
+        (file_system, part), content = hadoop_path(self.spark, f"{self.path}/{name}.json/{_DOCUMENT_PART}"), b""
+        if file_system.exists(part):
+            with closing(file_system.open(part)) as stream:
+                content = stream.readAllBytes()
+        if content.endswith(b"\n"):
+            return json.loads(content)
+        if not missing_ok:
             raise FileNotFoundError(f"No {name}.json in {self.path}; run the job that makes it first.")
-        return json.loads(lines[0].value) if lines else None
+        return None
 
 
 def records(report: DataFrame) -> list[dict[str, Any]]:
