@@ -6,8 +6,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -18,6 +20,15 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts a slice at a time, unless the session has chosen a batch size of its own.
+
+    The default is 10,000 rows or 64 MB, of which the executor and its Python worker each hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def strings(texts: pa.Array) -> Iterator[str]:
     """The texts one at a time, with null as empty."""
     return (text.as_py() or "" for text in texts)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldframe.llm.batches import offsets, slices
+from yieldframe.llm.batches import offsets, slices, use_small_batches
 from yieldframe.llm.components import connected_components
 from yieldframe.llm.documents import TEXTS, one_row_per_id, pick
 from yieldframe.llm.shingles import shingle_sets
@@ -58,6 +58,7 @@ class JaccardJoin:
         Texts of any length count in full. A null, empty or blank text has no shingles and links with nothing. Rows
         without an id are left out, and rows that share one count as a single document.
         """
+        use_small_batches(docs.sparkSession)
         docs = one_row_per_id(pick(docs, TEXTS))
         with scratch_tables(docs.sparkSession) as store:
             screened = store(self._screen(docs))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.llm.batches import code_points, strings
+from yieldframe.llm.batches import code_points, strings, use_small_batches
 from yieldframe.llm.documents import TEXTS, pick, training_sample
 from yieldframe.runtime import spread
 
@@ -116,6 +116,7 @@ class LanguageModel:
         Texts of any length count in full. A null text, or one without a letter, is ``und`` with score 0, and so is
         every text if the model knows no language. A tie goes to the first language by name.
         """
+        use_small_batches(spark)
         kernel, names = self.kernel, pa.array([*self.languages, UNDETERMINED], pa.string())
         weights = spark.sparkContext.broadcast(self.weights)
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.llm.batches import offsets
+from yieldframe.llm.batches import offsets, use_small_batches
 from yieldframe.llm.documents import TEXTS, one_row_per_id, pick
 from yieldframe.llm.ranges import ROW_BYTES, IdRanges
 from yieldframe.llm.tokens import Encoder, ship_vocabulary
@@ -62,6 +62,7 @@ class Packer:
         needs. Of equally good cuts the later is taken. Rows without an id are left out, and rows that share one
         count as a single document.
         """
+        use_small_batches(docs.sparkSession)
         docs = one_row_per_id(pick(docs, TEXTS))
         ranges = IdRanges.fit(docs, self.range_bytes)
         vocabulary = ship_vocabulary(docs.sparkSession, self.tokenizer_file)
