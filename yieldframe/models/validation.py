@@ -1,6 +1,7 @@
 """Cross-validation, learning curves and parameter searches, all on the folds of one training matrix."""
 
 import itertools
+import math
 import random
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -65,6 +66,7 @@ class Trainer:
 
     matrix: TrainingMatrix
     train: DataFrame
+    tasks: int
 
     @classmethod
     @contextmanager
@@ -81,7 +83,7 @@ class Trainer:
         try:
             if not train.count():
                 raise ValueError("There are no complete rows to train on.")
-            yield cls(matrix, train)
+            yield cls(matrix, train, tasks)
         finally:
             train.unpersist()
 
@@ -113,9 +115,11 @@ class Trainer:
 
     def _score_fold(self, settings: Settings, fold: int, size_pct: int) -> FoldScore:
         held_out, chosen = F.col("fold") == fold, F.col("lot") < size_pct / 100
-        model = YieldModel.fit(self.train.where(chosen & ~held_out), self.matrix.features, settings)
+        # The folds run side by side, and every task of a fit ships statistics for every node, so they share the tasks.
+        rows = self.train.coalesce(math.ceil(self.tasks / self.matrix.folds))
+        model = YieldModel.fit(rows.where(chosen & ~held_out), self.matrix.features, settings)
         sides = (
-            model.predict(self.train.where(chosen | held_out))
+            model.predict(rows.where(chosen | held_out))
             .groupBy(held_out)
             .agg(F.count("*"), metrics.r2(F.col("prediction")))
         )
