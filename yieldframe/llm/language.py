@@ -1,7 +1,7 @@
 """Identify the language of texts with a string kernel (Popescu and Ionescu, 2013).
 
 The kernel counts the character n-grams of several lengths that are present in both of two texts. A one-versus-rest
-kernel ridge regression is fitted over Nyström landmarks: tasks add up the normal equations, and the driver solves a
+kernel ridge regression is fitted over Nyström landmarks: tasks add up the normal equations, which leaves a small
 system with one row per landmark. The landmarks are then multiplied into their coefficients once, so that scoring a
 batch of texts is a single matrix product and needs no shuffle.
 """

@@ -78,14 +78,14 @@ class StyleTree:
         empty text. Pages without a host form one site. Repeated rows and rows without an id are all returned.
         """
         parsed = store(spread(pick(pages, PAGES)).mapInArrow(_parse, from_arrow_schema(_PARSED)))
-        verdicts = store(self._verdicts(parsed))
-        flags = verdicts.agg(F.sum(F.size("kept"))).first()[0] or 0
-        judged = parsed.join(broadcast_if_small(verdicts, flags), "layout")
+        decisions = store(self._decisions(parsed))
+        flags = decisions.agg(F.sum(F.size("kept"))).first()[0] or 0
+        judged = parsed.join(broadcast_if_small(decisions, flags), "layout")
         text = F.array_join(F.filter("blocks", lambda block: F.col("kept")[block["node"]])["text"], "\n")
         texts = judged.select("page_id", "url", text.alias("text"))
         return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
-    def _verdicts(self, parsed: DataFrame) -> DataFrame:
+    def _decisions(self, parsed: DataFrame) -> DataFrame:
         """For each layout, whether each of its nodes is ``kept``."""
 
         @F.arrow_udf("array<boolean>")

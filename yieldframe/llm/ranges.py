@@ -29,7 +29,7 @@ class IdRanges:
         """Ranges of about ``range_bytes`` of text; larger ones if there would be more than ``MAX_RANGES``.
 
         Each document gets a share of marks in proportion to its size, rounded by the hash of its id. Only the
-        marked ids reach the driver, and a range begins after every ``MARKS_PER_RANGE`` marks.
+        marked ids are collected, and a range begins after every ``MARKS_PER_RANGE`` marks.
         """
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
         with scratch_tables(docs.sparkSession) as store:
