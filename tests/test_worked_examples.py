@@ -204,11 +204,12 @@ def test_release_checks_name_the_first_failing_row(run):
 
 
 def test_sources_disagree_by_their_first_values(run):
-    census, survey = yields(None, 2.0, 9.0), yields(8.0, data_source="Survey")
-    found = run(exploration.source_disagreement, *census, *survey, *yields(2.0, data_source="Atlas"), {"year": 2001})
+    census, registry = yields(None, 2.0, 9.0), yields(8.0, data_source="Registry")
+    atlas = yields(2.0, data_source="Atlas")
+    found = run(exploration.source_disagreement, *census, *registry, *atlas, {"year": 2001})
     assert tuples(found.where("column_name IN ('yield', 'area')").drop("country", "crop")) == [
         (2000, "area", 3, 100, 100, 100, "Atlas", "Atlas", 0, 0),
-        (2000, "yield", 3, 2, 8, 4, "Atlas", "Survey", 6, 75),
+        (2000, "yield", 3, 2, 8, 4, "Atlas", "Registry", 6, 75),
     ]
 
 

@@ -53,7 +53,7 @@ class Settings:
         return replace(self, trees=min(self.trees, trees), max_depth=min(self.max_depth or max_depth, max_depth))
 
     def parts(self) -> list["Settings"]:
-        """The fits that make up this model. The driver holds all trees of a fit, so deep forests take several."""
+        """The fits that make up this model. MLlib keeps a whole fit in memory, so deep forests take several."""
         depth = DEEPEST_TREE if self.max_depth is None else self.max_depth
         step = max(FEWEST_TREES_PER_FIT, trees.BLOCK_NODES >> (depth + 1)) if self.family == FOREST else self.trees
         grown = range(0, self.trees, step)
