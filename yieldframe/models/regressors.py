@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from yieldframe.domain import SEED, TARGET
 from yieldframe.functions.arrays import vector
 from yieldframe.functions.numeric import at_least
 from yieldframe.models import trees
-from yieldframe.runtime import choose, scratch_path, store, union_all
+from yieldframe.runtime import choose, in_parallel, scratch_path, store, union_all
 from yieldframe.sources.storage import Folder
 from yieldframe.sources.tables import SAVED_TREES
 
@@ -113,18 +114,23 @@ class YieldModel:
     depth_reached: int | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], settings: Settings) -> "YieldModel":
-        """Train on all of ``rows``."""
-        parts, tables, depths = settings.parts(), [], []
-        for part in parts:
-            regressor = part.estimator().fit(assemble(rows, features))
-            depths += [tree.depth for tree in regressor.trees] if settings.max_depth is None else []
+    def fit(cls, rows: DataFrame, features: Sequence[str], settings: Settings, at_once: int = 1) -> "YieldModel":
+        """Train on all of ``rows``, growing up to ``at_once`` of the model's parts side by side."""
+        spark, parts = rows.sparkSession, settings.parts()
+
+        def grow(number: int) -> tuple[Regressor | DataFrame, list[int]]:
+            grown = parts[number].estimator().fit(assemble(rows, features))
+            reached = [tree.depth for tree in grown.trees] if settings.max_depth is None else []
             if len(parts) > 1 or settings.needs_pruning:
-                first_tree = len(tables) * parts[0].trees
-                tables.append(store(_tree_table(rows.sparkSession, regressor, features, settings, first_tree)))
+                grown = store(_tree_table(spark, grown, features, settings, number * parts[0].trees))
+            return grown, reached
+
+        results = in_parallel(spark, [partial(grow, number) for number in range(len(parts))], at_once)
+        depths = [depth for _, reached in results for depth in reached]
         if DEEPEST_TREE in depths:
             logging.getLogger(__name__).warning("Trees of unlimited depth were stopped at depth %d.", DEEPEST_TREE)
-        return cls(union_all(tables) if tables else regressor, features, settings, max(depths, default=None))
+        whole = union_all(grown for grown, _ in results) if len(parts) > 1 else results[0][0]
+        return cls(whole, features, settings, max(depths, default=None))
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted yield, which is never negative."""

@@ -18,7 +18,7 @@ from yieldframe.functions.numeric import uniform
 from yieldframe.models import metrics
 from yieldframe.models.matrix import TEST, TRAIN, TrainingMatrix
 from yieldframe.models.regressors import VECTOR, Settings, YieldModel, assemble
-from yieldframe.runtime import in_parallel, parallelism
+from yieldframe.runtime import CONCURRENT_ACTIONS, in_parallel, parallelism
 
 Space = Mapping[str, Sequence[float | int | None]]
 
@@ -94,7 +94,8 @@ class Trainer:
 
     def fit(self, settings: Settings) -> YieldModel:
         """Train on all training rows."""
-        return YieldModel.fit(self.train, self.matrix.features, settings)
+        at_once = min(len(settings.parts()), CONCURRENT_ACTIONS)
+        return YieldModel.fit(self._shared_by(at_once), self.matrix.features, settings, at_once)
 
     def cross_validate(self, trials: Sequence[tuple[Settings, int]]) -> list[list[FoldScore]]:
         """The fold scores of each trial: a model, and the percentage of the other folds' rows to fit it on.
@@ -113,10 +114,13 @@ class Trainer:
         best = max(range(len(scores)), key=lambda index: (scores[index] is not None, scores[index] or 0.0))
         return Search(candidates, scores, best, self.fit(candidates[best]))
 
+    def _shared_by(self, fits: int) -> DataFrame:
+        """The rows for one of several simultaneous fits. Every task ships statistics for every node, so fewer pay."""
+        return self.train.coalesce(math.ceil(self.tasks / fits))
+
     def _score_fold(self, settings: Settings, fold: int, size_pct: int) -> FoldScore:
         held_out, chosen = F.col("fold") == fold, F.col("lot") < size_pct / 100
-        # The folds run side by side, and every task of a fit ships statistics for every node, so they share the tasks.
-        rows = self.train.coalesce(math.ceil(self.tasks / self.matrix.folds))
+        rows = self._shared_by(self.matrix.folds)
         model = YieldModel.fit(rows.where(chosen & ~held_out), self.matrix.features, settings)
         sides = (
             model.predict(rows.where(chosen | held_out))
