@@ -1,6 +1,7 @@
-"""The near-duplicate groups are exactly those that comparing all pairs gives."""
+"""The near-duplicate links and groups are exactly those that comparing all pairs gives."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -22,11 +23,15 @@ def lowest_reachable(nodes, links) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
-def compare_all_pairs(texts: list[str], width: int, percent: int) -> list[tuple]:
+def all_links(texts: list[str], width: int, percent: int) -> tuple[list[set], list[tuple[int, int]]]:
     sequences = [text.encode().lower().split() for text in texts]
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in sequences]
     pairs = combinations([number for number, own in enumerate(sets) if own], 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+
+
+def compare_all_pairs(texts: list[str], width: int, percent: int) -> list[tuple]:
+    sets, links = all_links(texts, width, percent)
     return [(number, len(sets[number]), root) for number, root in lowest_reachable(range(len(sets)), links).items()]
 
 
@@ -57,6 +62,28 @@ def test_groups_are_those_of_brute_force(spark, monkeypatch, join):
     assert tuples(join.components(corpus(spark, texts))) == expected
 
 
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(2, 40, boundary=20)], ids=["by cost", "subsets below 20"])
+def test_links_and_their_counts_are_those_of_brute_force(spark, monkeypatch, join):
+    monkeypatch.setattr(jaccard, "BLOCK_MEMBERS", 4)
+    texts = drifting_texts()
+    sets, links = all_links(texts, join.width, join.percent)
+    classes, degrees = [sets.index(own) for own in sets], Counter(end for link in links for end in link)
+    between = [(a, b) for a, b in links if (classes[a], classes[b]) == (a, b)]
+    assert 100 < len(between) < len(links)
+    found = join.links(corpus(spark, texts))
+    assert tuples(found.pairs) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in between]
+    assert tuples(found.counts()) == [(n, len(own), classes[n], degrees[n]) for n, own in enumerate(sets)]
+
+
+def test_links_of_odd_rows_count_copies_without_pairing_them(spark):
+    copies = [(n, "a b c d e f g") for n in range(10, 3010)]
+    odd = [(1, None), (2, ""), (3, " "), (4, "A B C D E F G H"), (4, "A B C D E F G H"), (None, "a b c d e f g")]
+    found = JaccardJoin().links(cluttered(keyed_corpus(spark, copies + odd)))
+    assert tuples(found.pairs) == [(4, 10, 0.75)]
+    by_class = found.counts().groupBy("class_id", "n_links").count()
+    assert tuples(by_class) == [(1, 0, 1), (2, 0, 1), (3, 0, 1), (4, 3000, 1), (10, 3000, 3000)]
+
+
 def test_odd_rows(spark):
     long = prose(60_000, 1)
     rows = [
@@ -120,3 +147,4 @@ def test_components_of_long_chains_and_hubs_spread_over_tasks(spark, monkeypatch
 
 def test_an_empty_table(spark):
     assert JaccardJoin().components(corpus(spark, [])).isEmpty()
+    assert JaccardJoin().links(corpus(spark, [])).counts().isEmpty()

@@ -1,10 +1,10 @@
-"""Exact groups of near-duplicate documents under the Jaccard similarity of their word shingles.
+"""Exact links and groups of near-duplicate documents under the Jaccard similarity of their word shingles.
 
 The join is size-aware (Deng, Tao and Li, 2018). With shingles ordered from rare to frequent, two similar sets must
 share two of their first few. Small sets list those pairs and meet on equal ones; large sets, which would have too
 many pairs, scan the inverted lists of single shingles. The boundary is the size with the lowest estimated cost.
 
-Three steps around it keep the work close to linear, and none of them loses a link:
+Three steps around it keep the search for groups close to linear, and none of them loses a link:
 
 1. A screen over all documents drops those with too few shingles that occur anywhere else, and collapses equal sets.
 2. The members of a list are compared with two leaders only, which connects most of a group of near copies.
@@ -14,6 +14,7 @@ Three steps around it keep the work close to linear, and none of them loses a li
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from yieldframe.llm.components import connected_components
 from yieldframe.llm.documents import TEXTS, one_row_per_id, pick
 from yieldframe.llm.shingles import shingle_sets
 from yieldframe.operators.joins import broadcast_if_small, lookup_join
-from yieldframe.runtime import Store, materialize, scratch_tables, spread
+from yieldframe.runtime import Store, materialize, scratch_tables, small_table, spread
 
 # The screen looks at one extra shingle, and asks for one more match, per this many that a link needs.
 SCREEN_RATIO = 12
@@ -37,6 +38,26 @@ BAND_WIDTH, BLOCK_MEMBERS = 1.01, 500
 MAX_BOUNDARY = 128
 
 
+class Links(NamedTuple):
+    """All links of a corpus, stated between classes of documents with equal sets so that copies are not expanded.
+
+    ``members`` has every ``doc_id`` with its ``n_shingles`` and ``class_id``, the lowest id in its class. ``pairs`` has
+    each two linked classes once: ``class_id``, the higher ``other_class_id``, and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def counts(self) -> DataFrame:
+        """The ``members`` with ``n_links``, the number of other documents that each links with, its copies included."""
+        sizes = self.members.groupBy("class_id").agg(F.count("*").alias("documents"))
+        both_ways = self.pairs.selectExpr("stack(2, class_id, other_class_id, other_class_id, class_id)")
+        linked = lookup_join(both_ways.toDF("own", "class_id"), sizes, ["class_id"]).select("own", "documents")
+        partners = sizes.withColumn("documents", F.col("documents") - 1).union(linked)
+        totals = partners.groupBy("class_id").agg(F.sum("documents").alias("n_links"))
+        return lookup_join(self.members, totals, ["class_id"])
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Documents link if their sets of ``width``-word shingles have ``percent`` of their union in common.
@@ -58,19 +79,38 @@ class JaccardJoin:
         Texts of any length count in full. A null, empty or blank text has no shingles and links with nothing. Rows
         without an id are left out, and rows that share one count as a single document.
         """
-        use_small_batches(docs.sparkSession)
-        docs = one_row_per_id(pick(docs, TEXTS))
         with scratch_tables(docs.sparkSession) as store:
-            screened = store(self._screen(docs))
-            classes = store(screened.where("suspect").groupBy("digest").agg(F.min("doc_id").alias("node")))
-            chosen = broadcast_if_small(classes.select(F.col("node").alias("doc_id")), classes.count())
-            texts = docs.join(chosen, "doc_id", "left_semi")
-            sets = store(texts.mapInArrow(self._sets, "node bigint, size bigint, shingles array<bigint>"))
-            roots = self._connect(store(self._rarest_first(sets)), store)
-            placed = lookup_join(screened, lookup_join(classes, roots, ["node"]), ["digest"])
+            screened, classes, sets = self._prepare(docs, store)
+            placed = lookup_join(screened, lookup_join(classes, self._connect(sets, store), ["node"]), ["digest"])
             component = F.coalesce("root", "node", "doc_id").alias("component_id")
             return materialize(placed.select("doc_id", "n_shingles", component))
 
+    def links(self, docs: DataFrame) -> Links:
+        """Every link behind ``components``, which treats odd rows alike. A text without shingles is a class of its own.
+
+        Equal sets cost nothing more, but many different near copies of one text have links in the square of their
+        number. That work is dealt over tasks in blocks; where only the groups matter, ``components`` avoids it.
+        """
+        with scratch_tables(docs.sparkSession) as store:
+            screened, classes, sets = self._prepare(docs, store)
+            class_id = F.coalesce("node", "doc_id").alias("class_id")
+            members = lookup_join(screened, classes, ["digest"]).select("doc_id", "n_shingles", class_id)
+            unconnected = small_table(docs.sparkSession, [], "node bigint, root bigint")
+            candidates = _candidates(_across_components(self._list_entries(sets), unconnected, store))
+            pairs = self._verified(candidates, sets).toDF("class_id", "other_class_id", "similarity")
+            return Links(materialize(members), materialize(pairs))
+
+    def _prepare(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All documents as screened, the ``node`` that stands for each suspect ``digest``, and those nodes' sets."""
+        use_small_batches(docs.sparkSession)
+        docs = one_row_per_id(pick(docs, TEXTS))
+        screened = store(self._screen(docs))
+        classes = store(screened.where("suspect").groupBy("digest").agg(F.min("doc_id").alias("node")))
+        chosen = broadcast_if_small(classes.select(F.col("node").alias("doc_id")), classes.count())
+        texts = docs.join(chosen, "doc_id", "left_semi")
+        sets = store(texts.mapInArrow(self._sets, "node bigint, size bigint, shingles array<bigint>"))
+        return screened, classes, store(self._rarest_first(sets))
+
     def _screen(self, docs: DataFrame) -> DataFrame:
         """The size and digest of each document's set, and whether enough of its lowest hashes occur elsewhere.
 
@@ -180,12 +220,18 @@ class JaccardJoin:
         """The size of the largest set that this much overlap links a set with."""
         return F.floor(overlap.cast("bigint") * (100 + self.percent) / self.percent) - size
 
-    def _links(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        """The candidates that link, with their ``similarity``."""
         contents = sets.select("node", "size", "shared")
         one = lookup_join(candidates, contents, ["node"])
         both = lookup_join(one, contents.toDF("other", "other_size", "other_shared"), ["other"])
         overlap = F.size(F.array_intersect("shared", "other_shared"))
-        return both.where(self._reach(overlap, F.col("size")) >= F.col("other_size")).select("node", "other")
+        similarity = (overlap / (F.col("size") + F.col("other_size") - overlap)).alias("similarity")
+        linked = both.where(self._reach(overlap, F.col("size")) >= F.col("other_size"))
+        return linked.select("node", "other", similarity)
+
+    def _links(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        return self._verified(candidates, sets).drop("similarity")
 
     def _connect(self, sets: DataFrame, store: Store) -> DataFrame:
         """The ``root`` of every set that links connect with a lower one."""

@@ -82,6 +82,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin().components(read(spark, data_dir, "documents"))
 
 
+def near_duplicate_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of equal shingle sets, and how many other documents it links with directly."""
+    return JaccardJoin().links(read(spark, data_dir, "documents")).counts()
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as written or with other numbers, names and units."""
     return TemplateMatcher().flag(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
@@ -106,6 +111,7 @@ JOBS = (
     packed_pieces,
     personal_data_report,
     near_duplicate_groups,
+    near_duplicate_link_counts,
     benchmark_contamination,
     paragraph_token_counts,
     page_main_text,
