@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import cluttered, corpus, keyed_corpus, prose, words
 from tests.support import tuples
 from yieldframe.llm import ranges, tokens
+from yieldframe.llm.documents import read
 from yieldframe.llm.jobs import packed_pieces
 from yieldframe.llm.packing import Packer, assemble_sequences, best_cuts
 from yieldframe.llm.ranges import IdRanges
@@ -44,15 +45,19 @@ def test_every_letter_is_spelled_within_words_as_the_tokenizer_spells_it(encoder
     assert encoder._by_word == bool(tokenizer.model.end_of_word_suffix)
 
 
+@pytest.mark.parametrize("unpadded", [(), (8, 4, 2, 1)])
 @given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 3, 25])), min_size=1, max_size=9))
-def test_the_cuts_are_the_cheapest_of_all(steps):
+def test_the_cuts_are_the_cheapest_of_all(unpadded, steps):
     places, penalties = np.cumsum([0, *(gap for gap, _ in steps)]).tolist(), [0, *(penalty for _, penalty in steps)]
 
+    def padding(length: int) -> float:
+        return 0 if length in unpadded else 10 - length if length <= 10 else np.inf
+
     def cost(cuts) -> float:
-        return sum(10 - (b - a) + penalties[places.index(b)] if b - a <= 10 else np.inf for a, b in pairwise(cuts))
+        return sum(padding(b - a) + penalties[places.index(b)] for a, b in pairwise(cuts))
 
     choices = ([0, *inner, places[-1]] for count in range(len(steps)) for inner in combinations(places[1:-1], count))
-    found = best_cuts(places, penalties, window=10)
+    found = best_cuts(places, penalties, window=10, unpadded=unpadded)
     assert (found[0], found[-1]) == (0, places[-1]) and cost(found) == min(map(cost, choices))
 
 
@@ -88,6 +93,16 @@ def test_cuts_prefer_the_ends_of_documents_then_of_sentences(spark):
     assert tuples(pieces, "sequence_id", "doc_id", "length") == [(0, 0, 51), (1, 1, 21), (1, 2, 40), (2, 2, 61)]
 
 
+def test_a_remainder_is_split_into_lengths_that_need_no_padding(spark):
+    sentence = "one two three four five six seven. "
+    docs = corpus(spark, [sentence * 43 + sentence.removeprefix("one ")])
+    pieces = Packer(WORD_BPE, end_id=2, window=256, unpadded=(64, 32)).pieces(docs)
+    sequences = assemble_sequences(pieces, 256, unpadded=(64, 32))
+    assert tuples(sequences.select("n_tokens", F.length("token_ids"))) == [(32, 128), (64, 256), (256, 1024)]
+    with pytest.raises(ValueError, match="unpadded"):
+        Packer(WORD_BPE, end_id=2, window=256, unpadded=(512,))
+
+
 def test_ranges_hold_like_amounts_of_text_wherever_the_ids_lie(spark, monkeypatch):
     docs = keyed_corpus(spark, [(n if n % 10 else 2**60 + n, "x" * (1000 if n < 500 else 36)) for n in range(5000)])
     fitted = IdRanges.fit(docs, 100_000)
@@ -99,8 +114,12 @@ def test_ranges_hold_like_amounts_of_text_wherever_the_ids_lie(spark, monkeypatc
 
 
 def test_the_sample_documents_need_little_padding(spark, small_data):
-    used, sequences = packed_pieces(spark, small_data).agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    in_full_windows = Packer(WORD_BPE, end_id=2).pieces(read(spark, small_data, "documents"))
+    used, sequences = in_full_windows.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
     assert used / (4096 * (sequences - 1)) > 0.99
+    lengths = [length for _, length in tuples(packed_pieces(spark, small_data).groupBy("sequence_id").sum("length"))]
+    sizes = [length if length.bit_count() == 1 else 4096 for length in lengths]
+    assert sum(lengths) == used and used / sum(sizes) > 0.99
 
 
 def test_an_empty_table(spark):

@@ -18,6 +18,8 @@ from yieldframe.llm.toxicity import MAX_EXAMPLES, Lexicon, score_toxicity
 from yieldframe.runtime import union_all
 
 PACKING_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 2
+# Sequences whose length is a power of two need no padding. Shorter ones than these give too little context to seek.
+UNPADDED_LENGTHS = (2048, 1024, 512, 256)
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
@@ -47,13 +49,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    """Where each piece of each document lies in sequences of at most 4,096 tokens, with a checksum of its ids."""
     return pack_documents(read(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``packed_pieces`` for any table of documents, with the ``token_ids`` themselves."""
-    pieces = Packer(vocabulary_path(PACKING_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT).pieces(docs)
+    vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
+    pieces = Packer(vocabulary, END_OF_DOCUMENT, unpadded=UNPADDED_LENGTHS).pieces(docs)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 

@@ -3,7 +3,7 @@
 The tokens of consecutive documents form a stream, which may be cut between documents for free, between sentences
 for a small penalty, and inside a long sentence for a large one. Dynamic programming finds the cuts with the least
 padding plus penalties. The best cut before a given one lies in a sliding window, so a monotone queue makes the
-search linear.
+search linear. A trainer may also take some shorter lengths unpadded; each adds one more way to reach a cut.
 
 The stream is solved in independent blocks. Each task takes one range of ids, and tokenises and packs it in a single
 pass, so the text is shuffled once and the tokens never. A block of a few hundred sequences pads only its last one
@@ -37,21 +37,23 @@ _PIECES = (
 class Packer:
     """Packs into sequences of at most ``window`` tokens, with ``end_id`` after each document.
 
-    The penalties are the padding tokens that it is worth to avoid a cut between sentences or inside one. A task
-    takes about ``range_bytes`` of text and searches ``block_bytes`` at a time.
+    A sequence is padded to the window unless its length is one of ``unpadded``. The penalties are the padding tokens
+    that it is worth to avoid a cut between sentences or inside one. A task takes about ``range_bytes`` of text and
+    searches ``block_bytes`` at a time.
     """
 
     tokenizer_file: str
     end_id: int
     window: int = 4096
+    unpadded: Sequence[int] = ()
     sentence_penalty: int = 32
     inner_penalty: int = 128
     block_bytes: int = 2 << 20
     range_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
-        if self.window < 1:
-            raise ValueError("window must be at least 1.")
+        if not all(1 <= length <= self.window for length in (self.window, *self.unpadded)):
+            raise ValueError("window must be at least 1, and unpadded lengths from 1 to the window.")
 
     def pieces(self, docs: DataFrame) -> DataFrame:
         """A row per part of a document in one sequence; every token lies in exactly one.
@@ -74,7 +76,7 @@ class Packer:
                 ids, bounds = encoder.encode(block["text"])
                 closing = np.insert(sentence_ends[ids], bounds[1:], False)
                 ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
-                cuts = np.array(best_cuts(*self._candidates(closing, bounds), self.window))
+                cuts = np.array(best_cuts(*self._candidates(closing, bounds), self.window, self.unpadded))
                 first_sequence = (block["range"][0].as_py() << 32) + packed
                 yield _as_pieces(block["doc_id"].to_numpy(), ids, bounds, cuts, first_sequence)
                 packed += len(cuts) - 1
@@ -94,20 +96,24 @@ class Packer:
         return places.tolist(), penalties[places].tolist()
 
 
-def best_cuts(places: Sequence[int], penalties: Sequence[int], window: int) -> list[int]:
+def best_cuts(places: Sequence[int], penalties: Sequence[int], window: int, unpadded: Sequence[int] = ()) -> list[int]:
     """The places, from the first to the last and at most ``window`` apart, with the least padding plus penalties.
 
-    The padding is the window times the number of sequences, less a constant, so each cut costs a window more than
-    its penalty. The queue holds the reachable earlier cuts that no later and cheaper one has made useless.
+    The padding is the size of all sequences less a constant, so each cut costs its penalty plus a window, or plus an
+    ``unpadded`` length. The queue holds the reachable earlier cuts that no later and cheaper one has made useless.
     """
     costs, previous, queue = [0], [0], deque([0])
-    for cut in range(1, len(places)):
-        reach = places[cut] - window
-        while places[queue[0]] < reach:
+    cut_at = {place: cut for cut, place in enumerate(places)}
+    for cut, place in enumerate(places[1:], 1):
+        while places[queue[0]] < place - window:
             queue.popleft()
-        cost = costs[queue[0]] + window + penalties[cut]
+        before, cost = queue[0], costs[queue[0]] + window
+        for length in unpadded:
+            if (exact := cut_at.get(place - length)) is not None and costs[exact] + length < cost:
+                before, cost = exact, costs[exact] + length
+        cost += penalties[cut]
         costs.append(cost)
-        previous.append(queue[0])
+        previous.append(before)
         while costs[queue[-1]] >= cost:
             queue.pop()
         queue.append(cut)
@@ -117,12 +123,16 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], window: int) -> l
     return [places[cut] for cut in reversed(chosen)]
 
 
-def assemble_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
-    """A row per sequence: its ``n_tokens``, its ``doc_ids`` in order, and ``token_ids`` padded to the window."""
+def assemble_sequences(pieces: DataFrame, window: int, pad_id: int = 0, unpadded: Sequence[int] = ()) -> DataFrame:
+    """A row per sequence: its ``n_tokens``, its ``doc_ids`` in order, and its ``token_ids``.
+
+    The ids are padded to the window unless their number is one of ``unpadded``.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    padded = F.rpad(joined, window * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("token_ids")
+    size = F.when(F.col("n_tokens").isin(window, *unpadded), F.col("n_tokens").cast("int")).otherwise(window)
+    padded = F.rpad(joined, size * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("token_ids")
     return sequences.select("sequence_id", "n_tokens", F.col("parts.doc_id").alias("doc_ids"), padded)
 
 
