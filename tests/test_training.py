@@ -109,6 +109,35 @@ def test_a_pruned_forest_grown_in_parts_is_explained_as_it_predicts(spark, matri
     np.testing.assert_allclose(shapley.base_value(trees) + np.stack(found.attributions).sum(axis=1), found.predicted)
 
 
+@pytest.mark.parametrize(
+    "space",
+    [
+        {"trees": (3,), "max_depth": (1, 6), "min_split": (2, 60), "min_leaf": (2,)},
+        {"trees": (2, 4), "max_depth": (None,), "min_leaf": (40,)},
+    ],
+    ids=["depth and split", "number of trees"],
+)
+def test_a_search_reads_off_one_fit_the_scores_that_separate_fits_give(matrix, monkeypatch, space):
+    monkeypatch.setattr(regressors, "FEWEST_TREES_PER_FIT", min(space["trees"]))
+    candidates, fitted, fit = full_grid(FOREST, space), [], YieldModel.fit
+    with Trainer.on(matrix) as trainer:
+        separate = trainer.cross_validate([(settings, 100) for settings in candidates])
+        monkeypatch.setattr("yieldframe.models.trees.BLOCK_NODES", 150)
+        monkeypatch.setattr(YieldModel, "fit", lambda *arguments: fitted.append(arguments) or fit(*arguments))
+        search = trainer.search(candidates)
+    assert search.scores == pytest.approx([np.mean([fold.r2 for fold in folds]) for folds in separate])
+    assert len(set(search.scores)) > 1 and len(fitted) == matrix.folds + 1
+
+
+def test_only_forests_with_the_same_leaves_contain_one_another(matrix):
+    grid, boosted = full_grid(FOREST, tuning.FOREST_GRID), full_grid(BOOSTING, tuning.BOOSTING_SPACE)
+    widest = [Settings(FOREST, 200, None, min_split=2, min_leaf=size) for size in (1, 2)]
+    assert {settings.widened(grid) for settings in grid} == set(widest)
+    assert [settings.widened(boosted) for settings in boosted] == boosted
+    with pytest.raises(ValueError, match="stop growing earlier"):
+        YieldModel(matrix.rows, matrix.features, widest[0]).predict_within(matrix.rows, widest)
+
+
 def test_jobs_default_to_the_full_sizes():
     def default(job, parameter: str):
         return inspect.signature(job).parameters[parameter].default

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldframe.domain import SEED, TARGET
@@ -60,6 +60,21 @@ class Settings:
         grown = range(0, self.trees, step)
         return [replace(self, trees=min(step, self.trees - before), seed=self.seed + before) for before in grown]
 
+    def widened(self, others: Sequence["Settings"]) -> "Settings":
+        """The least model that contains this one and those ``others`` that differ from it only in where growth stops.
+
+        A boosted tree depends on how far the ones before it grew, so only forests contain one another.
+        """
+        stops = {"trees": self.trees, "max_depth": self.max_depth, "min_split": self.min_split}
+        alike = [self, *(other for other in others if self.family == FOREST and replace(other, **stops) == self)]
+        depths, splits = [each.max_depth for each in alike], [each.min_split for each in alike]
+        return replace(
+            self,
+            trees=max(each.trees for each in alike),
+            max_depth=None if None in depths else max(depths),
+            min_split=None if None in splits else min(splits),
+        )
+
     @property
     def needs_pruning(self) -> bool:
         """MLlib has no smallest size for a split beyond twice that of a leaf; pruning gives the same trees."""
@@ -135,13 +150,22 @@ class YieldModel:
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted yield, which is never negative."""
         if isinstance(self.grown, DataFrame):
-            vectors = vector_to_array(F.col(VECTOR)) if VECTOR in df.columns else vector(self.features)
-            scored = self.trees(df.sparkSession).with_prediction(df, vectors, "_raw")
+            scored = self.trees(df.sparkSession).with_prediction(df, self._vectors(df), "_raw")
         else:
             scored = self.grown.transform(assemble(df, self.features))
         added = [column for column in scored.columns if column not in df.columns]
         return scored.withColumn(name, at_least(F.col("_raw"), 0)).drop(*added)
 
+    def predict_within(self, df: DataFrame, smaller: Sequence[Settings]) -> DataFrame:
+        """Add ``predictions``, with the yield by each of the ``smaller`` forests that this one contains."""
+        if any(each.widened([self.settings]) != self.settings or each.family != FOREST for each in smaller):
+            raise ValueError("Only forests that stop growing earlier than this one can be read off it.")
+        cuts = [trees.Cut(each.trees, each.max_depth, each.min_split or 0) for each in smaller]
+        scored = self.trees(df.sparkSession).add_up(
+            df, lambda block: {"predictions": block.cut_predictions(self._vectors(df), cuts)}
+        )
+        return scored.withColumn("predictions", F.transform("predictions", lambda raw: at_least(raw, 0)))
+
     def trees(self, spark: SparkSession) -> trees.TreeModel:
         """The trees, with their covers, that ``predict`` adds up."""
         return trees.load_models(self._table(spark), self.features)[self.settings.family]
@@ -159,6 +183,9 @@ class YieldModel:
         stored = folder.table("trees", SAVED_TREES.schema)
         return cls(stored, document["features"], Settings(**document["settings"]), document["depth_reached"])
 
+    def _vectors(self, df: DataFrame) -> Column:
+        return vector_to_array(F.col(VECTOR)) if VECTOR in df.columns else vector(self.features)
+
     def _table(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.grown, DataFrame):
             return self.grown

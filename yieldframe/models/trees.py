@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,21 @@ BLOCK_NODES = 2_000_000
 LEAF = -1
 
 
+class Cut(NamedTuple):
+    """A smaller forest within a grown one: its first ``trees``, as far as they grew under these limits."""
+
+    trees: int
+    max_depth: int | None
+    min_split: int
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """Binary trees whose weighted leaf values add up to a prediction.
 
     The nodes of all trees lie end to end. ``feature`` is a position in ``features``, or ``LEAF``. A row
     takes the first of a node's two ``children`` when its feature is at most the node's threshold.
+    ``first_tree`` is the id of the first tree within the whole model.
     """
 
     features: tuple[str, ...]
@@ -35,6 +45,7 @@ class TreeEnsemble:
     children: np.ndarray
     value: np.ndarray
     cover: np.ndarray
+    first_tree: int = 0
 
     def prediction(self, vectors: Column) -> Column:
         """The prediction for each vector of ``features``; null for a null vector."""
@@ -49,15 +60,41 @@ class TreeEnsemble:
         return predict(vectors)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        """Walk a batch of rows down each tree, one level at a time."""
-        cells, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        """The prediction for each row of a batch."""
         total = np.zeros(len(rows))
-        for root, weight in zip(self.roots, self.weights):
-            node = np.full(len(rows), root)
+        for path, weight in zip(self._paths(rows), self.weights):
+            total += weight * self.value.take(path[-1])
+        return total
+
+    def cut_predictions(self, vectors: Column, cuts: Sequence[Cut]) -> Column:
+        """For each vector, none of which may be null, these trees' share in the prediction of each smaller forest.
+
+        Every node must hold the mean of its rows, as in a forest trained here. One walk serves all cuts, which
+        differ only in where along it they stop.
+        """
+
+        @F.arrow_udf("array<double>")
+        def predict(batch: pa.Array) -> pa.Array:
+            totals, every_row = np.zeros((len(cuts), len(batch))), np.arange(len(batch))
+            for tree, path in enumerate(self._paths(as_matrix(batch, len(self.features))), self.first_tree):
+                values, covers = self.value.take(path), self.cover.take(path)[:-1]
+                for total, cut in zip(totals, cuts):
+                    if tree < cut.trees:
+                        steps = (covers[: cut.max_depth] >= cut.min_split).sum(axis=0)
+                        total += values[steps, every_row] / cut.trees
+            return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(cuts), totals.T.ravel())
+
+        return predict(vectors)
+
+    def _paths(self, rows: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For each tree, the nodes that the rows reach at each level. A row stays at its leaf."""
+        cells, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        for root in self.roots:
+            path = [node := np.full(len(rows), root)]
             while (feature := self.feature.take(node)).max(initial=LEAF) != LEAF:
                 node = self.children.take(2 * node + ~(cells.take(starts + feature) <= self.threshold.take(node)))
-            total += weight * self.value.take(node)
-        return total
+                path.append(node)
+            yield path
 
 
 @dataclass(frozen=True)
@@ -150,4 +187,5 @@ def to_ensemble(trees: pa.Table, features: Sequence[str]) -> TreeEnsemble:
         np.where(feature[:, None] == LEAF, np.arange(len(nodes))[:, None], children + np.repeat(roots, sizes)[:, None]),
         nodes["leaf_value"].to_numpy(),
         nodes["cover"].to_numpy(),
+        trees["tree_id"][0].as_py(),
     )

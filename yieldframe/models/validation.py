@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -108,9 +109,18 @@ class Trainer:
         return [[next(scores) for _ in folds] for _ in trials]
 
     def search(self, candidates: Sequence[Settings]) -> Search:
-        """Cross-validate all candidates and refit the best; a tie goes to the earlier one."""
-        folds = self.cross_validate([(settings, 100) for settings in candidates])
-        scores = [mean_and_std([fold.r2 for fold in trial])[0] for trial in folds]
+        """Cross-validate all candidates and refit the best; a tie goes to the earlier one.
+
+        Forests that differ only in their number of trees, depth and smallest split are all read off one fit per fold.
+        """
+        contained, folds = defaultdict(list), defaultdict(list)
+        for settings in candidates:
+            contained[settings.widened(candidates)].append(settings)
+        fits = [partial(self._validate, *each, fold) for each in contained.items() for fold in range(self.matrix.folds)]
+        for found in in_parallel(self.train.sparkSession, fits):
+            for settings, r2 in found.items():
+                folds[settings].append(r2)
+        scores = [mean_and_std(folds[settings])[0] for settings in candidates]
         best = max(range(len(scores)), key=lambda index: (scores[index] is not None, scores[index] or 0.0))
         return Search(candidates, scores, best, self.fit(candidates[best]))
 
@@ -118,6 +128,15 @@ class Trainer:
         """The rows for one of several simultaneous fits. Every task ships statistics for every node, so fewer pay."""
         return self.train.coalesce(math.ceil(self.tasks / fits))
 
+    def _validate(self, widest: Settings, contained: Sequence[Settings], fold: int) -> dict[Settings, float | None]:
+        """The R-squared on one fold of each candidate that ``widest`` contains."""
+        rows, held_out = self._shared_by(self.matrix.folds), F.col("fold") == fold
+        model = YieldModel.fit(rows.where(~held_out), self.matrix.features, widest)
+        if set(contained) == {widest}:
+            return {widest: model.predict(rows.where(held_out)).agg(metrics.r2(F.col("prediction"))).first()[0]}
+        scores = (metrics.r2(F.col("predictions")[number]) for number in range(len(contained)))
+        return dict(zip(contained, model.predict_within(rows.where(held_out), contained).agg(*scores).first()))
+
     def _score_fold(self, settings: Settings, fold: int, size_pct: int) -> FoldScore:
         held_out, chosen = F.col("fold") == fold, F.col("lot") < size_pct / 100
         rows = self._shared_by(self.matrix.folds)
