@@ -17,13 +17,24 @@ def one_edit_apart(line: str, other: str) -> bool:
     return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
 
 
+def one_word_apart(line: str, other: str) -> bool:
+    def shortened(own: list[str]) -> dict[int, list[str]]:
+        return {at: own[:at] + own[at + 1 :] for at, word in enumerate(own) if 2 * len(word) < len("".join(own))}
+
+    short, long = sorted((line.split(), other.split()), key=len)
+    if len(short) == len(long):
+        differing = [at for at in range(len(short)) if short[at] != long[at]]
+        return len(differing) < 2 and all(at in shortened(short) and at in shortened(long) for at in differing)
+    return len(long) == len(short) + 1 and short in shortened(long).values()
+
+
 def compare_all_lines(texts: list[str], min_near_chars: int) -> list[tuple]:
     lines = [(doc, no, line.strip()) for doc, text in enumerate(texts) for no, line in enumerate(text.split("\n"))]
     found = []
     for at, (doc, no, line) in enumerate(lines):
         equal = [(*place, 0) for *place, other in lines[:at] if line and other == line]
         comparable = [each for each in lines[:at] if min(len(line), len(each[2])) >= min_near_chars]
-        near = [(*place, 1) for *place, other in comparable if one_edit_apart(line, other)]
+        near = [(*place, 1) for *place, other in comparable if one_edit_apart(line, other) or one_word_apart(line, other)]
         found += [(doc, no, *first) for first in (equal or near)[:1]]
     return found
 
@@ -51,6 +62,32 @@ def test_repeats_are_those_of_brute_force(spark, monkeypatch, min_near_chars, br
     assert tuples(repeated_lines(corpus(spark, texts).repartition(3), LineRules(1, min_near_chars))) == expected
 
 
+def test_repeats_with_edited_words_are_those_of_brute_force(spark):
+    pick, vocabulary = random.Random(3), ["a", "or", "été", "😀😀", "2031-04-17", "x" * 30]
+    lines = [pick.choices(vocabulary, k=length) for length in (1, 2, 3, 4, 5, 7, 8, 9, 12, 16, 17, 40)]
+    for _ in range(500):
+        line = pick.choice(lines)
+        for _ in range(pick.choice([0, 1, 1, 1, 2])):
+            at = pick.randint(0, len(line))
+            line = line[:at] + pick.choices(vocabulary, k=pick.randint(0, 1)) + line[at + pick.randint(0, 1) :]
+        lines.append(line)
+    pick.shuffle(lines)
+    spaced = [pick.choice([" ", " ", "\t", "  "]).join(line) for line in lines]
+    texts = ["\n".join(spaced[start : start + 7]) for start in range(0, len(spaced), 7)]
+    expected = compare_all_lines(texts, LineRules().min_near_chars)
+    assert sum(edits for *_, edits in expected) > 100
+    assert tuples(repeated_lines(corpus(spark, texts).repartition(3))) == expected
+
+
+def test_a_changed_word_date_or_number_repeats_unless_it_is_most_of_the_line(spark):
+    # The notices and addresses are made up for the test.
+    notice = "Updated on 2031-04-17 by the editor or 25 readers"
+    edits = [(" or ", " as "), ("2031-04-17", "2032-11-05"), ("25", "78"), ("the ", ""), ("the", "the deputy")]
+    others = ["See https://one.example/first", "See https://two.example/other"]
+    found = drop_repeated_lines(corpus(spark, [notice, *(notice.replace(*edit) for edit in edits), *others]))
+    assert tuples(found, "doc_id", "text") == list(enumerate([notice, *[""] * len(edits), *others]))
+
+
 def test_odd_rows(spark):
     long, notice = prose(40_000, 1), "All rights reserved by the author"
     rows = [

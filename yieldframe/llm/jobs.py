@@ -24,7 +24,7 @@ COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one but for at most one edit."""
+    """Every document without the lines that repeat an earlier one but for at most one word or character."""
     return drop_repeated_lines(read(spark, data_dir, "documents"))
 
 

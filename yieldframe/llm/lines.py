@@ -1,20 +1,22 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or but for one edit.
+"""Remove lines that repeat an earlier line of the corpus, exactly or but for one word or character.
 
 Two lines are one insertion, deletion or substitution apart only if their deletion neighbourhoods meet, that is, if
-deleting at most one character from each gives the same variant (Bocek, Hunt and Stiller, 2007). Variants are emitted
-as hashes and joined, the edit distance of what meets is verified, and the earliest line stays.
+deleting at most one unit from each gives the same variant (Bocek, Hunt and Stiller, 2007). Whole words are units,
+which covers a changed name, date or number. So are characters, which covers split words and scripts without spaces.
+Variants are emitted as hashes and joined, the edit distance of what meets is verified, and the earliest line stays.
 
-A line has as many variants as characters, and nearly all of them meet nothing. So the join first runs with whole
-quarters of each line deleted, and characters are deleted only in a quarter outside of which some other line is the
+A line has as many variants as units, and nearly all of them meet nothing. So the join first runs with whole
+quarters of each line deleted, and units are deleted only in a quarter outside of which some other line is the
 same. That loses no pair. Each key is reduced to its earliest line, so no group is ever expanded into pairs.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,19 @@ from yieldframe.operators.joins import broadcast_if_small, lookup_join
 from yieldframe.runtime import Store, materialize, scratch_tables
 
 SEGMENTS = 4
-# Segments are laid out for lengths rounded down to this step, so that lines of neighbouring lengths share them.
-LENGTH_STEP = 8
+_CHARS, _WORDS = range(2)
+# Segments are laid out for lengths rounded down to a step per unit, so that lines of neighbouring lengths share them.
+LENGTH_STEPS = (8, 4)
 _UNCUT = -1
 
 
 @dataclass(frozen=True)
 class LineRules:
-    """Lines repeat if they are equal, or if both have ``min_near_chars`` and are ``max_edits`` (0 or 1) apart."""
+    """Lines repeat if they are equal, or if both have ``min_near_chars`` and are ``max_edits`` (0 or 1) apart.
+
+    An edit puts in, leaves out or replaces a character or a whole word. Words lie between spaces and tabs, however
+    many. An edited word must be shorter than the other words of its line together, or little would be repeated.
+    """
 
     max_edits: int = 1
     min_near_chars: int = 20
@@ -86,20 +93,33 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
+def _single_spaced(line: Column) -> Column:
+    return F.when(line.contains("\t") | line.contains("  "), F.regexp_replace(line, "[ \t]+", " ")).otherwise(line)
+
+
+def _words_of(line: str) -> list[str]:
+    return [word for word in line.replace("\t", " ").split(" ") if word]
+
+
 def _repeats(docs: DataFrame, rules: LineRules) -> DataFrame:
     raw = docs.select("doc_id", F.posexplode(F.transform(_lines(), _trimmed)).alias("line_no", "line"))
-    lines = raw.where(F.col("line") != "").withColumn("chars", F.length("line"))
+    filled = raw.where(F.col("line") != "").withColumn("spaced", _single_spaced(F.col("line")))
+    spaces = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" ")))
+    lines = filled.withColumns({"chars": F.length("line"), "words": spaces + 1})
     near = F.lit(rules.max_edits > 0) & (F.col("chars") >= rules.min_near_chars)
+    keys = F.array(
+        _segment_keys(_CHARS, F.col("line"), F.col("chars")), _segment_keys(_WORDS, F.col("spaced"), F.col("words"))
+    )
     with scratch_tables(docs.sparkSession) as store:
         marks = store(
             lines.select(
                 F.struct("doc_id", "line_no").alias("place"),
                 F.unhex(F.md5("line")).alias("digest"),
-                "chars",
-                F.when(near, _segment_keys(F.col("line"), F.col("chars"))).alias("keys"),
+                F.array("chars", "words").alias("lengths"),
+                F.when(near, keys).alias("keys"),
             )
         )
-        earliest = marks.groupBy("digest").agg(F.min(F.struct("place", "chars", "keys")).alias("line"), F.count("*"))
+        earliest = marks.groupBy("digest").agg(F.min(F.struct("place", "lengths", "keys")).alias("line"), F.count("*"))
         distinct = store(earliest.toDF("digest", "line", "copies").select("digest", "line.*", "copies"))
         copied = distinct.where(F.col("copies") > 1).select("digest", F.col("place").alias("first"))
         exact = lookup_join(marks, copied, ["digest"], "inner").where(F.col("first") < F.col("place"))
@@ -110,35 +130,45 @@ def _repeats(docs: DataFrame, rules: LineRules) -> DataFrame:
         return materialize(flat.toDF("doc_id", "line_no", "first_doc_id", "first_line_no", "edits"))
 
 
-def _segment(chars: Column, number: Column) -> tuple[Column, Column, Column]:
-    """The rounded length behind a segment, and how many characters lie before and after the segment.
+def _segment(step: Column | int, length: Column, number: Column) -> tuple[Column, Column, Column]:
+    """The rounded length behind a segment, and how many units lie before and after the segment.
 
-    Numbers from ``SEGMENTS`` on use the layout of a line that is one character shorter.
+    Numbers from ``SEGMENTS`` on use the layout of a line that is one unit shorter.
     """
-    length = chars - (number >= SEGMENTS).cast("int")
-    rounded = length - length % LENGTH_STEP
+    laid_out = length - (number >= SEGMENTS).cast("int")
+    rounded = laid_out - laid_out % step
     width = (rounded / SEGMENTS).cast("int")
     return rounded, width * (number % SEGMENTS), width * (SEGMENTS - 1 - number % SEGMENTS)
 
 
-def _segment_keys(line: Column, chars: Column) -> Column:
-    """A hash of the line without each of its segments."""
+def _segment_keys(unit: int, line: Column, length: Column) -> Column:
+    """A hash of the line without each of its segments. Words are found by single spaces, which spares a split."""
+    step = LENGTH_STEPS[unit]
 
     def key(number: Column) -> Column:
-        rounded, before, after = _segment(chars, number)
-        return F.xxhash64(rounded, before, F.left(line, before), F.substr(line, chars - after + 1))
-
-    layouts = F.when(chars % LENGTH_STEP == 0, 2).otherwise(1)
+        rounded, before, after = _segment(step, length, number)
+        if unit == _WORDS:
+            head, tail = (F.call_function("substring_index", line, F.lit(" "), count) for count in (before, -after))
+        else:
+            head, tail = F.left(line, before), F.substr(line, length - after + 1)
+        return F.xxhash64(F.lit(unit), rounded, before, head, tail)
+
+    layouts = F.when(length % step == 0, 2).otherwise(1)
     return F.transform(F.sequence(F.lit(0), layouts * SEGMENTS - 1), key)
 
 
 def _suspects(docs: DataFrame, distinct: DataFrame, store: Store) -> DataFrame:
     """The lines that equal another one outside some segments: their ``place``, ``line`` and those ``spans``."""
-    keyed = distinct.select("place", "chars", F.posexplode("keys").alias("number", "key"))
+    by_unit = distinct.select("place", "lengths", F.posexplode("keys").alias("unit", "keys"))
+    unit = F.col("unit")
+    keyed = by_unit.select(
+        "place", unit, F.col("lengths")[unit].alias("length"), F.posexplode("keys").alias("number", "key")
+    )
     shared = store(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    _, before, after = _segment(F.col("chars"), F.col("number"))
+    _, before, after = _segment(F.lit(list(LENGTH_STEPS))[unit], F.col("length"), F.col("number"))
+    span = F.array(unit, before, F.col("length") - after)
     met = keyed.join(broadcast_if_small(shared, shared.count()), "key", "left_semi")
-    spans = store(met.groupBy("place").agg(F.collect_list(F.array(before, F.col("chars") - after)).alias("spans")))
+    spans = store(met.groupBy("place").agg(F.collect_list(span).alias("spans")))
     wanted = spans.groupBy("place.doc_id").agg(F.collect_list(F.struct("place", "spans")).alias("wanted"))
     split = docs.select(*TEXTS).join(broadcast_if_small(wanted, spans.count()), "doc_id")
     each = split.select("wanted", _lines().alias("lines")).select(F.inline("wanted"), "lines")
@@ -172,37 +202,55 @@ def _near_repeats(suspects: DataFrame, store: Store) -> DataFrame:
 def _one_edit_apart(lines: pa.Array, others: pa.Array) -> pa.Array:
     """Checked in linear time. Spark's ``levenshtein`` is quadratic in the length of a line, even with a threshold."""
 
-    def check(*pair: str) -> bool:
+    def check(*pair: Sequence[str]) -> bool:
         short, long = sorted(pair, key=len)
         same = len(commonprefix(pair))
         return short[same + (len(short) == len(long)) :] == long[same + 1 :]
 
-    return pa.array(map(check, strings(lines), strings(others)), pa.bool_())
+    pairs = zip(strings(lines), strings(others))
+    return pa.array((check(*pair) or check(*map(_words_of, pair)) for pair in pairs), pa.bool_())
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "line"):
-        hashes, cuts = [], []
-        for line, spans in zip(strings(part["line"]), part["spans"].to_pylist()):
-            wanted = np.zeros(len(line) + 1, bool)
-            wanted[0] = True
-            for start, end in spans:
-                wanted[start + 1 : end + 1] = True
-            hashes.append(neighbourhood(line)[wanted])
-            cuts.append(np.flatnonzero(wanted).astype(np.int32) + _UNCUT)
-        owners = np.repeat(np.arange(len(part)), [len(each) for each in cuts])
+        rows, hashes, cuts = [], [], []
+        for row, (line, spans) in enumerate(zip(strings(part["line"]), part["spans"].to_pylist())):
+            for unit in {span[0] for span in spans}:
+                variants, allowed = _word_neighbourhood(line) if unit == _WORDS else (neighbourhood(line), True)
+                wanted = np.zeros(len(variants), bool)
+                wanted[0] = True
+                for _, start, end in (span for span in spans if span[0] == unit):
+                    wanted[start + 1 : end + 1] = True
+                wanted &= allowed
+                rows.append(row)
+                hashes.append(variants[wanted])
+                cuts.append(np.flatnonzero(wanted).astype(np.int32) + _UNCUT)
+        owners = np.repeat(rows, [len(each) for each in cuts])
         yield pa.record_batch(
             {"place": part["place"].take(owners), "variant": np.concatenate(hashes), "cut": np.concatenate(cuts)}
         )
 
 
 def neighbourhood(line: str) -> np.ndarray:
-    """The hash of a line, then that of the line without each of its characters, in linear time.
+    """The hash of a line, then that of the line without each of its characters."""
+    return _deletion_hashes(code_points(line).astype(np.uint64))
+
+
+def _word_neighbourhood(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of a line's words, then that without each of them, and which of those keep most of the line."""
+    words = _words_of(line)
+    codes = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in words], np.uint64)
+    lost = np.array([0, *map(len, words)])
+    return _deletion_hashes(codes), 2 * lost < lost.sum()
+
+
+def _deletion_hashes(codes: np.ndarray) -> np.ndarray:
+    """The hash of a sequence, then that of the sequence without each of its units, in linear time.
 
-    A text hashes to the sum of a random number per character and position, so a deletion keeps the terms before
+    A sequence hashes to the sum of a random number per unit and position, so a deletion keeps the terms before
     it and moves those after it one position down.
     """
-    placed = code_points(line).astype(np.uint64) + (np.arange(1, len(line) + 1, dtype=np.uint64) << 32)
+    placed = codes + (np.arange(1, len(codes) + 1, dtype=np.uint64) << 32)
     staying, moved = mix(placed), mix(placed - np.uint64(1 << 32))
     up_to = np.cumsum(staying)
     deleted = up_to - staying + (moved.sum() - np.cumsum(moved))
