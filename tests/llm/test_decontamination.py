@@ -52,6 +52,38 @@ def test_what_counts_as_an_occurrence(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(found))
 
 
+def test_questions_dense_in_slots_are_found_with_other_values(spark):
+    # The questions are made up for the test.
+    dense = "Tom walks 3 miles in 2 hours. Mary walks 5 miles in 4 hours. Who is faster?"
+    items = [
+        dense,
+        "What is the mean of 3, 5, 7, 9, 11, 13, 15, 17, 19, 21?",
+        "Tom ran 3 miles, Mary 5 miles, Bob 7 miles. Who won?",
+        "Al Fox and Bo Lee and Cy Ray and Di Orr and Ed Poe share a cake, so how much does each get?",
+    ]
+    texts = [
+        dense,
+        dense.replace("5", "6"),
+        f"{prose(20, 1)} Ann walks 7 km in 30 minutes. Zoë walks 9 km in 45 minutes. Who is faster? {prose(20, 2)}",
+        "What is the mean of 2, 4, 6, 8, 10, 12, 14, 16, 18, 20?",
+        "Ann ran 4 km, Eve 6 km, Joe 8 km. Who won?",
+        # The rest are clean: inconsistent units, other words, half of the question, and lists with little in common.
+        "Ann walks 7 km in 30 minutes. Zoë walks 9 feet in 45 days. Who is faster?",
+        "Ann swims 7 km in 30 minutes. Zoë rows 9 km in 45 minutes. Who is tired?",
+        "Ann walks 7 km in 30 minutes. Then she rests.",
+        "Paris France and Rome Italy and Oslo Norway and Bern Switzerland and Lima Peru",
+        "Our Town Will Soon Open Its Doors To A Great Many Guests From All Over The World",
+    ]
+    found = TemplateMatcher().occurrences(corpus(spark, texts), benchmark(spark, list(enumerate(items))))
+    assert tuples(found, "doc_id", "item_id", "first_token", "n_tokens", "changed_slots", "consistency") == [
+        (0, 0, 0, 17, 0, 1),
+        (1, 0, 0, 17, 1, 1),
+        (2, 0, 20, 17, 10, 1),
+        (3, 1, 0, 12, 7, 1),
+        (4, 2, 0, 12, 9, 1),
+    ]
+
+
 def test_signs_are_units_beside_a_number_and_noise_elsewhere(spark):
     item = "a coat costs $40 and is sold at 15% off in the winter sale, so what is its new price?"
     texts = [item.replace("$40", "€ 55"), item.replace(" is", "$$$ is").replace(" the", "%%% the")]

@@ -41,8 +41,12 @@ class TemplateMatcher:
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one, and
     ``min_consistency`` of the slots that repeat a value must repeat its replacement too. Items of fewer than
-    ``min_item_tokens`` are too short to tell from chance and match nothing. Nor does a window that is mostly
-    placeholders match, unless its values are the item's own.
+    ``min_item_tokens`` are too short to tell from chance and match nothing.
+
+    A window with any plain word matches by its template. One of placeholders and single letters alone matches by its
+    values, and an item is whole without such windows. Chance is ruled out over the occurrence: if values are replaced,
+    two different tokens must stay as written, and ``min_kept_tokens`` in all, unless half of the tokens are plain or
+    they are a whole item of at least a window.
     """
 
     window: int = 8
@@ -50,6 +54,7 @@ class TemplateMatcher:
     min_item_tokens: int = 5
     min_consistency: float = 0.75
     units: Sequence[str] = UNITS
+    min_kept_tokens: int = 4
 
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per document: whether it is ``contaminated``, by which ``item_ids``, and how.
@@ -92,7 +97,7 @@ class TemplateMatcher:
             .otherwise(lowered)
         )
 
-    def _templates(self, texts: DataFrame, key: str) -> DataFrame:
+    def _templates(self, texts: DataFrame, *keys: str) -> DataFrame:
         """The ``tokens`` and ``template`` of each text."""
         tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
 
@@ -100,18 +105,24 @@ class TemplateMatcher:
             return F.struct(found.alias("tokens"), F.transform(found, self._placeholder).alias("template"))
 
         # Behind a generator, no later filter can be pushed down into a second tokenisation.
-        return texts.select(key, F.inline(F.transform(F.array(tokens), both)))
+        return texts.select(*keys, F.inline(F.transform(F.array(tokens), both)))
 
     def _item_windows(self, benchmark: DataFrame) -> DataFrame:
-        """The windows of each item as written, in lower case and in title case, which all have other templates."""
+        """The windows of each item as written, in lower case and in title case, which all have other templates.
+
+        ``item_anchored`` counts the tokens that lie in a window with a plain word, in the item as written.
+        """
         items = one_row_per_id(pick(benchmark, BENCHMARK).toDF(*TEXTS))
-        spellings = items.select("doc_id", F.explode(F.array("text", F.lower("text"), F.initcap("text"))))
-        templates = self._templates(spellings.toDF("item_id", "text"), "item_id").withColumns(
+        spellings = items.select("doc_id", F.posexplode(F.array("text", F.lower("text"), F.initcap("text"))))
+        templates = self._templates(spellings.toDF("item_id", "spelling", "text"), "item_id", "spelling").withColumns(
             {"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(self.window))}
         )
         windows = _with_slots(_windows(templates.where(F.col("item_tokens") >= self.min_item_tokens)))
         renamed = windows.withColumnsRenamed({"start": "item_start", "values": "item_values"})
-        return renamed.drop("tokens", "template", "shape").distinct()
+        positions = F.explode(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("at")
+        written = windows.where(F.col("anchored") & (F.col("spelling") == 0)).select("item_id", positions)
+        anchored = written.groupBy("item_id").agg(F.count_distinct("at").alias("item_anchored"))
+        return lookup_join(renamed.drop("spelling", "tokens", "template", "shape").distinct(), anchored, ["item_id"])
 
     def _hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A row per window of a document and matching window of an item."""
@@ -126,24 +137,20 @@ class TemplateMatcher:
         return lookup_join(_with_slots(passed).select("doc_id", "start", "key", "values"), items, ["key"], "inner")
 
     def _occurrences(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        hits = self._hits(docs, benchmark).withColumn("shift", F.col("start") - F.col("item_start"))
-        # Windows belong to one occurrence while few tokens were put in or left out between them.
-        by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
-        jumps = hits.withColumn("jump", F.col("shift") - F.lag("shift").over(by_shift) >= F.col("width"))
-        numbered = jumps.withColumn("occurrence", F.count_if("jump").over(by_shift))
-        keys = ["doc_id", "item_id", "item_tokens", "occurrence"]
-        aligned = numbered.select("*", F.posexplode(F.arrays_zip("values", "item_values", "is_slot")).alias("at", "t"))
-        tokens = aligned.groupBy(*keys, F.col("item_start") + F.col("at"), F.col("t.item_values").alias("value")).agg(
-            F.min(F.col("start") + F.col("at")).alias("first_token"),
-            F.min("t.values").alias("replacement"),
-            F.bool_or("t.is_slot").alias("is_slot"),
-        )
+        keys = ["doc_id", "item_id", "item_tokens", "item_anchored", "occurrence"]
+        tokens = _aligned_tokens(self._hits(docs, benchmark), keys)
         replacements = tokens.groupBy(*keys, "value", "replacement").agg(
-            F.min("first_token").alias("first_token"), F.count("*").alias("n_tokens"), F.count_if("is_slot").alias("n")
+            F.min("position").alias("first_token"),
+            F.count("*").alias("n_tokens"),
+            F.count_if("anchored").alias("anchored"),
+            F.count_if("is_slot").alias("n"),
         )
         values = replacements.groupBy(*keys, "value").agg(
             F.min("first_token").alias("first_token"),
             F.sum("n_tokens").alias("n_tokens"),
+            F.sum("anchored").alias("anchored"),
+            F.sum("n").alias("slots"),
+            F.bool_or(F.col("value") == F.col("replacement")).alias("kept"),
             F.sum(F.when(F.col("value") != F.col("replacement"), F.col("n")).otherwise(0)).alias("changed"),
             F.greatest(F.sum("n") - 1, F.lit(0)).alias("repeats"),
             F.greatest(F.max("n") - 1, F.lit(0)).alias("agreeing"),
@@ -154,10 +161,45 @@ class TemplateMatcher:
             (F.sum("n_tokens") / F.col("item_tokens")).alias("coverage"),
             F.sum("changed").alias("changed_slots"),
             F.coalesce(F.try_divide(F.sum("agreeing"), F.sum("repeats")), F.lit(1.0)).alias("consistency"),
+            F.coalesce(F.sum("anchored") >= F.col("item_anchored"), F.lit(False)).alias("whole"),
+            F.sum("slots").alias("slots"),
+            F.count_if("kept").alias("kept_values"),
         )
-        long_enough = F.col("n_tokens") >= F.least("item_tokens", F.lit(self.min_tokens))
+        size, changed, whole = F.col("n_tokens"), F.col("changed_slots"), F.col("whole")
+        long_enough = whole | (size >= F.least("item_tokens", F.lit(self.min_tokens)))
+        wordy = (size - changed >= self.min_kept_tokens) | (2 * F.col("slots") <= size)
+        telling = (changed == 0) | ((F.col("kept_values") > 1) & (wordy | (whole & (size >= self.window))))
         consistent = F.col("consistency") >= self.min_consistency
-        return found.where(long_enough & consistent).drop("item_tokens", "occurrence")
+        return found.where(long_enough & telling & consistent).drop(*keys[2:], "whole", "slots", "kept_values")
+
+
+def _aligned_tokens(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number each ``occurrence``, and pair the tokens of its item one to one with those of its document.
+
+    An item whose template repeats itself also matches out of step, so the shift with the most windows decides.
+    """
+    shifted = hits.withColumn("shift", F.col("start") - F.col("item_start"))
+    by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    same_shift = by_shift.rangeBetween(0, 0)
+    # Windows belong to one occurrence while few tokens were put in or left out between them.
+    jumps = shifted.withColumns(
+        {
+            "jump": F.col("shift") - F.lag("shift").over(by_shift) >= F.col("width"),
+            "windows": F.count("*").over(same_shift),
+            "verbatim": F.count_if(F.col("values") == F.col("item_values")).over(same_shift),
+        }
+    )
+    numbered = jumps.withColumn("occurrence", F.count_if("jump").over(by_shift))
+    each = numbered.select("*", F.posexplode(F.arrays_zip("values", "item_values", "is_slot")).alias("at", "t"))
+    pair = F.struct(
+        *("windows", "verbatim", (-F.col("shift")).alias("lead")),
+        (F.col("start") + F.col("at")).alias("position"),
+        F.col("t.item_values").alias("value"),
+        F.col("t.values").alias("replacement"),
+        *("t.is_slot", "anchored"),
+    )
+    by_item = each.groupBy(*keys, F.col("item_start") + F.col("at")).agg(F.max(pair).alias("pair"))
+    return by_item.groupBy(*keys, "pair.position").agg(F.max("pair").alias("pair")).select(*keys, "pair.*")
 
 
 def _windows(templates: DataFrame) -> DataFrame:
@@ -169,9 +211,10 @@ def _windows(templates: DataFrame) -> DataFrame:
 
 
 def _with_slots(windows: DataFrame) -> DataFrame:
-    """Mark the slots and add the join ``key``: the template, with the values too if it is mostly placeholders."""
+    """Mark the slots and add the join ``key``: the template, with the values too unless a plain word anchors it."""
     values = F.transform("values", lambda value: F.lower(value))
     is_slot = F.transform("shape", lambda token: token.startswith("<"))
-    wordy = 2 * F.size(F.array_remove("is_slot", True)) >= F.col("width")
-    key = F.when(wordy, F.col("shape_key")).otherwise(F.xxhash64("shape_key", "values"))
-    return windows.withColumns({"values": values, "is_slot": is_slot}).withColumn("key", key)
+    # In title case all words but single letters look like names, so those letters would join any two headings.
+    anchored = F.exists("shape", lambda token: ~token.rlike("^(<|[a-z]$)"))
+    key = F.when(F.col("anchored"), F.col("shape_key")).otherwise(F.xxhash64("shape_key", "values"))
+    return windows.withColumns({"values": values, "is_slot": is_slot, "anchored": anchored}).withColumn("key", key)
