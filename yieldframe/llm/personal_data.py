@@ -123,7 +123,7 @@ DETECTORS = (
         bool,
         0.8,
         "access credential key secret token",
-        marks="K_",
+        marks="A_",
     ),
     Detector(
         "credential",
