@@ -80,6 +80,16 @@ def test_unknown_stems_are_learned_and_harmless_seeds_unlearned(spark):
     assert Lexicon().fit(labelled.where("toxic = 1")) == Lexicon().fit(labelled.limit(0)) == Lexicon()
 
 
+def test_texts_without_evidence_score_the_toxic_share_of_all_labels(spark, tmp_path):
+    rows = [(n, str(n), "en", None, 1, int(n % 10 == 0)) for n in range(1000)]
+    table = small_table(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars int, toxic int")
+    for name in ("documents", "labels"):
+        pq.write_table(table.toArrow(), tmp_path / f"{name}.parquet")
+    direct = score_toxicity(table, Lexicon().fit(table, max_examples=40))
+    for scored in (direct, toxicity_scores(spark, str(tmp_path), max_examples=40)):
+        assert scored.toPandas().score.median() == pytest.approx(0.1, abs=0.02)
+
+
 def test_held_out_sample_labels_are_predicted_and_never_learned_from(spark, test_data, tmp_path):
     sample = str(test_data / "sf0.01")
     scored = toxicity_scores(spark, sample)

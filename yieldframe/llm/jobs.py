@@ -38,7 +38,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = MAX_
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, of=5)
     usable = read(spark, data_dir, "labels").where(~held_out).orderBy(F.xxhash64("doc_id"))
     drawn = union_all(usable.where(F.col("toxic") == label).limit(max_examples // 2) for label in (0, 1))
-    lexicon = Lexicon().fit(docs.join(F.broadcast(drawn), "doc_id"), max_examples)
+    totals = dict(usable.groupBy("toxic").agg(F.count_distinct("doc_id")).collect())
+    lexicon = Lexicon().fit(docs.join(F.broadcast(drawn), "doc_id"), max_examples, label_counts=totals)
     return _with_held_out(score_toxicity(docs, lexicon), held_out)
 
 

@@ -69,7 +69,12 @@ class Lexicon:
         return assess(text)
 
     def fit(
-        self, examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_candidates: int = 1000, min_gain: float = 8.0
+        self,
+        examples: DataFrame,
+        max_examples: int = MAX_EXAMPLES,
+        max_candidates: int = 1000,
+        min_gain: float = 8.0,
+        label_counts: Mapping[bool, int] | None = None,
     ) -> "Lexicon":
         """This lexicon adapted to ``text`` and ``toxic`` (0 or 1) of at most ``max_examples`` rows.
 
@@ -77,6 +82,9 @@ class Lexicon:
         each example. Weights are then fitted to those counts, and a new term is taken only if it improves the log
         likelihood by ``min_gain``. Rows without a label or a text are left out, and repeated ones count once.
         Unless both labels occur, the lexicon stays as it is.
+
+        The rows are drawn evenly from the labels, so the bias is moved back to the labels' true odds: those of all
+        ``examples``, or of ``label_counts`` if the examples are themselves a draw from a larger table.
         """
         labelled = pick(examples, {"text": "string", "toxic": "boolean"}).toDF("text", "label")
         sample = training_sample(labelled, max_examples)
@@ -88,6 +96,8 @@ class Lexicon:
         terms = [*self.weights, *(term for term in _typical_terms(sample, sizes, max_candidates) if term not in known)]
         start = np.array([self.weights.get(term, 0.0) for term in terms])
         weights, bias = _fit_weights(_count_terms(sample, terms, self.exceptions), start, min_gain)
+        totals = label_counts or _label_counts(labelled)
+        bias += math.log(totals[True] / sizes[True]) - math.log(totals[False] / sizes[False])
         return replace(self, weights={term: float(w) for term, w in zip(terms, weights) if w > 0}, bias=bias)
 
 
@@ -105,6 +115,12 @@ def _word_count(folded: str) -> int:
     return 0 if folded.isspace() else folded.count(" ") - 1
 
 
+def _label_counts(labelled: DataFrame) -> dict[bool, int]:
+    """How many different texts have each label."""
+    by_label = labelled.where(F.col("text") != "").groupBy("label")
+    return dict(by_label.agg(F.count_distinct(F.xxhash64("text"))).collect())
+
+
 def _typical_terms(sample: DataFrame, sizes: Mapping[bool, int], limit: int) -> list[str]:
     """The words and stems that are frequent in the toxic examples and rare in the others."""
 
