@@ -11,6 +11,7 @@ from tests.llm.corpus import cluttered, corpus, keyed_corpus, prose, words
 from tests.support import tuples
 from yieldframe.llm import components, jaccard
 from yieldframe.llm.jaccard import JaccardJoin
+from yieldframe.llm.jobs import near_duplicate_groups
 from yieldframe.operators import joins
 from yieldframe.runtime import small_table, store
 
@@ -75,6 +76,15 @@ def test_links_and_their_counts_are_those_of_brute_force(spark, monkeypatch, joi
     assert tuples(found.counts()) == [(n, len(own), classes[n], degrees[n]) for n, own in enumerate(sets)]
 
 
+def test_the_job_gives_each_document_its_group_and_number_of_links(spark, tmp_path):
+    texts = [*drifting_texts(), "", ""]
+    docs = corpus(spark, texts).withColumns({"lang": F.lit("en"), "source": F.lit("web"), "n_chars": F.length("text")})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    degrees = Counter(end for link in all_links(texts, 5, 75)[1] for end in link)
+    found = tuples(near_duplicate_groups(spark, str(tmp_path)), "doc_id", "n_shingles", "component_id", "n_links")
+    assert found == [(*row, degrees[row[0]]) for row in compare_all_pairs(texts, 5, 75)]
+
+
 def test_links_of_odd_rows_count_copies_without_pairing_them(spark):
     copies = [(n, "a b c d e f g") for n in range(10, 3010)]
     odd = [(1, None), (2, ""), (3, " "), (4, "A B C D E F G H"), (4, "A B C D E F G H"), (None, "a b c d e f g")]

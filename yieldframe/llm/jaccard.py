@@ -57,6 +57,14 @@ class Links(NamedTuple):
         totals = partners.groupBy("class_id").agg(F.sum("documents").alias("n_links"))
         return lookup_join(self.members, totals, ["class_id"])
 
+    def groups(self) -> DataFrame:
+        """What ``JaccardJoin.components`` gives, with each document's ``n_links``."""
+        with scratch_tables(self.members.sparkSession) as store:
+            roots = connected_components(self.pairs.drop("similarity"), store).toDF("class_id", "root")
+            placed = lookup_join(self.counts(), roots, ["class_id"])
+            component = F.coalesce("root", "class_id").alias("component_id")
+            return materialize(placed.select("doc_id", "n_shingles", component, "n_links"))
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
