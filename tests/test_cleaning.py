@@ -59,7 +59,7 @@ def test_every_row_is_accounted_for(spark, tmp_path):
         "remaining_nulls": 2,
     }
     assert report["retired"] == ["humidity"] and len(report["scorecard"]) == 13
-    assert [pair["key_overlap"] for pair in report["source_overlap"]] == [1]
+    assert tuples(spark.read.json(f"{workspace.reports.path}/source_overlap.json"), "key_overlap") == [(1,)]
 
 
 @pytest.mark.parametrize("strategy", FILL_STRATEGIES)

@@ -17,7 +17,7 @@ from yieldframe.operators.neighbours import fill_nearest
 from yieldframe.operators.ordering import GroupSizes
 from yieldframe.operators.quality import is_sparse
 from yieldframe.operators.rows import Bounds, first_per_key, keyed_rows, within_bounds
-from yieldframe.runtime import choose, in_parallel, materialize
+from yieldframe.runtime import choose, in_parallel, store
 
 DROP = "drop"
 
@@ -109,7 +109,7 @@ class Cleaning:
 
     @cached_property
     def _by_key(self) -> DataFrame:
-        return materialize(first_per_key(self.usable, _reports=F.count("*")))
+        return store(first_per_key(self.usable, _reports=F.count("*")))
 
     @property
     def first_reports(self) -> DataFrame:

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from yieldframe.domain import BOUNDS, CLIMATE, DATA_COLUMNS, KEY, MEASURES, ROW_ID, TARGET
 from yieldframe.functions.numeric import count_true, double, percent, round_half_even
 from yieldframe.operators.columns import by_column_name, null_count, per_column, row_count, sample_std
+from yieldframe.operators.joins import lookup_join, measured
+from yieldframe.operators.ordering import GroupSizes, OrderedGroups
 from yieldframe.operators.rows import Bounds, between, keyed_rows
 from yieldframe.operators.statistics import skewness
+from yieldframe.runtime import materialize
 
 REQUIRED_COLUMNS = (*KEY, *CLIMATE, TARGET)
 FIRST_VALID_YEAR = 1880
 LAST_VALID_YEAR = 2026
-# Sources are compared in pairs, which only makes sense while the column really names a few sources.
-MAX_SOURCES = 500
+# Sources are compared in blocks of this many, so that a set of them is the bits of one bigint.
+BLOCK_SOURCES = 64
 
 _SKETCH_MERGERS = 100
 
@@ -166,34 +169,48 @@ def panel_quality(df: DataFrame, last_valid_year: int = LAST_VALID_YEAR, by: Seq
 
 
 def overlap_of_sources(df: DataFrame, source: str = "data_source") -> DataFrame:
-    """For each pair of sources, their row counts and the number of keys that both report.
+    """For each pair of sources, however many there are, their row counts and the number of keys that both report.
 
-    Keys are first counted by the set of sources that report them, so only those few sets are paired up.
-    More than ``MAX_SOURCES`` sources are an error.
+    Sources are numbered by name and paired block by block, so no task holds them all.
     """
-
-    def pairs(sets: DataFrame) -> DataFrame:
-        later = F.slice("sources", F.col("index") + 2, F.size("sources"))
-        too_many = F.raise_error(F.lit(f"{source} has more than {MAX_SOURCES} values, too many to compare in pairs."))
-        few = F.when(F.size("sources") <= MAX_SOURCES, F.col("sources")).otherwise(too_many)
-        return sets.select("*", F.posexplode(few).alias("index", "a")).withColumn("b", F.explode(later))
-
-    sourced = df.select(*KEY, F.col(source).alias("name")).where(F.isnotnull("name"))
-    reporters = keyed_rows(sourced).groupBy(*KEY).agg(F.sort_array(F.collect_set("name")).alias("sources"))
-    shared = (
-        pairs(reporters.groupBy("sources").count())
-        .groupBy(F.col("a").alias("source_a"), F.col("b").alias("source_b"))
-        .agg(F.sum("count").alias("key_overlap"))
-    )
-    sizes = sourced.groupBy("name").count().agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sources"))
-    return (
-        pairs(sizes)
-        .selectExpr("a.name AS source_a", "b.name AS source_b", "a.count AS rows_a", "b.count AS rows_b")
-        .join(shared, ["source_a", "source_b"], "left")
-        .fillna({"key_overlap": 0})
+    sourced = df.select(*KEY, F.col(source).alias("source")).where(F.isnotnull("source"))
+    sizes = materialize(sourced.groupBy("source").agg(F.count("*").alias("rows")))
+    count = sizes.count()
+    numbered = OrderedGroups.of(sizes, [], ["source"], GroupSizes(count, count)).numbered("number").result()
+    sources = measured(numbered.withColumn("block", F.floor(F.col("number") / BLOCK_SOURCES)))
+    last_block = max(count - 1, 0) // BLOCK_SOURCES
+    visits = _side(sources, "a").withColumn("block_b", F.explode(F.sequence("block_a", F.lit(last_block))))
+    pairs = visits.join(_side(sources, "b"), "block_b").where("number_a < number_b")
+    shared = _shared_keys(lookup_join(keyed_rows(sourced), sources, ["source"]), several_blocks=last_block > 0)
+    return pairs.join(shared, ["number_a", "number_b"], "left").select(
+        "source_a", "source_b", "rows_a", "rows_b", F.zeroifnull("keys").alias("key_overlap")
     )
 
 
+def _shared_keys(reports: DataFrame, several_blocks: bool) -> DataFrame:
+    """The number of ``keys`` that two numbered sources both report.
+
+    A key's sources within a block are reduced to a bit set. Keys are then counted by pairs of such sets, and only
+    those pairs are unfolded into pairs of sources.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("number") % BLOCK_SOURCES).cast("int"))
+    sets = reports.groupBy(*KEY, "block").agg(F.bit_or(bit).alias("bits"))
+    meetings = sets.selectExpr("block AS block_a", "bits AS bits_a", "block AS block_b", "bits AS bits_b")
+    if several_blocks:
+        across = _side(sets, "a", KEY).join(_side(sets, "b", KEY), list(KEY)).where("block_a < block_b")
+        meetings = meetings.unionByName(across.drop(*KEY))
+    counted = meetings.groupBy(*meetings.columns).count()
+    for side in "ab":
+        members = F.filter(F.sequence(F.lit(0), F.lit(BLOCK_SOURCES - 1)), lambda at: F.getbit(f"bits_{side}", at) == 1)
+        number = F.col(f"block_{side}") * BLOCK_SOURCES + F.col("at")
+        counted = counted.withColumn("at", F.explode(members)).withColumn(f"number_{side}", number)
+    return counted.where("number_a < number_b").groupBy("number_a", "number_b").agg(F.sum("count").alias("keys"))
+
+
+def _side(df: DataFrame, side: str, common: Sequence[str] = ()) -> DataFrame:
+    return df.withColumnsRenamed({name: f"{name}_{side}" for name in df.columns if name not in common})
+
+
 def disagreement_of_sources(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Per key and measure that several sources report: how far their values lie apart, and who is lowest and highest.
 

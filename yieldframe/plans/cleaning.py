@@ -29,13 +29,13 @@ def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cleaning(workspace: Workspace, panel: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Store the cleaned table and its report. Sources are compared before any duplicate is removed."""
+    """Store the cleaned table and its reports. Sources are compared before any duplicate is removed."""
     spark, cleaning = workspace.spark, Cleaning(panel, rules)
-    cleaned, overlap = in_parallel(
+    cleaned, _ = in_parallel(
         spark,
         [
             lambda: workspace.tables.write_table(CLEANED, cleaning.cleaned),
-            lambda: records(quality.overlap_of_sources(panel)),
+            lambda: workspace.reports.write_document("source_overlap", quality.overlap_of_sources(panel)),
         ],
     )
     account, nulls, scorecard = in_parallel(
@@ -54,7 +54,6 @@ def run_cleaning(workspace: Workspace, panel: DataFrame, rules: CleaningRules =
         "account": account,
         "retired": cleaning.retired,
         "remaining_nulls": {column["column_name"]: column["null_count"] for column in nulls},
-        "source_overlap": overlap,
         "scorecard": scorecard,
     }
     workspace.reports.write_document("cleaning_report", report)
