@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import BODIES, awkward_rows
-from tests.support import frame, panel, text_files, tuples
+from tests.support import assert_matches_sql, frame, panel, text_files, tuples, write_rows
 from yieldframe.plans import ingestion
+from yieldframe.plans.ingestion_sql import RESOLVED_HEADERS
 from yieldframe.runtime import small_table
 from yieldframe.sources import anomalies, indicators, panel_files, production, stations, tables
 from yieldframe.sources.storage import Folder
@@ -140,3 +141,11 @@ def test_a_half_written_version_is_published_again(spark, tmp_path):
         table.read("v1")
     assert table.publish(panel(spark, {}, {"year": 2001}), "v1", {})
     assert table.read("v1").count() == 2
+
+
+def test_a_header_that_repeats_an_earlier_name_gets_no_standard_name(spark, tmp_path):
+    file = {"file_id": 1, "drop_id": 1, "source_key": "fao", "body": "Area,Item,Year, AREA\nAland,rice,2000,5"}
+    write_rows(tmp_path / "landed_files.parquet", tables.LANDED_FILES, [file])
+    resolved = ingestion.resolve_file_headers(spark, str(tmp_path))
+    assert tuples(resolved.where("name_key = 'area'"), "column_no", "standard_name") == [(1, "country"), (4, None)]
+    assert_matches_sql(resolved, RESOLVED_HEADERS, str(tmp_path))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from yieldframe.domain import PUBLISHED_ORDER, STAPLES
 from yieldframe.functions.numeric import percent
 from yieldframe.operators import integration, quality
+from yieldframe.operators.changes import compare_builds
 from yieldframe.operators.columns import null_count
 from yieldframe.operators.joins import lookup_join, measured
 from yieldframe.plans.integration import DESCRIPTIONS
@@ -20,7 +21,7 @@ from yieldframe.sources import anomalies, catalogue, indicators, production, sta
 from yieldframe.sources.tables import FALLBACK_PANEL, LANDED_FILES, read_table
 from yieldframe.sources.versions import VersionedTable, version_tag
 
-DROPS = "integrated_drops"
+DROPS, REVIEWED = "integrated_drops", "reviewed_drops"
 
 
 class Drops(NamedTuple):
@@ -32,8 +33,13 @@ class Drops(NamedTuple):
     @classmethod
     def read(cls, files: DataFrame, crops: Sequence[str] = STAPLES) -> "Drops":
         """Choose among landed files and read the chosen ones, the five sources side by side."""
-        choices = materialize(catalogue.choose_files(files))
-        chosen = measured(choices.dropna(subset="file_id").select("file_id", "drop_id"))
+        return cls.read_each(files, [materialize(catalogue.choose_files(files))], crops)[0]
+
+    @classmethod
+    def read_each(cls, files: DataFrame, choices: Sequence[DataFrame], crops: Sequence[str] = STAPLES) -> list["Drops"]:
+        """The drops under each of several stored ``choices`` of files. A file that several choose is read once."""
+        uses = union_all(each.select("file_id", "drop_id", F.lit(n).alias("choice")) for n, each in enumerate(choices))
+        chosen = measured(uses.dropna(subset="file_id"))
 
         def standardised(source_key: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
             content = [name for name in ("file_id", "body", "lines_before") if name in files.columns]
@@ -49,11 +55,21 @@ class Drops(NamedTuple):
             "usgs": lambda bodies: stations.read_hydrology_files(bodies).rows,
         }
         found = in_parallel(files.sparkSession, [partial(standardised, *reader) for reader in readers.items()])
-        return cls(choices, dict(zip(readers, found)))
+        return [
+            cls(each, {key: rows.where(F.col("choice") == n).drop("choice") for key, rows in zip(readers, found)})
+            for n, each in enumerate(choices)
+        ]
+
+    def merged(self, fallback: DataFrame | None = None) -> DataFrame:
+        """An integrated table per ``drop_id``, with a flag for each stand-in value.
+
+        A drop without a usable production file gives no rows.
+        """
+        return integration.merge_sources(integration.Sources(*self.rows.values(), fallback), within=["drop_id"])
 
     def integrated(self, fallback: DataFrame | None = None) -> DataFrame:
-        """An integrated table per ``drop_id``. A drop without a usable production file gives no rows."""
-        return integration.integrate(integration.Sources(*self.rows.values(), fallback), within=["drop_id"])
+        """``merged`` without the flags."""
+        return self.merged(fallback).select("drop_id", *integration.DATA_DICTIONARY)
 
     def lineage(self) -> DataFrame:
         """Per drop and source, the chosen file and what its standardised rows cover."""
@@ -99,6 +115,41 @@ def publish_drop_builds(
     return _publish(VersionedTable(workspace.published / DROPS, ("drop_id", *PUBLISHED_ORDER)), drops, table, run_time)
 
 
+def reviewed_builds(workspace: Workspace) -> VersionedTable:
+    """The builds that reviews have stored. Their rows say which values are stand-ins."""
+    return VersionedTable(workspace.published / REVIEWED, ("drop_id", *PUBLISHED_ORDER))
+
+
+def compare_drop_versions(workspace: Workspace, old: str, new: str) -> DataFrame:
+    """What became of each drop's keys between two of the ``reviewed_builds``."""
+    return compare_builds(*map(reviewed_builds(workspace).read, (old, new)), within=["drop_id"])
+
+
+def review_drop_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Compare each drop's build with the one before its newest chosen file landed, and flag what lost real values.
+
+    Both builds are published with their quality reports, the old one under the run's tag with ``-before`` added.
+    The comparison is published with the new one.
+    """
+    workspace, files = Workspace(spark, output_dir), read_table(spark, data_dir, LANDED_FILES)
+    choices = materialize(catalogue.choose_files(files))
+    newest = choices.dropna(subset="file_id").groupBy("drop_id").agg(F.max(F.struct("file_id", "source_key")))
+    refreshes = measured(newest.toDF("drop_id", "refresh"))
+    earlier = lookup_join(files, refreshes, ["drop_id"], "inner").where(F.col("file_id") < F.col("refresh.file_id"))
+    states = Drops.read_each(files, [materialize(catalogue.choose_files(earlier)), choices])
+    old, new = in_parallel(spark, [partial(store, drops.merged(_fallback(spark, data_dir))) for drops in states])
+    changes = compare_builds(old, new, within=["drop_id"])
+    columns = (*changes.columns[:4], "refresh.*", *changes.columns[4:])
+    reports = (lookup_join(changes, refreshes, ["drop_id"]).select(*columns), *map(Drops.quality, states, (old, new)))
+    review, old_quality, new_quality = in_parallel(spark, [partial(store, report) for report in reports])
+    versions, tag = reviewed_builds(workspace), version_tag(run_time or datetime.now(timezone.utc))
+    versions.publish(old, f"{tag}-before", {"quality_report": old_quality})
+    versions.publish(new, tag, {"quality_report": new_quality, "comparison": review})
+    return review
+
+
 def run_folder_build(workspace: Workspace, folder: str, run_time: datetime | None = None) -> DataFrame:
     """``publish_drop_builds`` for the exports of any size in one folder, whose table the later jobs then read.
 

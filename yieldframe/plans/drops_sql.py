@@ -1,9 +1,10 @@
-"""The summary of each drop's build in DuckDB SQL."""
+"""The summary of each drop's build, and the review of its refresh, in DuckDB SQL."""
 
-from yieldframe.domain import CLIMATE, KEY
+from yieldframe.domain import CLIMATE, KEY, MEASURES
+from yieldframe.operators.integration import DATA_DICTIONARY
 from yieldframe.plans import ingestion_sql
 from yieldframe.plans.common_sql import each, half_even
-from yieldframe.plans.integration_sql import INTEGRATED_DROPS
+from yieldframe.plans.integration_sql import INTEGRATED_DROPS, MERGED_DROPS
 
 _CELLS = each("count(@)", (*KEY, *CLIMATE, "yield"), " + ")
 
@@ -29,3 +30,28 @@ DROP_BUILDS = f"""
     SELECT * EXCLUDE (filled, plausible), {half_even("filled", 2)} AS completeness_score,
            {half_even("(filled + 100 + plausible) / 3", 2)} AS quality_score
     FROM lineage JOIN builds USING (drop_id)"""
+
+_CLOSE = "abs(o.@::DOUBLE - n.@) <= 1e-9 * greatest(1, abs(o.@::DOUBLE), abs(n.@::DOUBLE))"
+_DIFFERING = ", ".join(
+    each(f"if(o.@ IS NOT DISTINCT FROM n.@ OR {_CLOSE if kind in ('double', 'int') else 'false'}, NULL, '@')", [name])
+    for name, (kind, _) in DATA_DICTIONARY.items()
+    if name not in KEY
+)
+_FILLED = each("(own_@ IS NULL AND @ IS NOT NULL)::INT", MEASURES, " + ")
+
+REFRESH_REVIEW = f"""
+    WITH refreshes AS (
+        SELECT drop_id, max(file_id) AS refresh_id, arg_max(source_key, file_id) AS refresh_key
+        FROM ({ingestion_sql.CHOSEN_FILES}) WHERE file_id IS NOT NULL GROUP BY drop_id
+    ), earlier_files AS (
+        SELECT f.* FROM landed_files f JOIN refreshes USING (drop_id) WHERE file_id < refresh_id
+    ), new_build AS (SELECT *, {_FILLED} AS stand_ins FROM ({MERGED_DROPS})), old_build AS (
+        WITH landed_files AS (FROM earlier_files) SELECT *, {_FILLED} AS stand_ins FROM ({MERGED_DROPS})
+    )
+    SELECT drop_id, country, year, crop, refresh_id AS file_id, refresh_key AS source_key,
+           CASE WHEN o.stand_ins IS NULL THEN 'added' WHEN n.stand_ins IS NULL THEN 'removed'
+                WHEN concat_ws('|', {_DIFFERING}) = '' THEN 'unchanged' ELSE 'changed' END AS change_type,
+           if(change_type = 'changed', concat_ws('|', {_DIFFERING}), NULL) AS changed_columns,
+           o.yield AS old_yield, n.yield AS new_yield, o.stand_ins AS old_filled, n.stand_ins AS new_filled,
+           {each("o.own_@ IS NOT NULL AND n.own_@ IS NULL", MEASURES, " OR ")} AS needs_review
+    FROM old_build o FULL JOIN new_build n USING (drop_id, country, year, crop) JOIN refreshes USING (drop_id)"""

@@ -34,7 +34,7 @@ def _csv_files(sources: str, is_header: str = "true") -> str:
     ), matches AS (
         SELECT file_id, column_no, standard_name, place
         FROM header_cells JOIN (VALUES {aliases}) a(source_key, standard_name, pattern, place) USING (source_key)
-        WHERE name_key GLOB pattern
+        WHERE name_key GLOB pattern QUALIFY column_no = min(column_no) OVER (PARTITION BY file_id, name_key)
     ), countries AS (
         SELECT file_id, standard_name, arg_min(column_no, (place, column_no)) AS column_no
         FROM matches WHERE standard_name = 'country' GROUP BY ALL

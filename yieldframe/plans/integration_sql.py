@@ -78,7 +78,9 @@ INTEGRATED_TABLE = f"{_merged('true')} SELECT {each('@', DATA_DICTIONARY)} FROM
 
 FALLBACK_BASED_TABLE = f"{_merged('false')} SELECT {each('@', DATA_DICTIONARY)} FROM merged"
 
-INTEGRATED_DROPS = f"{_merged('true', _DROPS, 'drop_id,')} SELECT drop_id, {each('@', DATA_DICTIONARY)} FROM merged"
+MERGED_DROPS = f"{_merged('true', _DROPS, 'drop_id,')} FROM merged"
+
+INTEGRATED_DROPS = f"SELECT drop_id, {each('@', DATA_DICTIONARY)} FROM ({MERGED_DROPS})"
 
 SOURCE_COVERAGE = f"""{_SOURCES}
     SELECT 'fao' AS source_key, count(*) AS row_count, count(DISTINCT country) AS country_count,
