@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_rows, planted_reports, write_tables
+from yieldframe.models import trainer as training_module
+from yieldframe.models.matrix import TrainingMatrix
 from yieldframe.plans.features import store_engineered
 from yieldframe.plans.workspace import Workspace
 from yieldframe.runtime import build_session
@@ -73,3 +75,27 @@ def planted_data(small_data, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def engineered(spark, planted_data):
     return store_engineered(Workspace(spark), planted_data)
+
+
+@pytest.fixture(scope="session")
+def matrix(spark, engineered):
+    return TrainingMatrix.build(engineered).save(Workspace(spark).tables)
+
+
+@pytest.fixture(scope="module")
+def trainer(matrix):
+    with training_module.Trainer.on(matrix) as ready:
+        yield ready
+
+
+@pytest.fixture
+def fits(monkeypatch) -> list:
+    """The settings of every model that is fitted during a test."""
+    seen, grow = [], training_module.grow
+
+    def watched(rows, bins, settings, part):
+        seen.extend([settings] if part.start == 0 else [])
+        return grow(rows, bins, settings, part)
+
+    monkeypatch.setattr(training_module, "grow", watched)
+    return seen

@@ -60,9 +60,12 @@ def test_commands_hand_their_results_to_each_other(spark, small_data, tmp_path,
         ["forecast", *data, "--years", "2031"],
         ["answer", *data],
         ["train", "--quick"],
+        ["blend", "--quick"],
         ["answer", *data, "--trained"],
         ["explain", *data, "--trained"],
         ["forecast", *data, "--trained", "--years", "2031", "--crops", "rice"],
+        ["retrain", *data, "--quick", "--as-of", "2021-01-01"],
+        ["score", *data, "--version", "20210101T000000Z"],
     ):
         cli.main([*command, *output])
         assert "+---" in capsys.readouterr().out

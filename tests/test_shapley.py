@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import frame, panel, tuples
 from yieldframe.domain import CLIMATE
@@ -18,6 +18,7 @@ from yieldframe.models import shapley, trees
 from yieldframe.models.saved import SAVED_FEATURES, load_saved_model, saved_feature_vector
 from yieldframe.plans import scoring, whatif
 from yieldframe.plans.cleaning import cleaned_rows
+from yieldframe.plans.workspace import Workspace
 from yieldframe.sources.tables import SAVED_TREES
 
 
@@ -120,6 +121,44 @@ def test_importance_is_the_mean_absolute_attribution(spark, odd_data, tmp_path):
     assert [row.feature for row in written] == [row.feature for row in ranking]
 
 
+def test_the_beeswarm_bins_every_attribution_and_is_written_beside_the_ranking(spark, odd_data, tmp_path):
+    found = scoring.attribution_beeswarm(spark, odd_data, tmp_path).toPandas().sort_values("bin_no")
+    model = load_saved_model(spark, odd_data, "sampled_boosting")
+    explained = shapley.with_attributions(cleaned_rows(spark, odd_data), model, saved_feature_vector()).toPandas()
+    reports = Workspace(spark, tmp_path).reports
+    ranks = dict(tuples(reports.csv("feature_importance"), "feature", "importance_rank"))
+    assert reports.csv("attribution_beeswarm").count() == len(found)
+    columns = (np.stack(explained[name]).T for name in ("attributions", "feature_values"))
+    for name, shares, values in zip(SAVED_FEATURES, *columns):
+        own, width = found[found.feature == name], np.ptp(shares) or np.inf
+        numbers = np.minimum(49, np.floor(50 * (shares - shares.min()) / width + 1e-9)).astype(int)
+        assert list(own.row_count) == list(np.bincount(numbers)) and set(own.importance_rank) == {int(ranks[name])}
+        np.testing.assert_allclose(own.bin_start, shares.min() + own.bin_no * np.ptp(shares) / 50, atol=1e-9)
+        figures = own[["mean_attribution", "mean_value", "min_value", "max_value"]]
+        inside = [numbers == number for number in np.unique(numbers)]
+        expected = [(shares[at].mean(), values[at].mean(), values[at].min(), values[at].max()) for at in inside]
+        np.testing.assert_allclose(figures.dropna(how="all"), expected, atol=1e-9)
+
+
+def test_a_feature_without_effect_has_one_bin_and_no_rows_give_none(spark):
+    model = trees.load_models(frame(spark, SAVED_TREES, SMALL_MODEL), CLIMATE)["small"]
+    explained = shapley.with_attributions(panel(spark, {}, {"temperature": 30.0}), model, vector(CLIMATE))
+    sizes = shapley.attribution_bins(explained, CLIMATE).groupBy("feature").count()
+    assert dict(sizes.collect()) == {"temperature": 50, "rainfall": 50, "co2_emission": 1, "humidity": 1}
+    assert shapley.attribution_bins(explained.limit(0), CLIMATE).isEmpty()
+
+
+def test_packs_of_any_size_agree_and_an_undefined_value_takes_the_upper_branch(small_data, monkeypatch):
+    table = pq.read_table(f"{small_data}/saved_trees.parquet", filters=[("model", "=", "random_forest")])
+    block, rows = trees.to_ensemble(table, SAVED_FEATURES), np.random.default_rng(1).uniform(0, 40, (300, 12))
+    rows[::7, 0] = np.nan
+    packed = shapley.attribute(block, rows)
+    assert np.ptp(block.predict(rows) - packed.sum(axis=1)) < 1e-9
+    monkeypatch.setattr(shapley, "PACK_CELLS", 1)
+    monkeypatch.setattr(shapley, "PATHS_AT_ONCE", 5)
+    np.testing.assert_allclose(shapley.attribute(block, rows[:2]), packed[:2], atol=1e-12)
+
+
 def test_a_model_that_tests_an_unknown_feature_is_refused(spark):
     model = trees.load_models(frame(spark, SAVED_TREES, SMALL_MODEL), ["temperature"])["small"]
     with pytest.raises(ValueError, match="rainfall"):
@@ -132,7 +171,7 @@ def test_many_small_blocks_give_what_one_block_gives(spark, small_data, monkeypa
     def explain() -> tuple[int, float, np.ndarray]:
         model = load_saved_model(spark, small_data, "sampled_boosting")
         found = shapley.with_attributions(rows, model, saved_feature_vector()).orderBy("row_id").toPandas()
-        return len(model.loaders), shapley.base_value(model), np.c_[np.stack(found.attributions), found.prediction]
+        return len(model.shipped), shapley.base_value(model), np.c_[np.stack(found.attributions), found.prediction]
 
     one, base, whole = explain()
     nodes = len(next(load_saved_model(spark, small_data, "sampled_boosting").blocks()).feature)
@@ -143,10 +182,11 @@ def test_many_small_blocks_give_what_one_block_gives(spark, small_data, monkeypa
 
 
 def test_pruning_keeps_a_whole_tree_without_unreachable_nodes():
-    nodes = pa.array(TWICE_ON_A_PATH, to_arrow_type(SAVED_TREES.schema["nodes"].dataType.elementType))
-    shape = [(node["feature"], node["left_node"], node["right_node"]) for node in trees.prune(nodes, 6).to_pylist()]
+    whole = trees.to_ensemble(pa.Table.from_pylist(SMALL_MODEL, to_arrow_schema(SAVED_TREES.schema)), CLIMATE)
+    _, nodes = whole.pruned(6).rows("small")["nodes"].to_pylist()
+    shape = [(node["feature"], node["left_node"], node["right_node"]) for node in nodes]
     assert shape == [("temperature", 2, 1), (None,) * 3, ("rainfall", 3, 4), (None,) * 3, (None,) * 3]
-    assert len(trees.prune(nodes, 11)) == 1
+    assert list(whole.pruned(11).sizes) == [1, 1]
 
 
 def test_statistical_requests_need_no_saved_model(spark, small_data, tmp_path):

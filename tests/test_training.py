@@ -6,19 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column, tuples
+from tests.support import column, r_squared, tuples
 from yieldframe.domain import CLIMATE
 from yieldframe.functions.arrays import vector
-from yieldframe.models import metrics, regressors, shapley
+from yieldframe.models import metrics
 from yieldframe.models.matrix import LEAKY_FEATURES, TrainingMatrix
-from yieldframe.models.regressors import BOOSTING, FOREST, MODELS, Settings, YieldModel
-from yieldframe.models.trees import LEAF
-from yieldframe.models.validation import Trainer, full_grid, random_draws
+from yieldframe.models.regressors import BOOSTING, FOREST, MODELS
+from yieldframe.models.trainer import Trainer
+from yieldframe.models.validation import full_grid, random_draws
 from yieldframe.plans import end_to_end, predicting, training, tuning
 from yieldframe.plans.trial_runs import QUICK_MODELS, QUICK_SEARCHES
 from yieldframe.plans.workspace import Workspace
-from yieldframe.runtime import materialize
-from yieldframe.sources.tables import WHATIF_REQUESTS, read_table
+from yieldframe.sources.tables import WHATIF_REQUESTS, read_panel, read_table
 
 COUNTRY_COLUMNS = ("row_id", "country_yield_baseline", "country_yield_trend")
 TRAINING_JOBS = {
@@ -28,16 +27,6 @@ TRAINING_JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def matrix(engineered):
-    built = TrainingMatrix.build(engineered)
-    return replace(built, rows=materialize(built.rows))
-
-
-def r_squared(rows) -> float:
-    return 1 - ((rows["yield"] - rows.prediction) ** 2).mean() / rows["yield"].var(ddof=0)
-
-
 def test_the_split_is_even_and_does_not_depend_on_the_layout(spark, planted_data, engineered, tmp_path):
     split = training.split_training_matrix(spark, planted_data, tmp_path)
     rows = split.toPandas()
@@ -48,7 +37,7 @@ def test_the_split_is_even_and_does_not_depend_on_the_layout(spark, planted_data
     assert (rows.fold.isna() == (rows.split == "test")).all()
     assert tuples(TrainingMatrix.build(engineered.repartition(5)).rows, *split.columns) == tuples(split)
 
-    features = TrainingMatrix.load(Workspace(spark, tmp_path).tables / "training_matrix").features
+    features = training.panel_data(Workspace(spark, tmp_path), read_panel(spark, planted_data)).matrix.features
     assert len(features) == 35 and not set(features) & set(LEAKY_FEATURES)
 
 
@@ -72,72 +61,11 @@ def test_each_model_learns_and_survives_storage(spark, planted_data, matrix, tmp
     assert len(rows) == matrix.rows.count() and rows.prediction.between(0, 2 * rows["yield"].max()).all()
     assert r_squared(rows[rows.split == "test"]) > 0.6
 
-    trees = training.load_model(workspace, name).trees(spark)
+    trees = workspace.model_store.version().model(name).trees
     walked = trees.with_prediction(matrix.rows, vector(trees.features))
     assert np.maximum(column(walked, "prediction"), 0) == pytest.approx(column(predicted, "prediction"))
 
 
-@pytest.mark.parametrize("name", ["random_forest", "sampled_boosting"])
-def test_stored_trees_predict_what_the_trainer_itself_predicts(spark, matrix, tmp_path, name):
-    folder, model = Workspace(spark, tmp_path).models, YieldModel.fit(matrix.rows, matrix.features, QUICK_MODELS[name])
-    model.save(folder)
-    before, after = (column(each.predict(matrix.rows), "prediction") for each in (model, YieldModel.load(folder)))
-    assert after == pytest.approx(before)
-
-
-def test_nodes_below_the_smallest_split_become_leaves(spark, matrix):
-    one_tree_on_all_rows = Settings(BOOSTING, 1, 8, min_split=200, min_leaf=1, learning_rate=0.1)
-    model = YieldModel.fit(matrix.rows, matrix.features, one_tree_on_all_rows)
-    (pruned,) = model.trees(spark).blocks()
-    splits = pruned.feature != LEAF
-    assert pruned.cover[splits].min() >= 200 and len(splits) == 2 * splits.sum() + 1
-    leaves = model.predict(matrix.rows).groupBy("prediction").agg(F.avg("yield")).collect()
-    assert len(leaves) == splits.sum() + 1 and all(prediction == pytest.approx(mean) for prediction, mean in leaves)
-
-
-def test_a_pruned_forest_grown_in_parts_is_explained_as_it_predicts(spark, matrix, tmp_path, monkeypatch):
-    monkeypatch.setattr(regressors, "FEWEST_TREES_PER_FIT", 2)
-    settings, folder = Settings(FOREST, 3, None, min_split=5, min_leaf=1), Workspace(spark, tmp_path).models
-    assert [part.trees for part in settings.parts()] == [2, 1]
-    YieldModel.fit(matrix.rows, matrix.features, settings).save(folder)
-    model = YieldModel.load(folder)
-    trees, rows = model.trees(spark), model.predict(matrix.rows.where("fold = 0"), "predicted")
-    (block,) = trees.blocks()
-    assert list(block.weights) == [1 / 3] * 3 and block.cover[block.feature != LEAF].min() == 5
-    assert 5 < model.depth_reached < regressors.DEEPEST_TREE
-    found = shapley.with_attributions(rows, trees, vector(trees.features)).toPandas()
-    np.testing.assert_allclose(shapley.base_value(trees) + np.stack(found.attributions).sum(axis=1), found.predicted)
-
-
-@pytest.mark.parametrize(
-    "space",
-    [
-        {"trees": (3,), "max_depth": (1, 6), "min_split": (2, 60), "min_leaf": (2,)},
-        {"trees": (2, 4), "max_depth": (None,), "min_leaf": (40,)},
-    ],
-    ids=["depth and split", "number of trees"],
-)
-def test_a_search_reads_off_one_fit_the_scores_that_separate_fits_give(matrix, monkeypatch, space):
-    monkeypatch.setattr(regressors, "FEWEST_TREES_PER_FIT", min(space["trees"]))
-    candidates, fitted, fit = full_grid(FOREST, space), [], YieldModel.fit
-    with Trainer.on(matrix) as trainer:
-        separate = trainer.cross_validate([(settings, 100) for settings in candidates])
-        monkeypatch.setattr("yieldframe.models.trees.BLOCK_NODES", 150)
-        monkeypatch.setattr(YieldModel, "fit", lambda *arguments: fitted.append(arguments) or fit(*arguments))
-        search = trainer.search(candidates)
-    assert search.scores == pytest.approx([np.mean([fold.r2 for fold in folds]) for folds in separate])
-    assert len(set(search.scores)) > 1 and len(fitted) == matrix.folds + 1
-
-
-def test_only_forests_with_the_same_leaves_contain_one_another(matrix):
-    grid, boosted = full_grid(FOREST, tuning.FOREST_GRID), full_grid(BOOSTING, tuning.BOOSTING_SPACE)
-    widest = [Settings(FOREST, 200, None, min_split=2, min_leaf=size) for size in (1, 2)]
-    assert {settings.widened(grid) for settings in grid} == set(widest)
-    assert [settings.widened(boosted) for settings in boosted] == boosted
-    with pytest.raises(ValueError, match="stop growing earlier"):
-        YieldModel(matrix.rows, matrix.features, widest[0]).predict_within(matrix.rows, widest)
-
-
 def test_jobs_default_to_the_full_sizes():
     def default(job, parameter: str):
         return inspect.signature(job).parameters[parameter].default
@@ -166,7 +94,7 @@ def test_the_training_report(spark, planted_data, tmp_path):
     assert (report.test_r2 > 0.6).all() and (members.cv_r2_mean > 0.6).all() and (report.mae <= report.rmse).all()
     assert report.rmse["ensemble"] <= members.rmse.max()
     assert workspace.reports.csv("training_report").count() == 4
-    assert all(training.load_model(workspace, name).settings == settings for name, settings in QUICK_MODELS.items())
+    assert {name: workspace.model_store.version().model(name).settings for name in MODELS} == QUICK_MODELS
 
 
 def test_training_needs_an_engineered_table_with_rows(spark, matrix, tmp_path):
@@ -178,11 +106,11 @@ def test_training_needs_an_engineered_table_with_rows(spark, matrix, tmp_path):
 
 def test_cross_validation_and_learning_curves_share_the_folds(spark, planted_data, matrix):
     models, train_rows = {"forest": MODELS["random_forest"].limited(3, 4)}, matrix.rows.where("split = 'train'").count()
-    folds = training.cross_validate_models(spark, planted_data, models).toPandas()
+    folds = training.cross_validate_models(spark, planted_data, models=models).toPandas()
     assert set(folds.fit_rows + folds.validation_rows) == {folds.validation_rows.sum()} == {train_rows}
     assert (folds.cv_r2_mean[0], folds.cv_r2_std[0]) == pytest.approx((folds.r2.mean(), folds.r2.std(ddof=0)))
 
-    curve = training.learning_curves(spark, planted_data, models, (10, 100)).collect()
+    curve = training.learning_curves(spark, planted_data, models=models, sizes=(10, 100)).collect()
     assert curve[1].mean_fit_rows == pytest.approx(0.8 * train_rows)
     assert curve[1].validation_r2_mean == pytest.approx(folds.cv_r2_mean[0]) and folds.r2.min() > 0.6
     assert curve[0].mean_fit_rows == pytest.approx(curve[1].mean_fit_rows / 10, rel=0.3)
@@ -194,7 +122,7 @@ def test_tuning_refits_the_best_of_each_search(spark, planted_data, tmp_path):
     space = {**tuning.BOOSTING_SPACE, "trees": (2,), "max_depth": (4,)}
     plan = tuning.Searches({"trees": (3,), "max_depth": (1, 5), "min_split": (2,), "min_leaf": (2,)}, space, 2, (100,))
     winners = {row.model: row for row in tuning.tune_yield_models(spark, planted_data, tmp_path, plan).collect()}
-    stored = training.load_model(workspace, "tuned_random_forest")
+    stored = workspace.model_store.version().model("tuned_random_forest")
     assert winners["random_forest"].max_depth == stored.settings.max_depth == 5
     for name, winner in winners.items():
         tried = spark.read.csv(f"{workspace.reports.path}/{name}_search.csv", header=True, inferSchema=True).toPandas()

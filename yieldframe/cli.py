@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from yieldframe.plans import (
     features,
     forecasting,
     integration,
+    model_versions,
     predicting,
     release,
     scaling,
@@ -35,6 +37,7 @@ from yieldframe.plans.trial_runs import QUICK_MODELS, QUICK_SEARCHES
 from yieldframe.plans.workspace import CLEANED, INTEGRATED, Workspace
 from yieldframe.runtime import build_session
 from yieldframe.sources.catalogue import SOURCES
+from yieldframe.sources.versions import LATEST
 
 Options = argparse.Namespace
 Job = Callable[[Workspace, Options], DataFrame | None]
@@ -58,6 +61,13 @@ def load(workspace: Workspace, options: Options) -> DataFrame:
     return drops.run_folder_build(workspace, options.data)
 
 
+def review(workspace: Workspace, options: Options) -> DataFrame:
+    """Compare each drop's build with the one before its newest file landed, or else two stored builds."""
+    if options.versions:
+        return drops.compare_drop_versions(workspace, *options.versions)
+    return drops.review_drop_refresh(workspace.spark, options.data, workspace.root.path)
+
+
 def clean(workspace: Workspace, options: Options) -> DataFrame:
     """Clean the raw panel in --data, or else the stored integrated table."""
     bounds = {name: (float(low), float(high)) for name, low, high in options.bound}
@@ -87,24 +97,38 @@ def train(workspace: Workspace, options: Options) -> DataFrame:
     return training.run_training(workspace, QUICK_MODELS if options.quick else MODELS)
 
 
+def retrain(workspace: Workspace, options: Options) -> DataFrame:
+    """Train a new version of one model on the raw panel in --data, unless input and settings are as before."""
+    settings = (QUICK_MODELS if options.quick else MODELS)[options.model]
+    moment = options.as_of or datetime.now(timezone.utc)
+    outcome = model_versions.run_retraining(workspace, options.data, moment, options.model, settings)
+    return model_versions.run_report(workspace, [outcome], options.model)
+
+
+def blend(workspace: Workspace, options: Options) -> DataFrame:
+    """Store every row's out-of-fold prediction by the three regressors and their blend."""
+    models = QUICK_MODELS if options.quick else MODELS
+    return training.run_out_of_fold(workspace, training.engineered_data(workspace), models)
+
+
 def tune(workspace: Workspace, options: Options) -> DataFrame:
-    """Search forest and boosting settings."""
+    """Search forest and boosting settings, resuming a search that was stopped."""
     return tuning.run_tuning(workspace, QUICK_SEARCHES if options.quick else tuning.Searches())
 
 
 def explain(workspace: Workspace, options: Options) -> DataFrame:
     """Rank a model's features by their Shapley values."""
     if options.trained:
-        return training.run_trained_explanation(workspace, options.model)
+        return training.run_trained_explanation(workspace, options.model, options.version)
     trees = load_saved_model(workspace.spark, options.data, options.model)
-    return scoring.run_explanation(workspace, workspace.tables.table(CLEANED), trees)
+    return scoring.run_explanation(workspace, workspace.tables.table(CLEANED), trees).ranking
 
 
 def forecast(workspace: Workspace, options: Options) -> DataFrame:
     """Forecast yields per scenario: worldwide with a saved model, or per country with the trained ones."""
     if options.trained:
         return predicting.run_country_forecasts(
-            workspace, options.data, options.model, options.crops, options.years, options.level
+            workspace, options.data, options.model, options.crops, options.years, options.level, options.version
         )
     trees = load_saved_model(workspace.spark, options.data, options.model)
     return forecasting.run_forecast(workspace, workspace.tables.table(CLEANED), trees, options.years)
@@ -133,13 +157,15 @@ def refresh(workspace: Workspace, options: Options) -> DataFrame:
 
 def answer(workspace: Workspace, options: Options) -> DataFrame:
     """Answer what-if requests with the models that they name."""
-    job = predicting.run_trained_answers if options.trained else whatif.run_answers
-    return job(workspace, workspace.tables.table(CLEANED), options.data)
+    if not options.trained:
+        return whatif.run_answers(workspace, workspace.tables.table(CLEANED), options.data)
+    history = None if workspace.model_store.tags() else workspace.tables.table(CLEANED)
+    return predicting.run_trained_answers(workspace, options.data, options.version, history)
 
 
 def score(workspace: Workspace, options: Options) -> DataFrame:
     """Predict the yield of what-if requests with a model trained here."""
-    return training.run_request_scoring(workspace, options.data, options.model)
+    return training.run_request_scoring(workspace, options.data, options.model, options.version)
 
 
 def replay(workspace: Workspace, options: Options) -> DataFrame:
@@ -184,14 +210,21 @@ def build_parser() -> argparse.ArgumentParser:
     command(load)
     command(explore)
     command(engineer, reads_data=False)
-    for job in (train, tune):
+    for job in (train, blend, tune):
         command(job, reads_data=False)("--quick", action="store_true", help="use fewer and shallower trees")
-    command(score)("--model", default=DEFAULT_MODEL)
+    command(review)("--versions", nargs=2, metavar=("OLD", "NEW"), help="tags of two builds that reviews stored")
     command(validate)("--table", default=CLEANED, help="stored table to check")
 
-    for job in (answer, explain, forecast):
+    option = command(retrain)
+    option("--model", choices=MODELS, default=DEFAULT_MODEL)
+    option("--as-of", type=datetime.fromisoformat, help="use the reports issued before this UTC moment, not now")
+    option("--quick", action="store_true", help="use fewer and shallower trees")
+
+    for job in (score, answer, explain, forecast):
         option = command(job)
-        option("--trained", action="store_true", help="use the models trained into --output, not those in --data")
+        option("--version", default=LATEST, help="tag of the trained models to use")
+        if job is not score:
+            option("--trained", action="store_true", help="use the models trained into --output, not those in --data")
         if job is not answer:
             option("--model", default=DEFAULT_MODEL)
     option("--years", nargs="+", type=int, default=FUTURE_YEARS)

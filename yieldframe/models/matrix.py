@@ -1,7 +1,7 @@
 """The training matrix: complete rows, honest features and a split that never moves."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +66,11 @@ class TrainingMatrix:
         refitted = with_country_features(rows, history, {name: found.mean or 0.0 for name, found in means.items()})
         return cls(refitted.select(ROW_ID, *KEY, TARGET, *assignment, *features), features, folds)
 
-    def save(self, folder: Folder) -> None:
-        """Store the rows and, last, the ordered feature list."""
-        folder.write_table("rows", self.rows)
+    def save(self, folder: Folder) -> "TrainingMatrix":
+        """Store the rows and, last, the ordered feature list. Returns the matrix as stored."""
+        stored = folder.write_table("rows", self.rows)
         folder.write_document("features", {"label": TARGET, "features": list(self.features), "folds": self.folds})
+        return replace(self, rows=stored)
 
     @classmethod
     def load(cls, folder: Folder) -> "TrainingMatrix":

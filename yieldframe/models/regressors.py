@@ -4,32 +4,38 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.domain import SEED, TARGET
 from yieldframe.functions.arrays import vector
-from yieldframe.functions.numeric import at_least
-from yieldframe.models import trees
-from yieldframe.runtime import choose, in_parallel, scratch_path, store, union_all
+from yieldframe.models.bins import VECTOR, FeatureBins
+from yieldframe.models.trees import BLOCK_NODES, Block, Cut, TreeEnsemble, TreeModel, load_models
+from yieldframe.runtime import choose, scratch_folder
 from yieldframe.sources.storage import Folder
 from yieldframe.sources.tables import SAVED_TREES
 
-Regressor = RandomForestRegressionModel | GBTRegressionModel
-
 FOREST, BOOSTING = "forest", "boosting"
-VECTOR = "feature_vector"
 # MLlib cannot grow deeper trees, so this is what an unlimited depth comes to.
 DEEPEST_TREE = 30
 FEWEST_TREES_PER_FIT = 10
+# A forest's tree gets as many different rows as a bootstrap sample holds, each once. MLlib would count a row that was
+# drawn twice as two, and so give it a leaf of its own where two rows per leaf are asked for.
+BOOTSTRAP_SHARE = 0.632
+# Every task carries the boosted trees, or a forest's levels of splits, grown since MLlib last made a checkpoint.
+CHECKPOINT_INTERVAL = 4
 
 _ESTIMATORS = {FOREST: RandomForestRegressor, BOOSTING: GBTRegressor}
+# The columns that are read from the node table of a saved MLlib ensemble.
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id: int, prediction: double, rawCount: bigint, leftChild: int, rightChild: int, "
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -49,24 +55,34 @@ class Settings:
     def __post_init__(self) -> None:
         choose(_ESTIMATORS, self.family, "model family")
 
-    def limited(self, trees: int, max_depth: int) -> "Settings":
-        """The same model with no more than so many trees of such depth."""
-        return replace(self, trees=min(self.trees, trees), max_depth=min(self.max_depth or max_depth, max_depth))
+    @property
+    def depth(self) -> int:
+        """The depth at which growth ends."""
+        return DEEPEST_TREE if self.max_depth is None else self.max_depth
+
+    @property
+    def steps(self) -> int:
+        """How many passes over the rows must follow one another. A forest grows all its trees' levels together."""
+        return self.depth * (1 if self.family == FOREST else self.trees)
+
+    def limited(self, trees: int, max_depth: int | None = None) -> "Settings":
+        """The same model with no more than so many trees and, if given, such a depth."""
+        depth = self.max_depth if max_depth is None else min(self.depth, max_depth)
+        return replace(self, trees=min(self.trees, trees), max_depth=depth)
 
-    def parts(self) -> list["Settings"]:
-        """The fits that make up this model. MLlib keeps a whole fit in memory, so deep forests take several."""
-        depth = DEEPEST_TREE if self.max_depth is None else self.max_depth
-        step = max(FEWEST_TREES_PER_FIT, trees.BLOCK_NODES >> (depth + 1)) if self.family == FOREST else self.trees
-        grown = range(0, self.trees, step)
-        return [replace(self, trees=min(step, self.trees - before), seed=self.seed + before) for before in grown]
+    def parts(self) -> list[range]:
+        """The trees of each fit that makes up this model. MLlib keeps a fit in memory, so deep forests take several."""
+        step = max(FEWEST_TREES_PER_FIT, BLOCK_NODES >> (self.depth + 1)) if self.family == FOREST else self.trees
+        return [range(first, min(first + step, self.trees)) for first in range(0, self.trees, step)]
 
     def widened(self, others: Sequence["Settings"]) -> "Settings":
         """The least model that contains this one and those ``others`` that differ from it only in where growth stops.
 
-        A boosted tree depends on how far the ones before it grew, so only forests contain one another.
+        A boosted tree depends on how far the ones before it grew, so boosting can only stop after fewer trees.
         """
-        stops = {"trees": self.trees, "max_depth": self.max_depth, "min_split": self.min_split}
-        alike = [self, *(other for other in others if self.family == FOREST and replace(other, **stops) == self)]
+        limits = ("trees", "max_depth", "min_split") if self.family == FOREST else ("trees",)
+        stops = {name: getattr(self, name) for name in limits}
+        alike = [self, *(other for other in others if replace(other, **stops) == self)]
         depths, splits = [each.max_depth for each in alike], [each.min_split for each in alike]
         return replace(
             self,
@@ -75,27 +91,24 @@ class Settings:
             min_split=None if None in splits else min(splits),
         )
 
-    @property
-    def needs_pruning(self) -> bool:
-        """MLlib has no smallest size for a split beyond twice that of a leaf; pruning gives the same trees."""
-        return (self.min_split or 0) > 2 * (self.min_leaf or 1)
-
-    def estimator(self) -> RandomForestRegressor | GBTRegressor:
-        """The MLlib estimator with these settings."""
+    def estimator(self, part: range, bins: FeatureBins) -> RandomForestRegressor | GBTRegressor:
+        """The MLlib estimator for one of the ``parts``."""
         common = {
             "featuresCol": VECTOR,
             "labelCol": TARGET,
-            "predictionCol": "_raw",
-            "maxDepth": DEEPEST_TREE if self.max_depth is None else self.max_depth,
+            "maxBins": bins.most_bins,
+            "maxDepth": self.depth,
             "minInstancesPerNode": self.min_leaf or 1,
-            "subsamplingRate": self.row_share or 1.0,
+            "subsamplingRate": self.row_share or (BOOTSTRAP_SHARE if self.family == FOREST else 1.0),
             "featureSubsetStrategy": "all" if self.feature_share in (None, 1) else str(self.feature_share),
-            "seed": self.seed,
+            "checkpointInterval": CHECKPOINT_INTERVAL,
+            "seed": self.seed + part.start,
         }
         if self.family == FOREST:
-            return RandomForestRegressor(numTrees=self.trees, **common)
+            # Each row remembers the node that it has reached, so the growing trees need not travel in every task.
+            return RandomForestRegressor(numTrees=len(part), bootstrap=False, cacheNodeIds=True, **common)
         # MLlib fits each tree to twice the residual, so half the step gives the usual learning rate.
-        return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate / 2, **common)
+        return GBTRegressor(maxIter=len(part), stepSize=self.learning_rate / 2, **common)
 
 
 MODELS = {
@@ -105,121 +118,94 @@ MODELS = {
 }
 
 
-def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the feature vector that MLlib reads, unless it is there already.
-
-    A feature that is undefined for a row, such as the logarithm of zero CO2, takes the upper branch of a split.
-    """
-    assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR, handleInvalid="keep")
-    return df if VECTOR in df.columns else assembler.transform(df)
+class Grown(NamedTuple):
+    """The trees of one part of a model and, if their depth was unlimited, how deep each grew."""
+
+    blocks: Sequence[Block]
+    depths: Sequence[int]
+
+
+def grow(rows: DataFrame, bins: FeatureBins, settings: Settings, part: range) -> Grown:
+    """Have MLlib fit one part of a model to rows with a vector of ``bins``, and take over its trees."""
+    spark, fitted = rows.sparkSession, settings.estimator(part, bins).fit(rows)
+    weights = np.array([1 / settings.trees] * len(part) if settings.family == FOREST else fitted.treeWeights)
+    step, blocks = max(1, len(part) * BLOCK_NODES // fitted.totalNumNodes), []
+    with scratch_folder(spark) as path:
+        fitted.save(path)
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
+        for first in range(0, len(part), step):
+            own = weights[first : first + step]
+            nodes, sizes = _nodes(saved.where(F.col("treeID").between(first, first + len(own) - 1)), bins)
+            ensemble = TreeEnsemble.of(bins.features, nodes, sizes, own, part[first])
+            # MLlib has no smallest size for a split beyond twice that of a leaf; pruning gives the same trees.
+            blocks.append(Block.of(spark, ensemble.pruned(settings.min_split or 0)))
+    return Grown(blocks, [tree.depth for tree in fitted.trees] if settings.max_depth is None else [])
+
+
+def _nodes(saved: DataFrame, bins: FeatureBins) -> tuple[pa.Table, np.ndarray]:
+    """A block of MLlib's nodes in order, with thresholds on the features' own values, and the size of each tree."""
+    nodes = saved.selectExpr(
+        *("treeID", "id", "leftChild AS left_node", "rightChild AS right_node"),
+        *("prediction AS leaf_value", "rawCount AS cover", "if(leftChild < 0, NULL, split.featureIndex) AS feature"),
+        "zeroifnull(get(split.leftCategoriesOrThreshold, 0)) AS bin",
+    )
+    table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    thresholds = bins.thresholds(table["feature"].fill_null(0).to_numpy(), table["bin"].to_numpy())
+    return table.append_column("threshold", [thresholds]), np.unique(table["treeID"], return_counts=True)[1]
 
 
 @dataclass(frozen=True)
 class YieldModel:
-    """A trained regressor with the ordered features and the settings that it was trained with.
+    """A trained regressor: its trees, which know their ordered features, and the settings that it was trained with.
 
-    ``grown`` is MLlib's own model as long as that is all of it, as in most of the many fits of a search. A model that
-    was pruned, grown in parts or saved is a stored table of trees instead. With an unlimited depth, ``depth_reached``
-    tells how deep the trees grew.
+    With an unlimited depth, ``depth_reached`` tells how deep the trees grew. A feature that is undefined for a row,
+    such as the logarithm of zero CO2, takes the upper branch of a split.
     """
 
-    grown: Regressor | DataFrame
-    features: Sequence[str]
+    trees: TreeModel
     settings: Settings
     depth_reached: int | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], settings: Settings, at_once: int = 1) -> "YieldModel":
-        """Train on all of ``rows``, growing up to ``at_once`` of the model's parts side by side."""
-        spark, parts = rows.sparkSession, settings.parts()
-
-        def grow(number: int) -> tuple[Regressor | DataFrame, list[int]]:
-            grown = parts[number].estimator().fit(assemble(rows, features))
-            reached = [tree.depth for tree in grown.trees] if settings.max_depth is None else []
-            if len(parts) > 1 or settings.needs_pruning:
-                grown = store(_tree_table(spark, grown, features, settings, number * parts[0].trees))
-            return grown, reached
-
-        results = in_parallel(spark, [partial(grow, number) for number in range(len(parts))], at_once)
-        depths = [depth for _, reached in results for depth in reached]
+    def of(cls, parts: Sequence[Grown], features: Sequence[str], settings: Settings) -> "YieldModel":
+        """The model that the parts make up."""
+        blocks = [block for part in parts for block in part.blocks]
+        depths = [depth for part in parts for depth in part.depths]
         if DEEPEST_TREE in depths:
             logging.getLogger(__name__).warning("Trees of unlimited depth were stopped at depth %d.", DEEPEST_TREE)
-        whole = union_all(grown for grown, _ in results) if len(parts) > 1 else results[0][0]
-        return cls(whole, features, settings, max(depths, default=None))
+        return cls(TreeModel(tuple(features), blocks.copy), settings, max(depths, default=None))
+
+    def prediction(self) -> Column:
+        """The predicted yield of a row that has the features. It is never negative."""
+        return F.greatest(self.trees.add_up(TreeEnsemble.predict, vector(self.trees.features)), F.lit(0.0))
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the predicted yield, which is never negative."""
-        if isinstance(self.grown, DataFrame):
-            scored = self.trees(df.sparkSession).with_prediction(df, self._vectors(df), "_raw")
-        else:
-            scored = self.grown.transform(assemble(df, self.features))
-        added = [column for column in scored.columns if column not in df.columns]
-        return scored.withColumn(name, at_least(F.col("_raw"), 0)).drop(*added)
-
-    def predict_within(self, df: DataFrame, smaller: Sequence[Settings]) -> DataFrame:
-        """Add ``predictions``, with the yield by each of the ``smaller`` forests that this one contains."""
-        if any(each.widened([self.settings]) != self.settings or each.family != FOREST for each in smaller):
-            raise ValueError("Only forests that stop growing earlier than this one can be read off it.")
-        cuts = [trees.Cut(each.trees, each.max_depth, each.min_split or 0) for each in smaller]
-        scored = self.trees(df.sparkSession).add_up(
-            df, lambda block: {"predictions": block.cut_predictions(self._vectors(df), cuts)}
-        )
-        return scored.withColumn("predictions", F.transform("predictions", lambda raw: at_least(raw, 0)))
+        """Add the ``prediction``."""
+        return df.withColumn(name, self.prediction())
+
+    def predictions_within(self, smaller: Sequence[Settings]) -> Column:
+        """An array with the ``prediction`` of each of the ``smaller`` models that this one contains."""
+        if any(each.widened([self.settings]) != self.settings for each in smaller):
+            raise ValueError("Only models that stop growing earlier than this one can be read off it.")
 
-    def trees(self, spark: SparkSession) -> trees.TreeModel:
-        """The trees, with their covers, that ``predict`` adds up."""
-        return trees.load_models(self._table(spark), self.features)[self.settings.family]
+        def cut(each: Settings) -> Cut:
+            scale = self.settings.trees / each.trees if each.family == FOREST else 1.0
+            return Cut(each.trees, each.max_depth, each.min_split or 0, scale)
+
+        staged = partial(TreeEnsemble.predict_cuts, cuts=[cut(each) for each in smaller])
+        raw = self.trees.add_up(staged, vector(self.trees.features), "array<double>")
+        return F.transform(raw, lambda value: F.greatest(value, F.lit(0.0)))
 
     def save(self, folder: Folder) -> None:
         """Store the trees, in the layout of models from an outside trainer, and last the features and settings."""
-        folder.write_table("trees", self._table(folder.spark))
-        described = {"features": list(self.features), "depth_reached": self.depth_reached}
+        folder.write_table("trees", self.trees.table(folder.spark, self.settings.family))
+        described = {"features": list(self.trees.features), "depth_reached": self.depth_reached}
         folder.write_document("model", {**described, "settings": asdict(self.settings)})
 
     @classmethod
     def load(cls, folder: Folder) -> "YieldModel":
         """The model that ``save`` stored."""
         document = folder.document("model")
-        stored = folder.table("trees", SAVED_TREES.schema)
-        return cls(stored, document["features"], Settings(**document["settings"]), document["depth_reached"])
-
-    def _vectors(self, df: DataFrame) -> Column:
-        return vector_to_array(F.col(VECTOR)) if VECTOR in df.columns else vector(self.features)
-
-    def _table(self, spark: SparkSession) -> DataFrame:
-        if isinstance(self.grown, DataFrame):
-            return self.grown
-        return _tree_table(spark, self.grown, self.features, self.settings)
-
-
-def _tree_table(
-    spark: SparkSession, regressor: Regressor, features: Sequence[str], settings: Settings, first_tree: int = 0
-) -> DataFrame:
-    """A row per tree of one fit, from the node table that MLlib saves, pruned if the settings ask for it."""
-    path, min_split = scratch_path(spark), settings.min_split
-    regressor.save(path)
-    split = {
-        "feature": F.get(F.lit(list(features)), F.col("split.featureIndex")),
-        "threshold": F.get("split.leftCategoriesOrThreshold", 0),
-        "left_node": F.col("leftChild"),
-        "right_node": F.col("rightChild"),
-    }
-    node = F.struct(
-        *(F.when(F.col("leftChild") >= 0, value).alias(name) for name, value in split.items()),
-        F.col("prediction").alias("leaf_value"),
-        F.col("rawCount").alias("cover"),
-    )
-
-    @F.arrow_udf(SAVED_TREES.schema["nodes"].dataType)
-    def pruned(batch: pa.Array) -> pa.Array:
-        kept = [trees.prune(tree.values, min_split) for tree in batch]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)], dtype=np.int32), pa.concat_arrays(kept))
-
-    weights = [1 / settings.trees] * settings.trees if settings.family == FOREST else regressor.treeWeights
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").groupBy("treeID")
-    return nodes.agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes")).select(
-        (F.col("treeID") + first_tree).cast("bigint").alias("tree_id"),
-        F.lit(settings.family).alias("model"),
-        F.get(F.lit(weights), "treeID").alias("weight"),
-        (pruned("nodes") if settings.needs_pruning else F.col("nodes")).alias("nodes"),
-    )
+        settings = Settings(**document["settings"])
+        stored = load_models(folder.table("trees", SAVED_TREES.schema), document["features"])
+        return cls(stored[settings.family], settings, document["depth_reached"])

@@ -1,39 +1,44 @@
 """Tree ensembles held as plain arrays, whichever trainer made them, and their use on whole tables."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.functions.arrays import as_matrix
-from yieldframe.runtime import store
+from yieldframe.functions.arrays import as_matrix, as_vectors
+from yieldframe.sources.tables import SAVED_TREES
 
-# Every task gets a copy of one block of trees at a time, at 48 bytes a node.
-BLOCK_NODES = 2_000_000
+# A node takes 48 bytes. A broadcast holds about so many, or one tree, and a worker keeps so many unpacked.
+BLOCK_NODES, RESIDENT_NODES = 2_000_000, 4_000_000
 LEAF = -1
 
 
 class Cut(NamedTuple):
-    """A smaller forest within a grown one: its first ``trees``, as far as they grew under these limits."""
+    """A smaller model within a grown one: its first ``trees``, as far as they grew under these limits.
+
+    Their weights are multiplied by ``scale``, since the trees of a smaller forest each count for more.
+    """
 
     trees: int
     max_depth: int | None
     min_split: int
+    scale: float
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
     """Binary trees whose weighted leaf values add up to a prediction.
 
-    The nodes of all trees lie end to end. ``feature`` is a position in ``features``, or ``LEAF``. A row
-    takes the first of a node's two ``children`` when its feature is at most the node's threshold.
+    The nodes of all trees lie end to end. ``feature`` is a position in ``features``, or ``LEAF``. A row takes the
+    first of a node's two ``children`` when its feature is at most the node's threshold; a leaf is its own child.
     ``first_tree`` is the id of the first tree within the whole model.
     """
 
@@ -47,17 +52,22 @@ class TreeEnsemble:
     cover: np.ndarray
     first_tree: int = 0
 
-    def prediction(self, vectors: Column) -> Column:
-        """The prediction for each vector of ``features``; null for a null vector."""
-
-        @F.arrow_udf("double")
-        def predict(batch: pa.Array) -> pa.Array:
-            absent = batch.is_null().to_numpy(zero_copy_only=False)
-            predictions = np.zeros(len(batch))
-            predictions[~absent] = self.predict(as_matrix(batch, len(self.features)))
-            return pa.array(predictions, mask=absent)
-
-        return predict(vectors)
+    @classmethod
+    def of(
+        cls, features: Sequence[str], nodes: pa.Table, sizes: np.ndarray, weights: np.ndarray, first_tree: int
+    ) -> "TreeEnsemble":
+        """Trees of the given ``sizes`` from their nodes, which name features by position and children within a tree."""
+        roots, feature = np.cumsum(sizes) - sizes, nodes["feature"].fill_null(LEAF).to_numpy().astype(np.int64)
+        within = np.column_stack([nodes[side].fill_null(0).to_numpy() for side in ("left_node", "right_node")])
+        own, offset = np.arange(len(nodes))[:, None], np.repeat(roots, sizes)[:, None]
+        threshold, value, cover = (nodes[name].to_numpy() for name in ("threshold", "leaf_value", "cover"))
+        children = np.where(feature[:, None] == LEAF, own, within + offset)
+        return cls(tuple(features), roots, weights, feature, threshold, children, value, cover, first_tree)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of nodes of each tree."""
+        return np.diff(self.roots, append=len(self.feature))
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The prediction for each row of a batch."""
@@ -66,25 +76,55 @@ class TreeEnsemble:
             total += weight * self.value.take(path[-1])
         return total
 
-    def cut_predictions(self, vectors: Column, cuts: Sequence[Cut]) -> Column:
-        """For each vector, none of which may be null, these trees' share in the prediction of each smaller forest.
+    def predict_cuts(self, rows: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
+        """For each row and smaller model, these trees' share in its prediction.
 
-        Every node must hold the mean of its rows, as in a forest trained here. One walk serves all cuts, which
-        differ only in where along it they stop.
+        Every node must hold the mean of its rows, as in a model trained here. One walk serves all cuts, which differ
+        only in where along it they stop.
         """
-
-        @F.arrow_udf("array<double>")
-        def predict(batch: pa.Array) -> pa.Array:
-            totals, every_row = np.zeros((len(cuts), len(batch))), np.arange(len(batch))
-            for tree, path in enumerate(self._paths(as_matrix(batch, len(self.features))), self.first_tree):
-                values, covers = self.value.take(path), self.cover.take(path)[:-1]
-                for total, cut in zip(totals, cuts):
-                    if tree < cut.trees:
-                        steps = (covers[: cut.max_depth] >= cut.min_split).sum(axis=0)
-                        total += values[steps, every_row] / cut.trees
-            return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(cuts), totals.T.ravel())
-
-        return predict(vectors)
+        totals, every_row = np.zeros((len(cuts), len(rows))), np.arange(len(rows))
+        for tree, (path, weight) in enumerate(zip(self._paths(rows), self.weights), self.first_tree):
+            values, covers = self.value.take(path), self.cover.take(path)[:-1]
+            for total, cut in zip(totals, cuts):
+                if tree < cut.trees:
+                    steps = (covers[: cut.max_depth] >= cut.min_split).sum(axis=0)
+                    total += weight * cut.scale * values[steps, every_row]
+        return totals.T
+
+    def pruned(self, min_split: int) -> "TreeEnsemble":
+        """The trees that growth would have given had it not split nodes of fewer than ``min_split`` rows."""
+        splits = (self.feature != LEAF) & (self.cover >= min_split)
+        # Covers only shrink on the way down, so the children of the remaining splits are all that is still reached.
+        kept = np.sort(np.concatenate([self.roots, self.children[splits].ravel()]))
+        return replace(
+            self,
+            roots=np.searchsorted(kept, self.roots),
+            feature=np.where(splits, self.feature, LEAF)[kept],
+            children=np.searchsorted(kept, np.where(splits[kept, None], self.children[kept], kept[:, None])),
+            **{name: getattr(self, name)[kept] for name in ("threshold", "value", "cover")},
+        )
+
+    def rows(self, model: str) -> pa.RecordBatch:
+        """A row per tree, in the layout of ``SAVED_TREES``."""
+        is_leaf = self.feature == LEAF
+        left, right = (self.children.T - np.repeat(self.roots, self.sizes)).astype(np.int32, order="C")
+        fields = {
+            "feature": pa.array(self.features).take(pa.array(self.feature, mask=is_leaf)),
+            "threshold": pa.array(self.threshold, mask=is_leaf),
+            "left_node": pa.array(left, mask=is_leaf),
+            "right_node": pa.array(right, mask=is_leaf),
+            "leaf_value": pa.array(self.value),
+            "cover": pa.array(self.cover),
+        }
+        nodes = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return pa.record_batch(
+            {
+                "tree_id": self.first_tree + np.arange(len(self.roots)),
+                "model": [model] * len(self.roots),
+                "weight": self.weights,
+                "nodes": pa.ListArray.from_arrays(np.append(self.roots, len(nodes)).astype(np.int32), nodes),
+            }
+        )
 
     def _paths(self, rows: np.ndarray) -> Iterator[list[np.ndarray]]:
         """For each tree, the nodes that the rows reach at each level. A row stays at its leaf."""
@@ -97,51 +137,83 @@ class TreeEnsemble:
             yield path
 
 
+class Block(NamedTuple):
+    """Some trees of a model, sent to each executor once however often they are used."""
+
+    trees: Broadcast
+    nodes: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, ensemble: TreeEnsemble) -> "Block":
+        """Broadcast the trees' arrays. They then lie on disk, so the driver need not hold a whole model."""
+        return cls(spark.sparkContext.broadcast(vars(ensemble)), len(ensemble.feature))
+
+
 @dataclass(frozen=True)
 class TreeModel:
-    """A model of any size, as blocks of trees that are loaded one at a time and whose results add up."""
+    """A model of any size, as blocks of trees whose results add up. ``source`` is asked for them on first use."""
 
     features: tuple[str, ...]
-    loaders: Sequence[Callable[[], TreeEnsemble]]
+    source: Callable[[], Iterable[Block]]
+
+    @cached_property
+    def shipped(self) -> list[Block]:
+        """The broadcast blocks."""
+        return list(self.source())
 
     def blocks(self) -> Iterator[TreeEnsemble]:
         """Each block in turn."""
-        return (load() for load in self.loaders)
+        return _unpacked(self.shipped, RESIDENT_NODES)
 
     def with_prediction(self, df: DataFrame, vectors: Column, name: str = "prediction") -> DataFrame:
         """Add the prediction for each row's vector of ``features``; null for a null vector."""
-        return self.add_up(df, lambda block: {name: block.prediction(vectors)})
+        return df.withColumn(name, self.add_up(TreeEnsemble.predict, vectors))
 
-    def add_up(self, df: DataFrame, shares: Callable[[TreeEnsemble], Mapping[str, Column]]) -> DataFrame:
-        """Add columns of numbers, or of arrays of numbers, that are the sums of all blocks' ``shares``.
+    def add_up(
+        self, share: Callable[[TreeEnsemble, np.ndarray], np.ndarray], vectors: Column, kind: str = "double"
+    ) -> Column:
+        """The sum of each block's ``share`` for a row's vector: a number or an array of them, null for a null vector.
 
-        The running sums are stored between blocks, so that no task holds more than one.
+        A batch of rows meets all blocks before the next one is read, so a table is scored in a single pass.
         """
-        blocks = self.blocks()
-        df = df.withColumns(dict(shares(next(blocks))))
-        for block in blocks:
-            arrays = {name for name, kind in df.dtypes if kind.startswith("array")}
-            sums = {
-                name: F.zip_with(name, share, lambda a, b: a + b) if name in arrays else F.col(name) + share
-                for name, share in shares(block).items()
-            }
-            df = store(df).withColumns(sums)
-        return df
+        shipped, width = self.shipped, len(self.features)
+
+        @F.arrow_udf(kind)
+        def score(batch: pa.Array) -> pa.Array:
+            rows, present = as_matrix(batch, width), batch.is_valid().to_numpy(zero_copy_only=False)
+            total = sum(share(block, rows) for block in _unpacked(shipped, RESIDENT_NODES))
+            found = as_vectors(total) if total.ndim > 1 else pa.array(total)
+            return found if present.all() else found.take(pa.array(np.cumsum(present) - 1, mask=~present))
+
+        return score(vectors)
+
+    def table(self, spark: SparkSession, model: str) -> DataFrame:
+        """The model in the layout of ``SAVED_TREES``, unpacked by the executors."""
+        shipped = self.shipped
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = [shipped[number] for batch in batches for number in batch["id"].to_pylist()]
+            return (block.rows(model) for block in _unpacked(own, resident=0))
+
+        tasks = min(len(shipped), spark.sparkContext.defaultParallelism)
+        return spark.range(len(shipped), numPartitions=tasks).mapInArrow(unpack, SAVED_TREES.schema)
 
 
 def load_models(trees: DataFrame, features: Sequence[str]) -> dict[str, TreeModel]:
     """The models in a stored table of one tree per row, by name. Their features are matched to ``features`` by name.
 
-    Small models are read at once. Larger ones stay in the table, from which each use reads them block by block.
+    A small table is read at once. From a larger one, a model is read block by block when it is first used.
     """
-    sizes = sorted(trees.select("model", "tree_id", F.size("nodes")).collect())
+    sizes = sorted(trees.select("model", "tree_id", F.size("nodes.cover")).collect())
     whole = trees.toArrow() if sum(size for *_, size in sizes) <= BLOCK_NODES else None
 
-    def load(model: str, tree_ids: list[int]) -> TreeEnsemble:
-        if whole is not None:
-            return to_ensemble(whole.filter(pc.equal(whole["model"], model)), features)
-        block = trees.where((F.col("model") == model) & F.col("tree_id").between(tree_ids[0], tree_ids[-1]))
-        return to_ensemble(block.toArrow(), features)
+    def read(model: str, blocks: list[list[int]]) -> Iterator[Block]:
+        for ids in blocks:
+            if whole is None:
+                rows = trees.where((F.col("model") == model) & F.col("tree_id").between(ids[0], ids[-1])).toArrow()
+            else:
+                rows = whole.filter(pc.equal(whole["model"], model))
+            yield Block.of(trees.sparkSession, to_ensemble(rows, features))
 
     blocks, filled = defaultdict(list), 0
     for model, tree_id, size in sizes:
@@ -150,42 +222,25 @@ def load_models(trees: DataFrame, features: Sequence[str]) -> dict[str, TreeMode
             filled = 0
         blocks[model][-1].append(tree_id)
         filled += size
-    loaders = {model: [partial(load, model, tree_ids) for tree_ids in own] for model, own in blocks.items()}
-    return {model: TreeModel(tuple(features), own) for model, own in loaders.items()}
-
-
-def prune(nodes: pa.StructArray, min_split: int) -> pa.StructArray:
-    """The tree that growth would have given had it not split nodes of fewer than ``min_split`` rows."""
-    fields = {field.name: values for field, values in zip(nodes.type, nodes.flatten())}
-    splits = fields["feature"].is_valid().to_numpy(zero_copy_only=False) & (fields["cover"].to_numpy() >= min_split)
-    children = {side: fields[side].fill_null(0).to_numpy() for side in ("left_node", "right_node")}
-    # Covers only shrink on the way down, so the children of the remaining splits are all that is still reached.
-    kept = np.unique(np.concatenate([[0], *(side[splits] for side in children.values())]))
-    fields |= {side: pa.array(np.searchsorted(kept, old), pa.int32()) for side, old in children.items()}
-    if_split = pa.array(kept, mask=~splits[kept])
-    columns = [values.take(kept if name in ("leaf_value", "cover") else if_split) for name, values in fields.items()]
-    return pa.StructArray.from_arrays(columns, list(fields))
+    return {model: TreeModel(tuple(features), partial(read, model, own)) for model, own in blocks.items()}
 
 
 def to_ensemble(trees: pa.Table, features: Sequence[str]) -> TreeEnsemble:
-    """One model from its rows of ``tree_id``, ``weight`` and ``nodes``. A leaf is made its own child."""
+    """One model from its rows of ``tree_id``, ``weight`` and ``nodes``."""
     trees = trees.sort_by("tree_id")
-    sizes = pc.list_value_length(trees["nodes"]).to_numpy()
-    roots = np.cumsum(sizes) - sizes
     nodes = pa.Table.from_struct_array(pc.list_flatten(trees["nodes"]))
     unknown = set(pc.unique(nodes["feature"]).to_pylist()) - {None, *features}
     if unknown:
         raise ValueError(f"The model tests features that are not available: {sorted(unknown)}.")
-    feature = pc.index_in(nodes["feature"], pa.array(features)).fill_null(LEAF).to_numpy().astype(np.int64)
-    children = np.column_stack([nodes[side].fill_null(0).to_numpy() for side in ("left_node", "right_node")])
-    return TreeEnsemble(
-        tuple(features),
-        roots,
-        trees["weight"].to_numpy(),
-        feature,
-        nodes["threshold"].to_numpy(),
-        np.where(feature[:, None] == LEAF, np.arange(len(nodes))[:, None], children + np.repeat(roots, sizes)[:, None]),
-        nodes["leaf_value"].to_numpy(),
-        nodes["cover"].to_numpy(),
-        trees["tree_id"][0].as_py(),
-    )
+    numbered = nodes.drop_columns("feature").append_column("feature", pc.index_in(nodes["feature"], pa.array(features)))
+    sizes = pc.list_value_length(trees["nodes"]).to_numpy()
+    return TreeEnsemble.of(features, numbered, sizes, trees["weight"].to_numpy(), trees["tree_id"][0].as_py())
+
+
+def _unpacked(blocks: Iterable[Block], resident: int) -> Iterator[TreeEnsemble]:
+    """Blocks beyond the first ``resident`` nodes are let go after use, and read again from the executor's copy."""
+    for block in blocks:
+        yield TreeEnsemble(**block.trees.value)
+        resident -= block.nodes
+        if resident < 0:
+            vars(block.trees).pop("_value", None)

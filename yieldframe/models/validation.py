@@ -1,29 +1,28 @@
-"""Cross-validation, learning curves and parameter searches, all on the folds of one training matrix."""
+"""Cross-validation, learning curves and parameter searches, which share one durable ledger of fits."""
 
 import itertools
-import math
 import random
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.domain import KEY, SEED, TARGET
-from yieldframe.functions.numeric import uniform
+from yieldframe.domain import ROW_ID, SEED, TARGET
 from yieldframe.models import metrics
-from yieldframe.models.matrix import TEST, TRAIN, TrainingMatrix
-from yieldframe.models.regressors import VECTOR, Settings, YieldModel, assemble
-from yieldframe.runtime import CONCURRENT_ACTIONS, in_parallel, parallelism
+from yieldframe.models.regressors import Settings, YieldModel
+from yieldframe.models.trainer import Fit, Trainer
+from yieldframe.runtime import in_parallel, union_all
+from yieldframe.sources.storage import Folder
 
 Space = Mapping[str, Sequence[float | int | None]]
 
 CURVE_SIZES = tuple(range(10, 101, 10))
+ROW_COLUMNS = (ROW_ID, "split", "fold", TARGET)
 
 
 class FoldScore(NamedTuple):
@@ -36,15 +35,23 @@ class FoldScore(NamedTuple):
 
 
 class Search(NamedTuple):
-    """The outcome of a search: each candidate's mean fold R-squared, and the best one refitted."""
+    """The outcome of a search: each candidate's mean fold R-squared."""
 
     candidates: Sequence[Settings]
     scores: Sequence[float | None]
-    best: int
-    winner: YieldModel
+
+    @property
+    def best(self) -> int:
+        """The position of the highest score; a tie goes to the earlier candidate."""
+        return max(range(len(self.scores)), key=lambda at: (self.scores[at] is not None, self.scores[at] or 0.0))
+
+    @property
+    def winner(self) -> Settings:
+        """The candidate with the highest score."""
+        return self.candidates[self.best]
 
 
-def mean_and_std(values: Sequence[float | None]) -> tuple[float | None, float | None]:
+def mean_and_std(values: Iterable[float | None]) -> tuple[float | None, float | None]:
     """The mean and population standard deviation of the scores that exist."""
     present = [value for value in values if value is not None]
     return (fmean(present), pstdev(present)) if present else (None, None)
@@ -62,90 +69,102 @@ def random_draws(family: str, space: Space, draws: int, seed: int = SEED) -> lis
 
 
 @dataclass(frozen=True)
-class Trainer:
-    """Fits models on the cached training rows of a matrix. Independent fits run side by side."""
+class Ledger:
+    """What is known of each fit on one matrix: its score and, if they were kept, its predictions for all rows.
 
-    matrix: TrainingMatrix
-    train: DataFrame
-    tasks: int
+    Every fit has an entry of its own, written when the fit ends, so a run that is stopped loses only those under way.
+    """
 
-    @classmethod
-    @contextmanager
-    def on(cls, matrix: TrainingMatrix) -> Iterator["Trainer"]:
-        """Keep the training rows of a stored matrix cached for the length of the block.
+    folder: Folder
 
-        MLlib samples within partitions, so rows are dealt and ordered by their keys alone, over all cores. The same
-        settings on the same cluster then give the same model however the input files are laid out.
-        """
-        lot = uniform(SEED, F.lit("subset"), *KEY).alias("lot")
-        rows = assemble(matrix.rows.where(F.col("split") == TRAIN), matrix.features).select(TARGET, "fold", lot, VECTOR)
-        tasks = max(parallelism(rows), rows.rdd.getNumPartitions())
-        train = rows.repartition(tasks, "lot").sortWithinPartitions("lot").persist()
-        try:
-            if not train.count():
-                raise ValueError("There are no complete rows to train on.")
-            yield cls(matrix, train, tasks)
-        finally:
-            train.unpersist()
+    def score(self, fit: Fit) -> FoldScore | None:
+        """The recorded score. One that was cut off while it was written does not count."""
+        recorded = self._entry(fit).document("score", missing_ok=True)
+        return FoldScore(**recorded) if recorded else None
 
-    @property
-    def test(self) -> DataFrame:
-        """The rows that no fit and no choice ever sees."""
-        return self.matrix.rows.where(F.col("split") == TEST)
+    def record(self, fit: Fit, score: FoldScore) -> None:
+        """Enter a fit's score."""
+        self._entry(fit).write_document("score", score._asdict())
+
+    def has_predictions(self, fit: Fit) -> bool:
+        """Whether the fit's predictions were stored in full, and its score after them."""
+        return (self._entry(fit) / "predictions.parquet").is_complete() and self.score(fit) is not None
+
+    def predictions(self, fit: Fit) -> DataFrame:
+        """Every row's ``prediction`` by a fit, and whether the row was ``fitted``."""
+        return self._entry(fit).table("predictions")
 
-    def fit(self, settings: Settings) -> YieldModel:
-        """Train on all training rows."""
-        at_once = min(len(settings.parts()), CONCURRENT_ACTIONS)
-        return YieldModel.fit(self._shared_by(at_once), self.matrix.features, settings, at_once)
+    def keep_predictions(self, fit: Fit, predictions: DataFrame) -> DataFrame:
+        """Store a fit's predictions and return them as stored."""
+        return self._entry(fit).write_table("predictions", predictions)
+
+    def _entry(self, fit: Fit) -> Folder:
+        return self.folder / "-".join(map(str, astuple(fit.settings))) / f"fold-{fit.left_out}-size-{fit.size_pct}"
+
+
+@dataclass(frozen=True)
+class Validation:
+    """Scores models on the folds of the trainer's matrix. Nothing that the matrix's ledger holds is fitted again."""
+
+    trainer: Trainer
+    ledger: Ledger
 
     def cross_validate(self, trials: Sequence[tuple[Settings, int]]) -> list[list[FoldScore]]:
         """The fold scores of each trial: a model, and the percentage of the other folds' rows to fit it on.
 
-        A smaller percentage takes a subset of the rows of a larger one.
+        Fits on all of those rows leave their predictions in the ledger, and are scored from there.
+        """
+        fits = [self._folds(*trial) for trial in trials]
+        self.trainer.fit_all(self._unscored(itertools.chain(*fits)), self._record_own)
+        return [[self.ledger.score(fit) for fit in folds] for folds in fits]
+
+    def out_of_fold(self, models: Mapping[str, Settings]) -> DataFrame:
+        """Every row of the matrix with a column per model, predicted by fits that did not see the row.
+
+        That is one fit for a training row, and the mean of all folds' fits for a test row.
         """
-        folds = range(self.matrix.folds)
-        fits = [partial(self._score_fold, settings, fold, size_pct) for settings, size_pct in trials for fold in folds]
-        scores = iter(in_parallel(self.train.sparkSession, fits))
-        return [[next(scores) for _ in folds] for _ in trials]
+        fits = [(name, fit) for name, settings in models.items() for fit in self._folds(settings)]
+        self.trainer.fit_all([fit for _, fit in fits if not self.ledger.has_predictions(fit)], self._record_own)
+        stored = in_parallel(self.ledger.folder.spark, [partial(self.ledger.predictions, fit) for _, fit in fits])
+        named = union_all(rows.withColumn("model", F.lit(name)) for (name, _), rows in zip(fits, stored))
+        by_model = (F.avg(F.when(F.col("model") == name, F.col("prediction"))).alias(name) for name in models)
+        return named.where(~F.col("fitted")).groupBy(*ROW_COLUMNS).agg(*by_model)
 
     def search(self, candidates: Sequence[Settings]) -> Search:
-        """Cross-validate all candidates and refit the best; a tie goes to the earlier one.
+        """Cross-validate all candidates.
 
-        Forests that differ only in their number of trees, depth and smallest split are all read off one fit per fold.
+        Those that differ only in where growth stops are read off one fit per fold: forests of fewer or shallower
+        trees or with a larger smallest split, and boosted models of fewer trees.
         """
-        contained, folds = defaultdict(list), defaultdict(list)
-        for settings in candidates:
-            contained[settings.widened(candidates)].append(settings)
-        fits = [partial(self._validate, *each, fold) for each in contained.items() for fold in range(self.matrix.folds)]
-        for found in in_parallel(self.train.sparkSession, fits):
-            for settings, r2 in found.items():
-                folds[settings].append(r2)
-        scores = [mean_and_std(folds[settings])[0] for settings in candidates]
-        best = max(range(len(scores)), key=lambda index: (scores[index] is not None, scores[index] or 0.0))
-        return Search(candidates, scores, best, self.fit(candidates[best]))
-
-    def _shared_by(self, fits: int) -> DataFrame:
-        """The rows for one of several simultaneous fits. Every task ships statistics for every node, so fewer pay."""
-        return self.train.coalesce(math.ceil(self.tasks / fits))
-
-    def _validate(self, widest: Settings, contained: Sequence[Settings], fold: int) -> dict[Settings, float | None]:
-        """The R-squared on one fold of each candidate that ``widest`` contains."""
-        rows, held_out = self._shared_by(self.matrix.folds), F.col("fold") == fold
-        model = YieldModel.fit(rows.where(~held_out), self.matrix.features, widest)
-        if set(contained) == {widest}:
-            return {widest: model.predict(rows.where(held_out)).agg(metrics.r2(F.col("prediction"))).first()[0]}
-        scores = (metrics.r2(F.col("predictions")[number]) for number in range(len(contained)))
-        return dict(zip(contained, model.predict_within(rows.where(held_out), contained).agg(*scores).first()))
-
-    def _score_fold(self, settings: Settings, fold: int, size_pct: int) -> FoldScore:
-        held_out, chosen = F.col("fold") == fold, F.col("lot") < size_pct / 100
-        rows = self._shared_by(self.matrix.folds)
-        model = YieldModel.fit(rows.where(chosen & ~held_out), self.matrix.features, settings)
-        sides = (
-            model.predict(rows.where(chosen | held_out))
-            .groupBy(held_out)
-            .agg(F.count("*"), metrics.r2(F.col("prediction")))
-        )
-        found = {False: (0, None), True: (0, None)} | {side: (rows, r2) for side, rows, r2 in sides.collect()}
-        (fit_rows, fit_r2), (validation_rows, r2) = found[False], found[True]
-        return FoldScore(fit_rows, validation_rows, fit_r2, r2)
+        contained = defaultdict(list)
+        for fit in self._unscored(itertools.chain(*map(self._folds, candidates))):
+            contained[fit._replace(settings=fit.settings.widened(candidates))].append(fit.settings)
+        self.trainer.fit_all(list(contained), lambda fit, model: self._record_within(fit, model, contained[fit]))
+        scores = [mean_and_std(self.ledger.score(fit).r2 for fit in self._folds(each))[0] for each in candidates]
+        return Search(candidates, scores)
+
+    def _folds(self, settings: Settings, size_pct: int = 100) -> list[Fit]:
+        return [Fit(settings, fold, size_pct) for fold in range(self.trainer.matrix.folds)]
+
+    def _unscored(self, fits: Iterable[Fit]) -> list[Fit]:
+        return [fit for fit in fits if self.ledger.score(fit) is None]
+
+    def _record_own(self, fit: Fit, model: YieldModel) -> None:
+        scored = model.predict(self.trainer.rows).select(*ROW_COLUMNS, fit.chosen().alias("fitted"), "prediction")
+        kept = self.ledger.keep_predictions(fit, scored) if fit.size_pct == 100 else scored
+        self.ledger.record(fit, *_fold_scores(kept, fit.left_out, [F.col("prediction")]))
+
+    def _record_within(self, fit: Fit, model: YieldModel, contained: Sequence[Settings]) -> None:
+        scored = self.trainer.rows.withColumns({"fitted": fit.chosen(), "staged": model.predictions_within(contained)})
+        predictions = [F.col("staged")[number] for number in range(len(contained))]
+        for settings, score in zip(contained, _fold_scores(scored, fit.left_out, predictions)):
+            self.ledger.record(fit._replace(settings=settings), score)
+
+
+def _fold_scores(scored: DataFrame, fold: int, predictions: Sequence[Column]) -> list[FoldScore]:
+    """The score of each prediction on the ``fitted`` rows and on the fold, from one scan."""
+    sides = scored.where(F.col("fitted") | (F.col("fold") == fold)).groupBy("fitted")
+    figures = sides.agg(F.struct(F.count("*"), F.array(*map(metrics.r2, predictions))))
+    found = defaultdict(lambda: (0, [None] * len(predictions)), figures.collect())
+    (fit_rows, fit_r2), (validation_rows, r2) = found[True], found[False]
+    return [FoldScore(fit_rows, validation_rows, *pair) for pair in zip(fit_r2, r2)]

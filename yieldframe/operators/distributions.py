@@ -17,16 +17,19 @@ from yieldframe.runtime import in_parallel
 BINS = 50
 
 
-def equal_bins(values: DataFrame, series: Sequence[str], bins: int = BINS, **aggregates: Column) -> DataFrame:
+def equal_bins(
+    values: DataFrame, series: Sequence[str], bins: int = BINS, min_range: float = 0.0, **aggregates: Column
+) -> DataFrame:
     """Cut each series' range of ``value`` into equal bins, empty ones included, and aggregate each bin.
 
     ``series`` must name a handful of things, such as columns or models, since their ranges are broadcast.
     The result also has each bin's edges and ``row_count`` and the ``mean`` of the whole series.
+    A series that is constant, or varies by less than ``min_range``, has a single bin.
     """
     low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
-    ranges = values.groupBy(*series).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.avg("value").alias("mean")
-    )
+    least, most = F.min("value"), F.max("value")
+    top = F.when(most - least < min_range, least).otherwise(most)
+    ranges = values.groupBy(*series).agg(least.alias("low"), top.alias("high"), F.avg("value").alias("mean"))
     content = F.struct(F.count("*").alias("row_count"), *(value.alias(name) for name, value in aggregates.items()))
     return (
         values.join(F.broadcast(ranges), list(series))

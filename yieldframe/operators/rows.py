@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from yieldframe.domain import BOUNDS, KEY, REPORTING_YEARS, ROW_ID, STAPLES, TAR
 from yieldframe.functions import text
 from yieldframe.functions.numeric import all_of, all_present
 from yieldframe.sources.tables import Table, conform
+from yieldframe.sources.versions import version_tag
 
 Bounds = Mapping[str, tuple[float | None, float | None]]
 
@@ -46,6 +48,12 @@ def keyed_rows(df: DataFrame) -> DataFrame:
     return df.where(all_present(KEY))
 
 
+def reported_before(df: DataFrame, moment: datetime) -> DataFrame:
+    """The reports known to have been issued before a moment, to the second. One without a zone is taken as UTC."""
+    until = F.to_timestamp_ntz(F.lit(version_tag(moment)), F.lit("yyyyMMdd'T'HHmmss'Z'"))
+    return df.where(F.col("reported_at") < until)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str] = KEY, order: str = ROW_ID, **extra: Column) -> DataFrame:
     """The row that is first in ``order`` for each key, plus any ``extra`` aggregates over the key's rows.
 

@@ -16,12 +16,11 @@ from yieldframe.operators.impute import fill_constants
 from yieldframe.operators.integration import CONTEXT_COLUMNS
 from yieldframe.operators.quality import FIRST_VALID_YEAR, LAST_VALID_YEAR, is_sparse
 from yieldframe.operators.scenarios import for_each_crop
-from yieldframe.operators.serving import ServingStatistics
 from yieldframe.plans.cleaning import run_cleaning
-from yieldframe.plans.features import SERVING, run_features
+from yieldframe.plans.features import run_features
 from yieldframe.plans.forecasting import world_scenarios
 from yieldframe.plans.integration import run_integration, source_fingerprints
-from yieldframe.plans.training import load_model, run_training
+from yieldframe.plans.training import run_training
 from yieldframe.plans.workspace import CLEANED, INTEGRATED, Workspace
 from yieldframe.runtime import choose
 
@@ -89,10 +88,10 @@ def as_panel(integrated: DataFrame) -> DataFrame:
 
 
 def run_trained_forecast(workspace: Workspace, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Store the yields that the workspace's own model predicts for an average country, per scenario."""
-    trained, statistics = load_model(workspace, model), ServingStatistics.load(workspace.models / SERVING)
+    """Store the yields that the workspace's latest model predicts for an average country, per scenario."""
+    version = workspace.model_store.version()
     cases = for_each_crop(world_scenarios(workspace.tables.table(CLEANED)))
-    forecast = trained.predict(statistics.add_features(cases), "predicted_yield")
+    forecast = version.model(model).predict(version.data.statistics.add_features(cases), "predicted_yield")
     return workspace.tables.write_table(FORECAST, forecast.select(*cases.columns, "predicted_yield"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yieldframe.domain import DATA_COLUMNS, KEY, MEASURES, ROW_ID, STAPLES
 from yieldframe.operators import integration, quality
 from yieldframe.operators.joins import measured
-from yieldframe.operators.rows import first_per_key, keyed_rows
+from yieldframe.operators.rows import first_per_key, keyed_rows, reported_before
 from yieldframe.plans import ingestion
 from yieldframe.plans.workspace import INTEGRATED, Workspace
 from yieldframe.runtime import in_parallel, materialize, small_table, union_all
@@ -177,13 +177,12 @@ def publish_panel_versions(
     published = VersionedTable(Workspace(spark, output_dir).published / "panel")
     reports = keyed_rows(tables.read_panel(spark, data_dir))
 
-    def build(tag: str) -> tuple[DataFrame, dict[str, Any]]:
-        known = reports.where(F.col("reported_at") < F.to_timestamp_ntz(F.lit(tag), F.lit("yyyyMMdd'T'HHmmss'Z'")))
-        rows = materialize(first_per_key(known.select(ROW_ID, *DATA_COLUMNS)))
+    def build(moment: datetime) -> tuple[DataFrame, dict[str, Any]]:
+        rows = materialize(first_per_key(reported_before(reports, moment).select(ROW_ID, *DATA_COLUMNS)))
         return rows, quality_document(rows)
 
     tags = [version_tag(moment) for moment in moments]
-    for tag, (rows, report) in zip(tags, in_parallel(spark, [partial(build, tag) for tag in tags])):
+    for tag, (rows, report) in zip(tags, in_parallel(spark, [partial(build, moment) for moment in moments])):
         published.publish(rows, tag, {"quality_report": report})
     reads = [partial(published.read_labelled, tag) for tag in dict.fromkeys([*tags, LATEST])]
     return union_all(in_parallel(spark, reads))

@@ -1,5 +1,7 @@
 """Apply, assess, blend and explain the saved climate models."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from yieldframe.models.saved import DEFAULT_MODEL
 from yieldframe.models.trees import TreeModel
 from yieldframe.plans.cleaning import cleaned_rows
 from yieldframe.plans.workspace import Workspace
-from yieldframe.runtime import materialize, small_table
+from yieldframe.runtime import materialize, scratch_tables, small_table
 from yieldframe.sources.tables import read_panel
 
 
@@ -69,19 +71,43 @@ def shapley_attributions(spark: SparkSession, data_dir: str, model: str = DEFAUL
     )
 
 
-def run_explanation(workspace: Workspace, cleaned: DataFrame, trees: TreeModel) -> DataFrame:
-    """Rank a model's features by mean absolute attribution over the cleaned rows, and write the ranking."""
-    ranking = shapley.feature_importance(saved.scorable_rows(cleaned), trees, saved.saved_feature_vector())
-    report = ranking.select("feature", "row_count", "importance", "importance_rank")
-    return workspace.save_summary("feature_importance", report, "importance_rank")
+class Explanation(NamedTuple):
+    """A model's features by mean absolute attribution, and the bins of each feature's attributions."""
+
+    ranking: DataFrame
+    beeswarm: DataFrame
+
+
+def run_explanation(workspace: Workspace, cleaned: DataFrame, trees: TreeModel) -> Explanation:
+    """Attribute a model's prediction for every cleaned row once, and write both reports on the attributions."""
+    rows = shapley.with_attributions(saved.scorable_rows(cleaned), trees, saved.saved_feature_vector())
+    with scratch_tables(workspace.spark) as store:
+        explained = store(rows.select("feature_values", "attributions", "prediction"))
+        figures = shapley.feature_importance(explained, trees.features)
+        report = figures.select("feature", "row_count", "importance", "importance_rank")
+        ranking = workspace.save_summary("feature_importance", report, "importance_rank")
+        ranks = F.broadcast(ranking.select("feature", "importance_rank"))
+        bins = shapley.attribution_bins(explained, trees.features).join(ranks, "feature")
+        return Explanation(ranking, workspace.save_summary("attribution_beeswarm", bins, "importance_rank"))
 
 
 def explain_yield_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = DEFAULT_MODEL
 ) -> DataFrame:
     """Which features a saved model's predictions rest on, over the whole cleaned panel."""
-    trees = saved.load_saved_model(spark, data_dir, model)
-    return run_explanation(Workspace(spark, output_dir), cleaned_rows(spark, data_dir), trees)
+    return _explain_saved(Workspace(spark, output_dir), data_dir, model).ranking
+
+
+def attribution_beeswarm(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = DEFAULT_MODEL
+) -> DataFrame:
+    """How each feature's attributions are spread, and which of its values push a saved model's yield up or down."""
+    return _explain_saved(Workspace(spark, output_dir), data_dir, model).beeswarm
+
+
+def _explain_saved(workspace: Workspace, data_dir: str, model: str) -> Explanation:
+    trees = saved.load_saved_model(workspace.spark, data_dir, model)
+    return run_explanation(workspace, cleaned_rows(workspace.spark, data_dir), trees)
 
 
 def _checked_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:

@@ -1,31 +1,36 @@
-"""Train, validate and store yield models. Every job defaults to the full-size ``MODELS``."""
+"""Train, validate and store yield models. Every job defaults to the full-size ``MODELS``.
 
-from collections.abc import Mapping, Sequence
+Jobs that are given one ``output_dir`` share its model store, so none of them prepares an input or fits a model that
+another already has.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.domain import KEY, ROW_ID, TARGET
+from yieldframe.domain import DATA_COLUMNS, KEY, ROW_ID, TARGET
 from yieldframe.functions.arrays import vector
+from yieldframe.functions.numeric import double
 from yieldframe.models import metrics, shapley
-from yieldframe.models.matrix import TEST, TRAIN, TrainingMatrix
-from yieldframe.models.regressors import MODELS, Settings, YieldModel, assemble
+from yieldframe.models.matrix import TEST, TRAIN
+from yieldframe.models.regressors import MODELS, Settings
 from yieldframe.models.saved import DEFAULT_MODEL
-from yieldframe.models.validation import CURVE_SIZES, Trainer, mean_and_std
+from yieldframe.models.store import Models, TrainingData, Version
+from yieldframe.models.trainer import Trainer
+from yieldframe.models.validation import CURVE_SIZES, ROW_COLUMNS, Validation, mean_and_std
 from yieldframe.operators.cleaning import Cleaning
-from yieldframe.operators.features import Norms, with_series_features
-from yieldframe.operators.serving import ServingStatistics
-from yieldframe.plans.cleaning import raw_reports
-from yieldframe.plans.features import SERVING, request_features, store_engineered
+from yieldframe.operators.features import engineer_features
+from yieldframe.plans.features import request_features
 from yieldframe.plans.workspace import ENGINEERED, Workspace
 from yieldframe.runtime import choose, in_parallel, small_table, spread, store
-from yieldframe.sources.storage import records
-
-Models = Mapping[str, Settings]
+from yieldframe.sources.tables import read_panel
+from yieldframe.sources.versions import LATEST
 
-SCORES = "scores"
+OUT_OF_FOLD = "out_of_fold_predictions"
 CURVE_MODELS = {name: MODELS[name] for name in ("random_forest", "sampled_boosting")}
 
 _REPORT = (
@@ -41,45 +46,57 @@ _CURVES = (
 )
 
 
-def prepare_matrix(spark: SparkSession, data_dir: str) -> TrainingMatrix:
-    """Go from the raw panel to the training matrix without storing the stages between."""
-    cleaned = Cleaning(raw_reports(spark, data_dir)).cleaned
-    return TrainingMatrix.build(store(with_series_features(cleaned, Norms.fit(cleaned))))
+def panel_data(workspace: Workspace, panel: DataFrame) -> TrainingData:
+    """The training data of a raw panel. It is cleaned and given its features unless the model store has seen it."""
+
+    def engineer(reports: DataFrame) -> DataFrame:
+        return store(engineer_features(Cleaning(reports.select(ROW_ID, *DATA_COLUMNS)).cleaned))
+
+    return workspace.model_store.prepare(panel, engineer)
+
+
+def engineered_data(workspace: Workspace) -> TrainingData:
+    """The training data of the stored engineered table."""
+    return workspace.model_store.prepare(workspace.tables.table(ENGINEERED))
 
 
-def load_model(workspace: Workspace, name: str = DEFAULT_MODEL) -> YieldModel:
-    """A model that a training job stored."""
-    return YieldModel.load(workspace.models / name)
+def current_models(workspace: Workspace, panel: DataFrame, models: Models, only: str | None = None) -> Version:
+    """A version with the ``models``, or ``only`` one of them, as trained on a raw panel now or earlier."""
+    wanted = {only: choose(models, only, "model")} if only else models
+    return workspace.model_store.publish(panel_data(workspace, panel), wanted).version
 
 
-def run_training(workspace: Workspace, models: Models = MODELS, cross_validate: bool = True) -> DataFrame:
-    """Train on the stored engineered table; store the models, what scoring needs and the training report.
+@contextmanager
+def validation_of(data: TrainingData) -> Iterator[Validation]:
+    """Validate on the data's matrix, with the data's ledger."""
+    with Trainer.on(data.matrix) as trainer:
+        yield Validation(trainer, data.ledger)
+
+
+def run_training(
+    workspace: Workspace, models: Models = MODELS, cross_validate: bool = True, data: TrainingData | None = None
+) -> DataFrame:
+    """Train on ``data``, or else on the stored engineered table; store the models and the training report.
 
     The ensemble weighs the models by their cross-validation scores, so test rows decide nothing.
     """
-    spark, matrix = workspace.spark, _prepare_for_serving(workspace, workspace.tables.table(ENGINEERED))
-    with Trainer.on(matrix) as trainer:
+    data = data or engineered_data(workspace)
+    with validation_of(data) as validation:
+        publish = partial(workspace.model_store.publish, data, models, trainer=validation.trainer)
         trials = [(settings, 100) for settings in models.values() if cross_validate]
-        fits = [partial(_store_model, workspace, trainer, name, settings) for name, settings in models.items()]
-        folds, *fitted = in_parallel(spark, [partial(trainer.cross_validate, trials), *fits])
-    validation = dict.fromkeys(models, (None, None))
-    validation |= {name: mean_and_std([fold.r2 for fold in scores]) for name, scores in zip(models, folds)}
-    report = workspace.save_summary("training_report", _training_report(matrix, dict(zip(models, fitted)), validation))
-    scores = {line["model"]: line for line in records(report)}
-    in_parallel(spark, [partial((workspace.models / name).write_document, SCORES, scores[name]) for name in models])
-    return report
-
-
-def _training_report(
-    matrix: TrainingMatrix, models: Mapping[str, YieldModel], validation: Mapping[str, tuple[float | None, ...]]
-) -> DataFrame:
+        (_, version), folds = in_parallel(workspace.spark, [publish, partial(validation.cross_validate, trials)])
+    scores = dict.fromkeys(models, (None, None))
+    scores |= {name: mean_and_std(fold.r2 for fold in own) for name, own in zip(models, folds)}
+    return workspace.save_summary("training_report", _training_report(version, scores))
+
+
+def _training_report(version: Version, validation: Mapping[str, tuple[float | None, ...]]) -> DataFrame:
     """A row per model and one for their blend. ``validation`` has each model's mean and spread over the folds."""
-    spark = matrix.rows.sparkSession
+    rows = version.data.matrix.rows
+    spark, models = rows.sparkSession, {name: version.model(name) for name in validation}
     weights = metrics.blend_weights({name: mean for name, (mean, _) in validation.items()})
     columns = {name: f"by_{name}" for name in (*models, metrics.ENSEMBLE)}
-    scored = assemble(matrix.rows, matrix.features)
-    for name, model in models.items():
-        scored = model.predict(scored, columns[name])
+    scored = rows.withColumns({columns[name]: model.prediction() for name, model in models.items()})
     scored = scored.withColumn(columns[metrics.ENSEMBLE], metrics.blend(columns, weights))
     sides = [metrics.evaluate(scored.where(F.col("split") == side), columns).collect for side in (TRAIN, TEST)]
     train, test = ({row.model: row for row in side} for side in in_parallel(spark, sides))
@@ -93,28 +110,31 @@ def _training_report(
     return small_table(spark, map(line, columns), _REPORT)
 
 
-def train_and_predict(workspace: Workspace, matrix: TrainingMatrix, name: str, models: Models = MODELS) -> DataFrame:
+def train_and_predict(workspace: Workspace, data_dir: str, name: str, models: Models = MODELS) -> DataFrame:
     """Train and store one model, then predict every row of the matrix with the stored copy."""
-    model = _train_and_reload(workspace, matrix, name, models)
-    size = {"trees": F.lit(model.settings.trees), "max_depth": F.lit(model.settings.max_depth).cast("int")}
-    return model.predict(matrix.rows).select(ROW_ID, "split", TARGET, "prediction").withColumns(size)
+    version = current_models(workspace, read_panel(workspace.spark, data_dir), models, name)
+    scored = version.model(name).predict(version.data.matrix.rows)
+    return scored.select(ROW_ID, "split", TARGET, "prediction", *_size_columns(models[name]))
 
 
-def curve_table(trainer: Trainer, models: Models, sizes: Sequence[int] = CURVE_SIZES) -> DataFrame:
+def _size_columns(settings: Settings | None) -> list[Column]:
+    return [F.lit(getattr(settings, name, None)).cast("int").alias(name) for name in ("trees", "max_depth")]
+
+
+def curve_table(validation: Validation, models: Models, sizes: Sequence[int] = CURVE_SIZES) -> DataFrame:
     """Per model and percentage of the training rows, the accuracy on those rows and on the held-out folds."""
     points = [(name, size) for name in models for size in sizes]
     rows = []
-    for point, folds in zip(points, trainer.cross_validate([(models[name], size) for name, size in points])):
+    for point, folds in zip(points, validation.cross_validate([(models[name], size) for name, size in points])):
         fit_rows, _, fit_r2, r2 = zip(*folds)
         rows.append((*point, fmean(fit_rows), *mean_and_std(fit_r2), *mean_and_std(r2)))
-    return small_table(trainer.train.sparkSession, rows, _CURVES)
+    return small_table(validation.trainer.rows.sparkSession, rows, _CURVES)
 
 
 def split_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the training matrix, and tell which split and fold each of its rows is in."""
-    folder = Workspace(spark, output_dir).tables / "training_matrix"
-    prepare_matrix(spark, data_dir).save(folder)
-    return TrainingMatrix.load(folder).rows.select(ROW_ID, *KEY, TARGET, "split", "fold")
+    """Store the training matrix for the training jobs, and tell which split and fold each of its rows is in."""
+    data = panel_data(Workspace(spark, output_dir), read_panel(spark, data_dir))
+    return data.matrix.rows.select(ROW_ID, *KEY, TARGET, "split", "fold")
 
 
 def train_yield_models(
@@ -122,82 +142,113 @@ def train_yield_models(
 ) -> DataFrame:
     """Train, cross-validate, blend and store the three regressors, and return the training report."""
     workspace = Workspace(spark, output_dir)
-    store_engineered(workspace, data_dir)
-    return run_training(workspace, models)
+    return run_training(workspace, models, data=panel_data(workspace, read_panel(spark, data_dir)))
 
 
 def train_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
     """Train and store a random forest, and predict every row."""
-    return train_and_predict(Workspace(spark, output_dir), prepare_matrix(spark, data_dir), "random_forest", models)
+    return train_and_predict(Workspace(spark, output_dir), data_dir, "random_forest", models)
 
 
 def train_gradient_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
     """Train and store shallow boosted trees, and predict every row."""
-    return train_and_predict(Workspace(spark, output_dir), prepare_matrix(spark, data_dir), "gradient_boosting", models)
+    return train_and_predict(Workspace(spark, output_dir), data_dir, "gradient_boosting", models)
 
 
 def train_sampled_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
     """Train and store deeper boosted trees that sample rows and features, and predict every row."""
-    return train_and_predict(Workspace(spark, output_dir), prepare_matrix(spark, data_dir), "sampled_boosting", models)
+    return train_and_predict(Workspace(spark, output_dir), data_dir, "sampled_boosting", models)
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str, models: Models = MODELS) -> DataFrame:
+def cross_validate_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
+) -> DataFrame:
     """How well each regressor does on each fold of the training rows when fitted on the others."""
-    with Trainer.on(prepare_matrix(spark, data_dir)) as trainer:
-        scores = trainer.cross_validate([(settings, 100) for settings in models.values()])
+    with validation_of(panel_data(Workspace(spark, output_dir), read_panel(spark, data_dir))) as validation:
+        scores = validation.cross_validate([(settings, 100) for settings in models.values()])
     rows = [
-        (name, number, fold.fit_rows, fold.validation_rows, fold.r2, *mean_and_std([each.r2 for each in folds]))
+        (name, number, fold.fit_rows, fold.validation_rows, fold.r2, *mean_and_std(each.r2 for each in folds))
         for name, folds in zip(models, scores)
         for number, fold in enumerate(folds)
     ]
     return small_table(spark, rows, _FOLDS)
 
 
-def learning_curves(
-    spark: SparkSession, data_dir: str, models: Models = CURVE_MODELS, sizes: Sequence[int] = CURVE_SIZES
-) -> DataFrame:
-    """How accuracy changes with the amount of training data, which tells whether more data would help."""
-    with Trainer.on(prepare_matrix(spark, data_dir)) as trainer:
-        return curve_table(trainer, models, sizes)
+def run_out_of_fold(workspace: Workspace, data: TrainingData, models: Models = MODELS) -> DataFrame:
+    """Store every row's prediction by each model's fits that did not see it, and by the blend of the models.
 
+    The blend's weights come from the stored predictions' fold scores, so test rows set none.
+    """
+    with validation_of(data) as validation:
+        predicted = validation.out_of_fold(models)
+        folds = validation.cross_validate([(settings, 100) for settings in models.values()])
+    weights = metrics.blend_weights({name: mean_and_std(f.r2 for f in own)[0] for name, own in zip(models, folds)})
+    predictions = {name: F.col(name) for name in models}
+    predictions[metrics.ENSEMBLE] = metrics.blend({name: name for name in models}, weights)
 
-def explain_trained_model(
+    def entry(name: str) -> Column:
+        figures = (predictions[name].alias("prediction"), double(weights.get(name)).alias("weight"))
+        return F.struct(F.lit(name).alias("model"), *ROW_COLUMNS[1:], *figures, *_size_columns(models.get(name)))
+
+    stacked = predicted.select(ROW_ID, F.inline(F.array(*map(entry, predictions))))
+    return workspace.tables.write_table(OUT_OF_FOLD, stacked)
+
+
+def out_of_fold_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
 ) -> DataFrame:
-    """Train and store the default model, and rank its features by their Shapley values over all rows."""
+    """An honest prediction for every row by each regressor and by their blend, stored for other jobs to use."""
     workspace = Workspace(spark, output_dir)
-    matrix = prepare_matrix(spark, data_dir)
-    return _feature_ranking(_train_and_reload(workspace, matrix, DEFAULT_MODEL, models), matrix)
+    return run_out_of_fold(workspace, panel_data(workspace, read_panel(spark, data_dir)), models)
 
 
-def run_trained_explanation(workspace: Workspace, name: str = DEFAULT_MODEL) -> DataFrame:
-    """Rank the features of a stored model over the matrix of the stored engineered table, and write the ranking."""
-    ranking = _feature_ranking(load_model(workspace, name), TrainingMatrix.build(workspace.tables.table(ENGINEERED)))
-    return workspace.save_summary(f"{name}_feature_importance", ranking, "importance_rank")
+def learning_curves(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Models = CURVE_MODELS,
+    sizes: Sequence[int] = CURVE_SIZES,
+) -> DataFrame:
+    """How accuracy changes with the amount of training data, which tells whether more data would help."""
+    with validation_of(panel_data(Workspace(spark, output_dir), read_panel(spark, data_dir))) as validation:
+        return curve_table(validation, models, sizes)
 
 
-def _feature_ranking(model: YieldModel, matrix: TrainingMatrix) -> DataFrame:
-    trees = model.trees(matrix.rows.sparkSession)
-    return shapley.feature_importance(spread(matrix.rows), trees, vector(trees.features)).select(
-        "feature",
-        "importance",
-        "mean_attribution",
-        "importance_rank",
-        "row_count",
+def run_trained_explanation(workspace: Workspace, name: str = DEFAULT_MODEL, version: str = LATEST) -> DataFrame:
+    """Rank the features of a stored model by their Shapley values over its whole matrix, and write the ranking."""
+    stored = workspace.model_store.version(version)
+    trees = stored.model(name).trees
+    explained = shapley.with_attributions(spread(stored.data.matrix.rows), trees, vector(trees.features))
+    ranking = shapley.feature_importance(explained, trees.features).select(
+        *("feature", "importance", "mean_attribution", "importance_rank", "row_count"),
         F.lit(shapley.base_value(trees)).alias("base_value"),
         "mean_prediction",
     )
+    return workspace.save_summary(f"{name}_feature_importance", ranking, "importance_rank")
 
 
-def run_request_scoring(workspace: Workspace, data_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
-    """Predict each complete request's yield from the workspace's stored model and statistics alone."""
-    scored = load_model(workspace, name).predict(request_features(workspace, data_dir), "predicted_yield")
+def explain_trained_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Models = MODELS
+) -> DataFrame:
+    """Train and store the default model, and rank its features by their Shapley values over all rows."""
+    workspace = Workspace(spark, output_dir)
+    version = current_models(workspace, read_panel(spark, data_dir), models, DEFAULT_MODEL)
+    return run_trained_explanation(workspace, version=version.tag)
+
+
+def run_request_scoring(
+    workspace: Workspace, data_dir: str, name: str = DEFAULT_MODEL, version: str = LATEST
+) -> DataFrame:
+    """Predict each complete request's yield from a stored model and its statistics alone."""
+    stored = workspace.model_store.version(version)
+    cases = request_features(workspace.spark, data_dir, stored.data.statistics)
+    scored = stored.model(name).predict(cases, "predicted_yield")
     return workspace.tables.write_table("request_predictions", scored.select("request_id", "crop", "predicted_yield"))
 
 
@@ -206,27 +257,5 @@ def score_requests_with_trained_model(
 ) -> DataFrame:
     """Train and store the default model, then predict the yield of every complete request with it."""
     workspace = Workspace(spark, output_dir)
-    with Trainer.on(_prepare_for_serving(workspace, store_engineered(workspace, data_dir))) as trainer:
-        _store_model(workspace, trainer, DEFAULT_MODEL, choose(models, DEFAULT_MODEL, "model"))
-    return run_request_scoring(workspace, data_dir)
-
-
-def _prepare_for_serving(workspace: Workspace, engineered: DataFrame) -> TrainingMatrix:
-    """Build the training matrix, and meanwhile store the statistics that scoring will need."""
-
-    def store_statistics() -> None:
-        ServingStatistics.fit(engineered).save(workspace.models / SERVING)
-
-    return in_parallel(workspace.spark, [partial(TrainingMatrix.build, engineered), store_statistics])[0]
-
-
-def _store_model(workspace: Workspace, trainer: Trainer, name: str, settings: Settings) -> YieldModel:
-    model = trainer.fit(settings)
-    model.save(workspace.models / name)
-    return model
-
-
-def _train_and_reload(workspace: Workspace, matrix: TrainingMatrix, name: str, models: Models) -> YieldModel:
-    with Trainer.on(matrix) as trainer:
-        _store_model(workspace, trainer, name, choose(models, name, "model"))
-    return load_model(workspace, name)
+    version = current_models(workspace, read_panel(spark, data_dir), models, DEFAULT_MODEL)
+    return run_request_scoring(workspace, data_dir, version=version.tag)

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldframe.models.store import ModelStore
 from yieldframe.runtime import in_parallel, scratch_path, small_table
 from yieldframe.sources.storage import Folder
 
@@ -20,6 +21,7 @@ class Workspace:
         self.tables = self.root / "tables"
         self.reports = self.root / "reports"
         self.models = self.root / "models"
+        self.model_store = ModelStore(self.models / "trained")
         self.published = self.root / "published"
         self.streams = self.root / "streams"
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -25,12 +25,13 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with adaptive skew handling on and checkpoints that clean up after themselves."""
+    """Start a session with adaptive skew handling, fair scheduling and checkpoints that clean up after themselves."""
     builder = SparkSession.builder.appName("yieldframe").config(
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.scheduler.mode": "FAIR",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.checkpoint.compress": "true",
             "spark.sql.codegen.cache.maxEntries": "1000",
@@ -79,16 +80,26 @@ def store(df: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. Whatever the block writes there is removed when it ends."""
+    folder = scratch_path(spark)
+    try:
+        yield folder
+    finally:
+        file_system, made = hadoop_path(spark, folder)
+        file_system.delete(made, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A ``store`` for the steps of a long job, which holds on to as little disk as it can.
 
-    Its tables lie in a new folder that is removed when the block ends. The shuffle files that led to a table are
-    released once it is written, instead of at some later garbage collection.
+    Its tables lie in a ``scratch_folder``. The shuffle files that led to a table are released once it is written,
+    instead of at some later garbage collection.
     """
-    folder = scratch_path(spark)
 
-    def store_step(df: DataFrame) -> DataFrame:
+    def store_step(folder: str, df: DataFrame) -> DataFrame:
         settings = df.sparkSession.conf
         was_off = settings.get(_SHUFFLE_CLEANUP) == "false"
         settings.set(_SHUFFLE_CLEANUP, "true")
@@ -98,11 +109,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
             if was_off:
                 settings.set(_SHUFFLE_CLEANUP, "false")
 
-    try:
-        yield store_step
-    finally:
-        file_system, made = hadoop_path(spark, folder)
-        file_system.delete(made, True)
+    with scratch_folder(spark) as made:
+        yield partial(store_step, made)
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
