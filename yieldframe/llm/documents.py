@@ -13,12 +13,13 @@ DOCUMENTS = {**TEXTS, "lang": "string", "source": "string", "n_chars": "bigint"}
 LABELS = {"doc_id": "bigint", "toxic": "int"}
 BENCHMARK = {"item_id": "bigint", "text": "string"}
 PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
+EMBEDDINGS = {"vec_id": "bigint", "embedding": "array<double>", "label": "bigint"}
 
-_TABLES = {"documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK, "pages": PAGES}
+_TABLES = {"documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK, "pages": PAGES, "embeddings": EMBEDDINGS}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the corpus tables: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """One of the corpus tables: ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
     return pick(spark.read.parquet(f"{data_dir}/{table}.parquet"), _TABLES[table])
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldframe.llm.collocations import CollocationMiner
 from yieldframe.llm.decontamination import TemplateMatcher
 from yieldframe.llm.documents import read
 from yieldframe.llm.fingerprints import fingerprint_documents
+from yieldframe.llm.hard_negatives import NegativeMiner
 from yieldframe.llm.jaccard import JaccardJoin
 from yieldframe.llm.language import LanguageModel, identify_languages
 from yieldframe.llm.lines import drop_repeated_lines
@@ -15,12 +17,15 @@ from yieldframe.llm.personal_data import DETECTORS, find_personal_data
 from yieldframe.llm.token_counts import count_section_tokens, paragraphs
 from yieldframe.llm.tokens import vocabulary_path
 from yieldframe.llm.toxicity import MAX_EXAMPLES, Lexicon, score_toxicity
-from yieldframe.runtime import union_all
+from yieldframe.llm.url_filters import ALLOW, BLOCK, UrlFilter
+from yieldframe.runtime import small_table, union_all
 
 PACKING_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 # Sequences whose length is a power of two need no padding. Shorter ones than these give too little context to seek.
 UNPADDED_LENGTHS = (2048, 1024, 512, 256)
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+ANCHOR_SPACING = 50
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +112,27 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return StyleTree().extract(read(spark, data_dir, "pages"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page is allowed or blocked, by the longest rule that fits its address."""
+    rules = small_table(spark, URL_RULES.items(), "rule string, verdict string")
+    return UrlFilter().judge(read(spark, data_dir, "pages"), rules)
+
+
+def hard_negative_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every 50th embedding."""
+    return mine_triplets(read(spark, data_dir, "embeddings"))
+
+
+def mine_triplets(embeddings: DataFrame) -> DataFrame:
+    """``hard_negative_triplets`` for any table of embeddings."""
+    return NegativeMiner().mine(embeddings, F.col("vec_id") % ANCHOR_SPACING == 0)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words, of those that occur ten times."""
+    return CollocationMiner().mine(read(spark, data_dir, "documents"))
+
+
 JOBS = (
     deduplicated_lines,
     document_fingerprints,
@@ -119,6 +145,9 @@ JOBS = (
     benchmark_contamination,
     paragraph_token_counts,
     page_main_text,
+    url_verdicts,
+    hard_negative_triplets,
+    top_collocations,
 )
 
 
