@@ -1,10 +1,12 @@
 """Benchmark items are found as written and re-parameterised, and clean documents are left alone."""
 
+import random
 import re
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from tests.llm.corpus import cluttered, corpus, keyed_corpus, prose
+from tests.llm.corpus import cluttered, corpus, keyed_corpus, prose, words
 from tests.support import tuples
 from tests.test_plans import plan_of
 from yieldframe.llm.decontamination import TemplateMatcher
@@ -84,6 +86,98 @@ def test_questions_dense_in_slots_are_found_with_other_values(spark):
     ]
 
 
+def test_number_words_and_full_names_are_slots_and_function_words_are_not(spark):
+    # The questions are made up for the test.
+    apples = "{} has {} apples and buys {} more. How many are left after eating {} of them?"
+    items = [apples.format("Tom", "three", "five", "two"), ORIGINAL, "Which of the following is true?"]
+    texts = [
+        apples.format("Ann", "four", "nine", "six"),
+        apples.format("Ann", "Twenty-one", "two hundred forty five", 7),
+        QUESTION.format("Ann Lee", 3, "miles", 12, "Ann\nLee", 4, "Bo Van Ray", "Ann Lee", 3, "miles"),
+        f"Hard Question {ORIGINAL}",
+        "So: which of the following is true",
+        # The rest are clean: another function word, and two people who have become one.
+        "None of the following is true.",
+        QUESTION.format("Ann", 3, "miles", 12, "Ann", 4, "Ann", "Ann", 3, "miles"),
+    ]
+    found = TemplateMatcher().occurrences(corpus(spark, texts), benchmark(spark, list(enumerate(items))))
+    expected = [(0, 0, 1, 4), (1, 0, 1, 4), (2, 1, 1, 4), (3, 1, 1, 0), (4, 2, 1, 0)]
+    assert tuples(found, "doc_id", "item_id", "coverage", "changed_slots") == expected
+
+
+def test_short_items_match_word_for_word_and_the_shortest_are_reported(spark, caplog):
+    items = benchmark(spark, [(1, "Who wrote Moby Dick?"), (2, "yes or no"), (3, None), (4, ORIGINAL)])
+    texts = ["Quiz: Who wrote Moby Dick? Guess.", "who wrote moby dick", "Who wrote Tom Jones?", "yes or no", ORIGINAL]
+    found = TemplateMatcher().flag(corpus(spark, texts), items)
+    assert tuples(found, "doc_id", "item_ids") == list(enumerate([[1], [1], [], [], [4]]))
+    assert tuples(TemplateMatcher().too_short(items), "item_id") == [(2,), (3,)] and "2 benchmark items" in caplog.text
+
+
+def test_an_item_that_fits_equally_well_at_several_shifts_is_aligned_at_the_earliest(spark):
+    docs = corpus(spark, ["so " + "tick tock " * 9])
+    found = TemplateMatcher().occurrences(docs, benchmark(spark, [(1, "tick tock " * 7)]))
+    assert tuples(found, "first_token", "n_tokens") == [(1, 14)]
+
+
+def test_a_phrase_that_all_items_share_pairs_no_document_with_them(spark):
+    stem = "read the passage below and pick the best answer"
+
+    def search(size: int) -> int:
+        items = [f"{stem} item{'x' * number} {prose(12, number)}" for number in range(size)]
+        texts = [f"{stem} doc {prose(30, 1000 + n)} {stem}" for n in range(1, 5 * size)] + items[: size // 10]
+        texts.append(" ".join(items[-1].split()[:13]))
+        tables = corpus(spark, texts), benchmark(spark, list(enumerate(items)))
+        assert TemplateMatcher().flag(*tables).where("contaminated").count() == size // 10 + 1
+        return TemplateMatcher()._hits(*tables).count()
+
+    assert search(100) <= 2 * search(50) < 400
+
+
+FILLERS = {
+    "<name>": ["Tom", "Ann Lee", "Zoë", "Bo"],
+    "<number>": ["3", "7.5", "nine", "forty-two"],
+    "<unit>": ["km", "hours"],
+}
+
+
+def match_plainly(tokens: list[str], item: list[str]) -> list[tuple]:
+    """Where the whole item's template stands among the tokens with consistent slots, and how many slots changed."""
+    kinds, found = {value: kind for kind, values in FILLERS.items() for value in values}, []
+    for start in range(len(tokens) - len(item) + 1):
+        pairs, replaced = list(zip(item, tokens[start:])), defaultdict(Counter)
+        if all(kinds.get(old, old) == kinds.get(new, new) for old, new in pairs):
+            for old, new in (pair for pair in pairs if pair[0] in kinds):
+                replaced[old][new] += 1
+            repeats = sum(own.total() - 1 for own in replaced.values())
+            agreeing = sum(max(own.values()) - 1 for own in replaced.values())
+            names = [max(zip(own.values(), own))[1] for old, own in replaced.items() if kinds[old] == "<name>"]
+            if agreeing >= 0.75 * repeats and len(set(names)) >= 0.75 * len(names):
+                found.append((start, sum(old != new for old, new in pairs)))
+    return found
+
+
+def test_random_replacements_are_judged_as_a_plain_matcher_judges_them(spark):
+    pick = random.Random(6)
+
+    def fill(template: list[str], slips: float) -> list[str]:
+        cast = {f"{kind}{n}": pick.choice(values) for kind, values in FILLERS.items() for n in range(2)}
+        slipped = [slot in cast and pick.random() < slips for slot in template]
+        return [pick.choice(FILLERS[t[:-1]]) if slip else cast.get(t, t) for t, slip in zip(template, slipped)]
+
+    def invent(seed: int) -> list[str]:
+        plain = words(3 * pick.randint(2, 13), seed)
+        return [f"{pick.choice([*FILLERS])}{pick.randrange(2)}" if n % 3 == 1 else w for n, w in enumerate(plain)]
+
+    templates = [invent(seed) for seed in range(12)]
+    items = [fill(template, 0) for template in templates]
+    docs = [words(n % 9, -n - 100) + fill(pick.choice(templates), 0.2) + words(5, n + 100) for n in range(400)]
+    expected = [(d, i, *at) for d in range(400) for i in range(12) for at in match_plainly(docs[d], items[i])]
+    tables = corpus(spark, map(" ".join, docs)), benchmark(spark, list(enumerate(map(" ".join, items))))
+    assert 50 < len(expected) < 350
+    found = TemplateMatcher().occurrences(*tables)
+    assert tuples(found, "doc_id", "item_id", "first_token", "changed_slots") == expected
+
+
 def test_signs_are_units_beside_a_number_and_noise_elsewhere(spark):
     item = "a coat costs $40 and is sold at 15% off in the winter sale, so what is its new price?"
     texts = [item.replace("$40", "€ 55"), item.replace(" is", "$$$ is").replace(" the", "%%% the")]

@@ -2,9 +2,10 @@
 
 Items and documents become templates, in which those three kinds of token are typed placeholders. Windows of the
 templates are hashed and joined. Windows that line up form an occurrence of an item, and its slots are then checked:
-a real re-parameterisation replaces the same name or number by the same one throughout.
+a real re-parameterisation replaces the same value by the same one throughout, and keeps different names apart.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from yieldframe.llm.documents import BENCHMARK, TEXTS, one_row_per_id, pick
 from yieldframe.operators.joins import lookup_join
-from yieldframe.runtime import materialize, spread
+from yieldframe.runtime import spread, store
 
 # Units of measure and money. Short forms that are also common words, such as "in", are left out.
 UNITS = (
@@ -26,22 +27,52 @@ UNITS = (
     *("year", "years"),
 )
 
-# A word, a number with its separators, one Chinese or Japanese character, or the sign of a unit beside a number.
-_TOKEN = (
-    r"[a-zA-Z[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]]+|\d[\d.,]*(?<=\d)|[\x{3040}-\x{9FFF}]"
-    r"|[%$€£¥°](?:(?<=\d ?.)|(?= ?\d))"
+# English number words.
+_ONES = "one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_SCALES = "dozen hundred thousand million billion".split()
+NUMBER_WORDS = ("zero", *_ONES, *_TEENS, *_TENS, *_SCALES)
+# Words that are no names even with a capital: English function words, and the verbs that set a task.
+PLAIN_WORDS = (
+    *"a an the this that these those all any both each either every neither no none some such".split(),
+    *"he she it we you they his her its my our your their there here".split(),
+    *"how what when where which who whom whose why".split(),
+    *"about after among at before between by during for from in of on over to under with without".split(),
+    *"also and as because but if not now once only or since so then though unless until while yes".split(),
+    *"are can could did do does had has have is must should was were would".split(),
+    *"answer assume calculate choose compute consider describe determine estimate evaluate explain find".split(),
+    *"give given identify let list name prove select show simplify solve state suppose write".split(),
+)
+
+_LETTER = r"[a-zA-Z[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]]"
+_CAPITALISED = r"\p{Lu}\p{M}*\p{Ll}"
+_NAME = rf"(?={_CAPITALISED})(?!(?i:{'|'.join((*PLAIN_WORDS, *NUMBER_WORDS))})(?!{_LETTER})){_LETTER}++"
+_NUMBER = rf"(?i:(?:{'|'.join(_TENS)})[ -](?:{'|'.join(_ONES)})|{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+# A name of up to three words, a number in words, a word, a number with its separators, one Chinese or Japanese
+# character, or the sign of a unit beside a number.
+_TOKEN = "|".join(
+    [
+        rf"{_NAME}(?:\s++{_NAME}){{0,2}}",
+        rf"{_NUMBER}(?: (?i:{'|'.join(_SCALES)})(?!{_LETTER})(?: {_NUMBER})?){{0,4}}",
+        rf"{_LETTER}+|\d[\d.,]*(?<=\d)|[\x{{3040}}-\x{{9FFF}}]|[%$€£¥°](?:(?<=\d ?.)|(?= ?\d))",
+    ]
 )
 # The filter in front of the join has 64 bits in each of at most this many rows, whatever the benchmark's size.
 FILTER_ROWS = 1 << 19
+_AS_WRITTEN, _LOWER_CASE, _TITLE_CASE = range(3)
+# The spellings of an item that have equally many tokens line up, and count as one form of it.
+_FORM = ("item_id", "item_tokens")
 
 
 @dataclass(frozen=True)
 class TemplateMatcher:
     """What counts as an occurrence of a benchmark item.
 
-    Matching windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one, and
-    ``min_consistency`` of the slots that repeat a value must repeat its replacement too. Items of fewer than
-    ``min_item_tokens`` are too short to tell from chance and match nothing.
+    Matching windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one. Of the slots
+    that repeat a value, ``min_consistency`` must repeat its replacement too, and that share of the item's names must
+    stay different from each other. Items of fewer than ``min_item_tokens`` match only word for word, and those of
+    fewer than ``min_item_chars`` letters and digits are ``too_short`` to tell from chance at all.
 
     A window with any plain word matches by its template. One of placeholders and single letters alone matches by its
     values, and an item is whole without such windows. Chance is ruled out over the occurrence: if values are replaced,
@@ -55,13 +86,15 @@ class TemplateMatcher:
     min_consistency: float = 0.75
     units: Sequence[str] = UNITS
     min_kept_tokens: int = 4
+    min_item_chars: int = 12
 
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per document: whether it is ``contaminated``, by which ``item_ids``, and how.
 
         ``coverage`` is the largest share of an item that it holds, and ``changed_slots`` counts the replaced values.
         Texts of any length are searched in full; null and empty ones are clean, as are all if the benchmark is
-        empty. Rows without an id are left out, and rows that share one count as a single document or item.
+        empty. Rows without an id are left out, and rows that share one count as a single document or item. An empty
+        table of documents gives no rows. Other columns are ignored, whatever their names.
         """
         docs = one_row_per_id(pick(docs, TEXTS))
         found = self._occurrences(docs, benchmark).groupBy("doc_id")
@@ -82,17 +115,25 @@ class TemplateMatcher:
         """The evidence behind ``flag``: a row per occurrence of an item in a document.
 
         Columns: ``doc_id``, ``item_id``, ``first_token`` (from 0), ``n_tokens``, ``coverage`` of the item,
-        ``changed_slots`` and ``consistency``.
+        ``changed_slots`` and ``consistency``. An item that fits at several places close together is aligned where
+        most windows match, then where most match word for word, then at the earliest.
         """
         return self._occurrences(one_row_per_id(pick(docs, TEXTS)), benchmark)
 
+    def too_short(self, benchmark: DataFrame) -> DataFrame:
+        """``item_id`` and ``text`` of the items that are not searched for, null and empty ones included."""
+        return _items(benchmark).where(~self._is_searchable())
+
+    def _is_searchable(self) -> Column:
+        return F.zeroifnull(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]"))) >= self.min_item_chars
+
     def _placeholder(self, token: Column) -> Column:
         """The template of a token. Names are the words with a capital followed by small letters."""
-        lowered = F.lower(token)
+        lowered, one_word = F.lower(token), ~token.contains(" ") & ~token.contains("-")
         return (
-            F.when(token.between("a", "{") & ~token.isin(*self.units), lowered)
-            .when(token.between("0", ":"), "<number>")
-            .when(token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), "<name>")
+            F.when(token.between("a", "{") & ~token.isin(*self.units, *NUMBER_WORDS) & one_word, lowered)
+            .when(token.between("0", ":") | token.rlike(f"^{_NUMBER}"), "<number>")
+            .when(token.rlike(f"^{_CAPITALISED}") & ~lowered.isin(*PLAIN_WORDS), "<name>")
             .when(lowered.isin(*self.units), "<unit>")
             .otherwise(lowered)
         )
@@ -110,40 +151,65 @@ class TemplateMatcher:
     def _item_windows(self, benchmark: DataFrame) -> DataFrame:
         """The windows of each item as written, in lower case and in title case, which all have other templates.
 
-        ``item_anchored`` counts the tokens that lie in a window with a plain word, in the item as written.
+        In title case most words look like names, so it matches by its values. ``item_anchored`` counts the tokens that
+        lie in a window with a plain word, in the item as written.
         """
-        items = one_row_per_id(pick(benchmark, BENCHMARK).toDF(*TEXTS))
-        spellings = items.select("doc_id", F.posexplode(F.array("text", F.lower("text"), F.initcap("text"))))
-        templates = self._templates(spellings.toDF("item_id", "spelling", "text"), "item_id", "spelling").withColumns(
+        items = _items(benchmark)
+        if skipped := items.where(~self._is_searchable()).count():
+            logging.getLogger(__name__).warning("%d benchmark items are too short to be searched for.", skipped)
+        cases = F.posexplode(F.array("text", F.lower("text"), F.initcap("text"))).alias("spelling", "text")
+        short = (F.regexp_count("text", F.lit(_TOKEN)) < self.min_item_tokens).alias("short")
+        spellings = items.where(self._is_searchable()).select("item_id", short, cases)
+        templates = self._templates(spellings, "item_id", "spelling", "short").withColumns(
             {"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(self.window))}
         )
-        windows = _with_slots(_windows(templates.where(F.col("item_tokens") >= self.min_item_tokens)))
-        renamed = windows.withColumnsRenamed({"start": "item_start", "values": "item_values"})
-        positions = F.explode(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("at")
-        written = windows.where(F.col("anchored") & (F.col("spelling") == 0)).select("item_id", positions)
-        anchored = written.groupBy("item_id").agg(F.count_distinct("at").alias("item_anchored"))
-        return lookup_join(renamed.drop("spelling", "tokens", "template", "shape").distinct(), anchored, ["item_id"])
+        each = _with_slots(_windows(templates.where(F.col("width") > 0), F.col("width"), F.col("width")))
+        by_shape = F.when(~F.col("short") & (F.col("spelling") != _TITLE_CASE), F.col("shape_key"))
+        windows = store(each.withColumn("key", F.coalesce(by_shape, "values_key")).drop("shape_key", "values_key"))
+        written = windows.where(F.col("anchored") & (F.col("spelling") == _AS_WRITTEN)).select(*_FORM, _positions())
+        anchored = written.groupBy(*_FORM).agg(F.count_distinct("at").alias("item_anchored"))
+        marked = self._with_stock(lookup_join(windows.drop("spelling", "short").distinct(), anchored, _FORM))
+        return store(marked.withColumnsRenamed({"start": "item_start", "values": "item_values"}))
+
+    def _with_stock(self, windows: DataFrame) -> DataFrame:
+        """Mark as ``stock`` the windows that most items share, as long as they cover too little for an occurrence.
+
+        Every occurrence then has a window that is not stock, so a phrase that opens many items need not pair each
+        document that has it with all of them.
+        """
+        sharing = windows.groupBy("key").agg(F.count_distinct("item_id").alias("sharing"))
+        counted = lookup_join(windows, sharing, ["key"])
+        needed = F.least(F.lit(self.min_tokens), "item_tokens", "item_anchored").cast("int").alias("needed")
+        tokens = counted.select(*_FORM, needed, "sharing", _positions()).groupBy(*_FORM, "needed", "at")
+        limit = F.element_at(F.sort_array(F.collect_list("sharing"), asc=False), F.max("needed"))
+        limits = tokens.agg(F.max("sharing").alias("sharing")).groupBy(*_FORM).agg(limit.alias("limit"))
+        is_stock = F.col("sharing") > F.col("limit")
+        return lookup_join(counted, limits, _FORM).select(*windows.columns, is_stock.alias("stock"))
 
     def _hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """A row per window of a document and matching window of an item."""
-        items = materialize(self._item_windows(benchmark))
-        each_width = F.explode(F.lit(items.agg(F.collect_set("width")).first()[0]).cast("array<int>"))
-        windows = _windows(self._templates(spread(docs), "doc_id").withColumn("width", each_width))
-        # A bit set of the items' templates, of bounded size, keeps nearly all windows out of the shuffle.
-        row = F.shiftrightunsigned("shape_key", 6).bitwiseAND(FILTER_ROWS - 1).alias("row")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("shape_key").bitwiseAND(63).cast("int"))
-        bits = items.groupBy(row).agg(F.bit_or(bit).alias("bits"))
-        passed = windows.withColumn("row", row).join(F.broadcast(bits), "row").where(bit.bitwiseAND(F.col("bits")) != 0)
-        return lookup_join(_with_slots(passed).select("doc_id", "start", "key", "values"), items, ["key"], "inner")
+        """A row per window of a document and matching window of an item, if they share more than stock windows."""
+        items = self._item_windows(benchmark)
+        widths = items.agg(F.collect_set("width")).first()[0] or [self.window]
+        longest = _windows(self._templates(spread(docs), "doc_id"), F.lit(min(widths)), F.lit(max(widths)))
+        begun = _filtered(longest, items, F.xxhash64(F.slice("shape", 1, min(widths))))
+        each = begun.withColumn("width", F.explode(F.lit(widths))).where(F.col("width") <= F.size("shape"))
+        cut = each.withColumns({name: F.slice(name, 1, F.col("width")) for name in ("values", "shape")})
+        keys = F.explode(F.array_compact(F.array("shape_key", "values_key"))).alias("key")
+        keyed = _with_slots(_filtered(cut, items, F.xxhash64("shape"))).select("doc_id", "start", "values", keys)
+        met = store(_filtered(keyed, items, F.col("key")))
+        own = lookup_join(met, items.where(~F.col("stock")), ["key"], "inner")
+        stock = lookup_join(own.select("doc_id", "item_id").distinct(), items.where("stock"), ["item_id"], "inner")
+        return own.unionByName(stock.join(met, ["doc_id", "key"]))
 
     def _occurrences(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        keys = ["doc_id", "item_id", "item_tokens", "item_anchored", "occurrence"]
+        keys = ["doc_id", "item_id", "occurrence", "item_tokens", "item_anchored"]
         tokens = _aligned_tokens(self._hits(docs, benchmark), keys)
         replacements = tokens.groupBy(*keys, "value", "replacement").agg(
             F.min("position").alias("first_token"),
             F.count("*").alias("n_tokens"),
             F.count_if("anchored").alias("anchored"),
-            F.count_if("is_slot").alias("n"),
+            F.count_if(F.col("kind").startswith("<")).alias("n"),
+            F.bool_or(F.col("kind") == "<name>").alias("is_name"),
         )
         values = replacements.groupBy(*keys, "value").agg(
             F.min("first_token").alias("first_token"),
@@ -154,13 +220,16 @@ class TemplateMatcher:
             F.sum(F.when(F.col("value") != F.col("replacement"), F.col("n")).otherwise(0)).alias("changed"),
             F.greatest(F.sum("n") - 1, F.lit(0)).alias("repeats"),
             F.greatest(F.max("n") - 1, F.lit(0)).alias("agreeing"),
+            F.max(F.when(F.col("is_name"), F.struct("n", "replacement")))["replacement"].alias("new_name"),
         )
+        repeated = F.try_divide(F.sum("agreeing"), F.sum("repeats"))
+        kept_apart = F.try_divide(F.size(F.collect_set("new_name")), F.count("new_name"))
         found = values.groupBy(*keys).agg(
             F.min("first_token").alias("first_token"),
             F.sum("n_tokens").alias("n_tokens"),
             (F.sum("n_tokens") / F.col("item_tokens")).alias("coverage"),
             F.sum("changed").alias("changed_slots"),
-            F.coalesce(F.try_divide(F.sum("agreeing"), F.sum("repeats")), F.lit(1.0)).alias("consistency"),
+            F.least(repeated, kept_apart, F.lit(1.0)).alias("consistency"),
             F.coalesce(F.sum("anchored") >= F.col("item_anchored"), F.lit(False)).alias("whole"),
             F.sum("slots").alias("slots"),
             F.count_if("kept").alias("kept_values"),
@@ -169,8 +238,24 @@ class TemplateMatcher:
         long_enough = whole | (size >= F.least("item_tokens", F.lit(self.min_tokens)))
         wordy = (size - changed >= self.min_kept_tokens) | (2 * F.col("slots") <= size)
         telling = (changed == 0) | ((F.col("kept_values") > 1) & (wordy | (whole & (size >= self.window))))
-        consistent = F.col("consistency") >= self.min_consistency
-        return found.where(long_enough & telling & consistent).drop(*keys[2:], "whole", "slots", "kept_values")
+        accepted = (long_enough & telling & (F.col("consistency") >= self.min_consistency)).alias("accepted")
+        evidence = F.struct("first_token", "n_tokens", "coverage", "changed_slots", "consistency", accepted)
+        best_form = F.max_by(evidence, F.struct("coverage", accepted, "item_tokens")).alias("form")
+        judged = found.groupBy(*keys[:3]).agg(best_form).select("doc_id", "item_id", "form.*")
+        return judged.where("accepted").drop("accepted")
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return one_row_per_id(pick(benchmark, BENCHMARK).toDF(*TEXTS)).toDF(*BENCHMARK)
+
+
+def _filtered(windows: DataFrame, items: DataFrame, hashed: Column) -> DataFrame:
+    """The windows whose hash an item's may have. A bit set of bounded size keeps nearly all out of the shuffle."""
+    row = F.shiftrightunsigned("hash", 6).bitwiseAND(FILTER_ROWS - 1).alias("row")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("hash").bitwiseAND(63).cast("int"))
+    bits = items.withColumn("hash", hashed).groupBy(row).agg(F.bit_or(bit).alias("bits"))
+    probed = windows.withColumn("hash", hashed).withColumn("row", row).join(F.broadcast(bits), "row")
+    return probed.where(bit.bitwiseAND(F.col("bits")) != 0).select(*windows.columns)
 
 
 def _aligned_tokens(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -190,31 +275,38 @@ def _aligned_tokens(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
         }
     )
     numbered = jumps.withColumn("occurrence", F.count_if("jump").over(by_shift))
-    each = numbered.select("*", F.posexplode(F.arrays_zip("values", "item_values", "is_slot")).alias("at", "t"))
+    each = numbered.select("*", F.posexplode(F.arrays_zip("values", "item_values", "shape")).alias("at", "t"))
+    value, found, place = F.col("t.item_values"), F.col("t.values"), F.col("item_start") + F.col("at")
+    # A name at either end of the item may have run together with a capitalised word of the text around it.
+    run_on = (place == 0) & found.endswith(F.concat(F.lit(" "), value))
+    run_on |= (place == F.col("item_tokens") - 1) & found.startswith(F.concat(value, F.lit(" ")))
     pair = F.struct(
         *("windows", "verbatim", (-F.col("shift")).alias("lead")),
         (F.col("start") + F.col("at")).alias("position"),
-        F.col("t.item_values").alias("value"),
-        F.col("t.values").alias("replacement"),
-        *("t.is_slot", "anchored"),
+        value.alias("value"),
+        F.when(run_on, value).otherwise(found).alias("replacement"),
+        *(F.col("t.shape").alias("kind"), "anchored"),
     )
-    by_item = each.groupBy(*keys, F.col("item_start") + F.col("at")).agg(F.max(pair).alias("pair"))
+    by_item = each.groupBy(*keys, place).agg(F.max(pair).alias("pair"))
     return by_item.groupBy(*keys, "pair.position").agg(F.max("pair").alias("pair")).select(*keys, "pair.*")
 
 
-def _windows(templates: DataFrame) -> DataFrame:
-    """A row per window of ``width`` tokens: its ``start``, ``values``, template ``shape`` and ``shape_key``."""
-    last = F.size("tokens") - F.col("width")
+def _windows(templates: DataFrame, shortest: Column, longest: Column) -> DataFrame:
+    """The ``start``, ``values`` and template ``shape`` of each window. Only the last ones may be shorter."""
+    last = F.size("tokens") - shortest
     starts = templates.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    values, shape = (F.slice(array, F.col("start") + 1, F.col("width")) for array in ("tokens", "template"))
-    return starts.withColumns({"values": values, "shape": shape, "shape_key": F.xxhash64(shape)})
+    values, shape = (F.slice(array, F.col("start") + 1, longest) for array in ("tokens", "template"))
+    return starts.withColumns({"values": values, "shape": shape}).drop("tokens", "template")
+
+
+def _positions() -> Column:
+    return F.explode(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("at")
 
 
 def _with_slots(windows: DataFrame) -> DataFrame:
-    """Mark the slots and add the join ``key``: the template, with the values too unless a plain word anchors it."""
-    values = F.transform("values", lambda value: F.lower(value))
-    is_slot = F.transform("shape", lambda token: token.startswith("<"))
-    # In title case all words but single letters look like names, so those letters would join any two headings.
+    """Add the two ways to join a window: by its values, and by its template alone if a plain word anchors it."""
+    values = F.transform("values", lambda value: F.regexp_replace(F.lower(value), r"\s+", " "))
+    # Single letters are as often initials or variables as words.
     anchored = F.exists("shape", lambda token: ~token.rlike("^(<|[a-z]$)"))
-    key = F.when(F.col("anchored"), F.col("shape_key")).otherwise(F.xxhash64("shape_key", "values"))
-    return windows.withColumns({"values": values, "is_slot": is_slot, "anchored": anchored}).withColumn("key", key)
+    keys = {"shape_key": F.when(F.col("anchored"), F.xxhash64("shape")), "values_key": F.xxhash64("shape", "values")}
+    return windows.withColumns({"values": values, "anchored": anchored}).withColumns(keys)

@@ -101,6 +101,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return TemplateMatcher().flag(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
+def unsearched_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that are too short to be told from chance in a document."""
+    return TemplateMatcher().too_short(read(spark, data_dir, "benchmark"))
+
+
 def paragraph_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens of every paragraph of every document, counted within the document as a whole."""
     rank_file = vocabulary_path(COUNTING_VOCABULARY, tokenizer_dir)
@@ -143,6 +148,7 @@ JOBS = (
     near_duplicate_groups,
     near_duplicate_link_counts,
     benchmark_contamination,
+    unsearched_benchmark_items,
     paragraph_token_counts,
     page_main_text,
     url_verdicts,
