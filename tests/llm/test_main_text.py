@@ -1,6 +1,8 @@
 """Articles are wrapped in made-up site templates and must come back exactly."""
 
+import math
 import time
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -66,6 +68,87 @@ def test_hints_remove_comments_and_serve_sites_of_one_page(spark):
     assert extracted(spark, many + single) == articles + article
 
 
+# Templates, and the blocks of their articles. Each letter in braces is a text that differs from page to page.
+ARTICLES = {
+    "sections of main": (
+        "<main><section><p>{a}</section><section class=wide><p>{long}</section><section><p>{b}</section></main>",
+        "{a}|{long}|{b}",
+    ),
+    "unmarked sections": (
+        "<div><section><p>{a}</section><section><p>{long}</section><section><p>{b}</section></div>",
+        "{a}|{long}|{b}",
+    ),
+    "wrapper with a telling class": (
+        "<div class=content-sidebar-wrap><div class=post><h1>{a}</h1><p>{b}</div><div class=sidebar><p>{long}</div>"
+        "</div><div class=promo><h1>Offer</h1><p>Buy</div>",
+        "{a}|{b}",
+    ),
+    "linked headline": (
+        "<article><header><h1><a href=/x>{a}</a></h1></header><h2><a href=#b>{b}</a></h2><p>{long}</article>",
+        "{a}|{b}|{long}",
+    ),
+    "the same form in every article": (
+        "<article><h1>{a}</h1><h2>Ingredients</h2><table><thead><tr><th>Item<th>Amount</thead><tr><td>Salt<td>{b}"
+        "</table><section><h2>Method</h2><p>{long}</section><div><h3>More</h3><a href=/x>Older</a></div></article>",
+        "{a}|Ingredients|Item|Amount|Salt|{b}|Method|{long}",
+    ),
+    "the same headings without marks": (
+        "<div><h1>{a}</h1><h2>Method</h2><p>{long}<table><tr><th>Item<tr><td>{b}</table></div>",
+        "{a}|Method|{long}|Item|{b}",
+    ),
+}
+
+
+def test_ordinary_articles_come_back_whole_from_sites_of_any_size(spark):
+    pages, expected = [], []
+    for number, (template, blocks) in enumerate(ARTICLES.values()):
+        for host in ["single", *["large"] * 12]:
+            n = len(pages)
+            texts = {"a": prose(7, n), "b": prose(12, n + 1000), "long": prose(300, n + 2000)}
+            markup = f"<nav><a href=/>Home</a></nav>{template}<footer>All rights reserved</footer>"
+            pages.append((n, f"https://{host}{number}.example/{n}", markup.format(**texts)))
+            expected.append((n, blocks.replace("|", "\n").format(**texts)))
+    assert extracted(spark, pages) == expected
+
+
+def test_of_two_equal_branches_the_earlier_is_the_article(spark):
+    page = (1, "https://tie.example/", "<article><p>first text</article><article><p>other text</article>")
+    assert extracted(spark, [page]) == [(1, "first text")]
+
+
+def plain_style_tree(pages: list[tuple], tree: StyleTree) -> list[tuple]:
+    """The main texts from one merged tree in memory, with each entropy taken from its definition."""
+    parsed = [Page(url.split("/")[2], markup) for _, url, markup in pages]
+    met, texts = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for number, page in enumerate(parsed):
+        for node in page.nodes:
+            met[node.key].append(node)
+        for at, text in page.blocks:
+            texts[page.nodes[at].key][text].append(number)
+
+    def figures(node) -> dict:
+        count, styles = len(met[node.key]), Counter(tuple(each.children) for each in met[node.key])
+        spreads = [(len(text) * len(on), math.log(len(set(on)), max(count, 2))) for text, on in texts[node.key].items()]
+        chars = sum(size for size, _ in spreads)
+        entropy = -sum(n / count * math.log(n / count, count) for n in styles.values()) if count > 1 else 1
+        return {
+            **{"parent": node.parent, "tag": node.tag, "names": node.names, "pages": count, "styles": len(styles)},
+            **{"chars": chars, "link_chars": sum(each.link_chars for each in met[node.key])},
+            "style_importance": entropy,
+            "content_importance": 1 - sum(size * spread for size, spread in spreads) / max(chars, 1),
+        }
+
+    kept = [tree.prune(list(map(figures, page.nodes))) for page in parsed]
+    return [(row[0], "\n".join(t for at, t in page.blocks if own[at])) for row, page, own in zip(pages, parsed, kept)]
+
+
+@pytest.mark.parametrize("tree", [StyleTree(), StyleTree(0.6, 0.95, use_hints=False)])
+def test_the_distributed_tree_agrees_with_a_plain_one_on_sites_that_mix_templates(spark, tree):
+    templates = [UNMARKED, SEMANTIC, TABLES, UNMARKED_COMMENTS, HEADLINE_APART] * 3
+    pages = [page for n, own in enumerate(templates) for page in site(f"h{n % 4}.example", own, 1 + n % 6, 10 * n)[0]]
+    assert extracted(spark, pages, tree) == plain_style_tree(pages, tree)
+
+
 def test_an_article_is_kept_however_often_its_site_repeats_it(spark):
     pages, articles = site("mirror.example", SEMANTIC, 2)
     assert extracted(spark, pages[:1] * 60 + pages[1:]) == articles[:1] * 60 + articles[1:]

@@ -34,6 +34,12 @@ FURNITURE_WORDS = frozenset(
 )
 # A wrapper of the article may carry a class such as "has-sidebar", "comments-open" or "tag-social".
 STATE_WORDS = frozenset("category has layout no open tag with".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that give an article its form. Their text may well be the same in all articles of a site.
+ARTICLE_PARTS = HEADINGS | frozenset(
+    "blockquote caption dd dl dt figcaption figure header hgroup li ol pre section table tbody td tfoot th thead tr "
+    "ul".split()
+)
 # In the search for the main branch, the text of one that looks like the article counts this many times.
 ARTICLE_WEIGHT = 4
 # How much of a node's importance comes from its children while it has a single arrangement.
@@ -41,6 +47,8 @@ ATTENUATION = 0.9
 # Before a site's pages say otherwise a node counts as content, with the weight of this many pages.
 PRIOR_PAGES = 1
 
+_LANDMARKS = frozenset({"main", "article", "h1", "p", "th"})
+_TABLE_HEAD = frozenset({"thead", "tbody", "tr", "th"})
 _HOST = re.compile(r"\s*(?:[a-z][a-z0-9+.-]*:(?=//))?/*(?:[^/?#@]*@)?([^/?#:]*)")
 _NODE = pa.struct(
     {
@@ -64,7 +72,9 @@ class StyleTree:
 
     The main branch is the innermost with ``main_share`` of the informative text, and what lies outside it goes too.
     Entropy cannot tell reader comments or ever-changing adverts from an article, nor judge a site of one page, so
-    with ``use_hints`` a branch that the markup itself marks as such has no importance.
+    with ``use_hints`` a branch that the markup itself marks as such has no importance. Nor can it tell a template from
+    the form that a site gives all its articles, so the headings and table headers of a branch that stays stay too, as
+    do the sections, lists and tables of a marked article unless they are mostly links.
     """
 
     min_importance: float = 0.35
@@ -75,7 +85,9 @@ class StyleTree:
         """``page_id``, ``url``, ``text`` (a line per block) and ``n_chars`` for every row of ``pages``.
 
         Pages of any length and depth are read whole. A null or empty ``html``, or one without main text, gives an
-        empty text. Pages without a host form one site. Repeated rows and rows without an id are all returned.
+        empty text. Pages without a host form one site. Of two equal candidates for the main branch the earlier counts.
+        Repeated rows and rows without an id are all returned, and an empty table gives no rows. Other columns are
+        ignored, whatever their names.
         """
         parsed = store(spread(pick(pages, PAGES)).mapInArrow(_parse, from_arrow_schema(_PARSED)))
         decisions = store(self._decisions(parsed))
@@ -100,18 +112,27 @@ class StyleTree:
 
     def prune(self, nodes: list[dict]) -> list[bool]:
         """Which nodes of one layout hold main text, given their figures over the whole site."""
-        children, landmarks = [[] for _ in nodes], [{node["tag"]} & {"main", "article", "h1"} for node in nodes]
+        children, landmarks = [[] for _ in nodes], [{node["tag"]} & _LANDMARKS for node in nodes]
         for number in range(len(nodes) - 1, 0, -1):
             children[nodes[number]["parent"]].append(number)
             landmarks[nodes[number]["parent"]] |= landmarks[number]
-        furniture = _furniture(nodes, landmarks) if self.use_hints else [False] * len(nodes)
-        chars, importance = _composite_importance(nodes, children, furniture)
+        in_article = [False]
+        for node in nodes[1:]:
+            in_article.append(self.use_hints and (in_article[node["parent"]] or node["tag"] in ("article", "main")))
+        # An article's headline often links to the article itself.
+        is_headline = (inside and node["tag"] == "h1" for node, inside in zip(nodes, in_article))
+        nodes = [node | {"link_chars": 0} if headline else node for node, headline in zip(nodes, is_headline)]
+        furniture = _furniture(nodes, landmarks, in_article) if self.use_hints else [False] * len(nodes)
+        chars, unlinked, importance = _composite_importance(nodes, children, furniture)
         information = [size * weight for size, weight in zip(chars, importance)]
         main = self._main_branch(nodes, children, landmarks, information)
         important = [0 < weight >= self.min_importance * importance[main] for weight in importance]
         kept = [False] * len(nodes)
-        for number, node in enumerate(nodes[main:], main):
-            kept[number] = important[number] and (number == main or kept[node["parent"]])
+        kept[main] = important[main]
+        for number, node in enumerate(nodes[main + 1 :], main + 1):
+            heads = node["tag"] in HEADINGS or (node["tag"] in _TABLE_HEAD and "th" in landmarks[number])
+            forms = in_article[number] and node["tag"] in ARTICLE_PARTS and 2 * unlinked[number] > chars[number]
+            kept[number] = kept[node["parent"]] and not furniture[number] and (important[number] or heads or forms)
         headlines = [number for number, node in enumerate(nodes[:main]) if node["tag"] == "h1" and important[number]]
         if headlines and "h1" not in landmarks[main]:
             kept[headlines[-1]] = True
@@ -123,7 +144,7 @@ class StyleTree:
         """Descend while one container holds most of the information, but never away from running text.
 
         A branch looks like the article if it is marked as one, or has a headline and differs in its arrangement
-        from page to page.
+        from page to page. Paragraphs, sections and the content of ``main`` are left only for a marked branch.
         """
 
         def is_marked(number: int) -> bool:
@@ -133,41 +154,57 @@ class StyleTree:
             article_like = is_marked(number) or ("h1" in landmarks[number] and nodes[number]["styles"] > 1)
             return information[number] * (ARTICLE_WEIGHT if article_like else 1)
 
+        def continues(node: dict, other: dict) -> bool:
+            alike = node["tag"] == other["tag"] and node["names"] == other["names"]
+            return node is not other and alike and (node["tag"] == "section" or bool(node["names"]))
+
         main = 0
         while nodes[main]["tag"] != "article" and children[main]:
-            best = max(children[main], key=weighted)
-            beside = {nodes[child]["tag"] for child in children[main] if information[child] > 0}
+            best = max(reversed(children[main]), key=weighted)
+            telling = [child for child in children[main] if information[child] > 0]
+            beside = {nodes[child]["tag"] for child in telling}
             in_text = "h1" in beside or (main > 0 and not beside.isdisjoint({"h2", "p"}))
+            in_parts = any(continues(nodes[child], nodes[best]) and "p" in landmarks[child] for child in telling)
             if not children[best] or weighted(best) < self.main_share * information[main]:
                 break
-            if in_text and not is_marked(best):
+            if (in_text or in_parts or (nodes[main]["tag"] == "main" and self.use_hints)) and not is_marked(best):
                 break
             main = best
         return main
 
 
-def _furniture(nodes: list[dict], landmarks: list[set[str]]) -> list[bool]:
-    """The branches that the markup sets apart from the article. No wrapper of the article is among them."""
-    marked, in_article = [False], [False]
-    for node, inner in zip(nodes[1:], landmarks[1:]):
-        tag, names = node["tag"], [set(name.split("-")) for name in node["names"].split()]
-        in_article.append(in_article[node["parent"]] or tag in ("article", "main"))
+def _furniture(nodes: list[dict], landmarks: list[set[str]], in_article: list[bool]) -> list[bool]:
+    """The branches that the markup sets apart from the article. No wrapper of the article is among them.
+
+    Whatever its class says, a branch wraps the article if it has a headline, paragraphs, and most of the text that
+    is neither a link nor in other furniture.
+    """
+    suspect, headed, running = [False] * len(nodes), [False] * len(nodes), [0.0] * len(nodes)
+    for number, node in reversed(list(enumerate(nodes))):
+        tag, inner, names = node["tag"], landmarks[number], [set(name.split("-")) for name in node["names"].split()]
         named = any(words & FURNITURE_WORDS and not words & STATE_WORDS for words in names)
+        tagged = tag in FURNITURE_TAGS or (tag == "header" and not in_article[number])
         wrapper = "main" in inner or {"article", "h1"} <= inner or (tag == "form" and "h1" in inner)
-        tagged = tag in FURNITURE_TAGS or (tag == "header" and not in_article[-1])
-        marked.append(marked[node["parent"]] or ((named or tagged) and not wrapper))
+        suspect[number], headed[number] = (named or tagged) and not wrapper, {"h1", "p"} <= inner and not tagged
+        running[number] += max(node["chars"] - node["link_chars"], 0) / node["pages"]
+        if number and (headed[number] or not suspect[number]):
+            running[node["parent"]] += running[number]
+    marked = [False]
+    for number, node in enumerate(nodes[1:], 1):
+        wraps = headed[number] and 2 * running[number] > running[0]
+        marked.append(marked[node["parent"]] or (suspect[number] and not wraps))
     return marked
 
 
 def _composite_importance(
     nodes: list[dict], children: list[list[int]], furniture: list[bool]
-) -> tuple[list[float], list[float]]:
-    """The characters per page and the importance, from 0 to 1, of the branch at each node.
+) -> tuple[list[float], list[float], list[float]]:
+    """The characters per page, those outside links, and the importance, from 0 to 1, of the branch at each node.
 
     A branch's content counts by its length, less what is link text. The more arrangements a node has, the more its
     own entropy counts; it can raise the importance of a branch but not lower that of the content in it.
     """
-    chars, importance = [0.0] * len(nodes), [0.0] * len(nodes)
+    chars, plain, importance = ([0.0] * len(nodes) for _ in range(3))
     for number, node in reversed(list(enumerate(nodes))):
         own = node["chars"] / node["pages"]
         total = own + sum(chars[child] for child in children[number])
@@ -180,7 +217,8 @@ def _composite_importance(
         passed_up = math.pow(ATTENUATION, node["styles"])
         blended = (1 - passed_up) * node["style_importance"] + passed_up * inner
         chars[number], importance[number] = total, max(blended, inner) if inner else 0.0
-    return chars, importance
+        plain[number] = unlinked + sum(plain[child] for child in children[number])
+    return chars, plain, importance
 
 
 def _merged_nodes(parsed: DataFrame) -> DataFrame:
