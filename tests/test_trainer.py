@@ -28,7 +28,8 @@ def test_strong_features_get_more_thresholds_and_every_feature_some(trainer):
 
 
 def test_thresholds_grow_with_the_rows_and_a_common_value_takes_none_from_the_others(spark):
-    rows = spark.range(2000).selectExpr("id / 1e12 AS lot", "id AS yield", "greatest(id - 1800, 0) AS rare", "7 AS flat")
+    columns = "id / 1e12 AS lot", "id AS yield", "greatest(id - 1800, 0) AS rare", "7 AS flat"
+    rows = spark.range(2000).selectExpr(*columns)
     few, many = (FeatureBins.fit(rows, ["rare", "flat"], count).cuts for count in (8, 8000))
     assert len(few[0]) >= 14 and len(many[0]) >= 120 and list(few[1]) == [7]
     assert np.ptp(np.diff(few[0][1:])) <= 1
