@@ -76,13 +76,33 @@ def test_links_and_their_counts_are_those_of_brute_force(spark, monkeypatch, joi
     assert tuples(found.counts()) == [(n, len(own), classes[n], degrees[n]) for n, own in enumerate(sets)]
 
 
-def test_the_job_gives_each_document_its_group_and_number_of_links(spark, tmp_path):
-    texts = [*drifting_texts(), "", ""]
+def stored(spark, texts: list[str], folder) -> str:
     docs = corpus(spark, texts).withColumns({"lang": F.lit("en"), "source": F.lit("web"), "n_chars": F.length("text")})
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def test_the_job_gives_each_document_its_group_and_the_links_also_their_number(spark, tmp_path):
+    texts = [*drifting_texts(), "", ""]
+    expected = compare_all_pairs(texts, 5, 75)
     degrees = Counter(end for link in all_links(texts, 5, 75)[1] for end in link)
-    found = tuples(near_duplicate_groups(spark, str(tmp_path)), "doc_id", "n_shingles", "component_id", "n_links")
-    assert found == [(*row, degrees[row[0]]) for row in compare_all_pairs(texts, 5, 75)]
+    assert tuples(near_duplicate_groups(spark, stored(spark, texts, tmp_path))) == expected
+    assert tuples(JaccardJoin().links(corpus(spark, texts)).groups()) == [(*row, degrees[row[0]]) for row in expected]
+
+
+def test_twice_as_many_near_copies_make_the_job_join_about_twice_as_many_rows(spark, tmp_path, monkeypatch):
+    joined, narrow_down, original = Counter(), jaccard._candidates, words(400, 0)
+
+    def counting(met):
+        joined[size] += met.count()
+        return narrow_down(met)
+
+    monkeypatch.setattr(jaccard, "_candidates", counting)
+    for size in (500, 1000):
+        texts = [" ".join([*original[: n % 400], f"edit{n}", *original[n % 400 + 1 :]]) for n in range(size)]
+        groups = near_duplicate_groups(spark, stored(spark, texts, tmp_path / str(size)))
+        assert tuples(groups.groupBy("component_id").count()) == [(0, size)]
+    assert joined[1000] < 2.2 * joined[500]
 
 
 def test_links_of_odd_rows_count_copies_without_pairing_them(spark):

@@ -125,39 +125,31 @@ class JaccardJoin:
         If a link needs ``n`` common shingles, the lowest ``q`` of these are among the lowest ``size - n + q`` of
         either set. A document of which fewer than ``q`` such probes are met again can link with nothing.
         """
-        schema = "probe bigint, doc_id bigint, own struct<size: bigint, high: bigint, low: bigint, lacking: bigint>"
-        # Credits depend on which documents share a slice, so a retried task must see its rows in the same order.
-        rows = spread(docs).sortWithinPartitions("doc_id").mapInArrow(self._probes, schema)
-        counted = rows.withColumn("met", F.count("*").over(Window.partitionBy("probe")) > 1)
-        telling = counted.where(F.isnotnull("doc_id") & (F.col("met") | F.isnotnull("own")))
-        return telling.groupBy("doc_id").agg(
-            F.max("own.size").alias("n_shingles"),
+        schema = "probe bigint, doc_id bigint, own struct<size: bigint, high: bigint, low: bigint>"
+        probes = spread(docs).mapInArrow(self._probes, schema).groupBy("probe", "own")
+        # Only a probe that nothing else has keeps its owner, so a common one is reduced before the shuffle.
+        unmet = probes.agg(F.when(F.count("*") == 1, F.max("doc_id")).alias("doc_id")).where(F.isnotnull("doc_id"))
+        size = F.max("own.size")
+        return unmet.groupBy("doc_id").agg(
+            size.alias("n_shingles"),
             F.struct(F.max("own.high").alias("high"), F.max("own.low").alias("low")).alias("digest"),
-            ((F.sum(F.coalesce("own.lacking", F.lit(-1))) <= 0) & (F.max("own.size") > 0)).alias("suspect"),
+            ((F.count_if(F.isnull("own")) <= size - self._needed(size)) & (size > 0)).alias("suspect"),
         )
 
     def _probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per different probe of a slice, and a row per document with the matches that it still lacks.
-
-        A probe that repeats within the slice is credited here and sent once without an owner, so that a shingle
-        which a third of the corpus has does not gather those documents in one task.
-        """
+        """A row per document, and one per different probe of a slice. A probe that repeats there has no owner."""
         for part in slices(batches):
             sets, ids = shingle_sets(part["text"], self.width), part["doc_id"].to_numpy()
             sizes = np.array([len(each) for each in sets])
             needed = -(-sizes * self.percent // 100)
-            quotas = -(-needed // SCREEN_RATIO)
-            lengths = sizes - needed + quotas
+            lengths = sizes - needed - (-needed // SCREEN_RATIO)
             probes = pa.array(np.concatenate([each[:n] for each, n in zip(sets, lengths)])).dictionary_encode()
-            codes, owners = probes.indices.to_numpy(), np.repeat(np.arange(len(sets)), lengths)
+            codes = probes.indices.to_numpy()
             repeated = np.bincount(codes) > 1
-            lacking = quotas - np.bincount(owners[repeated[codes]], minlength=len(sets))
             owner_ids = np.empty(len(repeated), np.int64)
-            owner_ids[codes] = ids[owners]
+            owner_ids[codes] = ids.repeat(lengths)
             digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(each) for each in sets), np.int64)
-            own = pa.StructArray.from_arrays(
-                [sizes, digests[::2], digests[1::2], lacking], ["size", "high", "low", "lacking"]
-            )
+            own = pa.StructArray.from_arrays([sizes, digests[::2], digests[1::2]], ["size", "high", "low"])
             names = ["probe", "doc_id", "own"]
             yield pa.record_batch([ids, ids, own], names)
             yield pa.record_batch(

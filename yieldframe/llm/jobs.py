@@ -87,8 +87,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group and number of links, at 75% Jaccard similarity between sets of five-word shingles."""
-    return JaccardJoin().links(read(spark, data_dir, "documents")).groups()
+    """Every document's group, at 75% Jaccard similarity between sets of five-word shingles."""
+    return JaccardJoin().components(read(spark, data_dir, "documents"))
 
 
 def near_duplicate_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
