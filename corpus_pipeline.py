@@ -3,8 +3,11 @@
 Each stage takes all that the one before it kept, and is stored as Parquet in the shared folder before the next
 starts. All but the last return the columns of ``documents``. In every stage, other columns are ignored, an empty
 table gives an empty result, rows without an id are left out, and rows that share one count as a single document.
+Texts of any length are read whole: no stage cuts one short or drops it for its size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from yieldframe.llm.jobs import pack_documents
 from yieldframe.llm.language import LanguageModel
 from yieldframe.llm.lines import drop_repeated_lines
 from yieldframe.operators.joins import measured
-from yieldframe.runtime import spread, store
+from yieldframe.runtime import choose, spread, store
 
 # Low enough for a text that mixes several known languages evenly; one in an unknown script scores near 0.
 MIN_LANGUAGE_SCORE = 0.2
@@ -72,9 +75,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of a folder and return the pieces of the packed sequences."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    return run_stages(spark, sf_dir, [name for name, _ in STAGES])
+
+
+def run_copies_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``run`` with near duplicates removed before repeated lines.
+
+    A near copy that has lost the lines that it shares with its original no longer resembles it, so under ``run`` its
+    edited lines stay as a document of their own. In this order the whole copy goes, at the cost of comparing more text.
+    """
+    return run_stages(spark, data_dir, ["language_id", "near_duplicates", "line_dedup", "decontamination", "packing"])
+
+
+def run_stages(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """Apply the named stages in turn to the ``documents`` table of a folder."""
+    docs = read(spark, data_dir, "documents")
+    for stage in [choose(dict(STAGES), name, "stage") for name in names]:
+        docs = store(stage(spark, docs, data_dir))
     return docs
 
 
@@ -83,4 +100,4 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 if __name__ == "__main__":
-    run_job([run])
+    run_job([run, run_copies_first])

@@ -53,6 +53,17 @@ def test_every_stage_takes_nulls_and_repeats_of_its_own(spark, data_dir, stage,
     assert tuples(dict(corpus_pipeline.STAGES)[stage](spark, docs, data_dir), "doc_id") == [(n,) for n in kept]
 
 
+def test_a_copy_with_a_rewritten_line_goes_whole_if_copies_are_removed_first(spark, tmp_path):
+    lines = [prose(60, seed) for seed in range(6)]
+    edited = [*lines[:5], f"{prose(4, 9)} {lines[5]}"]
+    rows = [(1, "\n".join(lines), "en"), (2, "\n".join(edited), "en"), (3, prose(99, 10), "en")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    small_table(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert tuples(corpus_pipeline.run_copies_first(spark, str(tmp_path)).select("doc_id").distinct()) == [(1,), (3,)]
+    lines_first = corpus_pipeline.run_stages(spark, str(tmp_path), ["line_dedup", "near_duplicates"])
+    assert tuples(lines_first.where("doc_id = 2"), "text") == [(edited[5],)]
+
+
 def test_an_empty_corpus(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
