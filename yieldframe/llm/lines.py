@@ -12,15 +12,17 @@ same. That loses no pair. Each key is reduced to its earliest line, so no group
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.llm.batches import code_points, mix, slices, strings
+from yieldframe.llm.batches import code_points, mix, offsets, ranges, slices, strings, use_small_batches
 from yieldframe.llm.documents import TEXTS, one_row_per_id, pick
 from yieldframe.operators.joins import broadcast_if_small, lookup_join
 from yieldframe.runtime import Store, materialize, scratch_tables
@@ -30,6 +32,10 @@ _CHARS, _WORDS = range(2)
 # Segments are laid out for lengths rounded down to a step per unit, so that lines of neighbouring lengths share them.
 LENGTH_STEPS = (8, 4)
 _UNCUT = -1
+_AROUND = " \t\r"
+_PLACE = "place struct<doc_id: bigint, line_no: int>"
+# A random number for every byte. Spaces and tabs have 0, so that sums of these do not depend on spacing.
+_BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)) * ~np.isin(np.arange(256), list(b" \t"))
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,8 @@ def drop_repeated_lines(
     Earlier means a lower ``doc_id``, then a lower line number; it does not matter whether the earlier line stays
     itself. Lines of any length are compared whole, without the spaces, tabs and carriage returns around them.
     Blank lines stay. A null text, or one that loses all its lines, becomes empty. Rows without an id are left out,
-    and rows that share one count as a single document.
+    and rows that share one count as a single document. An empty table gives no rows. Columns other than ``columns``
+    are ignored, whatever their names.
     """
     docs = one_row_per_id(pick(docs, columns))
     dropped = _repeats(docs, rules).groupBy("doc_id").agg(
@@ -90,11 +97,7 @@ def _lines() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
-
-
-def _single_spaced(line: Column) -> Column:
-    return F.when(line.contains("\t") | line.contains("  "), F.regexp_replace(line, "[ \t]+", " ")).otherwise(line)
+    return F.btrim(line, F.lit(_AROUND))
 
 
 def _words_of(line: str) -> list[str]:
@@ -102,24 +105,11 @@ def _words_of(line: str) -> list[str]:
 
 
 def _repeats(docs: DataFrame, rules: LineRules) -> DataFrame:
-    raw = docs.select("doc_id", F.posexplode(F.transform(_lines(), _trimmed)).alias("line_no", "line"))
-    filled = raw.where(F.col("line") != "").withColumn("spaced", _single_spaced(F.col("line")))
-    spaces = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" ")))
-    lines = filled.withColumns({"chars": F.length("line"), "words": spaces + 1})
-    near = F.lit(rules.max_edits > 0) & (F.col("chars") >= rules.min_near_chars)
-    keys = F.array(
-        _segment_keys(_CHARS, F.col("line"), F.col("chars")), _segment_keys(_WORDS, F.col("spaced"), F.col("words"))
-    )
+    use_small_batches(docs.sparkSession)
+    schema = f"{_PLACE}, digest binary, keys array<array<bigint>>"
     with scratch_tables(docs.sparkSession) as store:
-        marks = store(
-            lines.select(
-                F.struct("doc_id", "line_no").alias("place"),
-                F.unhex(F.md5("line")).alias("digest"),
-                F.array("chars", "words").alias("lengths"),
-                F.when(near, keys).alias("keys"),
-            )
-        )
-        earliest = marks.groupBy("digest").agg(F.min(F.struct("place", "lengths", "keys")).alias("line"), F.count("*"))
+        marks = store(docs.select(*TEXTS).mapInArrow(partial(_marks, rules), schema))
+        earliest = marks.groupBy("digest").agg(F.min(F.struct("place", "keys")).alias("line"), F.count("*"))
         distinct = store(earliest.toDF("digest", "line", "copies").select("digest", "line.*", "copies"))
         copied = distinct.where(F.col("copies") > 1).select("digest", F.col("place").alias("first"))
         exact = lookup_join(marks, copied, ["digest"], "inner").where(F.col("first") < F.col("place"))
@@ -130,49 +120,71 @@ def _repeats(docs: DataFrame, rules: LineRules) -> DataFrame:
         return materialize(flat.toDF("doc_id", "line_no", "first_doc_id", "first_line_no", "edits"))
 
 
-def _segment(step: Column | int, length: Column, number: Column) -> tuple[Column, Column, Column]:
-    """The rounded length behind a segment, and how many units lie before and after the segment.
+def _marks(rules: LineRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``place`` and ``digest`` of every line that is not blank and, by unit, the ``keys`` of its segments."""
+    for part in slices(batches):
+        split = pc.split_pattern(part["text"].fill_null(""), "\n")
+        trimmed, counts = pc.ascii_trim(split.flatten(), _AROUND), split.value_lengths().to_numpy()
+        filled = pc.binary_length(trimmed).to_numpy() > 0
+        places = [part["doc_id"].to_numpy().repeat(counts), ranges(0 * counts, counts).astype(np.int32)]
+        lines = trimmed.filter(filled).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        yield pa.record_batch(
+            {
+                "place": pa.StructArray.from_arrays([values[filled] for values in places], ["doc_id", "line_no"]),
+                "digest": pa.array(map(xxhash.xxh3_128_digest, lines), pa.binary()),
+                "keys": _segment_keys(lines, rules.min_near_chars if rules.max_edits else np.inf),
+            }
+        )
+
+
+def _segment(step: np.ndarray, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rounded length behind each segment, and how many units lie before and after the segment.
 
     Numbers from ``SEGMENTS`` on use the layout of a line that is one unit shorter.
     """
-    laid_out = length - (number >= SEGMENTS).cast("int")
-    rounded = laid_out - laid_out % step
-    width = (rounded / SEGMENTS).cast("int")
+    rounded = (length - number // SEGMENTS) // step * step
+    width = rounded // SEGMENTS
     return rounded, width * (number % SEGMENTS), width * (SEGMENTS - 1 - number % SEGMENTS)
 
 
-def _segment_keys(unit: int, line: Column, length: Column) -> Column:
-    """A hash of the line without each of its segments. Words are found by single spaces, which spares a split."""
-    step = LENGTH_STEPS[unit]
-
-    def key(number: Column) -> Column:
-        rounded, before, after = _segment(step, length, number)
-        if unit == _WORDS:
-            head, tail = (F.call_function("substring_index", line, F.lit(" "), count) for count in (before, -after))
-        else:
-            head, tail = F.left(line, before), F.substr(line, length - after + 1)
-        return F.xxhash64(F.lit(unit), rounded, before, head, tail)
+def _segment_keys(lines: Sequence[bytes], min_chars: float) -> pa.Array:
+    """By line and unit, a hash of the line without each of its segments; none for a line of too few characters.
 
-    layouts = F.when(length % step == 0, 2).otherwise(1)
-    return F.transform(F.sequence(F.lit(0), layouts * SEGMENTS - 1), key)
+    What lies before and after a segment is hashed as a sum over its bytes, which running totals give for any part.
+    Anagrams collide, and then merely cost the variants that the screen would have spared.
+    """
+    data, bounds = np.frombuffer(b"".join(lines) + b".", np.uint8), offsets([len(line) for line in lines])
+    totals, spacing = np.zeros(len(data), np.uint64), (data == ord(" ")) | (data == ord("\t"))
+    np.cumsum(_BYTE_HASHES.take(data[:-1]), out=totals[1:])
+    opens_word = ~spacing & np.roll(spacing, 1)
+    opens_word[bounds] = True
+    # The bytes at which characters start, followed by those at which words do.
+    by_unit = np.flatnonzero(data & 0xC0 != 0x80), np.flatnonzero(opens_word)
+    edges = np.column_stack([np.searchsorted(starts, bounds) for starts in by_unit]) + [0, len(by_unit[_CHARS])]
+    starts, lengths = np.concatenate(by_unit), np.diff(edges, axis=0)
+    counts = (SEGMENTS * (1 + (lengths % LENGTH_STEPS == 0)) * (lengths[:, [_CHARS]] >= min_chars)).ravel()
+    steps = np.broadcast_to(LENGTH_STEPS, lengths.shape)
+    step, first, end = (values.ravel().repeat(counts) for values in (steps, edges[:-1], edges[1:]))
+    rounded, before, after = _segment(step, end - first, ranges(0 * counts, counts))
+    head, tail = (totals[starts[b]] - totals[starts[a]] for a, b in ((first, first + before), (end - after, end)))
+    keys = np.zeros(len(step), np.uint64)
+    for part in (step, rounded, before, head, tail):
+        keys = mix(keys + part.astype(np.uint64))
+    lists = pa.ListArray.from_arrays(offsets(counts).astype(np.int32), keys.view(np.int64))
+    return pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, len(LENGTH_STEPS), dtype=np.int32), lists)
 
 
 def _suspects(docs: DataFrame, distinct: DataFrame, store: Store) -> DataFrame:
-    """The lines that equal another one outside some segments: their ``place``, ``line`` and those ``spans``."""
-    by_unit = distinct.select("place", "lengths", F.posexplode("keys").alias("unit", "keys"))
-    unit = F.col("unit")
-    keyed = by_unit.select(
-        "place", unit, F.col("lengths")[unit].alias("length"), F.posexplode("keys").alias("number", "key")
-    )
+    """The lines that equal another one outside some segments: their ``place``, ``line`` and those ``segments``."""
+    by_unit = distinct.select("place", F.posexplode("keys").alias("unit", "keys"))
+    keyed = by_unit.select("place", "unit", F.posexplode("keys").alias("number", "key"))
     shared = store(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    _, before, after = _segment(F.lit(list(LENGTH_STEPS))[unit], F.col("length"), F.col("number"))
-    span = F.array(unit, before, F.col("length") - after)
     met = keyed.join(broadcast_if_small(shared, shared.count()), "key", "left_semi")
-    spans = store(met.groupBy("place").agg(F.collect_list(span).alias("spans")))
-    wanted = spans.groupBy("place.doc_id").agg(F.collect_list(F.struct("place", "spans")).alias("wanted"))
-    split = docs.select(*TEXTS).join(broadcast_if_small(wanted, spans.count()), "doc_id")
+    segments = store(met.groupBy("place").agg(F.collect_list(F.array("unit", "number")).alias("segments")))
+    wanted = segments.groupBy("place.doc_id").agg(F.collect_list(F.struct("place", "segments")).alias("wanted"))
+    split = docs.select(*TEXTS).join(broadcast_if_small(wanted, segments.count()), "doc_id")
     each = split.select("wanted", _lines().alias("lines")).select(F.inline("wanted"), "lines")
-    return store(each.select("place", "spans", _trimmed(F.col("lines")[F.col("place.line_no")]).alias("line")))
+    return store(each.select("place", "segments", _trimmed(F.col("lines")[F.col("place.line_no")]).alias("line")))
 
 
 def _near_repeats(suspects: DataFrame, store: Store) -> DataFrame:
@@ -181,8 +193,7 @@ def _near_repeats(suspects: DataFrame, store: Store) -> DataFrame:
     Among the lines that meet in a variant, those cut at the same position differ by a substitution, and the uncut
     one differs from all others by a deletion. Lines cut at different positions need not be compared.
     """
-    schema = "place struct<doc_id: bigint, line_no: int>, variant bigint, cut int"
-    variants = store(suspects.mapInArrow(_variants, schema))
+    variants = store(suspects.mapInArrow(_variants, f"{_PLACE}, variant bigint, cut int"))
     shared = store(variants.groupBy("variant").count().where(F.col("count") > 1).select("variant"))
     met = store(variants.join(broadcast_if_small(shared, shared.count()), "variant", "left_semi"))
     uncut = F.col("cut") == _UNCUT
@@ -214,13 +225,14 @@ def _one_edit_apart(lines: pa.Array, others: pa.Array) -> pa.Array:
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "line"):
         rows, hashes, cuts = [], [], []
-        for row, (line, spans) in enumerate(zip(strings(part["line"]), part["spans"].to_pylist())):
-            for unit in {span[0] for span in spans}:
+        for row, (line, segments) in enumerate(zip(strings(part["line"]), part["segments"].to_pylist())):
+            for unit in {own for own, _ in segments}:
                 variants, allowed = _word_neighbourhood(line) if unit == _WORDS else (neighbourhood(line), True)
                 wanted = np.zeros(len(variants), bool)
                 wanted[0] = True
-                for _, start, end in (span for span in spans if span[0] == unit):
-                    wanted[start + 1 : end + 1] = True
+                for number in (number for own, number in segments if own == unit):
+                    _, before, after = _segment(LENGTH_STEPS[unit], len(variants) - 1, number)
+                    wanted[before + 1 : len(variants) - after] = True
                 wanted &= allowed
                 rows.append(row)
                 hashes.append(variants[wanted])
