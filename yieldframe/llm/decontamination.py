@@ -50,11 +50,12 @@ _CAPITALISED = r"\p{Lu}\p{M}*\p{Ll}"
 _NAME = rf"(?={_CAPITALISED})(?!(?i:{'|'.join((*PLAIN_WORDS, *NUMBER_WORDS))})(?!{_LETTER})){_LETTER}++"
 _NUMBER = rf"(?i:(?:{'|'.join(_TENS)})[ -](?:{'|'.join(_ONES)})|{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
 # A name of up to three words, a number in words, a word, a number with its separators, one Chinese or Japanese
-# character, or the sign of a unit beside a number.
+# character, or the sign of a unit beside a number. The first branch spares plain words the long lists of the next two.
 _TOKEN = "|".join(
     [
+        rf"[a-z]++{_LETTER}*+(?!(?<=[tT][yY])[ -]| (?=[bdhmtBDHMT])(?i:{'|'.join(_SCALES)}))",
         rf"{_NAME}(?:\s++{_NAME}){{0,2}}",
-        rf"{_NUMBER}(?: (?i:{'|'.join(_SCALES)})(?!{_LETTER})(?: {_NUMBER})?){{0,4}}",
+        rf"(?=[a-zA-Z]){_NUMBER}(?: (?i:{'|'.join(_SCALES)})(?!{_LETTER})(?: {_NUMBER})?){{0,4}}",
         rf"{_LETTER}+|\d[\d.,]*(?<=\d)|[\x{{3040}}-\x{{9FFF}}]|[%$€£¥°](?:(?<=\d ?.)|(?= ?\d))",
     ]
 )
