@@ -1,9 +1,12 @@
 """Order MinHash agrees as often as its definition says, and sees order and repetition."""
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from math import comb
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import cluttered, corpus, keyed_corpus, prose, words
@@ -27,6 +30,39 @@ def test_slots_agree_with_the_chance_of_drawing_a_common_pair_in_the_same_order(
     assert found == pytest.approx(chances, abs=0.05)
 
 
+def chained_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64``, in which each value's hash seeds the next."""
+    digest = 42
+    for value in values:
+        digest = xxhash.xxh64_intdigest(value, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def plain_tuples(text: str, scheme: OrderMinHash) -> list[list[int]]:
+    """For each slot, the hashes of its minimal numbered k-mers in the order of the text."""
+
+    def raw(number: int, size: int = 8) -> bytes:
+        return number.to_bytes(size, "little", signed=True)
+
+    units, seen, ring = [raw(chained_hash(word.encode())) for word in text.lower().split()], Counter(), []
+    for position in range(max(len(units) - scheme.k + 1, 1)):
+        kmer = chained_hash(*units[position : position + scheme.k]) >> 28 << 28
+        ring.append((chained_hash(raw(scheme.seed, 4), raw(kmer), raw(seen[kmer], 4)) >> 28 << 28, position))
+        seen[kmer] += 1
+    ring.sort()
+    firsts = (bisect_left(ring, ((slot << 64) // scheme.slots - 2**63,)) for slot in range(scheme.slots))
+    minimal = ([ring[(first + step) % len(ring)] for step in range(scheme.tuple_size)] for first in firsts)
+    return [[value for value, _ in sorted(own, key=lambda entry: entry[1])] for own in minimal]
+
+
+@pytest.mark.parametrize("scheme", [OrderMinHash(), OrderMinHash(k=2, tuple_size=3, slots=16, seed=7)])
+def test_signatures_are_those_of_a_plain_version(spark, scheme):
+    texts = ["", "One", "a b " * 90, prose(20, 1), prose(700, 2, "fr"), f"{prose(30, 3)} " * 5]
+    rows = small_table(spark, [(t, plain_tuples(t, scheme)) for t in texts], "text string, plain array<array<bigint>>")
+    both = rows.select(scheme.signature(rows.text), F.transform("plain", lambda kmers: F.hash(kmers)))
+    assert all(found == expected for found, expected in both.collect())
+
+
 def test_likeness_falls_as_edits_grow(spark):
     original = words(600, 1)
     edited = [" ".join("x" if at % gap == 7 else word for at, word in enumerate(original)) for gap in (600, 60, 20, 8)]

@@ -35,6 +35,24 @@ def test_a_long_text_has_the_same_n_grams_in_pieces(monkeypatch):
     np.testing.assert_allclose(next(SpectrumKernel().features([prose(300, 1, "ru")])), whole)
 
 
+def test_with_every_example_a_landmark_the_scores_are_those_of_a_dense_ridge_solve(spark):
+    rows = [(prose(4, seed, name)[:24], name) for name in SYLLABLES for seed in range(10)]
+    unseen, names = [prose(6, 100 + seed, name) for name in SYLLABLES for seed in range(5)], sorted(SYLLABLES)
+    known, new = (np.vstack(list(SpectrumKernel().features(texts))) for texts in ([row[0] for row in rows], unseen))
+    members = [[lang == name for name in names] for _, lang in rows]
+    outputs = new @ known.T @ np.linalg.solve(known @ known.T + 0.3 * np.eye(len(rows)), members)
+    # Texts this short are their own two excerpts, so each counts three times.
+    fitted = LanguageModel.fit(examples(spark, rows), landmarks=3 * len(rows), ridge=3 * 0.3)
+    _, languages, scores = zip(*tuples(identify_languages(corpus(spark, unseen), fitted)))
+    assert list(languages) == [names[at] for at in outputs.argmax(axis=1)]
+    np.testing.assert_allclose(scores, outputs.max(axis=1).clip(0, 1), atol=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    indifferent = LanguageModel(SpectrumKernel(), ("de", "en"), np.zeros((1 << SpectrumKernel().bits, 2), np.float32))
+    assert tuples(identify_languages(corpus(spark, ["any words"]), indifferent), "lang_pred") == [("de",)]
+
+
 def test_a_foreign_quotation_does_not_outweigh_a_long_text(spark, model):
     mixed = [f"{prose(300, 501, 'en')} {prose(100, 502, name)}" for name in SYLLABLES]
     assert tuples(identify_languages(corpus(spark, mixed), model), "lang_pred") == [("en",)] * len(mixed)

@@ -61,6 +61,10 @@ def test_the_cuts_are_the_cheapest_of_all(unpadded, steps):
     assert (found[0], found[-1]) == (0, places[-1]) and cost(found) == min(map(cost, choices))
 
 
+def test_of_equally_good_cuts_the_later_is_taken():
+    assert best_cuts([0, 4, 6, 8, 12], [0] * 5, window=10) == [0, 8, 12]
+
+
 def test_every_token_comes_back_in_order_from_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
     texts = {3 * seed: prose(seed % 90, seed) for seed in range(200)}

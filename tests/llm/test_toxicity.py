@@ -1,5 +1,6 @@
 """The abuse in these texts is made up for the tests."""
 
+import math
 import random
 import zlib
 
@@ -48,6 +49,20 @@ def test_counts_are_those_of_a_plain_search(sequence):
     assert [counts[term] for term in range(3)] == expected
 
 
+def test_scores_are_those_of_a_plain_sum_of_weights_over_the_length(spark):
+    pick, weights = random.Random(2), {"idiot": 30.0, "1D10TS": 30.0, "trash": 12.5, "trash can": 0, "tea": 0}
+    drawn = [pick.choices(list(weights), [1, 1, 1, 1, 20], k=length) for length in range(120)]
+    texts = [" ".join(phrases) for phrases in drawn]
+    evidence = [sum(map(weights.get, own)) / math.sqrt(len(text.split()) + 50) for own, text in zip(drawn, texts)]
+    found = tuples(score_toxicity(corpus(spark, texts), Lexicon({"idiot*": 30, "trash": 12.5}, ["trash can"], -9.0)))
+    assert [row[1] for row in found] == pytest.approx([1 / (1 + math.exp(9 - each)) for each in evidence])
+    assert [row[2] for row in found] == [each >= 9 for each in evidence]
+
+
+def test_a_score_of_exactly_a_half_counts_as_toxic(spark):
+    assert tuples(score_toxicity(corpus(spark, ["tea"]), Lexicon(bias=0.0)), "score", "predicted") == [(0.5, 1)]
+
+
 def test_odd_rows_and_length(spark):
     rows = [(1, None), (2, ""), *[(3, "you idiot")] * 2, (None, "moron"), (4, f"{prose(100_000, 1)} idiot")]
     scored = score_toxicity(cluttered(keyed_corpus(spark, rows)))

@@ -97,5 +97,6 @@ def fingerprint_documents(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()
     """``doc_id`` and ``signature`` for every row, repeated rows and rows without an id included.
 
     Equal texts get equal signatures, and so do all null, empty and blank ones. Texts of any length count in full.
+    An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     return spread(pick(docs, TEXTS)).select("doc_id", scheme.signature(F.col("text")).alias("signature"))

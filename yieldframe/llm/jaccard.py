@@ -86,6 +86,7 @@ class JaccardJoin:
 
         Texts of any length count in full. A null, empty or blank text has no shingles and links with nothing. Rows
         without an id are left out, and rows that share one count as a single document.
+        An empty table gives no rows. Other columns are ignored, whatever their names.
         """
         with scratch_tables(docs.sparkSession) as store:
             screened, classes, sets = self._prepare(docs, store)

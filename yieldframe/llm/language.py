@@ -135,7 +135,11 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row, repeated rows and rows without an id included."""
+    """``doc_id``, ``lang_pred`` and ``score`` for every row, repeated rows and rows without an id included.
+
+    Null, empty and long texts and ties are treated as in ``LanguageModel.prediction``.
+    An empty table gives no rows. Other columns are ignored, whatever their names.
+    """
     prediction = model.prediction(docs.sparkSession, F.col("text"))
     return spread(pick(docs, TEXTS)).select("doc_id", prediction.alias("found")).select("doc_id", "found.*")
 

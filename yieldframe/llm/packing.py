@@ -62,7 +62,7 @@ class Packer:
         ``offset`` there, and ``token_ids`` as little-endian 32-bit numbers. Sequence ids rise with ``doc_id`` but
         have gaps. A null or empty text is its end id alone, and a text of any length spans as many sequences as it
         needs. Of equally good cuts the later is taken. Rows without an id are left out, and rows that share one
-        count as a single document.
+        count as a single document. An empty table gives no rows. Other columns are ignored, whatever their names.
         """
         use_small_batches(docs.sparkSession)
         docs = one_row_per_id(pick(docs, TEXTS))

@@ -187,6 +187,7 @@ def find_personal_data(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFra
 
     Texts of any length are searched in full, and null and empty ones have no spans. Matches of one kind are the
     leftmost that do not overlap; one that its validator rejects is dropped, not shortened.
+    An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     return spread(pick(docs, TEXTS)).select("doc_id", scanner.spans(F.col("text")).alias("spans"))
 

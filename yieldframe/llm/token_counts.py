@@ -62,6 +62,7 @@ def count_section_tokens(
     to the ``first`` or ``last`` section that it touches, or by ``majority`` to the one with most of its characters,
     the earlier on a tie. A null or empty text is one section without tokens. Texts of any length are encoded whole,
     and repeated rows and rows without an id are counted like any other.
+    An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     rank = choose(RULES, rule, "rule")
     vocabulary = ship_vocabulary(divided.sparkSession, rank_file)

@@ -105,6 +105,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """``doc_id``, ``score``, ``predicted`` (1 from a score of 0.5), ``n_matches`` and ``n_words`` for every row.
 
     Repeated rows and rows without an id are scored like any other. Nothing is shuffled.
+    An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     assessed = spread(pick(docs, TEXTS)).select("doc_id", lexicon.assessment(F.col("text")).alias("found"))
     predicted = (F.col("found.score") >= 0.5).cast("int").alias("predicted")
