@@ -17,7 +17,7 @@ from yieldframe.functions.numeric import uniform
 from yieldframe.models.bins import VECTOR, FeatureBins
 from yieldframe.models.matrix import TRAIN, TrainingMatrix
 from yieldframe.models.regressors import Grown, Settings, YieldModel, grow
-from yieldframe.runtime import in_parallel, parallelism
+from yieldframe.runtime import in_parallel, materialize, parallelism
 
 T = TypeVar("T")
 
@@ -51,7 +51,7 @@ def training_tasks(rows: int) -> int:
 
 @dataclass(frozen=True)
 class Trainer:
-    """Fits models on the binned and cached training rows of a matrix.
+    """Fits models on the binned training rows of a matrix.
 
     All fits, whoever asks for them, queue for one ``budget`` of as many places as the cores can serve ``at_once``.
     Boosting is a long chain of short jobs and a forest a few long ones, so the chains start first, and under fair
@@ -68,7 +68,7 @@ class Trainer:
     @classmethod
     @contextmanager
     def on(cls, matrix: TrainingMatrix) -> Iterator["Trainer"]:
-        """Keep the training rows of a stored matrix cached for the length of the block.
+        """A trainer on a stored matrix. Fits that are still queued when the block ends are cancelled.
 
         Rows are dealt and ordered by their keys alone. The same settings thus draw the same rows for each tree on
         any number of cores, however the input files are laid out.
@@ -79,15 +79,14 @@ class Trainer:
             raise ValueError("There are no complete rows to train on.")
         bins, tasks = FeatureBins.fit(training, matrix.features, count), training_tasks(count)
         dealt = bins.with_vector(training).select(TARGET, "fold", "lot", VECTOR).repartition(tasks, "lot")
-        binned = dealt.sortWithinPartitions("lot").persist()
+        # Unlike a cache, a checkpoint keeps the plan above out of the thousands of tasks that read these rows.
+        binned = materialize(dealt.sortWithinPartitions("lot"))
         at_once = min(math.ceil(parallelism(rows) / tasks), MAX_FITS_AT_ONCE)
         budget = ThreadPoolExecutor(at_once)
         try:
-            binned.count()
             yield cls(matrix, rows.coalesce(tasks), bins, binned, budget, at_once)
         finally:
             budget.shutdown(cancel_futures=True)
-            binned.unpersist()
 
     def fit(self, settings: Settings) -> YieldModel:
         """Train on all training rows."""
