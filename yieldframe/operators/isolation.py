@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from yieldframe.domain import INPUTS, ROW_ID, SEED
 from yieldframe.functions.arrays import as_matrix, vector
 from yieldframe.functions.numeric import double, uniform
-from yieldframe.models.trees import TreeEnsemble, to_ensemble
+from yieldframe.models.trees import Block, TreeEnsemble, TreeModel, to_ensemble
 from yieldframe.operators.outliers import with_flags
 from yieldframe.operators.quantiles import column_quantiles
 from yieldframe.operators.sampling import ample_fraction
@@ -47,7 +47,9 @@ def with_anomaly_score(
         .where(F.col("lot") < ample_fraction(size, min(total, trees * size)))
     )
     forest = _grow_forest(lots, columns, size, trees, seed)
-    return spread(df).withColumn("anomaly_score", F.pow(2.0, -forest.prediction(point) / _expected_depth(size)))
+    model = TreeModel(forest.features, lambda: [Block.of(df.sparkSession, forest)])
+    depth = model.add_up(TreeEnsemble.predict, point)
+    return spread(df).withColumn("anomaly_score", F.pow(2.0, -depth / _expected_depth(size)))
 
 
 def _grow_forest(lots: DataFrame, columns: Sequence[str], size: int, trees: int, seed: int) -> TreeEnsemble:
