@@ -116,8 +116,8 @@ def test_without_edits_only_equal_lines_repeat(spark):
     line = "a line that is long enough to be near"
     found = repeated_lines(corpus(spark, [line, f"{line}!\n{line}"]), LineRules(max_edits=0))
     assert tuples(found) == [(1, 1, 0, 0, 0)]
-    with pytest.raises(ValueError, match="0 or 1"):
-        LineRules(max_edits=2)
+    with pytest.raises(ValueError, match="negative"):
+        LineRules(max_edits=-1)
 
 
 def test_a_variant_hashes_like_the_line_that_it_is():

@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or but for one word or character.
+"""Remove lines that repeat an earlier line of the corpus, exactly or but for a few words or characters.
 
 Two lines are one insertion, deletion or substitution apart only if their deletion neighbourhoods meet, that is, if
 deleting at most one unit from each gives the same variant (Bocek, Hunt and Stiller, 2007). Whole words are units,
@@ -8,12 +8,13 @@ Variants are emitted as hashes and joined, the edit distance of what meets is ve
 A line has as many variants as units, and nearly all of them meet nothing. So the join first runs with whole
 quarters of each line deleted, and units are deleted only in a quarter outside of which some other line is the
 same. That loses no pair. Each key is reduced to its earliest line, so no group is ever expanded into pairs.
+
+Larger bounds add a pass of ``edit_search`` for each further edit, on behalf of the lines that are still unmatched.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +25,34 @@ from pyspark.sql import functions as F
 
 from yieldframe.llm.batches import code_points, mix, offsets, ranges, slices, strings, use_small_batches
 from yieldframe.llm.documents import TEXTS, one_row_per_id, pick
+from yieldframe.llm.edit_search import CHARS, PLACE, WORDS, repeats_at, within_edits, word_codes, words_of
 from yieldframe.operators.joins import broadcast_if_small, lookup_join
 from yieldframe.runtime import Store, materialize, scratch_tables
 
 SEGMENTS = 4
-_CHARS, _WORDS = range(2)
 # Segments are laid out for lengths rounded down to a step per unit, so that lines of neighbouring lengths share them.
 LENGTH_STEPS = (8, 4)
 _UNCUT = -1
 _AROUND = " \t\r"
-_PLACE = "place struct<doc_id: bigint, line_no: int>"
 # A random number for every byte. Spaces and tabs have 0, so that sums of these do not depend on spacing.
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)) * ~np.isin(np.arange(256), list(b" \t"))
 
 
 @dataclass(frozen=True)
 class LineRules:
-    """Lines repeat if they are equal, or if both have ``min_near_chars`` and are ``max_edits`` (0 or 1) apart.
+    """Lines repeat if they are equal, or if both have ``min_near_chars`` and are at most ``max_edits`` apart.
 
-    An edit puts in, leaves out or replaces a character or a whole word. Words lie between spaces and tabs, however
-    many. An edited word must be shorter than the other words of its line together, or little would be repeated.
+    Edits put in, leave out or replace either characters or whole words. Words lie between spaces and tabs, however
+    many. A line's edited words must be shorter than its other words together, or little would be repeated. Every
+    line is screened with 8 to 16 keys for one edit, 360 more for a second and 2,160 more for a third.
     """
 
     max_edits: int = 1
     min_near_chars: int = 20
 
     def __post_init__(self) -> None:
-        if self.max_edits not in (0, 1):
-            raise ValueError("max_edits must be 0 or 1.")
+        if self.max_edits < 0:
+            raise ValueError("max_edits must not be negative.")
 
 
 def drop_repeated_lines(
@@ -87,7 +88,7 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
     """The lines that ``drop_repeated_lines`` removes, as ``doc_id`` and ``line_no`` (from 0).
 
     ``first_doc_id`` and ``first_line_no`` name the earliest equal line, with ``edits`` 0, or failing that the
-    earliest line one edit away.
+    earliest of the lines that are the fewest ``edits`` away.
     """
     return _repeats(one_row_per_id(pick(docs, TEXTS)), rules)
 
@@ -100,13 +101,9 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_AROUND))
 
 
-def _words_of(line: str) -> list[str]:
-    return [word for word in line.replace("\t", " ").split(" ") if word]
-
-
 def _repeats(docs: DataFrame, rules: LineRules) -> DataFrame:
     use_small_batches(docs.sparkSession)
-    schema = f"{_PLACE}, digest binary, keys array<array<bigint>>"
+    schema = f"{PLACE}, digest binary, keys array<array<bigint>>"
     with scratch_tables(docs.sparkSession) as store:
         marks = store(docs.select(*TEXTS).mapInArrow(partial(_marks, rules), schema))
         earliest = marks.groupBy("digest").agg(F.min(F.struct("place", "keys")).alias("line"), F.count("*"))
@@ -116,10 +113,21 @@ def _repeats(docs: DataFrame, rules: LineRules) -> DataFrame:
         repeats = exact.select("place", "first", F.lit(0).alias("edits"))
         if rules.max_edits:
             repeats = repeats.unionByName(_near_repeats(_suspects(docs, distinct, store), store))
+        for edits in range(2, rules.max_edits + 1):
+            repeats = store(repeats)
+            repeats = repeats.unionByName(repeats_at(store(_different_lines(docs, repeats, rules)), edits, store))
         flat = repeats.select("place.*", "first.*", "edits")
         return materialize(flat.toDF("doc_id", "line_no", "first_doc_id", "first_line_no", "edits"))
 
 
+def _different_lines(docs: DataFrame, repeats: DataFrame, rules: LineRules) -> DataFrame:
+    """The earliest of each line that is long enough to be near another, and whether it is still ``unmatched``."""
+    each = docs.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
+    lines = each.select(F.struct("doc_id", "line_no").alias("place"), _trimmed(F.col("line")).alias("line"))
+    judged = lines.where(F.length("line") >= max(rules.min_near_chars, 1)).join(repeats, "place", "left")
+    return judged.where(~F.col("edits").eqNullSafe(0)).select("place", "line", F.isnull("edits").alias("unmatched"))
+
+
 def _marks(rules: LineRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``place`` and ``digest`` of every line that is not blank and, by unit, the ``keys`` of its segments."""
     for part in slices(batches):
@@ -160,9 +168,9 @@ def _segment_keys(lines: Sequence[bytes], min_chars: float) -> pa.Array:
     opens_word[bounds] = True
     # The bytes at which characters start, followed by those at which words do.
     by_unit = np.flatnonzero(data & 0xC0 != 0x80), np.flatnonzero(opens_word)
-    edges = np.column_stack([np.searchsorted(starts, bounds) for starts in by_unit]) + [0, len(by_unit[_CHARS])]
+    edges = np.column_stack([np.searchsorted(starts, bounds) for starts in by_unit]) + [0, len(by_unit[CHARS])]
     starts, lengths = np.concatenate(by_unit), np.diff(edges, axis=0)
-    counts = (SEGMENTS * (1 + (lengths % LENGTH_STEPS == 0)) * (lengths[:, [_CHARS]] >= min_chars)).ravel()
+    counts = (SEGMENTS * (1 + (lengths % LENGTH_STEPS == 0)) * (lengths[:, [CHARS]] >= min_chars)).ravel()
     steps = np.broadcast_to(LENGTH_STEPS, lengths.shape)
     step, first, end = (values.ravel().repeat(counts) for values in (steps, edges[:-1], edges[1:]))
     rounded, before, after = _segment(step, end - first, ranges(0 * counts, counts))
@@ -193,7 +201,7 @@ def _near_repeats(suspects: DataFrame, store: Store) -> DataFrame:
     Among the lines that meet in a variant, those cut at the same position differ by a substitution, and the uncut
     one differs from all others by a deletion. Lines cut at different positions need not be compared.
     """
-    variants = store(suspects.mapInArrow(_variants, f"{_PLACE}, variant bigint, cut int"))
+    variants = store(suspects.mapInArrow(_variants, f"{PLACE}, variant bigint, cut int"))
     shared = store(variants.groupBy("variant").count().where(F.col("count") > 1).select("variant"))
     met = store(variants.join(broadcast_if_small(shared, shared.count()), "variant", "left_semi"))
     uncut = F.col("cut") == _UNCUT
@@ -206,28 +214,16 @@ def _near_repeats(suspects: DataFrame, store: Store) -> DataFrame:
     pairs = offered.select("place", first.alias("first")).where(F.col("first") < F.col("place")).distinct()
     texts = suspects.select("place", "line")
     compared = lookup_join(lookup_join(pairs, texts, ["place"]), texts.toDF("first", "first_line"), ["first"])
-    verified = compared.where(F.arrow_udf(_one_edit_apart, "boolean")("line", "first_line"))
+    verified = compared.where(within_edits(F.col("line"), F.col("first_line"), 1))
     return verified.groupBy("place").agg(F.min("first").alias("first"), F.lit(1).alias("edits"))
 
 
-def _one_edit_apart(lines: pa.Array, others: pa.Array) -> pa.Array:
-    """Checked in linear time. Spark's ``levenshtein`` is quadratic in the length of a line, even with a threshold."""
-
-    def check(*pair: Sequence[str]) -> bool:
-        short, long = sorted(pair, key=len)
-        same = len(commonprefix(pair))
-        return short[same + (len(short) == len(long)) :] == long[same + 1 :]
-
-    pairs = zip(strings(lines), strings(others))
-    return pa.array((check(*pair) or check(*map(_words_of, pair)) for pair in pairs), pa.bool_())
-
-
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "line"):
         rows, hashes, cuts = [], [], []
         for row, (line, segments) in enumerate(zip(strings(part["line"]), part["segments"].to_pylist())):
             for unit in {own for own, _ in segments}:
-                variants, allowed = _word_neighbourhood(line) if unit == _WORDS else (neighbourhood(line), True)
+                variants, allowed = _word_neighbourhood(line) if unit == WORDS else (neighbourhood(line), True)
                 wanted = np.zeros(len(variants), bool)
                 wanted[0] = True
                 for number in (number for own, number in segments if own == unit):
@@ -250,10 +246,9 @@ def neighbourhood(line: str) -> np.ndarray:
 
 def _word_neighbourhood(line: str) -> tuple[np.ndarray, np.ndarray]:
     """The hash of a line's words, then that without each of them, and which of those keep most of the line."""
-    words = _words_of(line)
-    codes = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in words], np.uint64)
+    words = words_of(line)
     lost = np.array([0, *map(len, words)])
-    return _deletion_hashes(codes), 2 * lost < lost.sum()
+    return _deletion_hashes(word_codes(words)), 2 * lost < lost.sum()
 
 
 def _deletion_hashes(codes: np.ndarray) -> np.ndarray:
