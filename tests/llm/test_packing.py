@@ -107,14 +107,23 @@ def test_a_remainder_is_split_into_lengths_that_need_no_padding(spark):
         Packer(WORD_BPE, end_id=2, window=256, unpadded=(512,))
 
 
-def test_ranges_hold_like_amounts_of_text_wherever_the_ids_lie(spark, monkeypatch):
+def test_ranges_hold_like_amounts_of_text_wherever_the_ids_lie(spark):
     docs = keyed_corpus(spark, [(n if n % 10 else 2**60 + n, "x" * (1000 if n < 500 else 36)) for n in range(5000)])
-    fitted = IdRanges.fit(docs, 100_000)
-    sizes = docs.groupBy(fitted.number(docs.doc_id)).agg(F.min("doc_id"), F.sum(F.length("text") + ranges.ROW_BYTES))
-    assert [row[:2] for row in tuples(sizes)] == list(enumerate(fitted.starts))
-    assert 8 <= len(fitted) <= 12 and max(row[2] for row in tuples(sizes)) < 170_000
-    monkeypatch.setattr(ranges, "MAX_RANGES", 3)
-    assert len(IdRanges.fit(docs, 100)) <= 4
+    cut = IdRanges.of(docs, 100_000)
+    sizes = tuples(cut.docs.groupBy("range").agg(F.min("doc_id"), F.sum(F.length("text") + ranges.ROW_BYTES)))
+    starts = [doc_id for (doc_id,) in tuples(cut.docs.where("opens_range"), "doc_id")]
+    assert [row[:2] for row in sizes] == list(enumerate(starts))
+    assert 8 <= cut.count == len(starts) <= 12 and max(row[2] for row in sizes) < 170_000
+
+
+def test_ranges_too_many_to_list_keep_their_size_and_their_pieces(spark, monkeypatch):
+    docs = keyed_corpus(spark, [(3 * n - 40, prose(3000 if n == 70 else n % 30, n) if n else None) for n in range(200)])
+    packer = Packer(WORD_BPE, end_id=2, window=128, range_bytes=8000)
+    listed, pieces = IdRanges.of(docs, 1000), tuples(packer.pieces(docs))
+    monkeypatch.setattr(ranges, "MAX_LISTED_RANGES", 3)
+    joined = IdRanges.of(docs, 1000)
+    assert joined.count == listed.count > 20 and tuples(joined.docs) == tuples(listed.docs)
+    assert tuples(packer.pieces(docs)) == pieces
 
 
 def test_the_sample_documents_need_little_padding(spark, small_data):

@@ -65,8 +65,7 @@ class Packer:
         count as a single document. An empty table gives no rows. Other columns are ignored, whatever their names.
         """
         use_small_batches(docs.sparkSession)
-        docs = one_row_per_id(pick(docs, TEXTS))
-        ranges = IdRanges.fit(docs, self.range_bytes)
+        ranges = IdRanges.of(one_row_per_id(pick(docs, TEXTS)), self.range_bytes)
         vocabulary = ship_vocabulary(docs.sparkSession, self.tokenizer_file)
 
         def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +80,7 @@ class Packer:
                 yield _as_pieces(block["doc_id"].to_numpy(), ids, bounds, cuts, first_sequence)
                 packed += len(cuts) - 1
 
-        dealt = docs.withColumn("range", ranges.number(F.col("doc_id"))).repartitionById(len(ranges), "range")
+        dealt = ranges.docs.select(*TEXTS, "range").repartitionById(ranges.count, "range")
         return dealt.sortWithinPartitions("doc_id").mapInArrow(pack_range, _PIECES)
 
     def _candidates(self, closing: np.ndarray, bounds: np.ndarray) -> tuple[list[int], list[int]]:

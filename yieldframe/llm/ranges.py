@@ -1,14 +1,21 @@
-"""Cut a corpus into runs of consecutive ids that hold about the same amount of text."""
+"""Cut a corpus into runs of consecutive ids that hold about the same amount of text.
+
+Spark's range partitioner balances rows rather than bytes and draws other bounds in every run. These bounds depend on
+the data alone, so a rerun, or a task that is retried, sees the same documents together.
+"""
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.llm.expressions import count_below
-from yieldframe.runtime import scratch_tables
+from yieldframe.operators.ordering import OrderedGroups, with_position
+from yieldframe.runtime import Store, scratch_tables, store
 
-MAX_RANGES = 50_000
+# Up to this many bounds travel in the plan. Beyond that they stay in a table, and the ranges are the same.
+MAX_LISTED_RANGES = 50_000
 # A row costs a task this much even if its text is empty.
 ROW_BYTES = 64
 MARKS_PER_RANGE = 32
@@ -16,47 +23,52 @@ MARKS_PER_RANGE = 32
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Ranges of ``doc_id``, each named by the lowest id in it.
-
-    Spark's range partitioner balances rows rather than bytes and draws other bounds in every run. These bounds
-    depend on the data alone, so a rerun, or a task that is retried, sees the same documents together.
-    """
+    """``docs`` with their ``range``, one of ``count`` numbered from 0, and whether their id ``opens_range``."""
 
-    starts: tuple[int, ...]
+    docs: DataFrame
+    count: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, range_bytes: int) -> "IdRanges":
-        """Ranges of about ``range_bytes`` of text; larger ones if there would be more than ``MAX_RANGES``.
+    def of(cls, docs: DataFrame, range_bytes: int) -> "IdRanges":
+        """Ranges of about ``range_bytes`` of text beside their first document, however many that takes.
 
-        Each document gets a share of marks in proportion to its size, rounded by the hash of its id. Only the
-        marked ids are collected, and a range begins after every ``MARKS_PER_RANGE`` marks.
+        Each document gets a share of marks in proportion to its size, rounded by the hash of its id. With the marks
+        in the order of the ids, a range opens at the lowest id and after every ``MARKS_PER_RANGE`` marks. The ids
+        must be a key. An empty table is one empty range.
         """
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
-        with scratch_tables(docs.sparkSession) as store:
-            sizes = store(docs.select("doc_id", size.alias("size")))
-            total, lowest = sizes.agg(F.sum("size"), F.min("doc_id")).first()
-            if not total or total <= range_bytes:
-                return cls((lowest or 0,))
-            mark_bytes = max(range_bytes, total / MAX_RANGES) / MARKS_PER_RANGE
-            rounding = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-            marks = sizes.select("doc_id", F.floor(F.col("size") / mark_bytes + rounding).alias("marks"))
-            marked = marks.where(F.col("marks") > 0).toArrow().sort_by("doc_id")
-        starts, filled = [lowest], 0
-        for doc_id, count in zip(marked["doc_id"].to_numpy(), marked["marks"].to_numpy()):
-            if filled >= MARKS_PER_RANGE:
-                starts.append(int(doc_id))
-                filled = 0
-            filled += count
-        return cls(tuple(starts))
-
-    def __len__(self) -> int:
-        return len(self.starts)
-
-    def start_array(self) -> Column:
-        """The lowest id of every range, as one constant."""
-        return F.split(F.lit(",".join(map(str, self.starts))), ",").cast("array<bigint>")
-
-    def number(self, doc_id: Column) -> Column:
-        """The range, counted from 0, of a document of the fitted corpus."""
-        ends = ",".join(str(start - 1) for start in (*self.starts[1:], 2**63))
-        return count_below(F.split(F.lit(ends), ",").cast("array<bigint>"), doc_id)
+        rounding = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+        share = F.floor(size * MARKS_PER_RANGE / range_bytes + rounding)
+        with scratch_tables(docs.sparkSession) as scratch:
+            marks = scratch(docs.select("doc_id", share.alias("marks")))
+            total, lowest = marks.agg(F.zeroifnull(F.sum("marks")), F.zeroifnull(F.min("doc_id"))).first()
+            if total <= MAX_LISTED_RANGES * MARKS_PER_RANGE:
+                return cls(*_by_search(docs, marks, lowest))
+            return cls(*_by_join(docs, marks, lowest, scratch))
+
+
+def _by_search(docs: DataFrame, marks: DataFrame, lowest: int) -> tuple[DataFrame, int]:
+    """Collect the marked ids, and look each document up in the list of bounds. No text is shuffled."""
+    marked = marks.where(F.col("marks") > 0).toArrow().sort_by("doc_id")
+    owners = marked["doc_id"].to_numpy().repeat(marked["marks"].to_numpy())
+    starts = np.union1d([lowest], owners[MARKS_PER_RANGE::MARKS_PER_RANGE])
+    number = count_below(_constant(np.append(starts[1:] - 1, 2**63 - 1)), F.col("doc_id"))
+    opens = _constant(starts)[F.col("range")] == F.col("doc_id")
+    return docs.withColumn("range", number).withColumn("opens_range", opens), len(starts)
+
+
+def _by_join(docs: DataFrame, marks: DataFrame, lowest: int, scratch: Store) -> tuple[DataFrame, int]:
+    """Number the marks and the bounds in Spark, carry each bound's number on to the ids after it, and join by id."""
+    marked = marks.where(F.col("marks") > 0)
+    each = scratch(marked.select("doc_id", F.explode(F.sequence(F.lit(1), "marks")).alias("mark")))
+    opening = with_position(each, [], ["doc_id", "mark"], "position").where(F.col("position") % MARKS_PER_RANGE == 0)
+    start = F.when(F.col("position") == 0, lowest).otherwise(F.col("doc_id"))
+    starts = scratch(opening.select(start.alias("doc_id")).distinct())
+    ids = marks.join(with_position(starts, [], ["doc_id"], "range"), "doc_id", "left")
+    flagged = scratch(ids.select("doc_id", F.col("range").cast("int"), F.isnotnull("range").alias("opens_range")))
+    numbered = store(OrderedGroups.of(flagged, [], ["doc_id"]).carried(["range"]).result())
+    return docs.join(numbered, "doc_id"), starts.count()
+
+
+def _constant(ids: np.ndarray) -> Column:
+    return F.split(F.lit(",".join(map(str, ids))), ",").cast("array<bigint>")
