@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections import Counter
 from math import comb
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -44,18 +45,22 @@ def plain_tuples(text: str, scheme: OrderMinHash) -> list[list[int]]:
     def raw(number: int, size: int = 8) -> bytes:
         return number.to_bytes(size, "little", signed=True)
 
-    units, seen, ring = [raw(chained_hash(word.encode())) for word in text.lower().split()], Counter(), []
+    units, seen, numbered = [raw(chained_hash(word.encode())) for word in text.lower().split()], Counter(), []
     for position in range(max(len(units) - scheme.k + 1, 1)):
         kmer = chained_hash(*units[position : position + scheme.k]) >> 28 << 28
-        ring.append((chained_hash(raw(scheme.seed, 4), raw(kmer), raw(seen[kmer], 4)) >> 28 << 28, position))
+        numbered.append(chained_hash(raw(scheme.seed, 4), raw(kmer), raw(seen[kmer], 4)) >> 28 << 28)
         seen[kmer] += 1
-    ring.sort()
-    firsts = (bisect_left(ring, ((slot << 64) // scheme.slots - 2**63,)) for slot in range(scheme.slots))
-    minimal = ([ring[(first + step) % len(ring)] for step in range(scheme.tuple_size)] for first in firsts)
-    return [[value for value, _ in sorted(own, key=lambda entry: entry[1])] for own in minimal]
+    found = []
+    for number in range(scheme.rings):
+        ring = sorted((chained_hash(raw(number, 4), raw(kmer)) >> 28 << 28, at) for at, kmer in enumerate(numbered))
+        for slot in range(number, scheme.slots, scheme.rings):
+            first = bisect_left(ring, ((slot << 64) // scheme.slots - 2**63,))
+            minimal = [ring[(first + step) % len(ring)] for step in range(scheme.tuple_size)]
+            found.append([value for value, _ in sorted(minimal, key=lambda entry: entry[1])])
+    return found
 
 
-@pytest.mark.parametrize("scheme", [OrderMinHash(), OrderMinHash(k=2, tuple_size=3, slots=16, seed=7)])
+@pytest.mark.parametrize("scheme", [OrderMinHash(), OrderMinHash(k=2, tuple_size=3, slots=16, seed=7, rings=5)])
 def test_signatures_are_those_of_a_plain_version(spark, scheme):
     texts = ["", "One", "a b " * 90, prose(20, 1), prose(700, 2, "fr"), f"{prose(30, 3)} " * 5]
     rows = small_table(spark, [(t, plain_tuples(t, scheme)) for t in texts], "text string, plain array<array<bigint>>")
@@ -63,6 +68,18 @@ def test_signatures_are_those_of_a_plain_version(spark, scheme):
     assert all(found == expected for found, expected in both.collect())
 
 
+def test_more_rings_make_the_likeness_of_short_texts_as_steady_as_independent_slots_do(spark):
+    def text(doc: int, ending: str) -> str:
+        return " ".join(f"{ending * (at >= 16)}{doc}-{at}" for at in range(20))
+
+    pairs = small_table(spark, [(text(doc, "a"), text(doc, "b")) for doc in range(150)], "text string, other string")
+    near = (likeness(*map(OrderMinHash(rings=rings).signature, (pairs.text, pairs.other))) for rings in (1, 4, 100))
+    found, chance = np.array(pairs.select(*near).collect()), comb(12, 2) / comb(20, 2)
+    one, four, independent = found.std(axis=0)
+    assert found.mean(axis=0) == pytest.approx(chance, abs=0.04) and one > 1.5 * four
+    assert independent == pytest.approx((chance * (1 - chance) / 64) ** 0.5, rel=0.2)
+
+
 def test_likeness_falls_as_edits_grow(spark):
     original = words(600, 1)
     edited = [" ".join("x" if at % gap == 7 else word for at, word in enumerate(original)) for gap in (600, 60, 20, 8)]

@@ -4,11 +4,13 @@ A plain MinHash sees a text as a bag, so a shuffled or repeated text looks like
 numbered by its occurrence, each slot of the signature selects a few minimal ones, and these are hashed in the order
 in which the text has them. Two signatures then agree in more slots the smaller the edit distance is.
 
-The slots order the k-mers by rotations of one hash: the minimal k-mers of a slot are those that follow the slot's
-anchor on the ring of hash values. One sort per text thus serves every slot, and no slot of a short text is empty.
+The slots are dealt among several independent hashes. Those that share a hash order the k-mers by rotations of it: the
+minimal k-mers of a slot are those that follow the slot's anchor on the ring of hash values. One sort per ring thus
+serves all its slots, and no slot of a short text is empty.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,9 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 class OrderMinHash:
     """Signatures of ``slots`` hashes, each over ``tuple_size`` k-mers of ``k`` lower-cased units.
 
-    ``separator`` is the regular expression between units; the empty one makes them characters.
+    ``separator`` is the regular expression between units; the empty one makes them characters. A ring has only as
+    many different tuples as the text has k-mers, so short texts gain from more ``rings``; with as many as there are
+    slots, all slots are independent.
     """
 
     k: int = 5
@@ -34,23 +38,24 @@ class OrderMinHash:
     slots: int = 64
     separator: str = r"\s+"
     seed: int = 1
+    rings: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.k, self.tuple_size, self.slots) < 1:
-            raise ValueError("k, tuple_size and slots must be at least 1.")
+        if min(self.k, self.tuple_size, self.slots, self.rings) < 1:
+            raise ValueError("k, tuple_size, slots and rings must be at least 1.")
 
     def signature(self, text: Column) -> Column:
         """The signature of a whole text. One of fewer than ``k`` units is a single k-mer; null counts as empty."""
         units = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), self.separator), "")
         kmers = let(F.transform(units, lambda unit: F.xxhash64(unit)), self._kmers)
-        return let(self._ring(kmers), self._tuples)
+        return let(self._numbered(kmers), self._slots)
 
     def _kmers(self, units: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(units) - (self.k - 1), F.lit(1)))
         return F.transform(starts, lambda start: F.xxhash64(F.slice(units, start, self.k)))
 
-    def _ring(self, kmers: Column) -> Column:
-        """The hash of each k-mer with its occurrence number, in ascending order, each followed by its position."""
+    def _numbered(self, kmers: Column) -> Column:
+        """The hash of each k-mer with its occurrence number, followed by its position."""
 
         def rehash(grouped: Column) -> Column:
             def numbered(entry: Column, index: Column) -> Column:
@@ -58,13 +63,23 @@ class OrderMinHash:
                 occurrence = F.when(F.get(grouped, index - 1) >= kmer, index - count_below(grouped, kmer)).otherwise(0)
                 return _pack(F.xxhash64(F.lit(self.seed), kmer, occurrence), entry.bitwiseAND(_POSITION_MASK))
 
-            return F.sort_array(F.transform(grouped, numbered))
+            return F.transform(grouped, numbered)
 
         return let(F.sort_array(F.transform(kmers, _pack)), rehash)
 
-    def _tuples(self, ring: Column) -> Column:
-        anchors = F.lit([(slot << 64) // self.slots - (1 << 63) for slot in range(self.slots)]).cast("array<bigint>")
+    def _slots(self, numbered: Column) -> Column:
+        anchors = [(slot << 64) // self.slots - (1 << 63) for slot in range(self.slots)]
+        by_ring = F.lit([anchors[ring :: self.rings] for ring in range(min(self.rings, self.slots))])
 
+        def slots_of(own: Column, ring: Column) -> Column:
+            def rehashed(entry: Column) -> Column:
+                return _pack(F.xxhash64(ring, entry.bitwiseAND(~_POSITION_MASK)), entry.bitwiseAND(_POSITION_MASK))
+
+            return let(F.sort_array(F.transform(numbered, rehashed)), partial(self._tuples, own))
+
+        return F.flatten(F.transform(by_ring.cast("array<array<bigint>>"), slots_of))
+
+    def _tuples(self, anchors: Column, ring: Column) -> Column:
         def hash_from(first: Column) -> Column:
             minimal = F.array(*(ring[(first + step) % F.size(ring)] for step in range(self.tuple_size)))
             in_text_order = F.sort_array(F.transform(minimal, _position_first))
