@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import cluttered, corpus, keyed_corpus, prose, words
 from tests.support import tuples
 from tests.test_plans import plan_of
+from yieldframe.llm import fingerprints
 from yieldframe.llm.expressions import count_below
-from yieldframe.llm.fingerprints import OrderMinHash, as_text, fingerprint_documents, likeness
+from yieldframe.llm.fingerprints import RING_BITS, RINGS, OrderMinHash, as_text, fingerprint_documents, likeness
 from yieldframe.runtime import small_table
 
 
@@ -31,12 +32,16 @@ def test_slots_agree_with_the_chance_of_drawing_a_common_pair_in_the_same_order(
     assert found == pytest.approx(chances, abs=0.05)
 
 
+def signed(number: int) -> int:
+    return (number + 2**63) % 2**64 - 2**63
+
+
 def chained_hash(*values: bytes) -> int:
     """Spark's ``xxhash64``, in which each value's hash seeds the next."""
     digest = 42
     for value in values:
         digest = xxhash.xxh64_intdigest(value, digest)
-    return digest - (digest >> 63 << 64)
+    return signed(digest)
 
 
 def plain_tuples(text: str, scheme: OrderMinHash) -> list[list[int]]:
@@ -46,21 +51,23 @@ def plain_tuples(text: str, scheme: OrderMinHash) -> list[list[int]]:
         return number.to_bytes(size, "little", signed=True)
 
     units, seen, numbered = [raw(chained_hash(word.encode())) for word in text.lower().split()], Counter(), []
-    for position in range(max(len(units) - scheme.k + 1, 1)):
-        kmer = chained_hash(*units[position : position + scheme.k]) >> 28 << 28
-        numbered.append(chained_hash(raw(scheme.seed, 4), raw(kmer), raw(seen[kmer], 4)) >> 28 << 28)
+    starts = range(max(len(units) - scheme.k + 1, 1))
+    kmers = [chained_hash(raw(scheme.seed, 4), *units[start : start + scheme.k]) for start in starts]
+    for kmer in (whole >> 28 << 28 for whole in kmers):
+        numbered.append(chained_hash(raw(kmer), raw(seen[kmer], 4)) >> 28 << 28 if seen[kmer] else kmer)
         seen[kmer] += 1
     found = []
-    for number in range(scheme.rings):
-        ring = sorted((chained_hash(raw(number, 4), raw(kmer)) >> 28 << 28, at) for at, kmer in enumerate(numbered))
-        for slot in range(number, scheme.slots, scheme.rings):
+    for number in range(RINGS):
+        skipped = number * RING_BITS
+        ring = sorted((signed(kmer << skipped), position) for position, kmer in enumerate(numbered))
+        for slot in range(number, scheme.slots, RINGS):
             first = bisect_left(ring, ((slot << 64) // scheme.slots - 2**63,))
-            minimal = [ring[(first + step) % len(ring)] for step in range(scheme.tuple_size)]
-            found.append([value for value, _ in sorted(minimal, key=lambda entry: entry[1])])
+            positions = sorted(ring[(first + step) % len(ring)][1] for step in range(scheme.tuple_size))
+            found.append([signed(numbered[at] % 2 ** (64 - skipped) ^ kmers[at]) for at in positions])
     return found
 
 
-@pytest.mark.parametrize("scheme", [OrderMinHash(), OrderMinHash(k=2, tuple_size=3, slots=16, seed=7, rings=5)])
+@pytest.mark.parametrize("scheme", [OrderMinHash(), OrderMinHash(k=2, tuple_size=3, slots=15, seed=7)])
 def test_signatures_are_those_of_a_plain_version(spark, scheme):
     texts = ["", "One", "a b " * 90, prose(20, 1), prose(700, 2, "fr"), f"{prose(30, 3)} " * 5]
     rows = small_table(spark, [(t, plain_tuples(t, scheme)) for t in texts], "text string, plain array<array<bigint>>")
@@ -68,16 +75,18 @@ def test_signatures_are_those_of_a_plain_version(spark, scheme):
     assert all(found == expected for found, expected in both.collect())
 
 
-def test_more_rings_make_the_likeness_of_short_texts_as_steady_as_independent_slots_do(spark):
+def test_the_rings_make_the_likeness_of_short_texts_nearly_as_steady_as_independent_slots(spark, monkeypatch):
     def text(doc: int, ending: str) -> str:
         return " ".join(f"{ending * (at >= 16)}{doc}-{at}" for at in range(20))
 
-    pairs = small_table(spark, [(text(doc, "a"), text(doc, "b")) for doc in range(150)], "text string, other string")
-    near = (likeness(*map(OrderMinHash(rings=rings).signature, (pairs.text, pairs.other))) for rings in (1, 4, 100))
-    found, chance = np.array(pairs.select(*near).collect()), comb(12, 2) / comb(20, 2)
-    one, four, independent = found.std(axis=0)
-    assert found.mean(axis=0) == pytest.approx(chance, abs=0.04) and one > 1.5 * four
-    assert independent == pytest.approx((chance * (1 - chance) / 64) ** 0.5, rel=0.2)
+    def measured(rings: int) -> np.ndarray:
+        monkeypatch.setattr(fingerprints, "RINGS", rings)
+        return np.array(pairs.select(likeness(*map(OrderMinHash().signature, (pairs.text, pairs.other)))).collect())
+
+    pairs = small_table(spark, [(text(doc, "a"), text(doc, "b")) for doc in range(400)], "text string, other string")
+    one, several, chance = measured(1), measured(RINGS), comb(12, 2) / comb(20, 2)
+    assert [one.mean(), several.mean()] == pytest.approx([chance] * 2, abs=0.03) and one.std() > 1.5 * several.std()
+    assert several.std() < 1.5 * (chance * (1 - chance) / OrderMinHash().slots) ** 0.5
 
 
 def test_likeness_falls_as_edits_grow(spark):
@@ -95,12 +104,12 @@ def test_repeats_are_numbered_and_characters_can_be_the_units(spark):
 def test_odd_rows(spark):
     long = prose(100_000, 1)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one"), (4, "one"), (None, "One "), (5, long), (6, long[:-200_000])]
-    signed = fingerprint_documents(cluttered(keyed_corpus(spark, rows)))
-    found = tuples(signed.select("doc_id", as_text(F.col("signature"))))
+    printed = fingerprint_documents(cluttered(keyed_corpus(spark, rows)))
+    found = tuples(printed.select("doc_id", as_text(F.col("signature"))))
     prints = dict(found)
     assert len(found) == len(rows) and all(re.fullmatch("[0-9a-f]{512}", each) for each in prints.values())
     assert prints[1] == prints[2] == prints[3] != prints[4] == prints[None] and prints[5] != prints[6]
-    assert not re.search("Python|Arrow|Pandas", plan_of(signed))
+    assert not re.search("Python|Arrow|Pandas", plan_of(printed))
     assert fingerprint_documents(corpus(spark, [])).isEmpty()
 
 

@@ -4,9 +4,9 @@ A plain MinHash sees a text as a bag, so a shuffled or repeated text looks like
 numbered by its occurrence, each slot of the signature selects a few minimal ones, and these are hashed in the order
 in which the text has them. Two signatures then agree in more slots the smaller the edit distance is.
 
-The slots are dealt among several independent hashes. Those that share a hash order the k-mers by rotations of it: the
-minimal k-mers of a slot are those that follow the slot's anchor on the ring of hash values. One sort per ring thus
-serves all its slots, and no slot of a short text is empty.
+The slots are dealt among several rings, each of which orders the k-mers by other leading bits of their hash. The
+minimal k-mers of a slot are those that follow the slot's anchor on its ring. One sort per ring thus serves all its
+slots, and no slot of a short text is empty. A single ring would give such a text the same few tuples again and again.
 """
 
 from dataclasses import dataclass
@@ -22,15 +22,15 @@ from yieldframe.runtime import spread
 # A hash and a position share one bigint, so that arrays sort as plain numbers.
 _POSITION_BITS, _HASH_BITS = 28, 36
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
+# Each ring reads the hash from so many bits further on than the ring before it.
+RINGS, RING_BITS = 4, 4
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """Signatures of ``slots`` hashes, each over ``tuple_size`` k-mers of ``k`` lower-cased units.
 
-    ``separator`` is the regular expression between units; the empty one makes them characters. A ring has only as
-    many different tuples as the text has k-mers, so short texts gain from more ``rings``; with as many as there are
-    slots, all slots are independent.
+    ``separator`` is the regular expression between units; the empty one makes them characters.
     """
 
     k: int = 5
@@ -38,54 +38,56 @@ class OrderMinHash:
     slots: int = 64
     separator: str = r"\s+"
     seed: int = 1
-    rings: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.k, self.tuple_size, self.slots, self.rings) < 1:
-            raise ValueError("k, tuple_size, slots and rings must be at least 1.")
+        if min(self.k, self.tuple_size, self.slots) < 1:
+            raise ValueError("k, tuple_size and slots must be at least 1.")
 
     def signature(self, text: Column) -> Column:
         """The signature of a whole text. One of fewer than ``k`` units is a single k-mer; null counts as empty."""
         units = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), self.separator), "")
         kmers = let(F.transform(units, lambda unit: F.xxhash64(unit)), self._kmers)
-        return let(self._numbered(kmers), self._slots)
+        return let(kmers, lambda in_order: let(_numbered(in_order), partial(self._slots, in_order)))
 
     def _kmers(self, units: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(units) - (self.k - 1), F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(units, start, self.k)))
+        return F.transform(starts, lambda start: F.xxhash64(F.lit(self.seed), F.slice(units, start, self.k)))
 
-    def _numbered(self, kmers: Column) -> Column:
-        """The hash of each k-mer with its occurrence number, followed by its position."""
+    def _slots(self, kmers: Column, numbered: Column) -> Column:
+        def of_ring(number: int) -> Column:
+            read = F.transform(numbered, lambda entry: F.shiftleft(entry, number * RING_BITS)) if number else numbered
+            return let(F.sort_array(read), partial(self._tuples, kmers, number))
 
-        def rehash(grouped: Column) -> Column:
-            def numbered(entry: Column, index: Column) -> Column:
-                kmer = entry.bitwiseAND(~_POSITION_MASK)
-                occurrence = F.when(F.get(grouped, index - 1) >= kmer, index - count_below(grouped, kmer)).otherwise(0)
-                return _pack(F.xxhash64(F.lit(self.seed), kmer, occurrence), entry.bitwiseAND(_POSITION_MASK))
+        return F.concat(*map(of_ring, range(min(RINGS, self.slots))))
 
-            return F.transform(grouped, numbered)
+    def _tuples(self, kmers: Column, number: int, ring: Column) -> Column:
+        own = range(number, self.slots, RINGS)
+        anchors = F.lit([(slot << 64) // self.slots - (1 << 63) for slot in own]).cast("array<bigint>")
 
-        return let(F.sort_array(F.transform(kmers, _pack)), rehash)
+        def identity(entry: Column) -> Column:
+            """The bits that the ring has kept tell occurrences apart, and the whole hash tells k-mers apart."""
+            return F.shiftleft(entry, _POSITION_BITS).bitwiseXOR(kmers[F.shiftrightunsigned(entry, _HASH_BITS)])
 
-    def _slots(self, numbered: Column) -> Column:
-        anchors = [(slot << 64) // self.slots - (1 << 63) for slot in range(self.slots)]
-        by_ring = F.lit([anchors[ring :: self.rings] for ring in range(min(self.rings, self.slots))])
+        def hash_from(first: Column) -> Column:
+            following = (ring[(first + step) % F.size(ring)] for step in range(self.tuple_size))
+            minimal = F.array(*(F.shiftrightunsigned(entry, number * RING_BITS) for entry in following))
+            return F.hash(F.transform(F.sort_array(F.transform(minimal, _position_first)), identity))
 
-        def slots_of(own: Column, ring: Column) -> Column:
-            def rehashed(entry: Column) -> Column:
-                return _pack(F.xxhash64(ring, entry.bitwiseAND(~_POSITION_MASK)), entry.bitwiseAND(_POSITION_MASK))
+        return F.transform(F.transform(anchors, lambda anchor: count_below(ring, anchor)), hash_from)
 
-            return let(F.sort_array(F.transform(numbered, rehashed)), partial(self._tuples, own))
 
-        return F.flatten(F.transform(by_ring.cast("array<array<bigint>>"), slots_of))
+def _numbered(kmers: Column) -> Column:
+    """Each k-mer's hash, followed by its position. A repeat is hashed again with its occurrence number."""
 
-    def _tuples(self, anchors: Column, ring: Column) -> Column:
-        def hash_from(first: Column) -> Column:
-            minimal = F.array(*(ring[(first + step) % F.size(ring)] for step in range(self.tuple_size)))
-            in_text_order = F.sort_array(F.transform(minimal, _position_first))
-            return F.hash(F.transform(in_text_order, lambda entry: F.shiftleft(entry, _POSITION_BITS)))
+    def rehash(grouped: Column) -> Column:
+        def numbered(entry: Column, index: Column) -> Column:
+            kmer = entry.bitwiseAND(~_POSITION_MASK)
+            repeat = _pack(F.xxhash64(kmer, index - count_below(grouped, kmer)), entry.bitwiseAND(_POSITION_MASK))
+            return F.when(F.get(grouped, index - 1) >= kmer, repeat).otherwise(entry)
 
-        return F.transform(F.transform(anchors, lambda anchor: count_below(ring, anchor)), hash_from)
+        return F.transform(grouped, numbered)
+
+    return let(F.sort_array(F.transform(kmers, _pack)), rehash)
 
 
 def _pack(hashed: Column, position: Column) -> Column:
