@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import cluttered, corpus, keyed_corpus, prose, words
 from tests.support import tuples
-from yieldframe.llm import ranges, tokens
+from yieldframe.llm import packing, ranges
 from yieldframe.llm.documents import read
 from yieldframe.llm.jobs import packed_pieces
 from yieldframe.llm.packing import Packer, assemble_sequences, best_cuts
@@ -38,6 +38,18 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+@pytest.mark.parametrize("held_bytes", [1, 5000, 10**9])
+def test_the_ids_do_not_depend_on_how_many_blocks_are_encoded_together(encoders, monkeypatch, held_bytes):
+    tokenizer, encoder = encoders
+    monkeypatch.setattr(packing, "ENCODED_BYTES", held_bytes)
+    texts = [*(prose(seed % 40, seed) for seed in range(60)), *[None, "", " \n"] * 30, prose(2000, 1), "?!"]
+    batches = pa.table({"text": texts}).to_batches(7)
+    encoded = list(Packer(WORD_BPE, end_id=2, block_bytes=1000)._encoded_blocks(iter(batches), encoder))
+    found = [ids[start:end].tolist() for _, (ids, bounds) in encoded for start, end in pairwise(bounds)]
+    assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert len(encoded) > 10 and all(len(bounds) == len(block) + 1 for block, (_, bounds) in encoded)
+
+
 def test_every_letter_is_spelled_within_words_as_the_tokenizer_spells_it(encoders):
     tokenizer, encoder = encoders
     text = " ".join(f"{letter} a{letter}{letter}, {letter}Ω!?" for letter in map(chr, range(0x21, 0x600)))
@@ -65,8 +77,7 @@ def test_of_equally_good_cuts_the_later_is_taken():
     assert best_cuts([0, 4, 6, 8, 12], [0] * 5, window=10) == [0, 8, 12]
 
 
-def test_every_token_comes_back_in_order_from_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
+def test_every_token_comes_back_in_order_from_odd_rows(spark):
     texts = {3 * seed: prose(seed % 90, seed) for seed in range(200)}
     texts |= {-(2**63): None, 1: "", 2: " ".join(words(30_000, 1)), 4: texts[30], 2**63 - 1: "The last."}
     docs = cluttered(keyed_corpus(spark, [*texts.items(), (4, texts[4]), (None, "without an id")]))

@@ -13,6 +13,7 @@ more than a single search over the corpus would.
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 from yieldframe.llm.batches import offsets, use_small_batches
 from yieldframe.llm.documents import TEXTS, one_row_per_id, pick
 from yieldframe.llm.ranges import ROW_BYTES, IdRanges
-from yieldframe.llm.tokens import Encoder, ship_vocabulary
+from yieldframe.llm.tokens import Encoded, Encoder, ship_vocabulary
 
 ID_BYTES = 4
+# A task holds about this much text, and encodes each of its different words once.
+ENCODED_BYTES = 32 << 20
 # Cuts inside a sentence are tried at this many evenly spaced places per window.
 INNER_CUTS = 64
 _PIECES = (
@@ -71,8 +74,7 @@ class Packer:
         def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder, packed = Encoder(vocabulary.value), 0
             sentence_ends = encoder.sentence_ends()
-            for block in _blocks(batches, self.block_bytes):
-                ids, bounds = encoder.encode(block["text"])
+            for block, (ids, bounds) in self._encoded_blocks(batches, encoder):
                 closing = np.insert(sentence_ends[ids], bounds[1:], False)
                 ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
                 cuts = np.array(best_cuts(*self._candidates(closing, bounds), self.window, self.unpadded))
@@ -83,6 +85,13 @@ class Packer:
         dealt = ranges.docs.select(*TEXTS, "range").repartitionById(ranges.count, "range")
         return dealt.sortWithinPartitions("doc_id").mapInArrow(pack_range, _PIECES)
 
+    def _encoded_blocks(
+        self, batches: Iterator[pa.RecordBatch], encoder: Encoder
+    ) -> Iterator[tuple[pa.RecordBatch, Encoded]]:
+        blocks = _blocks(batches, self.block_bytes)
+        while together := list(islice(blocks, ENCODED_BYTES // self.block_bytes + 1)):
+            yield from zip(together, encoder.encode_blocks([block["text"] for block in together]))
+
     def _candidates(self, closing: np.ndarray, bounds: np.ndarray) -> tuple[list[int], list[int]]:
         """The places where a block may be cut, as counts of the tokens before them, and their penalties."""
         penalties = np.full(len(closing) + 1, -1, np.int32)

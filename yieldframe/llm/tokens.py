@@ -4,26 +4,29 @@ import base64
 import os
 import re
 from array import array
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from yieldframe.llm.batches import offsets, ranges, split_words, strings
+from yieldframe.llm.batches import offsets, ranges, strings
 
 MAX_VOCABULARY_BYTES = 64 << 20
-CACHED_WORDS = 600_000
 # How byte-level vocabularies of the GPT-2 family split a text before merging.
 BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"
 
 _PROBE = "The quick  Fox's den,\nplain WORDS\tand 42 cafés. <b>done</b> Привет?!"
 # Letters below this code point (Latin, Greek and Cyrillic) are normalised without regard to the letters around them.
 _ALPHABETS_END = 0x530
+_PUNCTUATION = ".,;:!?"
 _LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}(?=[\S\x1c-\x1f])")
 
 
@@ -42,6 +45,28 @@ def ship_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+class Encoded(NamedTuple):
+    """The ``ids`` of several texts in a row, and the ``bounds`` where each one's start and the last one's end."""
+
+    ids: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Iterable[list[int]]) -> "Encoded":
+        """From the ids of each text."""
+        ids, bounds = array("I"), array("q", [0])
+        for own in texts:
+            ids.fromlist(own)
+            bounds.append(len(ids))
+        return cls(np.asarray(ids, np.uint32), np.asarray(bounds, np.int64))
+
+    def joined(self, parts: np.ndarray, bounds: np.ndarray) -> "Encoded":
+        """Longer texts made of these: text ``i`` has the ones numbered ``parts[bounds[i]:bounds[i + 1]]``."""
+        starts = self.bounds.take(parts)
+        lengths = self.bounds.take(parts + 1) - starts
+        return Encoded(self.ids.take(ranges(starts, lengths)), offsets(lengths)[bounds])
+
+
 class Encoder:
     """The ids of a ``tokenizers`` vocabulary, without added special tokens.
 
@@ -54,8 +79,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordIds(self._tokenizer)
-        self._by_word = self._words.encode_whole(_PROBE) == b"".join(self._words[word] for word in _PROBE.split())
+        self._spelling = _spelling(self._tokenizer)
+        self._by_word = self._whole(_PROBE) == self._words(pa.array(_PROBE.split())).ids.tolist()
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token closes a sentence."""
@@ -63,54 +88,56 @@ class Encoder:
         closing = re.compile(r"""[.!?]["')\]]*(</w>)?$""")
         return np.array([bool(closing.search(token or "")) for token in tokens])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's ids start, followed by where the last end."""
-        if not self._by_word:
-            return _joined(list(map(self._words.encode_whole, strings(texts))))
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-        words = split_words(texts)
-        ids, bounds = _joined(list(map(self._words.__getitem__, words.vocabulary)))
-        lengths = np.diff(bounds).take(words.codes)
-        return ids.take(ranges(bounds.take(words.codes), lengths)), offsets(lengths)[words.bounds]
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of all texts. A null text has none."""
+        return next(self.encode_blocks([texts]))
 
-
-class _WordIds(dict):
-    """The packed ids of each word, worked out when first asked for.
-
-    Normalising and splitting a word cost the tokenizer more than merging it. So it is asked once how it spells each
-    letter, and a run of letters, perhaps before some punctuation, goes straight to its merges.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._spelling = {}
-        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
-            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
-            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
-            if len(parts) == 1:
-                self._spelling[ord(letter)] = parts[0][0]
-        self._letters = frozenset(map(chr, self._spelling))
-
-    def __missing__(self, word: str) -> bytes:
-        run = word.rstrip(".,;:!?")
-        if not run or not self._letters.issuperset(run):
-            ids = self.encode_whole(word)
-        elif run != word:
-            ids = self[run] + self[word[len(run) :]]
-        else:
-            ids = array("I", [token.id for token in self._merge(run.translate(self._spelling))]).tobytes()
-        self[word] = ids
-        return ids
-
-    def encode_whole(self, text: str) -> bytes:
-        """The packed ids that the tokenizer gives for a text with all its steps."""
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
-def _joined(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(b"".join(packed), np.uint32)
-    return ids, offsets(np.fromiter(map(len, packed), np.int64, len(packed))) // ids.itemsize
+    def encode_blocks(self, blocks: Sequence[pa.Array]) -> Iterator[Encoded]:
+        """The ids of each block of texts in turn. A word that several blocks share is encoded once for all."""
+        if not self._by_word:
+            yield from (Encoded.of(map(self._whole, strings(texts))) for texts in blocks)
+            return
+        words, bounds = _numbered_words(blocks)
+        different, codes = self._words(words.dictionary), words.indices.to_numpy()
+        for own, first in zip(bounds, offsets([each[-1] for each in bounds])):
+            yield different.joined(codes[first : first + own[-1]], own)
+
+    def _words(self, words: pa.Array) -> Encoded:
+        """A run of letters, perhaps before some punctuation, goes straight to the merges; the rest takes all steps.
+
+        Normalising and splitting a word cost the tokenizer more than merging it.
+        """
+        rest = pc.utf8_ltrim(words, "".join(map(chr, self._spelling)))
+        plain = pc.equal(pc.ascii_rtrim(rest, _PUNCTUATION), "")
+        runs = pc.if_else(plain, pc.ascii_rtrim(words, _PUNCTUATION), "").dictionary_encode()
+        others = pc.if_else(plain, rest, words).dictionary_encode()
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        letters = runs.dictionary.to_numpy(zero_copy_only=False)
+        merged = ([token.id for token in merge(run.translate(spelling))] if run else [] for run in letters)
+        parts = Encoded.of(chain(merged, map(self._whole, strings(others.dictionary))))
+        pairs = np.column_stack([runs.indices.to_numpy(), others.indices.to_numpy() + len(letters)])
+        return parts.joined(pairs.ravel(), np.arange(0, pairs.size + 1, 2))
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer spells each letter before it merges, by code point."""
+    spelling = {}
+    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+        if len(parts) == 1:
+            spelling[ord(letter)] = parts[0][0]
+    return spelling
+
+
+def _numbered_words(blocks: Sequence[pa.Array]) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+    """The words of all blocks in a row and, for each block, the bounds of its texts among its own words."""
+    split = [pc.ascii_split_whitespace(texts.fill_null("")) for texts in blocks]
+    words = pa.chunked_array([each.flatten() for each in split]).dictionary_encode()
+    return words.combine_chunks(), [each.offsets.to_numpy() for each in split]
 
 
 class OffsetEncoder:
