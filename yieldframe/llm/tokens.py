@@ -67,6 +67,19 @@ class Encoded(NamedTuple):
         return Encoded(self.ids.take(ranges(starts, lengths)), offsets(lengths)[bounds])
 
 
+class _Split(NamedTuple):
+    """Texts as the ``codes`` of their words, between ``bounds``.
+
+    Each different word is one of the ``runs`` of letters and then one of the ``rests``. Its run is empty unless its
+    rest is nothing but punctuation.
+    """
+
+    runs: pa.Array
+    rests: pa.Array
+    codes: np.ndarray
+    bounds: np.ndarray
+
+
 class Encoder:
     """The ids of a ``tokenizers`` vocabulary, without added special tokens.
 
@@ -79,8 +92,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._spelling = _spelling(self._tokenizer)
-        self._by_word = self._whole(_PROBE) == self._words(pa.array(_PROBE.split())).ids.tolist()
+        self._spelling, self._merge = _spelling(self._tokenizer), self._tokenizer.model.tokenize
+        self._by_word = self._whole(_PROBE) == next(self._word_by_word([pa.array([_PROBE])])).ids.tolist()
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token closes a sentence."""
@@ -94,29 +107,32 @@ class Encoder:
 
     def encode_blocks(self, blocks: Sequence[pa.Array]) -> Iterator[Encoded]:
         """The ids of each block of texts in turn. A word that several blocks share is encoded once for all."""
-        if not self._by_word:
-            yield from (Encoded.of(map(self._whole, strings(texts))) for texts in blocks)
-            return
-        words, bounds = _numbered_words(blocks)
-        different, codes = self._words(words.dictionary), words.indices.to_numpy()
-        for own, first in zip(bounds, offsets([each[-1] for each in bounds])):
-            yield different.joined(codes[first : first + own[-1]], own)
-
-    def _words(self, words: pa.Array) -> Encoded:
-        """A run of letters, perhaps before some punctuation, goes straight to the merges; the rest takes all steps.
-
-        Normalising and splitting a word cost the tokenizer more than merging it.
-        """
-        rest = pc.utf8_ltrim(words, "".join(map(chr, self._spelling)))
-        plain = pc.equal(pc.ascii_rtrim(rest, _PUNCTUATION), "")
-        runs = pc.if_else(plain, pc.ascii_rtrim(words, _PUNCTUATION), "").dictionary_encode()
-        others = pc.if_else(plain, rest, words).dictionary_encode()
-        merge, spelling = self._tokenizer.model.tokenize, self._spelling
-        letters = runs.dictionary.to_numpy(zero_copy_only=False)
-        merged = ([token.id for token in merge(run.translate(spelling))] if run else [] for run in letters)
-        parts = Encoded.of(chain(merged, map(self._whole, strings(others.dictionary))))
-        pairs = np.column_stack([runs.indices.to_numpy(), others.indices.to_numpy() + len(letters)])
-        return parts.joined(pairs.ravel(), np.arange(0, pairs.size + 1, 2))
+        if self._by_word:
+            return self._word_by_word(blocks)
+        return (Encoded.of(map(self._whole, strings(texts))) for texts in blocks)
+
+    def _word_by_word(self, blocks: Sequence[pa.Array]) -> Iterator[Encoded]:
+        split = [self._split(texts) for texts in blocks]
+        runs, run_codes = _unified([block.runs for block in split])
+        rests, rest_codes = _unified([block.rests for block in split])
+        parts = Encoded.of(chain(map(self._merged, _few_at_a_time(runs)), map(self._whole, _few_at_a_time(rests))))
+        for block, run, rest in zip(split, run_codes, rest_codes):
+            words = parts.joined(np.column_stack([run, rest + len(runs)]).ravel(), 2 * np.arange(len(run) + 1))
+            yield words.joined(block.codes, block.bounds)
+
+    def _split(self, texts: pa.Array) -> _Split:
+        lists = pc.ascii_split_whitespace(texts.fill_null(""))
+        numbered = lists.flatten().dictionary_encode()
+        words = numbered.dictionary
+        after_letters = pc.utf8_ltrim(words, "".join(map(chr, self._spelling)))
+        plain = pc.equal(pc.ascii_rtrim(after_letters, _PUNCTUATION), "")
+        runs = pc.if_else(plain, pc.ascii_rtrim(words, _PUNCTUATION), "")
+        rests = pc.if_else(plain, after_letters, words)
+        return _Split(runs, rests, numbered.indices.to_numpy(), lists.offsets.to_numpy())
+
+    def _merged(self, run: str) -> list[int]:
+        """A run of letters goes straight to the merges, which cost the tokenizer less than its other steps."""
+        return [token.id for token in self._merge(run.translate(self._spelling))] if run else []
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -133,11 +149,15 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
     return spelling
 
 
-def _numbered_words(blocks: Sequence[pa.Array]) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
-    """The words of all blocks in a row and, for each block, the bounds of its texts among its own words."""
-    split = [pc.ascii_split_whitespace(texts.fill_null("")) for texts in blocks]
-    words = pa.chunked_array([each.flatten() for each in split]).dictionary_encode()
-    return words.combine_chunks(), [each.offsets.to_numpy() for each in split]
+def _unified(arrays: Sequence[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The different values of all arrays, and each array as positions among those."""
+    numbered = pa.chunked_array(arrays).dictionary_encode().combine_chunks()
+    return numbered.dictionary, np.split(numbered.indices.to_numpy(), offsets(list(map(len, arrays)))[1:-1])
+
+
+def _few_at_a_time(words: pa.Array, step: int = 4096) -> Iterator[str]:
+    for first in range(0, len(words), step):
+        yield from words.slice(first, step).to_numpy(zero_copy_only=False)
 
 
 class OffsetEncoder:
