@@ -29,6 +29,12 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task, and would hold on to it while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def strings(texts: pa.Array) -> Iterator[str]:
     """The texts one at a time, with null as empty."""
     return (text.as_py() or "" for text in texts)
@@ -41,6 +47,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         starts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // SLICE_BYTES, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -21,14 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.llm.batches import offsets, use_small_batches
+from yieldframe.llm.batches import offsets, release_memory, use_small_batches
 from yieldframe.llm.documents import TEXTS, one_row_per_id, pick
 from yieldframe.llm.ranges import ROW_BYTES, IdRanges
 from yieldframe.llm.tokens import Encoded, Encoder, ship_vocabulary
 
 ID_BYTES = 4
 # A task holds about this much text, and encodes each of its different words once.
-ENCODED_BYTES = 32 << 20
+ENCODED_BYTES = 10 << 20
 # Cuts inside a sentence are tried at this many evenly spaced places per window.
 INNER_CUTS = 64
 _PIECES = (
@@ -81,6 +81,7 @@ class Packer:
                 first_sequence = (block["range"][0].as_py() << 32) + packed
                 yield _as_pieces(block["doc_id"].to_numpy(), ids, bounds, cuts, first_sequence)
                 packed += len(cuts) - 1
+            release_memory()
 
         dealt = ranges.docs.select(*TEXTS, "range").repartitionById(ranges.count, "range")
         return dealt.sortWithinPartitions("doc_id").mapInArrow(pack_range, _PIECES)

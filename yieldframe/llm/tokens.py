@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from yieldframe.llm.batches import offsets, ranges, strings
+from yieldframe.llm.batches import offsets, ranges, release_memory, strings
 
 MAX_VOCABULARY_BYTES = 64 << 20
 # How byte-level vocabularies of the GPT-2 family split a text before merging.
@@ -113,8 +113,10 @@ class Encoder:
 
     def _word_by_word(self, blocks: Sequence[pa.Array]) -> Iterator[Encoded]:
         split = [self._split(texts) for texts in blocks]
+        release_memory()
         runs, run_codes = _unified([block.runs for block in split])
         rests, rest_codes = _unified([block.rests for block in split])
+        release_memory()
         parts = Encoded.of(chain(map(self._merged, _few_at_a_time(runs)), map(self._whole, _few_at_a_time(rests))))
         for block, run, rest in zip(split, run_codes, rest_codes):
             words = parts.joined(np.column_stack([run, rest + len(runs)]).ravel(), 2 * np.arange(len(run) + 1))
