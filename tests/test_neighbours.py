@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 
 from tests.support import column, panel, tuples
+from tests.test_plans import plan_of
 from yieldframe.domain import INPUTS
 from yieldframe.functions.arrays import as_vectors
 from yieldframe.operators import neighbours
-from yieldframe.operators.cell_search import search_cell
+from yieldframe.operators.cell_search import search_cell, search_radii
 from yieldframe.operators.split_tree import SplitTree
 from yieldframe.runtime import small_table
 
@@ -91,3 +92,24 @@ def test_of_very_many_tied_donors_the_lowest_ids_win(gap_year):
     )
     found = search_cell(asking, offering.take(np.arange(count)[::-1]), width=4, k=5)
     assert found["donor"].to_pylist() == [1, 3, 5, 7, 9] * count
+
+
+def test_a_small_sample_bounds_the_search_so_that_each_tree_is_searched_once(spark, monkeypatch):
+    plans, materialize = [], neighbours.materialize
+    monkeypatch.setattr(neighbours, "materialize", lambda df: plans.append(plan_of(df)) or materialize(df))
+    monkeypatch.setattr(neighbours, "MAX_BOUNDING_ROWS", 20)
+    points = np.floor(np.random.default_rng(2).random((1500, 9)) * [4, 30, 4, 4, 3000, 9000, 3, 5, 3])
+    points[::7, 0], points[12:, 2] = np.nan, np.nan
+    rows = [(number, *np.where(np.isnan(values), None, values)) for number, values in enumerate(points)]
+    table = small_table(spark, rows, "row_id long, " + ", ".join(f"{name} double" for name in COMPARED))
+    found = tuples(neighbours.nearest_values(table), "row_id", "column_name", "filled_value", "donor_count")
+    assert found == compare_all_pairs(points, np.zeros(len(points)))
+    assert "".join(plans).count("FlatMapCoGroupsInArrow") == 1
+
+
+def test_too_few_sampled_donors_set_no_bound():
+    # The axes are group and two measures. Only one donor of the gap's group has the second measure.
+    donors = np.array([[0, 1, np.nan], [0, 2, np.nan], [0, 5, 3], [0, 9, 7.0]])
+    offering = pa.table({"row_id": range(4), "group": ["a", "a", "a", "b"], "point": as_vectors(donors)})
+    asking = pa.table({"row_id": [9], "group": ["a"], "point": as_vectors(np.array([[0, 1, np.nan]])), "wanted": [2]})
+    assert [search_radii(asking, offering, 3, k)[0] for k in (1, 2)] == [np.sqrt(32), np.inf]
