@@ -14,6 +14,7 @@ from yieldframe.models.matrix import LEAKY_FEATURES, TrainingMatrix
 from yieldframe.models.regressors import BOOSTING, FOREST, MODELS
 from yieldframe.models.trainer import Trainer
 from yieldframe.models.validation import full_grid, random_draws
+from yieldframe.operators.features import CO2_FEATURES, CROP_FEATURES, HISTORY_FEATURES
 from yieldframe.plans import end_to_end, predicting, training, tuning
 from yieldframe.plans.trial_runs import QUICK_MODELS, QUICK_SEARCHES
 from yieldframe.plans.workspace import Workspace
@@ -41,6 +42,14 @@ def test_the_split_is_even_and_does_not_depend_on_the_layout(spark, planted_data
     assert len(features) == 35 and not set(features) & set(LEAKY_FEATURES)
 
 
+def test_only_the_features_that_need_a_shuffle_are_stored_on_the_way(spark, planted_data, matrix, monkeypatch):
+    stored, store = set(), training.store
+    monkeypatch.setattr(training, "store", lambda df: stored.update(df.columns) or store(df))
+    rows = training.panel_data(Workspace(spark), read_panel(spark, planted_data)).matrix.rows
+    assert stored >= set(HISTORY_FEATURES) and stored.isdisjoint({*CO2_FEATURES, *CROP_FEATURES, "data_source"})
+    assert tuples(rows) == list(map(pytest.approx, tuples(matrix.rows)))
+
+
 def test_test_yields_do_not_shape_country_features(engineered, matrix):
     splits = engineered.join(matrix.rows.select("row_id", "split"), "row_id", "left")
     changed = splits.withColumn("yield", F.expr("if(split = 'test', 99, yield)")).drop("split")
