@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yieldframe.domain import DATA_COLUMNS, KEY, MEASURES, ROW_ID, STAPLES
 from yieldframe.operators import integration, quality
 from yieldframe.operators.joins import measured
-from yieldframe.operators.rows import first_per_key, keyed_rows, reported_before
+from yieldframe.operators.rows import first_per_key_as_of, keyed_rows
 from yieldframe.plans import ingestion
 from yieldframe.plans.workspace import INTEGRATED, Workspace
 from yieldframe.runtime import in_parallel, materialize, small_table, union_all
@@ -176,14 +176,11 @@ def publish_panel_versions(
     """Publish the panel as it was known just before each of the UTC ``moments``, and read back all that is stored."""
     published = VersionedTable(Workspace(spark, output_dir).published / "panel")
     reports = keyed_rows(tables.read_panel(spark, data_dir))
-
-    def build(moment: datetime) -> tuple[DataFrame, dict[str, Any]]:
-        rows = materialize(first_per_key(reported_before(reports, moment).select(ROW_ID, *DATA_COLUMNS)))
-        return rows, quality_document(rows)
-
     tags = [version_tag(moment) for moment in moments]
-    for tag, (rows, report) in zip(tags, in_parallel(spark, [partial(build, moment) for moment in moments])):
-        published.publish(rows, tag, {"quality_report": report})
+    with first_per_key_as_of(reports, moments, [ROW_ID, *DATA_COLUMNS], published.order) as builds:
+        documents = in_parallel(spark, [partial(quality_document, rows) for rows in builds])
+        for tag, rows, report in zip(tags, builds, documents):
+            published.publish(rows, tag, {"quality_report": report})
     reads = [partial(published.read_labelled, tag) for tag in dict.fromkeys([*tags, LATEST])]
     return union_all(in_parallel(spark, reads))
 
