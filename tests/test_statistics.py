@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import panel, tuples
+from tests.test_plans import plan_of
 from yieldframe.domain import DATA_COLUMNS, INPUTS
 from yieldframe.operators import distributions, statistics
 from yieldframe.operators.isolation import flag_isolated
@@ -25,6 +26,13 @@ def test_shape_is_bias_corrected_and_zero_for_a_constant(spark):
     assert tuples(histogram, "bin_no", "bin_start", "bin_end", "value_count") == [(0, 0.1, 0.1, 6)]
 
 
+def test_the_summary_aggregate_does_not_widen_with_the_columns(spark):
+    summary = statistics.summary_statistics(panel(spark, {"area": None}, {"area": None}), ["yield", "area", "year"])
+    assert plan_of(summary).count("partial_kurtosis") == 1
+    found = [(row.column_name, row.value_count, row.mean) for row in summary.collect()]
+    assert found == [("yield", 2, 3), ("area", 0, None), ("year", 2, 2000)]
+
+
 def test_an_empty_list_selects_everything(spark):
     rows = panel(spark, {}, {"country": "B", "crop": "oats"}, {"year": 1999})
     assert tuples(Selection(crops=()).apply(rows), "row_id") == [(1,), (2,)]

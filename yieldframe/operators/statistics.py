@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from yieldframe.domain import CLIMATE, NUMERIC_COLUMNS, STAPLES, TARGET
 from yieldframe.functions.arrays import vector
-from yieldframe.operators.columns import per_column, rank_features, sample_std, zero_if_constant
+from yieldframe.operators.columns import rank_features, sample_std, zero_if_constant
 from yieldframe.operators.ordering import with_position
 from yieldframe.operators.quantiles import Quartiles, column_quartiles, with_quartiles
 from yieldframe.runtime import materialize
@@ -36,18 +36,26 @@ def averages(*columns: str) -> list[Column]:
 def summary_statistics(
     df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, quartiles: Mapping[str, Quartiles] | None = None
 ) -> DataFrame:
-    """Per column: its count, centre, spread, exact quartiles and shape. Known ``quartiles`` save two scans."""
-    moments = per_column(
-        df,
-        columns,
-        value_count=F.count,
-        mean=F.avg,
-        std=sample_std,
-        min_value=lambda column: F.min(column).cast("double"),
-        max_value=lambda column: F.max(column).cast("double"),
-        skewness=skewness,
-        kurtosis=kurtosis,
-    )
+    """Per column: its count, centre, spread, exact quartiles and shape. Known ``quartiles`` save two scans.
+
+    Values are grouped by their column inside each task. One aggregate over all columns side by side would be too wide
+    for Spark to compile, and many times slower.
+    """
+    value = F.col("value")
+    aggregates = {
+        "value_count": F.count,
+        "mean": F.avg,
+        "std": sample_std,
+        "min_value": F.min,
+        "max_value": F.max,
+        "skewness": skewness,
+        "kurtosis": kurtosis,
+    }
+    values = df.select(F.posexplode(vector(df[name] for name in columns)).alias("column_no", "value"))
+    measured = values.groupBy("column_no").agg(*(of(value).alias(name) for name, of in aggregates.items()))
+    names = df.sparkSession.range(1).select(F.posexplode(F.lit(list(columns))).alias("column_no", "column_name"))
+    moments = names.join(measured, "column_no", "left").orderBy("column_no").drop("column_no")
+    moments = moments.fillna({"value_count": 0})
     split = moments.columns.index("max_value")
     return with_quartiles(moments, quartiles or column_quartiles(df, columns)).select(
         *moments.columns[:split], *Quartiles._fields, *moments.columns[split:], F.try_divide("std", "mean").alias("cv")
