@@ -127,12 +127,13 @@ class StyleTree:
         information = [size * weight for size, weight in zip(chars, importance)]
         main = self._main_branch(nodes, children, landmarks, information)
         important = [0 < weight >= self.min_importance * importance[main] for weight in importance]
-        kept = [False] * len(nodes)
+        link_lists, kept = _titled_link_lists(nodes, children, landmarks, chars, unlinked), [False] * len(nodes)
         kept[main] = important[main]
         for number, node in enumerate(nodes[main + 1 :], main + 1):
             heads = node["tag"] in HEADINGS or (node["tag"] in _TABLE_HEAD and "th" in landmarks[number])
             forms = in_article[number] and node["tag"] in ARTICLE_PARTS and 2 * unlinked[number] > chars[number]
-            kept[number] = kept[node["parent"]] and not furniture[number] and (important[number] or heads or forms)
+            tells = important[number] and not link_lists[number]
+            kept[number] = kept[node["parent"]] and not furniture[number] and (tells or heads or forms)
         headlines = [number for number, node in enumerate(nodes[:main]) if node["tag"] == "h1" and important[number]]
         if headlines and "h1" not in landmarks[main]:
             kept[headlines[-1]] = True
@@ -196,6 +197,19 @@ def _furniture(nodes: list[dict], landmarks: list[set[str]], in_article: list[bo
     return marked
 
 
+def _titled_link_lists(
+    nodes: list[dict], children: list[list[int]], landmarks: list[set[str]], chars: list[float], unlinked: list[float]
+) -> list[bool]:
+    """The branches that are mostly links and have no other text than a heading, unless that is the headline."""
+    titles = [0.0] * len(nodes)
+    for number, node in reversed(list(enumerate(nodes))):
+        titles[number] = unlinked[number] if node["tag"] in HEADINGS else sum(titles[own] for own in children[number])
+    return [
+        "h1" not in inner and 2 * plain < size and math.isclose(title, plain)
+        for inner, size, plain, title in zip(landmarks, chars, unlinked, titles)
+    ]
+
+
 def _composite_importance(
     nodes: list[dict], children: list[list[int]], furniture: list[bool]
 ) -> tuple[list[float], list[float], list[float]]:
