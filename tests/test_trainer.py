@@ -15,7 +15,7 @@ from yieldframe.models import bins, regressors, shapley, trees
 from yieldframe.models import trainer as training_module
 from yieldframe.models.bins import VECTOR, FeatureBins
 from yieldframe.models.regressors import BOOSTING, FOREST, MODELS, Grown, Settings, YieldModel
-from yieldframe.models.trainer import Fit, Trainer, training_tasks
+from yieldframe.models.trainer import Fit, Trainer, fits_at_once, training_tasks
 from yieldframe.plans.trial_runs import QUICK_MODELS
 from yieldframe.runtime import small_table
 from yieldframe.sources.storage import Folder
@@ -106,6 +106,11 @@ def test_tasks_stay_bounded_as_the_rows_grow():
     assert training_tasks(10**12) * training_module.MAX_ROWS_PER_TASK == 10**12
 
 
+def test_fits_overlap_until_one_has_tasks_enough_for_the_cores():
+    assert [fits_at_once(12, tasks) for tasks in (1, 10, 33, 80)] == [12, 4, 2, 1]
+    assert fits_at_once(1000, 10) == training_module.MAX_FITS_AT_ONCE
+
+
 def test_fits_share_one_budget_with_the_longest_chains_first_and_a_pool_per_family(matrix, monkeypatch):
     started, running, peak, together = [], [], [], threading.Barrier(2, timeout=60)
 
