@@ -89,6 +89,19 @@ def test_a_long_chain_is_cut_by_checkpoints_and_leaves_nothing_behind(spark, tra
     assert r_squared(expected[expected.split == "test"]) > 0.6
 
 
+def test_the_tasks_of_late_trees_carry_no_more_than_those_of_early_ones(trainer, monkeypatch):
+    lineages, grow = [], ShallowTrees._grow
+
+    def watched(grower: ShallowTrees, blocks, planned) -> list[np.ndarray]:
+        lineages.append(blocks.toDebugString().count(b"PythonRDD"))
+        return grow(grower, blocks, planned)
+
+    monkeypatch.setattr(ShallowTrees, "_grow", watched)
+    predicted = trainer.fit(MODELS["sampled_boosting"].limited(150, 1)).predict(trainer.rows).toPandas()
+    assert len(lineages) == 150 and max(lineages) <= shallow_trees.TREES_PER_CHECKPOINT + 1
+    assert r_squared(predicted[predicted.split == "test"]) > 0.6
+
+
 @pytest.mark.parametrize("settings", [Settings(FOREST, 2, 3, min_leaf=2), MODELS["sampled_boosting"].limited(2, 3)])
 def test_folds_share_their_passes_and_get_the_models_of_separate_fits(spark, trainer, settings):
     def predictions(_: Fit, model: YieldModel) -> list[float]:
