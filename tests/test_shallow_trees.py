@@ -93,7 +93,7 @@ def test_the_tasks_of_late_trees_carry_no_more_than_those_of_early_ones(trainer,
     lineages, grow = [], ShallowTrees._grow
 
     def watched(grower: ShallowTrees, blocks, planned) -> list[np.ndarray]:
-        lineages.append(blocks.toDebugString().count(b"PythonRDD"))
+        lineages.append(blocks.toDebugString().count(b"PythonRDD["))
         return grow(grower, blocks, planned)
 
     monkeypatch.setattr(ShallowTrees, "_grow", watched)
