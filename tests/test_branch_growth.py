@@ -3,9 +3,11 @@
 from types import SimpleNamespace
 
 import numpy as np
+import pytest
 
 from yieldframe.models import splits
 from yieldframe.models.splits import Splitter, leaves
+from yieldframe.models.trees import LEAF
 
 
 def test_only_the_smaller_of_two_siblings_is_counted(monkeypatch):
@@ -24,3 +26,20 @@ def test_only_the_smaller_of_two_siblings_is_counted(monkeypatch):
     monkeypatch.setattr(splits, "_COUNTED_ROWS", len(yields))
     expected = splitter.branch(bins, yields, leaves(1)[0])
     assert len(nodes) == 63 and nodes.tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("min_leaf", [1, 2, 3])
+def test_nodes_of_a_few_rows_get_their_best_split_without_a_search_per_feature(monkeypatch, min_leaf):
+    random, splitter = np.random.default_rng(min_leaf), Splitter((2, 5, 300), 30, 2, min_leaf)
+    monkeypatch.setattr(Splitter, "_best", None)
+    for size in [*range(1, 9)] * 20:
+        bins = np.array([random.integers(0, width, size) for width in splitter.widths], np.uint16)
+        yields = random.random(size)
+        errors = {
+            (feature, highest): sum(side.var() * len(side) for side in (yields[own <= highest], yields[own > highest]))
+            for feature, own in enumerate(bins)
+            for highest in np.unique(own)
+            if min_leaf <= (own <= highest).sum() <= size - min_leaf
+        }
+        expected = min(errors, key=lambda split: round(errors[split], 12), default=(LEAF, 0))
+        assert splitter.branch(bins, yields, leaves(1)[0])[["feature", "bin"]][0].tolist() == expected
