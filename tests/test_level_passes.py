@@ -5,6 +5,9 @@ import gc
 import pytest
 
 from yieldframe.models import histograms
+from yieldframe.models.regressors import MODELS, grow_by_level
+from yieldframe.models.shallow_trees import ShallowTrees, Subsets
+from yieldframe.models.trainer import Fit
 
 
 @pytest.fixture(autouse=True)
@@ -19,3 +22,16 @@ def test_a_worker_that_counted_rows_no_longer_searches_its_modules_for_garbage()
     before = len(gc.get_objects())
     list(histograms.count((), 1.0, [], iter([])))
     assert len(gc.get_objects()) < before / 100
+
+
+def test_rows_are_cached_ready_to_read_and_may_spill(trainer, monkeypatch):
+    levels, grow = [], ShallowTrees._grow
+
+    def watched(grower: ShallowTrees, blocks, planned) -> list:
+        levels.append(blocks.getStorageLevel())
+        return grow(grower, blocks, planned)
+
+    monkeypatch.setattr(ShallowTrees, "_grow", watched)
+    subsets = Subsets(trainer.binned, [Fit(None).chosen()], trainer.row_count, trainer.yield_step)
+    grow_by_level(subsets, trainer.bins, MODELS["sampled_boosting"].limited(2, 1))
+    assert [(level.deserialized, level.useMemory, level.useDisk) for level in levels] == [(True, True, True)] * 2
