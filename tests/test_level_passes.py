@@ -1,12 +1,15 @@
 """The passes that grow shallow trees do little beside counting their rows."""
 
 import gc
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from yieldframe.models import histograms
 from yieldframe.models.regressors import MODELS, grow_by_level
 from yieldframe.models.shallow_trees import ShallowTrees, Subsets
+from yieldframe.models.splits import leaves
 from yieldframe.models.trainer import Fit
 
 
@@ -35,3 +38,23 @@ def test_rows_are_cached_ready_to_read_and_may_spill(trainer, monkeypatch):
     subsets = Subsets(trainer.binned, [Fit(None).chosen()], trainer.row_count, trainer.yield_step)
     grow_by_level(subsets, trainer.bins, MODELS["sampled_boosting"].limited(2, 1))
     assert [(level.deserialized, level.useMemory, level.useDisk) for level in levels] == [(True, True, True)] * 2
+
+
+@pytest.mark.parametrize("kind, widest", [(np.uint8, 256), (np.uint16, 257)])
+def test_narrow_features_share_their_additions_and_keep_their_own_histograms(monkeypatch, kind, widest):
+    random, widths, features, added = np.random.default_rng(1), (2, widest, 7, 3, 50, 9, 4), [0, 1, 2, 4, 5, 6], []
+    bins = np.array([random.integers(0, width, 3000) for width in widths], kind)
+    targets, nodes = random.integers(-99, 99, (1, 3000)) / 8, leaves(3, depth=[0, 1, 1])
+    nodes["feature"][0], nodes["bin"][0], nodes["left"][0] = 3, 0, 1
+
+    def add_at(totals: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
+        added.append(len(cells))
+        np.add.at(totals, cells, values)
+
+    monkeypatch.setattr(histograms, "np", SimpleNamespace(**vars(np) | {"add": SimpleNamespace(at=add_at)}))
+    tree, block = (nodes, np.array([2, 1]), features, 0, 0), (bins, targets, np.zeros(3000, np.uint32))
+    ((found,),) = histograms.count(widths, 1.0, [tree], iter([block]))
+    for line, rows in zip(found, (bins[3] > 0, bins[3] == 0)):
+        for part, weights in ((line.real, targets[0, rows]), (line.imag, None)):
+            assert list(part) == list(np.hstack([np.bincount(bins[at, rows], weights, widths[at]) for at in features]))
+    assert added == [3000] * 2
