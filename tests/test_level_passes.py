@@ -58,3 +58,13 @@ def test_narrow_features_share_their_additions_and_keep_their_own_histograms(mon
         for part, weights in ((line.real, targets[0, rows]), (line.imag, None)):
             assert list(part) == list(np.hstack([np.bincount(bins[at, rows], weights, widths[at]) for at in features]))
     assert added == [3000] * 2
+
+
+def test_lots_are_drawn_only_for_rows_that_could_be_counted(monkeypatch):
+    bins, lots = np.arange(200, dtype=np.uint8)[None], np.arange(200, dtype=np.uint32)
+    asked, draw = [], histograms.drawn
+    targets, nodes = np.where(lots % 2, 1.0, np.nan)[None], leaves(3, depth=[0, 1, 1])
+    nodes["feature"][0], nodes["bin"][0], nodes["left"][0] = 0, 39, 1
+    monkeypatch.setattr(histograms, "drawn", lambda own, *rest: asked.append(len(own)) or draw(own, *rest))
+    ((found,),) = histograms.count([200], 0.5, [(nodes, np.array([1]), [0], 0, 7)], iter([(bins, targets, lots)]))
+    assert asked == [20] and list(found[0].imag) == list((lots < 40) & (lots % 2 == 1) & draw(lots, 7, 0.5))
