@@ -3,9 +3,13 @@
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from yieldframe.functions.arrays import as_vectors
 from yieldframe.models import splits
+from yieldframe.models.bins import BINS
+from yieldframe.models.deep_forest import DeepForest
 from yieldframe.models.splits import Splitter, leaves
 from yieldframe.models.trees import LEAF
 
@@ -43,3 +47,16 @@ def test_nodes_of_a_few_rows_get_their_best_split_without_a_search_per_feature(m
         }
         expected = min(errors, key=lambda split: round(errors[split], 12), default=(LEAF, 0))
         assert splitter.branch(bins, yields, leaves(1)[0])[["feature", "bin"]][0].tolist() == expected
+
+
+def test_rows_are_sent_only_down_trees_that_still_have_a_node_to_count(monkeypatch):
+    forest, top = DeepForest(Splitter((10, 10), 20, 2, 1), range(2), 1.0, 1), leaves(8)
+    for name, values in {"feature": [0, 1, 1], "bin": [4, 2, 6], "left": [2, 4, 6]}.items():
+        top[name][[0, 1, 3]] = values
+    ids, drawn_for, draw = np.arange(100), [], DeepForest._drawn
+    rows = {"yield": ids * 1.0, "lot": ids / 100, BINS: as_vectors(np.column_stack([ids // 10, ids % 10]))}
+    monkeypatch.setattr(DeepForest, "_drawn", lambda own, lots, tree: drawn_for.append(tree) or draw(own, lots, tree))
+    (found,) = forest._rows_at(top, np.array([7, 2]), forest._pack(iter([pa.record_batch(rows)])))
+    expected = {0: list(ids[(ids >= 50) & (ids % 10 > 6)]), 1: list(ids[:50])}
+    assert {place: list(yields) for place, _, yields in found} == expected and drawn_for == [0]
+    assert all((10 * bins[0] + bins[1] == yields).all() for _, bins, yields in found)
