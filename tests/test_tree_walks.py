@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from yieldframe.models.splits import Splitter, leaves
-from yieldframe.models.trees import LEAF, TreeEnsemble
+from yieldframe.models.trees import LEAF, Cut, TreeEnsemble
 
 
 class Watched(np.ndarray):
@@ -45,3 +45,11 @@ def test_the_upper_levels_are_passed_without_looking_up_a_node_per_row():
     expected = sum(weight * own for weight, own in zip(trees.weights, values))
     assert list(watched.predict(rows)) == list(expected) and watched.threshold.taken <= 2 * 2 * len(rows)
     assert trees.predict(rows[:0]).shape == (0,)
+
+
+def test_models_that_keep_their_trees_whole_are_scored_without_the_nodes_on_the_way():
+    trees, rows = ensemble((7, 2), (3, 2)), np.random.default_rng(2).uniform(0, 200, (500, 4))
+    watched = replace(trees, cover=trees.cover.view(Watched))
+    found = watched.predict_cuts(rows, [Cut(1, None, 0, 2.0), Cut(2, None, 2, 1.0)])
+    assert found.T.tolist() == [list(2 * ensemble((7, 2)).predict(rows)), list(trees.predict(rows))]
+    assert watched.cover.taken == 0
